@@ -107,19 +107,23 @@ def discard_elements(text: Column) -> Column:
 
 def _number_elements(text: Column, name: str, word: str) -> Column:
     closer = rf"<\s*+/\s*+{name}\s*+>"
-    # An unclosed element is matched to the end of the text, and then put back as it was.
-    element = rf"(?is)<\s*+{name}(?:\s[^/>]*+)?>(?:.*?{closer}|.*)"
-
-    def number(elements: Column) -> Column:
-        return F.transform(
-            elements,
-            lambda found: F.when(
-                found.rlike(rf"(?i){closer}\z"),
-                F.concat(F.lit(f"{word}_"), F.array_position(elements, found).cast("string")),
-            ).otherwise(found),
+    # What turns out unclosed is matched as far as it was read, and then put back as it was.
+    attempt = rf"(?is)<\s*+{name}(?:\s[^/>]*+)?(?:>(?:.*?{closer}|.*))?"
+
+    def is_closed(found: Column) -> Column:
+        return found.rlike(rf"(?i){closer}\z")
+
+    def replacement(found: Column, elements: Column) -> Column:
+        numbered = F.concat(F.lit(f"{word}_"), F.array_position(elements, found).cast("string"))
+        return F.when(is_closed(found), numbered).otherwise(found)
+
+    def number(attempts: Column) -> Column:
+        return let(
+            F.filter(attempts, is_closed),
+            lambda elements: F.transform(attempts, lambda found: replacement(found, elements)),
         )
 
-    return rewrite_matches(text, element, number)
+    return rewrite_matches(text, attempt, number)
 
 
 def number_placeholders(text: Column) -> Column:

@@ -6,13 +6,14 @@ only on their own run, so the work stays within the row and needs no window or s
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from topicloom.functions.arrays import let
+from topicloom.functions.arrays import let, matches
 
-# Headings with their level and title, list items, and what is left of tables and asides.
-HEADING = r"(?d)^(==+)\s*(.*?)\s*\1"
+# List items, and what is left of tables and asides.
 LIST_ITEM = r"^[*#:;]|:\z"
 RESIDUE = r"(?d)^(?:[{|]|\(.*\)\z|[.-]*+\z|.*\}\z)"
 
@@ -26,13 +27,24 @@ def _as_sentence(title: Column) -> Column:
     return F.when(title.rlike(r"[^!?]\z"), F.concat(title, F.lit("."))).otherwise(title)
 
 
-def _read_line(line: Column, as_html: bool) -> Column:
+def _heading_level(line: Column) -> Column:
+    """How many of the line's opening ``=`` come again in a row; from two on it is a heading."""
+
+    def repeated(runs: Column) -> Column:
+        opening = F.length(runs[0])
+        later = F.length(F.array_max(F.slice(runs, 2, F.size(runs))))
+        return F.least(opening, F.greatest(F.shiftright(opening, 1), later))
+
+    return F.when(line.startswith("=="), let(matches(line, "=+"), repeated)).otherwise(0)
+
+
+def _read_line(line: Column, level: Column, as_html: bool) -> Column:
     """A line's kind, text and heading level, or null if the line is dropped."""
-    level = F.length(F.regexp_extract(line, HEADING, 1))
+    enclosed = F.split_part(line, F.repeat(F.lit("="), level), F.lit(2))
     title = F.substr(line, F.lit(3), F.length(line) - 4)
     item = F.concat(F.lit("<li>"), F.substr(line, F.lit(2)), F.lit("</li>"))
     return (
-        F.when(line.rlike(HEADING), _line("heading", F.regexp_extract(line, HEADING, 2), level))
+        F.when(level >= 2, _line("heading", F.btrim(enclosed, F.lit(string.whitespace)), level))
         .when(line.startswith("++"), F.when(title != "", _line("title", _as_sentence(title))))
         .when(line.rlike(LIST_ITEM), _line("item", item) if as_html else None)
         .when(~line.rlike(RESIDUE), _line("body", line))
@@ -89,6 +101,9 @@ def compact_lines(text: Column, as_html: bool = False) -> Column:
         with_paragraph = F.concat(at_once, _open_headings(run), F.array(last))
         return F.when(last["kind"] == "body", with_paragraph).otherwise(at_once)
 
-    lines = F.transform(F.split(text, "\n"), lambda line: _read_line(line, as_html))
+    def read(line: Column) -> Column:
+        return let(_heading_level(line), lambda level: _read_line(line, level, as_html))
+
+    lines = F.transform(F.split(text, "\n"), read)
     runs = let(F.filter(lines, lambda line: line.isNotNull()), _runs)
     return F.flatten(F.transform(runs, emit))

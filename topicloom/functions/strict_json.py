@@ -1,7 +1,9 @@
-"""Strict JSON on top of Spark's lenient parser.
+"""Strict, typed access to JSON on top of Spark's lenient parser.
 
 Left to itself, ``from_json`` takes single quotes and ``NaN``, ignores whatever follows the first
-value, and turns numbers into strings. Here members are read as variants, which keep their types.
+value, and can't tell ``7`` from ``"7"`` in a string field. So ``document`` checks the text and
+puts a mark at the start of each of its strings. The other functions pass JSON values around as
+text: a string is its decoded content behind that mark, and any other value is its JSON.
 """
 
 from __future__ import annotations
@@ -11,55 +13,77 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.arrays import let
 
+_MARK = "s"
+_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+
 _UNLIMITED = str(2**31 - 1)
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxStringLen": _UNLIMITED,
+    "maxNestingDepth": _UNLIMITED,
     "maxNumLen": _UNLIMITED,
+    "maxStringLen": _UNLIMITED,
 }
 
 
-def parse(text: Column, schema: str) -> Column:
-    """Read the first JSON value of a text; of a repeated key, the last wins."""
-    return F.from_json(text, schema, _OPTIONS)
-
-
-def is_one_value(text: Column) -> Column:
-    """Whether the text is exactly one JSON value. Never null.
+def document(text: Column) -> Column:
+    """The value of a text that is exactly one JSON value; null for any other text.
 
     The text is parsed as the first element of an array whose second is the text's own hash.
     The parser finds that hash in second place only if the text is whole and nothing trails it.
     """
     seal = F.xxhash64(text).cast("string")
-    elements = parse(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>")
-    return F.slice(elements, 2, 2).eqNullSafe(F.array(seal))
+    marked = F.regexp_replace(text, _STRING, f'"{_MARK}$1')
+    sealed = F.concat(F.lit("["), marked, F.lit(","), seal, F.lit("]"))
+    return let(
+        F.from_json(sealed, "array<string>", _OPTIONS),
+        lambda both: F.when(F.get(both, 1) == seal, F.coalesce(F.get(both, 0), F.lit("null"))),
+    )
 
 
-def starts_object(text: Column) -> Column:
-    """Whether a valid JSON text is an object."""
-    return text.rlike(r"^\s*\{")
+def _parsed(value: Column, opener: str, schema: str) -> Column:
+    return let(
+        value, lambda text: F.when(text.startswith(opener), F.from_json(text, schema, _OPTIONS))
+    )
 
 
-def has_key(text: Column, key: str) -> Column:
-    """Whether a JSON object has the top-level key, whatever its value."""
-    return F.array_contains(F.json_object_keys(text), key)
+def members(value: Column, *keys: str) -> Column:
+    """A struct of an object's values for the keys; null if the value isn't an object.
 
+    A field is null if its key is absent or its value is null. Of a repeated key, the last wins.
+    """
 
-def _typed(value: Column, json_type: str) -> Column:
-    return let(
-        value,
-        lambda variant: F.when(
-            F.schema_of_variant(variant) == json_type, variant.try_cast(json_type)
-        ),
-    )
+    def schema(prefix: str) -> str:
+        return "struct<" + ", ".join(f"`{prefix}{key}`: string" for key in keys) + ">"
+
+    return _parsed(value, "{", schema(_MARK)).cast(schema(""))
+
+
+def member(value: Column, key: str) -> Column:
+    """An object's value for one key, or null."""
+    return members(value, key).getField(key)
+
+
+def first_member(value: Column) -> Column:
+    """The value that stands first in an object, or null."""
+    return F.get(F.map_values(_parsed(value, "{", "map<string, string>")), 0)
+
+
+def has_key(value: Column, key: str) -> Column:
+    """Whether an object has the key, even if with a null value."""
+    return F.array_contains(F.json_object_keys(value), _MARK + key)
+
+
+def elements(value: Column) -> Column:
+    """The values in an array; null if the value isn't an array."""
+    return _parsed(value, "[", "array<string>")
 
 
 def as_string(value: Column) -> Column:
-    """A variant's text if it is a JSON string, otherwise null."""
-    return _typed(value, "STRING")
+    """The value if it is a string, otherwise null."""
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1)))
 
 
 def as_long(value: Column) -> Column:
-    """A variant's number if it is an integer literal that fits 64 bits, otherwise null."""
-    return _typed(value, "BIGINT")
+    """The value if it is an integer literal that fits 64 bits, otherwise null."""
+    return value.try_cast("long")

@@ -40,8 +40,10 @@ def in_other_namespace(title: Column, namespaces: Sequence[str] = ()) -> Column:
 
 def redirect_target(wikitext: Column) -> Column:
     """The title that a page redirects to, without any section; null if it isn't a redirect."""
-    targets = F.regexp_extract_all(wikitext, F.lit(r"(?id)#REDIRECT \[\[(.*?)\]\]"), 1)
-    return F.translate(F.substring_index(F.get(targets, 0), "#", 1), "_", " ")
+    # An unclosed link takes the rest of its line along, so no line is scanned twice.
+    links = F.regexp_extract_all(wikitext, F.lit(r"(?id)#REDIRECT \[\[(?:(.*?\]\])|.*)"), 1)
+    target = F.substring_index(F.get(F.array_remove(links, ""), 0), "]]", 1)
+    return F.translate(F.substring_index(target, "#", 1), "_", " ")
 
 
 def find(text: Column, needle: Column) -> Column:

@@ -17,11 +17,15 @@ from topicloom.functions.patterns import drop_spans, substitute
 # The marks that open and close templates and tables.
 NESTING_MARKS = (("{{", "}}"), ("{|", "|}"))
 
-# Bold italics, bold, quoted italics, italics, doubled quotes, and marks left without a partner.
-EMPHASIS_RULES = (
+# Bold italics and bold.
+BOLD_RULES = (
     (r"'{5}([^']*+)'{5}", "$1"),
     (r"(?d)'''(.*?)'''", "$1"),
-    (r"(?d)''\"(.*?)\"''", "&quot;$1&quot;"),
+)
+# Italics around a quotation.
+QUOTED_ITALICS = "''\"(.*?)\"''"
+# Other italics, doubled quotes, and marks left without a partner.
+ITALIC_RULES = (
     (r"''([^']*+)''", "&quot;$1&quot;"),
     (r'(?d)""(.*?)""', "$1"),
     ("'''", ""),
@@ -97,7 +101,15 @@ def expand_links(text: Column, namespaces: Sequence[str] = (), keep_links: bool
 
 def strip_emphasis(text: Column) -> Column:
     """Remove bold marks, and put ``&quot;`` around italics."""
-    return substitute(text, EMPHASIS_RULES)
+
+    def requote(found: Column) -> Column:
+        return F.regexp_replace(found, f"(?d)^{QUOTED_ITALICS}", "&quot;$1&quot;")
+
+    # An unclosed opener is matched to the end of its line and left as it is, to stay linear.
+    closed_or_not = f"(?d){QUOTED_ITALICS}|''\".*"
+    text = substitute(text, BOLD_RULES)
+    text = rewrite_matches(text, closed_or_not, lambda found: F.transform(found, requote))
+    return substitute(text, ITALIC_RULES)
 
 
 def clean_wikitext(

@@ -8,40 +8,25 @@ from pyspark.sql import functions as F
 from topicloom.functions import strict_json
 from topicloom.functions.arrays import let
 
-_PAGE = "struct<pageid: variant, title: variant, revisions: array<struct<`*`: variant>>>"
 
-
-def _first_page(reply: Column, page_type: str) -> Column:
-    """The first member of ``query.pages``. A map keeps the written order; a variant wouldn't."""
-    parsed = strict_json.parse(reply, f"query struct<pages: map<string, {page_type}>>")
-    return F.get(F.map_values(parsed["query"]["pages"]), 0)
-
-
-def _page_members(reply: Column) -> Column:
-    """The page's id, title and newest text, as variants.
-
-    A variant copes with members of any type but not with repeated keys, and a declared struct the
-    other way around, so the second reads what the first can't.
-    """
-
-    def members(page_id: Column, title: Column, text: Column) -> Column:
-        return F.struct(page_id.alias("id"), title.alias("title"), text.alias("text"))
-
-    def from_struct(page: Column) -> Column:
-        newest = F.try_element_at(page["revisions"], F.lit(-1))
-        return members(page["pageid"], page["title"], newest.getItem("*"))
-
-    def from_variant(page: Column) -> Column:
-        revisions = F.try_variant_get(page, "$.revisions", "array<variant>")
-        found = members(
-            F.try_variant_get(page, "$.pageid", "variant"),
-            F.try_variant_get(page, "$.title", "variant"),
-            F.try_variant_get(F.try_element_at(revisions, F.lit(-1)), '$["*"]', "variant"),
+def _read_page(reply: Column) -> Column:
+    def describe(page: Column, wikitext: Column) -> Column:
+        found = wikitext.isNotNull()
+        return F.struct(
+            F.when(reply.isNull(), "retry").when(found, "ok").otherwise("no_page").alias("status"),
+            F.when(found, strict_json.as_long(page["pageid"])).alias("page_id"),
+            F.when(found, strict_json.as_string(page["title"])).alias("title"),
+            wikitext.alias("wikitext"),
         )
-        declared = let(_first_page(reply, _PAGE), from_struct)
-        return F.when(page.isNotNull(), found).otherwise(declared)
 
-    return let(_first_page(reply, "variant"), from_variant)
+    def with_newest_text(page: Column) -> Column:
+        newest = F.try_element_at(strict_json.elements(page["revisions"]), F.lit(-1))
+        content = strict_json.member(newest, "*")
+        return let(content, lambda text: describe(page, strict_json.as_string(text)))
+
+    pages = strict_json.member(strict_json.member(reply, "query"), "pages")
+    page = strict_json.members(strict_json.first_member(pages), "pageid", "title", "revisions")
+    return let(page, with_newest_text)
 
 
 def fetched_pages(replies: DataFrame) -> DataFrame:
@@ -49,19 +34,7 @@ def fetched_pages(replies: DataFrame) -> DataFrame:
 
     The status is ``retry`` if the reply isn't JSON, ``no_page`` if it holds no text, else ``ok``.
     """
-    reply = F.col("reply")
-
-    def describe(page: Column) -> Column:
-        wikitext = strict_json.as_string(page["text"])
-        found = wikitext.isNotNull()
-        return F.struct(
-            F.when(page.isNull(), "retry").when(found, "ok").otherwise("no_page").alias("status"),
-            F.when(found, strict_json.as_long(page["id"])).alias("page_id"),
-            F.when(found, strict_json.as_string(page["title"])).alias("title"),
-            wikitext.alias("wikitext"),
-        )
-
-    page = let(F.when(strict_json.is_one_value(reply), _page_members(reply)), describe)
+    page = let(strict_json.document(F.col("reply")), _read_page)
     return replies.where(F.col("api_action") == "query").select(
         "fetch_id", "fetched_at", F.inline(F.array(page))
     )
@@ -69,13 +42,12 @@ def fetched_pages(replies: DataFrame) -> DataFrame:
 
 def found_titles(replies: DataFrame) -> DataFrame:
     """``(title, n_searches)``: each title that a search returned, and in how many replies."""
-    reply = F.col("reply")
-    listed = F.get(strict_json.parse(reply, "array<variant>"), 1).try_cast("array<variant>")
-    titles = F.array_distinct(F.transform(listed, lambda title: strict_json.as_string(title)))
-    searches = replies.where(F.col("api_action") == "opensearch")
+    parts = strict_json.elements(strict_json.document(F.col("reply")))
+    listed = F.explode(F.array_distinct(strict_json.elements(F.get(parts, 1)))).alias("listed")
     return (
-        searches.select(F.explode(F.when(strict_json.is_one_value(reply), titles)).alias("title"))
-        .dropna()
-        .groupBy("title")
+        replies.where(F.col("api_action") == "opensearch")
+        .select(listed)
+        .groupBy(strict_json.as_string(F.col("listed")).alias("title"))
         .agg(F.count("*").alias("n_searches"))
+        .dropna()
     )

@@ -32,25 +32,22 @@ def greatest_texts(records: DataFrame) -> DataFrame:
     return records.groupBy("post_id").agg(F.max("text").alias("text"))
 
 
-def _read_post(line: Column, text_key: str) -> Column:
+def _read_post(document: Column, text_key: str) -> Column:
     def verdict(members: Column) -> Column:
         id_value, text_value = members["id"], members[text_key]
         post_id, text = strict_json.as_long(id_value), strict_json.as_string(text_value)
-        text_fault = (
-            F.when(~strict_json.has_key(line, text_key), "no_text")
-            .when(F.is_variant_null(text_value), "null_text")
-            .otherwise("bad_text")
-        )
-        id_absent = ~strict_json.has_key(line, "id") | F.is_variant_null(id_value)
+        no_value = F.when(strict_json.has_key(document, text_key), "null_text").otherwise("no_text")
         reason = (
-            F.when(~strict_json.is_one_value(line), "malformed")
-            .when(~strict_json.starts_object(line), "not_object")
-            .when(text.isNull(), text_fault)
-            .when(post_id.isNull(), F.when(id_absent, "no_id").otherwise("bad_id"))
+            F.when(document.isNull(), "malformed")
+            .when(members.isNull(), "not_object")
+            .when(text_value.isNull(), no_value)
+            .when(text.isNull(), "bad_text")
+            .when(id_value.isNull(), "no_id")
+            .when(post_id.isNull(), "bad_id")
         )
         return F.struct(reason.alias("reason"), post_id.alias("post_id"), text.alias("text"))
 
-    return let(strict_json.parse(line, f"id variant, `{text_key}` variant"), verdict)
+    return let(strict_json.members(document, "id", text_key), verdict)
 
 
 def parse_posts(lines: DataFrame, column: str = "raw_line", text_key: str = "text") -> DataFrame:
@@ -58,8 +55,9 @@ def parse_posts(lines: DataFrame, column: str = "raw_line", text_key: str = "tex
 
     A good line is exactly one JSON object with an integer ``id`` and a string under ``text_key``.
     """
+    post = let(strict_json.document(F.col(column)), lambda value: _read_post(value, text_key))
     # Unpacking through a generator keeps later filters from parsing the line over again.
-    parsed = lines.select("*", F.inline(F.array(_read_post(F.col(column), text_key))))
+    parsed = lines.select("*", F.inline(F.array(post)))
     good = F.col("reason").isNull()
     return parsed.withColumns({name: F.when(good, F.col(name)) for name in ("post_id", "text")})
 

@@ -1,7 +1,8 @@
 """Word classes for words that the lexicon lacks, learnt by counting.
 
 The lexicon shows which endings go with which classes. The corpus shows, wherever the lexicon
-knows a word, which classes stand next to which.
+knows a word, which clues go with which class: the classes of the word before, of the word after,
+and of the word's own form in "s", which nouns and verbs have and adjectives lack.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicloom.functions.tokens import keyword_candidates
+from topicloom.functions.tokens import keyword_candidates, without_last_letter
 from topicloom.operators.keywords import KeywordExtractor, in_text_order
 from topicloom.operators.layout import join_lookup
 from topicloom.workspace import Sized, snapshot
@@ -17,9 +18,11 @@ from topicloom.workspace import Sized, snapshot
 LONGEST_ENDING = 6
 # An ending's estimate starts from that of the next shorter one, weighted like this many words.
 SHORTER_ENDING_WEIGHT = 3.0
-# A class's neighbours start from those of all classes, weighted like this many sightings.
+# The columns that hold the clues.
+CLUES = ("before", "after", "with_s")
+# A class's clues start from those of all classes, weighted like this many sightings.
 ANY_CLASS_WEIGHT = 20.0
-# What stands for a neighbour that isn't in the lexicon, and for the end of the text.
+# What stands for a word that isn't in the lexicon, and for the end of the text.
 UNKNOWN, EDGE = "?", "|"
 # The class of a word when the lexicon has no tagged word to learn from.
 DEFAULT_TAG = "NN"
@@ -68,29 +71,29 @@ def classes_by_spelling(words: DataFrame, labelled: DataFrame) -> DataFrame:
     return gathered.select("word", "pos_tag", odds.alias("odds"))
 
 
-def _neighbour_lifts(sightings: DataFrame, side: str) -> Sized:
-    """For each neighbour on one side, how much likelier than usual it makes each class."""
-    counts = sightings.groupBy(side, "pos_tag").agg(F.sum("count").alias("count"))
+def _lifts(sightings: DataFrame, clue: str) -> Sized:
+    """For each value of a clue, how much likelier than usual it makes each class."""
+    counts = sightings.groupBy(clue, "pos_tag").agg(F.sum("count").alias("count"))
 
     def total(*group: str) -> Column:
         return F.sum("count").over(Window.partitionBy(*group))
 
-    expected = total("pos_tag") * (total(side) / total())
-    prior = ANY_CLASS_WEIGHT * total(side) / total()
+    expected = total("pos_tag") * (total(clue) / total())
+    prior = ANY_CLASS_WEIGHT * total(clue) / total()
     lifts = counts.withColumns(
-        {"lift": (F.col("count") + prior) / (expected + prior), "seen": total(side)}
+        {"lift": (F.col("count") + prior) / (expected + prior), "seen": total(clue)}
     )
     per_class = F.map_from_entries(F.collect_list(F.struct("pos_tag", "lift")))
     never_seen = ANY_CLASS_WEIGHT / (F.max("seen") + ANY_CLASS_WEIGHT)
     effect = F.struct(per_class.alias("lifts"), never_seen.alias("otherwise"))
-    return snapshot(lifts.groupBy(side).agg(effect.alias(f"{side}_effect")))
+    return snapshot(lifts.groupBy(clue).agg(effect.alias(f"{clue}_effect")))
 
 
 def tag_in_context(texts: DataFrame, key: str, extractor: KeywordExtractor) -> DataFrame:
     """``(key, word_no, word, pos_tag, guessed)`` for every word that isn't a stop word.
 
     A word that the lexicon tags keeps that tag. Any other gets the class that is likeliest, by
-    naive Bayes, given its endings and the classes of its two neighbours, stop words included.
+    naive Bayes, given its endings and its clues. Stop words count as neighbours.
     """
     written = texts.select(
         key, F.posexplode(keyword_candidates(F.col("text"))).alias("position", "word")
@@ -104,20 +107,24 @@ def tag_in_context(texts: DataFrame, key: str, extractor: KeywordExtractor) -> D
         {"before": F.lag(shown, 1, EDGE).over(order), "after": F.lead(shown, 1, EDGE).over(order)}
     ).where(F.col("is_stop").isNull())
     numbered = placed.withColumn("word_no", F.row_number().over(order))
-    tokens = snapshot(numbered.drop("is_stop", "position")).frame
+    s_forms = extractor.tags.frame.where(F.col("word").endswith("s")).select(
+        without_last_letter(F.col("word")).alias("word"), F.col("pos_tag").alias("with_s")
+    )
+    clued = join_lookup(numbered, extractor.tags.narrowed(s_forms), ["word"], "left")
+    tokens = snapshot(clued.fillna({"with_s": UNKNOWN}).drop("is_stop", "position")).frame
 
     known, unknown = tokens.dropna(subset="pos_tag"), tokens.where(F.col("pos_tag").isNull())
-    # One row for each triple of classes, so the windows over it are small at any corpus size.
-    sightings = snapshot(known.groupBy("before", "pos_tag", "after").count()).frame
+    # One row for each combination of classes, so windows over it are small at any corpus size.
+    sightings = snapshot(known.groupBy("pos_tag", *CLUES).count()).frame
     new_words = unknown.select("word", "pos_tag").distinct()
     spelled = classes_by_spelling(new_words, labelled_words(extractor.lexicon.frame))
     unknown = join_lookup(unknown, snapshot(spelled.select("word", "odds")), ["word"])
-    for side in ("before", "after"):
-        unknown = join_lookup(unknown, _neighbour_lifts(sightings, side), [side], "left")
+    for clue in CLUES:
+        unknown = join_lookup(unknown, _lifts(sightings, clue), [clue], "left")
 
     def likelihood(entry: Column) -> Column:
         score = entry["value"]
-        for effect in (F.col("before_effect"), F.col("after_effect")):
+        for effect in (F.col(f"{clue}_effect") for clue in CLUES):
             lift = F.try_element_at(effect["lifts"], entry["key"])
             score *= F.coalesce(lift, effect["otherwise"], F.lit(1.0))
         return F.struct(score.alias("score"), entry["key"].alias("tag"))

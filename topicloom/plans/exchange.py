@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.sources import files
-from topicloom.sources.models import Model, generations_in, read_generation
+from topicloom.sources.models import generations_in
 from topicloom.sources.sequence_files import read_records, write_records
 from topicloom.sources.tables import read_table
 from topicloom.workspace import concurrently, new_folder, save
@@ -36,11 +36,11 @@ def exchange_post_sequence_files(
     return import_posts(spark, folder)
 
 
-def export_vocabulary(model: Model, folder: str) -> None:
+def export_vocabulary(dictionary: DataFrame, frequencies: DataFrame, folder: str) -> None:
     """Write a dictionary and its frequencies, without term ids too large for the 32-bit format."""
     term_id = F.col("term_id").try_cast("int").alias("term_id")
-    write_records(model.dictionary.select("term", term_id).dropna(), f"{folder}/dictionary")
-    write_records(model.frequencies.select(term_id, "doc_count").dropna(), f"{folder}/frequencies")
+    write_records(dictionary.select("term", term_id).dropna(), f"{folder}/dictionary")
+    write_records(frequencies.select(term_id, "doc_count").dropna(), f"{folder}/frequencies")
 
 
 def import_vocabularies(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
@@ -70,9 +70,11 @@ def import_sequence_file_model(
     """Export every generation's vocabulary as sequence files, and import them into one table."""
     out_dir = out_dir or new_folder(spark, "exchange")
     folder = f"{out_dir}/sequence_files"
-    exports = (
-        partial(export_vocabulary, read_generation(spark, data_dir, n), f"{folder}/generation={n}")
-        for n in generations_in(read_table(spark, data_dir, "model_terms"))
-    )
-    concurrently(spark, *exports)
+    terms, counts = (read_table(spark, data_dir, name) for name in ("model_terms", "model_freqs"))
+
+    def export(number: int) -> None:
+        own = F.col("generation") == number
+        export_vocabulary(terms.where(own), counts.where(own), f"{folder}/generation={number}")
+
+    concurrently(spark, *(partial(export, number) for number in generations_in(terms)))
     return import_vocabularies(spark, folder, out_dir)

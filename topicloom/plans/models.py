@@ -77,7 +77,7 @@ def publish_model_generations(
     registry = Registry(spark, out_dir or new_folder(spark, "registry"))
     for generation in generations_in(read_table(spark, data_dir, "model_terms")):
         with suppress(IncompleteModel):
-            registry.publish(generation, read_generation(spark, data_dir, generation))
+            registry.publish(read_generation(spark, data_dir, generation))
     return registry_report(registry)
 
 

@@ -129,15 +129,15 @@ class Registry:
         files.publish_text(self.spark, path, json.dumps(asdict(manifest)) + "\n")
         return manifest
 
-    def publish(self, generation: int, model: Model) -> Manifest:
+    def publish(self, model: Model) -> Manifest:
         """Copy a model into the next slot. Publishing a generation again changes nothing."""
         for manifest in self.manifests():
-            if manifest.generation == generation:
+            if manifest.generation == model.generation:
                 return manifest
         parts = (model.dictionary, model.frequencies, model.centers)
         if any(concurrently(self.spark, *(part.isEmpty for part in parts))):
-            raise IncompleteModel(f"generation {generation} lacks one of its three tables")
-        slot = self.claim(generation)
+            raise IncompleteModel(f"generation {model.generation} lacks one of its three tables")
+        slot = self.claim(model.generation)
         concurrently(
             self.spark,
             lambda: save(model.dictionary, f"{slot.folder}/dictionary"),
