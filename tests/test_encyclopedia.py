@@ -43,6 +43,7 @@ def page_reply(title, text):
         (encyclopedia.extract_api_pages, encyclopedia_sql.FETCHED_PAGES),
         (encyclopedia.refresh_page_store, encyclopedia_sql.REFRESHED_PAGES),
         (encyclopedia.pending_page_fetches, encyclopedia_sql.PENDING_FETCHES),
+        (encyclopedia.pending_topic_searches, encyclopedia_sql.PENDING_SEARCHES),
     ],
     ids=name_of,
 )

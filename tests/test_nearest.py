@@ -3,7 +3,7 @@ import random
 import pytest
 
 from tests import plain_clustering as plain
-from tests.support import assert_rows, plan_of, vector_frame
+from tests.support import assert_rows, plan_of, rows_of, vector_frame
 from topicloom.operators.nearest import Centers
 from topicloom.workspace import measure
 
@@ -48,6 +48,22 @@ def test_search_agrees_with_measuring_every_pair(spark, limit_broadcasts, limit)
     assert_rows(centers.similar(vectors, ["key"], above=0.3), close)
 
 
+@pytest.mark.parametrize("limit", [10**9, 100_000, 40_000], ids=["whole", "heavy", "sharded"])
+def test_members_and_tolerant_search(spark, limit_broadcasts, limit):
+    limit_broadcasts(limit)
+    large = random_vectors(40, 3000, seed=3)
+    centers, vectors = centers_of(spark, large), vector_frame(spark, VECTORS)
+    members = [(found[0], sorted(VECTORS[key])) for key, found in plain.assign(VECTORS, large).items()]
+    assert_rows(centers.members(vectors, ["key"]).drop("weights"), members)
+
+    ids, distances = plain.all_distances(VECTORS, large)
+    found = rows_of(centers.nearest(vectors, ["key"], tolerance=0.05))
+    assert len(found) == len(VECTORS)
+    for key, cluster, distance in found:
+        assert distance == pytest.approx(distances[key][ids.index(cluster)], abs=2e-9)
+        assert distance <= distances[key].min() + 0.05
+
+
 def test_search_of_broadcast_centers_does_not_shuffle(spark):
     found = centers_of(spark, CENTERS).nearest(vector_frame(spark, VECTORS), ["key"])
     assert "Exchange" not in plan_of(found)

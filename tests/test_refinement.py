@@ -5,7 +5,7 @@ import pytest
 
 from tests import plain_clustering as plain
 from tests import small_model
-from tests.support import add_rows, assert_matches_sql, assert_rows, rows_of, run_sql
+from tests.support import add_rows, assert_matches_sql, assert_rows, plan_of, rows_of, run_sql
 from topicloom.operators import kmeans
 from topicloom.operators.canopy import CanopySettings
 from topicloom.plans import classification_sql, refinement, refinement_sql
@@ -23,9 +23,10 @@ def history(spark, data_dir):
     return plain.kmeans(serving_vectors(data_dir), centers, 10)
 
 
-def test_one_step_matches_its_sql(spark, data_dir):
+def test_one_step_matches_its_sql_and_assigns_the_posts_once(spark, data_dir):
     moved = refinement.kmeans_step(spark, data_dir)
     assert_matches_sql(moved, data_dir, refinement_sql.MOVED_CENTERS)
+    assert plan_of(moved).partition("Initial Plan")[0].count("MapInArrow assign") == 1
 
 
 def test_one_step_matches_its_sql_on_odd_rows(spark, own_dir):

@@ -14,11 +14,6 @@ def inverse_document_frequency(doc_count: Column, corpus_size: int) -> Column:
     return 1 + F.log(float(corpus_size) / (doc_count.cast("double") + 1))
 
 
-def tf_idf(occurrences: Column, idf: Column) -> Column:
-    """A term's weight in a text; the square root dampens repetition."""
-    return F.sqrt(occurrences) * idf
-
-
 def log_likelihood_ratio(both: Column, first: Column, second: Column, total: int) -> Column:
     """Dunning's G² of a word pair.
 

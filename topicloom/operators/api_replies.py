@@ -40,10 +40,23 @@ def fetched_pages(replies: DataFrame) -> DataFrame:
     )
 
 
+def _search_results(reply: Column) -> Column:
+    """The values that a search reply lists in its second element; null if it has no such list."""
+    return strict_json.elements(F.get(strict_json.elements(strict_json.document(reply)), 1))
+
+
+def search_attempts(replies: DataFrame) -> DataFrame:
+    """``(topic, n_attempts, answered)`` for everything that has been searched for."""
+    searches = replies.where(F.col("api_action") == "opensearch")
+    return searches.groupBy(F.col("asked").alias("topic")).agg(
+        F.count("*").alias("n_attempts"),
+        F.bool_or(_search_results(F.col("reply")).isNotNull()).alias("answered"),
+    )
+
+
 def found_titles(replies: DataFrame) -> DataFrame:
     """``(title, n_searches)``: each title that a search returned, and in how many replies."""
-    parts = strict_json.elements(strict_json.document(F.col("reply")))
-    listed = F.explode(F.array_distinct(strict_json.elements(F.get(parts, 1)))).alias("listed")
+    listed = F.explode(F.array_distinct(_search_results(F.col("reply")))).alias("listed")
     return (
         replies.where(F.col("api_action") == "opensearch")
         .select(listed)

@@ -8,7 +8,7 @@ The centres are exactly those of the one-by-one procedure, whatever the size of
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.scores import cosine_distance
-from topicloom.operators.center_index import CenterIndex, SparseRows, distances
+from topicloom.operators.center_index import CenterIndex, distances
 from topicloom.operators.kmeans import cluster_means
 from topicloom.operators.nearest import Centers
 from topicloom.operators.ranking import draw
+from topicloom.operators.sparse_rows import SparseRows
 from topicloom.operators.vectors import VECTOR, has_vector, vector_entries
 from topicloom.workspace import Sized, measure, snapshot
 
@@ -80,16 +81,25 @@ def choose_centers(vectors: Sized, key: str, settings: CanopySettings) -> Center
     return Centers(measure(reduce(DataFrame.union, chosen)))
 
 
-def memberships(
-    vectors: DataFrame, key: str, centers: Centers, settings: CanopySettings
+def _memberships(
+    vectors: DataFrame, key: str, centers: Centers, loose: float, carry: Sequence[str] = ()
 ) -> DataFrame:
-    """``(key, cluster_id, distance)`` for every vector and each canopy that it belongs to."""
-    near = centers.similar(vectors, [key], above=1 - settings.loose)
-    return near.select(
-        key, "cluster_id", cosine_distance(F.col("similarity")).alias("distance")
-    ).where(F.col("distance") < settings.loose)
+    near = centers.similar(vectors, [key], 1 - loose, carry)
+    measured = near.withColumn("distance", cosine_distance(F.col("similarity")))
+    return measured.where(F.col("distance") < loose)
 
 
-def canopy_means(vectors: DataFrame, key: str, members: DataFrame, n_canopies: int) -> DataFrame:
+def coverage(vectors: DataFrame, key: str, centers: Centers, settings: CanopySettings) -> DataFrame:
+    """``(key, cluster_id, distance, n_canopies)``: each vector's nearest canopy, and how many."""
+    nearest = F.min(F.struct("distance", "cluster_id"))
+    by_vector = _memberships(vectors, key, centers, settings.loose).groupBy(key)
+    return by_vector.agg(
+        nearest["cluster_id"].alias("cluster_id"),
+        nearest["distance"].alias("distance"),
+        F.count("*").alias("n_canopies"),
+    )
+
+
+def means(vectors: DataFrame, key: str, centers: Centers, settings: CanopySettings) -> DataFrame:
     """The mean vector of each canopy, as starting centres for k-means."""
-    return cluster_means(members.join(vectors.select(key, *VECTOR), key), n_canopies)
+    return cluster_means(_memberships(vectors, key, centers, settings.loose, VECTOR), centers.count)

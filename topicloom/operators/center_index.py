@@ -6,61 +6,48 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
 from topicloom.functions.scores import DECIMALS
+from topicloom.operators.sparse_rows import SparseRows, spans
 
 # Similarities are made in blocks of this many cells, which stay in the processor's cache.
 BLOCK_CELLS = 2**17
 # The most cells that the dense part of the centres may take.
 DENSE_CELLS = 2**22
 # About this many multiplications in a matrix product cost as much as one scattered addition.
-SCATTER_COST = 200
+SCATTER_COST = 400
 
 
-class SparseRows(NamedTuple):
-    """The vectors of an Arrow batch, as parallel arrays with one element per entry."""
-
-    n_rows: int
-    rows: np.ndarray
-    term_ids: np.ndarray
-    weights: np.ndarray
-
-    @classmethod
-    def of(cls, batch: pa.RecordBatch) -> SparseRows:
-        term_ids, weights = batch.column("term_ids"), batch.column("weights")
-        rows = np.repeat(np.arange(batch.num_rows), term_ids.value_lengths().to_numpy())
-        return cls(
-            batch.num_rows, rows, term_ids.flatten().to_numpy(), weights.flatten().to_numpy()
-        )
-
-    def mass(self) -> np.ndarray:
-        """The sum of the absolute weights of each row; 0 for an empty vector."""
-        return np.bincount(self.rows, np.abs(self.weights), self.n_rows)
+def _find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The position of each wanted value in a sorted array, or -1."""
+    at = np.searchsorted(ordered, wanted)
+    found = at < len(ordered)
+    found[found] = ordered[at[found]] == wanted[found]
+    return np.where(found, at, -1)
 
 
 class CenterIndex(NamedTuple):
-    """Centres by term: ``term_ids[t]`` has its entries from ``starts[t]`` to ``starts[t + 1]``.
+    """Centres as a sparse matrix with a row for each term and a column for each of ``k`` centres.
 
-    An entry names its centre by a column, which is a position in the sorted ``cluster_ids``.
+    Entries are sorted by their cell, ``row * k + column``, and a row's begin at ``starts[row]``.
     """
 
     cluster_ids: np.ndarray
     term_ids: np.ndarray
     starts: np.ndarray
-    columns: np.ndarray
+    cells: np.ndarray
     weights: np.ndarray
 
     @classmethod
     def of(
         cls, cluster_ids: np.ndarray, owners: np.ndarray, terms: np.ndarray, weights: np.ndarray
     ) -> CenterIndex:
-        """Index entries as they are; ``owners`` holds the cluster id of each."""
-        order = np.argsort(terms)
-        term_ids, sizes = np.unique(terms, return_counts=True)
-        columns = np.searchsorted(cluster_ids, owners).astype(np.int32)
+        """Index entries as they are; ``owners`` holds one of the sorted ids for each."""
+        term_ids, rows, sizes = np.unique(terms, return_inverse=True, return_counts=True)
+        cells = rows * len(cluster_ids) + np.searchsorted(cluster_ids, owners)
+        order = np.argsort(cells)
         starts = np.concatenate([[0], np.cumsum(sizes)])
-        return cls(cluster_ids, term_ids, starts, columns[order], weights[order])
+        return cls(cluster_ids, term_ids, starts, cells[order], weights[order])
 
     @classmethod
     def of_unit_centers(
@@ -73,53 +60,66 @@ class CenterIndex(NamedTuple):
         lengths = np.sqrt(np.bincount(columns, weights * weights))
         return cls.of(cluster_ids, owners, terms, weights / lengths[columns])
 
-    def locate(self, vectors: SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The row, position in ``term_ids`` and weight of each entry that some centre shares."""
-        slots = np.searchsorted(self.term_ids, vectors.term_ids)
-        shared = slots < len(self.term_ids)
-        shared[shared] = self.term_ids[slots[shared]] == vectors.term_ids[shared]
-        return vectors.rows[shared], slots[shared], vectors.weights[shared]
+    @property
+    def k(self) -> int:
+        return len(self.cluster_ids)
 
-    def entries(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All entries of the given terms: which of ``slots`` each is for, and where it lies."""
-        sizes = self.starts[slots + 1] - self.starts[slots]
-        source = np.repeat(np.arange(len(slots)), sizes)
-        shift = self.starts[slots] - (np.cumsum(sizes) - sizes)
-        return source, np.arange(len(source)) + shift[source]
+    def weights_at(self, term_ids: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """The weight of each term in the centre that goes with it; 0 where there is no entry."""
+        at = _find(self.cells, _find(self.term_ids, term_ids) * self.k + columns)
+        weights = np.zeros(len(at))
+        weights[at >= 0] = self.weights[at[at >= 0]]
+        return weights
+
+    def locate(self, vectors: SparseRows) -> tuple[SparseRows, np.ndarray]:
+        """The vectors' entries whose term some centre has, and the matrix row of each."""
+        term_rows = _find(self.term_ids, vectors.term_ids)
+        return vectors.only(term_rows >= 0), term_rows[term_rows >= 0]
+
+    def entries(self, term_rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All entries in some rows: which of ``term_rows`` each is in, its column and its weight."""
+        source, at = spans(self.starts[term_rows], self.starts[term_rows + 1])
+        return source, self.cells[at] - (term_rows * self.k)[source], self.weights[at]
 
     def similarities(self, vectors: SparseRows) -> Iterator[tuple[slice, np.ndarray]]:
-        """Yield ranges of rows with their dot products with every centre.
+        """Yield ranges of vectors with their dot products with every centre.
 
         The few terms that many vectors and many centres share go through a matrix product.
         The many others add to just the centres that hold them.
         """
-        k = len(self.cluster_ids)
-        rows, slots, weights = self.locate(vectors)
-        used, which, uses = np.unique(slots, return_inverse=True, return_counts=True)
-        additions = uses * (self.starts[used + 1] - self.starts[used])
-        busy = np.argsort(-additions)[: DENSE_CELLS // k]
-        busy = busy[additions[busy] * SCATTER_COST > vectors.n_rows * k]
-
-        dense = np.zeros((len(busy), k))
-        source, at = self.entries(used[busy])
-        dense[source, self.columns[at]] = self.weights[at]
-        dense_row = np.full(len(used), -1)
-        dense_row[busy] = np.arange(len(busy))
-        dense_row = dense_row[which]
-
-        step = max(1, BLOCK_CELLS // max(k, len(busy)))
-        for first in range(0, vectors.n_rows, step):
-            last = min(first + step, vectors.n_rows)
+        (n_rows, rows, _, weights), term_rows = self.locate(vectors)
+        dense, dense_rows = self._dense_part(term_rows, n_rows)
+        step = max(1, BLOCK_CELLS // max(dense.shape))
+        for first in range(0, n_rows, step):
+            last = min(first + step, n_rows)
             part = np.arange(*np.searchsorted(rows, [first, last]))
-            common, rare = part[dense_row[part] >= 0], part[dense_row[part] < 0]
-            left = np.zeros((last - first, len(busy)))
-            left[rows[common] - first, dense_row[common]] = weights[common]
+            common, rare = part[dense_rows[part] >= 0], part[dense_rows[part] < 0]
+            left = np.zeros((last - first, len(dense)))
+            left[rows[common] - first, dense_rows[common]] = weights[common]
             block = left @ dense
-            source, at = self.entries(slots[rare])
-            cells = ((rows[rare] - first) * k)[source] + self.columns[at]
-            np.add.at(block.reshape(-1), cells, weights[rare][source] * self.weights[at])
+            source, columns, center_weights = self.entries(term_rows[rare])
+            cells = ((rows[rare] - first) * self.k)[source] + columns
+            np.add.at(block.reshape(-1), cells, weights[rare][source] * center_weights)
             yield slice(first, last), block
 
+    def _dense_part(self, term_rows: np.ndarray, n_vectors: int) -> tuple[np.ndarray, np.ndarray]:
+        """The busiest rows as a dense matrix, and where each of ``term_rows`` is in it, or -1."""
+        used, uses = np.unique(term_rows, return_counts=True)
+        additions = uses * (self.starts[used + 1] - self.starts[used])
+        busiest = np.argsort(-additions)[: DENSE_CELLS // self.k]
+        chosen = np.sort(used[busiest[additions[busiest] * SCATTER_COST > n_vectors * self.k]])
+        dense = np.zeros((len(chosen), self.k))
+        source, columns, weights = self.entries(chosen)
+        dense[source, columns] = weights
+        return dense, _find(chosen, term_rows)
+
+    def nearest(self, vectors: SparseRows) -> tuple[np.ndarray, np.ndarray]:
+        """The column of each vector's nearest centre, and the distance to it."""
+        columns, distance = np.zeros(vectors.n_rows, np.int64), np.ones(vectors.n_rows)
+        for rows, block in self.similarities(vectors):
+            columns[rows], distance[rows] = closest(block)
+        return columns, distance
+
 
 def distances(similarities: np.ndarray) -> np.ndarray:
     """One minus the cosines, rounded."""

@@ -10,29 +10,29 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.scores import inverse_document_frequency
 from topicloom.functions.tokens import serving_tokens
-from topicloom.operators.nearest import Centers, Search, exhaustive_search
-from topicloom.operators.vectors import has_vector, unit_vectors, weigh_terms
+from topicloom.operators.nearest import Centers
+from topicloom.operators.vectorizer import Vectorizer
+from topicloom.operators.vectors import has_vector
 from topicloom.sources.models import Model
-from topicloom.workspace import Sized, concurrently, measure
-
-Tokenizer = Callable[[Column], Column]
+from topicloom.workspace import concurrently, measure
 
 
 class Classifier:
     """A model that is loaded on first use and can then serve any number of DataFrames.
 
-    Inputs have a ``text`` column, and ``keys`` that identify a row.
+    Inputs have a ``text`` column, and ``keys`` that identify a row. If the model can be
+    broadcast, classifying them shuffles nothing.
     """
 
     def __init__(self, model: Model):
         self.model = model
 
     @cached_property
-    def lookup(self) -> Sized:
-        """``(term, term_id, idf)`` for the terms that have a frequency."""
+    def vectorizer(self) -> Vectorizer:
+        """Knows the terms that have a frequency; the others count as unknown."""
         idf = inverse_document_frequency(F.col("doc_count"), self.model.corpus_size)
         known = self.model.dictionary.join(self.model.frequencies, "term_id")
-        return measure(known.select("term", "term_id", idf.alias("idf")))
+        return Vectorizer(measure(known.select("term", "term_id", idf.alias("idf"))))
 
     @cached_property
     def centers(self) -> Centers:
@@ -40,36 +40,30 @@ class Classifier:
 
     def load(self) -> Classifier:
         """Load the dictionary and the centres side by side."""
-        concurrently(self.model.centers.sparkSession, lambda: self.lookup, lambda: self.centers)
+        spark = self.model.centers.sparkSession
+        concurrently(spark, lambda: self.vectorizer.shipped, lambda: self.centers)
         return self
 
-    def weigh(
-        self, texts: DataFrame, keys: list[str], tokenizer: Tokenizer = serving_tokens
-    ) -> DataFrame:
-        """The unscaled TF-IDF weights of each text, as ``weigh_terms`` gives them."""
-        return weigh_terms(texts, keys, tokenizer(F.col("text")), self.lookup)
-
-    def vectorize(
-        self, texts: DataFrame, keys: list[str], tokenizer: Tokenizer = serving_tokens
-    ) -> DataFrame:
-        """The unit vector of each text."""
-        return unit_vectors(self.weigh(texts, keys, tokenizer), keys)
+    def vectors(self, texts: DataFrame, keys: list[str]) -> DataFrame:
+        """The unit vectors of the texts that have a known term."""
+        tokens = serving_tokens(F.col("text"))
+        return self.vectorizer.vectorize(texts, keys, tokens).where(has_vector())
 
     def classify(
         self,
         texts: DataFrame,
         keys: list[str],
         carry: Sequence[str] = (),
-        tokenizer: Tokenizer = serving_tokens,
-        search: Search = exhaustive_search,
+        tokenizer: Callable[[Column], Column] = serving_tokens,
+        tolerance: float = 0.0,
     ) -> DataFrame:
         """``(keys, carry, status, cluster_id, score)``, where the score is the cosine distance.
 
         The status is ``ok``, ``no_known_terms``, or ``no_model`` if the model has no centre.
         """
-        vectors = self.load().vectorize(texts, [*keys, *carry], tokenizer)
+        vectors = self.load().vectorizer.vectorize(texts, keys, tokenizer(F.col("text")), carry)
         found = self.centers.nearest(
-            vectors.withColumn("known", has_vector()), keys, [*carry, "known"], search
+            vectors.withColumn("known", has_vector()), keys, [*carry, "known"], tolerance
         )
         status = (
             F.when(~F.col("known"), "no_known_terms")

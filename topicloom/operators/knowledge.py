@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,18 +61,16 @@ def article_texts(pages: DataFrame) -> DataFrame:
 class PostGenerator:
     """Sums up pages as short posts: a title, then the keywords of the page that it leads to.
 
-    With ``phrases``, the page's key phrases stand in for its keywords.
+    Redirects are resolved once, at the start. With ``phrases``, a page's key phrases stand in for
+    its keywords.
     """
 
     def __init__(self, pages: DataFrame, extractor: KeywordExtractor, phrases: bool = False):
         self.pages = pages
         self.extractor = extractor
         self.phrases = phrases
-
-    @cached_property
-    def _final_pages(self) -> DataFrame:
-        resolved = redirects.resolve(self.pages).where(F.col("status") == "resolved")
-        return resolved.select("title", F.col("final_page_id").alias("page_id"))
+        resolved = redirects.resolve(pages).where(F.col("status") == "resolved")
+        self._final_pages = resolved.select("title", F.col("final_page_id").alias("page_id"))
 
     def for_all_titles(self) -> DataFrame:
         """``(title, post_id, post_text)`` for every title that leads to a page."""
@@ -82,8 +78,7 @@ class PostGenerator:
 
     def for_titles(self, titles: DataFrame) -> DataFrame:
         """The same for the given titles. Only the pages that they lead to are cleaned."""
-        wanted = self._final_pages.join(titles, "title", "semi")
-        wanted = snapshot(wanted)
+        wanted = snapshot(self._final_pages.join(titles, "title", "semi"))
         page_ids = wanted.narrowed(wanted.frame.select("page_id").distinct())
         pages = join_lookup(self.pages.select("page_id", "wikitext"), page_ids, ["page_id"], "semi")
         return self._compose(wanted.frame, plain_texts(pages.repartition("page_id")))

@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from topicloom.functions.scores import DECIMALS, cosine_distance
-from topicloom.operators.center_index import CenterIndex, SparseRows, closest
+from topicloom.operators.center_index import CenterIndex, closest
+from topicloom.operators.champions import Champions
 from topicloom.operators.layout import join_lookup
-from topicloom.operators.vectors import VECTOR, has_vector, vector_entries
+from topicloom.operators.sparse_rows import SparseRows
+from topicloom.operators.vectors import VECTOR, extended_schema, has_vector
 from topicloom.workspace import Sized, broadcast_limit, snapshot
 
 # The most bytes that an entry takes in a ``CenterIndex``.
@@ -33,22 +35,17 @@ ENTRY_BYTES = 32
 MIN_ENTRIES_PER_CENTER = 64
 # Entries are told heavy or light in steps of this factor.
 WEIGHT_STEP = 1.1
-# Similarities this close may round to the same distance.
-ROUNDING = 10.0**-DECIMALS
 
 # From a block of similarities, each of which may be off by its row's slack, to the cells to keep.
 Shortlist = Callable[[np.ndarray, np.ndarray], np.ndarray]
-# From an index and a batch of vectors to each vector's column and distance.
-Search = Callable[[CenterIndex, SparseRows], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
 class _Shard:
-    """Broadcast entries of some centres, and their ``light`` ones, none of which tops ``floor``."""
+    """The broadcast entries of some centres. None that was left out weighs more than ``floor``."""
 
     index: Broadcast
     floor: float = 0.0
-    light: Sized | None = None
 
 
 def center_lengths(entries: DataFrame) -> Sized:
@@ -60,107 +57,113 @@ def center_lengths(entries: DataFrame) -> Sized:
 
 def unit_centers(entries: DataFrame, lengths: Sized) -> DataFrame:
     """The entries of the centres in ``lengths``, scaled to length 1."""
-    return join_lookup(entries, lengths, ["cluster_id"]).select(
-        "cluster_id", "term_id", (F.col("weight") / F.col("length")).alias("weight")
-    )
+    scaled = F.col("weight") / F.col("length")
+    return join_lookup(entries, lengths, ["cluster_id"]).withColumn("weight", scaled).drop("length")
 
 
-def closest_of(pairs: DataFrame, keys: list[str]) -> DataFrame:
+def closest_of(pairs: DataFrame, keys: list[str], carry: Sequence[str] = ()) -> DataFrame:
     """Reduce ``(keys, cluster_id, similarity)`` to the nearest centre, ties to the lowest id."""
-    ranked = F.struct(cosine_distance(F.col("similarity")).alias("distance"), "cluster_id")
+    ranked = F.struct(cosine_distance(F.col("similarity")).alias("distance"), "cluster_id", *carry)
     best = pairs.groupBy(*keys).agg(F.min(ranked).alias("best"))
-    return best.select(*keys, "best.cluster_id", "best.distance")
-
-
-def exhaustive_search(index: CenterIndex, vectors: SparseRows) -> tuple[np.ndarray, np.ndarray]:
-    """Score every vector against every centre of the index."""
-    columns, distance = np.zeros(vectors.n_rows, np.int64), np.ones(vectors.n_rows)
-    for rows, block in index.similarities(vectors):
-        columns[rows], distance[rows] = closest(block)
-    return columns, distance
+    return best.select(*keys, *(f"best.{name}" for name in (*carry, "cluster_id", "distance")))
 
 
 class Centers:
     """Cluster centres, given as ``(cluster_id, term_id, weight)`` rows, ready to be searched.
 
     Centres needn't have length 1. Those of length 0 are never found, and ``count`` omits them.
+    In every search, ``keys`` identify a row of ``vectors`` and ``carry`` names columns to keep.
     """
 
     def __init__(self, entries: Sized):
         self.entries = entries
-        spark = entries.frame.sparkSession
-        self._context = spark.sparkContext
-        self._capacity = max(1, broadcast_limit(spark) // ENTRY_BYTES)
+        self._spark = entries.frame.sparkSession
+        self._capacity = max(1, broadcast_limit(self._spark) // ENTRY_BYTES)
         self._whole = entries.rows <= self._capacity
         if self._whole:
-            index = CenterIndex.of_unit_centers(*_arrays(entries.frame))
-            self.count = len(index.cluster_ids)
-            self._shards = [_Shard(self._context.broadcast(tuple(index)))]
+            index = CenterIndex.of_unit_centers(*_as_arrays(entries.frame))
+            self.count = index.k
+            self._shards = [self._ship(index)]
         else:
-            lengths = center_lengths(entries.frame)
+            real = entries.frame.select("cluster_id", "term_id", "weight").where("weight != 0")
+            lengths = center_lengths(real)
             self.count = lengths.rows
-            n_shards = math.ceil(self.count * MIN_ENTRIES_PER_CENTER / self._capacity)
-            shards = (self._shard(lengths, at, n_shards) for at in range(n_shards))
-            self._shards = [shard for shard in shards if shard]
-
-    def _shard(self, lengths: Sized, at: int, n_shards: int) -> _Shard | None:
-        mine = F.pmod(F.xxhash64("cluster_id"), F.lit(n_shards)) == at
-        ids = np.sort(lengths.frame.where(mine).select("cluster_id").toArrow()[0].to_numpy())
-        if not len(ids):
-            return None
-        real = self.entries.frame.where(mine & (F.col("weight") != 0))
-        unit = snapshot(unit_centers(real, lengths))
+            self._unit = entries.narrowed(unit_centers(real, lengths))
+            self._shards = list(self._heavy_shards(lengths.frame))
+
+    def _ship(self, index: CenterIndex, floor: float = 0.0) -> _Shard:
+        return _Shard(self._spark.sparkContext.broadcast(tuple(index)), floor)
+
+    def _heavy_shards(self, clusters: DataFrame) -> Iterator[_Shard]:
+        n_shards = math.ceil(self.count / max(1, self._capacity // MIN_ENTRIES_PER_CENTER))
         grade = F.ceil(F.log(WEIGHT_STEP, F.abs("weight")))
-        room, light_grade = self._capacity, None
-        for step, size in sorted(unit.frame.groupBy(grade).count().collect(), reverse=True):
-            room -= size
-            if room < 0:
-                light_grade = step
-                break
-        heavy = unit.frame if light_grade is None else unit.frame.where(grade > light_grade)
-        index = self._context.broadcast(tuple(CenterIndex.of(ids, *_arrays(heavy))))
-        if light_grade is None:
-            return _Shard(index)
-        light = unit.narrowed(unit.frame.where(grade <= light_grade))
-        return _Shard(index, WEIGHT_STEP**light_grade, light)
+        for number in range(n_shards):
+            mine = F.pmod(F.xxhash64("cluster_id"), F.lit(n_shards)) == number
+            ids = np.sort(clusters.where(mine).select("cluster_id").toArrow()[0].to_numpy())
+            if not len(ids):
+                continue
+            heavy, room, floor = self._unit.frame.where(mine), self._capacity, 0.0
+            for step, size in sorted(heavy.groupBy(grade).count().collect(), reverse=True):
+                room -= size
+                if room < 0:
+                    heavy, floor = heavy.where(grade > step), WEIGHT_STEP**step
+                    break
+            yield self._ship(CenterIndex.of(ids, *_as_arrays(heavy)), floor)
 
     def nearest(
-        self,
-        vectors: DataFrame,
-        keys: list[str],
-        carry: Sequence[str] = (),
-        search: Search = exhaustive_search,
+        self, vectors: DataFrame, keys: list[str], carry: Sequence[str] = (), tolerance: float = 0.0
     ) -> DataFrame:
         """``(keys, carry, cluster_id, distance)`` for every row; ties go to the lowest id.
 
-        ``keys`` must identify a row. The last two columns are null for an empty vector, and if
-        there is no centre. ``search`` is used if the centres are broadcast whole.
+        The last two are null for an empty vector, and if there is no centre. With a ``tolerance``,
+        a centre that is at most so much farther may be given instead, at its true distance.
         """
         kept = [*keys, *carry]
         if not self.count:
-            return vectors.select(*kept, *_nulls(cluster_id="long", distance="double"))
+            return _without_centers(vectors, kept, "distance")
         if self._whole:
-            return _map_nearest(vectors, kept, self._shards[0].index, search)
+            return _map_nearest(vectors, kept, self._shards[0].index, tolerance)
+        pairs = self._candidates(vectors, kept, _could_win(tolerance))
+        return closest_of(self._verified(pairs, keys), keys, carry)
 
-        def could_win(block: np.ndarray, slack: np.ndarray) -> np.ndarray:
-            if not slack.any():
-                return np.arange(block.shape[1]) == closest(block)[0][:, None]
-            return block >= block.max(axis=1, keepdims=True) - 2 * slack - ROUNDING
+    def members(self, vectors: DataFrame, keys: list[str]) -> DataFrame:
+        """Each non-empty vector with the ``cluster_id`` of its nearest centre.
 
-        found = closest_of(self._verified(vectors, keys, could_win), keys)
-        return vectors.select(*kept).join(found, keys, "left")
-
-    def similar(self, vectors: DataFrame, keys: list[str], above: float) -> DataFrame:
-        """``(keys, cluster_id, similarity)`` wherever the dot product exceeds ``above``."""
+        No distance is needed here, so a vector with a single candidate is never shuffled.
+        """
+        vectors, columns = vectors.where(has_vector()), ["cluster_id", *VECTOR]
+        if self._whole or len(self._shards) != 1:
+            return self.nearest(vectors, keys, VECTOR).select(*columns).dropna(subset="cluster_id")
+        pairs = self._candidates(vectors, keys + VECTOR, _could_win(0.0))
+        decided = closest_of(self._verified(pairs.where("contested"), keys), keys, VECTOR)
+        return pairs.where(~F.col("contested")).select(*columns).union(decided.select(*columns))
+
+    def similar(
+        self, vectors: DataFrame, keys: list[str], above: float, carry: Sequence[str] = ()
+    ) -> DataFrame:
+        """``(keys, carry, cluster_id, similarity)`` wherever the dot product exceeds ``above``."""
+        kept = [*keys, *carry]
         if not self.count:
-            return vectors.select(*keys, *_nulls(cluster_id="long", similarity="double")).limit(0)
-        pairs = self._verified(vectors, keys, lambda block, slack: block + slack > above)
-        return pairs.where(F.col("similarity") > above)
-
-    def _verified(self, vectors: DataFrame, keys: list[str], shortlist: Shortlist) -> DataFrame:
-        vectors = vectors.where(has_vector()).select(*keys, *VECTOR)
-        found = (_exact_similarities(vectors, keys, shard, shortlist) for shard in self._shards)
-        return reduce(DataFrame.unionByName, found)
+            return _without_centers(vectors, kept, "similarity").limit(0)
+        pairs = self._candidates(
+            vectors.where(has_vector()), kept, lambda block, slack: block + slack > above
+        )
+        exact = pairs if self._whole else self._verified(pairs, keys)
+        return exact.where(F.col("similarity") > above).select(*kept, "cluster_id", "similarity")
+
+    def _candidates(self, vectors: DataFrame, kept: list[str], shortlist: Shortlist) -> DataFrame:
+        found = (_map_candidates(vectors, kept, shard, shortlist) for shard in self._shards)
+        pairs = reduce(DataFrame.union, found)
+        return pairs if self._whole else snapshot(pairs).frame
+
+    def _verified(self, pairs: DataFrame, keys: list[str]) -> DataFrame:
+        """Add to each candidate's similarity what the entries that weren't broadcast contribute."""
+        pair = [*keys, "cluster_id"]
+        unmet = F.inline(F.arrays_zip("unmet_ids", "unmet_weights")).alias("term_id", "own_weight")
+        met = join_lookup(pairs.select(*pair, unmet), self._unit, ["cluster_id", "term_id"])
+        rest = met.groupBy(*pair).agg(F.sum(F.col("weight") * F.col("own_weight")).alias("rest"))
+        similarity = F.col("similarity") + F.coalesce("rest", F.lit(0.0))
+        return pairs.join(rest, pair, "left").withColumn("similarity", similarity)
 
     def release(self) -> None:
         """Free the executors' copies. A later search would send them again."""
@@ -168,68 +171,88 @@ class Centers:
             shard.index.unpersist()
 
 
-def _arrays(entries: DataFrame) -> list[np.ndarray]:
+def _as_arrays(entries: DataFrame) -> list[np.ndarray]:
     table = entries.select("cluster_id", "term_id", "weight").toArrow()
     return [column.to_numpy() for column in table.columns]
 
 
-def _nulls(**types: str) -> list:
-    return [F.lit(None).cast(kind).alias(name) for name, kind in types.items()]
+def _without_centers(vectors: DataFrame, kept: list[str], score: str) -> DataFrame:
+    nothing = F.lit(None)
+    return vectors.select(
+        *kept, nothing.cast("long").alias("cluster_id"), nothing.cast("double").alias(score)
+    )
+
+
+def _could_win(tolerance: float) -> Shortlist:
+    """The leader of each row, and every centre that might turn out nearer by over ``tolerance``."""
 
+    def shortlist(block: np.ndarray, slack: np.ndarray) -> np.ndarray:
+        leaders, distance = closest(block)
+        margin = 2 * (slack + 10.0**-DECIMALS) - tolerance
+        chosen = (block >= 1 - distance[:, None] - margin) & (slack > 0)
+        chosen[np.arange(len(block)), leaders] = True
+        return chosen
 
-def _result_schema(vectors: DataFrame, kept: list[str], score: str) -> StructType:
-    schema = StructType([vectors.schema[name] for name in kept])
-    return schema.add("cluster_id", "long").add(score, "double")
+    return shortlist
 
 
 def _map_nearest(
-    vectors: DataFrame, kept: list[str], shipped: Broadcast, search: Search
+    vectors: DataFrame, kept: list[str], shipped: Broadcast, tolerance: float
 ) -> DataFrame:
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = CenterIndex(*shipped.value)
+        searcher = Champions(index, tolerance) if tolerance else index
         for batch in batches:
             rows = SparseRows.of(batch)
-            columns, distance = search(index, rows)
+            columns, distance = searcher.nearest(rows)
             empty = rows.mass() == 0
-            yield (
-                batch.select(kept)
-                .append_column("cluster_id", pa.array(index.cluster_ids[columns], mask=empty))
-                .append_column("distance", pa.array(distance, mask=empty))
-            )
+            found = [pa.array(part, mask=empty) for part in (index.cluster_ids[columns], distance)]
+            yield pa.record_batch(batch.select(kept).columns + found, schema.names)
 
-    needed = vectors.select(*dict.fromkeys(kept + VECTOR))
-    return needed.mapInArrow(assign, _result_schema(vectors, kept, "distance"))
+    schema = extended_schema(vectors, kept, "cluster_id long, distance double")
+    return _map_vectors(vectors, kept, assign, schema)
 
 
-def _exact_similarities(
-    vectors: DataFrame, keys: list[str], shard: _Shard, shortlist: Shortlist
+def _map_candidates(
+    vectors: DataFrame, kept: list[str], shard: _Shard, shortlist: Shortlist
 ) -> DataFrame:
-    shipped, floor = shard.index, shard.floor
-    kept = keys + VECTOR if shard.light else keys
+    """A row for each shortlisted centre of each vector.
 
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = CenterIndex(*shipped.value)
+    It has their similarity so far, the vector's entries that met no broadcast entry of that
+    centre, and whether the vector has other candidates.
+    """
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = CenterIndex(*shard.index.value)
         for batch in batches:
             sparse = SparseRows.of(batch)
-            slack = floor * sparse.mass()[:, None]
+            mass = sparse.mass()
             for rows, block in index.similarities(sparse):
-                row, column = np.nonzero(shortlist(block, slack[rows]))
-                yield (
-                    batch.select(kept)
-                    .take(row + rows.start)
-                    .append_column("cluster_id", pa.array(index.cluster_ids[column]))
-                    .append_column("similarity", pa.array(block[row, column]))
-                )
-
-    pairs = vectors.mapInArrow(candidates, _result_schema(vectors, kept, "similarity"))
-    if not shard.light:
-        return pairs
-
-    pair = [*keys, "cluster_id"]
-    pairs = snapshot(pairs).frame
-    light = shard.light.narrowed(shard.light.frame.withColumnRenamed("weight", "light"))
-    missed = join_lookup(vector_entries(pairs, *pair), light, ["cluster_id", "term_id"])
-    parts = pairs.select(*pair, "similarity").union(
-        missed.select(*pair, F.col("weight") * F.col("light"))
+                chosen = shortlist(block, shard.floor * mass[rows, None])
+                row, column = np.nonzero(chosen)
+                own, empty = sparse.take(rows.start + row), mass[rows][row] == 0
+                unmet = np.zeros(len(own.rows), bool)
+                if shard.floor:
+                    unmet = index.weights_at(own.term_ids, column[own.rows]) == 0
+                columns = [
+                    *batch.select(kept).take(rows.start + row).columns,
+                    pa.array(index.cluster_ids[column], mask=empty),
+                    pa.array(block[row, column], mask=empty),
+                    *own.only(unmet).to_lists(),
+                    np.bincount(row)[row] > 1,
+                ]
+                yield pa.record_batch(columns, schema.names)
+
+    schema = extended_schema(
+        vectors,
+        kept,
+        "cluster_id long, similarity double, unmet_ids array<long>, unmet_weights array<double>, "
+        "contested boolean",
     )
-    return parts.groupBy(*pair).agg(F.sum("similarity").alias("similarity"))
+    return _map_vectors(vectors, kept, search, schema)
+
+
+def _map_vectors(
+    vectors: DataFrame, kept: list[str], function: Callable, schema: StructType
+) -> DataFrame:
+    return vectors.select(*dict.fromkeys(kept + VECTOR)).mapInArrow(function, schema)

@@ -9,11 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from topicloom.functions.arrays import let
-from topicloom.functions.scores import tf_idf
-from topicloom.operators.layout import join_lookup
-from topicloom.workspace import Sized
 
 VECTOR = ["term_ids", "weights"]
 
@@ -36,30 +34,9 @@ def to_unit_length(values: Column) -> Column:
     return let(length(values), lambda norm: F.transform(values, lambda value: value / norm))
 
 
-def weigh_terms(texts: DataFrame, keys: list[str], tokens: Column, lookup: Sized) -> DataFrame:
-    """``(keys, term_id, occurrences, weight)`` from a lookup of ``(term, term_id, idf)``.
-
-    A text's unknown tokens share a row with a null ``term_id``, so no text drops out. Texts that
-    are partitioned by their keys aren't shuffled again as long as the lookup can be broadcast.
-    """
-    found = texts.select(*keys, F.explode_outer(tokens).alias("term"))
-    counted = (
-        join_lookup(found, lookup, ["term"], "left")
-        .groupBy(*keys, "term_id")
-        .agg(F.count("*").alias("occurrences"), F.max("idf").alias("idf"))
-    )
-    return counted.withColumn("weight", tf_idf(F.col("occurrences"), F.col("idf"))).drop("idf")
-
-
-def unit_vectors(entries: DataFrame, keys: list[str]) -> DataFrame:
-    """Gather the weighted terms of each text into its vector."""
-    entry = F.when(F.col("term_id").isNotNull(), F.struct("term_id", "weight"))
-    gathered = entries.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    return gathered.select(
-        *keys,
-        F.col("entries.term_id").alias("term_ids"),
-        to_unit_length(F.col("entries.weight")).alias("weights"),
-    )
+def extended_schema(frame: DataFrame, kept: list[str], added: str) -> StructType:
+    """The schema of some of a DataFrame's columns, followed by ``added`` ones."""
+    return StructType([*(frame.schema[name] for name in kept), *StructType.fromDDL(added)])
 
 
 def vector_entries(vectors: DataFrame, *columns: str | Column) -> DataFrame:

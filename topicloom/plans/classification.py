@@ -9,19 +9,22 @@ from topicloom.functions.tokens import serving_piece_count, serving_tokens, trai
 from topicloom.operators.classifier import Classifier
 from topicloom.operators.layout import join_lookup
 from topicloom.operators.nearest import Centers
+from topicloom.operators.posts import greatest_texts
 from topicloom.operators.ranking import top
 from topicloom.operators.shards import worker_shares
-from topicloom.operators.vectors import VECTOR, has_vector
+from topicloom.operators.vectors import VECTOR
+from topicloom.plans.ingestion import convert_folder
 from topicloom.plans.vocabulary import archived_posts
 from topicloom.sources.models import newest_models, published_model
+from topicloom.sources.registry import Registry
 from topicloom.sources.tables import read_table
 from topicloom.workspace import Sized, measure, new_folder, save, snapshot
 
 
-def classified_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def classified_posts(spark: SparkSession, data_dir: str, tolerance: float = 0.0) -> DataFrame:
     """``(post_id, status, cluster_id, score)`` for the archive, without writing anything."""
     classifier = Classifier(published_model(spark, data_dir))
-    return classifier.classify(archived_posts(spark, data_dir), ["post_id"])
+    return classifier.classify(archived_posts(spark, data_dir), ["post_id"], tolerance=tolerance)
 
 
 def classify_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -30,15 +33,38 @@ def classify_posts(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return save(classified_posts(spark, data_dir), f"{out_dir}/assignments")
 
 
-def approx_nearest_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign every archived post to a centre that is at most 0.01 farther than its nearest."""
-    return classified_posts(spark, data_dir)
+def classify_folder(
+    spark: SparkSession, landing_dir: str, registry_dir: str, out_dir: str
+) -> DataFrame:
+    """Convert a folder of JSON lines, and classify its posts with a registry's current model.
+
+    Texts are cut into terms as in training, so a training post gets the cluster that it had there.
+    """
+    registry = Registry(spark, registry_dir)
+    manifest = registry.current()
+    if manifest is None:
+        raise LookupError(f"no model has been published to {registry_dir}")
+    posts = greatest_texts(convert_folder(spark, landing_dir, out_dir))
+    classifier = Classifier(registry.load(manifest))
+    classified = classifier.classify(posts, ["post_id"], tokenizer=training_terms)
+    return save(classified, f"{out_dir}/assignments")
+
+
+def approx_nearest_cluster(
+    spark: SparkSession, data_dir: str, tolerance: float = 0.01
+) -> DataFrame:
+    """Assign every archived post to a centre at most ``tolerance`` farther than its nearest.
+
+    Most posts are then compared only with the few centres in which their terms weigh most.
+    """
+    return classified_posts(spark, data_dir, tolerance)
 
 
 def serving_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the unscaled TF-IDF weights by which the classifier represents each post."""
-    classifier = Classifier(published_model(spark, data_dir))
-    return classifier.weigh(archived_posts(spark, data_dir), ["post_id"]).dropna(subset="term_id")
+    vectorizer = Classifier(published_model(spark, data_dir)).vectorizer
+    posts, tokens = archived_posts(spark, data_dir), serving_tokens(F.col("text"))
+    return vectorizer.weigh(posts, ["post_id"], tokens).dropna(subset="term_id")
 
 
 def _known_terms(spark: SparkSession, data_dir: str) -> Sized:
@@ -75,14 +101,17 @@ def unknown_token_ranking(spark: SparkSession, data_dir: str, count: int = 1000)
     )
 
 
+def _with_cluster(classifier: Classifier, posts: DataFrame, name: str) -> DataFrame:
+    """The posts with their cluster, ready to be classified again in the same pass."""
+    classified = classifier.classify(posts, ["post_id"], ["text"])
+    return classified.select("post_id", "text", F.col("cluster_id").alias(name))
+
+
 def classify_with_training_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify with training's lower-case words and pairs, and mark the posts that this moves."""
     classifier = Classifier(published_model(spark, data_dir))
-    posts = archived_posts(spark, data_dir)
-    usual = classifier.classify(posts, ["post_id"]).select(
-        "post_id", F.col("cluster_id").alias("usual_id")
-    )
-    both = classifier.classify(posts, ["post_id"], tokenizer=training_terms).join(usual, "post_id")
+    posts = _with_cluster(classifier, archived_posts(spark, data_dir), "usual_id")
+    both = classifier.classify(posts, ["post_id"], ["usual_id"], training_terms)
     changed = ~F.col("cluster_id").eqNullSafe(F.col("usual_id"))
     return both.withColumn("changed", changed).drop("usual_id")
 
@@ -99,7 +128,7 @@ def classify_across_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     owners = snapshot(shares.groupBy("cluster_id").agg(F.min("worker_id").alias("worker_id")))
     served = Centers(measure(join_lookup(model.centers, owners, ["cluster_id"], "semi")))
 
-    vectors = classifier.vectorize(archived_posts(spark, data_dir), ["post_id"]).where(has_vector())
+    vectors = classifier.vectors(archived_posts(spark, data_dir), ["post_id"])
     ideal = classifier.centers.nearest(vectors, ["post_id"], VECTOR)
     answers = served.nearest(ideal.withColumnRenamed("cluster_id", "ideal"), ["post_id"], ["ideal"])
     return join_lookup(answers, owners, ["cluster_id"], "left").select(
@@ -113,10 +142,8 @@ def classify_across_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the posts that go from each cluster of the previous model to each of the newest."""
-    posts = archived_posts(spark, data_dir)
-    new, old = (
-        Classifier(model).classify(posts, ["post_id"]).select("post_id", F.col("cluster_id").alias(name))
-        for name, model in zip(("new_cluster_id", "old_cluster_id"), newest_models(spark, data_dir, 2))
-    )
-    moves = old.join(new, "post_id").groupBy("old_cluster_id", "new_cluster_id")
+    new, old = map(Classifier, newest_models(spark, data_dir, 2))
+    posts = _with_cluster(old, archived_posts(spark, data_dir), "old_cluster_id")
+    both = new.classify(posts, ["post_id"], ["old_cluster_id"])
+    moves = both.groupBy("old_cluster_id", F.col("cluster_id").alias("new_cluster_id"))
     return moves.agg(F.count("*").alias("n_posts"))

@@ -131,7 +131,7 @@ def author_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_clusters_with_titles(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
     """Name each cluster by the encyclopedia titles whose fact posts lie nearest to its centre."""
     facts = read_table(spark, data_dir, "title_memo").withColumnRenamed("post_text", "text")
-    members = _members(published_model(spark, data_dir), facts.repartition("title"), "title")
+    members = _members(published_model(spark, data_dir), facts, "title")
     related = members.where(F.col("score") < 1)
     order = [F.asc("score"), F.asc("title")]
     ranked = top_per_group(related, "cluster_id", order, count, "title_rank")

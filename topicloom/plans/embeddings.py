@@ -42,8 +42,7 @@ def canopy_seeded_clusters(
     vectors = _stored_vectors(spark, data_dir)
     usable = vectors.frame.where(has_vector())
     canopies = canopy.choose_centers(vectors, "vec_id", settings)
-    members = canopy.memberships(usable, "vec_id", canopies, settings)
-    start = snapshot(canopy.canopy_means(usable, "vec_id", members, canopies.count))
+    start = snapshot(canopy.means(usable, "vec_id", canopies, settings))
     assigned = kmeans.fit(usable, "vec_id", start.frame, iterations).nearest(usable, ["vec_id"])
     chosen = canopies.entries.frame.select(
         F.col("cluster_id").alias("vec_id"), F.lit(True).alias("is_center")

@@ -9,7 +9,7 @@ from topicloom.functions.titles import find, normalize_title
 from topicloom.functions.tokens import ascii_lower
 from topicloom.functions.urls import query_parameter
 from topicloom.operators import redirects
-from topicloom.operators.api_replies import fetched_pages, found_titles
+from topicloom.operators.api_replies import fetched_pages, found_titles, search_attempts
 from topicloom.operators.knowledge import PostGenerator, titles_by_topic
 from topicloom.operators.layout import spread, with_group_size
 from topicloom.plans.keywords import keyword_extractor, request_topics
@@ -83,7 +83,7 @@ def extract_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_replies(store: KeyedTable, replies: DataFrame) -> None:
     """Upsert, by title, the fetched pages that are newer than the stored ones."""
     fetched = fetched_pages(replies).dropna(subset="title")
-    last = F.max_by(F.struct("fetched_at", "page_id", "wikitext"), F.struct("fetched_at", "fetch_id"))
+    last = F.max(F.struct("fetched_at", "fetch_id", "page_id", "wikitext"))
     newest = fetched.groupBy("title").agg(last.alias("fetch"))
     is_new = F.col("stored_at").isNull()
     outcome = (
@@ -115,6 +115,19 @@ def refresh_page_store(spark: SparkSession, data_dir: str, out_dir: str | None =
     return store.read().select("title", "outcome", "wikitext")
 
 
+def pending_topic_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the requested topics that no search has answered yet, with the query to search each.
+
+    ``n_requests`` says how much a topic is wanted, and ``n_attempts`` how often its search failed.
+    """
+    wishes = request_topics(spark, data_dir).groupBy("topic")
+    topics = wishes.agg(F.count_distinct("request_id").alias("n_requests"))
+    attempts = search_attempts(read_table(spark, data_dir, "api_replies"))
+    tried = topics.join(attempts, "topic", "left").fillna({"n_attempts": 0, "answered": False})
+    pending = tried.where(~F.col("answered")).drop("answered")
+    return pending.withColumn("search_query", query_parameter("search", F.col("topic")))
+
+
 def pending_page_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the titles that searches found and the memo lacks, with the query to fetch each."""
     found = found_titles(read_table(spark, data_dir, "api_replies"))

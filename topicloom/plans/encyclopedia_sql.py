@@ -110,3 +110,10 @@ WITH listed AS (
 SELECT *, 'titles=' || replace(replace(url_encode(title), '%20', '+'), '~', '%7E') AS fetch_query
 FROM found ANTI JOIN title_memo USING (title)
 """
+
+PENDING_SEARCHES = f"""
+SELECT topic, count(DISTINCT request_id) AS n_requests, count(DISTINCT fetch_id) AS n_attempts,
+       'search=' || replace(topic, ' ', '+') AS search_query
+FROM ({REQUEST_TOPICS}) LEFT JOIN ({REPLY_DOCUMENTS}) ON asked = topic AND api_action = 'opensearch'
+GROUP BY topic HAVING count(*) FILTER (json_type(document, '$[1]') = 'ARRAY') = 0
+"""

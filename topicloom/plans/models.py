@@ -159,8 +159,8 @@ def match_clusters_across_generations(spark: SparkSession, data_dir: str) -> Dat
         lambda: snapshot(worded_entries(new).dropna(subset="word")),
         lambda: snapshot(worded_entries(old).dropna(subset="word")),
     )
-    by_word = new_entries.frame.select("cluster_id", F.col("word").alias("term_id"), "weight")
-    scaled = unit_centers(by_word, center_lengths(by_word)).toDF("new_id", "word", "weight")
+    by_word = new_entries.frame.drop("term_id")
+    scaled = unit_centers(by_word, center_lengths(by_word)).withColumnRenamed("cluster_id", "new_id")
     translated = scaled.join(old_entries.frame.select("word", "term_id").distinct(), "word")
     piece = F.floor(F.col("term_id") / TERMS_PER_PIECE).alias("piece")
     entries = F.collect_list(F.struct("term_id", "weight"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from topicloom.operators import canopy, kmeans
 from topicloom.operators.canopy import CanopySettings
 from topicloom.operators.classifier import Classifier
-from topicloom.operators.vectors import VECTOR, has_vector
+from topicloom.operators.vectors import VECTOR
 from topicloom.plans.vocabulary import archived_posts
 from topicloom.sources.models import published_model
 from topicloom.workspace import concurrently, new_folder, save, snapshot
@@ -18,8 +18,7 @@ from topicloom.workspace import concurrently, new_folder, save, snapshot
 
 def _model_and_vectors(spark: SparkSession, data_dir: str) -> tuple[Classifier, DataFrame]:
     classifier = Classifier(published_model(spark, data_dir))
-    vectors = classifier.vectorize(archived_posts(spark, data_dir), ["post_id"])
-    return classifier, vectors.where(has_vector())
+    return classifier, classifier.vectors(archived_posts(spark, data_dir), ["post_id"])
 
 
 def kmeans_step(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,11 +86,6 @@ def canopy_posts(
     out_dir = out_dir or new_folder(spark, "canopies")
     vectors = kmeans.store_vectors(_model_and_vectors(spark, data_dir)[1])
     centers = canopy.choose_centers(vectors, "post_id", settings)
-    members = canopy.memberships(vectors.frame, "post_id", centers, settings)
-    save(canopy.canopy_means(vectors.frame, "post_id", members, centers.count), f"{out_dir}/centers")
-    nearest = F.min(F.struct("distance", "cluster_id"))
-    return members.groupBy("post_id").agg(
-        nearest["cluster_id"].alias("center_post_id"),
-        nearest["distance"].alias("distance"),
-        F.count("*").alias("n_canopies"),
-    )
+    save(canopy.means(vectors.frame, "post_id", centers, settings), f"{out_dir}/centers")
+    covered = canopy.coverage(vectors.frame, "post_id", centers, settings)
+    return covered.withColumnRenamed("cluster_id", "center_post_id")

@@ -20,7 +20,7 @@ from topicloom.sources.registry import Registry
 from topicloom.sources.tables import read_table, stream_table
 from topicloom.sources.versioned import AppendTable
 from topicloom.streaming.runner import Pace, run
-from topicloom.workspace import concurrently, new_folder
+from topicloom.workspace import concurrently, new_folder, scratch_scope
 
 REPLIES_SCHEMA = (
     "request_id long, post_id long, generation long, status string, cluster_id long, "
@@ -77,7 +77,8 @@ class RequestAnswerer:
         for retired in self._loaded.values():
             retired.centers.release()
         self._loaded = kept
-        concurrently(self.spark, *(classifier.load for classifier in kept.values()))
+        with scratch_scope(keep=True):
+            concurrently(self.spark, *(classifier.load for classifier in kept.values()))
 
     def _answer(self, requests: DataFrame, releases: list[Release]) -> DataFrame:
         is_bad, generation = F.col("reason").isNotNull(), F.col("generation")
@@ -93,7 +94,7 @@ class RequestAnswerer:
             F.lit(None).cast("double").alias("score"),
         )
         for number, classifier in self._loaded.items():
-            texts = requests.where(~is_bad & (generation == number)).repartition("request_id")
+            texts = requests.where(~is_bad & (generation == number))
             answers = answers.unionByName(
                 classifier.classify(texts, ["request_id"], ["post_id", "generation"])
             )

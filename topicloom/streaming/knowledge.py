@@ -45,13 +45,13 @@ class FactFeeder:
             spark, f"{out_dir}/hits", "title string, hits long", ["title"], {"hits": F.sum}
         )
         pages = read_table(spark, data_dir, "wiki_pages")
-        self.extractor, self.titles, _ = concurrently(
+        self.extractor = KeywordExtractor(read_table(spark, data_dir, "word_lexicon"))
+        self.generator, self.titles, _ = concurrently(
             spark,
-            lambda: KeywordExtractor(read_table(spark, data_dir, "word_lexicon")),
+            lambda: PostGenerator(pages, self.extractor),
             lambda: snapshot(titles_by_topic(pages).select("topic", "title")).frame,
             lambda: self.memo.commit(read_table(spark, data_dir, "title_memo"), version=0),
         )
-        self.generator = PostGenerator(pages, self.extractor)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1

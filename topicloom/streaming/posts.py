@@ -77,6 +77,7 @@ def first_sightings(
     if batch_id:
         lowest, highest = batch.agg(F.min("post_id"), F.max("post_id")).first()
         earlier = seen.read(before=batch_id).where(F.col("post_id").between(lowest, highest))
+        # Spark would push an anti join below the distinct, and so shuffle every copy of a post.
         marked = new.join(earlier.withColumn("seen", F.lit(True)), new.columns, "left")
         new = marked.where(F.col("seen").isNull())
     return seen.commit(new, batch_id)
@@ -117,7 +118,8 @@ def cluster_hourly_volume_stream(
     """Keep ``volumes`` current: the distinct posts that each cluster gets per hour of writing."""
     out_dir = out_dir or new_folder(spark, "volumes")
     classifier = Classifier(published_model(spark, data_dir)).load()
-    cell, cell_schema = ["post_day", "post_hour", "cluster_id"], "post_day date, post_hour int, cluster_id long"
+    cell = ["post_day", "post_hour", "cluster_id"]
+    cell_schema = "post_day date, post_hour int, cluster_id long"
     seen = AppendTable(spark, f"{out_dir}/seen", f"post_id long, {cell_schema}")
     volumes = KeyedTable(
         spark, f"{out_dir}/volumes", f"{cell_schema}, n_posts long", cell, {"n_posts": F.sum}

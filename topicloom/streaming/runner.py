@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from topicloom.workspace import scratch_scope
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -28,8 +30,13 @@ def run(
     After a failure, Spark repeats the unfinished batch with the same rows and number. So
     ``process`` must commit under that number, and read its own tables only from before it.
     """
+
+    def process_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            process(batch, batch_id)
+
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(process).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(process_and_tidy).trigger(**trigger)
     query = writer.option("checkpointLocation", f"{out_dir}/checkpoint").start()
     try:
         query.awaitTermination()

@@ -8,21 +8,25 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, NumericType, StringType, StructField
 
 from topicloom.sources import files
 
 BROADCAST_SETTING = "spark.topicloom.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 
+_scope: ContextVar[list[Sized] | None] = ContextVar("scratch_scope", default=None)
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most uncompressed bytes that a job may broadcast at once."""
@@ -70,13 +74,38 @@ class Sized:
             files.remove(self.frame.sparkSession, self.scratch)
 
 
+@contextmanager
+def scratch_scope(keep: bool = False) -> Iterator[None]:
+    """Discard, at the end of a block, the scratch folders that were made in it.
+
+    Nothing made in the block may be read after it. Inside such a block, one with ``keep`` shields
+    what is meant to last longer.
+    """
+    made: list[Sized] = []
+    outer = _scope.set(None if keep else made)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for stored in made:
+            stored.discard()
+
+
+def _content_bytes(field: StructField) -> Column | None:
+    """The bytes that a value takes beyond the eight of every field."""
+    kind = field.dataType
+    if isinstance(kind, StringType):
+        return F.octet_length(field.name)
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return F.array_size(field.name) * 8
+    return None if isinstance(kind, AtomicType) else F.octet_length(F.to_json(field.name))
+
+
 def _size_totals(frame: DataFrame, totals: dict[str, Column]) -> list[Column]:
     width = F.lit(8 * (len(frame.columns) + 1)).cast("long")
-    for field in frame.schema:
-        if isinstance(field.dataType, StringType):
-            width += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, ArrayType):
-            width += F.coalesce(F.array_size(field.name), F.lit(0)) * 8
+    for content in map(_content_bytes, frame.schema):
+        if content is not None:
+            width += F.coalesce(content, F.lit(0))
     totals = {"rows": F.count("*"), "size": F.coalesce(F.sum(width), F.lit(0)), **totals}
     return [total.alias(name) for name, total in totals.items()]
 
@@ -99,11 +128,17 @@ def snapshot(frame: DataFrame, path: str | None = None, **totals: Column) -> Siz
     observation = Observation()
     stored = save(frame.observe(observation, *_size_totals(frame, totals)), path or scratch)
     found = dict(observation.get)
-    return Sized(stored, found.pop("rows"), found.pop("size"), found, scratch)
+    result = Sized(stored, found.pop("rows"), found.pop("size"), found, scratch)
+    if (made := _scope.get()) is not None:
+        made.append(result)
+    return result
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side, and return their results in order."""
     with ThreadPoolExecutor(max_workers=8) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [action.result() for action in running]
