@@ -69,6 +69,14 @@ def kmeans(vectors, centers, iterations):
     return history
 
 
+def canopy_means(vectors, centers, loose):
+    ids, distances = all_distances(vectors, centers)
+    return {
+        center: mean([vectors[key] for key, row in distances.items() if row[at] < loose])
+        for at, center in enumerate(ids)
+    }
+
+
 def cost(vectors, clusters):
     """The mean distance of the vectors to the means of their clusters."""
     centers = means_of(vectors, clusters)

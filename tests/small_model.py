@@ -16,7 +16,15 @@ TABLES = {
         (3, "unfinished", 0),
     ],
     # The last count exceeds the assumed corpus size by so much that the weight is negative.
-    "model_freqs": [(1, 0, 5), (1, 1, 9), (2, 0, 0), (2, 1, 70), (2, 2, 4), (2, 4, 2), (2, 5, 10**8)],
+    "model_freqs": [
+        (1, 0, 5),
+        (1, 1, 9),
+        (2, 0, 0),
+        (2, 1, 70),
+        (2, 2, 4),
+        (2, 4, 2),
+        (2, 5, 10**8),
+    ],
     # In generation 2, cluster 3 is all zero, 7 and 8 are equal, and term 99 has no word.
     "model_centroids": [
         (1, 1, 0, 0.5),

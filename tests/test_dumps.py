@@ -19,7 +19,8 @@ def page(page_id, title, text, extra=""):
 # Made up for the test: page elements that are broken or unusual.
 ODD_ELEMENTS = [
     page(1, " A &amp;amp; B ", " \n text &lt;b&gt; \n"),
-    page(2, "Two", "last", "<revision><text/></revision><revision/><revision><text> </text></revision>"),
+    page(2, "Empty revisions", "last", "<revision><text/></revision><revision/>"),
+    page(2, "Blank revision", "last", "<revision><text> </text></revision>"),
     page(3, "Moved", "x", "<redirect />"),
     page(4, ":Colon", "<![CDATA[<x>]]>"),
     page("x", "Bad id", "x"),
@@ -86,7 +87,8 @@ def test_html_articles(spark, data_dir):
 def test_a_broken_page_in_a_file_costs_no_other_page(spark, tmp_path, out_dir):
     pages = [page(1, "Cut", "text")[:-20], page(2, 'Help:"Q"', "Body"), page(3, "Talk:X", "x")]
     (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "a.xml").write_text(f"<?xml version='1.0'?><dump>{' '.join(pages)}\n</dump>\n")
+    whole = f"<?xml version='1.0'?><dump>{' '.join(pages)}\n</dump>\n"
+    (tmp_path / "in" / "a.xml").write_text(whole)
     broken_off = f"<dump>{page(4, 'Empty', '')}{page(5, 'Last', 'x')[:-7]}"
     (tmp_path / "in" / "b.xml.bz2").write_bytes(bz2.compress(broken_off.encode()))
 

@@ -57,14 +57,10 @@ def test_clusters_have_nearly_settled(spark, data_dir, out_dir, vectors):
 def test_canopy_seeded_clusters_follow_from_their_centers(spark, data_dir, vectors):
     result = rows_of(embeddings.canopy_seeded_clusters(spark, data_dir))
     centers = {key: vectors[key] for key, is_center, _, _ in result if is_center}
-    ids, distances = plain.all_distances(vectors, centers)
+    _, distances = plain.all_distances(vectors, centers)
     assert all((distances[center] < 0.9).sum() == 1 for center in centers)
     assert all(row.min() < 0.9 for row in distances.values())
-    start = {
-        center: plain.mean([vectors[key] for key, row in distances.items() if row[at] < 0.95])
-        for at, center in enumerate(ids)
-    }
-    final = plain.kmeans(vectors, start, 10)[-1]
+    final = plain.kmeans(vectors, plain.canopy_means(vectors, centers, 0.95), 10)[-1]
     assert_rows(result, [(key, key in centers, *found) for key, found in final.items()])
 
 

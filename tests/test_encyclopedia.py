@@ -60,7 +60,8 @@ def test_long_chains_loops_and_dead_ends(spark, own_dir):
     resolved = encyclopedia.resolve_redirects(spark, own_dir)
     assert_matches_sql(resolved, own_dir, encyclopedia_sql.RESOLVED_REDIRECTS)
     assert_rows(resolved.where("page_id = 0"), [(0, "resolved", list(pages).index("Step 70"), 70)])
-    assert_rows(resolved.groupBy("status").count(), [("resolved", 72), ("cycle", 7), ("missing", 3)])
+    statuses = resolved.groupBy("status").count()
+    assert_rows(statuses, [("resolved", 72), ("cycle", 7), ("missing", 3)])
 
 
 def test_titles_are_respelled(spark):
@@ -77,9 +78,11 @@ def test_titles_are_respelled(spark):
 
 def test_replies_of_every_shape(spark, own_dir):
     # Made up for the test: replies that are broken or unusual.
+    first_of_two = '{"9": {"pageid": 9, "title": "A", "revisions": [7, {"*": ""}]}, "1": 0}'
+    mistyped = '{"1": {"pageid": "1", "title": 2, "revisions": [{"*": "a", "*": "b"}]}}'
     pages = {
-        '{"9": {"pageid": 9, "title": "A", "revisions": [7, {"*": ""}]}, "1": 0}': ("ok", 9, "A", ""),
-        '{"1": {"pageid": "1", "title": 2, "revisions": [{"*": "a", "*": "b"}]}}': ("ok", None, None, "b"),
+        first_of_two: ("ok", 9, "A", ""),
+        mistyped: ("ok", None, None, "b"),
         '{"1": {"title": "A", "revisions": [{"*": "a"}, {"*": 5}]}}': ("no_page", None, None, None),
         '{"1": {"title": "A", "revisions": []}}': ("no_page", None, None, None),
         '[{"revisions": [{"*": "a"}]}]': ("no_page", None, None, None),

@@ -38,4 +38,5 @@ def test_vocabulary_files_have_the_widths_that_other_tools_expect(spark, own_dir
     imported = exchange.import_sequence_file_model(spark, own_dir, out_dir)
     assert_rows(imported, [(1, "a", 0, 3), (1, "b", 1, 2**40), (2, "a", 0, None)])
     header = header_of(f"{out_dir}/sequence_files/generation=1/frequencies")
-    assert header.startswith(b"SEQ") and header.index(b"IntWritable") < header.index(b"LongWritable")
+    assert header.startswith(b"SEQ")
+    assert header.index(b"IntWritable") < header.index(b"LongWritable")

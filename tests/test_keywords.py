@@ -33,7 +33,8 @@ LEXICON = [
 def article_texts(folder):
     articles = f"""SELECT page_id, coalesce(wikitext, '') FROM wiki_pages
                    JOIN ({encyclopedia_sql.RESOLVED_REDIRECTS}) USING (page_id) WHERE hops = 0"""
-    return {key: plain_text.clean_wikitext(text) for key, text in rows_of(run_sql(folder, articles))}
+    pages = rows_of(run_sql(folder, articles))
+    return {page_id: plain_text.clean_wikitext(text) for page_id, text in pages}
 
 
 @pytest.mark.parametrize(
@@ -81,7 +82,8 @@ def test_post_keywords_need_one_shuffle(spark, data_dir):
 
 
 def test_query_strings_are_decoded_like_the_standard_library_does(spark):
-    queries = ["a=1&a=2&&b&c=&=d", "q=a=b+c%2B&r=5%zz%", "%41=caf%C3%A9%26&bad=%C3%28%FF", "é=%2541", ""]
+    queries = ["a=1&a=2&&b&c=&=d", "q=a=b+c%2B&r=5%zz%", "é=%2541", ""]
+    queries.append("%41=caf%C3%A9%26&bad=%C3%28%FF")
     for query, pairs in zip(queries, apply_to(spark, query_parameters, queries)):
         assert [(pair["name"], pair["value"]) for pair in pairs] == parse_qsl(query)
 
@@ -111,9 +113,10 @@ def test_a_words_own_label_does_not_reach_its_guess(spark, own_dir):
 def test_neighbours_decide_the_class_of_an_unknown_word(spark, own_dir):
     lexicon = [*LEXICON[:2], ("jump", "VB", False), ("tree", "NN", False)]
     text = "the tree will jump " * 20 + "the zorf will zorf the"
-    add_rows(own_dir, word_lexicon=lexicon, wiki_pages=[(1, "A", at(0), text), (2, "B", at(0), None)])
+    pages = [(1, "A", at(0), text), (2, "B", at(0), None)]
+    add_rows(own_dir, word_lexicon=lexicon, wiki_pages=pages)
     guessed = keywords.tag_words_in_context(spark, own_dir).where("guessed")
-    assert_rows(guessed.select("word_no", "word", "pos_tag"), [(41, "zorf", "NN"), (42, "zorf", "VB")])
+    assert_rows(guessed.select("word_no", "pos_tag"), [(41, "NN"), (42, "VB")])
 
 
 def test_words_held_out_of_the_lexicon_are_mostly_tagged_right(spark, data_dir, own_dir):

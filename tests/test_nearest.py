@@ -31,9 +31,18 @@ def centers_of(spark, centers):
     return Centers(measure(entries))
 
 
-@pytest.mark.parametrize("limit", [10**9, 40_000], ids=["whole", "heavy entries only"])
-def test_search_agrees_with_measuring_every_pair(spark, limit_broadcasts, limit):
+@pytest.fixture(
+    params=[(10**9, 4096), (20_000, 4096), (20_000, 10), (8_000, 10)],
+    ids=["whole", "shards", "heavy entries", "heavy entries of shards"],
+)
+def any_size(request, limit_broadcasts, monkeypatch):
+    """Makes the small centres of these tests take each of the paths that large ones do."""
+    limit, entries_per_center = request.param
     limit_broadcasts(limit)
+    monkeypatch.setattr("topicloom.operators.nearest.ENTRIES_PER_CENTER", entries_per_center)
+
+
+def test_search_agrees_with_measuring_every_pair(spark, any_size):
     centers, vectors = centers_of(spark, CENTERS), vector_frame(spark, VECTORS | {301: {}})
     nearest = [(key, *found) for key, found in plain.assign(VECTORS, CENTERS).items()]
     assert_rows(centers.nearest(vectors, ["key"]), [*nearest, (301, None, None)])
@@ -48,15 +57,13 @@ def test_search_agrees_with_measuring_every_pair(spark, limit_broadcasts, limit)
     assert_rows(centers.similar(vectors, ["key"], above=0.3), close)
 
 
-@pytest.mark.parametrize("limit", [10**9, 100_000, 40_000], ids=["whole", "heavy", "sharded"])
-def test_members_and_tolerant_search(spark, limit_broadcasts, limit):
-    limit_broadcasts(limit)
-    large = random_vectors(40, 3000, seed=3)
-    centers, vectors = centers_of(spark, large), vector_frame(spark, VECTORS)
-    members = [(found[0], sorted(VECTORS[key])) for key, found in plain.assign(VECTORS, large).items()]
+def test_members_and_tolerant_search(spark, any_size):
+    centers, vectors = centers_of(spark, CENTERS), vector_frame(spark, VECTORS)
+    nearest = plain.assign(VECTORS, CENTERS)
+    members = [(nearest[key][0], sorted(vector)) for key, vector in VECTORS.items()]
     assert_rows(centers.members(vectors, ["key"]).drop("weights"), members)
 
-    ids, distances = plain.all_distances(VECTORS, large)
+    ids, distances = plain.all_distances(VECTORS, CENTERS)
     found = rows_of(centers.nearest(vectors, ["key"], tolerance=0.05))
     assert len(found) == len(VECTORS)
     for key, cluster, distance in found:

@@ -72,11 +72,8 @@ def test_canopies_are_apart_and_cover_every_post(spark, data_dir, out_dir):
     ]
     assert_rows(result, expected)
 
-    means = [
-        (center, *entry)
-        for at, center in enumerate(ids)
-        for entry in plain.mean([vectors[k] for k, row in distances.items() if row[at] < 0.95]).items()
-    ]
+    starts = plain.canopy_means(vectors, centers, 0.95)
+    means = [(center, *entry) for center, mean in starts.items() for entry in mean.items()]
     assert_rows(spark.read.parquet(f"{out_dir}/centers").drop("n_posts"), means)
 
 

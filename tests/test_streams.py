@@ -42,8 +42,8 @@ def with_a_crash(run, data_dir, own_dir, table, monkeypatch, owner=AppendTable,
     working = getattr(owner, step)
 
     def work_then_crash(*args, **options):
-        result = working(*args, **options)
-        raise RuntimeError(f"made-up crash before {type(result).__name__} is returned")
+        working(*args, **options)
+        raise RuntimeError("made-up crash")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
         patch.setattr(owner, step, work_then_crash)
@@ -79,7 +79,9 @@ def test_stream_matches_its_sql_despite_a_crash(
 
 def test_facts_are_landed_once_despite_a_crash(spark, data_dir, own_dir, out_dir, monkeypatch):
     run = partial(knowledge.knowledge_post_stream, spark, own_dir, out_dir)
-    facts = with_a_crash(run, data_dir, own_dir, "service_requests", monkeypatch, landing, "deliver")
+    facts = with_a_crash(
+        run, data_dir, own_dir, "service_requests", monkeypatch, owner=landing, step="deliver"
+    )
     assert_rows(facts.drop("post_id"), requested_facts(data_dir))
     assert max(map(len, lines_in(f"{out_dir}/landing"))) <= 11
     landed = ingestion.convert_folder(spark, f"{out_dir}/landing", f"{out_dir}/converted")
@@ -116,7 +118,8 @@ def test_each_request_gets_the_model_of_its_time_and_a_json_reply(spark, own_dir
         (4, 2, "bad_request", None, None),
         (5, None, "bad_request", None, None),
     ]
-    replies = dict(rows_of(spark.read.parquet(f"{out_dir}/replies/*").select("request_id", "reply")))
+    stored = spark.read.parquet(f"{out_dir}/replies/*")
+    replies = dict(rows_of(stored.select("request_id", "reply")))
     assert json.loads(replies[2]) == {"cluster_id": "7", "score": "0.0"}
     assert json.loads(replies[4]) == {"error": "bad_request"}
 

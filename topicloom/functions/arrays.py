@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,11 +31,10 @@ def rewrite_matches(text: Column, pattern: str, rewrite: Callable[[Column], Colu
     ``rewrite`` turns the array of all matches into the array of their replacements.
     """
 
-    def interleave(source: Column) -> Column:
-        replacements = let(matches(source, pattern), rewrite)
+    def interleave(source: Column, found: Column) -> Column:
         pieces = F.zip_with(
-            F.split(source, pattern), replacements, lambda gap, new: F.concat_ws("", gap, new)
+            F.split(source, pattern), rewrite(found), lambda gap, new: F.concat_ws("", gap, new)
         )
-        return F.when(source.rlike(pattern), F.array_join(pieces, "")).otherwise(source)
+        return F.when(F.size(found) > 0, F.array_join(pieces, "")).otherwise(source)
 
-    return let(text, interleave)
+    return let(text, lambda source: let(matches(source, pattern), partial(interleave, source)))

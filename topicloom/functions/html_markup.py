@@ -8,8 +8,8 @@ from html.entities import name2codepoint
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from topicloom.functions.arrays import let, rewrite_matches
-from topicloom.functions.patterns import drop_spans, substitute
+from topicloom.functions.arrays import let, matches, rewrite_matches
+from topicloom.functions.patterns import span_removal, substitute
 
 # Tags that are removed when they close themselves.
 SELF_CLOSING_TAGS = "br hr nobr ref references".split()
@@ -33,9 +33,10 @@ PLACEHOLDERS = {"math": "formula", "code": "codice"}
 TIDY_RULES = (
     ("<<", "«"),
     (">>", "»"),
-    (r"[ \t]{2,}|\t", " "),
-    (r"\.{4,}", "..."),
-    (r" (?=[,:.)\]»])| (?<=[\[(«] )", ""),
+    ("\t", " "),
+    ("  +", " "),
+    (r"\.\.\.\.+", "..."),
+    (r" (?:(?=[,:.)\]»])|(?<=[\[(«] ))", ""),
     (r"\n\W+?\n", "\n"),
     (",,", ","),
     (r",\.", "."),
@@ -87,22 +88,31 @@ def decode_entities(text: Column, passes: int = 2, drop_astral: bool = False) ->
 def strip_tags(text: Column, keep_links: bool = False) -> Column:
     """Remove comments and self-closing tags, and unwrap formatting tags."""
     formatting = [name for name in FORMATTING_TAGS if not (keep_links and name == "a")]
-    text = drop_spans(text, "<!--", ".*?-->", ".*")
-    text = drop_spans(text, f"<{_tag_name(SELF_CLOSING_TAGS)}", r"[^>]*/\s*+>", "[^>]*+")
-    return drop_spans(text, f"</?{_tag_name(formatting)}", "[^>]*+>", ".*")
+    rules = (
+        span_removal("<", "!--", ".*?-->"),
+        span_removal("<", _tag_name(SELF_CLOSING_TAGS), r"[^>]*/\s*+>", unclosed="[^>]*+"),
+        span_removal("<", f"/?{_tag_name(formatting)}", "[^>]*+>"),
+    )
+    return substitute(text, rules)
 
 
 def discard_elements(text: Column) -> Column:
-    """Remove tables, lists, forms, footnotes and galleries together with their content."""
+    """Remove tables, lists, forms, footnotes and galleries together with their content.
 
-    def discard(source: Column) -> Column:
-        remaining = source
-        for name in DISCARDED_ELEMENTS:
-            remaining = drop_spans(remaining, f"<{_tag_name([name])}", f"[^>]*+>.*?</{name}>", ".*")
-        has_any = source.rlike(f"(?i)</{_tag_name(DISCARDED_ELEMENTS)}>")
-        return F.when(has_any, remaining).otherwise(source)
+    Each name has a pass of its own, which is skipped unless the page has its closing tag.
+    """
+    pattern, replacement = span_removal("<", _tag_name(["%1$s"]), "[^>]*+>.*?</%1$s>")
+
+    def with_closers(source: Column) -> Column:
+        closers = F.lower(F.array_join(matches(source, r"</\w++>"), ""))
+        return F.struct(source.alias("text"), closers.alias("closers"))
+
+    def discard(page: Column, name: Column) -> Column:
+        remaining = F.regexp_replace(page["text"], F.format_string(pattern, name), replacement)
+        has_closer = page["closers"].contains(F.concat(F.lit("</"), name, F.lit(">")))
+        return F.when(has_closer, let(remaining, with_closers)).otherwise(page)
 
-    return let(text, discard)
+    return F.aggregate(F.lit(DISCARDED_ELEMENTS), let(text, with_closers), discard)["text"]
 
 
 def _number_elements(text: Column, name: str, word: str) -> Column:

@@ -7,19 +7,31 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SPECIAL_CHARACTERS = frozenset("\\.^$|?*+()[]{}")
+
 
 def substitute(text: Column, rules: Iterable[tuple[str, str]]) -> Column:
-    """Apply ``(pattern, replacement)`` rules, each to the result of the one before."""
+    """Apply ``(pattern, replacement)`` rules, each to the result of the one before.
+
+    A rule without special characters is applied as plain text, which is several times faster.
+    """
     for pattern, replacement in rules:
-        text = F.regexp_replace(text, pattern, replacement)
+        if SPECIAL_CHARACTERS.isdisjoint(pattern + replacement):
+            text = F.replace(text, F.lit(pattern), F.lit(replacement))
+        else:
+            text = F.regexp_replace(text, pattern, replacement)
     return text
 
 
-def drop_spans(text: Column, opener: str, rest: str, unclosed: str, flags: str = "is") -> Column:
-    """Remove every ``opener`` that ``rest`` follows, together with that rest.
+def span_removal(
+    mark: str, opener: str, rest: str, unclosed: str = ".*", flags: str = "is"
+) -> tuple[str, str]:
+    """A rule that removes the character ``mark`` and ``opener`` wherever ``rest`` follows them.
 
     When an opener is never closed, the text that ``unclosed`` matches after it is kept and
     skipped, because no opener in there can be closed either. Without the skip, a page full of
-    unclosed openers would take quadratic time.
+    unclosed openers would take quadratic time. The mark stands outside the choice between the
+    two, since a pattern that starts with one character is scanned for much faster.
     """
-    return F.regexp_replace(text, f"(?{flags}){opener}{rest}|({opener}{unclosed})", "$1")
+    skipped = f"(?={opener})(?<=({mark}))({opener}{unclosed})"
+    return f"(?{flags}){mark}(?:{opener}{rest}|{skipped})", "$1$2"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import string
 
 from pyspark.sql import Column
@@ -9,6 +10,10 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.arrays import adjacent_pairs, let, matches
 
+# What the classifier cuts a text at. Patterns here list their characters one by one, since Java
+# looks such a list up in a table; with ranges like ``A-Za-z`` a pass took ten times as long.
+SERVING_DELIMITERS = string.whitespace + string.punctuation
+
 
 def training_words(text: Column) -> Column:
     """Runs of Unicode letters and numbers in the lower-cased text."""
@@ -27,19 +32,19 @@ def is_pair(term: Column) -> Column:
 
 def serving_tokens(text: Column) -> Column:
     """The non-empty pieces between ASCII white space and punctuation, with their case kept."""
-    return matches(text, r"[^\s\p{Punct}]+")
+    return matches(text, f"[^{re.escape(SERVING_DELIMITERS)}]+")
 
 
 def serving_piece_count(text: Column) -> Column:
     """How many pieces the serving delimiters make, counting empty ones except at the end."""
-    trimmed = F.rtrim(text, F.lit(string.whitespace + string.punctuation))
-    inner_cuts = F.regexp_count(trimmed, F.lit(r"[\s\p{Punct}]"))
+    trimmed = F.rtrim(text, F.lit(SERVING_DELIMITERS))
+    inner_cuts = F.regexp_count(trimmed, F.lit(f"[{re.escape(SERVING_DELIMITERS)}]"))
     return F.when((text != "") & (trimmed == ""), 0).otherwise(inner_cuts + 1).cast("long")
 
 
 def keyword_candidates(text: Column) -> Column:
     """Words of ASCII letters, with their case kept and most words under three letters removed."""
-    letters = F.regexp_replace(text, "[^A-Za-z ]+", "")
+    letters = F.regexp_replace(text, f"[^{string.ascii_letters} ]+", "")
     for short_word in (" .. ", " . "):
         letters = F.regexp_replace(letters, short_word, " ")
     return F.array_remove(F.split(letters, " "), "")

@@ -12,14 +12,21 @@ from pyspark.sql.types import StringType
 
 from topicloom.functions.arrays import rewrite_matches
 from topicloom.functions.html_markup import clean_html
-from topicloom.functions.patterns import drop_spans, substitute
+from topicloom.functions.patterns import span_removal, substitute
 
 # The marks that open and close templates and tables.
 NESTING_MARKS = (("{{", "}}"), ("{|", "|}"))
 
+# Links that held other links, as a picture's caption does; external links; footnote numbers.
+BRACKET_RULES = (
+    span_removal(r"\[", r"\[", r".*?\]\]", flags="d"),
+    (r"(?d)\[(?:\w[^ \n]*+ ([^\]\n]*+)\]|(?=\w)(?<=(\[))(.*))", "$1$2$3"),
+    (r"\[\w++[&\]]*\]", ""),
+)
+
 # Bold italics and bold.
 BOLD_RULES = (
-    (r"'{5}([^']*+)'{5}", "$1"),
+    (r"'''''([^']*+)'''''", "$1"),
     (r"(?d)'''(.*?)'''", "$1"),
 )
 # Italics around a quotation.
@@ -89,14 +96,7 @@ def expand_links(text: Column, namespaces: Sequence[str] = (), keep_links: bool
 
     Links into a namespace (files, categories) vanish unless it is one of ``namespaces``.
     """
-    text = _expand_internal_links(text, namespaces, keep_links)
-    # What is still in double brackets held other links, as the caption of a picture does.
-    text = drop_spans(text, r"\[\[", r".*?\]\]", ".*", flags="d")
-    external = (
-        (r"(?d)\[\w[^ \n]*+ ([^\]\n]*+)\]|(\[\w.*)", "$1$2"),
-        (r"\[\w++[&\]]*\]", ""),
-    )
-    return substitute(text, external)
+    return substitute(_expand_internal_links(text, namespaces, keep_links), BRACKET_RULES)
 
 
 def strip_emphasis(text: Column) -> Column:
@@ -106,7 +106,7 @@ def strip_emphasis(text: Column) -> Column:
         return F.regexp_replace(found, f"(?d)^{QUOTED_ITALICS}", "&quot;$1&quot;")
 
     # An unclosed opener is matched to the end of its line and left as it is, to stay linear.
-    closed_or_not = f"(?d){QUOTED_ITALICS}|''\".*"
+    closed_or_not = "(?d)''\"(?:.*?\"''|.*)"
     text = substitute(text, BOLD_RULES)
     text = rewrite_matches(text, closed_or_not, lambda found: F.transform(found, requote))
     return substitute(text, ITALIC_RULES)

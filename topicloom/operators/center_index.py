@@ -77,7 +77,7 @@ class CenterIndex(NamedTuple):
         return vectors.only(term_rows >= 0), term_rows[term_rows >= 0]
 
     def entries(self, term_rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All entries in some rows: which of ``term_rows`` each is in, its column and its weight."""
+        """All entries in some rows: which of ``term_rows`` each is in, its column and weight."""
         source, at = spans(self.starts[term_rows], self.starts[term_rows + 1])
         return source, self.cells[at] - (term_rows * self.k)[source], self.weights[at]
 

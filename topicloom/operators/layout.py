@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.workspace import Sized, snapshot
+from topicloom.workspace import Sized, broadcast_limit, snapshot
 
 # The share of rows that is looked at to find hot keys. It steers the layout, never the result.
 PROBE_FRACTION = 0.01
@@ -31,7 +31,9 @@ def join_lookup(rows: DataFrame, lookup: Sized, on: list[str], how: str = "inner
     if lookup.fits_broadcast:
         return rows.join(F.broadcast(lookup.frame), on, how)
 
-    hot_keys = F.broadcast(_hot_keys(rows, on))
+    spark = rows.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hot_keys = F.broadcast(_hot_keys(rows, on, tasks))
 
     def with_salt_count(side: DataFrame) -> DataFrame:
         marked = side.withColumn("_key", F.xxhash64(*on)).join(hot_keys, "_key", "left")
@@ -41,13 +43,14 @@ def join_lookup(rows: DataFrame, lookup: Sized, on: list[str], how: str = "inner
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     salted = with_salt_count(rows).withColumn("_salt", one_salt).drop("_salts")
     copies = with_salt_count(lookup.frame).withColumn("_salt", every_salt).drop("_salts")
+    if lookup.size <= tasks * broadcast_limit(spark):
+        # A task's part of the lookup fits its memory, which spares sorting all the rows.
+        copies = copies.hint("shuffle_hash")
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame, on: list[str], tasks: int) -> DataFrame:
     """Hashes of the keys that fill over a quarter of a task; at most four for each task."""
-    spark = rows.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     probe = rows.sample(PROBE_FRACTION, seed=0).groupBy(F.xxhash64(*on).alias("_key")).count()
     counts = snapshot(probe, probed=F.sum("count"))
     salts = F.ceil(F.col("count") * 4 * tasks / (counts.totals["probed"] or 1))

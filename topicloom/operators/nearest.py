@@ -1,10 +1,10 @@
 """Exact cosine search of vectors against cluster centres of any size.
 
 Centres that fit the broadcast limit are sent to every task, and a search is a map without a
-shuffle. Larger ones are searched by filter and verify. Only their heaviest entries are broadcast;
-the rest are so light that they can shift a similarity only a little, which rules out nearly all
-centres for a vector. The few that remain get their exact similarity from a join with the light
-entries. If even the list of centres is too long, it is cut into shards that are searched alike.
+shuffle. If there are too many centres for that, they are cut into shards that are searched one by
+one, and the best answer wins. If the centres are too long, only their heaviest few thousand
+entries are broadcast. The rest are so light that they can shift a similarity only a little, which
+rules out nearly all centres for a vector. Those that remain get their exact similarity from a join.
 """
 
 from __future__ import annotations
@@ -31,8 +31,9 @@ from topicloom.workspace import Sized, broadcast_limit, snapshot
 
 # The most bytes that an entry takes in a ``CenterIndex``.
 ENTRY_BYTES = 32
-# A shard holds few enough centres to leave room for this many entries of each.
-MIN_ENTRIES_PER_CENTER = 64
+# Shards leave room for this many entries of each centre. With only a few hundred, the entries
+# that are left out weigh so much that hardly any centre can be ruled out.
+ENTRIES_PER_CENTER = 4096
 # Entries are told heavy or light in steps of this factor.
 WEIGHT_STEP = 1.1
 
@@ -95,7 +96,8 @@ class Centers:
         return _Shard(self._spark.sparkContext.broadcast(tuple(index)), floor)
 
     def _heavy_shards(self, clusters: DataFrame) -> Iterator[_Shard]:
-        n_shards = math.ceil(self.count / max(1, self._capacity // MIN_ENTRIES_PER_CENTER))
+        wanted = min(self.entries.rows, self.count * ENTRIES_PER_CENTER)
+        n_shards = min(self.count, math.ceil(wanted / self._capacity))
         grade = F.ceil(F.log(WEIGHT_STEP, F.abs("weight")))
         for number in range(n_shards):
             mine = F.pmod(F.xxhash64("cluster_id"), F.lit(n_shards)) == number

@@ -31,11 +31,15 @@ class Vectorizer:
     def weigh(self, texts: DataFrame, keys: list[str], tokens: Column) -> DataFrame:
         """``(keys, term_id, occurrences, weight)``, unscaled.
 
-        A text's unknown tokens share a row with a null ``term_id``, so no text drops out.
+        A text that doesn't start with a known token also gets a row with a null ``term_id``, so
+        no text drops out.
         """
-        found = texts.select(*keys, F.explode_outer(tokens).alias("term"))
+        found = texts.select(*keys, F.posexplode_outer(tokens).alias("at", "term"))
         counted = (
             join_lookup(found, self.lookup, ["term"], "left")
+            .where(F.col("term_id").isNotNull() | (F.coalesce("at", F.lit(0)) == 0))
+            .select(*keys, "term_id", "idf")
+            .repartition(*keys)
             .groupBy(*keys, "term_id")
             .agg(F.count("*").alias("occurrences"), F.max("idf").alias("idf"))
         )

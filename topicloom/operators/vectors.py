@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from topicloom.functions.arrays import let
+from topicloom.operators.layout import spread
 
 VECTOR = ["term_ids", "weights"]
 
@@ -59,7 +60,8 @@ def embedding_vectors(embeddings: DataFrame) -> DataFrame:
     sound = let(length(values), lambda norm: (norm > 0) & (norm < float("inf")))
     usable = F.when((F.size(values) == width) & sound, values)
     return (
-        embeddings.withColumn("weights", F.coalesce(usable, F.array().cast("array<double>")))
+        spread(embeddings)
+        .withColumn("weights", F.coalesce(usable, F.array().cast("array<double>")))
         .withColumn("term_ids", F.transform("weights", lambda _, at: at.cast("long")))
         .withColumn("weights", to_unit_length(F.col("weights")))
     )

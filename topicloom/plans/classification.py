@@ -18,7 +18,7 @@ from topicloom.plans.vocabulary import archived_posts
 from topicloom.sources.models import newest_models, published_model
 from topicloom.sources.registry import Registry
 from topicloom.sources.tables import read_table
-from topicloom.workspace import Sized, measure, new_folder, save, snapshot
+from topicloom.workspace import Sized, measure, new_folder, save, scratch_scope, snapshot
 
 
 def classified_posts(spark: SparkSession, data_dir: str, tolerance: float = 0.0) -> DataFrame:
@@ -27,12 +27,14 @@ def classified_posts(spark: SparkSession, data_dir: str, tolerance: float = 0.0)
     return classifier.classify(archived_posts(spark, data_dir), ["post_id"], tolerance=tolerance)
 
 
+@scratch_scope()
 def classify_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Assign every archived post to its nearest centre, and write the ``assignments``."""
     out_dir = out_dir or new_folder(spark, "classified")
     return save(classified_posts(spark, data_dir), f"{out_dir}/assignments")
 
 
+@scratch_scope()
 def classify_folder(
     spark: SparkSession, landing_dir: str, registry_dir: str, out_dir: str
 ) -> DataFrame:

@@ -111,7 +111,8 @@ def approx_cluster_score_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 
 def author_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each author's main cluster and share of it, which exposes accounts that flood one."""
-    posts = latest_posts(read_table(spark, data_dir, "posts"), F.max("author_id").alias("author_id"))
+    author = F.max("author_id").alias("author_id")
+    posts = latest_posts(read_table(spark, data_dir, "posts"), author)
     members = _members(published_model(spark, data_dir), posts, "post_id", "author_id")
     counts = snapshot(members.groupBy("author_id", "cluster_id").count()).frame
     sizes = counts.groupBy(F.col("cluster_id").alias("top_cluster_id")).agg(

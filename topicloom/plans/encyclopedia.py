@@ -16,7 +16,7 @@ from topicloom.plans.keywords import keyword_extractor, request_topics
 from topicloom.sources import landing
 from topicloom.sources.tables import SCHEMAS, read_table
 from topicloom.sources.versioned import AppendTable, KeyedTable
-from topicloom.workspace import new_folder, save
+from topicloom.workspace import new_folder, save, scratch_scope
 
 PAGE_STORE_SCHEMA = f"{SCHEMAS['wiki_pages']}, outcome string"
 
@@ -57,6 +57,7 @@ def post_generator(spark: SparkSession, data_dir: str, phrases: bool = False) ->
     return PostGenerator(pages, keyword_extractor(spark, data_dir), phrases)
 
 
+@scratch_scope()
 def generate_page_posts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, phrases: bool = False
 ) -> DataFrame:
@@ -77,7 +78,8 @@ def generate_phrase_posts(
 
 def extract_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the page out of each API reply, telling missing pages from fetches to retry."""
-    return fetched_pages(read_table(spark, data_dir, "api_replies")).drop("fetched_at")
+    replies = spread(read_table(spark, data_dir, "api_replies"), "fetch_id")
+    return fetched_pages(replies).drop("fetched_at")
 
 
 def merge_replies(store: KeyedTable, replies: DataFrame) -> None:
@@ -111,7 +113,7 @@ def refresh_page_store(spark: SparkSession, data_dir: str, out_dir: str | None =
     store = KeyedTable(spark, f"{out_dir}/pages", PAGE_STORE_SCHEMA, ["title"])
     stored = read_table(spark, data_dir, "wiki_pages")
     store.commit(stored.withColumn("outcome", F.lit("kept")), version=0)
-    merge_replies(store, read_table(spark, data_dir, "api_replies"))
+    merge_replies(store, spread(read_table(spark, data_dir, "api_replies"), "fetch_id"))
     return store.read().select("title", "outcome", "wikitext")
 
 

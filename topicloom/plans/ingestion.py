@@ -18,17 +18,19 @@ from topicloom.operators.posts import (
 from topicloom.sources import landing
 from topicloom.sources.tables import read_table
 from topicloom.sources.versioned import KeyedTable
-from topicloom.workspace import concurrently, new_folder, save
+from topicloom.workspace import concurrently, new_folder, save, scratch_scope, snapshot
 
 ARCHIVE_SCHEMA = "post_id long, landed_at timestamp_ntz, text string, outcome string"
 
 
+@scratch_scope()
 def convert_lines(lines: DataFrame, out_dir: str) -> DataFrame:
     """Write good lines to the table ``posts`` and bad ones to ``quarantine``; return the posts.
 
-    Neither write shuffles.
+    Each line is read and parsed once, and nothing is shuffled.
     """
-    parsed = parse_posts(lines)
+    if_bad = F.when(F.col("reason").isNotNull(), F.col("raw_line"))
+    parsed = snapshot(parse_posts(lines).withColumn("raw_line", if_bad)).frame
     posts, _ = concurrently(
         lines.sparkSession,
         lambda: save(accepted(parsed).select("post_id", "text"), f"{out_dir}/posts"),
@@ -53,22 +55,24 @@ def quarantine_post_lines(
 ) -> DataFrame:
     """List the landed lines that can't become posts, with their place and their first fault."""
     bad = rejected(parse_posts(read_table(spark, data_dir, "post_lines")))
-    out_dir = out_dir or new_folder(spark, "rejected")
-    return save(bad.select("file_name", "line_offset", "reason", "raw_line"), f"{out_dir}/quarantine")
+    path = f"{out_dir or new_folder(spark, 'rejected')}/quarantine"
+    return save(bad.select("file_name", "line_offset", "reason", "raw_line"), path)
 
 
 def landing_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each file's good, bad and first-seen posts, which exposes broken and replayed feeds."""
     parsed = parse_posts(read_table(spark, data_dir, "post_lines"))
-    post_id = F.col("post_id")
-    per_file = parsed.groupBy("file_name").agg(
-        F.count("*").alias("n_lines"),
-        F.count(post_id).alias("n_accepted"),
-        F.count_if(post_id.isNull()).alias("n_rejected"),
-        F.count_distinct(post_id).alias("n_ids"),
+    by_id = parsed.groupBy("file_name", "post_id")
+    ids = snapshot(by_id.agg(F.count("*").alias("lines"), F.min("landed_at").alias("first"))).frame
+    is_post = F.col("post_id").isNotNull()
+    per_file = ids.groupBy("file_name").agg(
+        F.sum("lines").alias("n_lines"),
+        F.sum(F.when(is_post, F.col("lines")).otherwise(0)).alias("n_accepted"),
+        F.sum(F.when(is_post, 0).otherwise(F.col("lines"))).alias("n_rejected"),
+        F.count("post_id").alias("n_ids"),
     )
-    first_file = F.min(F.struct("landed_at", "file_name"))["file_name"]
-    firsts = accepted(parsed).groupBy(post_id).agg(first_file.alias("file_name"))
+    first_file = F.min(F.struct("first", "file_name"))["file_name"]
+    firsts = ids.where(is_post).groupBy("post_id").agg(first_file.alias("file_name"))
     new_ids = firsts.groupBy("file_name").agg(F.count("*").alias("n_first_ids"))
     return per_file.join(new_ids, "file_name", "left").fillna({"n_first_ids": 0})
 
@@ -104,15 +108,17 @@ def merge_landing_into_posts(
     return archive.read().select("post_id", "text", "outcome")
 
 
+@scratch_scope()
 def union_real_and_generated_posts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Build one corpus of landed posts and remembered fact posts, in which no id comes twice."""
     out_dir = out_dir or new_folder(spark, "corpus")
-    landed = accepted(parse_posts(read_table(spark, data_dir, "post_lines")))
+    lines = read_table(spark, data_dir, "post_lines")
+    landed = snapshot(greatest_texts(accepted(parse_posts(lines)))).frame
     facts = read_table(spark, data_dir, "title_memo").withColumnRenamed("post_text", "text")
     generated = with_free_ids(facts, ["title"], taken=landed).frame
-    real = greatest_texts(landed).select(
+    real = landed.select(
         F.lit("real").alias("origin"),
         F.col("post_id").cast("string").alias("post_key"),
         "post_id",

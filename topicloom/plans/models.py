@@ -160,11 +160,11 @@ def match_clusters_across_generations(spark: SparkSession, data_dir: str) -> Dat
         lambda: snapshot(worded_entries(old).dropna(subset="word")),
     )
     by_word = new_entries.frame.drop("term_id")
-    scaled = unit_centers(by_word, center_lengths(by_word)).withColumnRenamed("cluster_id", "new_id")
+    scaled = unit_centers(by_word, center_lengths(by_word))
     translated = scaled.join(old_entries.frame.select("word", "term_id").distinct(), "word")
     piece = F.floor(F.col("term_id") / TERMS_PER_PIECE).alias("piece")
     entries = F.collect_list(F.struct("term_id", "weight"))
-    pieces = translated.groupBy("new_id", piece).agg(
+    pieces = translated.groupBy(F.col("cluster_id").alias("new_id"), piece).agg(
         entries["term_id"].alias("term_ids"), entries["weight"].alias("weights")
     )
     products = Centers(old_entries).similar(pieces, ["new_id", "piece"], above=0.0)

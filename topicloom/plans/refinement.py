@@ -13,7 +13,7 @@ from topicloom.operators.classifier import Classifier
 from topicloom.operators.vectors import VECTOR
 from topicloom.plans.vocabulary import archived_posts
 from topicloom.sources.models import published_model
-from topicloom.workspace import concurrently, new_folder, save, snapshot
+from topicloom.workspace import concurrently, new_folder, save, scratch_scope, snapshot
 
 
 def _model_and_vectors(spark: SparkSession, data_dir: str) -> tuple[Classifier, DataFrame]:
@@ -27,6 +27,7 @@ def kmeans_step(spark: SparkSession, data_dir: str) -> DataFrame:
     return kmeans.move_centers(vectors, "post_id", classifier.centers)
 
 
+@scratch_scope()
 def kmeans_warm_start(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, iterations: int = 10
 ) -> DataFrame:

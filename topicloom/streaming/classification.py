@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.operators.classifier import Classifier
+from topicloom.operators.layout import spread
 from topicloom.operators.posts import parse_posts
 from topicloom.sources.models import Model, published_model, read_generation
 from topicloom.sources.registry import Registry
@@ -102,7 +103,8 @@ class RequestAnswerer:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         releases = self.releases()
-        parsed = parse_posts(batch.where(F.col("endpoint") == "/cluster_tweet"), "payload", "tweet")
+        asked = spread(batch.where(F.col("endpoint") == "/cluster_tweet"), "request_id")
+        parsed = parse_posts(asked, "payload", "tweet")
         generation = _serving_generation(releases).alias("generation")
         requests = parsed.select("request_id", "post_id", "text", "reason", generation).persist()
         try:
