@@ -110,7 +110,9 @@ def test_a_words_own_label_does_not_reach_its_guess(spark, own_dir):
     assert_rows(plural, [("cobras", False, True, "cobra")])
 
 
-def test_neighbours_decide_the_class_of_an_unknown_word(spark, own_dir):
+@pytest.mark.parametrize("limit", [10**9, 0], ids=["broadcast", "shuffled"])
+def test_neighbours_decide_the_class_of_an_unknown_word(spark, own_dir, limit_broadcasts, limit):
+    limit_broadcasts(limit)
     lexicon = [*LEXICON[:2], ("jump", "VB", False), ("tree", "NN", False)]
     text = "the tree will jump " * 20 + "the zorf will zorf the"
     pages = [(1, "A", at(0), text), (2, "B", at(0), None)]

@@ -43,11 +43,14 @@ class Champions:
         rows, columns = np.divmod(pairs, self.index.k)
 
         def greatest(values: np.ndarray) -> np.ndarray:
-            result = np.zeros(vectors.n_rows, values.dtype)
+            result = np.zeros(vectors.n_rows)
             np.maximum.at(result, rows, values)
             return result
 
-        leaders = greatest(np.where(leads == greatest(leads)[rows], columns, 0))
+        ahead = np.flatnonzero(leads == greatest(leads)[rows])
+        led, first = np.unique(rows[ahead], return_index=True)
+        leaders = np.zeros(vectors.n_rows, np.int64)
+        leaders[led] = columns[ahead[first]]
         rivals = greatest(np.where(columns == leaders[rows], 0.0, leads))
         return leaders, shared.total(outsider_part) + rivals
 

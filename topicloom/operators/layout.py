@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from topicloom.workspace import Sized, broadcast_limit, snapshot
 
@@ -39,7 +40,9 @@ def join_lookup(rows: DataFrame, lookup: Sized, on: list[str], how: str = "inner
         marked = side.withColumn("_key", F.xxhash64(*on)).join(hot_keys, "_key", "left")
         return marked.fillna({"_salts": 1}).drop("_key")
 
-    one_salt = F.pmod(F.xxhash64(*rows.columns), "_salts")
+    # A task that is run again must give each row the same salt, so no float has a say in it.
+    exact = [it.name for it in rows.schema if isinstance(it.dataType, (IntegralType, StringType))]
+    one_salt = F.pmod(F.xxhash64(*exact), "_salts")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     salted = with_salt_count(rows).withColumn("_salt", one_salt).drop("_salts")
     copies = with_salt_count(lookup.frame).withColumn("_salt", every_salt).drop("_salts")

@@ -102,9 +102,13 @@ def export_centroid_ids(
     """Write each generation's cluster ids as text, for sharing out, and return the lines."""
     folder = f"{out_dir or new_folder(spark, 'exported')}/center_ids"
     write_cluster_ids(read_table(spark, data_dir, "model_centroids"), folder, "generation")
-    lines = spark.read.schema("id_line string, generation long").format("text").load(folder)
-    cluster_id = F.substring_index("id_line", "\t", 1).cast("long").alias("cluster_id")
-    return lines.select("generation", cluster_id, "id_line")
+    lines = spark.read.schema("id_line string").text(folder, recursiveFileLookup=True)
+    generation = F.regexp_extract("_metadata.file_path", r"=(-?\d+)/[^/]*$", 1)
+    return lines.select(
+        generation.cast("long").alias("generation"),
+        F.substring_index("id_line", "\t", 1).cast("long").alias("cluster_id"),
+        "id_line",
+    )
 
 
 def load_worker_shards(spark: SparkSession, data_dir: str) -> DataFrame:
