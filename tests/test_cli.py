@@ -21,7 +21,7 @@ def test_a_published_model_gives_its_training_posts_their_own_clusters(spark, tm
 
 def test_a_table_job_runs_by_name(spark, data_dir, out_dir):
     cli.main(["run", "normalize_titles", data_dir, out_dir])
-    result = spark.read.parquet(f"{out_dir}/result")
+    result = spark.read.parquet(f"{out_dir}/result-1")
     assert_matches_sql(result, data_dir, encyclopedia_sql.NORMAL_TITLES)
 
 

@@ -106,7 +106,7 @@ def test_files_stay_within_their_size_unless_one_article_is_larger(spark, tmp_pa
     sizes = [30_000] * 10 + [150_000] + [30_000] * 10
     rows = [(number, "T", "u", "é" * size) for number, size in enumerate(sizes)]
     articles = spark.createDataFrame(rows, "page_id long, title string, url string, body string")
-    write_articles(articles.coalesce(2), str(tmp_path), ArticleFiles(200 * 1024, compress))
+    write_articles(articles.coalesce(2), str(tmp_path / "docs"), ArticleFiles(200 * 1024, compress))
     files = [path.read_bytes() for path in tmp_path.rglob("part-*")]
     files = [bz2.decompress(content) if compress else content for content in files]
     assert len(files) <= 10 and sum(content.count(b"<doc ") for content in files) == len(sizes)

@@ -109,14 +109,14 @@ def test_conversion_does_not_shuffle(spark, data_dir):
 
 def test_folder_is_converted_and_bad_lines_are_kept(spark, tmp_path, out_dir):
     (tmp_path / "in" / "later").mkdir(parents=True)
-    (tmp_path / "in" / "a.json").write_text(line(1, "é😀") + "\r\nnope\n\n")
+    (tmp_path / "in" / "a.json").write_bytes(line(1, "é😀").encode() + b"\r\nnope\xff\n\n")
     (tmp_path / "in" / "later" / "b.json").write_text(line(1, "again"))
     posts = ingestion.convert_folder(spark, str(tmp_path / "in"), out_dir)
     assert_rows(posts, [(1, "é😀"), (1, "again")])
     quarantine = spark.read.parquet(f"{out_dir}/quarantine")
     assert_rows(
         quarantine.select(F.col("file_name").endswith("/a.json"), "raw_line", "reason"),
-        [(True, "nope", "malformed"), (True, "", "malformed")],
+        [(True, "nope\ufffd", "malformed"), (True, "", "malformed")],
     )
 
 

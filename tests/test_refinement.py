@@ -42,7 +42,7 @@ def test_a_stopped_warm_start_resumes_and_ends_like_plain_kmeans(
     with monkeypatch.context() as patch, pytest.raises(IndexError):
         patch.setattr(kmeans, "move_centers", lambda *args: steps.pop()(*args))
         refinement.kmeans_warm_start(spark, data_dir, str(tmp_path))
-    saved = set(tmp_path.glob("iterations/*/part-*"))
+    saved = set(tmp_path.glob("iterations-*/*/part-*"))
 
     result = refinement.kmeans_warm_start(spark, data_dir, str(tmp_path))
     assert saved and all(path.exists() for path in saved)

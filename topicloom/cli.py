@@ -6,8 +6,11 @@ import argparse
 import importlib
 import inspect
 import pkgutil
+import re
 from collections.abc import Callable, Sequence
+from itertools import count
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from topicloom import plans, streaming
@@ -15,12 +18,14 @@ from topicloom.operators.articles import Extraction
 from topicloom.operators.kmeans import KMeansSettings
 from topicloom.plans import classification, dumps, ingestion, models, training
 from topicloom.session import build_session
-from topicloom.sources.dumps import ArticleFiles
+from topicloom.sources import files
+from topicloom.sources.dumps import MIN_FILE_BYTES, ArticleFiles
+from topicloom.sources.registry import ModelUnavailable
 from topicloom.streaming.posts import watch_folder
 from topicloom.streaming.runner import Pace
 from topicloom.workspace import save, scratch_scope
 
-SIZE_UNITS = {"K": 1024, "M": 1024 * 1024}
+SIZE_UNITS = {"": 1, "K": 1024, "M": 1024 * 1024}
 
 
 def table_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -43,11 +48,11 @@ def table_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def file_size(text: str) -> int:
     """Bytes from ``600000``, ``500K`` or ``2M``."""
-    unit = SIZE_UNITS.get(text[-1:].upper())
-    try:
-        return ArticleFiles(int(text[:-1]) * unit if unit else int(text)).max_bytes
-    except ValueError as error:
-        raise argparse.ArgumentTypeError(str(error)) from error
+    found = re.fullmatch(r"(\d+)([KM]?)", text.upper())
+    size = int(found[1]) * SIZE_UNITS[found[2]] if found else 0
+    if size < MIN_FILE_BYTES:
+        raise argparse.ArgumentTypeError(f"give bytes, K or M; at least {MIN_FILE_BYTES // 1024}K")
+    return size
 
 
 def convert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -84,11 +89,13 @@ def extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run a job on a folder of input tables, and write its rows as the table "result"."""
+    """Run a job on a folder of input tables, and write its rows as the next table "result-N"."""
     job = table_jobs()[args.job]
     offered = {"out_dir": args.out_dir, "pace": _pace(args)}
     taken = {name: offered[name] for name in offered.keys() & inspect.signature(job).parameters}
-    return save(job(spark, args.data_dir, **taken), f"{args.out_dir}/result")
+    paths = (f"{args.out_dir}/result-{number}" for number in count(1))
+    unused = next(path for path in paths if not files.exists(spark, path))
+    return save(job(spark, args.data_dir, **taken), unused)
 
 
 def _pace(args: argparse.Namespace) -> Pace:
@@ -136,5 +143,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
-    with scratch_scope():
-        print(f"{args.action(build_session(), args).count()} rows")
+    try:
+        with scratch_scope():
+            print(f"{args.action(build_session(), args).count()} rows")
+    except (AnalysisException, ModelUnavailable) as error:
+        raise SystemExit(f"topicloom: {error}") from error

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from topicloom.functions.arrays import let
 from topicloom.operators.layout import spread
+from topicloom.workspace import Sized, snapshot
 
 VECTOR = ["term_ids", "weights"]
 
@@ -40,6 +41,11 @@ def extended_schema(frame: DataFrame, kept: list[str], added: str) -> StructType
     return StructType([*(frame.schema[name] for name in kept), *StructType.fromDDL(added)])
 
 
+def store_vectors(vectors: DataFrame, path: str | None = None) -> Sized:
+    """Store the vectors for repeated passes, counting the non-empty ones as ``usable``."""
+    return snapshot(vectors, path, "overwrite", usable=F.count_if(has_vector()))
+
+
 def vector_entries(vectors: DataFrame, *columns: str | Column) -> DataFrame:
     """One ``(columns, term_id, weight)`` row for every entry of every vector."""
     return vectors.select(*columns, F.inline(F.arrays_zip(*VECTOR)).alias("term_id", "weight"))

@@ -16,7 +16,7 @@ from topicloom.operators.vectors import VECTOR
 from topicloom.plans.ingestion import convert_folder
 from topicloom.plans.vocabulary import archived_posts
 from topicloom.sources.models import newest_models, published_model
-from topicloom.sources.registry import Registry
+from topicloom.sources.registry import ModelUnavailable, Registry
 from topicloom.sources.tables import read_table
 from topicloom.workspace import Sized, measure, new_folder, save, scratch_scope, snapshot
 
@@ -45,7 +45,7 @@ def classify_folder(
     registry = Registry(spark, registry_dir)
     manifest = registry.current()
     if manifest is None:
-        raise LookupError(f"no model has been published to {registry_dir}")
+        raise ModelUnavailable(f"no model has been published to {registry_dir}")
     posts = greatest_texts(convert_folder(spark, landing_dir, out_dir))
     classifier = Classifier(registry.load(manifest))
     classified = classifier.classify(posts, ["post_id"], tokenizer=training_terms)

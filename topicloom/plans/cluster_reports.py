@@ -13,7 +13,7 @@ from topicloom.operators.ranking import top_per_group
 from topicloom.plans.vocabulary import archived_posts
 from topicloom.sources.models import Model, published_model
 from topicloom.sources.tables import read_table
-from topicloom.workspace import new_folder, save, snapshot
+from topicloom.workspace import measure, new_folder, save, snapshot
 
 # The reply to a request for a cluster that the model lacks.
 NO_SUCH_CLUSTER = "No Such Clusterid"
@@ -33,7 +33,7 @@ def cluster_words(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """List the weighted words of every cluster, and write one JSON description per cluster."""
     model = published_model(spark, data_dir)
     folder = f"{out_dir or new_folder(spark, 'cluster-words')}/descriptions"
-    descriptions(model).select("json").write.mode("overwrite").text(folder)
+    descriptions(model).select("json").write.text(folder)
     return telling_words(model)
 
 
@@ -126,7 +126,8 @@ def author_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("count").alias("top_posts"),
     )
     share = (F.col("top_posts") / F.col("size")).alias("share_of_cluster")
-    return profiles.join(sizes, "top_cluster_id").select(*profiles.columns, share)
+    sized = join_lookup(profiles, measure(sizes), ["top_cluster_id"])
+    return sized.select(*profiles.columns, share)
 
 
 def label_clusters_with_titles(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:

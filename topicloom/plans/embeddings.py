@@ -9,14 +9,14 @@ from topicloom.operators import canopy, kmeans
 from topicloom.operators.canopy import CanopySettings
 from topicloom.operators.kmeans import KMeansSettings
 from topicloom.operators.nearest import Centers
-from topicloom.operators.vectors import VECTOR, embedding_vectors, has_vector
+from topicloom.operators.vectors import VECTOR, embedding_vectors, has_vector, store_vectors
 from topicloom.sources.tables import read_table
 from topicloom.workspace import Sized, new_folder, save, snapshot
 
 
 def _stored_vectors(spark: SparkSession, data_dir: str) -> Sized:
     vectors = embedding_vectors(read_table(spark, data_dir, "embeddings"))
-    return kmeans.store_vectors(vectors.select("vec_id", *VECTOR))
+    return store_vectors(vectors.select("vec_id", *VECTOR))
 
 
 def cluster_embeddings(

@@ -24,7 +24,7 @@ ARCHIVE_SCHEMA = "post_id long, landed_at timestamp_ntz, text string, outcome st
 
 
 @scratch_scope()
-def convert_lines(lines: DataFrame, out_dir: str) -> DataFrame:
+def convert_lines(lines: DataFrame, out_dir: str, mode: str = "error") -> DataFrame:
     """Write good lines to the table ``posts`` and bad ones to ``quarantine``; return the posts.
 
     Each line is read and parsed once, and nothing is shuffled.
@@ -33,8 +33,8 @@ def convert_lines(lines: DataFrame, out_dir: str) -> DataFrame:
     parsed = snapshot(parse_posts(lines).withColumn("raw_line", if_bad)).frame
     posts, _ = concurrently(
         lines.sparkSession,
-        lambda: save(accepted(parsed).select("post_id", "text"), f"{out_dir}/posts"),
-        lambda: save(rejected(parsed), f"{out_dir}/quarantine"),
+        lambda: save(accepted(parsed).select("post_id", "text"), f"{out_dir}/posts", mode),
+        lambda: save(rejected(parsed), f"{out_dir}/quarantine", mode),
     )
     return posts
 

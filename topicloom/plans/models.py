@@ -12,11 +12,11 @@ from topicloom.operators.nearest import Centers, center_lengths, closest_of, uni
 from topicloom.operators.shards import listed_ids, worker_shares
 from topicloom.sources.models import (
     MODEL_TABLES,
+    cluster_id_lines,
     generations_in,
     newest_models,
     published_model,
     read_generation,
-    write_cluster_ids,
 )
 from topicloom.sources.registry import IncompleteModel, Registry
 from topicloom.sources.tables import read_table
@@ -101,7 +101,8 @@ def export_centroid_ids(
 ) -> DataFrame:
     """Write each generation's cluster ids as text, for sharing out, and return the lines."""
     folder = f"{out_dir or new_folder(spark, 'exported')}/center_ids"
-    write_cluster_ids(read_table(spark, data_dir, "model_centroids"), folder, "generation")
+    centers = read_table(spark, data_dir, "model_centroids")
+    cluster_id_lines(centers, "generation").write.partitionBy("generation").text(folder)
     lines = spark.read.schema("id_line string").text(folder, recursiveFileLookup=True)
     generation = F.regexp_extract("_metadata.file_path", r"=(-?\d+)/[^/]*$", 1)
     return lines.select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from topicloom.operators import canopy, kmeans
 from topicloom.operators.canopy import CanopySettings
 from topicloom.operators.classifier import Classifier
-from topicloom.operators.vectors import VECTOR
+from topicloom.operators.vectors import VECTOR, store_vectors
 from topicloom.plans.vocabulary import archived_posts
 from topicloom.sources.models import published_model
 from topicloom.workspace import concurrently, new_folder, save, scratch_scope, snapshot
@@ -39,14 +39,13 @@ def kmeans_warm_start(
     classifier, vectors = _model_and_vectors(spark, data_dir)
     started = classifier.centers.nearest(vectors, ["post_id"], VECTOR).drop("distance")
     vectors = snapshot(started.withColumnRenamed("cluster_id", "start_cluster_id")).frame
-    centers = kmeans.fit(
-        vectors, "post_id", classifier.model.centers, iterations, f"{out_dir}/iterations"
-    )
+    saved = f"{out_dir}/iterations-from-{classifier.model.generation}"
+    centers = kmeans.fit(vectors, "post_id", classifier.model.centers, iterations, saved)
     assigned = centers.nearest(vectors, ["post_id"], ["start_cluster_id"])
     assignments, _ = concurrently(
         spark,
-        lambda: save(assigned, f"{out_dir}/assignments"),
-        lambda: save(centers.entries.frame, f"{out_dir}/centers"),
+        lambda: save(assigned, f"{out_dir}/assignments", "overwrite"),
+        lambda: save(centers.entries.frame, f"{out_dir}/centers", "overwrite"),
     )
     return assignments
 
@@ -85,7 +84,7 @@ def canopy_posts(
 ) -> DataFrame:
     """Cover the posts with overlapping canopies, and write their means as starting ``centers``."""
     out_dir = out_dir or new_folder(spark, "canopies")
-    vectors = kmeans.store_vectors(_model_and_vectors(spark, data_dir)[1])
+    vectors = store_vectors(_model_and_vectors(spark, data_dir)[1])
     centers = canopy.choose_centers(vectors, "post_id", settings)
     save(canopy.means(vectors.frame, "post_id", centers, settings), f"{out_dir}/centers")
     covered = canopy.coverage(vectors.frame, "post_id", centers, settings)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from topicloom.functions.arrays import adjacent_pairs, let
 from topicloom.functions.tokens import is_pair, training_words
 from topicloom.operators import sketches
-from topicloom.operators.kmeans import store_vectors
 from topicloom.operators.layout import join_lookup, spread
 from topicloom.operators.posts import latest_posts
 from topicloom.operators.vectors import vector_entries
@@ -16,6 +15,7 @@ from topicloom.operators.vocabulary import (
     Pruning,
     Vocabulary,
     count_terms,
+    learn_vectors,
     learn_vocabulary,
     significant_pairs,
 )
@@ -55,16 +55,16 @@ def bigram_likelihood(
 
 
 def write_vocabulary(vocabulary: Vocabulary, out_dir: str) -> None:
-    """Write the tables ``dictionary``, ``frequencies`` and ``corpus_size``."""
+    """Write ``dictionary``, ``frequencies`` and ``corpus_size`` in place of earlier ones."""
     spark = vocabulary.dictionary.sparkSession
     size = spark.range(1, numPartitions=1).select(
         F.lit(vocabulary.corpus_size).cast("long").alias("corpus_size")
     )
     concurrently(
         spark,
-        lambda: save(vocabulary.dictionary, f"{out_dir}/dictionary"),
-        lambda: save(vocabulary.frequencies, f"{out_dir}/frequencies"),
-        lambda: save(size, f"{out_dir}/corpus_size"),
+        lambda: save(vocabulary.dictionary, f"{out_dir}/dictionary", "overwrite"),
+        lambda: save(vocabulary.frequencies, f"{out_dir}/frequencies", "overwrite"),
+        lambda: save(size, f"{out_dir}/corpus_size", "overwrite"),
     )
 
 
@@ -82,12 +82,8 @@ def vectorize(
     posts: DataFrame, out_dir: str, pruning: Pruning = Pruning()
 ) -> tuple[Vocabulary, Sized]:
     """Learn the vocabulary of distinct ``posts``, and write it and their ``vectors``."""
-    vocabulary = learn_vocabulary(posts, pruning)
-    vectors, _ = concurrently(
-        posts.sparkSession,
-        lambda: store_vectors(vocabulary.vectorize(posts), f"{out_dir}/vectors"),
-        lambda: write_vocabulary(vocabulary, out_dir),
-    )
+    vocabulary, vectors = learn_vectors(posts, pruning, f"{out_dir}/vectors")
+    write_vocabulary(vocabulary, out_dir)
     return vocabulary, vectors
 
 

@@ -42,7 +42,7 @@ def read_page_elements(spark: SparkSession, folder: str) -> DataFrame:
     without_footer = F.regexp_replace("piece", r"</page>\s*+(?:</[^<>]*+>\s*+)?\z", "</page>")
     return pieces.where(F.col("piece").rlike(r"^(?:\s*+/?>|\s++\w)")).select(
         F.col("_metadata.file_path").alias("dump_file"),
-        F.concat(F.lit("<page"), without_footer).alias("page_xml"),
+        F.concat(F.lit("<page"), F.make_valid_utf8(without_footer)).alias("page_xml"),
     )
 
 
@@ -85,5 +85,5 @@ def write_articles(articles: DataFrame, folder: str, layout: ArticleFiles = Arti
         bundle, "shelf long, content string"
     )
     group = F.concat_ws("-", F.spark_partition_id(), "shelf").alias("group")
-    writer = bundles.select(group, "content").write.partitionBy("group").mode("overwrite")
+    writer = bundles.select(group, "content").write.partitionBy("group")
     writer.option("maxRecordsPerFile", 1).text(folder, "bzip2" if layout.compress else "none")

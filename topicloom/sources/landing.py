@@ -17,7 +17,8 @@ def _with_origin(text: DataFrame) -> DataFrame:
     return text.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.convert_timezone(None, F.lit("UTC"), modified).alias("landed_at"),
-        "raw_line",
+        # Spark would store bytes that aren't UTF-8 as they are, and other readers then fail.
+        F.make_valid_utf8("raw_line").alias("raw_line"),
     )
 
 
@@ -40,9 +41,8 @@ def as_lines(posts: DataFrame) -> DataFrame:
 
 
 def write_lines(lines: DataFrame, folder: str, lines_per_file: int = 0) -> None:
-    """Write lines as text files in place of earlier ones; 0 sets no limit on a file."""
-    writer = lines.select("raw_line").write.option("maxRecordsPerFile", lines_per_file)
-    writer.mode("overwrite").text(folder)
+    """Write lines as text files in a new folder; 0 sets no limit on a file."""
+    lines.select("raw_line").write.option("maxRecordsPerFile", lines_per_file).text(folder)
 
 
 def deliver(lines: DataFrame, landing_dir: str, name: str, lines_per_file: int = 0) -> None:

@@ -58,8 +58,7 @@ def published_model(spark: SparkSession, data_dir: str) -> Model:
     return newest_models(spark, data_dir, 1)[0]
 
 
-def write_cluster_ids(centers: DataFrame, folder: str, *partition_by: str) -> None:
-    """Write each cluster id once, as a text line that holds the id and a tab."""
-    ids = centers.select(*partition_by, "cluster_id").distinct()
-    lines = ids.select(*partition_by, F.concat(F.col("cluster_id").cast("string"), F.lit("\t")))
-    lines.write.mode("overwrite").partitionBy(*partition_by).text(folder)
+def cluster_id_lines(centers: DataFrame, *groups: str) -> DataFrame:
+    """Each cluster id once for each of the ``groups``, as a line of text: the id and a tab."""
+    ids = centers.select(*groups, "cluster_id").distinct()
+    return ids.select(*groups, F.concat(F.col("cluster_id").cast("string"), F.lit("\t")))

@@ -22,7 +22,7 @@ from topicloom.sources.models import (
     DICTIONARY_SCHEMA,
     FREQUENCIES_SCHEMA,
     Model,
-    write_cluster_ids,
+    cluster_id_lines,
 )
 from topicloom.workspace import concurrently, save
 
@@ -34,6 +34,10 @@ class IncompleteModel(ValueError):
     """The model lacks its dictionary, its frequencies or its centres."""
 
 
+class ModelUnavailable(LookupError):
+    """The registry doesn't hold the model: not yet, or not any more."""
+
+
 @dataclass(frozen=True)
 class Slot:
     """The place that a publication in progress writes to."""
@@ -63,7 +67,7 @@ class Registry:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder
+        self.folder = files.qualified(spark, folder)
 
     def _manifest_names(self) -> list[str]:
         return files.names_in(self.spark, f"{self.folder}/manifests")
@@ -92,7 +96,7 @@ class Registry:
     def load(self, manifest: Manifest) -> Model:
         """The model that a manifest names."""
         if not self.holds(manifest):
-            raise LookupError(f"the slot of generation {manifest.generation} has been reused")
+            raise ModelUnavailable(f"the slot of generation {manifest.generation} has been reused")
         return Model(
             manifest.generation,
             self.spark.read.schema(DICTIONARY_SCHEMA).parquet(manifest.dictionary_file),
@@ -124,7 +128,8 @@ class Registry:
             centroid_file=f"{slot.folder}/centers",
             centroids=f"{slot.folder}/center_ids",
         )
-        write_cluster_ids(self.load(manifest).centers, manifest.centroids)
+        id_lines = cluster_id_lines(self.load(manifest).centers)
+        id_lines.write.mode("overwrite").text(manifest.centroids)
         path = f"{self.folder}/manifests/{slot.sequence:08d}.json"
         files.publish_text(self.spark, path, json.dumps(asdict(manifest)) + "\n")
         return manifest
@@ -140,8 +145,8 @@ class Registry:
         slot = self.claim(model.generation)
         concurrently(
             self.spark,
-            lambda: save(model.dictionary, f"{slot.folder}/dictionary"),
-            lambda: save(model.frequencies, f"{slot.folder}/frequencies"),
-            lambda: save(model.centers, f"{slot.folder}/centers"),
+            lambda: save(model.dictionary, f"{slot.folder}/dictionary", "overwrite"),
+            lambda: save(model.frequencies, f"{slot.folder}/frequencies", "overwrite"),
+            lambda: save(model.centers, f"{slot.folder}/centers", "overwrite"),
         )
         return self.commit(slot, model.corpus_size)

@@ -3,13 +3,17 @@
 A commit is a subfolder that holds only the new or changed rows, so it costs what it changes and
 not what the table holds. It counts once its ``_SUCCESS`` file exists, and committing a number
 again does nothing. A stream that numbers commits by micro-batch therefore writes exactly once.
-One job writes to a table at a time.
+
+Runs of commits are merged into further subfolders, so that reading takes only a few of them.
+Nothing is ever overwritten or removed. One job writes to a table at a time.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +21,36 @@ from pyspark.sql import functions as F
 from topicloom.sources import files
 from topicloom.workspace import save
 
-# A keyed table is rewritten with one row per key when reading it takes this many folders.
-COMPACT_AT = 32
+# Every so many commits are merged, then every so many of those merges, and so on.
+MERGE_FACTOR = 16
+
+
+class Part(NamedTuple):
+    """A subfolder that holds the versions from ``first`` to ``last``."""
+
+    first: int
+    last: int
+    path: str
+
+
+def new_part(folder: str, first: int, last: int) -> str:
+    """A fresh path for an attempt to write these versions."""
+    return f"{folder}/{first:010d}-{last:010d}-{uuid.uuid4().hex}"
+
+
+def complete_parts(spark: SparkSession, folder: str, before: int | None = None) -> list[Part]:
+    """The fewest complete parts that hold all versions, or those ``before`` one; oldest first."""
+    chosen = []
+    for part in sorted(_attempts(spark, folder), key=lambda part: (-part.last, part.first)):
+        if (before is None or part.last < before) and files.is_complete(spark, part.path):
+            chosen.append(part)
+            before = part.first
+    return chosen[::-1]
+
+
+def _attempts(spark: SparkSession, folder: str) -> list[Part]:
+    names = files.names_in(spark, folder)
+    return [Part(*map(int, name.split("-")[:2]), f"{folder}/{name}") for name in names]
 
 
 class AppendTable:
@@ -29,36 +61,38 @@ class AppendTable:
         self.folder = folder
         self.empty = spark.createDataFrame([], schema).limit(0)
 
-    def _path(self, version: int, kind: str) -> str:
-        return f"{self.folder}/{version:010d}-{kind}"
-
-    def _scan(self, *paths: str) -> DataFrame:
-        return self.spark.read.schema(self.empty.schema).parquet(*paths) if paths else self.empty
-
-    def _parts(self, before: int | None = None) -> dict[int, str]:
-        """The folders that make up the table, oldest first, by version."""
-        parts: dict[int, str] = {}
-        for name in reversed(files.names_in(self.spark, self.folder)):
-            number, _, kind = name.partition("-")
-            path = f"{self.folder}/{name}"
-            if (before is None or int(number) < before) and files.is_complete(self.spark, path):
-                parts[int(number)] = path
-                if kind == "whole":
-                    break
-        return dict(sorted(parts.items()))
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is, or as it was before a version."""
+        return self._rows([part.path for part in complete_parts(self.spark, self.folder, before)])
 
     def commit(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Store rows as a version, by default the next, and return that version's rows."""
         if version is None:
-            version = max(self._parts(), default=-1) + 1
-        path = self._path(version, "changes")
-        if not files.is_complete(self.spark, path):
-            save(rows.to(self.empty.schema), path)
-        return self._scan(path)
+            parts = complete_parts(self.spark, self.folder)
+            version = parts[-1].last + 1 if parts else 0
+        for first, last, path in _attempts(self.spark, self.folder):
+            if first == last == version and files.is_complete(self.spark, path):
+                return self._scan(path)
+        stored = save(rows.to(self.empty.schema), new_part(self.folder, version, version))
+        run = 1
+        while (version + 1) % (run * MERGE_FACTOR) == 0:
+            run *= MERGE_FACTOR
+        if run > 1:
+            self.compact(since=version + 1 - run)
+        return stored
+
+    def compact(self, since: int = 0) -> None:
+        """Merge the versions from ``since`` on, by default the whole table, into one part."""
+        parts = [part for part in complete_parts(self.spark, self.folder) if part.first >= since]
+        if len(parts) > 1:
+            merged = self._rows([part.path for part in parts])
+            save(merged, new_part(self.folder, parts[0].first, parts[-1].last))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was before a version."""
-        return self._scan(*self._parts(before).values())
+    def _scan(self, *paths: str) -> DataFrame:
+        return self.spark.read.schema(self.empty.schema).parquet(*paths) if paths else self.empty
+
+    def _rows(self, paths: list[str]) -> DataFrame:
+        return self._scan(*paths)
 
 
 class KeyedTable(AppendTable):
@@ -80,14 +114,7 @@ class KeyedTable(AppendTable):
         self.keys = keys
         self.combine = combine
 
-    def commit(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        changes = super().commit(rows, version)
-        if len(self._parts()) >= COMPACT_AT:
-            self.compact()
-        return changes
-
-    def read(self, before: int | None = None) -> DataFrame:
-        paths = list(self._parts(before).values())
+    def _rows(self, paths: list[str]) -> DataFrame:
         if len(paths) < 2:
             return self._scan(*paths)
         # The oldest part is as a rule by far the largest, so its untouched rows pass as they are.
@@ -106,9 +133,3 @@ class KeyedTable(AppendTable):
             values = [F.max_by(name, "_order").alias(name) for name in others]
         merged = rows.groupBy(*self.keys).agg(*values)
         return base.join(touched, self.keys, "anti").unionByName(merged).select(*base.columns)
-
-    def compact(self) -> None:
-        """Write the whole table as one folder. The older ones stay for readers that use them."""
-        parts = self._parts()
-        if len(parts) > 1:
-            save(self.read(), self._path(max(parts), "whole"))

@@ -116,17 +116,19 @@ def measure(frame: DataFrame, **totals: Column) -> Sized:
     return Sized(frame, found.pop("rows"), found.pop("size"), found)
 
 
-def save(frame: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table in place of an earlier one, and return it as stored."""
-    frame.write.mode("overwrite").option(files.MARK_SUCCESS, "true").parquet(path)
+def save(frame: DataFrame, path: str, mode: str = "error") -> DataFrame:
+    """Write a Parquet table and return it as stored. By default, an existing one is refused."""
+    frame.write.mode(mode).option(files.MARK_SUCCESS, "true").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def snapshot(frame: DataFrame, path: str | None = None, **totals: Column) -> Sized:
+def snapshot(
+    frame: DataFrame, path: str | None = None, mode: str = "error", **totals: Column
+) -> Sized:
     """Compute a DataFrame once, store it at ``path`` or in a scratch folder, and measure it."""
     scratch = None if path else new_folder(frame.sparkSession, "scratch")
     observation = Observation()
-    stored = save(frame.observe(observation, *_size_totals(frame, totals)), path or scratch)
+    stored = save(frame.observe(observation, *_size_totals(frame, totals)), path or scratch, mode)
     found = dict(observation.get)
     result = Sized(stored, found.pop("rows"), found.pop("size"), found, scratch)
     if (made := _scope.get()) is not None:
