@@ -81,6 +81,12 @@ def test_post_keywords_need_one_shuffle(spark, data_dir):
     assert plan_of(keywords.post_keywords(spark, data_dir)).count("Exchange hashpartitioning") == 1
 
 
+@pytest.mark.parametrize("job", [keywords.page_keywords, keywords.page_key_phrases], ids=name_of)
+def test_the_words_of_pages_are_not_shuffled(spark, data_dir, job):
+    after_cutting_into_words = plan_of(job(spark, data_dir)).partition("Generate")[0]
+    assert "Exchange" not in after_cutting_into_words
+
+
 def test_query_strings_are_decoded_like_the_standard_library_does(spark):
     queries = ["a=1&a=2&&b&c=&=d", "q=a=b+c%2B&r=5%zz%", "é=%2541", ""]
     queries.append("%41=caf%C3%A9%26&bad=%C3%28%FF")

@@ -17,10 +17,13 @@ from topicloom.functions.patterns import span_removal, substitute
 # The marks that open and close templates and tables.
 NESTING_MARKS = (("{{", "}}"), ("{|", "|}"))
 
-# Links that held other links, as a picture's caption does; external links; footnote numbers.
+# What is still in brackets once the internal links are expanded.
 BRACKET_RULES = (
+    # Links that held other links, as the caption of a picture does.
     span_removal(r"\[", r"\[", r".*?\]\]", flags="d"),
+    # ``[address label]`` becomes its label; the rest of a line with an unclosed one is skipped.
     (r"(?d)\[(?:\w[^ \n]*+ ([^\]\n]*+)\]|(?=\w)(?<=(\[))(.*))", "$1$2$3"),
+    # Footnote marks like ``[12]``.
     (r"\[\w++[&\]]*\]", ""),
 )
 
@@ -80,6 +83,7 @@ def _expand_internal_links(text: Column, namespaces: Sequence[str], keep_links:
     foreign = rf"{accepted}{_link_text('|:')}++:{_link_text()}*+\]\]\w*+"
     labelled = rf"({_link_text('|')}*+)\|({_link_text()}++)"
     bare = rf"({_link_text('|')}*+)\|?"
+    # The groups are a labelled link's target and label, a bare link's target, and the trail.
     link = rf"\[\[(?:{foreign}|(?:{labelled}|{bare})\]\](\w*+))"
     if not keep_links:
         return F.regexp_replace(text, link, "$2$3$4")

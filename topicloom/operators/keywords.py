@@ -6,7 +6,7 @@ spans a single text, so inputs that are partitioned by their key aren't shuffled
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from topicloom.functions.scores import pointwise_mutual_information
@@ -28,7 +28,14 @@ def as_keyword(word: Column, pos_tag: Column) -> Column:
     )
 
 
-def in_text_order(key: str) -> Window:
+def written_words(texts: DataFrame, key: str) -> DataFrame:
+    """``(key, position, word)`` for the words that could become keywords, as they are written."""
+    words = keyword_candidates(F.col("text"))
+    return texts.select(key, F.posexplode(words).alias("position", "word"))
+
+
+def in_text_order(key: str) -> WindowSpec:
+    """A window over the words of one text."""
     return Window.partitionBy(key).orderBy("position")
 
 
@@ -42,10 +49,7 @@ class KeywordExtractor:
 
     def words(self, texts: DataFrame, key: str) -> DataFrame:
         """``(key, position, word)``: lower-case words that aren't stop words as written."""
-        candidates = texts.select(
-            key, F.posexplode(keyword_candidates(F.col("text"))).alias("position", "word")
-        )
-        kept = join_lookup(candidates, self.stop_words, ["word"], "anti")
+        kept = join_lookup(written_words(texts, key), self.stop_words, ["word"], "anti")
         return kept.select(key, "position", F.lower("word").alias("word"))
 
     def keywords(self, texts: DataFrame, key: str) -> DataFrame:

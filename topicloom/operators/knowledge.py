@@ -48,8 +48,12 @@ def titles_by_topic(pages: DataFrame, count: int = TITLES_PER_TOPIC) -> DataFram
 
 
 def plain_texts(pages: DataFrame) -> DataFrame:
-    """``(page_id, text)`` with the markup removed."""
-    return pages.select("page_id", clean_wikitext(F.col("wikitext")).alias("text"))
+    """``(page_id, text)`` with the markup removed.
+
+    The texts are partitioned by page, so their words needn't be shuffled to be counted or ranked.
+    """
+    cleaned = pages.select("page_id", clean_wikitext(F.col("wikitext")).alias("text"))
+    return cleaned.repartition("page_id")
 
 
 def article_texts(pages: DataFrame) -> DataFrame:
@@ -80,8 +84,8 @@ class PostGenerator:
         """The same for the given titles. Only the pages that they lead to are cleaned."""
         wanted = snapshot(self._final_pages.join(titles, "title", "semi"))
         page_ids = wanted.narrowed(wanted.frame.select("page_id").distinct())
-        pages = join_lookup(self.pages.select("page_id", "wikitext"), page_ids, ["page_id"], "semi")
-        return self._compose(wanted.frame, plain_texts(pages.repartition("page_id")))
+        pages = join_lookup(spread(self.pages, "page_id"), page_ids, ["page_id"], "semi")
+        return self._compose(wanted.frame, plain_texts(pages))
 
     def _compose(self, titles: DataFrame, texts: DataFrame) -> DataFrame:
         if self.phrases:

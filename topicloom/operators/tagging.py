@@ -7,13 +7,15 @@ and of the word's own form in "s", which nouns and verbs have and adjectives lac
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicloom.functions.tokens import keyword_candidates, without_last_letter
-from topicloom.operators.keywords import KeywordExtractor, in_text_order
+from topicloom.functions.tokens import without_last_letter
+from topicloom.operators.keywords import KeywordExtractor, in_text_order, written_words
 from topicloom.operators.layout import join_lookup
-from topicloom.workspace import Sized, snapshot
+from topicloom.workspace import Sized, concurrently, snapshot
 
 LONGEST_ENDING = 6
 # An ending's estimate starts from that of the next shorter one, weighted like this many words.
@@ -89,38 +91,28 @@ def _lifts(sightings: DataFrame, clue: str) -> Sized:
     return snapshot(lifts.groupBy(clue).agg(effect.alias(f"{clue}_effect")))
 
 
-def tag_in_context(texts: DataFrame, key: str, extractor: KeywordExtractor) -> DataFrame:
-    """``(key, word_no, word, pos_tag, guessed)`` for every word that isn't a stop word.
-
-    A word that the lexicon tags keeps that tag. Any other gets the class that is likeliest, by
-    naive Bayes, given its endings and its clues. Stop words count as neighbours.
-    """
-    written = texts.select(
-        key, F.posexplode(keyword_candidates(F.col("text"))).alias("position", "word")
-    )
-    stops = extractor.stop_words
+def _words_with_clues(texts: DataFrame, key: str, extractor: KeywordExtractor) -> DataFrame:
+    """``(key, word_no, word, pos_tag)`` and the clues, for each word that isn't a stop word."""
+    stops, tags = extractor.stop_words, extractor.tags
     marks = stops.narrowed(stops.frame.withColumn("is_stop", F.lit(True)))
-    marked = join_lookup(written, marks, ["word"], "left").withColumn("word", F.lower("word"))
-    tagged = join_lookup(marked, extractor.tags, ["word"], "left")
+    marked = join_lookup(written_words(texts, key), marks, ["word"], "left")
+    tagged = join_lookup(marked.withColumn("word", F.lower("word")), tags, ["word"], "left")
+
     order, shown = in_text_order(key), F.coalesce("pos_tag", F.lit(UNKNOWN))
     placed = tagged.withColumns(
         {"before": F.lag(shown, 1, EDGE).over(order), "after": F.lead(shown, 1, EDGE).over(order)}
-    ).where(F.col("is_stop").isNull())
-    numbered = placed.withColumn("word_no", F.row_number().over(order))
-    s_forms = extractor.tags.frame.where(F.col("word").endswith("s")).select(
+    )
+    kept = placed.where(F.col("is_stop").isNull()).withColumn("word_no", F.row_number().over(order))
+
+    s_forms = tags.frame.where(F.col("word").endswith("s")).select(
         without_last_letter(F.col("word")).alias("word"), F.col("pos_tag").alias("with_s")
     )
-    clued = join_lookup(numbered, extractor.tags.narrowed(s_forms), ["word"], "left")
-    tokens = snapshot(clued.fillna({"with_s": UNKNOWN}).drop("is_stop", "position")).frame
+    clued = join_lookup(kept, tags.narrowed(s_forms), ["word"], "left").fillna({"with_s": UNKNOWN})
+    return clued.select(key, "word_no", "word", "pos_tag", *CLUES)
 
-    known, unknown = tokens.dropna(subset="pos_tag"), tokens.where(F.col("pos_tag").isNull())
-    # One row for each combination of classes, so windows over it are small at any corpus size.
-    sightings = snapshot(known.groupBy("pos_tag", *CLUES).count()).frame
-    new_words = unknown.select("word", "pos_tag").distinct()
-    spelled = classes_by_spelling(new_words, labelled_words(extractor.lexicon.frame))
-    unknown = join_lookup(unknown, snapshot(spelled.select("word", "odds")), ["word"])
-    for clue in CLUES:
-        unknown = join_lookup(unknown, _lifts(sightings, clue), [clue], "left")
+
+def _likeliest_class() -> Column:
+    """The class with the best ``odds`` once each clue's effect is applied."""
 
     def likelihood(entry: Column) -> Column:
         score = entry["value"]
@@ -129,8 +121,31 @@ def tag_in_context(texts: DataFrame, key: str, extractor: KeywordExtractor) -> D
             score *= F.coalesce(lift, effect["otherwise"], F.lit(1.0))
         return F.struct(score.alias("score"), entry["key"].alias("tag"))
 
-    best = F.array_max(F.transform(F.map_entries("odds"), likelihood))["tag"]
+    best = F.array_max(F.transform(F.map_entries("odds"), likelihood))
+    return F.coalesce(best["tag"], F.lit(DEFAULT_TAG))
+
+
+def tag_in_context(texts: DataFrame, key: str, extractor: KeywordExtractor) -> DataFrame:
+    """``(key, word_no, word, pos_tag, guessed)`` for every word that isn't a stop word.
+
+    A word that the lexicon tags keeps that tag. Any other gets the class that is likeliest, by
+    naive Bayes, given its endings and its clues. Stop words count as neighbours.
+    """
+    words = snapshot(_words_with_clues(texts, key, extractor)).frame
+    known, unknown = words.dropna(subset="pos_tag"), words.where(F.col("pos_tag").isNull())
+    # One row for each combination of classes, so windows over it are small at any corpus size.
+    sightings = snapshot(known.groupBy("pos_tag", *CLUES).count()).frame
+    new_words = unknown.select("word", "pos_tag").distinct()
+    spelled = classes_by_spelling(new_words, labelled_words(extractor.lexicon.frame))
+    odds, *effects = concurrently(
+        texts.sparkSession,
+        lambda: snapshot(spelled.select("word", "odds")),
+        *(partial(_lifts, sightings, clue) for clue in CLUES),
+    )
+    for column, evidence in zip(("word", *CLUES), (odds, *effects)):
+        unknown = join_lookup(unknown, evidence, [column], "left")
+
     place = [key, "word_no", "word"]
     return known.select(*place, "pos_tag", F.lit(False).alias("guessed")).union(
-        unknown.select(*place, F.coalesce(best, F.lit(DEFAULT_TAG)), F.lit(True))
+        unknown.select(*place, _likeliest_class(), F.lit(True))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.operators.layout import with_group_size
+from topicloom.operators.layout import spread, with_group_size
 from topicloom.operators.posts import (
     accepted,
     greatest_texts,
@@ -23,6 +23,11 @@ from topicloom.workspace import concurrently, new_folder, save, scratch_scope, s
 ARCHIVE_SCHEMA = "post_id long, landed_at timestamp_ntz, text string, outcome string"
 
 
+def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of landed lines, in enough partitions for every core to parse some."""
+    return spread(read_table(spark, data_dir, "post_lines"), "file_name", "line_offset")
+
+
 @scratch_scope()
 def convert_lines(lines: DataFrame, out_dir: str, mode: str = "error") -> DataFrame:
     """Write good lines to the table ``posts`` and bad ones to ``quarantine``; return the posts.
@@ -46,7 +51,7 @@ def convert_folder(spark: SparkSession, landing_dir: str, out_dir: str) -> DataF
 
 def convert_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Convert the table of landed lines to ``(post_id, text)``, setting bad lines aside."""
-    lines = read_table(spark, data_dir, "post_lines")
+    lines = landed_lines(spark, data_dir)
     return convert_lines(lines, out_dir or new_folder(spark, "converted"))
 
 
@@ -54,14 +59,14 @@ def quarantine_post_lines(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """List the landed lines that can't become posts, with their place and their first fault."""
-    bad = rejected(parse_posts(read_table(spark, data_dir, "post_lines")))
+    bad = rejected(parse_posts(landed_lines(spark, data_dir)))
     path = f"{out_dir or new_folder(spark, 'rejected')}/quarantine"
     return save(bad.select("file_name", "line_offset", "reason", "raw_line"), path)
 
 
 def landing_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each file's good, bad and first-seen posts, which exposes broken and replayed feeds."""
-    parsed = parse_posts(read_table(spark, data_dir, "post_lines"))
+    parsed = parse_posts(landed_lines(spark, data_dir))
     by_id = parsed.groupBy("file_name", "post_id")
     ids = snapshot(by_id.agg(F.count("*").alias("lines"), F.min("landed_at").alias("first"))).frame
     is_post = F.col("post_id").isNotNull()
@@ -104,7 +109,7 @@ def merge_landing_into_posts(
     archive = KeyedTable(spark, f"{out_dir}/archive", ARCHIVE_SCHEMA, ["post_id"])
     archived = latest_posts(read_table(spark, data_dir, "posts"))
     archive.commit(archived.withColumn("outcome", F.lit("kept")), version=0)
-    merge_lines(archive, read_table(spark, data_dir, "post_lines"))
+    merge_lines(archive, landed_lines(spark, data_dir))
     return archive.read().select("post_id", "text", "outcome")
 
 
@@ -114,7 +119,7 @@ def union_real_and_generated_posts(
 ) -> DataFrame:
     """Build one corpus of landed posts and remembered fact posts, in which no id comes twice."""
     out_dir = out_dir or new_folder(spark, "corpus")
-    lines = read_table(spark, data_dir, "post_lines")
+    lines = landed_lines(spark, data_dir)
     landed = snapshot(greatest_texts(accepted(parse_posts(lines)))).frame
     facts = read_table(spark, data_dir, "title_memo").withColumnRenamed("post_text", "text")
     generated = with_free_ids(facts, ["title"], taken=landed).frame
