@@ -90,6 +90,20 @@ def test_facts_are_landed_once_despite_a_crash(spark, data_dir, own_dir, out_dir
     assert_rows(spark.read.parquet(f"{out_dir}/memo/*"), memo.items())
 
 
+def test_two_streams_can_feed_one_landing_folder(spark, own_dir, out_dir):
+    add_rows(
+        own_dir,
+        service_requests=[(1, at(0), "GET", "/addtopic", "topic=&topic=cats", None)],
+        wiki_pages=[(1, "Cats", at(0), "purr"), (2, "Catsup", at(0), "#REDIRECT [[Nowhere]]")],
+        word_lexicon=[],
+        title_memo=[],
+    )
+    for _ in range(2):
+        knowledge.knowledge_post_stream(spark, own_dir, landing_dir=out_dir)
+    landed = [json.loads(line)["text"] for lines in lines_in(out_dir) for line in lines]
+    assert landed == ["Cats purr"] * 2
+
+
 def test_a_redelivery_counts_once_but_can_bring_an_earlier_day(spark, own_dir):
     add_rows(own_dir, posts=[(1, None, None, at(50), "a b")])
     add_rows(own_dir, posts=[])

@@ -54,10 +54,10 @@ def canopy_seeded_clusters(
 def assign_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each embedding the label whose mean embedding is nearest by cosine distance."""
     vectors = embedding_vectors(read_table(spark, data_dir, "embeddings"))
-    examples = vectors.where(has_vector() & F.col("label").isNotNull()).select(
+    examples = vectors.dropna(subset="label").select(
         F.col("label").cast("long").alias("cluster_id"),
         "term_ids",
-        F.col("embedding").cast("array<double>").alias("weights"),
+        F.when(has_vector(), F.col("embedding").cast("array<double>")).alias("weights"),
     )
     centers = Centers(snapshot(kmeans.cluster_sums(examples)))
     label = F.col("cluster_id").cast("int").alias("nearest_label")

@@ -113,7 +113,6 @@ def merge_landing_into_posts(
     return archive.read().select("post_id", "text", "outcome")
 
 
-@scratch_scope()
 def union_real_and_generated_posts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

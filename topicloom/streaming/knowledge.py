@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.functions.titles import negative_id
 from topicloom.operators.keywords import KeywordExtractor
 from topicloom.operators.knowledge import PostGenerator, submitted_texts, titles_by_topic
-from topicloom.sources import landing
+from topicloom.sources import files, landing
 from topicloom.sources.tables import SCHEMAS, read_table, stream_table
 from topicloom.sources.versioned import AppendTable, KeyedTable
 from topicloom.streaming.runner import Pace, run
@@ -22,7 +24,7 @@ class FactFeeder:
 
     ``memo`` holds every text ever generated, ``posts`` those that were landed, and ``hits`` how
     often each title was found. Version 0 of the memo is what earlier runs remembered, so a batch
-    commits under its number plus one.
+    commits under its number plus one. The encyclopedia is indexed once, when the stream starts.
     """
 
     def __init__(
@@ -35,6 +37,8 @@ class FactFeeder:
     ):
         self.landing_dir = landing_dir
         self.posts_per_file = posts_per_file
+        # Every stream numbers its batches from 0, and several may feed one landing folder.
+        self.sender = sha256(files.qualified(spark, out_dir).encode()).hexdigest()[:12]
         self.memo = AppendTable(spark, f"{out_dir}/memo", SCHEMAS["title_memo"])
         self.posts = AppendTable(
             spark,
@@ -68,7 +72,8 @@ class FactFeeder:
         posts = self.posts.commit(texts.withColumn("post_id", negative_id(F.col("title"))), version)
 
         lines = landing.as_lines(posts.withColumnRenamed("post_text", "text"))
-        landing.deliver(lines, self.landing_dir, f"facts-{version:010d}", self.posts_per_file)
+        delivery = f"facts-{self.sender}-{version:010d}"
+        landing.deliver(lines, self.landing_dir, delivery, self.posts_per_file)
 
 
 def knowledge_post_stream(
