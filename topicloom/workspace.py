@@ -6,7 +6,7 @@ its running tasks. Rows and bytes are counted during the write, without a second
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -18,12 +18,20 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, NumericType, StringType, StructField
+from pyspark.sql.types import (
+    ArrayType,
+    AtomicType,
+    BinaryType,
+    NumericType,
+    StringType,
+    StructField,
+)
 
 from topicloom.sources import files
 
 BROADCAST_SETTING = "spark.topicloom.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
+LOCAL_FOLDER_VARIABLE = "TOPICLOOM_LOCAL_DIR"
 
 _scope: ContextVar[list[Sized] | None] = ContextVar("scratch_scope", default=None)
 
@@ -34,15 +42,19 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
+    """The folder that all executors can reach, as ``spark.checkpoint.dir`` names it.
+
+    Only a local session may leave that unset. It then works in the folder that the environment
+    variable TOPICLOOM_LOCAL_DIR names, or else in its warehouse.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="topicloom-"))
-    return context.getCheckpointDir()
+    folder = os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
+    return folder.rstrip("/")
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
@@ -94,7 +106,7 @@ def scratch_scope(keep: bool = False) -> Iterator[None]:
 def _content_bytes(field: StructField) -> Column | None:
     """The bytes that a value takes beyond the eight of every field."""
     kind = field.dataType
-    if isinstance(kind, StringType):
+    if isinstance(kind, (StringType, BinaryType)):
         return F.octet_length(field.name)
     if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
         return F.array_size(field.name) * 8
