@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame
 from topicloom.llm.batches import map_texts
 from topicloom.llm.html_lines import Line, page_lines
 
+# An element marked as the article but with less than this share of a page's text is a teaser.
+LEAST_MARKED_SHARE = 0.125
+
 
 @dataclass(frozen=True)
 class LineBlocks:
@@ -74,7 +77,7 @@ def _lay_out(found: list[Line], blocks: LineBlocks) -> tuple[list[Line | None],
     marked = max(
         standing
         for standing, length in enumerate(by_standing)
-        if length >= by_standing[0] * blocks.share**3
+        if length >= by_standing[0] * LEAST_MARKED_SHARE
     )
     lines: list[Line | None] = []
     lengths: list[int] = []

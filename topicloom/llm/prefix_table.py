@@ -9,14 +9,14 @@ der Merwe, "Formalizing BPE Tokenization" (2023).
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import cache, lru_cache
+from functools import cache
 from itertools import pairwise
 from math import inf
 from typing import NamedTuple
 
 import ahocorasick
 
-CACHED_PAIRS = 1 << 17
+CACHED_PAIRS = 1 << 20
 
 
 class Stage(NamedTuple):
@@ -32,21 +32,27 @@ class PrefixTableEncoder:
 
     def __init__(self, scores: Mapping[str, float]) -> None:
         self._scores = scores
+        self._stages = cache(self._find_stages)
         self._automaton = ahocorasick.Automaton()
         for piece in scores:
-            self._automaton.add_word(piece, piece)
+            # Each piece remembers which pieces it was found to be able to follow, and which not.
+            self._automaton.add_word(piece, (piece, len(piece), {}))
         self._automaton.make_automaton()
-        self._stages = cache(self._find_stages)
-        self.compatible = lru_cache(CACHED_PAIRS)(self._test_pair)
+        self._remembered = 0
 
     def cut(self, text: str) -> list[str]:
         """The pieces of a text. A character outside the vocabulary stands alone."""
-        compatible = self.compatible
         # The spare entry at index -1 stands for the empty prefix.
         last_piece: list[str | None] = [None] * (len(text) + 1)
-        for end, piece in self._automaton.iter(text):
-            if last_piece[end] is None and compatible(last_piece[end - len(piece)], piece):
-                last_piece[end] = piece
+        for end, (piece, length, follows) in self._automaton.iter(text):
+            if last_piece[end] is None:
+                before = last_piece[end - length]
+                fits = follows.get(before)
+                if fits is None:
+                    self._make_room()
+                    fits = follows[before] = self.compatible(before, piece)
+                if fits:
+                    last_piece[end] = piece
 
         backwards = []
         end = len(text) - 1
@@ -56,6 +62,12 @@ class PrefixTableEncoder:
             end -= len(piece)
         return backwards[::-1]
 
+    def _make_room(self) -> None:
+        self._remembered = (self._remembered + 1) % CACHED_PAIRS
+        if not self._remembered:
+            for _, _, follows in self._automaton.values():
+                follows.clear()
+
     def _find_stages(self, piece: str) -> list[Stage]:
         """How the merges build a piece from its characters; nothing if they never arrive at it."""
         parts, stages = list(piece), []
@@ -69,7 +81,7 @@ class PrefixTableEncoder:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return [*stages, Stage(piece, piece, -inf)]
 
-    def _test_pair(self, left: str | None, right: str) -> bool:
+    def compatible(self, left: str | None, right: str) -> bool:
         """Whether both pieces are completed before any merge across their border has its turn."""
         if left is None or not self._stages(right):
             return bool(self._stages(right))

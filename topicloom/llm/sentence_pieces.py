@@ -5,13 +5,13 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
@@ -24,8 +24,6 @@ SPACE_MARK = "▁"
 CACHED_WORDS = 1 << 18
 LONGEST_CACHED_WORD = 48
 
-# No piece reaches from a word into the spaces after it, so each word is encoded on its own.
-_SPACED_WORD = re.compile(" *[^ ]+| +")
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -69,7 +67,6 @@ def load_model(path: str | None = None) -> PieceModel:
         "byte fallback": len(byte_ids) == 256,
         "identity normalisation": not normalizer.precompiled_charsmap,
         "all spaces kept": not normalizer.remove_extra_whitespaces,
-        "spaces only before words": all(map(_SPACED_WORD.fullmatch, scores)),
         "a piece for each character in use": set("".join(scores)) <= scores.keys(),
     }
     if lacking := [need for need, met in needs.items() if not met]:
@@ -85,34 +82,60 @@ def encode(rows: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
     repeated. Null and empty texts have no ids. Other columns are carried along, nulls included,
     except that one named ``ids`` is replaced. An empty table gives an empty table.
     """
-
-    def start_task() -> Callable[[list[bytes]], list[list[np.ndarray]]]:
-        ids_of = _text_encoder(model)
-        return lambda texts: [[ids_of(_as_text(content)) for content in texts]]
-
-    return map_texts(rows, text, "ids array<int>", start_task)
-
-
-def _text_encoder(model: PieceModel) -> Callable[[str], np.ndarray]:
-    encoder = PrefixTableEncoder(model.scores)
-    packed = {piece: array("i", [number]).tobytes() for piece, number in model.ids.items()}
-
-    def fall_back(character: str) -> bytes:
-        return array("i", [model.byte_ids[value] for value in character.encode()]).tobytes()
-
-    def pack(word: str) -> bytes:
-        return b"".join([packed.get(piece) or fall_back(piece) for piece in encoder.cut(word)])
-
-    recall = lru_cache(CACHED_WORDS)(pack)
-
-    def ids_of(text: str) -> np.ndarray:
-        if text and model.leading_space:
-            text = " " + text
-        words = _SPACED_WORD.findall(text.replace(SPACE_MARK, " "))
-        parts = [recall(word) if len(word) <= LONGEST_CACHED_WORD else pack(word) for word in words]
-        return np.frombuffer(b"".join(parts), np.int32)
-
-    return ids_of
+    joined = _joined_bytes(model)
+    return map_texts(rows, text, "ids array<int>", lambda: _TextEncoder(model, joined))
+
+
+def _joined_bytes(model: PieceModel) -> np.ndarray:
+    """For each pair of bytes, whether it occurs within a piece or within a character."""
+    joined = np.zeros((256, 256), bool)
+    spelt = np.frombuffer(b"\xff".join(piece.encode() for piece in model.scores), np.uint8)
+    joined[spelt[:-1], spelt[1:]] = True
+    joined[:, 0x80:0xC0] = True
+    return joined
+
+
+class _TextEncoder:
+    """Cuts texts into words wherever no piece can reach across, and encodes each word once."""
+
+    def __init__(self, model: PieceModel, joined: np.ndarray) -> None:
+        self._model, self._joined = model, joined
+        self._cut = PrefixTableEncoder(model.scores).cut
+        self._packed = {piece: array("i", [at]).tobytes() for piece, at in model.ids.items()}
+        self._recall = lru_cache(CACHED_WORDS)(self._pack)
+
+    def __call__(self, texts: list[bytes]) -> list[list[np.ndarray]]:
+        normal = [self._normalize(content) for content in texts]
+        text_bounds = np.cumsum([0, *map(len, normal)])
+        content = np.frombuffer(b"".join(normal), np.uint8)
+        is_bound = np.ones(len(content) + 1, bool)
+        is_bound[1:-1] = ~self._joined[content[:-1], content[1:]]
+        is_bound[text_bounds] = True
+        bounds = np.flatnonzero(is_bound)
+
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(content)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+        words = words.dictionary_encode()
+        distinct = [
+            self._recall(word) if len(word) <= LONGEST_CACHED_WORD else self._pack(word)
+            for word in words.dictionary.to_numpy(zero_copy_only=False)
+        ]
+        by_word = pa.array(distinct, pa.large_binary()).take(words.indices)
+        by_text = pa.LargeListArray.from_arrays(np.searchsorted(bounds, text_bounds), by_word)
+        packed = pc.binary_join(by_text, pa.scalar(b"", pa.large_binary()))
+        return [[np.frombuffer(ids, np.int32) for ids in packed.to_pylist()]]
+
+    def _normalize(self, content: bytes) -> bytes:
+        lead = " " if content and self._model.leading_space else ""
+        return (lead + _as_text(content).replace(SPACE_MARK, " ")).encode()
+
+    def _pack(self, word: bytes) -> bytes:
+        """The ids of a word as 32-bit numbers."""
+        known = self._packed.get
+        return b"".join([known(it) or self._fall_back(it) for it in self._cut(word.decode())])
+
+    def _fall_back(self, character: str) -> bytes:
+        return array("i", [self._model.byte_ids[value] for value in character.encode()]).tobytes()
 
 
 def decode(rows: DataFrame, model: PieceModel, ids: str = "ids", text: str = "text") -> DataFrame:
