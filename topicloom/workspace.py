@@ -86,20 +86,35 @@ class Sized:
             files.remove(self.frame.sparkSession, self.scratch)
 
 
+@dataclass(frozen=True)
+class Scope:
+    """The scratch tables made in a block, and those of the block around it."""
+
+    made: list[Sized]
+    outer: list[Sized] | None
+
+    def keep(self, stored: Sized) -> Sized:
+        """Let a table outlast this block, and go with the block around it if there is one."""
+        self.made[:] = [other for other in self.made if other is not stored]
+        if self.outer is not None:
+            self.outer.append(stored)
+        return stored
+
+
 @contextmanager
-def scratch_scope(keep: bool = False) -> Iterator[None]:
+def scratch_scope(keep: bool = False) -> Iterator[Scope]:
     """Discard, at the end of a block, the scratch folders that were made in it.
 
-    Nothing made in the block may be read after it. Inside such a block, one with ``keep`` shields
-    what is meant to last longer.
+    Nothing made in the block may be read after it, unless it was passed to ``Scope.keep``. Inside
+    such a block, one with ``keep`` shields what is meant to outlast them all.
     """
-    made: list[Sized] = []
-    outer = _scope.set(None if keep else made)
+    scope = Scope([], _scope.get())
+    outer = _scope.set(None if keep else scope.made)
     try:
-        yield
+        yield scope
     finally:
         _scope.reset(outer)
-        for stored in made:
+        for stored in scope.made:
             stored.discard()
 
 
