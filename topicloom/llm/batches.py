@@ -62,3 +62,11 @@ def map_texts(
 def named(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
     return F.col("`{}`".format(name.replace("`", "``")))
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that clashes with none of the caller's."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name

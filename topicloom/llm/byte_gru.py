@@ -176,7 +176,7 @@ def train(texts: Sequence[bytes], labels: np.ndarray, training: Training) -> Wei
         # About half the windows are cut short, as short texts and the ends of all texts are.
         widths = np.minimum(random.integers(4, 2 * WINDOW, size=len(chosen)), WINDOW)
         starts = random.integers(np.maximum(lengths[chosen] - widths, 0) + 1)
-        excerpts = [texts[at][start:stop] for at, start, stop in zip(chosen, starts, starts + widths)]
+        excerpts = [texts[row][at : at + width] for row, at, width in zip(chosen, starts, widths)]
         slopes = gradients(weights, cut_windows(excerpts)[0], labels[chosen])
 
         rate = training.learning_rate * min(1, 2 * (1 - (step - 1) / training.steps))

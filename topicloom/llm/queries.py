@@ -6,9 +6,97 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.llm import sentence_pieces
+from topicloom.llm.batches import utf8
+from topicloom.llm.embedding_dedup import near_duplicate_vectors
 from topicloom.llm.html_extraction import extract_main_text
 from topicloom.llm.language_id import fit_languages, identify_languages
+from topicloom.llm.license_templates import BASE_PHRASES, TEMPLATES
+from topicloom.llm.licenses import scan_licenses
+from topicloom.llm.mixing import cycling_weights, plan_mix
+from topicloom.llm.near_dedup import near_duplicate_groups
+from topicloom.llm.sharding import Sharding, assign_shards
+from topicloom.llm.substring_dedup import remove_repeated_passages
 from topicloom.llm.tables import read_corpus, read_documents
+from topicloom.workspace import snapshot
+
+# What a record takes in a shard beyond its text.
+RECORD_OVERHEAD_BYTES = 16
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of vectors linked by a cosine of 0.95 or more, whatever their labels."""
+    return near_duplicate_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents linked by a similarity of 0.75 or more on five-word shingles."""
+    return near_duplicate_groups(read_documents(spark, data_dir)).drop("n_rows")
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text without the passages of 50 words or more that an earlier document holds."""
+    docs = remove_repeated_passages(read_documents(spark, data_dir).select("doc_id", "text"))
+    lengths = F.transform("removed", lambda span: span["stop"] - span["start"])
+    return docs.select(
+        "doc_id",
+        "text",
+        F.size("removed").cast("long").alias("n_removed"),
+        _total(lengths).alias("removed_bytes"),
+        "removed",
+    )
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document mentions, and where it names the four most common ones."""
+    base_numbers = [TEMPLATES.index(template) for template in BASE_PHRASES]
+    base = F.filter("matches", lambda match: match["template"].isin(base_numbers))
+    return scan_licenses(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        _total(base["places"]).alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["last_word"]).alias("last_word"),
+        F.array_join(F.sort_array(base["label"]), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def document_shards(
+    spark: SparkSession, data_dir: str, sharding: Sharding = Sharding(shards=40)
+) -> DataFrame:
+    """Put all documents into shards of nearly equal bytes, keeping equal texts together."""
+    docs = read_documents(spark, data_dir).select(
+        "doc_id",
+        (F.length(utf8("text")).cast("long") + RECORD_OVERHEAD_BYTES).alias("size"),
+        F.crc32(utf8("text")).alias("text_crc32"),
+        F.unhex(F.sha2(utf8("text"), 256)).alias("digest"),
+    )
+    docs = snapshot(docs).frame
+    firsts = docs.groupBy("digest").agg(F.min("doc_id").alias("other_id"), F.count("*").alias("n"))
+    links = docs.join(firsts.where(F.col("n") > 1), "digest")
+    placed = assign_shards(docs, links, sharding)
+    return docs.join(placed.drop("size"), "doc_id", "left").select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix with source weights 1, 2, 3, 1 and so on takes from each document."""
+    docs = read_documents(spark, data_dir)
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    plan = plan_mix(docs, cycling_weights(docs))
+    return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
