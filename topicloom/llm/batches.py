@@ -55,8 +55,10 @@ def map_texts(
                 computed = map(pa.array, compute(texts.to_pylist()), types)
                 yield pa.record_batch([*kept, *computed], names)
 
-    inputs = rows.select(*map(named, carried.names), utf8(text).alias(text))
-    return inputs.mapInArrow(run, StructType([*carried, *added]))
+    # The inputs go by number, since ``mapInArrow`` trips over a name with a dot.
+    inputs = [*map(named, carried.names), utf8(text)]
+    numbered = rows.select(*(column.alias(f"input_{at}") for at, column in enumerate(inputs)))
+    return numbered.mapInArrow(run, StructType([*carried, *added]))
 
 
 def named(name: str) -> Column:
