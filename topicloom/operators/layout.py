@@ -60,6 +60,15 @@ def _hot_keys(rows: DataFrame, on: list[str], tasks: int) -> DataFrame:
     return counts.frame.select("_key", salts.alias("_salts")).where(F.col("_salts") > 1)
 
 
+def join_skewed(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A shuffled join whose hot keys in ``rows`` adaptive execution splits over many tasks.
+
+    Spark does so only if both sides come straight from a shuffle, which a side that was just
+    grouped by the key would be spared. Recomputing the key hides that it is already in place.
+    """
+    return rows.join(other.withColumn(key, F.least(key, key)), key, how)
+
+
 def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:
     """Add the number of rows that share each row's key, without sending a group to one task."""
     shared = rows.groupBy(key).agg(F.count("*").alias(name)).where(F.col(name) > 1)
