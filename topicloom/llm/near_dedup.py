@@ -171,8 +171,9 @@ def _screen_outsiders(members: DataFrame, sets: DataFrame, settings: NearDedup)
     rows = rows.join(sets.drop("digest"), "id")
     main_block = F.col("other_blocks") + F.pmod(F.xxhash64("id"), "main_blocks")
     other_block = F.pmod(F.xxhash64("id"), "other_blocks")
-    block = F.when(F.col("component") == F.col("main"), main_block).otherwise(other_block)
-    tiles = by_tile(rows, ["bucket"], block, F.col("other_blocks"))
+    in_main = F.col("component") == F.col("main")
+    partners = F.col("other_blocks") + F.when(in_main, 0).otherwise(F.col("main_blocks"))
+    tiles = by_tile(rows, ["bucket"], F.when(in_main, main_block).otherwise(other_block), partners)
     return tiles.applyInArrow(lambda tile: _screen_tile(tile, settings), _CANDIDATES)
 
 
