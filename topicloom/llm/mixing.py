@@ -107,8 +107,9 @@ def _draw(units: DataFrame) -> DataFrame:
     merged = BLOCK_DOCS // cube.LANDING_UNITS
     decided = []
     while True:
-        flown = units.groupBy("stratum", "block").applyInArrow(_decide_block, units.schema)
-        flown = snapshot(flown, open=F.count_if(is_open))
+        # Rows that were just joined by source would otherwise stay in that source's one task.
+        blocks = units.repartition("stratum", "block").groupBy("stratum", "block")
+        flown = snapshot(blocks.applyInArrow(_decide_block, units.schema), open=F.count_if(is_open))
         decided.append(flown.frame.where(~is_open))
         if not flown.totals["open"]:
             return reduce(DataFrame.unionByName, decided)

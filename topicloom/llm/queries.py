@@ -17,6 +17,7 @@ from topicloom.llm.near_dedup import near_duplicate_groups
 from topicloom.llm.sharding import Sharding, assign_shards
 from topicloom.llm.substring_dedup import remove_repeated_passages
 from topicloom.llm.tables import read_corpus, read_documents
+from topicloom.operators.layout import join_skewed
 from topicloom.workspace import snapshot
 
 # What a record takes in a shard beyond its text.
@@ -78,7 +79,7 @@ def document_shards(
     )
     docs = snapshot(docs).frame
     firsts = docs.groupBy("digest").agg(F.min("doc_id").alias("other_id"), F.count("*").alias("n"))
-    links = docs.join(firsts.where(F.col("n") > 1), "digest")
+    links = join_skewed(docs, firsts.where(F.col("n") > 1), "digest")
     placed = assign_shards(docs, links, sharding)
     return docs.join(placed.drop("size"), "doc_id", "left").select(
         "doc_id",

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.llm.ordering import long_array, range_of, with_total_before
+from topicloom.operators.layout import join_skewed
 from topicloom.workspace import Sized, measure, scratch_scope, snapshot
 
 # Unlinked documents are placed in waves: first those above these shares of a shard, then the rest.
@@ -51,7 +52,8 @@ def assign_shards(docs: DataFrame, links: DataFrame, sharding: Sharding) -> Data
         mean = (nodes.totals["total"] or 0) / sharding.shards
         capacity = int(mean * (1 + sharding.slack))
 
-        linked = snapshot(nodes.frame.join(edges, "doc_id", "left_semi"), total=F.sum("size"))
+        linked = nodes.frame.join(edges.select("doc_id").distinct(), "doc_id")
+        linked = snapshot(linked, total=F.sum("size"))
         placed = _propagate(_pour(linked, np.zeros(sharding.shards)), edges, capacity, sharding)
         placed = snapshot(_within_capacity(placed, linked.rows, capacity)).frame
         placed = _fill_up(placed, nodes.frame.join(placed, "doc_id", "left_anti"), mean, sharding)
@@ -62,8 +64,9 @@ def assign_shards(docs: DataFrame, links: DataFrame, sharding: Sharding) -> Data
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
-    edges = links.select("doc_id", "other_id").where(F.col("doc_id") != F.col("other_id"))
-    return edges.union(edges.select("other_id", "doc_id")).distinct()
+    back = F.struct(F.col("other_id").alias("doc_id"), F.col("doc_id").alias("other_id"))
+    real = links.where(F.col("doc_id") != F.col("other_id"))
+    return real.select(F.inline(F.array(F.struct("doc_id", "other_id"), back))).distinct()
 
 
 def _loads(placed: DataFrame, shards: int) -> np.ndarray:
@@ -125,7 +128,7 @@ def _with_wishes(placed: DataFrame, edges: DataFrame, number: int) -> DataFrame:
     restless = wishes.where(F.col("gain") > 0).select(
         F.col("doc_id").alias("other_id"), F.col("shard").alias("target")
     )
-    waiting = edges.where(draw("other_id") > draw("doc_id")).join(restless, "other_id")
+    waiting = join_skewed(edges.where(draw("other_id") > draw("doc_id")), restless, "other_id")
     waiting = waiting.groupBy("doc_id").agg(F.collect_set("target").alias("unsettled"))
     waits = F.coalesce(F.array_contains("unsettled", F.col("target")), F.lit(False))
     target = F.when(~waits, F.col("target")).alias("target")

@@ -23,7 +23,7 @@ from xxhash import xxh3_64_intdigest
 
 from topicloom.llm.batches import map_texts, unused_name, utf8
 from topicloom.llm.gear_chunks import chunk_bounds
-from topicloom.operators.layout import join_lookup
+from topicloom.operators.layout import join_lookup, join_skewed
 from topicloom.workspace import scratch_scope, snapshot
 
 # Longer runs without white space are cut between characters, as scripts without spaces need.
@@ -96,7 +96,7 @@ def _shared_chunks(texts: DataFrame, settings: SubstringDedup) -> DataFrame:
         "digest",
     )
     repeated = chunks.groupBy("digest").count().where(F.col("count") > 1)
-    shared = snapshot(chunks.join(repeated, "digest", "left_semi").distinct())
+    shared = snapshot(join_skewed(chunks, repeated, "digest", "left_semi"))
     stored.discard()
     return shared.frame
 
@@ -104,7 +104,7 @@ def _shared_chunks(texts: DataFrame, settings: SubstringDedup) -> DataFrame:
 def _run_ends(chunks: DataFrame) -> DataFrame:
     """Where each run of repeats ``opens`` or closes, and the same place in its ``origin``."""
     first = F.min(F.struct("id", "version", "start", "stop")).alias("origin")
-    repeats = chunks.join(chunks.groupBy("digest").agg(first), "digest")
+    repeats = join_skewed(chunks.distinct(), chunks.groupBy("digest").agg(first), "digest")
     repeats = repeats.where(F.col("id") > F.col("origin.id"))
     in_text = Window.partitionBy("id", "version").orderBy("start")
     beside = {"by_start": F.lag("stop").over(in_text), "by_stop": F.lead("start").over(in_text)}
