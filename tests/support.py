@@ -22,8 +22,8 @@ def at(hours):
     return datetime(2024, 3, 4) + timedelta(hours=hours)
 
 
-def add_rows(folder, **tables):
-    """Add one file of rows to each named table."""
+def add_rows(folder, days_old=0, **tables):
+    """Add one file of rows to each named table, dated so many days back."""
     for name, rows in tables.items():
         schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
         table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
@@ -32,7 +32,8 @@ def add_rows(folder, **tables):
         number = len(list(path.iterdir()))
         pq.write_table(table, path / f"part-{number}.parquet")
         # Streams take files in the order of their times, so those must differ.
-        os.utime(path / f"part-{number}.parquet", (time.time(), time.time() + number))
+        modified = time.time() + number - days_old * 86_400
+        os.utime(path / f"part-{number}.parquet", (modified, modified))
 
 
 def as_posts(texts):
@@ -118,6 +119,15 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_shuffled(spark, job_group):
+    """The rows that the jobs of a group wrote to shuffles."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(it).shuffleWriteRecords() for it in stages)
+
+
 def name_of(value):
     """A short test id: a function's name, and nothing for the SQL beside it."""
     return getattr(value, "__name__", "")

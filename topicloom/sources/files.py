@@ -1,15 +1,28 @@
-"""Markers, manifests and renames on any file system that Hadoop can reach."""
+"""Markers, manifests, renames and streams on any file system that Hadoop can reach."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 # Writer option that leaves a ``_SUCCESS`` file, which some clusters turn off by default.
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
+def stream_reader(
+    spark: SparkSession, schema: str, files_per_batch: int | None = None
+) -> DataStreamReader:
+    """A reader that takes every file once, however old it is when it arrives.
+
+    By default Spark skips a file that is a week older than the newest, as a backfill's files are.
+    The price of taking them is that the stream never forgets the name of a file.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", "365000d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

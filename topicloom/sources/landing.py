@@ -29,9 +29,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of ``read_lines`` as a stream that reads each file once, when it arrives."""
-    reader = spark.readStream.schema("raw_line string").options(**_OPTIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = files.stream_reader(spark, "raw_line string", files_per_batch).options(**_OPTIONS)
     return _with_origin(reader.text(folder))
 
 

@@ -23,6 +23,7 @@ SCHEMAS = {
         "fetch_id long, fetched_at timestamp_ntz, api_action string, asked string, reply string"
     ),
     "title_memo": "title string, post_text string",
+    "post_themes": "post_id long, labelled_at timestamp_ntz, theme string",
     "word_lexicon": "word string, pos_tag string, is_stop boolean",
     "model_terms": "generation long, term string, term_id long",
     "model_freqs": "generation long, term_id long, doc_count long",
@@ -45,9 +46,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read one of the input tables as a stream of its files."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = files.stream_reader(spark, SCHEMAS[name], files_per_batch)
     path = f"{data_dir}/{name}.parquet"
     # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}" if files.is_file(spark, path) else path)
