@@ -107,6 +107,18 @@ def test_conversion_does_not_shuffle(spark, data_dir):
     assert "Exchange" not in plan_of(posts)
 
 
+def test_neither_depth_nor_a_long_key_makes_a_line_malformed(spark):
+    def deep(depth, innermost):
+        return '"a": ' + '[{"b": ' * depth + innermost + "}]" * depth
+
+    # Made up for the test: each of the first three has a fault within the extreme part.
+    extras = [deep(600, "NaN"), deep(600, "[1,]"), f'"\\x{"k" * 51_000}": 1']
+    extras += [deep(550, '"]"'), deep(30_000, "9" * 5000), f'"{"k" * 51_000}" : 1']
+    lines = [(f'{{"id": 7, {extra}, "text": "kept"}}',) for extra in extras]
+    parsed = parse_posts(spark.createDataFrame(lines, "raw_line string")).drop("raw_line")
+    assert rows_of(parsed) == [("malformed", None, None)] * 3 + [(None, 7, "kept")] * 3
+
+
 def test_folder_is_converted_and_bad_lines_are_kept(spark, tmp_path, out_dir):
     (tmp_path / "in" / "later").mkdir(parents=True)
     (tmp_path / "in" / "a.json").write_bytes(line(1, "é😀").encode() + b"\r\nnope\xff\n\n")

@@ -8,13 +8,22 @@ text: a string is its decoded content behind that mark, and any other value is i
 
 from __future__ import annotations
 
+import json
+import re
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from topicloom.functions.arrays import let
 
 _MARK = "s"
 _STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+# A string with any colon after it, a bracket, or what lies between those.
+_PIECE = re.compile(r'"[^"\\]*(?:\\.?[^"\\]*)*"?(?:\s*:)?|[\[\]{}]|[^"\[\]{}]+', re.DOTALL)
+_SAFE_DEPTH = 400
+_SAFE_KEY_LENGTH = 10_000
 
 _UNLIMITED = str(2**31 - 1)
 _OPTIONS = {
@@ -29,6 +38,52 @@ _OPTIONS = {
 def document(text: Column) -> Column:
     """The value of a text that is exactly one JSON value; null for any other text.
 
+    No option lifts the limits of Spark's parser on depth and on the length of keys. So a long text
+    that it rejects gets a second reading, once the standard library has checked and emptied its
+    deepest values and longest keys. Only such texts go to Python. ``text`` should be a column.
+    """
+
+    @F.pandas_udf(StringType())
+    def within_limits(texts: pd.Series) -> pd.Series:
+        return texts.map(_within_limits, na_action="ignore")
+
+    doubtful = F.when((F.octet_length(text) > _SAFE_DEPTH) & _read(text).isNull(), text)
+    return let(F.coalesce(within_limits(doubtful), text), _read)
+
+
+def _within_limits(text: str) -> str | None:
+    """The text with those parts emptied; None if one of them is invalid."""
+    kept: list[str] = []
+    opened: list[int] = []
+    for piece in _PIECE.findall(text):
+        kept.append(piece)
+        if piece in ("[", "{"):
+            opened.append(len(kept) - 1)
+        elif piece in ("]", "}") and opened:
+            start = opened.pop()
+            if opened and len(opened) % _SAFE_DEPTH == 0:
+                if not _is_json("".join(kept[start:])):
+                    return None
+                kept[start:] = ["[]"]
+        elif len(piece) > _SAFE_KEY_LENGTH and piece.startswith('"') and piece.endswith(":"):
+            if not _is_json(piece[:-1]):
+                return None
+            kept[-1] = '"":'
+    return "".join(kept)
+
+
+def _is_json(text: str) -> bool:
+    try:
+        # Integers stay text, since they may be of any length, and ``int`` refuses NaN and Infinity.
+        json.loads(text, parse_int=str, parse_constant=int)
+    except ValueError:
+        return False
+    return True
+
+
+def _read(text: Column) -> Column:
+    """As ``document``, within the limits of Spark's parser.
+
     The text is parsed as the first element of an array whose second is the text's own hash.
     The parser finds that hash in second place only if the text is whole and nothing trails it.
     """
