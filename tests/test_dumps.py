@@ -115,6 +115,15 @@ def test_files_stay_within_their_size_unless_one_article_is_larger(spark, tmp_pa
         assert len(content) <= 200 * 1024 or content.count(b"<doc ") == 1
 
 
+def test_a_large_file_size_is_honoured(spark, tmp_path):
+    articles = spark.range(140, numPartitions=1).selectExpr(
+        "id AS page_id", "'T' AS title", "'u' AS url", "repeat('x', 1000000) AS body"
+    )
+    write_articles(articles, str(tmp_path / "docs"), ArticleFiles(2**40))
+    [written] = tmp_path.rglob("part-*")
+    assert written.stat().st_size > 140_000_000
+
+
 def test_tiny_files_are_refused():
     with pytest.raises(ValueError):
         ArticleFiles(max_bytes=200 * 1024 - 1)

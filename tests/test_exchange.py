@@ -26,7 +26,9 @@ def test_awkward_texts_come_back_unchanged(spark, own_dir):
     texts = ["", "tab\tand\r\nbreak\0", "😀", "long " * 50_000]
     add_rows(own_dir, posts=as_posts([*texts, None]))
     expected = [(str(number), text) for number, text in enumerate(texts, start=1)]
-    assert_rows(exchange.exchange_post_sequence_files(spark, own_dir), expected)
+    records = exchange.exchange_post_sequence_files(spark, own_dir)
+    assert_rows(records, expected)
+    assert "PythonRDD" not in records._jdf.queryExecution().toRdd().toDebugString()
 
 
 def test_vocabulary_files_have_the_widths_that_other_tools_expect(spark, own_dir, out_dir):

@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from topicloom.functions.patterns import substitute
 
 MIN_FILE_BYTES = 200 * 1024
-# A file is put together in a task's memory, so a higher limit gives files of this size.
-MAX_FILE_BYTES = 128 * 1024 * 1024
 FILES_PER_FOLDER = 100
 
 # What must be escaped in the value of an XML attribute.
@@ -54,36 +52,27 @@ def doc_element() -> Column:
     return F.format_string(layout, "page_id", url, title, "title", body)
 
 
-def _fill_files(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[list[bytes]]:
-    docs: list[bytes] = []
-    room = max_bytes
-    for batch in batches:
-        for doc in batch.column(0).to_pylist():
-            if docs and len(doc) >= room:
-                yield docs
-                docs, room = [], max_bytes
-            docs.append(doc)
-            room -= len(doc) + 1
-    if docs:
-        yield docs
-
-
 def write_articles(articles: DataFrame, folder: str, layout: ArticleFiles = ArticleFiles()) -> None:
     """Write ``(page_id, title, url, body)`` rows whole into files of bounded size.
 
-    Each task fills its own files, so nothing is shuffled. An article that exceeds the bound gets
-    a file to itself.
+    Each task fills its own files, so nothing is shuffled. Only the sizes of the articles go to
+    Python, to be given a file number. An article that exceeds the bound gets a file to itself.
     """
-    max_bytes = min(layout.max_bytes, MAX_FILE_BYTES)
 
-    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, docs in enumerate(_fill_files(batches, max_bytes)):
-            content = pa.array([b"\n".join(docs)], pa.string())
-            yield pa.record_batch({"shelf": [number // FILES_PER_FOLDER], "content": content})
-
-    bundles = articles.select(doc_element().cast("binary").alias("doc")).mapInArrow(
-        bundle, "shelf long, content string"
-    )
-    group = F.concat_ws("-", F.spark_partition_id(), "shelf").alias("group")
-    writer = bundles.select(group, "content").write.partitionBy("group")
-    writer.option("maxRecordsPerFile", 1).text(folder, "bzip2" if layout.compress else "none")
+    @F.arrow_udf("long")
+    def file_numbers(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        number, room = -1, 0
+        for sizes in batches:
+            numbers = []
+            for size in sizes.to_pylist():
+                if size > room:
+                    number, room = number + 1, layout.max_bytes
+                room -= size
+                numbers.append(number)
+            yield pa.array(numbers, pa.int64())
+
+    number = file_numbers.asNondeterministic()(F.octet_length("doc") + 1)
+    docs = articles.select(doc_element().alias("doc")).withColumn("file", number)
+    group = F.concat_ws("-", F.spark_partition_id(), F.floor(F.col("file") / FILES_PER_FOLDER))
+    writer = docs.withColumn("group", group).write.partitionBy("group", "file")
+    writer.text(folder, "bzip2" if layout.compress else "none")

@@ -13,6 +13,15 @@ RECORD_TYPES = {
 }
 
 
+def _pair_encoder(jvm, kinds: list[tuple[str, str]]):
+    encoders = jvm.org.apache.spark.sql.Encoders
+    return encoders.tuple(*(getattr(encoders, name)() for name, _ in kinds))
+
+
+def _record_classes(jvm, kinds: list[tuple[str, str]]) -> list:
+    return [getattr(jvm.org.apache.hadoop.io, name)._java_lang_class for _, name in kinds]
+
+
 def write_records(records: DataFrame, folder: str) -> None:
     """Write two columns without nulls as the keys and values of sequence files in a new folder.
 
@@ -21,9 +30,7 @@ def write_records(records: DataFrame, folder: str) -> None:
     """
     jvm = records.sparkSession._jvm
     kinds = [RECORD_TYPES[kind] for _, kind in records.dtypes]
-    encoders = jvm.org.apache.spark.sql.Encoders
-    pair_encoder = encoders.tuple(*(getattr(encoders, name)() for name, _ in kinds))
-    pairs = getattr(records._jdf, "as")(pair_encoder).rdd()
+    pairs = getattr(records._jdf, "as")(_pair_encoder(jvm, kinds)).rdd()
 
     bridge = jvm.org.apache.spark.api.python
     converter = bridge.JavaToWritableConverter()
@@ -31,15 +38,19 @@ def write_records(records: DataFrame, folder: str) -> None:
     hadoop = jvm.org.apache.hadoop
     jvm.org.apache.spark.api.java.JavaPairRDD.fromJavaRDD(writables).saveAsNewAPIHadoopFile(
         folder,
-        *(getattr(hadoop.io, name)._java_lang_class for _, name in kinds),
+        *_record_classes(jvm, kinds),
         hadoop.mapreduce.lib.output.SequenceFileOutputFormat._java_lang_class,
     )
 
 
 def read_records(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Read sequence files as a table whose two columns are the keys and the values."""
-    columns = StructType.fromDDL(schema)
-    classes = (RECORD_TYPES[field.dataType.simpleString()][1] for field in columns)
-    key_class, value_class = (f"org.apache.hadoop.io.{name}" for name in classes)
-    pairs = spark.sparkContext.sequenceFile(folder, key_class, value_class)
-    return spark.createDataFrame(pairs, columns)
+    """Read sequence files as a table of their keys and values. The rows stay in the JVM."""
+    jvm, columns = spark._jvm, StructType.fromDDL(schema)
+    kinds = [RECORD_TYPES[field.dataType.simpleString()] for field in columns]
+    writables = spark._jsc.sequenceFile(folder, *_record_classes(jvm, kinds)).rdd()
+
+    bridge = jvm.org.apache.spark.api.python
+    converter = bridge.WritableToJavaConverter(None)
+    pairs = bridge.PythonHadoopUtil.convertRDD(writables, converter, converter)
+    records = spark._jsparkSession.createDataset(pairs, _pair_encoder(jvm, kinds))
+    return DataFrame(records.toDF(), spark).toDF(*columns.names)
