@@ -9,7 +9,16 @@ from collections import Counter
 from html.entities import name2codepoint
 from itertools import pairwise
 
-from topicloom.functions.html_markup import DISCARDED_ELEMENTS, FORMATTING_TAGS, SELF_CLOSING_TAGS
+# The tags of each cleaning rule. They are stated again, so that a wrong list in the library shows.
+SELF_CLOSING_TAGS = "br hr nobr ref references".split()
+FORMATTING_TAGS = (
+    "a b big blockquote center cite div em font h1 h2 h3 h4 hiero i kbd nowiki p plaintext "
+    "s small span strike strong sub sup tt u var"
+).split()
+DISCARDED_ELEMENTS = (
+    "gallery timeline noinclude pre table tr td th caption form input select option textarea "
+    "ul li ol dl dt dd menu dir ref references img imagemap source"
+).split()
 
 WORD = string.ascii_letters + string.digits + "_"
 SPACE = string.whitespace
@@ -265,3 +274,8 @@ class Keywords:
             if n >= 3
         ]
         return sorted(scored, key=lambda phrase: (-phrase[2], phrase[0]))[:10]
+
+    def phrases_then_top(self, text):
+        phrases = self.phrases(text)
+        used = {word for phrase, _, _ in phrases for word in phrase.split()}
+        return (phrases + [entry for entry in self.top(text) if entry[0] not in used])[:10]

@@ -16,7 +16,7 @@ JOBS = [
     (cluster_reports.author_cluster_profile, cluster_reports_sql.AUTHOR_PROFILES),
     (cluster_reports.label_clusters_with_titles, cluster_reports_sql.CLUSTER_TITLES),
 ]
-CLUSTER_FIVE = {"id": 5, "words": [{"word": "cat", "score": 0.4}, {"score": 0.3}]}
+CLUSTER_FIVE = {"id": 5, "words": [{"word": "cat", "score": 0.4}, {"word": None, "score": 0.3}]}
 
 
 @pytest.mark.parametrize("job, sql", JOBS, ids=name_of)

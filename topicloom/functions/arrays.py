@@ -20,6 +20,28 @@ def adjacent_pairs(words: Column) -> Column:
     return F.transform(followers, lambda word, at: F.concat(F.get(words, at), F.lit(" "), word))
 
 
+def first_positions(values: Column) -> Column:
+    """For each element, the index of the first that equals it; by sorting, not by searching."""
+
+    def from_sorted(ordered: Column) -> Column:
+        def opens_run(place: Column) -> Column:
+            return ~ordered[place]["value"].eqNullSafe(F.get(ordered, place - 1)["value"])
+
+        def spread_firsts(starts: Column) -> Column:
+            def over_run(start: Column, run: Column) -> Column:
+                stop = F.coalesce(F.get(starts, run + 1), F.size(ordered))
+                return F.array_repeat(ordered[start]["at"], stop - start)
+
+            return F.flatten(F.transform(starts, over_run))
+
+        run_starts = F.filter(F.transform(ordered, lambda _, place: place), opens_run)
+        firsts = let(run_starts, spread_firsts).alias("first")
+        return F.sort_array(F.arrays_zip(ordered["at"], firsts))["first"]
+
+    placed = F.transform(values, lambda value, at: F.struct(value.alias("value"), at.alias("at")))
+    return let(F.sort_array(placed), from_sorted)
+
+
 def matches(text: Column, pattern: str) -> Column:
     """All matches of a pattern, from left to right."""
     return F.regexp_extract_all(text, F.lit(pattern), 0)

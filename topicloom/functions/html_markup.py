@@ -8,7 +8,7 @@ from html.entities import name2codepoint
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from topicloom.functions.arrays import let, matches, rewrite_matches
+from topicloom.functions.arrays import first_positions, let, matches, rewrite_matches
 from topicloom.functions.patterns import span_removal, substitute
 
 # Tags that are removed when they close themselves.
@@ -123,15 +123,20 @@ def _number_elements(text: Column, name: str, word: str) -> Column:
     def is_closed(found: Column) -> Column:
         return found.rlike(rf"(?i){closer}\z")
 
-    def replacement(found: Column, elements: Column) -> Column:
-        numbered = F.concat(F.lit(f"{word}_"), F.array_position(elements, found).cast("string"))
-        return F.when(is_closed(found), numbered).otherwise(found)
+    def placed(at: Column, replacement: Column) -> Column:
+        return F.struct(at.alias("at"), replacement.alias("text"))
 
     def number(attempts: Column) -> Column:
-        return let(
-            F.filter(attempts, is_closed),
-            lambda elements: F.transform(attempts, lambda found: replacement(found, elements)),
-        )
+        def rewrite(closed: Column) -> Column:
+            firsts = first_positions(F.transform(closed, lambda at: attempts[at]))
+            numbered = F.zip_with(
+                closed, firsts, lambda at, first: placed(at, F.concat(F.lit(f"{word}_"), first + 1))
+            )
+            rest = F.transform(F.array_except(places, closed), lambda at: placed(at, attempts[at]))
+            return F.sort_array(F.concat(numbered, rest))["text"]
+
+        places = F.transform(attempts, lambda _, at: at)
+        return let(F.filter(places, lambda at: is_closed(attempts[at])), rewrite)
 
     return rewrite_matches(text, attempt, number)
 

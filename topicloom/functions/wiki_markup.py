@@ -63,14 +63,16 @@ def _without_closed_pairs(text: str) -> str:
 def drop_nested(text: Column) -> Column:
     """Remove templates and tables at any depth, then empty the preformatted lines.
 
-    Matching brackets needs a stack, so this is the only cleaning step that runs in Python.
+    Matching brackets needs a stack, so this is the only cleaning step that runs in Python. Only
+    pages with an opening mark are sent there.
     """
 
     @F.pandas_udf(StringType())
     def without_closed_pairs(texts: pd.Series) -> pd.Series:
         return texts.map(_without_closed_pairs, na_action="ignore")
 
-    return F.regexp_replace(without_closed_pairs(text), "(?md)^ .*", "")
+    nested = F.when(text.rlike("|".join(re.escape(opener) for opener, _ in NESTING_MARKS)), text)
+    return F.regexp_replace(F.coalesce(without_closed_pairs(nested), text), "(?md)^ .*", "")
 
 
 def _link_text(stop_at: str = "") -> str:

@@ -35,4 +35,5 @@ def descriptions(model: Model) -> DataFrame:
     every = model.cluster_ids.join(lists, "cluster_id", "left").withColumn(
         "words", F.coalesce("words", F.array())
     )
-    return every.withColumn("json", F.to_json(F.struct(F.col("cluster_id").alias("id"), "words")))
+    shown = F.struct(F.col("cluster_id").alias("id"), "words")
+    return every.withColumn("json", F.to_json(shown, {"ignoreNullFields": "false"}))
