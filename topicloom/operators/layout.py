@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
@@ -12,6 +14,13 @@ from topicloom.workspace import Sized, broadcast_limit, snapshot
 PROBE_FRACTION = 0.01
 
 
+class Uses(NamedTuple):
+    """A ``count`` for each key of a join, and their total. Only the proportions matter."""
+
+    counts: DataFrame
+    total: int
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Deal out an input that lies in too few files to occupy every core.
 
@@ -23,18 +32,21 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(cores, *keys)
 
 
-def join_lookup(rows: DataFrame, lookup: Sized, on: list[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: Sized, on: list[str], how: str = "inner", uses: Uses | None = None
+) -> DataFrame:
     """An inner, left, semi or anti join in which one key may hold a large share of ``rows``.
 
     The lookup is broadcast if its measured size allows. Otherwise both sides are shuffled, and
-    the rows of each hot key are salted over a number of tasks in proportion to their share.
+    the rows of each hot key are salted over a number of tasks in proportion to their share. That
+    is known from ``uses``. Without it, ``rows`` is computed once more to take a sample.
     """
     if lookup.fits_broadcast:
         return rows.join(F.broadcast(lookup.frame), on, how)
 
     spark = rows.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot_keys = F.broadcast(_hot_keys(rows, on, tasks))
+    hot_keys = F.broadcast(_hot_keys(uses or count_uses(probe(rows), on), on, tasks))
 
     def with_salt_count(side: DataFrame) -> DataFrame:
         marked = side.withColumn("_key", F.xxhash64(*on)).join(hot_keys, "_key", "left")
@@ -52,12 +64,22 @@ def join_lookup(rows: DataFrame, lookup: Sized, on: list[str], how: str = "inner
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, on: list[str], tasks: int) -> DataFrame:
+def probe(rows: DataFrame) -> DataFrame:
+    """Enough rows to show which keys are hot."""
+    return rows.sample(PROBE_FRACTION, seed=0)
+
+
+def count_uses(rows: DataFrame, on: list[str]) -> Uses:
+    """How many of the rows have each key."""
+    counts = snapshot(rows.groupBy(*on).count(), total=F.sum("count"))
+    return Uses(counts.frame, counts.totals["total"] or 0)
+
+
+def _hot_keys(uses: Uses, on: list[str], tasks: int) -> DataFrame:
     """Hashes of the keys that fill over a quarter of a task; at most four for each task."""
-    probe = rows.sample(PROBE_FRACTION, seed=0).groupBy(F.xxhash64(*on).alias("_key")).count()
-    counts = snapshot(probe, probed=F.sum("count"))
-    salts = F.ceil(F.col("count") * 4 * tasks / (counts.totals["probed"] or 1))
-    return counts.frame.select("_key", salts.alias("_salts")).where(F.col("_salts") > 1)
+    salts = F.ceil(F.col("count") * 4 * tasks / (uses.total or 1)).alias("_salts")
+    hot = uses.counts.select(F.xxhash64(*on).alias("_key"), salts).where(F.col("_salts") > 1)
+    return hot.groupBy("_key").agg(F.max("_salts").alias("_salts"))
 
 
 def join_skewed(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -69,6 +91,17 @@ def join_skewed(rows: DataFrame, other: DataFrame, key: str, how: str = "inner")
     return rows.join(other.withColumn(key, F.least(key, key)), key, how)
 
 
+def rows_with_keys(table: DataFrame, keys: Sized) -> DataFrame:
+    """The rows of a large table that have one of a few keys, which are all of ``keys``' columns.
+
+    The table isn't read at all for no keys, and isn't shuffled for as many as can be broadcast.
+    """
+    if not keys.rows:
+        return table.limit(0)
+    wanted = F.broadcast(keys.frame) if keys.fits_broadcast else keys.frame
+    return table.join(wanted, keys.frame.columns, "semi")
+
+
 def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:
     """Add the number of rows that share each row's key, without sending a group to one task."""
     shared = rows.groupBy(key).agg(F.count("*").alias(name)).where(F.col(name) > 1)

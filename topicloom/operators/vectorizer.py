@@ -12,21 +12,23 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.operators.layout import join_lookup
+from topicloom.operators.layout import Uses, count_uses, join_lookup, probe
 from topicloom.operators.sparse_rows import SparseRows
 from topicloom.operators.vectors import extended_schema, to_unit_length
-from topicloom.workspace import Sized
+from topicloom.workspace import Sized, snapshot
 
 
 class Vectorizer:
     """Weighs tokens by a ``lookup`` of ``(term, term_id, idf)``, in which terms are unique.
 
     A term id weighs ``sqrt(occurrences) * idf`` in a text. In every method, ``keys`` identify a
-    row of ``texts`` and ``tokens`` is an array of strings.
+    row of ``texts`` and ``tokens`` is an array of strings. If the lookup is too large to broadcast,
+    ``uses`` tells which tokens are hot; without it they are counted in a sample of the texts.
     """
 
-    def __init__(self, lookup: Sized):
+    def __init__(self, lookup: Sized, uses: Uses | None = None):
         self.lookup = lookup
+        self.uses = uses
 
     def weigh(self, texts: DataFrame, keys: list[str], tokens: Column) -> DataFrame:
         """``(keys, term_id, occurrences, weight)``, unscaled.
@@ -34,9 +36,20 @@ class Vectorizer:
         A text that doesn't start with a known token also gets a row with a null ``term_id``, so
         no text drops out.
         """
-        found = texts.select(*keys, F.posexplode_outer(tokens).alias("at", "term"))
+        return self._weigh(self._tokenize(texts, keys, tokens), keys)
+
+    def _tokenize(self, texts: DataFrame, kept: list[str], tokens: Column) -> DataFrame:
+        """The tokens, stored if they will be read more than once."""
+        tokenized = texts.select(*kept, tokens.alias("tokens"))
+        return tokenized if self.lookup.fits_broadcast or self.uses else snapshot(tokenized).frame
+
+    def _weigh(self, tokenized: DataFrame, keys: list[str]) -> DataFrame:
+        each = F.posexplode_outer("tokens").alias("at", "term")
+        uses = self.uses
+        if not (uses or self.lookup.fits_broadcast):
+            uses = count_uses(probe(tokenized).select(each), ["term"])
         counted = (
-            join_lookup(found, self.lookup, ["term"], "left")
+            join_lookup(tokenized.select(*keys, each), self.lookup, ["term"], "left", uses)
             .where(F.col("term_id").isNotNull() | (F.coalesce("at", F.lit(0)) == 0))
             .select(*keys, "term_id", "idf")
             .repartition(*keys)
@@ -54,33 +67,50 @@ class Vectorizer:
         token a row and gathering the rows again. A larger lookup is joined in that way.
         """
         kept = [*keys, *carry]
+        tokenized = self._tokenize(texts, kept, tokens)
         if self.lookup.fits_broadcast:
-            return _map_vectors(texts.select(*kept, tokens.alias("tokens")), kept, self.shipped)
+            return _map_vectors(tokenized, kept, self.shipped)
         entry = F.when(F.col("term_id").isNotNull(), F.struct("term_id", "weight"))
-        by_text = self.weigh(texts, keys, tokens).groupBy(*keys)
+        by_text = self._weigh(tokenized, keys).groupBy(*keys)
         vectors = by_text.agg(F.sort_array(F.collect_list(entry)).alias("entries")).select(
             *keys,
             F.col("entries.term_id").alias("term_ids"),
             to_unit_length(F.col("entries.weight")).alias("weights"),
         )
-        return texts.select(*kept).join(vectors, keys) if carry else vectors
+        return tokenized.select(*kept).join(vectors, keys) if carry else vectors
 
     @cached_property
     def shipped(self) -> Broadcast | None:
-        """The lookup as the tasks get it, if it fits: terms, their ranks by id, ids and idfs."""
+        """The lookup as the tasks get it, if it fits: sorted terms, ranks by id, ids and idfs."""
         if not self.lookup.fits_broadcast:
             return None
-        table = self.lookup.frame.toArrow()
+        table = self.lookup.frame.toArrow().sort_by("term")
         term_ids, first, ranks = np.unique(table["term_id"], return_index=True, return_inverse=True)
-        parts = (table["term"], ranks, term_ids, table["idf"].to_numpy()[first])
+        parts = (table["term"].combine_chunks(), ranks, term_ids, table["idf"].to_numpy()[first])
         return self.lookup.frame.sparkSession.sparkContext.broadcast(parts)
 
 
+def find_terms(tokens: pa.Array, terms: pa.Array) -> pa.Array:
+    """The place of each token among the sorted terms, or null.
+
+    The distinct tokens are found by bisection, all at once. A hash table over the terms would have
+    to be built anew for every batch.
+    """
+    if not len(terms):
+        return pa.nulls(len(tokens), pa.int64())
+    encoded = tokens.dictionary_encode()
+    at = np.zeros(len(encoded.dictionary), np.int64)
+    for power in reversed(range(len(terms).bit_length())):
+        further = np.minimum(at + (1 << power), len(terms) - 1)
+        at = np.where(pc.less_equal(terms.take(further), encoded.dictionary), further, at)
+    return pc.if_else(pc.equal(terms.take(at), encoded.dictionary), at, None).take(encoded.indices)
+
+
 def _map_vectors(tokenized: DataFrame, kept: list[str], shipped: Broadcast) -> DataFrame:
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms, ranks, term_ids, idfs = shipped.value
         for batch in batches:
-            found = pc.index_in(batch["tokens"].flatten(), terms)
+            found = find_terms(batch["tokens"].flatten(), terms)
             rows = pc.list_parent_indices(batch["tokens"]).filter(found.is_valid()).to_numpy()
             uses = rows * len(term_ids) + ranks[found.drop_null().to_numpy()]
             entries, occurrences = np.unique(uses, return_counts=True)

@@ -80,6 +80,10 @@ class Sized:
         """Some rows or columns of this table, for which its measurements are upper bounds."""
         return Sized(frame, self.rows, self.size, {})
 
+    def select(self, *columns: str | Column) -> Sized:
+        """Some columns of this table."""
+        return self.narrowed(self.frame.select(*columns))
+
     def discard(self) -> None:
         """Free the scratch folder that ``snapshot`` made. A table at a chosen path stays."""
         if self.scratch:
