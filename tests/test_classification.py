@@ -56,6 +56,12 @@ def test_a_model_too_large_to_broadcast_gives_the_same_answers(spark, data_dir,
     assert_matches_sql(result, data_dir, classification_sql.CLASSIFIED_POSTS)
 
 
+def test_approximate_answers_do_not_depend_on_the_model_size(spark, data_dir, limit_broadcasts):
+    broadcast = rows_of(classification.approx_nearest_cluster(spark, data_dir))
+    limit_broadcasts(600_000)
+    assert_rows(classification.approx_nearest_cluster(spark, data_dir), broadcast)
+
+
 def test_posts_are_shuffled_once(spark, data_dir):
     plan = plan_of(classification.classified_posts(spark, data_dir))
     assert plan.count("Exchange hashpartitioning") == 1

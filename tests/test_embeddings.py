@@ -64,9 +64,11 @@ def test_canopy_seeded_clusters_follow_from_their_centers(spark, data_dir, vecto
     assert_rows(result, [(key, key in centers, *found) for key, found in final.items()])
 
 
-def test_canopies_do_not_depend_on_the_size_of_a_wave(spark, data_dir):
+def test_canopies_do_not_depend_on_the_size_of_a_wave_or_a_shard(spark, data_dir, limit_broadcasts):
     small, large = (
         embeddings.canopy_seeded_clusters(spark, data_dir, CanopySettings(wave_size=size), 0)
         for size in (20, 10_000)
     )
     assert_rows(small, rows_of(large))
+    limit_broadcasts(32 * 64 * 6)
+    assert_rows(embeddings.canopy_seeded_clusters(spark, data_dir, iterations=0), rows_of(large))

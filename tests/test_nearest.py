@@ -1,11 +1,12 @@
 import random
+from collections import Counter
 
 import pytest
 
 from tests import plain_clustering as plain
 from tests.support import assert_rows, plan_of, rows_of, vector_frame
 from topicloom.operators.nearest import Centers
-from topicloom.workspace import measure
+from topicloom.workspace import measure, snapshot
 
 
 def random_vectors(count, size, seed):
@@ -57,20 +58,53 @@ def test_search_agrees_with_measuring_every_pair(spark, any_size):
     assert_rows(centers.similar(vectors, ["key"], above=0.3), close)
 
 
-def test_members_and_tolerant_search(spark, any_size):
+@pytest.fixture(scope="module")
+def tolerant_answers(spark):
+    vectors = vector_frame(spark, VECTORS)
+    return rows_of(centers_of(spark, CENTERS).nearest(vectors, ["key"], tolerance=0.05))
+
+
+def test_members_and_tolerant_search(spark, tolerant_answers, any_size):
     centers, vectors = centers_of(spark, CENTERS), vector_frame(spark, VECTORS)
     nearest = plain.assign(VECTORS, CENTERS)
-    members = [(nearest[key][0], sorted(vector)) for key, vector in VECTORS.items()]
-    assert_rows(centers.members(vectors, ["key"]).drop("weights"), members)
+    sums = Counter()
+    for key, vector in VECTORS.items():
+        for term, weight in [*plain.unit(vector).items(), (None, 1.0)]:
+            sums[nearest[key][0], term] += weight
+    assert_rows(centers.member_sums(vectors, ["key"]), [(*it, sums[it]) for it in sums])
 
     ids, distances = plain.all_distances(VECTORS, CENTERS)
     found = rows_of(centers.nearest(vectors, ["key"], tolerance=0.05))
     assert len(found) == len(VECTORS)
+    assert_rows(found, tolerant_answers)
     for key, cluster, distance in found:
         assert distance == pytest.approx(distances[key][ids.index(cluster)], abs=2e-9)
         assert distance <= distances[key].min() + 0.05
 
 
+def test_vectors_that_meet_only_light_entries_are_not_paired_with_every_center(
+    spark, limit_broadcasts, monkeypatch
+):
+    centers = {it: {-1 - it: 1.0, it: 0.001, it + 1: 0.002} for it in range(200)}
+    rare = {it: {it % 250: -1.0 if it % 2 else 1.0} for it in range(500)}
+    stored_rows = []
+
+    def counting(*args, **totals):
+        stored = snapshot(*args, **totals)
+        stored_rows.append(stored.rows)
+        return stored
+
+    limit_broadcasts(32 * 250)
+    monkeypatch.setattr("topicloom.operators.nearest.ENTRIES_PER_CENTER", 1)
+    monkeypatch.setattr("topicloom.operators.nearest.snapshot", counting)
+    searched, vectors = centers_of(spark, centers), vector_frame(spark, rare)
+    nearest = plain.assign(rare, centers)
+    assert_rows(searched.nearest(vectors, ["key"]), [(it, *nearest[it]) for it in rare])
+    counts = searched.member_sums(vectors, ["key"]).where("term_id IS NULL").drop("term_id")
+    assert dict(rows_of(counts)) == Counter(cluster for cluster, _ in nearest.values())
+    assert max(stored_rows) == len(rare)
+
+
 def test_search_of_broadcast_centers_does_not_shuffle(spark):
     found = centers_of(spark, CENTERS).nearest(vector_frame(spark, VECTORS), ["key"])
     assert "Exchange" not in plan_of(found)

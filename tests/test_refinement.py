@@ -5,7 +5,7 @@ import pytest
 
 from tests import plain_clustering as plain
 from tests import small_model
-from tests.support import add_rows, assert_matches_sql, assert_rows, plan_of, rows_of, run_sql
+from tests.support import add_rows, assert_matches_sql, assert_rows, at, plan_of, rows_of, run_sql
 from topicloom.operators import kmeans
 from topicloom.operators.canopy import CanopySettings
 from topicloom.plans import classification_sql, refinement, refinement_sql
@@ -49,6 +49,14 @@ def test_a_stopped_warm_start_resumes_and_ends_like_plain_kmeans(
     assert_rows(result, [(key, history[0][key][0], *last) for key, last in history[-1].items()])
 
 
+def test_a_finished_warm_start_is_not_resumed_on_new_posts(spark, own_dir, out_dir):
+    add_rows(own_dir, **small_model.TABLES)
+    refinement.kmeans_warm_start(spark, own_dir, out_dir, iterations=1)
+    add_rows(own_dir, posts=[(8, None, None, at(0), "dog dog cat")])
+    again = rows_of(refinement.kmeans_warm_start(spark, own_dir, out_dir, iterations=1))
+    assert_rows(refinement.kmeans_warm_start(spark, own_dir, iterations=1), again)
+
+
 def test_convergence_trace_matches_plain_kmeans(spark, data_dir, history):
     expected = []
     for number, (before, now) in enumerate(zip([history[0], *history], history[:10]), start=1):

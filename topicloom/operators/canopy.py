@@ -4,27 +4,36 @@ Going through the vectors in a random order, each becomes a centre unless an ear
 within the tight distance. That is done in waves: a bounded number of the next uncovered vectors
 settle among themselves which are centres, then one parallel pass drops all that those cover.
 The centres are exactly those of the one-by-one procedure, whatever the size of a wave.
+
+The data decide how many centres there are. So they are kept in shards that fit the broadcast limit,
+and one shard at a time is searched.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from topicloom.functions.scores import cosine_distance
-from topicloom.operators.center_index import CenterIndex, distances
+from topicloom.operators.center_index import CenterIndex, closest, distances
 from topicloom.operators.kmeans import cluster_means
-from topicloom.operators.nearest import Centers
+from topicloom.operators.nearest import Centers, index_capacity, whole_index
 from topicloom.operators.ranking import draw
 from topicloom.operators.sparse_rows import SparseRows
 from topicloom.operators.vectors import VECTOR, has_vector, vector_entries
-from topicloom.workspace import Sized, measure, snapshot
+from topicloom.workspace import Sized, snapshot
+
+# A task adds up about so many entries of member vectors at once.
+ENTRIES_AT_ONCE = 2**21
+_COVER_SCHEMA = "key long, cluster_id long, term_id long, weight double, n_canopies long"
 
 
 @dataclass(frozen=True)
@@ -60,16 +69,23 @@ def _wave_centers(wave: DataFrame, key: str, tight: float) -> DataFrame:
     return vector_entries(chosen, F.col(key).alias("cluster_id"))
 
 
-def choose_centers(vectors: Sized, key: str, settings: CanopySettings) -> Centers:
-    """Canopy centres for the result of ``store_vectors``; a centre's id is its vector's key."""
+def choose_centers(vectors: Sized, key: str, settings: CanopySettings) -> list[DataFrame]:
+    """Shards of canopy centres for the result of ``store_vectors``; an id is its vector's key."""
+    capacity = index_capacity(vectors.frame)
+    wave_size = max(min(settings.wave_size, capacity // (vectors.totals["longest"] or 1)), 1)
     uncovered = vectors.frame.where(has_vector()).select(key, *VECTOR)
     left = Sized(uncovered, vectors.totals["usable"], vectors.size, {})
-    chosen = [vector_entries(uncovered, F.col(key).alias("cluster_id")).limit(0)]
+    shards: list[list[DataFrame]] = []
+    room = 0
     while left.rows:
-        wave = draw(left.frame, left.rows, key, settings.wave_size, settings.seed, "turn")
+        wave = draw(left.frame, left.rows, key, wave_size, settings.seed, "turn")
         entries = snapshot(_wave_centers(wave, key, settings.tight))
-        chosen.append(entries.frame)
-        if left.rows <= settings.wave_size:
+        if entries.rows > room:
+            shards.append([])
+            room = capacity
+        shards[-1].append(entries.frame)
+        room -= entries.rows
+        if left.rows <= wave_size:
             break
         centers = Centers(entries)
         measured = centers.nearest(left.frame, [key], carry=VECTOR)
@@ -78,28 +94,82 @@ def choose_centers(vectors: Sized, key: str, settings: CanopySettings) -> Center
         left.discard()
         left = rest
     left.discard()
-    return Centers(measure(reduce(DataFrame.union, chosen)))
-
-
-def _memberships(
-    vectors: DataFrame, key: str, centers: Centers, loose: float, carry: Sequence[str] = ()
-) -> DataFrame:
-    near = centers.similar(vectors, [key], 1 - loose, carry)
-    measured = near.withColumn("distance", cosine_distance(F.col("similarity")))
-    return measured.where(F.col("distance") < loose)
+    return [reduce(DataFrame.union, waves) for waves in shards]
 
 
-def coverage(vectors: DataFrame, key: str, centers: Centers, settings: CanopySettings) -> DataFrame:
-    """``(key, cluster_id, distance, n_canopies)``: each vector's nearest canopy, and how many."""
-    nearest = F.min(F.struct("distance", "cluster_id"))
-    by_vector = _memberships(vectors, key, centers, settings.loose).groupBy(key)
-    return by_vector.agg(
+@dataclass(frozen=True)
+class Canopies:
+    """``coverage`` has each vector's key, nearest ``cluster_id``, ``distance`` and ``n_canopies``.
+
+    ``means`` has the mean vector of each canopy, as starting centres for k-means.
+    """
+
+    coverage: DataFrame
+    means: DataFrame
+
+
+def find_canopies(vectors: Sized, key: str, settings: CanopySettings) -> Canopies:
+    """Cover the result of ``store_vectors`` with canopies. Its keys are integers."""
+    spark, usable = vectors.frame.sparkSession, vectors.frame.where(has_vector())
+    found, n_centers = spark.createDataFrame([], _COVER_SCHEMA), 0
+    for shard in choose_centers(vectors, key, settings):
+        index = whole_index(shard)
+        shipped = spark.sparkContext.broadcast(tuple(index))
+        parts = _cover(usable, key, shipped, settings.loose).groupBy("key", "cluster_id", "term_id")
+        found = found.union(snapshot(parts.agg(F.sum("weight"), F.sum("n_canopies"))).frame)
+        shipped.destroy()
+        n_centers += index.k
+
+    nearest = F.min(F.struct("weight", "cluster_id"))
+    by_vector = found.dropna(subset="key").groupBy(F.col("key").alias(key))
+    coverage = by_vector.agg(
         nearest["cluster_id"].alias("cluster_id"),
-        nearest["distance"].alias("distance"),
-        F.count("*").alias("n_canopies"),
+        nearest["weight"].alias("distance"),
+        F.sum("n_canopies").alias("n_canopies"),
     )
-
-
-def means(vectors: DataFrame, key: str, centers: Centers, settings: CanopySettings) -> DataFrame:
-    """The mean vector of each canopy, as starting centres for k-means."""
-    return cluster_means(_memberships(vectors, key, centers, settings.loose, VECTOR), centers.count)
+    sums = found.where(F.col("key").isNull()).drop("key", "n_canopies")
+    return Canopies(coverage, cluster_means(sums, n_centers))
+
+
+def _cover(vectors: DataFrame, key: str, shipped: Broadcast, loose: float) -> DataFrame:
+    """One pass that gives two kinds of rows, and none for a pair of vector and canopy.
+
+    A row with a ``key`` names that vector's nearest canopy, and its ``weight`` is the distance. The
+    rows without a key are parts of the canopies' ``counted_sums``.
+    """
+    schema = to_arrow_schema(StructType.fromDDL(_COVER_SCHEMA))
+
+    def as_batch(**given: np.ndarray) -> pa.RecordBatch:
+        nothing = pa.nulls(len(given["weight"]), pa.int64())
+        return pa.record_batch([given.get(name, nothing) for name in schema.names], schema)
+
+    def add_up(members: SparseRows, canopies: np.ndarray) -> Iterator[pa.RecordBatch]:
+        ids, sizes = np.unique(canopies, return_counts=True)
+        yield as_batch(cluster_id=ids, weight=sizes.astype(float))
+        entries = {"id": canopies[members.rows], "term": members.term_ids, "part": members.weights}
+        grouped = pa.table(entries).group_by(["id", "term"], use_threads=False)
+        for sums in grouped.aggregate([("part", "sum")]).to_batches():
+            yield as_batch(cluster_id=sums["id"], term_id=sums["term"], weight=sums["part_sum"])
+
+    def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = CenterIndex(*shipped.value)
+        for batch in batches:
+            sparse, sizes = SparseRows.of(batch), batch["term_ids"].value_lengths().to_numpy()
+            pairs, n_entries = [], 0
+            for rows, block in index.similarities(sparse):
+                within = distances(block) < loose
+                (columns, distance), counts = closest(block), within.sum(axis=1)
+                yield as_batch(
+                    key=batch[key][rows],
+                    cluster_id=index.cluster_ids[columns],
+                    weight=distance,
+                    n_canopies=counts,
+                ).filter(counts > 0)
+                pairs.append(np.argwhere(within) + [rows.start, 0])
+                n_entries += counts @ sizes[rows]
+                if n_entries >= ENTRIES_AT_ONCE or rows.stop == len(batch):
+                    member, column = np.concatenate(pairs).T
+                    yield from add_up(sparse.take(member), index.cluster_ids[column])
+                    pairs, n_entries = [], 0
+
+    return vectors.select(F.col(key).cast("long"), *VECTOR).mapInArrow(cover, _COVER_SCHEMA)

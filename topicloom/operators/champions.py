@@ -4,14 +4,25 @@ A term's champions are the few centres in which it weighs most. A vector is comp
 the champions of its terms, which takes the same time however many centres there are. The leader
 among them is measured exactly and accepted if no other centre can be nearer by more than the
 tolerance. Vectors for which that can't be shown get the full search.
+
+``Champions`` applies the rule within a task, to centres that are broadcast. ``joined_leaders``
+applies it by joins, to centres of any size. Weights and leads are compared as rounded numbers, with
+ties to the lowest id, so both choose alike.
 """
 
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from topicloom.functions.scores import DECIMALS, cosine_distance
 from topicloom.operators.center_index import CenterIndex, distances
+from topicloom.operators.layout import join_lookup
+from topicloom.operators.ranking import top_per_group
 from topicloom.operators.sparse_rows import SparseRows
+from topicloom.operators.vectors import VECTOR, vector_entries
+from topicloom.workspace import Sized, snapshot
 
 CHAMPIONS_PER_TERM = 4
 
@@ -22,7 +33,7 @@ class Champions:
     def __init__(self, index: CenterIndex, tolerance: float):
         self.index, self.tolerance = index, tolerance
         term_rows, heft = index.cells // index.k, np.abs(index.weights)
-        heaviest_first = np.lexsort((-heft, term_rows))
+        heaviest_first = np.lexsort((-heft.round(DECIMALS), term_rows))
         place = np.arange(len(heft)) - index.starts[term_rows]
         runners_up = heaviest_first[place == CHAMPIONS_PER_TERM]
         self.cutoffs = np.bincount(term_rows[runners_up], heft[runners_up], len(index.term_ids))
@@ -40,6 +51,7 @@ class Champions:
         source, columns, weights = self.lists.entries(term_rows)
         pairs, pair = np.unique(shared.rows[source] * self.index.k + columns, return_inverse=True)
         leads = np.bincount(pair, shared.weights[source] * weights - outsider_part[source])
+        leads = leads.round(DECIMALS)
         rows, columns = np.divmod(pairs, self.index.k)
 
         def greatest(values: np.ndarray) -> np.ndarray:
@@ -63,3 +75,57 @@ class Champions:
         doubtful = np.flatnonzero(similarity < ceiling - self.tolerance)
         columns[doubtful], distance[doubtful] = self.index.nearest(vectors.take(doubtful))
         return columns, distance
+
+
+def joined_leaders(
+    vectors: DataFrame, keys: list[str], centers: Sized, first_id: int, tolerance: float
+) -> DataFrame:
+    """``(keys, cluster_id, distance)`` for the vectors whose leader is accepted.
+
+    ``centers`` have length 1, and ``first_id`` is the lowest of their ids.
+    """
+    led = snapshot(_with_leaders(vectors, keys, _champion_lists(centers.frame), first_id)).frame
+    entries = _own_entries(led, *keys, "cluster_id", "ceiling")
+    paired = join_lookup(entries, centers, ["cluster_id", "term_id"], "left")
+    total = F.coalesce(F.sum(F.col("own_weight") * F.col("weight")), F.lit(0.0))
+    measured = paired.groupBy(*keys, "cluster_id", "ceiling").agg(total.alias("similarity"))
+    similarity = F.col("similarity")
+    accepted = measured.where(similarity >= F.col("ceiling") - tolerance)
+    return accepted.select(*keys, "cluster_id", cosine_distance(similarity).alias("distance"))
+
+
+def _own_entries(vectors: DataFrame, *columns: str) -> DataFrame:
+    return vector_entries(vectors, *columns).withColumnRenamed("weight", "own_weight")
+
+
+def _champion_lists(centers: DataFrame) -> Sized:
+    """Each term's ``champions``, and as ``cutoff`` its heaviest weight outside them."""
+    heft, is_champion = F.abs("weight"), F.col("place") <= CHAMPIONS_PER_TERM
+    order = [F.round(heft, DECIMALS).desc(), F.asc("cluster_id")]
+    ranked = top_per_group(centers, "term_id", order, CHAMPIONS_PER_TERM + 1, "place")
+    champion = F.when(is_champion, F.struct("cluster_id", "weight", "place"))
+    cutoff = F.max(F.when(is_champion, 0.0).otherwise(heft)).alias("cutoff")
+    by_term = ranked.groupBy("term_id")
+    return snapshot(by_term.agg(F.collect_list(champion).alias("champions"), cutoff))
+
+
+def _with_leaders(vectors: DataFrame, keys: list[str], lists: Sized, first_id: int) -> DataFrame:
+    """Add the most promising ``cluster_id``, and as ``ceiling`` the most that another can reach."""
+    met = join_lookup(_own_entries(vectors, *keys), lists, ["term_id"])
+    outsider_part = F.abs("own_weight") * F.col("cutoff")
+    lag = F.sum(outsider_part - F.col("own_weight") * F.col("weight"))
+    pairs = met.select("*", F.inline("champions")).groupBy(*keys, "cluster_id")
+    lags = pairs.agg(
+        F.round(lag, DECIMALS).alias("lag"),
+        F.sum(F.when(F.col("place") == 1, outsider_part)).alias("outsiders"),
+    )
+    standings = lags.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct("lag", "cluster_id"))).alias("field"),
+        F.sum("outsiders").alias("outsiders"),
+    )
+    best, second = F.get("field", 0), F.get("field", 1)
+    leader = F.when(best["lag"] <= 0, best["cluster_id"]).otherwise(first_id)
+    ceiling = F.coalesce("outsiders", F.lit(0.0)) + F.greatest(-second["lag"], F.lit(0.0))
+    return vectors.join(standings, keys, "left").select(
+        *keys, *VECTOR, leader.alias("cluster_id"), ceiling.alias("ceiling")
+    )

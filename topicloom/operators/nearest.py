@@ -1,10 +1,11 @@
 """Exact cosine search of vectors against cluster centres of any size.
 
 Centres that fit the broadcast limit are sent to every task, and a search is a map without a
-shuffle. If there are too many centres for that, they are cut into shards that are searched one by
-one, and the best answer wins. If the centres are too long, only their heaviest few thousand
-entries are broadcast. The rest are so light that they can shift a similarity only a little, which
-rules out nearly all centres for a vector. Those that remain get their exact similarity from a join.
+shuffle. If there are too many centres for that, they are cut into shards, of which one at a time is
+broadcast and searched. If the centres are too long, only their heaviest few thousand entries are
+broadcast. The rest are so light that they can shift a similarity only a little, which leaves a
+vector a few candidates at most. Those get their exact similarity from a join. A vector that the
+heavy entries say too little about is joined with the centres by its terms instead.
 """
 
 from __future__ import annotations
@@ -12,21 +13,20 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from topicloom.functions.scores import DECIMALS, cosine_distance
 from topicloom.operators.center_index import CenterIndex, closest
-from topicloom.operators.champions import Champions
+from topicloom.operators.champions import Champions, joined_leaders
 from topicloom.operators.layout import join_lookup
 from topicloom.operators.sparse_rows import SparseRows
-from topicloom.operators.vectors import VECTOR, extended_schema, has_vector
+from topicloom.operators.vectors import VECTOR, extended_schema, has_vector, vector_entries
 from topicloom.workspace import Sized, broadcast_limit, snapshot
 
 # The most bytes that an entry takes in a ``CenterIndex``.
@@ -36,9 +36,15 @@ ENTRY_BYTES = 32
 ENTRIES_PER_CENTER = 4096
 # Entries are told heavy or light in steps of this factor.
 WEIGHT_STEP = 1.1
+# A vector with more candidates than this is joined by its terms.
+MOST_CANDIDATES = 16
 
-# From a block of similarities, each of which may be off by its row's slack, to the cells to keep.
-Shortlist = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# What the broadcast entries tell of a vector: its candidates with their similarities so far, and
+# the products that are still open, as three parallel arrays.
+_SCREENED = (
+    "by_terms boolean, candidates array<long>, similarities array<double>, "
+    "open_clusters array<long>, open_terms array<long>, open_weights array<double>"
+)
 
 
 @dataclass(frozen=True)
@@ -46,14 +52,15 @@ class _Shard:
     """The broadcast entries of some centres. None that was left out weighs more than ``floor``."""
 
     index: Broadcast
-    floor: float = 0.0
+    cluster_ids: np.ndarray
+    floor: float
 
 
 def center_lengths(entries: DataFrame) -> Sized:
     """``(cluster_id, length)`` for the centres whose length isn't 0."""
     squares = F.sum(F.col("weight") * F.col("weight"))
     lengths = entries.groupBy("cluster_id").agg(F.sqrt(squares).alias("length"))
-    return snapshot(lengths.where(F.col("length") > 0))
+    return snapshot(lengths.where(F.col("length") > 0), first=F.min("cluster_id"))
 
 
 def unit_centers(entries: DataFrame, lengths: Sized) -> DataFrame:
@@ -62,11 +69,34 @@ def unit_centers(entries: DataFrame, lengths: Sized) -> DataFrame:
     return join_lookup(entries, lengths, ["cluster_id"]).withColumn("weight", scaled).drop("length")
 
 
-def closest_of(pairs: DataFrame, keys: list[str], carry: Sequence[str] = ()) -> DataFrame:
+def closest_of(pairs: DataFrame, keys: list[str]) -> DataFrame:
     """Reduce ``(keys, cluster_id, similarity)`` to the nearest centre, ties to the lowest id."""
-    ranked = F.struct(cosine_distance(F.col("similarity")).alias("distance"), "cluster_id", *carry)
-    best = pairs.groupBy(*keys).agg(F.min(ranked).alias("best"))
-    return best.select(*keys, *(f"best.{name}" for name in (*carry, "cluster_id", "distance")))
+    return _least(pairs.withColumn("distance", cosine_distance(F.col("similarity"))), keys)
+
+
+def _least(found: DataFrame, keys: list[str]) -> DataFrame:
+    best = found.groupBy(*keys).agg(F.min(F.struct("distance", "cluster_id")).alias("best"))
+    return best.select(*keys, "best.cluster_id", "best.distance")
+
+
+def counted_sums(members: DataFrame, *apart: str) -> DataFrame:
+    """``(apart, cluster_id, term_id, weight)``: the sum of each cluster's vectors.
+
+    One more weight without a term counts the members, so a single shuffle serves both needs.
+    """
+    counted = members.withColumn("weights", F.concat("weights", F.array(F.lit(1.0))))
+    entries = vector_entries(counted, *apart, "cluster_id")
+    return entries.groupBy(*apart, "cluster_id", "term_id").agg(F.sum("weight").alias("weight"))
+
+
+def index_capacity(frame: DataFrame) -> int:
+    """The most centre entries that are broadcast at once."""
+    return max(1, broadcast_limit(frame.sparkSession) // ENTRY_BYTES)
+
+
+def whole_index(entries: DataFrame) -> CenterIndex:
+    """Collect and index centres that are known to be within ``index_capacity``."""
+    return CenterIndex.of_unit_centers(*_as_arrays(entries))
 
 
 class Centers:
@@ -79,38 +109,19 @@ class Centers:
     def __init__(self, entries: Sized):
         self.entries = entries
         self._spark = entries.frame.sparkSession
-        self._capacity = max(1, broadcast_limit(self._spark) // ENTRY_BYTES)
-        self._whole = entries.rows <= self._capacity
-        if self._whole:
-            index = CenterIndex.of_unit_centers(*_as_arrays(entries.frame))
+        self._capacity = index_capacity(entries.frame)
+        self._whole: Broadcast | None = None
+        if entries.rows <= self._capacity:
+            index = whole_index(entries.frame)
             self.count = index.k
-            self._shards = [self._ship(index)]
+            self._whole = self._spark.sparkContext.broadcast(tuple(index))
         else:
             real = entries.frame.select("cluster_id", "term_id", "weight").where("weight != 0")
-            lengths = center_lengths(real)
-            self.count = lengths.rows
-            self._unit = entries.narrowed(unit_centers(real, lengths))
-            self._shards = list(self._heavy_shards(lengths.frame))
-
-    def _ship(self, index: CenterIndex, floor: float = 0.0) -> _Shard:
-        return _Shard(self._spark.sparkContext.broadcast(tuple(index)), floor)
-
-    def _heavy_shards(self, clusters: DataFrame) -> Iterator[_Shard]:
-        wanted = min(self.entries.rows, self.count * ENTRIES_PER_CENTER)
-        n_shards = min(self.count, math.ceil(wanted / self._capacity))
-        grade = F.ceil(F.log(WEIGHT_STEP, F.abs("weight")))
-        for number in range(n_shards):
-            mine = F.pmod(F.xxhash64("cluster_id"), F.lit(n_shards)) == number
-            ids = np.sort(clusters.where(mine).select("cluster_id").toArrow()[0].to_numpy())
-            if not len(ids):
-                continue
-            heavy, room, floor = self._unit.frame.where(mine), self._capacity, 0.0
-            for step, size in sorted(heavy.groupBy(grade).count().collect(), reverse=True):
-                room -= size
-                if room < 0:
-                    heavy, floor = heavy.where(grade > step), WEIGHT_STEP**step
-                    break
-            yield self._ship(CenterIndex.of(ids, *_as_arrays(heavy)), floor)
+            self._lengths = center_lengths(real)
+            self.count = self._lengths.rows
+            self._unit = entries.narrowed(unit_centers(real, self._lengths))
+            wanted = min(entries.rows, self.count * ENTRIES_PER_CENTER)
+            self._n_shards = min(self.count, math.ceil(wanted / self._capacity))
 
     def nearest(
         self, vectors: DataFrame, keys: list[str], carry: Sequence[str] = (), tolerance: float = 0.0
@@ -118,59 +129,128 @@ class Centers:
         """``(keys, carry, cluster_id, distance)`` for every row; ties go to the lowest id.
 
         The last two are null for an empty vector, and if there is no centre. With a ``tolerance``,
-        a centre that is at most so much farther may be given instead, at its true distance.
+        a centre that is at most so much farther may be given instead, at its true distance. Which
+        one follows from the rule of ``champions``, whatever the size of the centres.
         """
         kept = [*keys, *carry]
         if not self.count:
             return _without_centers(vectors, kept, "distance")
         if self._whole:
-            return _map_nearest(vectors, kept, self._shards[0].index, tolerance)
-        pairs = self._candidates(vectors, kept, _could_win(tolerance))
-        return closest_of(self._verified(pairs, keys), keys, carry)
+            return _map_nearest(vectors, kept, self._whole, tolerance)
+
+        stored = snapshot(vectors.select(*dict.fromkeys(kept + VECTOR))).frame
+        usable = stored.where(has_vector())
+        if tolerance:
+            first = self._lengths.totals["first"]
+            leaders = snapshot(joined_leaders(usable, keys, self._unit, first, tolerance)).frame
+            found = leaders.union(self._search(usable.join(leaders, keys, "anti"), keys))
+        else:
+            found = self._search(usable, keys)
+        return stored.select(*kept).join(found, keys, "left")
 
-    def members(self, vectors: DataFrame, keys: list[str]) -> DataFrame:
-        """Each non-empty vector with the ``cluster_id`` of its nearest centre.
+    def member_sums(self, vectors: DataFrame, keys: list[str]) -> DataFrame:
+        """The ``counted_sums`` of the vectors that are nearest to each centre.
 
-        No distance is needed here, so a vector with a single candidate is never shuffled.
+        No distance is needed here. So a vector with a single candidate is added up in the pass that
+        screens it, and only the contested ones are stored, one row each.
         """
-        vectors, columns = vectors.where(has_vector()), ["cluster_id", *VECTOR]
-        if self._whole or len(self._shards) != 1:
-            return self.nearest(vectors, keys, VECTOR).select(*columns).dropna(subset="cluster_id")
-        pairs = self._candidates(vectors, keys + VECTOR, _could_win(0.0))
-        decided = closest_of(self._verified(pairs.where("contested"), keys), keys, VECTOR)
-        return pairs.where(~F.col("contested")).select(*columns).union(decided.select(*columns))
-
-    def similar(
-        self, vectors: DataFrame, keys: list[str], above: float, carry: Sequence[str] = ()
-    ) -> DataFrame:
-        """``(keys, carry, cluster_id, similarity)`` wherever the dot product exceeds ``above``."""
-        kept = [*keys, *carry]
-        if not self.count:
-            return _without_centers(vectors, kept, "similarity").limit(0)
-        pairs = self._candidates(
-            vectors.where(has_vector()), kept, lambda block, slack: block + slack > above
+        vectors = vectors.where(has_vector())
+        if self._whole or self._n_shards != 1:
+            return counted_sums(self.nearest(vectors, keys, VECTOR).dropna(subset="cluster_id"))
+
+        shard = self._ship_shard(0)
+        screened = _map_screened(vectors, keys + VECTOR, shard)
+        is_plain = (F.size("candidates") == 1) & ~F.col("by_terms")
+        members = screened.select(
+            F.when(~is_plain, F.struct("*")).alias("contested"),
+            F.col("candidates")[0].alias("cluster_id"),
+            *(F.when(is_plain, F.col(name)).otherwise(F.array()).alias(name) for name in VECTOR),
         )
-        exact = pairs if self._whole else self._verified(pairs, keys)
-        return exact.where(F.col("similarity") > above).select(*kept, "cluster_id", "similarity")
+        stored = snapshot(counted_sums(members, "contested")).frame
+        shard.index.destroy()
 
-    def _candidates(self, vectors: DataFrame, kept: list[str], shortlist: Shortlist) -> DataFrame:
-        found = (_map_candidates(vectors, kept, shard, shortlist) for shard in self._shards)
-        pairs = reduce(DataFrame.union, found)
-        return pairs if self._whole else snapshot(pairs).frame
+        contested = stored.dropna(subset="contested").select("contested.*")
+        decided = counted_sums(contested.join(self._settle(contested, keys, shard), keys))
+        both = stored.where(F.col("contested").isNull()).drop("contested").union(decided)
+        return both.groupBy("cluster_id", "term_id").agg(F.sum("weight").alias("weight"))
 
-    def _verified(self, pairs: DataFrame, keys: list[str]) -> DataFrame:
-        """Add to each candidate's similarity what the entries that weren't broadcast contribute."""
-        pair = [*keys, "cluster_id"]
-        unmet = F.inline(F.arrays_zip("unmet_ids", "unmet_weights")).alias("term_id", "own_weight")
-        met = join_lookup(pairs.select(*pair, unmet), self._unit, ["cluster_id", "term_id"])
-        rest = met.groupBy(*pair).agg(F.sum(F.col("weight") * F.col("own_weight")).alias("rest"))
-        similarity = F.col("similarity") + F.coalesce("rest", F.lit(0.0))
-        return pairs.join(rest, pair, "left").withColumn("similarity", similarity)
+    def similar(self, vectors: DataFrame, keys: list[str], above: float) -> DataFrame:
+        """``(keys, cluster_id, similarity)`` where the dot product exceeds ``above``, 0 or more."""
+        if not self.count:
+            return _without_centers(vectors, keys, "similarity").limit(0)
+        if self._whole:
+            return _map_similar(vectors, keys, self._whole, above)
+        entries = vector_entries(vectors, *keys).withColumnRenamed("weight", "own_weight")
+        shared = join_lookup(entries, self._unit, ["term_id"]).groupBy(*keys, "cluster_id")
+        return shared.agg(F.sum(_product()).alias("similarity")).where(F.col("similarity") > above)
 
     def release(self) -> None:
         """Free the executors' copies. A later search would send them again."""
-        for shard in self._shards:
-            shard.index.unpersist()
+        if self._whole:
+            self._whole.unpersist()
+
+    def _search(self, vectors: DataFrame, keys: list[str]) -> DataFrame:
+        """``(keys, cluster_id, distance)`` for non-empty vectors, from one shard after another."""
+        best = None
+        for shard in filter(None, map(self._ship_shard, range(self._n_shards))):
+            screened = snapshot(_map_screened(vectors, keys, shard))
+            shard.index.destroy()
+            found = self._settle(screened.frame, keys, shard)
+            earlier, best = best, snapshot(_least(best.frame.union(found), keys) if best else found)
+            for spent in filter(None, (screened, earlier)):
+                spent.discard()
+        return best.frame
+
+    def _ship_shard(self, number: int) -> _Shard | None:
+        """Broadcast the heaviest entries of a shard's centres, if it has any centre."""
+        mine = F.pmod(F.xxhash64("cluster_id"), F.lit(self._n_shards)) == number
+        ids = np.sort(self._lengths.frame.where(mine).toArrow()["cluster_id"].to_numpy())
+        if not len(ids):
+            return None
+        grade = F.ceil(F.log(WEIGHT_STEP, F.abs("weight")))
+        heavy, room, floor = self._unit.frame.where(mine), self._capacity, 0.0
+        for step, size in sorted(heavy.groupBy(grade).count().collect(), reverse=True):
+            room -= size
+            if room < 0:
+                heavy, floor = heavy.where(grade > step), WEIGHT_STEP**step
+                break
+        index = CenterIndex.of(ids, *_as_arrays(heavy))
+        return _Shard(self._spark.sparkContext.broadcast(tuple(index)), ids, floor)
+
+    def _settle(self, screened: DataFrame, keys: list[str], shard: _Shard) -> DataFrame:
+        """Add the open products to the similarities so far, and take each vector's best centre."""
+        pair = [*keys, "cluster_id"]
+        so_far = F.inline(F.arrays_zip("candidates", "similarities"))
+        parts = screened.select(*keys, so_far.alias("cluster_id", "similarity"))
+        if shard.floor:
+            listed = F.inline(F.arrays_zip("open_clusters", "open_terms", "open_weights"))
+            listed = listed.alias("cluster_id", "term_id", "own_weight")
+            named = screened.where(~F.col("by_terms")).select(*keys, listed)
+            light = join_lookup(named, self._unit, ["cluster_id", "term_id"])
+            unnamed = screened.where("by_terms").select(*keys, listed).drop("cluster_id")
+            parts = parts.union(light.select(*pair, _product()))
+            parts = parts.union(self._products_by_term(unnamed, keys, shard))
+        by_pair = parts.repartition(*keys).groupBy(*pair)
+        return closest_of(by_pair.agg(F.sum("similarity").alias("similarity")), keys)
+
+    def _products_by_term(self, entries: DataFrame, keys: list[str], shard: _Shard) -> DataFrame:
+        """Products with the shard's centres that have the same term.
+
+        Of the centres that share no term, only the lowest id can win, and only if all lower ones
+        are negative. So it is the shard's first, which is always a candidate, or it comes right
+        after a centre with a negative product.
+        """
+        ids = shard.cluster_ids
+        order = self._spark.createDataFrame(pa.table({"cluster_id": ids, "next": np.roll(ids, -1)}))
+        centers = self._unit.narrowed(self._unit.frame.join(F.broadcast(order), "cluster_id"))
+        own = F.struct("cluster_id", _product().alias("similarity"))
+        following = F.struct(F.col("next").alias("cluster_id"), F.lit(0.0).alias("similarity"))
+        rows = F.when(_product() < 0, F.array(own, following)).otherwise(F.array(own))
+        return join_lookup(entries, centers, ["term_id"]).select(*keys, F.inline(rows))
+
+
+def _product() -> Column:
+    return F.col("weight") * F.col("own_weight")
 
 
 def _as_arrays(entries: DataFrame) -> list[np.ndarray]:
@@ -185,19 +265,6 @@ def _without_centers(vectors: DataFrame, kept: list[str], score: str) -> DataFra
     )
 
 
-def _could_win(tolerance: float) -> Shortlist:
-    """The leader of each row, and every centre that might turn out nearer by over ``tolerance``."""
-
-    def shortlist(block: np.ndarray, slack: np.ndarray) -> np.ndarray:
-        leaders, distance = closest(block)
-        margin = 2 * (slack + 10.0**-DECIMALS) - tolerance
-        chosen = (block >= 1 - distance[:, None] - margin) & (slack > 0)
-        chosen[np.arange(len(block)), leaders] = True
-        return chosen
-
-    return shortlist
-
-
 def _map_nearest(
     vectors: DataFrame, kept: list[str], shipped: Broadcast, tolerance: float
 ) -> DataFrame:
@@ -215,43 +282,58 @@ def _map_nearest(
     return _map_vectors(vectors, kept, assign, schema)
 
 
-def _map_candidates(
-    vectors: DataFrame, kept: list[str], shard: _Shard, shortlist: Shortlist
+def _map_similar(
+    vectors: DataFrame, keys: list[str], shipped: Broadcast, above: float
 ) -> DataFrame:
-    """A row for each shortlisted centre of each vector.
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = CenterIndex(*shipped.value)
+        for batch in batches:
+            for rows, block in index.similarities(SparseRows.of(batch)):
+                row, column = np.nonzero(block > above)
+                own = batch.select(keys).take(rows.start + row).columns
+                found = [index.cluster_ids[column], block[row, column]]
+                yield pa.record_batch(own + found, schema.names)
 
-    It has their similarity so far, the vector's entries that met no broadcast entry of that
-    centre, and whether the vector has other candidates.
-    """
+    schema = extended_schema(vectors, keys, "cluster_id long, similarity double")
+    return _map_vectors(vectors, keys, search, schema)
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = CenterIndex(*shard.index.value)
+
+def _map_screened(vectors: DataFrame, kept: list[str], shard: _Shard) -> DataFrame:
+    """One row for each non-empty vector, with the columns of ``_SCREENED``."""
+    shipped, floor = shard.index, shard.floor
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = CenterIndex(*shipped.value)
         for batch in batches:
-            sparse = SparseRows.of(batch)
-            mass = sparse.mass()
-            for rows, block in index.similarities(sparse):
-                chosen = shortlist(block, shard.floor * mass[rows, None])
-                row, column = np.nonzero(chosen)
-                own, empty = sparse.take(rows.start + row), mass[rows][row] == 0
-                unmet = np.zeros(len(own.rows), bool)
-                if shard.floor:
-                    unmet = index.weights_at(own.term_ids, column[own.rows]) == 0
-                columns = [
-                    *batch.select(kept).take(rows.start + row).columns,
-                    pa.array(index.cluster_ids[column], mask=empty),
-                    pa.array(block[row, column], mask=empty),
-                    *own.only(unmet).to_lists(),
-                    np.bincount(row)[row] > 1,
-                ]
-                yield pa.record_batch(columns, schema.names)
-
-    schema = extended_schema(
-        vectors,
-        kept,
-        "cluster_id long, similarity double, unmet_ids array<long>, unmet_weights array<double>, "
-        "contested boolean",
-    )
-    return _map_vectors(vectors, kept, search, schema)
+            found = _screen(index, SparseRows.of(batch), floor)
+            yield pa.record_batch(batch.select(kept).columns + found, schema.names)
+
+    schema = extended_schema(vectors, kept, _SCREENED)
+    return _map_vectors(vectors, kept, screen, schema)
+
+
+def _screen(index: CenterIndex, vectors: SparseRows, floor: float) -> list[pa.Array]:
+    """A centre is a candidate if the entries left out could make it the nearest."""
+    margin = 2 * (floor * vectors.mass() + 10.0**-DECIMALS)
+    by_terms, cells = np.zeros(vectors.n_rows, bool), []
+    for rows, block in index.similarities(vectors):
+        leaders, distance = closest(block)
+        chosen = (block >= (1 - distance - margin[rows])[:, None]) & (floor > 0)
+        by_terms[rows] = crowded = chosen.sum(axis=1) > MOST_CANDIDATES
+        # Such a vector starts afresh: with the first centre at 0, and all its terms open.
+        chosen[crowded], leaders[crowded], block[crowded] = False, 0, 0.0
+        chosen[np.arange(len(block)), leaders] = True
+        row, column = np.nonzero(chosen)
+        cells.append((rows.start + row, column, block[row, column]))
+
+    row, column, similarity = map(np.concatenate, zip(*cells))
+    candidates = SparseRows(vectors.n_rows, row, index.cluster_ids[column], similarity)
+    own = vectors.take(row)
+    owner, center = row[own.rows], column[own.rows]
+    is_open = (by_terms[owner] | (index.weights_at(own.term_ids, center) == 0)) & (floor > 0)
+    still_open = SparseRows(vectors.n_rows, owner, own.term_ids, own.weights).only(is_open)
+    open_clusters, _ = still_open._replace(term_ids=index.cluster_ids[center[is_open]]).to_lists()
+    return [pa.array(by_terms), *candidates.to_lists(), open_clusters, *still_open.to_lists()]
 
 
 def _map_vectors(

@@ -42,8 +42,9 @@ def extended_schema(frame: DataFrame, kept: list[str], added: str) -> StructType
 
 
 def store_vectors(vectors: DataFrame, path: str | None = None) -> Sized:
-    """Store the vectors for repeated passes, counting the non-empty ones as ``usable``."""
-    return snapshot(vectors, path, "overwrite", usable=F.count_if(has_vector()))
+    """Store the vectors for repeated passes, with how many are ``usable`` and the ``longest``."""
+    totals = {"usable": F.count_if(has_vector()), "longest": F.max(n_terms())}
+    return snapshot(vectors, path, "overwrite", **totals)
 
 
 def vector_entries(vectors: DataFrame, *columns: str | Column) -> DataFrame:

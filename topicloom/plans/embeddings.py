@@ -41,12 +41,9 @@ def canopy_seeded_clusters(
     """Run k-means from the means of canopies, so that the data decide the number of clusters."""
     vectors = _stored_vectors(spark, data_dir)
     usable = vectors.frame.where(has_vector())
-    canopies = canopy.choose_centers(vectors, "vec_id", settings)
-    start = snapshot(canopy.means(usable, "vec_id", canopies, settings))
-    assigned = kmeans.fit(usable, "vec_id", start.frame, iterations).nearest(usable, ["vec_id"])
-    chosen = canopies.entries.frame.select(
-        F.col("cluster_id").alias("vec_id"), F.lit(True).alias("is_center")
-    )
+    start = snapshot(canopy.find_canopies(vectors, "vec_id", settings).means).frame
+    assigned = kmeans.fit(usable, "vec_id", start, iterations).nearest(usable, ["vec_id"])
+    chosen = start.select(F.col("cluster_id").alias("vec_id"), F.lit(True).alias("is_center"))
     marked = assigned.join(chosen.distinct(), "vec_id", "left").fillna({"is_center": False})
     return marked.select("vec_id", "is_center", "cluster_id", "distance")
 

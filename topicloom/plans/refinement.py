@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.operators import canopy, kmeans
@@ -32,14 +30,18 @@ def kmeans_warm_start(
 ) -> DataFrame:
     """Retrain from the published centres, so that cluster ids keep their meaning.
 
-    Every iteration is saved. A run that is given the ``out_dir`` of a stopped one carries it on.
+    Every iteration is saved under a digest of the vectors and the starting centres. A run that is
+    given the ``out_dir`` of a stopped one carries it on if both are the same, and else starts anew.
     """
     out_dir = out_dir or new_folder(spark, "warm-start")
     classifier, vectors = _model_and_vectors(spark, data_dir)
     started = classifier.centers.nearest(vectors, ["post_id"], VECTOR).drop("distance")
-    vectors = snapshot(started.withColumnRenamed("cluster_id", "start_cluster_id")).frame
-    saved = f"{out_dir}/iterations-from-{classifier.model.generation}"
-    centers = kmeans.fit(vectors, "post_id", classifier.model.centers, iterations, saved)
+    started = started.withColumnRenamed("cluster_id", "start_cluster_id")
+    stored = snapshot(started, digest=F.hex(F.bit_xor(F.xxhash64("post_id", *VECTOR))))
+    vectors, start = stored.frame, classifier.model.centers
+    start_digest = start.agg(F.hex(kmeans.centers_digest())).first()[0]
+    saved = f"{out_dir}/iterations-{stored.totals['digest']}-{start_digest}"
+    centers = kmeans.fit(vectors, "post_id", start, iterations, saved)
     assigned = centers.nearest(vectors, ["post_id"], ["start_cluster_id"])
     assignments, _ = concurrently(
         spark,
@@ -52,27 +54,14 @@ def kmeans_warm_start(
 def kmeans_convergence(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
     """Trace fit and movement in each iteration of a warm start, to see how many it needs."""
     classifier, vectors = _model_and_vectors(spark, data_dir)
-    vectors = snapshot(vectors).frame
-    steps = list(kmeans.iterate(vectors, "post_id", classifier.model.centers, iterations - 1))
-    passes = (
-        centers.nearest(vectors, ["post_id"]).withColumn("step", F.lit(number))
-        for number, centers in enumerate(steps, start=1)
-    )
-    before = F.lag("cluster_id").over(Window.partitionBy("post_id").orderBy("step"))
-    moved = F.when(before != F.col("cluster_id"), 1).otherwise(0).alias("n_moved")
-    trace = kmeans.summarize(reduce(DataFrame.union, passes), "step", moved)
-
-    # Once the centres rest, later iterations repeat the last one, and nothing moves in them.
-    number = F.col("id").cast("int")
-    numbers = spark.range(1, iterations + 1).withColumn("step", F.least(number, F.lit(len(steps))))
-    report = numbers.join(trace, "step", "left").select(
-        number.alias("round_no"),
-        "mean_distance",
-        F.when(number == F.col("step"), F.col("n_moved")).alias("n_moved"),
-        "n_clusters",
-        "largest_cluster",
+    steps = kmeans.trace(vectors, "post_id", classifier.centers, iterations)
+    figures = [(it.mean_distance, it.n_moved, it.n_clusters, it.largest_cluster) for it in steps]
+    # Once nothing moves, later iterations repeat the last one.
+    figures += (figures[-1:] or [(None, 0, 0, 0)]) * (iterations - len(figures))
+    return spark.createDataFrame(
+        [(number, *row) for number, row in enumerate(figures, start=1)],
+        "round_no int, mean_distance double, n_moved long, n_clusters long, largest_cluster long",
     )
-    return report.fillna(0, ["n_moved", "n_clusters", "largest_cluster"])
 
 
 def canopy_posts(
@@ -84,7 +73,6 @@ def canopy_posts(
     """Cover the posts with overlapping canopies, and write their means as starting ``centers``."""
     out_dir = out_dir or new_folder(spark, "canopies")
     vectors = store_vectors(_model_and_vectors(spark, data_dir)[1])
-    centers = canopy.choose_centers(vectors, "post_id", settings)
-    save(canopy.means(vectors.frame, "post_id", centers, settings), f"{out_dir}/centers")
-    covered = canopy.coverage(vectors.frame, "post_id", centers, settings)
-    return covered.withColumnRenamed("cluster_id", "center_post_id")
+    canopies = canopy.find_canopies(vectors, "post_id", settings)
+    save(canopies.means, f"{out_dir}/centers")
+    return canopies.coverage.withColumnRenamed("cluster_id", "center_post_id")
