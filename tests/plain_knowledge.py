@@ -1,8 +1,15 @@
 """Fact posts worked out without Spark, for the tests to compare with."""
 
+import re
+
 from tests.plain_text import Keywords, clean_wikitext
 from tests.support import rows_of, run_sql, stored_rows
-from topicloom.plans.encyclopedia_sql import RESOLVED_REDIRECTS, TOPIC_TITLES
+from topicloom.plans.encyclopedia_sql import (
+    FETCHED_PAGES,
+    PENDING_FETCHES,
+    RESOLVED_REDIRECTS,
+    TOPIC_TITLES,
+)
 from topicloom.plans.keywords_sql import REQUEST_TOPICS
 
 FINAL_TEXTS = f"""
@@ -32,3 +39,23 @@ def requested_facts(folder):
     texts = fact_texts(folder) | memo
     hits = rows_of(run_sql(folder, TITLE_HITS))
     return [(title, texts[title], title in memo, count) for title, count in hits if title in texts]
+
+
+def crawled_posts(folder):
+    """``(title, status, final_title, word_post, phrase_post)`` for the titles still to fetch."""
+    rules = Keywords(stored_rows(folder, "word_lexicon"))
+    last_first = f"""
+        SELECT title, wikitext FROM ({FETCHED_PAGES}) JOIN api_replies USING (fetch_id)
+        WHERE title IS NOT NULL ORDER BY fetched_at DESC, fetch_id DESC"""
+    pages = dict(rows_of(run_sql(folder, last_first)))
+
+    def follow(title, here, visited):
+        if here not in pages or here in visited:
+            return title, "cycle" if here in visited else "waiting", None, None, None
+        if link := re.search(r"(?ia)#REDIRECT \[\[(.*?)\]\]", pages[here]):
+            return follow(title, link[1].split("#")[0].replace("_", " "), {here, *visited})
+        text = clean_wikitext(pages[here])
+        summaries = rules.top(text), rules.phrases(text)
+        return title, "ready", here, *(" ".join([title, *(it[0] for it in s)]) for s in summaries)
+
+    return [follow(row[0], row[0], set()) for row in rows_of(run_sql(folder, PENDING_FETCHES))]

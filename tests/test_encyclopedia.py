@@ -133,7 +133,7 @@ def test_refreshing_twice_changes_nothing(spark, own_dir, out_dir):
     "job, summary",
     [
         (encyclopedia.generate_page_posts, Keywords.top),
-        (encyclopedia.generate_phrase_posts, Keywords.phrases),
+        (encyclopedia.generate_phrase_posts, Keywords.phrases_then_top),
     ],
     ids=name_of,
 )

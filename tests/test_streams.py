@@ -1,12 +1,14 @@
 import json
+import os
 from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import small_model
-from tests.plain_knowledge import requested_facts
+from tests.plain_knowledge import crawled_posts, requested_facts
 from tests.support import (
     add_rows,
     assert_matches_sql,
@@ -15,21 +17,36 @@ from tests.support import (
     lines_in,
     name_of,
     rows_of,
+    rows_shuffled,
     stored_rows,
 )
+from topicloom.operators.posts import IdClash
 from topicloom.plans import ingestion
+from topicloom.plans.encyclopedia import post_generator
 from topicloom.sources import landing
 from topicloom.sources.models import read_generation
 from topicloom.sources.registry import Registry
 from topicloom.sources.versioned import AppendTable
-from topicloom.streaming import classification, classification_sql, knowledge, posts, posts_sql
+from topicloom.streaming import (
+    classification,
+    classification_sql,
+    crawling,
+    knowledge,
+    posts,
+    posts_sql,
+)
+from topicloom.streaming.outlet import FactOutlet
 from topicloom.streaming.runner import Pace
+from topicloom.workspace import measure
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
 
 def with_a_crash(run, data_dir, own_dir, table, monkeypatch, owner=AppendTable, step="commit"):
-    """Feed a table in two halves, and crash in the second just after ``step`` has done its work."""
+    """Feed a table in two halves, and crash in the second just after ``step`` has done its work.
+
+    The second half comes as a backfill does, in a file that is a month older than the first.
+    """
     Path(own_dir).mkdir()
     for path in Path(data_dir).glob("*.parquet"):
         if path.stem != table:
@@ -38,7 +55,7 @@ def with_a_crash(run, data_dir, own_dir, table, monkeypatch, owner=AppendTable,
     add_rows(own_dir, **{table: rows[1::2]})
     run()
 
-    add_rows(own_dir, **{table: rows[::2]})
+    add_rows(own_dir, days_old=30, **{table: rows[::2]})
     working = getattr(owner, step)
 
     def work_then_crash(*args, **options):
@@ -90,6 +107,74 @@ def test_facts_are_landed_once_despite_a_crash(spark, data_dir, own_dir, out_dir
     assert_rows(spark.read.parquet(f"{out_dir}/memo/*"), memo.items())
 
 
+def test_crawled_titles_are_landed_once_despite_a_crash(
+    spark, data_dir, own_dir, out_dir, monkeypatch
+):
+    run = partial(crawling.crawl_reply_stream, spark, own_dir, out_dir)
+    crawled = with_a_crash(run, data_dir, own_dir, "api_replies", monkeypatch)
+    assert_rows(crawled, crawled_posts(data_dir))
+    landed = [json.loads(line)["id"] for lines in lines_in(f"{out_dir}/landing") for line in lines]
+    assert len(set(landed)) == len(landed) >= crawled.where("status = 'ready'").count()
+
+
+def test_a_title_waits_for_the_end_of_its_chain(spark, own_dir, out_dir):
+    def page(number, title, text):
+        reply = {"query": {"pages": {"1": {"title": title, "revisions": [{"*": text}]}}}}
+        return number, at(number), "query", None, json.dumps(reply)
+
+    search = (1, at(1), "opensearch", "a", '["a", ["A", "Loop", "Known", "Never"]]')
+    chain = [page(2, "A", "#REDIRECT [[B]]"), page(3, "B", "#redirect [[C#top]]")]
+    add_rows(own_dir, title_memo=[("Known", "Known")], word_lexicon=[])
+    add_rows(own_dir, api_replies=[search, *chain, page(4, "Loop", "#REDIRECT [[Loop]]")])
+    late = [page(6, "C", "later"), page(5, "C", "big cat " * 3), (7, at(7), "query", "C", "{")]
+    add_rows(own_dir, api_replies=late)
+    assert_rows(
+        crawling.crawl_reply_stream(spark, own_dir, out_dir, pace=FILE_BY_FILE, summary="phrases"),
+        [
+            ("A", "ready", "C", "A cat big", "A big cat"),
+            ("Loop", "cycle", None, None, None),
+            ("Never", "waiting", None, None, None),
+        ],
+    )
+    landed = ingestion.convert_folder(spark, f"{out_dir}/landing", f"{out_dir}/converted")
+    assert_rows(landed.select("text"), [("A big cat",)])
+
+
+def test_two_titles_with_one_id_stop_the_landing(spark, out_dir, monkeypatch):
+    for module in ("operators.posts", "streaming.outlet"):
+        monkeypatch.setattr(f"topicloom.{module}.negative_id", lambda title: -F.length(title))
+    outlet = FactOutlet(spark, out_dir, None, 11)
+    outlet.land(spark.sql("SELECT 'Cats' title, 'Cats purr' post_text, false from_memo"), 0)
+    with pytest.raises(IdClash, match="Dogs"):
+        outlet.unlanded(measure(spark.sql("SELECT 'Dogs' title")), 1)
+
+
+def test_no_page_is_read_for_a_batch_without_a_new_title(spark, own_dir):
+    add_rows(own_dir, wiki_pages=[(1, "Cats", at(0), "purr")], word_lexicon=[])
+    generator = post_generator(spark, own_dir)
+    generator.pages = generator.pages.where(F.raise_error(F.col("wikitext")).isNull())
+    assert rows_of(generator.for_titles(measure(spark.sql("SELECT 'Dogs' title")))) == []
+
+
+def test_what_a_batch_shuffles_does_not_grow_with_the_history(spark, out_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    seen = AppendTable(session, f"{out_dir}/seen", "post_id long")
+    outlet = FactOutlet(session, out_dir, None, 0)
+    shuffled = []
+    for number in range(5):
+        # Post 0 comes again in every batch, so the range of ids spans the whole history.
+        batch = session.range(number * 500, number * 500 + 500).toDF("post_id")
+        batch = batch.union(session.range(1))
+        spark.sparkContext.setJobGroup(f"batch {number}", "")
+        new = posts.first_sightings(seen, batch, batch, number)
+        titles = outlet.unlanded(measure(new.selectExpr("string(post_id) title")), number).frame
+        outlet.land(titles.selectExpr("title", "title post_text", "false from_memo"), number)
+        shuffled.append(rows_shuffled(spark, f"batch {number}"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 500 < shuffled[1] and shuffled[-1] < shuffled[1] + 100
+
+
 def test_two_streams_can_feed_one_landing_folder(spark, own_dir, out_dir):
     add_rows(
         own_dir,
@@ -117,6 +202,8 @@ def test_watching_a_folder_reads_only_new_files(spark, tmp_path, out_dir):
     (tmp_path / "in").mkdir()
     for name, expected in {"b": (1, "b", 1), "a": (1, "b", 2)}.items():
         (tmp_path / "in" / name).write_text(json.dumps({"id": 1, "text": name}) + f"\nbad {name}\n")
+        if name == "a":
+            os.utime(tmp_path / "in" / name, (0, 1))
         assert_rows(posts.watch_folder(spark, str(tmp_path / "in"), out_dir), [expected])
     quarantine = spark.read.parquet(f"{out_dir}/quarantine/*")
     assert_rows(quarantine.select("raw_line"), [("bad a",), ("bad b",)])

@@ -11,10 +11,11 @@ from topicloom.functions.tokens import ascii_lower
 from topicloom.functions.urls import first_parameter
 from topicloom.functions.wiki_markup import clean_wikitext
 from topicloom.operators import redirects
-from topicloom.operators.keywords import KeywordExtractor
-from topicloom.operators.layout import join_lookup, spread
+from topicloom.operators.keywords import KEYWORDS_PER_TEXT, KeywordExtractor
+from topicloom.operators.layout import join_lookup, rows_with_keys, spread
+from topicloom.operators.posts import require_distinct_ids
 from topicloom.operators.ranking import top_per_group
-from topicloom.workspace import snapshot
+from topicloom.workspace import Sized, snapshot
 
 TITLES_PER_TOPIC = 10
 
@@ -62,42 +63,59 @@ def article_texts(pages: DataFrame) -> DataFrame:
     return plain_texts(spread(articles, "page_id"))
 
 
+def summarize_pages(texts: DataFrame, extractor: KeywordExtractor, summary: str) -> DataFrame:
+    """``page_id``, and in a column named as ``summary`` the list of what sums up the page.
+
+    ``keywords`` and ``phrases`` are those in rank order. ``both`` is the phrases, filled up to ten
+    entries by the keywords that they lack. A page with nothing to list has no row.
+    """
+    if summary == "both":
+        keywords = summarize_pages(texts, extractor, "keywords")
+        phrases = summarize_pages(texts, extractor, "phrases")
+        listed = F.coalesce("phrases", F.array())
+        lacking = F.array_except("keywords", F.split(F.array_join(listed, " "), " "))
+        both = F.slice(F.concat(listed, lacking), 1, KEYWORDS_PER_TEXT).alias("both")
+        return keywords.join(phrases, "page_id", "left").select("page_id", both)
+    if summary == "phrases":
+        ranked = extractor.top_phrases(texts, "page_id")
+        entry = F.struct("phrase_rank", F.col("phrase").alias("words"))
+    elif summary == "keywords":
+        ranked = extractor.top_keywords(texts, "page_id")
+        entry = F.struct("keyword_rank", F.col("keyword").alias("words"))
+    else:
+        raise ValueError(f"a summary is made of keywords, phrases or both, not of {summary}")
+    in_rank_order = F.sort_array(F.collect_list(entry))["words"]
+    return ranked.groupBy("page_id").agg(in_rank_order.alias(summary))
+
+
 class PostGenerator:
-    """Sums up pages as short posts: a title, then the keywords of the page that it leads to.
+    """Sums up pages as short posts: a title, then the ``summary`` of the page that it leads to.
 
-    Redirects are resolved once, at the start. With ``phrases``, a page's key phrases stand in for
-    its keywords.
+    Redirects are resolved once, at the start.
     """
 
-    def __init__(self, pages: DataFrame, extractor: KeywordExtractor, phrases: bool = False):
+    def __init__(self, pages: DataFrame, extractor: KeywordExtractor, summary: str = "keywords"):
         self.pages = pages
         self.extractor = extractor
-        self.phrases = phrases
+        self.summary = summary
         resolved = redirects.resolve(pages).where(F.col("status") == "resolved")
         self._final_pages = resolved.select("title", F.col("final_page_id").alias("page_id"))
 
     def for_all_titles(self) -> DataFrame:
         """``(title, post_id, post_text)`` for every title that leads to a page."""
+        require_distinct_ids(self._final_pages)
         return self._compose(self._final_pages, article_texts(self.pages))
 
-    def for_titles(self, titles: DataFrame) -> DataFrame:
+    def for_titles(self, titles: Sized) -> DataFrame:
         """The same for the given titles. Only the pages that they lead to are cleaned."""
-        wanted = snapshot(self._final_pages.join(titles, "title", "semi"))
-        page_ids = wanted.narrowed(wanted.frame.select("page_id").distinct())
-        pages = join_lookup(spread(self.pages, "page_id"), page_ids, ["page_id"], "semi")
+        wanted = snapshot(rows_with_keys(self._final_pages, titles.select("title")))
+        pages = rows_with_keys(spread(self.pages, "page_id"), wanted.select("page_id"))
         return self._compose(wanted.frame, plain_texts(pages))
 
     def _compose(self, titles: DataFrame, texts: DataFrame) -> DataFrame:
-        if self.phrases:
-            ranked = self.extractor.top_phrases(texts, "page_id")
-            entry = F.struct("phrase_rank", F.col("phrase").alias("words"))
-        else:
-            ranked = self.extractor.top_keywords(texts, "page_id")
-            entry = F.struct("keyword_rank", F.col("keyword").alias("words"))
-        in_rank_order = F.sort_array(F.collect_list(entry))["words"]
-        summaries = snapshot(ranked.groupBy("page_id").agg(in_rank_order.alias("summary")))
+        summaries = snapshot(summarize_pages(texts, self.extractor, self.summary))
         return join_lookup(titles, summaries, ["page_id"], "left").select(
             "title",
             negative_id(F.col("title")).alias("post_id"),
-            F.concat_ws(" ", "title", "summary").alias("post_text"),
+            F.concat_ws(" ", "title", self.summary).alias("post_text"),
         )

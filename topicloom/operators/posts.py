@@ -82,6 +82,18 @@ def old_crawler_posts(lines: DataFrame) -> DataFrame:
     )
 
 
+class IdClash(ValueError):
+    """Two titles hash to the same post id."""
+
+
+def require_distinct_ids(titles: DataFrame) -> None:
+    """Fail if two of the distinct titles have the same ``negative_id``."""
+    by_id = titles.groupBy(negative_id(F.col("title")))
+    if clash := by_id.agg(F.count("*").alias("n")).where(F.col("n") > 1).first():
+        named = titles.where(negative_id(F.col("title")) == clash[0]).select("title").head(2)
+        raise IdClash(f"the titles {named[0].title!r} and {named[1].title!r} get the same post id")
+
+
 def with_free_ids(rows: DataFrame, key: list[str], taken: DataFrame | None = None) -> Sized:
     """Give each row a negative ``post_id`` that no other row, and no post in ``taken``, has.
 

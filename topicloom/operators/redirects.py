@@ -50,9 +50,12 @@ def resolve(pages: DataFrame) -> DataFrame:
     The status is ``resolved``, ``missing`` if the chain names a page that doesn't exist, or
     ``cycle``. A page that isn't a redirect resolves to itself.
     """
-    links = snapshot(
-        pages.select("page_id", "title", redirect_target(F.col("wikitext")).alias("target"))
-    )
+    target = redirect_target(F.col("wikitext")).alias("target")
+    return resolve_links(snapshot(pages.select("page_id", "title", target)))
+
+
+def resolve_links(links: Sized) -> DataFrame:
+    """As ``resolve``, from each page's ``page_id``, ``title`` and any redirect ``target``."""
     pointers = _store(_first_steps(links))
     # While any open chain has an end, every jump closes at least one. What stays open is a loop.
     open_before = None

@@ -16,7 +16,7 @@ from topicloom.plans.keywords import keyword_extractor, request_topics
 from topicloom.sources import landing
 from topicloom.sources.tables import SCHEMAS, read_table
 from topicloom.sources.versioned import AppendTable, KeyedTable
-from topicloom.workspace import new_folder, save, scratch_scope
+from topicloom.workspace import new_folder, save, scratch_scope, snapshot
 
 PAGE_STORE_SCHEMA = f"{SCHEMAS['wiki_pages']}, outcome string"
 
@@ -51,19 +51,19 @@ def search_topic_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return titles_by_topic(read_table(spark, data_dir, "wiki_pages")).join(topics, "topic")
 
 
-def post_generator(spark: SparkSession, data_dir: str, phrases: bool = False) -> PostGenerator:
+def post_generator(spark: SparkSession, data_dir: str, summary: str = "keywords") -> PostGenerator:
     """A generator of fact posts from the stored pages."""
     pages = read_table(spark, data_dir, "wiki_pages")
-    return PostGenerator(pages, keyword_extractor(spark, data_dir), phrases)
+    return PostGenerator(pages, keyword_extractor(spark, data_dir), summary)
 
 
 def generate_page_posts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, phrases: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, summary: str = "keywords"
 ) -> DataFrame:
     """Write a fact post for every title, as the table ``posts`` and as JSON ``lines`` to land."""
     out_dir = out_dir or new_folder(spark, "facts")
     with scratch_scope():
-        posts = save(post_generator(spark, data_dir, phrases).for_all_titles(), f"{out_dir}/posts")
+        posts = save(post_generator(spark, data_dir, summary).for_all_titles(), f"{out_dir}/posts")
     lines = landing.as_lines(posts.withColumnRenamed("post_text", "text"))
     landing.write_lines(lines, f"{out_dir}/lines")
     return posts
@@ -72,8 +72,8 @@ def generate_page_posts(
 def generate_phrase_posts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write fact posts made of key phrases, which keeps names and fixed expressions together."""
-    return generate_page_posts(spark, data_dir, out_dir, phrases=True)
+    """Write fact posts of key phrases, which keep names together, filled up with keywords."""
+    return generate_page_posts(spark, data_dir, out_dir, summary="both")
 
 
 def extract_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +144,7 @@ def upsert_title_memo(spark: SparkSession, data_dir: str, out_dir: str | None =
     remembered = read_table(spark, data_dir, "title_memo")
     memo.commit(remembered.withColumn("is_new", F.lit(False)), version=0)
     found = found_titles(read_table(spark, data_dir, "api_replies"))
-    posts = post_generator(spark, data_dir).for_titles(found.join(memo.read(), "title", "anti"))
+    unknown = snapshot(found.join(memo.read(), "title", "anti"))
+    posts = post_generator(spark, data_dir).for_titles(unknown)
     memo.commit(posts.withColumn("is_new", F.lit(True)))
     return memo.read()

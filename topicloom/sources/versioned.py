@@ -40,8 +40,12 @@ def new_part(folder: str, first: int, last: int) -> str:
 
 def complete_parts(spark: SparkSession, folder: str, before: int | None = None) -> list[Part]:
     """The fewest complete parts that hold all versions, or those ``before`` one; oldest first."""
+    return _fewest(spark, _attempts(spark, folder), before)
+
+
+def _fewest(spark: SparkSession, attempts: list[Part], before: int | None) -> list[Part]:
     chosen = []
-    for part in sorted(_attempts(spark, folder), key=lambda part: (-part.last, part.first)):
+    for part in sorted(attempts, key=lambda part: (-part.last, part.first)):
         if (before is None or part.last < before) and files.is_complete(spark, part.path):
             chosen.append(part)
             before = part.first
@@ -60,33 +64,53 @@ class AppendTable:
         self.spark = spark
         self.folder = folder
         self.empty = spark.createDataFrame([], schema).limit(0)
+        self._written: int | None = None
+        self._live: list[Part] = []
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before a version."""
-        return self._rows([part.path for part in complete_parts(self.spark, self.folder, before)])
+        return self._rows([part.path for part in _fewest(self.spark, self._parts(before), before)])
 
     def commit(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Store rows as a version, by default the next, and return that version's rows."""
+        parts = self._parts(version)
         if version is None:
-            parts = complete_parts(self.spark, self.folder)
-            version = parts[-1].last + 1 if parts else 0
-        for first, last, path in _attempts(self.spark, self.folder):
+            version = max((part.last + 1 for part in _fewest(self.spark, parts, None)), default=0)
+        for first, last, path in parts:
             if first == last == version and files.is_complete(self.spark, path):
                 return self._scan(path)
-        stored = save(rows.to(self.empty.schema), new_part(self.folder, version, version))
+        own = Part(version, version, new_part(self.folder, version, version))
+        stored = save(rows.to(self.empty.schema), own.path)
+        live = [*_fewest(self.spark, parts, version), own]
         run = 1
         while (version + 1) % (run * MERGE_FACTOR) == 0:
             run *= MERGE_FACTOR
-        if run > 1:
-            self.compact(since=version + 1 - run)
+        self._written, self._live = version, live + self._merge(live, since=version + 1 - run)
         return stored
 
-    def compact(self, since: int = 0) -> None:
-        """Merge the versions from ``since`` on, by default the whole table, into one part."""
-        parts = [part for part in complete_parts(self.spark, self.folder) if part.first >= since]
-        if len(parts) > 1:
-            merged = self._rows([part.path for part in parts])
-            save(merged, new_part(self.folder, parts[0].first, parts[-1].last))
+    def compact(self) -> None:
+        """Merge the whole table into one part."""
+        self._merge(complete_parts(self.spark, self.folder), since=0)
+
+    def _parts(self, version: int | None) -> list[Part]:
+        """The parts that can matter at a version.
+
+        A stream goes on from the version that it wrote last, and so needn't list the folder, which
+        grows with every commit.
+        """
+        if self._written is not None and version in (self._written, self._written + 1):
+            return self._live
+        return _attempts(self.spark, self.folder)
+
+    def _merge(self, parts: list[Part], since: int) -> list[Part]:
+        """Write the parts from a version on as one, if they are several, and give that part."""
+        parts = [part for part in parts if part.first >= since]
+        if len(parts) < 2:
+            return []
+        span = parts[0].first, parts[-1].last
+        merged = Part(*span, new_part(self.folder, *span))
+        save(self._rows([part.path for part in parts]), merged.path)
+        return [merged]
 
     def _scan(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(self.empty.schema).parquet(*paths) if paths else self.empty

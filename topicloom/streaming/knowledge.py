@@ -2,49 +2,33 @@
 
 from __future__ import annotations
 
-from hashlib import sha256
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.functions.titles import negative_id
 from topicloom.operators.keywords import KeywordExtractor
 from topicloom.operators.knowledge import PostGenerator, submitted_texts, titles_by_topic
-from topicloom.sources import files, landing
+from topicloom.operators.layout import rows_with_keys
 from topicloom.sources.tables import SCHEMAS, read_table, stream_table
 from topicloom.sources.versioned import AppendTable, KeyedTable
+from topicloom.streaming.outlet import POSTS_PER_FILE, FactOutlet
 from topicloom.streaming.runner import Pace, run
-from topicloom.workspace import concurrently, new_folder, snapshot
-
-POSTS_PER_FILE = 11
+from topicloom.workspace import concurrently, measure, new_folder, snapshot
 
 
 class FactFeeder:
     """Looks up the topics of each batch, and lands one fact post for every title it first finds.
 
-    ``memo`` holds every text ever generated, ``posts`` those that were landed, and ``hits`` how
-    often each title was found. Version 0 of the memo is what earlier runs remembered, so a batch
-    commits under its number plus one. The encyclopedia is indexed once, when the stream starts.
+    ``memo`` holds every text ever generated, and ``hits`` how often each title was found. Version 0
+    of the memo is what earlier runs remembered, so a batch commits under its number plus one. The
+    encyclopedia is indexed once, when the stream starts. The index and the history are narrowed to
+    a batch's own topics and titles before any shuffle.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        out_dir: str,
-        landing_dir: str,
-        posts_per_file: int = POSTS_PER_FILE,
+        self, spark: SparkSession, data_dir: str, out_dir: str, outlet: FactOutlet, summary: str
     ):
-        self.landing_dir = landing_dir
-        self.posts_per_file = posts_per_file
-        # Every stream numbers its batches from 0, and several may feed one landing folder.
-        self.sender = sha256(files.qualified(spark, out_dir).encode()).hexdigest()[:12]
+        self.outlet = outlet
         self.memo = AppendTable(spark, f"{out_dir}/memo", SCHEMAS["title_memo"])
-        self.posts = AppendTable(
-            spark,
-            f"{out_dir}/posts",
-            "title string, post_id long, post_text string, from_memo boolean",
-        )
         self.hits = KeyedTable(
             spark, f"{out_dir}/hits", "title string, hits long", ["title"], {"hits": F.sum}
         )
@@ -52,28 +36,25 @@ class FactFeeder:
         self.extractor = KeywordExtractor(read_table(spark, data_dir, "word_lexicon"))
         self.generator, self.titles, _ = concurrently(
             spark,
-            lambda: PostGenerator(pages, self.extractor),
+            lambda: PostGenerator(pages, self.extractor, summary),
             lambda: snapshot(titles_by_topic(pages).select("topic", "title")).frame,
             lambda: self.memo.commit(read_table(spark, data_dir, "title_memo"), version=0),
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        topics = self.extractor.topics(submitted_texts(batch), "request_id").groupBy("topic")
-        finds = topics.count().join(self.titles, "topic").groupBy("title")
-        found = self.hits.commit(finds.agg(F.sum("count").alias("hits")), version)
+        asked = self.extractor.topics(submitted_texts(batch), "request_id")
+        topics = snapshot(asked.groupBy("topic").count())
+        finds = rows_with_keys(self.titles, topics.select("topic")).join(topics.frame, "topic")
+        found = self.hits.commit(finds.groupBy("title").agg(F.sum("count").alias("hits")), version)
 
-        unlanded = found.select("title").join(self.posts.read(before=version), "title", "anti")
-        remembered = self.memo.read(before=version)
-        unknown = unlanded.join(remembered, "title", "anti")
+        unlanded = self.outlet.unlanded(measure(found), version)
+        recalled = rows_with_keys(self.memo.read(before=version), unlanded)
+        unknown = unlanded.narrowed(unlanded.frame.join(recalled, "title", "anti"))
         generated = self.memo.commit(self.generator.for_titles(unknown), version)
-        recalled = remembered.join(unlanded, "title", "semi").withColumn("from_memo", F.lit(True))
-        texts = recalled.unionByName(generated.withColumn("from_memo", F.lit(False)))
-        posts = self.posts.commit(texts.withColumn("post_id", negative_id(F.col("title"))), version)
-
-        lines = landing.as_lines(posts.withColumnRenamed("post_text", "text"))
-        delivery = f"facts-{self.sender}-{version:010d}"
-        landing.deliver(lines, self.landing_dir, delivery, self.posts_per_file)
+        texts = recalled.withColumn("from_memo", F.lit(True))
+        texts = texts.unionByName(generated.withColumn("from_memo", F.lit(False)))
+        self.outlet.land(texts, version)
 
 
 def knowledge_post_stream(
@@ -83,11 +64,15 @@ def knowledge_post_stream(
     landing_dir: str | None = None,
     pace: Pace = Pace(),
     posts_per_file: int = POSTS_PER_FILE,
+    summary: str = "keywords",
 ) -> DataFrame:
-    """Land fact posts for the texts in the request log as it grows, and return all so far."""
+    """Land fact posts for the texts in the request log as it grows, and return all so far.
+
+    New posts sum up their page by its ``keywords``, its ``phrases`` or ``both``.
+    """
     out_dir = out_dir or new_folder(spark, "knowledge")
-    landing_dir = landing_dir or f"{out_dir}/landing"
-    feeder = FactFeeder(spark, data_dir, out_dir, landing_dir, posts_per_file)
+    outlet = FactOutlet(spark, out_dir, landing_dir, posts_per_file)
+    feeder = FactFeeder(spark, data_dir, out_dir, outlet, summary)
     requests = stream_table(spark, data_dir, "service_requests", pace.files_per_batch)
     run(requests, feeder.process, out_dir, pace)
-    return feeder.posts.read().join(feeder.hits.read(), "title")
+    return outlet.posts.read().join(feeder.hits.read(), "title")

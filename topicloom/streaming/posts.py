@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.tokens import training_words
 from topicloom.operators.classifier import Classifier
-from topicloom.operators.layout import spread
+from topicloom.operators.layout import rows_with_keys, spread
 from topicloom.operators.posts import accepted, parse_posts, rejected
 from topicloom.sources import landing
 from topicloom.sources.models import published_model
 from topicloom.sources.tables import stream_table
 from topicloom.sources.versioned import AppendTable, KeyedTable
 from topicloom.streaming.runner import Pace, run
-from topicloom.workspace import new_folder
+from topicloom.workspace import new_folder, snapshot
 
 
 def convert_stream(lines: DataFrame, out_dir: str, pace: Pace = Pace()) -> DataFrame:
@@ -70,13 +70,14 @@ def first_sightings(
 ) -> DataFrame:
     """Record and return the distinct ``sightings`` of a batch's posts that no earlier batch had.
 
-    Earlier ones are read only within the batch's range of post ids. Ids rise with time, so
-    Parquet's statistics skip most of the history.
+    The history is narrowed to the batch's own posts before any shuffle. Ids rise with time, so
+    unless a post is late, Parquet's statistics also skip most of it.
     """
     new = sightings.distinct()
     if batch_id:
-        lowest, highest = batch.agg(F.min("post_id"), F.max("post_id")).first()
-        earlier = seen.read(before=batch_id).where(F.col("post_id").between(lowest, highest))
+        ids = snapshot(batch.select("post_id"), low=F.min("post_id"), high=F.max("post_id"))
+        in_range = F.col("post_id").between(ids.totals["low"], ids.totals["high"])
+        earlier = rows_with_keys(seen.read(before=batch_id).where(in_range), ids)
         # Spark would push an anti join below the distinct, and so shuffle every copy of a post.
         marked = new.join(earlier.withColumn("seen", F.lit(True)), new.columns, "left")
         new = marked.where(F.col("seen").isNull())
