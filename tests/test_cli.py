@@ -17,6 +17,8 @@ def test_a_published_model_gives_its_training_posts_their_own_clusters(spark, tm
     cli.main(["classify", landing, registry, out])
     trained = spark.read.parquet(f"{registry}/slot-2/assignments").drop("n_terms")
     assert_rows(spark.read.parquet(f"{out}/assignments").drop("status"), rows_of(trained))
+    cli.main(["describe", registry, out])
+    assert_rows(spark.read.json(f"{out}/descriptions").select("id"), [(0,), (1,)])
 
 
 def test_a_table_job_runs_by_name(spark, data_dir, out_dir):

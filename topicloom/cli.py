@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from topicloom import plans, streaming
 from topicloom.operators.articles import Extraction
 from topicloom.operators.kmeans import KMeansSettings
-from topicloom.plans import classification, dumps, ingestion, models, training
+from topicloom.plans import classification, cluster_reports, dumps, ingestion, models, training
 from topicloom.session import build_session
 from topicloom.sources import files
 from topicloom.sources.dumps import MIN_FILE_BYTES, ArticleFiles
-from topicloom.sources.registry import ModelUnavailable
+from topicloom.sources.registry import ModelUnavailable, Registry
 from topicloom.streaming.posts import watch_folder
 from topicloom.streaming.runner import Pace
 from topicloom.workspace import save, scratch_scope
@@ -76,6 +76,12 @@ def classify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return classification.classify_folder(spark, args.landing_dir, args.registry_dir, args.out_dir)
 
 
+def describe(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write the weighted words of each cluster of a registry's current model as JSON."""
+    model = Registry(spark, args.registry_dir).current_model()
+    return cluster_reports.describe_model(model, args.out_dir)
+
+
 def export_ids(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the cluster ids of each generation in the model tables as text."""
     return models.export_centroid_ids(spark, args.model_dir, args.out_dir)
@@ -91,8 +97,12 @@ def extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a job on a folder of input tables, and write its rows as the next table "result-N"."""
     job = table_jobs()[args.job]
-    offered = {"out_dir": args.out_dir, "pace": _pace(args)}
-    taken = {name: offered[name] for name in offered.keys() & inspect.signature(job).parameters}
+    parameters = inspect.signature(job).parameters
+    chosen = {name: vars(args)[name] for name in ("registry_dir", "summary") if vars(args)[name]}
+    if unknown := chosen.keys() - parameters:
+        raise SystemExit(f"topicloom: {args.job} takes no {', '.join(sorted(unknown))}")
+    offered = {"out_dir": args.out_dir, "pace": _pace(args), **chosen}
+    taken = {name: offered[name] for name in offered.keys() & parameters}
     paths = (f"{args.out_dir}/result-{number}" for number in count(1))
     unused = next(path for path in paths if not files.exists(spark, path))
     return save(job(spark, args.data_dir, **taken), unused)
@@ -120,9 +130,13 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(convert, "landing_dir", "out_dir")
     add(classify, "landing_dir", "registry_dir", "out_dir")
+    add(describe, "registry_dir", "out_dir")
     add(export_ids, "model_dir", "out_dir")
 
-    for command in (add(watch, "landing_dir", "out_dir"), add(run, "job", "data_dir", "out_dir")):
+    any_job = add(run, "job", "data_dir", "out_dir")
+    any_job.add_argument("--registry-dir", help="serve this registry's model, not the model tables")
+    any_job.add_argument("--summary", choices=["keywords", "phrases"], help="what fact posts hold")
+    for command in (add(watch, "landing_dir", "out_dir"), any_job):
         command.add_argument("--every", help='keep a stream running, as in "30 seconds"')
         command.add_argument("--files-per-batch", type=int, help="the most files in a micro-batch")
 

@@ -35,6 +35,10 @@ def serving_tokens(text: Column) -> Column:
     return matches(text, f"[^{re.escape(SERVING_DELIMITERS)}]+")
 
 
+# The ways in which a model may ask for the texts that it classifies to be cut.
+ANALYSERS = {"serving": serving_tokens, "training": training_terms}
+
+
 def serving_piece_count(text: Column) -> Column:
     """How many pieces the serving delimiters make, counting empty ones except at the end."""
     trimmed = F.rtrim(text, F.lit(SERVING_DELIMITERS))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.scores import inverse_document_frequency
-from topicloom.functions.tokens import serving_tokens
+from topicloom.functions.tokens import ANALYSERS
 from topicloom.operators.nearest import Centers
 from topicloom.operators.vectorizer import Vectorizer
 from topicloom.operators.vectors import has_vector
@@ -26,6 +26,7 @@ class Classifier:
 
     def __init__(self, model: Model):
         self.model = model
+        self.tokenizer = ANALYSERS[model.analyser]
 
     @cached_property
     def vectorizer(self) -> Vectorizer:
@@ -46,7 +47,7 @@ class Classifier:
 
     def vectors(self, texts: DataFrame, keys: list[str]) -> DataFrame:
         """The unit vectors of the texts that have a known term."""
-        tokens = serving_tokens(F.col("text"))
+        tokens = self.tokenizer(F.col("text"))
         return self.vectorizer.vectorize(texts, keys, tokens).where(has_vector())
 
     def classify(
@@ -54,14 +55,16 @@ class Classifier:
         texts: DataFrame,
         keys: list[str],
         carry: Sequence[str] = (),
-        tokenizer: Callable[[Column], Column] = serving_tokens,
+        tokenizer: Callable[[Column], Column] | None = None,
         tolerance: float = 0.0,
     ) -> DataFrame:
         """``(keys, carry, status, cluster_id, score)``, where the score is the cosine distance.
 
-        The status is ``ok``, ``no_known_terms``, or ``no_model`` if the model has no centre.
+        The status is ``ok``, ``no_known_terms``, or ``no_model`` if the model has no centre. Texts
+        are cut as the model asks, unless another ``tokenizer`` is given.
         """
-        vectors = self.load().vectorizer.vectorize(texts, keys, tokenizer(F.col("text")), carry)
+        tokens = (tokenizer or self.tokenizer)(F.col("text"))
+        vectors = self.load().vectorizer.vectorize(texts, keys, tokens, carry)
         found = self.centers.nearest(
             vectors.withColumn("known", has_vector()), keys, [*carry, "known"], tolerance
         )

@@ -16,40 +16,37 @@ from topicloom.operators.vectors import VECTOR
 from topicloom.plans.ingestion import convert_folder
 from topicloom.plans.vocabulary import archived_posts
 from topicloom.sources.models import newest_models, published_model
-from topicloom.sources.registry import ModelUnavailable, Registry
+from topicloom.sources.registry import Registry, serving_model
 from topicloom.sources.tables import read_table
 from topicloom.workspace import Sized, measure, new_folder, save, scratch_scope, snapshot
 
 
-def classified_posts(spark: SparkSession, data_dir: str, tolerance: float = 0.0) -> DataFrame:
+def classified_posts(
+    spark: SparkSession, data_dir: str, tolerance: float = 0.0, registry_dir: str | None = None
+) -> DataFrame:
     """``(post_id, status, cluster_id, score)`` for the archive, without writing anything."""
-    classifier = Classifier(published_model(spark, data_dir))
+    classifier = Classifier(serving_model(spark, data_dir, registry_dir))
     return classifier.classify(archived_posts(spark, data_dir), ["post_id"], tolerance=tolerance)
 
 
-def classify_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def classify_posts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, registry_dir: str | None = None
+) -> DataFrame:
     """Assign every archived post to its nearest centre, and write the ``assignments``."""
     out_dir = out_dir or new_folder(spark, "classified")
     with scratch_scope():
-        return save(classified_posts(spark, data_dir), f"{out_dir}/assignments")
+        classified = classified_posts(spark, data_dir, registry_dir=registry_dir)
+        return save(classified, f"{out_dir}/assignments")
 
 
 @scratch_scope()
 def classify_folder(
     spark: SparkSession, landing_dir: str, registry_dir: str, out_dir: str
 ) -> DataFrame:
-    """Convert a folder of JSON lines, and classify its posts with a registry's current model.
-
-    Texts are cut into terms as in training, so a training post gets the cluster that it had there.
-    """
-    registry = Registry(spark, registry_dir)
-    manifest = registry.current()
-    if manifest is None:
-        raise ModelUnavailable(f"no model has been published to {registry_dir}")
+    """Convert a folder of JSON lines, and classify its posts with a registry's current model."""
+    classifier = Classifier(Registry(spark, registry_dir).current_model())
     posts = greatest_texts(convert_folder(spark, landing_dir, out_dir))
-    classifier = Classifier(registry.load(manifest))
-    classified = classifier.classify(posts, ["post_id"], tokenizer=training_terms)
-    return save(classified, f"{out_dir}/assignments")
+    return save(classifier.classify(posts, ["post_id"]), f"{out_dir}/assignments")
 
 
 def approx_nearest_cluster(
@@ -118,13 +115,15 @@ def classify_with_training_terms(spark: SparkSession, data_dir: str) -> DataFram
     return both.withColumn("changed", changed).drop("usual_id")
 
 
-def classify_across_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_across_shards(
+    spark: SparkSession, data_dir: str, registry_dir: str | None = None
+) -> DataFrame:
     """Give each post the best answer of the workers, and mark what gaps in their shares cost.
 
     The best of the workers' nearest centres is the nearest of all centres that some worker
     serves. So one search over those does for any number of workers.
     """
-    model = published_model(spark, data_dir)
+    model = serving_model(spark, data_dir, registry_dir)
     classifier = Classifier(model).load()
     shares = worker_shares(read_table(spark, data_dir, "model_loads"), model.generation)
     owners = snapshot(shares.groupBy("cluster_id").agg(F.min("worker_id").alias("worker_id")))

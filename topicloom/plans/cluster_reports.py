@@ -12,6 +12,7 @@ from topicloom.operators.posts import latest_posts
 from topicloom.operators.ranking import top_per_group
 from topicloom.plans.vocabulary import archived_posts
 from topicloom.sources.models import Model, published_model
+from topicloom.sources.registry import serving_model
 from topicloom.sources.tables import read_table
 from topicloom.workspace import measure, new_folder, save, snapshot
 
@@ -29,24 +30,32 @@ def _archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return _members(published_model(spark, data_dir), archived_posts(spark, data_dir), "post_id")
 
 
-def cluster_words(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """List the weighted words of every cluster, and write one JSON description per cluster."""
-    model = published_model(spark, data_dir)
-    folder = f"{out_dir or new_folder(spark, 'cluster-words')}/descriptions"
-    descriptions(model).select("json").write.text(folder)
+def describe_model(model: Model, out_dir: str) -> DataFrame:
+    """Write one JSON line per cluster to ``descriptions``, and return the words in them."""
+    descriptions(model).select("json").write.text(f"{out_dir}/descriptions")
     return telling_words(model)
 
 
-def cluster_top_words(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def cluster_words(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, registry_dir: str | None = None
+) -> DataFrame:
+    """List the weighted words of every cluster, and write one JSON description per cluster."""
+    model = serving_model(spark, data_dir, registry_dir)
+    return describe_model(model, out_dir or new_folder(spark, "cluster-words"))
+
+
+def cluster_top_words(
+    spark: SparkSession, data_dir: str, count: int = 10, registry_dir: str | None = None
+) -> DataFrame:
     """Label each cluster with its heaviest words."""
-    words = telling_words(published_model(spark, data_dir)).dropna(subset="word")
+    words = telling_words(serving_model(spark, data_dir, registry_dir)).dropna(subset="word")
     order = [F.desc("score"), F.asc("word")]
     ranked = top_per_group(words, "cluster_id", order, count, "word_rank")
     return ranked.select("cluster_id", "word_rank", "word", "score")
 
 
 def describe_cluster_requests(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, registry_dir: str | None = None
 ) -> DataFrame:
     """Answer each logged request for a cluster with its words, and write the ``replies``.
 
@@ -56,7 +65,7 @@ def describe_cluster_requests(
     cluster_id = F.when(payload.rlike(r"^[+-]?\d+\z"), payload.try_cast("int")).cast("long")
     requests = read_table(spark, data_dir, "service_requests").where(F.col("endpoint") == "/query")
     asked = requests.select("request_id", cluster_id.alias("cluster_id"))
-    described = snapshot(descriptions(published_model(spark, data_dir)))
+    described = snapshot(descriptions(serving_model(spark, data_dir, registry_dir)))
     status = (
         F.when(F.col("cluster_id").isNull(), "bad_request")
         .when(F.col("words").isNull(), NO_SUCH_CLUSTER)

@@ -28,16 +28,22 @@ def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "post_lines"), "file_name", "line_offset")
 
 
+def parse_once(lines: DataFrame) -> DataFrame:
+    """The result of ``parse_posts``, stored. Only the bad lines keep their ``raw_line``."""
+    if_bad = F.when(F.col("reason").isNotNull(), F.col("raw_line"))
+    return snapshot(parse_posts(lines).withColumn("raw_line", if_bad)).frame
+
+
 @scratch_scope()
-def convert_lines(lines: DataFrame, out_dir: str, mode: str = "error") -> DataFrame:
-    """Write good lines to the table ``posts`` and bad ones to ``quarantine``; return the posts.
+def convert_lines(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Read and parse each line once, without a shuffle, and ``write_parsed``."""
+    return write_parsed(parse_once(lines), out_dir)
 
-    Each line is read and parsed once, and nothing is shuffled.
-    """
-    if_bad = F.when(F.col("reason").isNotNull(), F.col("raw_line"))
-    parsed = snapshot(parse_posts(lines).withColumn("raw_line", if_bad)).frame
+
+def write_parsed(parsed: DataFrame, out_dir: str, mode: str = "error") -> DataFrame:
+    """Write good lines to the table ``posts`` and bad ones to ``quarantine``; return the posts."""
     posts, _ = concurrently(
-        lines.sparkSession,
+        parsed.sparkSession,
         lambda: save(accepted(parsed).select("post_id", "text"), f"{out_dir}/posts", mode),
         lambda: save(rejected(parsed), f"{out_dir}/quarantine", mode),
     )

@@ -15,10 +15,9 @@ from topicloom.sources.models import (
     cluster_id_lines,
     generations_in,
     newest_models,
-    published_model,
     read_generation,
 )
-from topicloom.sources.registry import IncompleteModel, Registry
+from topicloom.sources.registry import IncompleteModel, Registry, serving_model
 from topicloom.sources.tables import read_table
 from topicloom.workspace import concurrently, new_folder, snapshot
 
@@ -112,9 +111,14 @@ def export_centroid_ids(
     )
 
 
-def load_worker_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_worker_shards(
+    spark: SparkSession, data_dir: str, registry_dir: str | None = None
+) -> DataFrame:
     """Report what each order to a worker loads. An unreadable order fails on its own."""
-    terms, frequencies, centers = (read_table(spark, data_dir, name) for name in MODEL_TABLES)
+    if registry_dir:
+        terms, frequencies, centers = Registry(spark, registry_dir).tables()
+    else:
+        terms, frequencies, centers = (read_table(spark, data_dir, name) for name in MODEL_TABLES)
     loads = read_table(spark, data_dir, "model_loads").withColumn(
         "ids", listed_ids(F.col("centroid_list"))
     )
@@ -140,9 +144,11 @@ def load_worker_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def shard_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def shard_coverage(
+    spark: SparkSession, data_dir: str, registry_dir: str | None = None
+) -> DataFrame:
     """Count the workers that serve each centre, to find gaps, overlaps and ids that don't exist."""
-    model = published_model(spark, data_dir)
+    model = serving_model(spark, data_dir, registry_dir)
     shares = worker_shares(read_table(spark, data_dir, "model_loads"), model.generation)
     served = shares.groupBy("cluster_id").agg(F.count("*").alias("n_workers"))
     clusters = model.cluster_ids.withColumn("exists", F.lit(True))

@@ -21,13 +21,17 @@ MODEL_TABLES = ("model_terms", "model_freqs", "model_centroids")
 
 @dataclass(frozen=True)
 class Model:
-    """All that a classifier needs. Term and cluster ids mean something only within one model."""
+    """All that a classifier needs. Term and cluster ids mean something only within one model.
+
+    ``analyser`` is the key in ``tokens.ANALYSERS`` of how texts are cut for this model.
+    """
 
     generation: int | None
     dictionary: DataFrame
     frequencies: DataFrame
     centers: DataFrame
     corpus_size: int = ASSUMED_CORPUS_SIZE
+    analyser: str = "serving"
 
     @property
     def cluster_ids(self) -> DataFrame:

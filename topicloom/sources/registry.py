@@ -14,7 +14,8 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topicloom.sources import files
 from topicloom.sources.models import (
@@ -23,6 +24,7 @@ from topicloom.sources.models import (
     FREQUENCIES_SCHEMA,
     Model,
     cluster_id_lines,
+    published_model,
 )
 from topicloom.workspace import concurrently, save
 
@@ -50,7 +52,7 @@ class Slot:
 
 @dataclass(frozen=True)
 class Manifest:
-    """Where the parts of a published generation are."""
+    """Where the parts of a published generation are, and how texts are cut and weighed for it."""
 
     sequence: int
     generation: int
@@ -60,6 +62,7 @@ class Manifest:
     frequency_file: str
     centroid_file: str
     centroids: str
+    analyser: str = "serving"
 
 
 class Registry:
@@ -103,8 +106,26 @@ class Registry:
             self.spark.read.schema(FREQUENCIES_SCHEMA).parquet(manifest.frequency_file),
             self.spark.read.schema(CENTERS_SCHEMA).parquet(manifest.centroid_file),
             manifest.corpus_size,
+            manifest.analyser,
         )
 
+    def current_model(self) -> Model:
+        """The model that the newest manifest names."""
+        manifest = self.current()
+        if manifest is None:
+            raise ModelUnavailable(f"no model has been published to {self.folder}")
+        return self.load(manifest)
+
+    def tables(self) -> list[DataFrame]:
+        """Dictionaries, frequencies and centres of the models still held, with ``generation``."""
+        schemas = (DICTIONARY_SCHEMA, FREQUENCIES_SCHEMA, CENTERS_SCHEMA)
+        tables = [self.spark.createDataFrame([], f"{it}, generation long") for it in schemas]
+        for model in map(self.load, filter(self.holds, self.manifests())):
+            parts = (model.dictionary, model.frequencies, model.centers)
+            marked = (part.withColumn("generation", F.lit(model.generation)) for part in parts)
+            tables = list(map(DataFrame.union, tables, marked))
+        return tables
+
     def claim(self, generation: int | None = None) -> Slot:
         """Take the next slot for a generation, by default the one after the current."""
         current = self.current()
@@ -116,7 +137,7 @@ class Registry:
         files.write_text(self.spark, f"{slot.folder}/_OWNER", str(slot.sequence))
         return slot
 
-    def commit(self, slot: Slot, corpus_size: int) -> Manifest:
+    def commit(self, slot: Slot, corpus_size: int, analyser: str) -> Manifest:
         """Make current the dictionary, frequencies and centres that were written to the slot."""
         manifest = Manifest(
             slot.sequence,
@@ -127,6 +148,7 @@ class Registry:
             frequency_file=f"{slot.folder}/frequencies",
             centroid_file=f"{slot.folder}/centers",
             centroids=f"{slot.folder}/center_ids",
+            analyser=analyser,
         )
         id_lines = cluster_id_lines(self.load(manifest).centers)
         id_lines.write.mode("overwrite").text(manifest.centroids)
@@ -149,4 +171,11 @@ class Registry:
             lambda: save(model.frequencies, f"{slot.folder}/frequencies", "overwrite"),
             lambda: save(model.centers, f"{slot.folder}/centers", "overwrite"),
         )
-        return self.commit(slot, model.corpus_size)
+        return self.commit(slot, model.corpus_size, model.analyser)
+
+
+def serving_model(spark: SparkSession, data_dir: str, registry_dir: str | None) -> Model:
+    """The current model of a registry if one is named, and else the newest in the model tables."""
+    if registry_dir:
+        return Registry(spark, registry_dir).current_model()
+    return published_model(spark, data_dir)
