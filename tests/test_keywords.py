@@ -127,6 +127,16 @@ def test_neighbours_decide_the_class_of_an_unknown_word(spark, own_dir, limit_br
     assert_rows(guessed.select("word_no", "pos_tag"), [(41, "NN"), (42, "VB")])
 
 
+def test_clear_context_overrules_both_lexicon_and_spelling(spark, own_dir):
+    verbs = [(word, "VB", False) for word in ("jump", "bump", "pump")]
+    lexicon = [*LEXICON[:2], *verbs, ("tree", "NN", False), ("lake", "NN", False)]
+    text = "the tree will jump " * 300 + "the pump will pump the"
+    add_rows(own_dir, word_lexicon=lexicon, wiki_pages=[(1, "A", at(0), text)])
+    tagged = keywords.tag_words_in_context(spark, own_dir).where("word = 'pump'")
+    expected = [(601, "NN", True), (602, "VB", False)]
+    assert_rows(tagged.select("word_no", "pos_tag", "guessed"), expected)
+
+
 def test_words_held_out_of_the_lexicon_are_mostly_tagged_right(spark, data_dir, own_dir):
     lexicon = sorted(stored_rows(data_dir, "word_lexicon"))
     hidden = {word: tag for word, tag, is_stop in lexicon[::5] if tag and not is_stop}

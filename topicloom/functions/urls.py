@@ -1,4 +1,4 @@
-"""Form-encoded query strings."""
+"""URLs and their form-encoded query strings."""
 
 from __future__ import annotations
 
@@ -36,3 +36,18 @@ def first_parameter(query_string: Column, name: str) -> Column:
     """The first non-empty value of a parameter, or null."""
     named = F.filter(query_parameters(query_string), lambda pair: pair["name"] == name)
     return F.get(named, 0)["value"]
+
+
+def request_target(url: Column) -> Column:
+    """What a server gets of a URL: all but its scheme, host and fragment."""
+    return F.regexp_replace(F.substring_index(url, "#", 1), "^[A-Za-z]++://[^/?]*+", "")
+
+
+def path_of(target: Column) -> Column:
+    """What stands before the first question mark."""
+    return F.substring_index(target, "?", 1)
+
+
+def query_string_of(target: Column) -> Column:
+    """What stands after the last question mark; null if there is none."""
+    return F.when(target.contains("?"), F.substring_index(target, "?", -1))

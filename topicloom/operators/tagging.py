@@ -1,4 +1,4 @@
-"""Word classes for words that the lexicon lacks, learnt by counting.
+"""Word classes from spelling and context, learnt by counting.
 
 The lexicon shows which endings go with which classes. The corpus shows, wherever the lexicon
 knows a word, which clues go with which class: the classes of the word before, of the word after,
@@ -24,6 +24,8 @@ SHORTER_ENDING_WEIGHT = 3.0
 CLUES = ("before", "after", "with_s")
 # A class's clues start from those of all classes, weighted like this many sightings.
 ANY_CLASS_WEIGHT = 20.0
+# How often a listed word is taken to have the lexicon's class, before its context is looked at.
+LEXICON_TRUST = 0.85
 # What stands for a word that isn't in the lexicon, and for the end of the text.
 UNKNOWN, EDGE = "?", "|"
 # The class of a word when the lexicon has no tagged word to learn from.
@@ -112,40 +114,43 @@ def _words_with_clues(texts: DataFrame, key: str, extractor: KeywordExtractor) -
 
 
 def _likeliest_class() -> Column:
-    """The class with the best ``odds`` once each clue's effect is applied."""
+    """The class with the best odds once each clue's effect is applied."""
+    listed = F.col("pos_tag")
 
-    def likelihood(entry: Column) -> Column:
-        score = entry["value"]
+    def likelihood(tag: Column, prior: Column) -> Column:
         for effect in (F.col(f"{clue}_effect") for clue in CLUES):
-            lift = F.try_element_at(effect["lifts"], entry["key"])
-            score *= F.coalesce(lift, effect["otherwise"], F.lit(1.0))
-        return F.struct(score.alias("score"), entry["key"].alias("tag"))
+            lift = F.try_element_at(effect["lifts"], tag)
+            prior *= F.coalesce(lift, effect["otherwise"], F.lit(1.0))
+        return F.struct(prior.alias("score"), tag.alias("tag"))
 
-    best = F.array_max(F.transform(F.map_entries("odds"), likelihood))
+    by_spelling = F.transform(
+        F.map_entries("odds"), lambda it: likelihood(it["key"], (1 - LEXICON_TRUST) * it["value"])
+    )
+    by_lexicon = F.when(listed.isNotNull(), likelihood(listed, F.lit(LEXICON_TRUST)))
+    best = F.greatest(F.array_max(by_spelling), by_lexicon)
     return F.coalesce(best["tag"], F.lit(DEFAULT_TAG))
 
 
 def tag_in_context(texts: DataFrame, key: str, extractor: KeywordExtractor) -> DataFrame:
     """``(key, word_no, word, pos_tag, guessed)`` for every word that isn't a stop word.
 
-    A word that the lexicon tags keeps that tag. Any other gets the class that is likeliest, by
-    naive Bayes, given its endings and its clues. Stop words count as neighbours.
+    Each gets the class that is likeliest, by naive Bayes, given its endings and its clues. The
+    lexicon's tag is a strong prior, which clear context overrules. Stop words count as neighbours.
     """
     words = snapshot(_words_with_clues(texts, key, extractor)).frame
-    known, unknown = words.dropna(subset="pos_tag"), words.where(F.col("pos_tag").isNull())
     # One row for each combination of classes, so windows over it are small at any corpus size.
-    sightings = snapshot(known.groupBy("pos_tag", *CLUES).count()).frame
-    new_words = unknown.select("word", "pos_tag").distinct()
-    spelled = classes_by_spelling(new_words, labelled_words(extractor.lexicon.frame))
+    sightings = snapshot(words.dropna(subset="pos_tag").groupBy("pos_tag", *CLUES).count()).frame
+    labelled = extractor.lexicon.narrowed(labelled_words(extractor.lexicon.frame))
+    distinct = join_lookup(words.select("word").distinct(), labelled, ["word"], "left")
+    spelled = classes_by_spelling(distinct, labelled.frame)
     odds, *effects = concurrently(
         texts.sparkSession,
         lambda: snapshot(spelled.select("word", "odds")),
         *(partial(_lifts, sightings, clue) for clue in CLUES),
     )
     for column, evidence in zip(("word", *CLUES), (odds, *effects)):
-        unknown = join_lookup(unknown, evidence, [column], "left")
+        words = join_lookup(words, evidence, [column], "left")
 
-    place = [key, "word_no", "word"]
-    return known.select(*place, "pos_tag", F.lit(False).alias("guessed")).union(
-        unknown.select(*place, _likeliest_class(), F.lit(True))
-    )
+    guessed = (~F.col("pos_tag").eqNullSafe(F.col("chosen"))).alias("guessed")
+    tagged = words.withColumn("chosen", _likeliest_class())
+    return tagged.select(key, "word_no", "word", F.col("chosen").alias("pos_tag"), guessed)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.functions.tokens import without_last_letter
-from topicloom.functions.urls import query_parameters
+from topicloom.functions.urls import path_of, query_parameters, query_string_of, request_target
 from topicloom.operators import tagging
 from topicloom.operators.keywords import KeywordExtractor, as_keyword, in_text_order
 from topicloom.operators.knowledge import article_texts, submitted_texts
@@ -60,6 +60,18 @@ def request_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def split_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each page's URL into the path that a server routes by and its query string."""
+    target = request_target(F.col("url"))
+    parameters = F.array_size(query_parameters(query_string_of(target)))
+    return read_table(spark, data_dir, "pages").select(
+        "page_id",
+        path_of(target).alias("path"),
+        query_string_of(target).alias("query_string"),
+        F.coalesce(parameters, F.when(F.isnotnull("url"), 0)).alias("n_params"),
+    )
+
+
 def request_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each submitted text into the topics to look up: its keywords and its word pairs."""
     texts = submitted_texts(read_table(spark, data_dir, "service_requests"))
@@ -89,7 +101,7 @@ def guess_plural_nouns(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_words_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every word of every article its part of speech, and the keyword that follows from it.
 
-    ``guessed`` marks the tags that come from spelling and neighbours rather than the lexicon.
+    ``guessed`` marks the tags that the lexicon lacks, or that the neighbours have overruled.
     """
     extractor = keyword_extractor(spark, data_dir)
     tagged = tagging.tag_in_context(_articles(spark, data_dir), "page_id", extractor)
