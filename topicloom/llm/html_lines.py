@@ -11,9 +11,10 @@ from typing import NamedTuple
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 PARAGRAPHS = frozenset(
     "address blockquote br caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 header "
-    "hgroup hr li ol p pre section summary table tbody td tfoot th thead tr ul".split()
+    "hgroup hr li ol p pre section summary ul".split()
 )
-BOXES = frozenset("article aside body center dialog div footer form html main menu nav".split())
+BOXES = frozenset("article aside body center dialog div footer form html main menu nav td".split())
+BLOCKS = PARAGRAPHS | BOXES | {"table", "tbody", "tfoot", "th", "thead", "tr"}
 FURNITURE = frozenset(
     "aside audio button canvas dialog footer form iframe menu nav noscript object script select "
     "style svg template textarea title video".split()
@@ -94,7 +95,7 @@ class _LineReader(HTMLParser):
         self._paragraph_between = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        is_block = tag in PARAGRAPHS or tag in BOXES
+        is_block = tag in BLOCKS
         if is_block:
             self._end_line(tag)
             if tag != "br" and self._open_tags["p"]:
@@ -105,7 +106,8 @@ class _LineReader(HTMLParser):
             return
 
         _, hidden, standing, boxes = self._open[-1]
-        hidden = hidden or tag in FURNITURE
+        # Some sites wrap the whole page in a form, or in a box that is named after its sidebar.
+        hidden = (hidden and tag != "main") or tag in FURNITURE
         if not hidden and tag not in ("html", "body"):
             attributes = dict(attrs)
             words = {tag, *_name_words(attributes)} if is_block and attrs else {tag}
@@ -121,7 +123,7 @@ class _LineReader(HTMLParser):
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in PARAGRAPHS or tag in BOXES:
+        if tag in BLOCKS:
             self._end_line(tag)
         if self._open_tags[tag]:
             self._close(tag)
