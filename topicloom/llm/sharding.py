@@ -18,11 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.llm.ordering import long_array, range_of, with_total_before
-from topicloom.operators.layout import join_skewed
-from topicloom.workspace import Sized, measure, scratch_scope, snapshot
+from topicloom.workspace import Sized, scratch_scope, snapshot
 
 # Unlinked documents are placed in waves: first those above these shares of a shard, then the rest.
 WAVE_SHARES = (1 / 8, 1 / 48)
+_PLACED = ("doc_id", "size", "shard")
 
 
 @dataclass(frozen=True)
@@ -47,19 +47,19 @@ def assign_shards(docs: DataFrame, links: DataFrame, sharding: Sharding) -> Data
     """
     size = F.sum(F.greatest("size", F.lit(0))).cast("long").alias("size")
     with scratch_scope() as scope:
-        nodes = snapshot(docs.groupBy("doc_id").agg(size), total=F.sum("size"))
         edges = snapshot(_both_ways(links)).frame
+        degrees = edges.groupBy("doc_id").agg(F.count("*").alias("degree"))
+        nodes = docs.groupBy("doc_id").agg(size).join(degrees, "doc_id", "left")
+        nodes = snapshot(nodes, total=F.sum("size"))
         mean = (nodes.totals["total"] or 0) / sharding.shards
         capacity = int(mean * (1 + sharding.slack))
 
-        linked = nodes.frame.join(edges.select("doc_id").distinct(), "doc_id")
-        linked = snapshot(linked, total=F.sum("size"))
-        placed = _propagate(_pour(linked, np.zeros(sharding.shards)), edges, capacity, sharding)
-        placed = snapshot(_within_capacity(placed, linked.rows, capacity)).frame
-        placed = _fill_up(placed, nodes.frame.join(placed, "doc_id", "left_anti"), mean, sharding)
+        placed = _propagate(nodes.frame.dropna(subset="degree"), edges, capacity, sharding)
+        loose = nodes.frame.where(F.isnull("degree")).drop("degree")
+        placed = _fill_up(placed, nodes.narrowed(loose), capacity, sharding.shards)
 
         slotted = with_total_before(placed, nodes.rows, F.lit(1), "doc_id", "shard")
-        result = slotted.select("doc_id", "size", "shard", F.col("before").alias("slot"))
+        result = slotted.select(*_PLACED, F.col("before").alias("slot"))
         return scope.keep(snapshot(result)).frame
 
 
@@ -69,117 +69,123 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return real.select(F.inline(F.array(F.struct("doc_id", "other_id"), back))).distinct()
 
 
-def _loads(placed: DataFrame, shards: int) -> np.ndarray:
-    found = dict(placed.groupBy("shard").agg(F.sum("size")).collect())
-    return np.array([found.get(shard, 0) for shard in range(shards)], float)
-
+def _propagate(linked: DataFrame, edges: DataFrame, capacity: int, sharding: Sharding) -> DataFrame:
+    """Move documents from random shards until none that asks to move can be admitted.
 
-def _pour(docs: Sized, loads: np.ndarray) -> DataFrame:
-    """Place documents at random so that they raise the emptiest shards to one level."""
-    levels = ((docs.totals["total"] or 0) + np.sort(loads).cumsum()) / np.arange(1, len(loads) + 1)
-    room = np.maximum(levels.min() - loads, 0)
-    starts = (room.cumsum() - room).round().astype(np.int64).tolist()
-    queue = docs.frame.withColumn("queue", F.lit(0))
-    queue = with_total_before(queue, docs.rows, F.col("size"), "doc_id", "queue")
-    middle = F.col("before") + F.shiftright("size", 1)
-    return queue.select("doc_id", "size", range_of(starts, middle).alias("shard"))
-
-
-def _propagate(placed: DataFrame, edges: DataFrame, capacity: int, sharding: Sharding) -> DataFrame:
-    """Move documents until none asks to, or two rounds have brought no neighbours together."""
-    uncut: list[int] = []
-    state = None
+    When that happens, the shards that refuse count as full, and their documents may then go to
+    their neighbours instead.
+    """
+    placed = linked.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(sharding.shards)))
+    state, full = None, set()
     for number in range(sharding.rounds):
-        previous = state
-        state = snapshot(
-            _with_wishes(placed, edges, number), uncut=F.sum("at_home"), wishes=F.count("target")
-        )
-        if previous:
-            previous.discard()
-        placed = state.frame.select("doc_id", "size", "shard")
-        uncut.append(state.totals["uncut"])
-        if not state.totals["wishes"] or (number > 1 and uncut[-1] <= uncut[-3]):
+        earlier, state = state, snapshot(_with_wishes(placed, edges, sorted(full), number))
+        if earlier:
+            earlier.discard()
+        quotas, some_can_move = _quotas(state.frame, capacity, sharding.shards)
+        placed = state.frame.drop("target", "rank")
+        if some_can_move:
+            placed = _admit(state, quotas, sharding.shards)
+        elif full.issuperset(quotas):
             break
-        placed = _admit(state, _quotas(state.frame, capacity, sharding.shards))
-    return placed
+        else:
+            full.update(quotas)
+    return placed.select(*_PLACED)
 
 
-def _with_wishes(placed: DataFrame, edges: DataFrame, number: int) -> DataFrame:
-    """Add the neighbours ``at_home``, a better shard ``target`` if there is one, and the ``gain``.
+def _with_wishes(placed: DataFrame, edges: DataFrame, full: list[int], number: int) -> DataFrame:
+    """Add a ``target`` shard with more of the neighbours, if any, and a ``rank`` in its queue.
 
-    Two neighbours that asked for each other's shard would trade places for ever. So a document
-    waits while a neighbour in its target, with a higher draw in this round, also wants to move.
+    Two neighbours that asked for each other's shard would trade places for ever. So a document only
+    follows a neighbour of higher standing: one whose shard isn't ``full``, then one with more
+    links, then one with a higher draw. High gains rank first, and then small groups before large.
     """
 
-    def draw(*columns: str) -> Column:
-        return F.xxhash64(*columns, F.lit(number))
-
-    homes = placed.select(F.col("doc_id").alias("other_id"), F.col("shard").alias("target"))
-    neighbours = edges.join(homes, "other_id")
-    votes = neighbours.groupBy("doc_id", "target").count().join(placed, "doc_id", "right")
-    is_home = F.col("target") == F.col("shard")
-    tallied = votes.groupBy("doc_id", "size", "shard").agg(
-        F.sum(F.when(is_home, F.col("count")).otherwise(0)).alias("at_home"),
-        F.max(F.struct("count", draw("doc_id", "target"), "target")).alias("best"),
-    )
-    gain = F.col("best.count") - F.col("at_home")
-    wishes = tallied.withColumns({"gain": gain, "target": F.when(gain > 0, F.col("best.target"))})
-
-    restless = wishes.where(F.col("gain") > 0).select(
-        F.col("doc_id").alias("other_id"), F.col("shard").alias("target")
-    )
-    waiting = join_skewed(edges.where(draw("other_id") > draw("doc_id")), restless, "other_id")
-    waiting = waiting.groupBy("doc_id").agg(F.collect_set("target").alias("unsettled"))
-    waits = F.coalesce(F.array_contains("unsettled", F.col("target")), F.lit(False))
-    target = F.when(~waits, F.col("target")).alias("target")
-    return wishes.join(waiting, "doc_id", "left").select(
-        "doc_id", "size", "shard", "at_home", "gain", target
+    def standing(doc_id: str, shard: str) -> Column:
+        draw = F.xxhash64(doc_id, F.lit(number)).alias("draw")
+        return F.struct((~F.col(shard).isin(full)).alias("has_room"), "degree", draw)
+
+    others = placed.selectExpr("doc_id AS other_id", "shard AS target", "degree")
+    votes = edges.join(others, "other_id").groupBy("doc_id", "target")
+    votes = votes.agg(F.count("*").alias("n"), F.max(standing("other_id", "target")).alias("lead"))
+    followed = F.col("lead") > standing("doc_id", "shard")
+    tallied = votes.join(placed, "doc_id", "right").groupBy(*_PLACED, "degree")
+    tallied = tallied.agg(
+        F.sum(F.when(F.col("target") == F.col("shard"), F.col("n")).otherwise(0)).alias("at_home"),
+        F.max(F.when(followed, F.struct("n", "lead", "target"))).alias("best"),
     )
+    gain = F.col("best.n") - F.col("at_home")
+    rank = F.floor(F.log2("best.lead.degree")) - 64 * F.floor(F.log2(gain))
+    target = F.when(gain > 0, F.col("best.target"))
+    return tallied.select(*_PLACED, "degree", target.alias("target"), rank.alias("rank"))
 
 
-def _quotas(wishes: DataFrame, capacity: int, shards: int) -> list[int | None]:
-    """The size that each shard may admit; None if it can admit all that ask.
+def _quotas(wishes: DataFrame, capacity: int, shards: int) -> tuple[dict[int, int], bool]:
+    """The size that each shard may admit if it can't admit all, and whether any has room for one.
 
     A shard can take its free room plus what leaves it, and that depends on the quotas of the
     others. So all start by admitting everything, and are cut back until they agree.
     """
-    flows = wishes.groupBy("shard", F.coalesce("target", "shard")).agg(F.sum("size")).collect()
-    source, target, size = np.array(sorted(flows), np.int64).T
+    flows = wishes.groupBy("shard", F.coalesce("target", "shard")).agg(F.sum("size"), F.count("*"))
+    source, target, size, count = np.array(sorted(flows.collect()), np.int64).reshape(-1, 4).T
     room = capacity - np.bincount(source, size, shards)
     moving = size * (source != target)
-    asked = np.bincount(target, moving, shards)
-    granted = asked
+    granted = asked = np.bincount(target, moving, shards)
     while True:
         leaving = np.bincount(source, moving * (granted / np.maximum(asked, 1))[target], shards)
         before, granted = granted, np.clip(room + leaving, 0, granted)
         if (before - granted).max() <= 1e-6 * capacity:
-            return [None if got >= wanted else int(got) for got, wanted in zip(granted, asked)]
+            break
+    askers = np.bincount(target, count * (source != target), shards)
+    quotas = {shard: int(granted[shard]) for shard in np.flatnonzero(granted < asked).tolist()}
+    return quotas, bool(((askers > 0) & (granted * askers >= asked)).any())
 
 
-def _admit(state: Sized, quotas: list[int | None]) -> DataFrame:
-    """Move each document to its target. Where there is a quota, the highest gains go first."""
-    wishes = state.frame.withColumn("quota", F.get(long_array(quotas), F.col("target")))
-    admitted = wishes.where(F.isnull("quota"))
-    if any(quota is not None for quota in quotas):
-        queue = wishes.where(F.isnotnull("quota")).withColumn("rank", -F.floor(F.log2("gain")))
+def _admit(state: Sized, quotas: dict[int, int], shards: int) -> DataFrame:
+    """Move each document to its target; where there is a quota, in the order of their ranks."""
+    quota = F.get(long_array([quotas.get(shard) for shard in range(shards)]), F.col("target"))
+    admitted = state.frame.where(quota.isNull())
+    if quotas:
+        queue = state.frame.where(quota.isNotNull())
         queue = with_total_before(queue, state.rows, F.col("size"), "doc_id", "target", "rank")
-        fits = F.col("before") + F.col("size") <= F.col("quota")
-        queue = queue.withColumn("target", F.when(fits, F.col("target")))
-        admitted = admitted.unionByName(snapshot(queue.select(*wishes.columns)).frame)
-    return admitted.select("doc_id", "size", F.coalesce("target", "shard").alias("shard"))
+        fits = F.col("before") + F.col("size") <= quota
+        queue = queue.withColumn("target", F.when(fits, F.col("target"))).drop("before")
+        admitted = admitted.unionByName(snapshot(queue).frame)
+    return admitted.withColumn("shard", F.coalesce("target", "shard")).drop("target", "rank")
 
 
-def _within_capacity(placed: DataFrame, n_rows: int, capacity: int) -> DataFrame:
-    """Leave out what overfills a shard, as it can when fewer documents left it than expected."""
-    stacked = with_total_before(placed, n_rows, F.col("size"), "doc_id", "shard")
-    return stacked.where(F.col("before") <= capacity).select("doc_id", "size", "shard")
+def _fill_up(placed: DataFrame, loose: Sized, capacity: int, shards: int) -> DataFrame:
+    """Add the loose documents, large ones first, so that the small ones even out the shards.
 
-
-def _fill_up(placed: DataFrame, loose: DataFrame, mean: float, sharding: Sharding) -> DataFrame:
-    """Add the loose documents, large ones first, so that the small ones even out the shards."""
-    wave = sum((F.col("size") < mean * share).cast("int") for share in WAVE_SHARES)
-    stored = snapshot(loose.withColumn("wave", wave), waves=F.collect_set("wave"))
-    for number in sorted(stored.totals["waves"]):
-        some = measure(stored.frame.where(F.col("wave") == number), total=F.sum("size"))
-        placed = placed.unionByName(snapshot(_pour(some, _loads(placed, sharding.shards))).frame)
+    What overfills a shard, from the random start or because fewer left than expected, is loose too.
+    """
+    loads, waiting = _loads(placed, shards), loose.frame
+    if loads.max() > capacity:
+        stacked = snapshot(with_total_before(placed, loose.rows, F.col("size"), "doc_id", "shard"))
+        fits = (F.col("before") + F.col("size") <= capacity) | (F.col("before") == 0)
+        placed = stacked.frame.where(fits).select(*_PLACED)
+        waiting = waiting.union(stacked.frame.where(~fits).select(*waiting.columns))
+        loads = _loads(placed, shards)
+
+    wave = sum((F.col("size") < capacity * share).cast("int") for share in WAVE_SHARES)
+    waves = waiting.groupBy(wave).agg(F.count("*"), F.sum("size")).collect()
+    for done, (number, count, size) in enumerate(sorted(waves)):
+        loads = _loads(placed, shards) if done else loads
+        poured = _pour(waiting.where(wave == number), count, size, loads)
+        placed = placed.union(snapshot(poured).frame)
     return placed
+
+
+def _loads(placed: DataFrame, shards: int) -> np.ndarray:
+    found = dict(placed.groupBy("shard").agg(F.sum("size")).collect())
+    return np.array([found.get(shard, 0) for shard in range(shards)], float)
+
+
+def _pour(docs: DataFrame, count: int, size: int, loads: np.ndarray) -> DataFrame:
+    """Place documents of this total size at random, raising the emptiest shards to one level."""
+    levels = (size + np.sort(loads).cumsum()) / np.arange(1, len(loads) + 1)
+    room = np.maximum(levels.min() - loads, 0)
+    starts = (room.cumsum() - room).round().astype(np.int64).tolist()
+    queue = docs.withColumn("queue", F.lit(0))
+    queue = with_total_before(queue, count, F.col("size"), "doc_id", "queue")
+    middle = F.col("before") + F.shiftright("size", 1)
+    return queue.select("doc_id", "size", range_of(starts, middle).alias("shard"))
