@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicloom.operators.layout import join_skewed
 from topicloom.workspace import snapshot
 
 
@@ -21,12 +22,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.toDF("one", "other").where(F.col("one") != F.col("other"))
     edges = ends.select(F.greatest("one", "other").alias("id"), F.least("one", "other").alias("to"))
     stored = snapshot(edges.distinct())
-    while True:
-        previous = stored
-        stored = snapshot(_large_star(_small_star(stored.frame)), moves=F.count_if("moved"))
+    while not _only_stars(stored.frame):
+        previous, stored = stored, snapshot(_large_star(_small_star(stored.frame)).distinct())
         previous.discard()
-        if not stored.totals["moves"]:
-            return stored.frame.select("id", F.col("to").alias("component"))
+    return stored.frame.withColumnRenamed("to", "component")
 
 
 def with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -35,23 +34,24 @@ def with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "id"))
 
 
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether each node that has a smaller neighbour has no other neighbour at all."""
+    ends = edges.select(F.posexplode(F.array("id", "to"))).groupBy("col")
+    tangled = F.bool_or(F.col("pos") == 0) & (F.count("*") > 1)
+    return not ends.agg(tangled.alias("tangled")).where("tangled").count()
+
+
 def _lowest(edges: DataFrame) -> DataFrame:
     return edges.groupBy("id").agg(F.min("to").alias("lowest"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and all its smaller neighbours to the smallest of them."""
-    moved = F.col("to") != F.col("lowest")
-    return edges.join(_lowest(edges), "id").select(
-        F.when(moved, F.col("to")).otherwise(F.col("id")).alias("id"),
-        F.col("lowest").alias("to"),
-        moved.alias("moved"),
-    )
+    tied = F.when(F.col("to") == F.col("lowest"), F.col("id")).otherwise(F.col("to"))
+    return join_skewed(edges, _lowest(edges), "id").select(tied, "lowest").toDF("id", "to")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Pass the larger neighbours of each node on to its smallest one."""
-    onward = edges.join(_lowest(edges).withColumnRenamed("id", "to"), "to", "left")
-    return onward.groupBy("id", F.coalesce("lowest", "to").alias("to")).agg(
-        F.bool_or(F.col("moved") | F.col("lowest").isNotNull()).alias("moved")
-    )
+    onward = join_skewed(edges, _lowest(edges).withColumnRenamed("id", "to"), "to", "left")
+    return onward.select("id", F.coalesce("lowest", "to").alias("to"))

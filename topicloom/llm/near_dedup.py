@@ -5,66 +5,27 @@ registers. A candidate pair is screened by the likelihood of its registers, and
 
 A bucket may hold millions of near copies, so its pairs are never listed. Its members are first
 compared with its head, which joins nearly all that belong together. Only members that are then
-still outside the bucket's main component are compared with all the others, in tiles. So the
-components are those that testing every pair of every bucket would give.
+still outside the bucket's main component are compared with all the others, in tiles. Before that,
+a large bucket loses the members that have too much text of their own to link with anything, as
+most do that only share a common passage. So the components are those that testing every pair of
+every bucket would give.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import partial
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from topicloom.llm import set_sketch
-from topicloom.llm.batches import map_texts, named, utf8
+from topicloom.llm.batches import map_texts, named
 from topicloom.llm.components import connected_components, with_components
-from topicloom.llm.shingles import overlap, shingle_set
-from topicloom.llm.tiles import by_tile, tile_sides
-from topicloom.operators.layout import join_lookup
+from topicloom.llm.near_pairs import CANDIDATES, NearDedup, screen_pairs, screen_tile, verify_pairs
+from topicloom.llm.shingles import count_unique_shingles, shingle_set
+from topicloom.llm.tiles import by_tile
+from topicloom.operators.layout import join_lookup, join_skewed
 from topicloom.operators.ranking import top_per_group
-from topicloom.workspace import Sized, scratch_scope, snapshot
-
-# About what one group of pairs brings into a task's memory.
-CELL_BYTES = 16 << 20
-BYTES_PER_SHINGLE = 16
-
-# ``anchor`` is the end that may be in very many pairs. ``fan`` parts the pairs of the other end.
-_PAIRS = "anchor long, member long, fan long"
-_CANDIDATES = f"{_PAIRS}, n_shingles long"
-
-
-@dataclass(frozen=True)
-class NearDedup:
-    """Documents are linked at a Jaccard similarity of ``percent`` or more.
-
-    With the defaults, a pair right at the threshold shares no band once in 50,000 times, and fails
-    the screen, which lies ``margin`` standard errors below the threshold, more rarely still.
-    """
-
-    percent: int = 75
-    shingle_words: int = 5
-    bands: int = 40
-    band_registers: int = 5
-    margin: float = 4.5
-    block_docs: int = 512
-
-    @property
-    def registers(self) -> int:
-        return self.bands * self.band_registers
-
-    @property
-    def screen(self) -> float:
-        threshold = self.percent / 100
-        error = math.sqrt(threshold * (1 - threshold) / self.registers)
-        return threshold - self.margin * max(error, 1 / self.registers)
+from topicloom.workspace import scratch_scope, snapshot
 
 
 def near_duplicate_groups(docs: DataFrame, settings: NearDedup = NearDedup()) -> DataFrame:
@@ -82,14 +43,8 @@ def near_duplicate_groups(docs: DataFrame, settings: NearDedup = NearDedup()) ->
         filled = sketches.where(F.col("n_shingles") > 0)
         sets = filled.groupBy("digest", "n_shingles", "registers").agg(F.min("id").alias("id"))
         sets = snapshot(sets).frame
-        members = snapshot(_bucket_members(sets, settings)).frame
-
-        copies = filled.join(sets.select("digest", F.col("id").alias("anchor")), "digest")
-        with_heads = _verify(_screen_with_heads(members, sets, settings), texts, settings)
-        components = connected_components(with_heads.union(copies.select("anchor", "id")))
-        others = _screen_outsiders(with_components(members, components), sets, settings)
-        if (further := snapshot(_verify(others, texts, settings))).rows:
-            components = connected_components(components.union(further.frame))
+        copies = filled.join(sets.select("digest", F.col("id").alias("first")), "digest")
+        components = _components(copies.select("first", "id"), sets.drop("digest"), texts, settings)
 
         ids = sketches.groupBy("id").agg(F.max("n_shingles"), F.count("*"))
         groups = with_components(ids.toDF("id", "n_shingles", "n_rows"), components).select(
@@ -129,136 +84,83 @@ def _sketch(texts: DataFrame, settings: NearDedup) -> DataFrame:
     return map_texts(texts, "text", schema, lambda: describe)
 
 
+def _components(
+    copies: DataFrame, sets: DataFrame, texts: DataFrame, settings: NearDedup
+) -> DataFrame:
+    """The components of the links between ``copies`` and of those found among the distinct sets."""
+    members = snapshot(_bucket_members(sets, settings)).frame
+    with_heads = members.selectExpr("head AS anchor", "id AS member", "0L AS fan").distinct()
+    links = verify_pairs(screen_pairs(with_heads, sets, settings), texts, settings)
+    components = connected_components(links.union(copies))
+
+    members = with_components(members.drop("head"), components)
+    candidates = _screen_outsiders(members, sets, texts, settings)
+    further = snapshot(verify_pairs(candidates, texts, settings))
+    return connected_components(components.union(further.frame)) if further.rows else components
+
+
 def _bucket_members(sets: DataFrame, settings: NearDedup) -> DataFrame:
     """``bucket``, ``head`` and ``id`` for each set that shares a bucket with a smaller id."""
-    width = settings.band_registers * set_sketch.REGISTER.itemsize
+    width = settings.band_bytes
     values = [F.substring("registers", 1 + band * width, width) for band in range(settings.bands)]
     entries = sets.select("id", F.posexplode(F.array(*map(F.xxhash64, values))))
     # The band can be read off a bucket's number as its remainder.
     bucket = F.pmod("col", F.lit(2**62 // settings.bands)) * settings.bands + F.col("pos")
     entries = entries.select(bucket.alias("bucket"), "id")
     heads = entries.groupBy("bucket").agg(F.min("id").alias("head"), F.count("*").alias("n"))
-    members = entries.join(heads.where(F.col("n") > 1), "bucket")
+    members = join_skewed(entries, heads.where(F.col("n") > 1), "bucket")
     return members.where(F.col("id") != F.col("head")).drop("n")
 
 
-def _screen_with_heads(members: DataFrame, sets: DataFrame, settings: NearDedup) -> DataFrame:
-    """The pairs of a member and the head of one of its buckets that are likely enough."""
-
-    def screen(pairs: pd.DataFrame, sketches: pd.DataFrame) -> pd.DataFrame:
-        registers, sizes = _as_matrix(sketches["registers"]), sketches["n_shingles"].to_numpy()
-        one, other = pairs.pop("anchor_row").to_numpy(), pairs.pop("member_row").to_numpy()
-        likely = _likely(registers, sizes, one, other, settings)
-        return pairs.assign(n_shingles=sizes[one] + sizes[other])[likely]
-
-    pairs = members.select("head", "id", F.lit(0).cast("long")).toDF("anchor", "member", "fan")
-    pairs = snapshot(pairs.distinct())
-    size = pairs.rows * 2 * settings.registers * set_sketch.REGISTER.itemsize
-    sketches = sets.drop("digest")
-    return _in_cells(pairs, size, lambda ids: sketches.join(ids.frame, "id"), screen, _CANDIDATES)
-
-
-def _screen_outsiders(members: DataFrame, sets: DataFrame, settings: NearDedup) -> DataFrame:
+def _screen_outsiders(
+    members: DataFrame, sets: DataFrame, texts: DataFrame, settings: NearDedup
+) -> DataFrame:
     """The likely pairs of a bucket that have an end outside its largest component."""
-    members = snapshot(members.drop("head")).frame
-    parts = members.groupBy("bucket", "component").count()
-    buckets = parts.groupBy("bucket").agg(
-        F.max(F.struct("count", "component"))["component"].alias("main"),
-        F.ceil(F.max("count") / settings.block_docs).alias("main_blocks"),
-        F.ceil((F.sum("count") - F.max("count")) / settings.block_docs).alias("other_blocks"),
+    sized = members.join(sets.select("id", "n_shingles"), "id")
+    rows = _in_mixed_buckets(sized.withColumn("shareable", F.col("n_shingles")), settings)
+    rows = _thinned_out(snapshot(rows).frame, texts, settings)
+
+    in_main = F.col("component") == F.col("mix.main")
+    main_blocks, other_blocks = F.col("mix.main_blocks"), F.col("mix.other_blocks")
+    block = F.when(in_main, other_blocks + F.pmod(F.xxhash64("id"), main_blocks))
+    block = block.otherwise(F.pmod(F.xxhash64("id"), other_blocks))
+    partners = F.when(in_main, other_blocks).otherwise(other_blocks + main_blocks)
+    tiles = by_tile(rows.join(sets.drop("n_shingles"), "id"), ["bucket"], block, partners)
+    return tiles.applyInArrow(lambda tile: screen_tile(tile, settings), CANDIDATES)
+
+
+def _in_mixed_buckets(members: DataFrame, settings: NearDedup) -> DataFrame:
+    """The members of buckets with several components, and a summary of the bucket as ``mix``."""
+    members = snapshot(members).frame
+    parts = members.groupBy("bucket", "component").agg(
+        F.count("*").alias("n"), F.min("n_shingles").alias("smallest")
     )
-    rows = members.join(buckets.where(F.col("other_blocks") > 0), "bucket")
-    rows = rows.join(sets.drop("digest"), "id")
-    main_block = F.col("other_blocks") + F.pmod(F.xxhash64("id"), "main_blocks")
-    other_block = F.pmod(F.xxhash64("id"), "other_blocks")
-    in_main = F.col("component") == F.col("main")
-    partners = F.col("other_blocks") + F.when(in_main, 0).otherwise(F.col("main_blocks"))
-    tiles = by_tile(rows, ["bucket"], F.when(in_main, main_block).otherwise(other_block), partners)
-    return tiles.applyInArrow(lambda tile: _screen_tile(tile, settings), _CANDIDATES)
-
-
-def _screen_tile(tile: pa.Table, settings: NearDedup) -> pa.Table:
-    ids, sizes, component = (tile[it].to_numpy() for it in ("id", "n_shingles", "component"))
-    registers = _as_matrix(tile["registers"].to_pylist())
-    left, right, wanted = tile_sides(tile)
-    wanted &= component[left, None] != component[right]
-    # A pair that also shares an earlier band is screened there.
-    bands = registers.view(f"S{settings.band_registers * registers.itemsize}")
-    for earlier in bands.T[: tile["bucket"][0].as_py() % settings.bands]:
-        value = np.unique(earlier, return_inverse=True)[1]
-        wanted &= value[left, None] != value[right]
-
-    rows, columns = np.nonzero(wanted)
-    likely = _likely(registers, sizes, left[rows], right[columns], settings)
-    one, other = left[rows[likely]], right[columns[likely]]
-    found = [ids[one], ids[other], tile["low"].to_numpy()[one], sizes[one] + sizes[other]]
-    return pa.table(found, ["anchor", "member", "fan", "n_shingles"])
-
-
-def _as_matrix(registers) -> np.ndarray:
-    return np.frombuffer(b"".join(registers), set_sketch.REGISTER).reshape(len(registers), -1)
-
-
-def _likely(
-    registers: np.ndarray,
-    sizes: np.ndarray,
-    one: np.ndarray,
-    other: np.ndarray,
-    settings: NearDedup,
-) -> np.ndarray:
-    """For pairs of row numbers, whether their sizes and their estimate leave room for a link."""
-    smaller, larger = np.sort([sizes[one], sizes[other]], axis=0)
-    likely = 100 * smaller >= settings.percent * larger
-    for some in np.array_split(np.flatnonzero(likely), 1 + len(likely) // 8192):
-        a, b = one[some], other[some]
-        estimate = set_sketch.estimate_jaccard(registers[a], registers[b], sizes[a], sizes[b])
-        likely[some] = estimate >= settings.screen
-    return likely
-
-
-def _verify(candidates: DataFrame, texts: DataFrame, settings: NearDedup) -> DataFrame:
-    """The candidates whose full sets meet the threshold, as ``anchor`` and ``member``."""
-
-    def is_link(one: np.ndarray, other: np.ndarray) -> bool:
-        shared = overlap(one, other) if len(one) else 0
-        return shared > 0 and 100 * shared >= settings.percent * (len(one) + len(other) - shared)
-
-    def verify(pairs: pd.DataFrame, docs: pd.DataFrame) -> pd.DataFrame:
-        sets = list(map(partial(shingle_set, length=settings.shingle_words), docs["text"]))
-        ends = zip(pairs["anchor_row"], pairs["member_row"])
-        return pairs.loc[[is_link(sets[a], sets[b]) for a, b in ends], ["anchor", "member"]]
-
-    def fetch(ids: Sized) -> DataFrame:
-        return join_lookup(texts, ids, ["id"]).withColumn("text", utf8("text")).distinct()
-
-    pairs = snapshot(candidates, n_shingles=F.sum("n_shingles"))
-    if not pairs.rows:
-        return pairs.frame.select("anchor", "member")
-    size = pairs.totals["n_shingles"] * BYTES_PER_SHINGLE
-    return _in_cells(pairs, size, fetch, verify, "anchor long, member long")
+    mix = F.struct(
+        F.max(F.struct("n", "component"))["component"].alias("main"),
+        F.ceil(F.max("n") / settings.block_docs).alias("main_blocks"),
+        F.ceil((F.sum("n") - F.max("n")) / settings.block_docs).alias("other_blocks"),
+        F.min("smallest").alias("smallest"),
+    )
+    buckets = parts.groupBy("bucket").agg(mix.alias("mix"))
+    return join_skewed(members, buckets.where(F.col("mix.other_blocks") > 0), "bucket")
 
 
-def _in_cells(
-    pairs: Sized,
-    size: int,
-    fetch: Callable[[Sized], DataFrame],
-    compare: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
-    schema: str,
-) -> DataFrame:
-    """Compare pairs in cells of bounded size, to which each needed document travels once.
+def _thinned_out(members: DataFrame, texts: DataFrame, settings: NearDedup) -> DataFrame:
+    """Take out of large buckets the members that provably link with none of the others.
 
-    ``size`` is the bytes of both ends of all pairs. ``fetch`` adds the data to rows of ``cell`` and
-    ``id``. ``compare`` gets a cell's data, and its pairs with the row numbers of their ends.
+    A member can share at most those of its shingles that some other member has. That number
+    becomes its ``shareable``, and it must suffice for the smallest set of the bucket.
     """
-    cores = pairs.frame.sparkSession.sparkContext.defaultParallelism
-    cell = F.pmod(F.xxhash64("member", "fan"), F.lit(max(4 * cores, size // CELL_BYTES + 1)))
-    dealt = pairs.frame.select(cell.alias("cell"), "anchor", "member", "fan")
-    needed = dealt.select("cell", F.explode(F.array("anchor", "member")).alias("id")).distinct()
-
-    def run(some: pd.DataFrame, data: pd.DataFrame) -> pd.DataFrame:
-        for end in ("anchor", "member"):
-            some = some.merge(pd.DataFrame({end: data["id"], f"{end}_row": range(len(data))}))
-        return compare(some.drop(columns="cell"), data)
-
-    data = fetch(snapshot(needed))
-    return dealt.groupBy("cell").cogroup(data.groupBy("cell")).applyInPandas(run, schema)
+    is_large = F.col("mix.main_blocks") + F.col("mix.other_blocks") > 2
+    crowd = members.where(is_large).select("id", "n_shingles").distinct()
+    crowd = snapshot(crowd, n_shingles=F.sum("n_shingles"))
+    if not crowd.rows:
+        return members
+    their_texts = join_lookup(texts, crowd, ["id"], "left_semi")
+    unique = count_unique_shingles(their_texts, crowd.totals["n_shingles"], settings.shingle_words)
+
+    shareable = F.col("n_shingles") - F.coalesce(F.when(is_large, F.col("n_unique")), F.lit(0))
+    bounded = members.join(unique, "id", "left").withColumn("shareable", shareable)
+    best_partner = F.greatest("shareable", "mix.smallest")
+    may_link = settings.is_enough(F.col("shareable"), F.col("n_shingles"), best_partner)
+    return _in_mixed_buckets(bounded.where(may_link).drop("mix", "n_unique"), settings)

@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from topicloom.llm.batches import pieces, utf8
 from topicloom.llm.set_sketch import scramble
 
+LANE_SHINGLES = 1 << 20
+
 
 def shingle_set(text: bytes, length: int) -> np.ndarray:
     """The distinct runs of ``length`` words; one of all words if they are fewer, none if none.
@@ -23,5 +31,38 @@ def shingle_set(text: bytes, length: int) -> np.ndarray:
 
 
 def overlap(one: np.ndarray, other: np.ndarray) -> int:
-    """The size of the intersection of two sets, of which the first isn't empty."""
+    """The size of the intersection of two sets."""
+    if not len(one):
+        return 0
     return int(np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other))
+
+
+def count_unique_shingles(texts: DataFrame, n_shingles: int, length: int) -> DataFrame:
+    """From ``id`` and ``text``, each ``id`` with shingles that no other row has, as ``n_unique``.
+
+    The ``n_shingles`` of all texts are dealt into lanes of bounded size by their hash. They travel
+    in arrays, and one that recurs in a piece of the input travels once, without an owner.
+    """
+    lanes = max(n_shingles // LANE_SHINGLES + 1, texts.sparkSession.sparkContext.defaultParallelism)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[piece] for batch in batches for piece in pieces(batch["text"])):
+            sets = [shingle_set(text, length) for text in rows["text"].to_pylist()]
+            owners = rows["id"].to_numpy().repeat([len(members) for members in sets])
+            hashes = np.concatenate(sets).view(np.int64)
+            hashes, first, uses = np.unique(hashes, return_index=True, return_counts=True)
+            owners = pa.array(owners[first], mask=uses > 1)
+            entries = pa.table({"lane": hashes % lanes, "hash": hashes, "id": owners})
+            by_lane = entries.group_by("lane", use_threads=False)
+            yield from by_lane.aggregate([("hash", "list"), ("id", "list")]).to_batches()
+
+    def count(lane: pa.Table) -> pa.Table:
+        hashes, owners = (lane[it].combine_chunks().flatten() for it in ("hash_list", "id_list"))
+        _, first, uses = np.unique(hashes.to_numpy(), return_index=True, return_counts=True)
+        only_owners = owners.take(first[uses == 1]).drop_null().to_numpy()
+        return pa.table(list(np.unique(only_owners, return_counts=True)), ["id", "n_unique"])
+
+    contents = texts.select("id", utf8("text").alias("text"))
+    dealt = contents.mapInArrow(deal, "lane long, hash_list array<long>, id_list array<long>")
+    counted = dealt.groupBy("lane").applyInArrow(count, "id long, n_unique long")
+    return counted.groupBy("id").agg(F.sum("n_unique").alias("n_unique"))
