@@ -9,7 +9,7 @@ der Merwe, "Formalizing BPE Tokenization" (2023).
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import cache
+from functools import cache, partial
 from itertools import pairwise
 from math import inf
 from typing import NamedTuple
@@ -27,12 +27,26 @@ class Stage(NamedTuple):
     next_score: float
 
 
+def _find_stages(scores: Mapping[str, float], piece: str) -> list[Stage]:
+    """How the merges build a piece from its characters; nothing if they never arrive at it."""
+    parts, stages = list(piece), []
+    while len(parts) > 1:
+        merges = [scores.get(left + right, -inf) for left, right in pairwise(parts)]
+        best = max(merges)
+        if best == -inf:
+            return []
+        stages.append(Stage(parts[0], parts[-1], best))
+        at = merges.index(best)
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return [*stages, Stage(piece, piece, -inf)]
+
+
 class PrefixTableEncoder:
     """Cuts text as if the best-scored pair, the leftmost of equals, were merged again and again."""
 
     def __init__(self, scores: Mapping[str, float]) -> None:
         self._scores = scores
-        self._stages = cache(self._find_stages)
+        self._stages = cache(partial(_find_stages, scores))
         self._automaton = ahocorasick.Automaton()
         for piece in scores:
             # Each piece remembers which pieces it was found to be able to follow, and which not.
@@ -68,19 +82,6 @@ class PrefixTableEncoder:
             for _, _, follows in self._automaton.values():
                 follows.clear()
 
-    def _find_stages(self, piece: str) -> list[Stage]:
-        """How the merges build a piece from its characters; nothing if they never arrive at it."""
-        parts, stages = list(piece), []
-        while len(parts) > 1:
-            scores = [self._scores.get(left + right, -inf) for left, right in pairwise(parts)]
-            best = max(scores)
-            if best == -inf:
-                return []
-            stages.append(Stage(parts[0], parts[-1], best))
-            at = scores.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return [*stages, Stage(piece, piece, -inf)]
-
     def compatible(self, left: str | None, right: str) -> bool:
         """Whether both pieces are completed before any merge across their border has its turn."""
         if left is None or not self._stages(right):

@@ -117,12 +117,11 @@ def piece_round_trips(
     """Tokenise every document and decode it again, with digests of the ids and of that text."""
     model = sentence_pieces.load_model(model_path)
     docs = read_documents(spark, data_dir).select("doc_id", "text")
-    decoded = sentence_pieces.decode(sentence_pieces.encode(docs, model), model)
-    return decoded.select(
+    return sentence_pieces.round_trip(docs, model).select(
         "doc_id",
         F.array_size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -100,8 +101,7 @@ class _TextEncoder:
 
     def __init__(self, model: PieceModel, joined: np.ndarray) -> None:
         self._model, self._joined = model, joined
-        self._cut = PrefixTableEncoder(model.scores).cut
-        self._packed = {piece: array("i", [at]).tobytes() for piece, at in model.ids.items()}
+        self._pack = _word_packer(model)
         self._recall = lru_cache(CACHED_WORDS)(self._pack)
 
     def __call__(self, texts: list[bytes]) -> list[list[np.ndarray]]:
@@ -129,13 +129,16 @@ class _TextEncoder:
         lead = " " if content and self._model.leading_space else ""
         return (lead + _as_text(content).replace(SPACE_MARK, " ")).encode()
 
-    def _pack(self, word: bytes) -> bytes:
-        """The ids of a word as 32-bit numbers."""
-        known = self._packed.get
-        return b"".join([known(it) or self._fall_back(it) for it in self._cut(word.decode())])
 
-    def _fall_back(self, character: str) -> bytes:
-        return array("i", [self._model.byte_ids[value] for value in character.encode()]).tobytes()
+def _word_packer(model: PieceModel) -> Callable[[bytes], bytes]:
+    """A function that gives the ids of a word as 32-bit numbers."""
+    cut = PrefixTableEncoder(model.scores).cut
+    known = {piece: array("i", [number]).tobytes() for piece, number in model.ids.items()}
+
+    def as_bytes(character: str) -> bytes:
+        return array("i", [model.byte_ids[value] for value in character.encode()]).tobytes()
+
+    return lambda word: b"".join([known.get(it) or as_bytes(it) for it in cut(word.decode())])
 
 
 def decode(rows: DataFrame, model: PieceModel, ids: str = "ids", text: str = "text") -> DataFrame:
@@ -146,25 +149,47 @@ def decode(rows: DataFrame, model: PieceModel, ids: str = "ids", text: str = "te
     """
 
     @F.arrow_udf("string")
-    def spell(id_lists: pa.Array) -> pa.Array:
-        surfaces = np.array(model.surfaces, dtype=object)
-        visible = surfaces.astype(bool)
-        space_byte = model.byte_ids[ord(" ")]
-
-        def text_of(listed: pa.Array) -> str:
-            numbers = (listed.fill_null(-1) if listed.null_count else listed).to_numpy()
-            known = (numbers >= 0) & (numbers < len(surfaces))
-            numbers = np.where(known, numbers, model.unknown_id)
-            numbers = numbers[visible[numbers]]
-            spelt = _as_text(b"".join(surfaces[numbers].tolist()))
-            if spelt and model.leading_space and numbers[0] not in (space_byte, model.unknown_id):
-                return spelt.removeprefix(" ")
-            return spelt
-
-        texts = (text_of(row.values) if row.is_valid else None for row in id_lists)
-        return pa.array(texts, pa.string(), size=len(id_lists))
-
-    return rows.withColumn(text, spell(ids))
+    def spell_all(lists: pa.Array) -> pa.Array:
+        spell = _Speller(model)
+        texts = (spell(it.values.fill_null(-1).to_numpy()) if it.is_valid else None for it in lists)
+        return pa.array(texts, pa.string(), size=len(lists))
+
+    return rows.withColumn(text, spell_all(ids))
+
+
+def round_trip(rows: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
+    """As ``encode``, and in the same pass also ``decoded``: the text that ``decode`` would give."""
+    joined = _joined_bytes(model)
+
+    def start_task() -> Callable[[list[bytes]], list[list]]:
+        encode_all, spell = _TextEncoder(model, joined), _Speller(model)
+
+        def there_and_back(texts: list[bytes]) -> list[list]:
+            [id_lists] = encode_all(texts)
+            return [id_lists, list(map(spell, id_lists))]
+
+        return there_and_back
+
+    return map_texts(rows, text, "ids array<int>, decoded string", start_task)
+
+
+class _Speller:
+    """Joins the pieces of a list of ids, less the space that encoding put in front."""
+
+    def __init__(self, model: PieceModel) -> None:
+        self._model = model
+        self._surfaces = np.array(model.surfaces, dtype=object)
+        self._visible = self._surfaces.astype(bool)
+
+    def __call__(self, ids: np.ndarray) -> str:
+        model = self._model
+        ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, model.unknown_id)
+        ids = ids[self._visible[ids]]
+        spelt = _as_text(b"".join(self._surfaces[ids].tolist()))
+        own_spaces = model.byte_ids[ord(" ")], model.unknown_id
+        if spelt and model.leading_space and ids[0] not in own_spaces:
+            return spelt.removeprefix(" ")
+        return spelt
 
 
 def _as_text(content: bytes) -> str:
