@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from topicloom.llm import sentence_pieces
 from topicloom.llm.batches import utf8
 from topicloom.llm.embedding_dedup import near_duplicate_vectors
+from topicloom.llm.fingerprints import Fingerprinter
 from topicloom.llm.html_extraction import extract_main_text
 from topicloom.llm.language_id import fit_languages, identify_languages
 from topicloom.llm.license_templates import BASE_PHRASES, TEMPLATES
@@ -125,6 +126,11 @@ def piece_round_trips(
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fingerprint of every document, from which the likeness of any two can be estimated."""
+    return Fingerprinter().add_to(read_documents(spark, data_dir)).select("doc_id", "fingerprint")
+
+
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page as plain text."""
     pages = read_corpus(spark, data_dir, "pages", "page_id").select("page_id", "url", "html")
