@@ -57,6 +57,8 @@ def remove_repeated_passages(
     whole words, and what is left is joined by line feeds. A text without a cut is unchanged, also
     if it is null or empty. Repeats within a document, or between rows with the same id, stay. Rows
     without an id neither lose nor cause a cut. Every row is returned, with its other columns.
+
+    One short word over and over has no peak of the hash to end a chunk, so such a passage stays.
     """
     keys = [F.col("doc_id").alias("id"), F.hash("text").alias("version")]
     with scratch_scope() as scope:
@@ -125,7 +127,8 @@ def _with_context(ends: DataFrame, texts: DataFrame, settings: SubstringDedup) -
     at = F.col("origin.at")
     length = F.when(F.col("opens"), F.least(at, F.lit(settings.reach))).otherwise(settings.reach)
     start = F.when(F.col("opens"), at - length).otherwise(at)
-    contexts = join_lookup(texts, snapshot(places), ["id", "version"]).select(
+    origins = join_lookup(texts, snapshot(places.select("id").distinct()), ["id"], "left_semi")
+    contexts = origins.join(places, ["id", "version"]).select(
         "origin", "opens", F.substring(utf8("text"), start + 1, length).alias("context")
     )
     return ends.join(snapshot(contexts.distinct()).frame, ["origin", "opens"]).drop("origin")
