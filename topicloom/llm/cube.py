@@ -11,6 +11,8 @@ from __future__ import annotations
 import numpy as np
 
 LANDING_UNITS = 12
+# A unit is a giant if it is so many times the mean size of the undecided ones.
+GIANT_FACTOR = 4
 # In the landing, missing the size by one average unit costs as much as missing the count by this.
 SIZE_PRIORITY = 20
 _SETTLED = 1e-9
@@ -21,35 +23,53 @@ def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) ->
 
     Large units tend to go first, since those left over set how closely the landing can balance.
     """
-    order = np.argsort(-sizes * random.random(len(sizes)) ** 2, kind="stable")
-    waiting = order[(chances[order] > 0) & (chances[order] < 1)].tolist()[::-1]
-    point, size = chances.tolist(), sizes.tolist()
+    point = chances.astype(float)
+    _decide_giants(point, sizes, random)
+    units = _undecided(point)
+    waiting = units[np.argsort(sizes[units] * random.random(len(units)) ** 2)].tolist()
     moving: list[int] = []
     while len(moving) + len(waiting) > LANDING_UNITS:
         while len(moving) < 3:
             moving.append(waiting.pop())
-        first, second, third = (size[unit] for unit in moving)
+        first, second, third = sizes[moving].tolist()
         # The cross product of the sizes with (1, 1, 1) spans the null space of both constraints.
-        direction = (second - third, third - first, first - second)
-        _step(point, moving, direction if any(direction) else (1, -1, 0), random.random())
+        across = (second - third, third - first, first - second)
+        direction = np.array(across if any(across) else (1, -1, 0))
+        point[moving] = _step(point[moving], direction, random)
         moving = [unit for unit in moving if 0 < point[unit] < 1]
-    return np.array(point)
+    return point
 
 
-def _step(point: list[float], units: list[int], direction: tuple[int, ...], coin: float) -> None:
+def _undecided(point: np.ndarray) -> np.ndarray:
+    return np.flatnonzero((point > 0) & (point < 1))
+
+
+def _decide_giants(point: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> None:
+    """Push the largest unit while all others make up for it, which no two of them could."""
+    while len(units := _undecided(point)) > LANDING_UNITS:
+        own, giant = sizes[units], sizes[units].argmax()
+        if own[giant] <= GIANT_FACTOR * own.mean():
+            return
+        constraints = np.stack([own / own[giant], np.ones(len(units))])
+        yielding = constraints * point[units] * (1 - point[units])
+        direction = -np.linalg.solve(yielding @ constraints.T, constraints[:, giant]) @ yielding
+        direction[giant] += 1
+        if direction[giant] < 1e-6:
+            return
+        point[units] = _step(point[units], direction, random)
+
+
+def _step(point: np.ndarray, direction: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Go to a face of the cube, forwards or backwards, at odds that make the mean move zero."""
-    slopes = [(unit, slope) for unit, slope in zip(units, direction) if slope]
-    ahead = min(((slope > 0) - point[unit]) / slope for unit, slope in slopes)
-    behind = min((point[unit] - (slope < 0)) / slope for unit, slope in slopes)
-    distance = ahead if coin * (ahead + behind) < behind else -behind
-    for unit, slope in slopes:
-        moved = point[unit] + distance * slope
-        point[unit] = round(moved) if abs(moved - round(moved)) < _SETTLED else moved
+    rising, falling = direction / (1 - point), -direction / point
+    ahead, behind = 1 / np.maximum(rising, falling).max(), -1 / np.minimum(rising, falling).min()
+    moved = point + direction * (ahead if random.random() * (ahead + behind) < behind else -behind)
+    return np.where(np.abs(moved - np.rint(moved)) < _SETTLED, np.rint(moved), moved)
 
 
 def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Round the few undecided units to the corner that balances best; the first of equals."""
-    undecided = np.flatnonzero((chances > 0) & (chances < 1))
+    undecided = _undecided(chances)
     if not len(undecided):
         return chances
     corners = (np.arange(1 << len(undecided))[:, None] >> np.arange(len(undecided))) & 1
