@@ -155,8 +155,10 @@ class Centers:
         screens it, and only the contested ones are stored, one row each.
         """
         vectors = vectors.where(has_vector())
-        if self._whole or self._n_shards != 1:
+        if self._whole or not self.count:
             return counted_sums(self.nearest(vectors, keys, VECTOR).dropna(subset="cluster_id"))
+        if self._n_shards > 1:
+            return counted_sums(vectors.join(self._search(vectors, keys), keys))
 
         shard = self._ship_shard(0)
         screened = _map_screened(vectors, keys + VECTOR, shard)
