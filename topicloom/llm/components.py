@@ -7,6 +7,8 @@ where one node has a great many links.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,27 @@ def with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "id"))
 
 
+def merge_components(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The result of ``connected_components`` after further links between its components."""
+    merged = connected_components(links)
+    moved = join_skewed(components, merged.toDF("component", "merged"), "component", "left")
+    return merged.union(moved.select("id", F.coalesce("merged", "component")))
+
+
+def local_stars(one: np.ndarray, other: np.ndarray) -> pa.Table:
+    """For the links that a task has found, each linked ``id`` in order and the ``root`` it reaches.
+
+    These few rows connect the same ids as all the links do.
+    """
+    ids, ends = np.unique(np.concatenate([one, other]), return_inverse=True)
+    opposite, lowest = np.roll(ends, len(one)), np.arange(len(ids))
+    while (lowest[ends] != lowest[opposite]).any():
+        np.minimum.at(lowest, lowest[ends], lowest[opposite])
+        while (lowest != lowest[lowest]).any():
+            lowest = lowest[lowest]
+    return pa.table({"id": ids, "root": ids[lowest]})
+
+
 def _only_stars(edges: DataFrame) -> bool:
     """Whether each node that has a smaller neighbour has no other neighbour at all."""
     ends = edges.select(F.posexplode(F.array("id", "to"))).groupBy("col")

@@ -13,19 +13,22 @@ every bucket would give.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from topicloom.llm import set_sketch
 from topicloom.llm.batches import map_texts, named
-from topicloom.llm.components import connected_components, with_components
-from topicloom.llm.near_pairs import CANDIDATES, NearDedup, screen_pairs, screen_tile, verify_pairs
+from topicloom.llm.components import connected_components, merge_components, with_components
+from topicloom.llm.near_pairs import NearDedup, link_tiles, screen_pairs, verify_pairs
 from topicloom.llm.shingles import count_unique_shingles, shingle_set
 from topicloom.llm.tiles import by_tile
-from topicloom.operators.layout import join_lookup, join_skewed
+from topicloom.operators.layout import join_lookup, join_skewed, rows_with_keys
 from topicloom.operators.ranking import top_per_group
-from topicloom.workspace import scratch_scope, snapshot
+from topicloom.workspace import Sized, scratch_scope, snapshot
+
+# A document takes one of the places in a block for every so many shingles.
+SHINGLES_PER_PLACE = 4096
 
 
 def near_duplicate_groups(docs: DataFrame, settings: NearDedup = NearDedup()) -> DataFrame:
@@ -41,10 +44,11 @@ def near_duplicate_groups(docs: DataFrame, settings: NearDedup = NearDedup()) ->
     with scratch_scope() as scope:
         sketches = snapshot(_sketch(texts, settings)).frame
         filled = sketches.where(F.col("n_shingles") > 0)
-        sets = filled.groupBy("digest", "n_shingles", "registers").agg(F.min("id").alias("id"))
-        sets = snapshot(sets).frame
-        copies = filled.join(sets.select("digest", F.col("id").alias("first")), "digest")
-        components = _components(copies.select("first", "id"), sets.drop("digest"), texts, settings)
+        sets = filled.groupBy("digest", "n_shingles", "registers")
+        sets = snapshot(sets.agg(F.min("id").alias("id"), F.count("*").alias("n"))).frame
+        firsts = sets.where(F.col("n") > 1).select("digest", F.col("id").alias("first"))
+        copies = snapshot(filled.join(firsts, "digest").select("id", "first")).frame
+        components = _components(copies, sets.drop("digest", "n"), texts, settings)
 
         ids = sketches.groupBy("id").agg(F.max("n_shingles"), F.count("*"))
         groups = with_components(ids.toDF("id", "n_shingles", "n_rows"), components).select(
@@ -89,60 +93,51 @@ def _components(
 ) -> DataFrame:
     """The components of the links between ``copies`` and of those found among the distinct sets."""
     members = snapshot(_bucket_members(sets, settings)).frame
-    with_heads = members.selectExpr("head AS anchor", "id AS member", "0L AS fan").distinct()
+    with_heads = members.selectExpr("head AS anchor", "id AS member").distinct()
     links = verify_pairs(screen_pairs(with_heads, sets, settings), texts, settings)
     components = connected_components(links.union(copies))
 
     members = with_components(members.drop("head"), components)
-    candidates = _screen_outsiders(members, sets, texts, settings)
-    further = snapshot(verify_pairs(candidates, texts, settings))
-    return connected_components(components.union(further.frame)) if further.rows else components
+    mixed = _in_mixed_buckets(members.withColumn("shareable", F.col("n_shingles")), settings)
+    if mixed.totals["in_large"]:
+        mixed = _in_mixed_buckets(_thinned_out(mixed.frame, texts, settings), settings)
+    if not mixed.rows:
+        return components
+    return merge_components(components, link_tiles(_tiles(mixed, sets), texts, settings))
 
 
 def _bucket_members(sets: DataFrame, settings: NearDedup) -> DataFrame:
-    """``bucket``, ``head`` and ``id`` for each set that shares a bucket with a smaller id."""
+    """``id``, ``n_shingles``, ``bucket`` and its ``head``, wherever that is a smaller id."""
     width = settings.band_bytes
     values = [F.substring("registers", 1 + band * width, width) for band in range(settings.bands)]
-    entries = sets.select("id", F.posexplode(F.array(*map(F.xxhash64, values))))
+    entries = sets.select("*", F.posexplode(F.array(*map(F.xxhash64, values))))
     # The band can be read off a bucket's number as its remainder.
     bucket = F.pmod("col", F.lit(2**62 // settings.bands)) * settings.bands + F.col("pos")
-    entries = entries.select(bucket.alias("bucket"), "id")
+    entries = entries.select(bucket.alias("bucket"), "id", "n_shingles")
     heads = entries.groupBy("bucket").agg(F.min("id").alias("head"), F.count("*").alias("n"))
     members = join_skewed(entries, heads.where(F.col("n") > 1), "bucket")
     return members.where(F.col("id") != F.col("head")).drop("n")
 
 
-def _screen_outsiders(
-    members: DataFrame, sets: DataFrame, texts: DataFrame, settings: NearDedup
-) -> DataFrame:
-    """The likely pairs of a bucket that have an end outside its largest component."""
-    sized = members.join(sets.select("id", "n_shingles"), "id")
-    rows = _in_mixed_buckets(sized.withColumn("shareable", F.col("n_shingles")), settings)
-    rows = _thinned_out(snapshot(rows).frame, texts, settings)
-
-    in_main = F.col("component") == F.col("mix.main")
-    main_blocks, other_blocks = F.col("mix.main_blocks"), F.col("mix.other_blocks")
-    block = F.when(in_main, other_blocks + F.pmod(F.xxhash64("id"), main_blocks))
-    block = block.otherwise(F.pmod(F.xxhash64("id"), other_blocks))
-    partners = F.when(in_main, other_blocks).otherwise(other_blocks + main_blocks)
-    tiles = by_tile(rows.join(sets.drop("n_shingles"), "id"), ["bucket"], block, partners)
-    return tiles.applyInArrow(lambda tile: screen_tile(tile, settings), CANDIDATES)
-
-
-def _in_mixed_buckets(members: DataFrame, settings: NearDedup) -> DataFrame:
+def _in_mixed_buckets(members: DataFrame, settings: NearDedup) -> Sized:
     """The members of buckets with several components, and a summary of the bucket as ``mix``."""
     members = snapshot(members).frame
     parts = members.groupBy("bucket", "component").agg(
-        F.count("*").alias("n"), F.min("n_shingles").alias("smallest")
+        F.sum(F.ceil(F.col("n_shingles") / SHINGLES_PER_PLACE)).alias("places"),
+        F.min("n_shingles").alias("smallest"),
     )
     mix = F.struct(
-        F.max(F.struct("n", "component"))["component"].alias("main"),
-        F.ceil(F.max("n") / settings.block_docs).alias("main_blocks"),
-        F.ceil((F.sum("n") - F.max("n")) / settings.block_docs).alias("other_blocks"),
+        F.max(F.struct("places", "component"))["component"].alias("main"),
+        F.ceil(F.max("places") / settings.block_docs).alias("main_blocks"),
+        F.ceil((F.sum("places") - F.max("places")) / settings.block_docs).alias("other_blocks"),
         F.min("smallest").alias("smallest"),
     )
-    buckets = parts.groupBy("bucket").agg(mix.alias("mix"))
-    return join_skewed(members, buckets.where(F.col("mix.other_blocks") > 0), "bucket")
+    buckets = parts.groupBy("bucket").agg(mix.alias("mix")).where(F.col("mix.other_blocks") > 0)
+    return snapshot(join_skewed(members, buckets, "bucket"), in_large=F.count_if(_is_large()))
+
+
+def _is_large() -> Column:
+    return F.col("mix.main_blocks") + F.col("mix.other_blocks") > 2
 
 
 def _thinned_out(members: DataFrame, texts: DataFrame, settings: NearDedup) -> DataFrame:
@@ -151,16 +146,26 @@ def _thinned_out(members: DataFrame, texts: DataFrame, settings: NearDedup) -> D
     A member can share at most those of its shingles that some other member has. That number
     becomes its ``shareable``, and it must suffice for the smallest set of the bucket.
     """
-    is_large = F.col("mix.main_blocks") + F.col("mix.other_blocks") > 2
-    crowd = members.where(is_large).select("id", "n_shingles").distinct()
+    crowd = members.where(_is_large()).select("id", "n_shingles").distinct()
     crowd = snapshot(crowd, n_shingles=F.sum("n_shingles"))
-    if not crowd.rows:
-        return members
-    their_texts = join_lookup(texts, crowd, ["id"], "left_semi")
+    their_texts = rows_with_keys(texts, crowd.select("id"))
     unique = count_unique_shingles(their_texts, crowd.totals["n_shingles"], settings.shingle_words)
+    # The count for an id with several rows isn't that of any one of its sets.
+    unique = unique.join(their_texts.groupBy("id").count().where("count = 1"), "id").drop("count")
 
-    shareable = F.col("n_shingles") - F.coalesce(F.when(is_large, F.col("n_unique")), F.lit(0))
+    shareable = F.col("n_shingles") - F.coalesce(F.when(_is_large(), F.col("n_unique")), F.lit(0))
     bounded = members.join(unique, "id", "left").withColumn("shareable", shareable)
     best_partner = F.greatest("shareable", "mix.smallest")
     may_link = settings.is_enough(F.col("shareable"), F.col("n_shingles"), best_partner)
-    return _in_mixed_buckets(bounded.where(may_link).drop("mix", "n_unique"), settings)
+    return bounded.where(may_link).drop("mix", "n_unique")
+
+
+def _tiles(mixed: Sized, sets: DataFrame) -> GroupedData:
+    """Pair the blocks outside a bucket's main component with each other and with those inside."""
+    in_main = F.col("component") == F.col("mix.main")
+    main_blocks, other_blocks = F.col("mix.main_blocks"), F.col("mix.other_blocks")
+    block = F.when(in_main, other_blocks + F.pmod(F.xxhash64("id"), main_blocks))
+    block = block.otherwise(F.pmod(F.xxhash64("id"), other_blocks))
+    partners = F.when(in_main, other_blocks).otherwise(other_blocks + main_blocks)
+    registers = rows_with_keys(sets.select("id", "registers"), mixed.select("id"))
+    return by_tile(mixed.frame.join(registers, "id"), ["bucket"], block, partners)

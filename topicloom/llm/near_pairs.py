@@ -1,7 +1,7 @@
-"""Testing candidate pairs of documents: first by their sketches, then on their full sets.
+"""Testing documents against each other: first by their sketches, then on their full sets.
 
-A pair has an ``anchor``, the end that may be in very many pairs, and a ``member``. Where a member
-has very many too, ``fan`` parts them into groups of bounded size.
+That is done for listed pairs of a ``member`` and an ``anchor``, the end that may be in very many,
+and for whole tiles of a bucket. The pairs of a tile are never listed.
 """
 
 from __future__ import annotations
@@ -13,12 +13,14 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from topicloom.llm import set_sketch
 from topicloom.llm.batches import utf8
-from topicloom.llm.shingles import overlap, shingle_set
+from topicloom.llm.components import local_stars
+from topicloom.llm.shingles import overlap, overlaps, shingle_set
 from topicloom.llm.tiles import tile_sides
 from topicloom.operators.layout import join_lookup
 from topicloom.workspace import Sized, snapshot
@@ -27,8 +29,7 @@ from topicloom.workspace import Sized, snapshot
 CELL_BYTES = 16 << 20
 BYTES_PER_SHINGLE = 16
 PAIRS_AT_ONCE = 4096
-
-CANDIDATES = "anchor long, member long, fan long, n_shingles long"
+LINKS = "id long, root long"
 
 
 @dataclass(frozen=True)
@@ -66,7 +67,7 @@ class NearDedup:
 
 
 def screen_pairs(pairs: DataFrame, sets: DataFrame, settings: NearDedup) -> DataFrame:
-    """The ``CANDIDATES`` among the pairs; ``sets`` has ``id``, ``n_shingles`` and ``registers``."""
+    """The likely pairs with their ``n_shingles``; ``sets`` has that, ``id`` and ``registers``."""
 
     def screen(some: pd.DataFrame, sketches: pd.DataFrame) -> pd.DataFrame:
         registers, sizes = _as_matrix(sketches["registers"]), sketches["n_shingles"].to_numpy()
@@ -77,27 +78,53 @@ def screen_pairs(pairs: DataFrame, sets: DataFrame, settings: NearDedup) -> Data
 
     stored = snapshot(pairs)
     size = stored.rows * 2 * settings.bands * settings.band_bytes
-    return _in_cells(stored, size, lambda ids: sets.join(ids.frame, "id"), screen, CANDIDATES)
+    schema = "anchor long, member long, n_shingles long"
+    return _in_cells(stored, size, lambda ids: join_lookup(sets, ids, ["id"]), screen, schema)
 
 
-def screen_tile(tile: pa.Table, settings: NearDedup) -> pa.Table:
-    """The ``CANDIDATES`` across a tile of a bucket, between members of different components."""
-    ids, sizes, shareable, component, fan = (
-        tile[name].to_numpy() for name in ("id", "n_shingles", "shareable", "component", "low")
-    )
-    registers = _as_matrix(tile["registers"].to_pylist())
+def link_tiles(tiles: GroupedData, texts: DataFrame, settings: NearDedup) -> DataFrame:
+    """``LINKS`` between the components of a tile's members.
+
+    Texts are fetched only for the members that the sketches give a likely partner in the tile.
+    """
+    schema = "bucket long, low long, high long, block long, id long, component long"
+    columns = StructType.fromDDL(schema).names
+    hopeful = tiles.applyInArrow(lambda it: _hopeful_members(it, settings).select(columns), schema)
+    fetched = join_lookup(texts, snapshot(hopeful), ["id"]).withColumn("text", utf8("text"))
+    tiles = fetched.distinct().groupBy("bucket", "low", "high")
+    return tiles.applyInArrow(lambda tile: _link_members(tile, settings), LINKS)
+
+
+def _open_pairs(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``tile_sides``, without the pairs that are in one component already."""
     left, right, wanted = tile_sides(tile)
-    rows, columns = np.nonzero(wanted & (component[left, None] != component[right]))
+    component = tile["component"].to_numpy()
+    return left, right, wanted & (component[left, None] != component[right])
+
+
+def _hopeful_members(tile: pa.Table, settings: NearDedup) -> pa.Table:
+    sizes, shareable = tile["n_shingles"].to_numpy(), tile["shareable"].to_numpy()
+    registers = _as_matrix(tile["registers"].to_pylist())
+    left, right, wanted = _open_pairs(tile)
+    rows, columns = np.nonzero(wanted)
     pairs = np.stack([left[rows], right[columns]])
     pairs = pairs[:, settings.is_enough(shareable[pairs].min(axis=0), *sizes[pairs])]
-    pairs = pairs[:, _estimates(registers, sizes, *pairs) >= settings.screen]
 
-    # A pair that also shares an earlier band is a candidate there.
+    # A pair that also shares an earlier band is looked at there.
     bands = registers.view(f"S{settings.band_bytes}").T
-    for earlier in bands[: tile["bucket"][0].as_py() % settings.bands if pairs.size else 0]:
+    for earlier in bands[: tile["bucket"][0].as_py() % settings.bands]:
         pairs = pairs[:, earlier[pairs[0]] != earlier[pairs[1]]]
-    found = [*ids[pairs], fan[pairs[0]], sizes[pairs].sum(axis=0)]
-    return pa.table(found, ["anchor", "member", "fan", "n_shingles"])
+    return tile.take(np.unique(pairs[:, _estimates(registers, sizes, *pairs) >= settings.screen]))
+
+
+def _link_members(tile: pa.Table, settings: NearDedup) -> pa.Table:
+    sets = [shingle_set(text, settings.shingle_words) for text in tile["text"].to_pylist()]
+    sizes, component = np.array([len(it) for it in sets]), tile["component"].to_numpy()
+    left, right, wanted = _open_pairs(tile)
+    shared = overlaps(sets, left, right)
+    enough = (shared > 0) & settings.is_enough(shared, sizes[left, None], sizes[right])
+    rows, columns = np.nonzero(wanted & enough)
+    return local_stars(component[left[rows]], component[right[columns]])
 
 
 def _as_matrix(registers: Collection[bytes]) -> np.ndarray:
@@ -117,7 +144,7 @@ def _estimates(
 
 
 def verify_pairs(candidates: DataFrame, texts: DataFrame, settings: NearDedup) -> DataFrame:
-    """The candidates whose full sets meet the threshold, as ``anchor`` and ``member``."""
+    """``LINKS`` that connect just what the screened pairs with enough in common connect."""
 
     def is_link(one: np.ndarray, other: np.ndarray) -> bool:
         shared = overlap(one, other)
@@ -126,16 +153,15 @@ def verify_pairs(candidates: DataFrame, texts: DataFrame, settings: NearDedup) -
     def verify(some: pd.DataFrame, docs: pd.DataFrame) -> pd.DataFrame:
         sets = [shingle_set(text, settings.shingle_words) for text in docs["text"]]
         ends = zip(some["anchor_row"], some["member_row"])
-        return some.loc[[is_link(sets[a], sets[b]) for a, b in ends], ["anchor", "member"]]
+        linked = some[[is_link(sets[a], sets[b]) for a, b in ends]]
+        return local_stars(linked["anchor"].to_numpy(), linked["member"].to_numpy()).to_pandas()
 
     def fetch(ids: Sized) -> DataFrame:
         return join_lookup(texts, ids, ["id"]).withColumn("text", utf8("text")).distinct()
 
     pairs = snapshot(candidates, n_shingles=F.sum("n_shingles"))
-    if not pairs.rows:
-        return pairs.frame.select("anchor", "member")
-    size = pairs.totals["n_shingles"] * BYTES_PER_SHINGLE
-    return _in_cells(pairs, size, fetch, verify, "anchor long, member long")
+    size = (pairs.totals["n_shingles"] or 0) * BYTES_PER_SHINGLE
+    return _in_cells(pairs, size, fetch, verify, LINKS)
 
 
 def _in_cells(
@@ -151,8 +177,8 @@ def _in_cells(
     ``id``. ``compare`` gets a cell's pairs, with the row numbers of their ends, and its data.
     """
     cores = pairs.frame.sparkSession.sparkContext.defaultParallelism
-    cell = F.pmod(F.xxhash64("member", "fan"), F.lit(max(4 * cores, size // CELL_BYTES + 1)))
-    dealt = pairs.frame.select(cell.alias("cell"), "anchor", "member", "fan")
+    cell = F.pmod(F.xxhash64("member"), F.lit(max(4 * cores, size // CELL_BYTES + 1)))
+    dealt = pairs.frame.select(cell.alias("cell"), "anchor", "member")
     needed = dealt.select("cell", F.explode(F.array("anchor", "member")).alias("id")).distinct()
 
     def run(some: pd.DataFrame, data: pd.DataFrame) -> pd.DataFrame:

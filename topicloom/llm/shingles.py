@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,7 @@ from topicloom.llm.batches import pieces, utf8
 from topicloom.llm.set_sketch import scramble
 
 LANE_SHINGLES = 1 << 20
+COLUMNS_AT_ONCE = 4096
 
 
 def shingle_set(text: bytes, length: int) -> np.ndarray:
@@ -37,6 +38,21 @@ def overlap(one: np.ndarray, other: np.ndarray) -> int:
     return int(np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other))
 
 
+def overlaps(sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The ``overlap`` of each set numbered in ``left`` with each set numbered in ``right``."""
+    owners = np.repeat(np.arange(len(sets)), [len(members) for members in sets])
+    _, shingle, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    is_shared = holders > 1
+    owners, shingle = owners[is_shared[shingle]], shingle[is_shared[shingle]]
+    part, column = np.divmod(is_shared.cumsum()[shingle] - 1, COLUMNS_AT_ONCE)
+    counts = np.zeros((len(left), len(right)), np.int64)
+    for mine in (part == number for number in np.unique(part)):
+        holds = np.zeros((len(sets), column[mine].max() + 1), np.float32)
+        holds[owners[mine], column[mine]] = 1
+        counts += (holds[left] @ holds[right].T).astype(np.int64)
+    return counts
+
+
 def count_unique_shingles(texts: DataFrame, n_shingles: int, length: int) -> DataFrame:
     """From ``id`` and ``text``, each ``id`` with shingles that no other row has, as ``n_unique``.
 
