@@ -1,6 +1,7 @@
 from urllib.parse import parse_qsl
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import plain_text
 from tests.support import (
@@ -17,7 +18,9 @@ from tests.support import (
     stored_rows,
 )
 from topicloom.functions.urls import query_parameters
+from topicloom.operators.example_tagging import ExampleTagger
 from topicloom.plans import encyclopedia_sql, keywords, keywords_sql
+from topicloom.sources.tables import read_table
 
 LEXICON = [
     ("the", "DT", True),
@@ -148,3 +151,31 @@ def test_words_held_out_of_the_lexicon_are_mostly_tagged_right(spark, data_dir,
     tagged = rows_of(keywords.tag_words_in_context(spark, own_dir).select("word", "pos_tag"))
     verdicts = [tag == hidden[word] for word, tag in tagged if word in hidden]
     assert len(verdicts) > 100 and sum(verdicts) >= 0.8 * len(verdicts)
+
+
+def test_context_beats_the_word_alone_on_held_out_sentences(spark, data_dir):
+    sentences = read_table(spark, data_dir, "tagged_sentences")
+    held_out = F.hash("tokens.word") % 5 == 0
+    tagger = ExampleTagger(sentences.where(~held_out), read_table(spark, data_dir, "word_lexicon"))
+    tokens = sentences.where(held_out).select("sentence_id", F.posexplode("tokens"))
+    words = tokens.selectExpr("sentence_id", "pos position", "lower(col.word) word", "col.tag")
+
+    def accuracy(key):
+        tagged = tagger.tag(words.withColumn("key", key), "key")
+        return tagged.agg(F.avg((F.col("pos_tag") == F.col("tag")).cast("int"))).first()[0]
+
+    in_context = accuracy(F.col("sentence_id"))
+    alone = accuracy(F.struct("sentence_id", "position"))
+    assert in_context > max(alone + 0.03, 0.85)
+
+
+def test_examples_give_one_word_two_classes(spark, own_dir):
+    noun, verb = [("The", "DT"), ("cats", "NNS")], [("will", "MD"), ("cats", "VB"), (None, None)]
+    add_rows(
+        own_dir,
+        word_lexicon=LEXICON,
+        tagged_sentences=list(enumerate([noun, verb] * 20 + [None, []])),
+        wiki_pages=[(1, "A", at(0), "the cats will cats"), (2, "B", at(0), None)],
+    )
+    expected = [(1, 1, "cats", "NNS", "cat"), (1, 2, "cats", "VB", "cats")]
+    assert_rows(keywords.tag_words_by_example(spark, own_dir), expected)

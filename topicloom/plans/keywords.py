@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from topicloom.functions.tokens import without_last_letter
 from topicloom.functions.urls import path_of, query_parameters, query_string_of, request_target
 from topicloom.operators import tagging
-from topicloom.operators.keywords import KeywordExtractor, as_keyword, in_text_order
+from topicloom.operators.example_tagging import ExampleTagger
+from topicloom.operators.keywords import KeywordExtractor, as_keyword, in_text_order, written_words
 from topicloom.operators.knowledge import article_texts, submitted_texts
 from topicloom.operators.layout import join_lookup
 from topicloom.plans.vocabulary import archived_posts
 from topicloom.sources.tables import read_table
+from topicloom.workspace import snapshot
 
 
 def keyword_extractor(spark: SparkSession, data_dir: str) -> KeywordExtractor:
@@ -106,3 +108,23 @@ def tag_words_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
     extractor = keyword_extractor(spark, data_dir)
     tagged = tagging.tag_in_context(_articles(spark, data_dir), "page_id", extractor)
     return tagged.withColumn("keyword", as_keyword(F.col("word"), F.col("pos_tag")))
+
+
+def tag_words_by_example(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``tag_words_in_context``, but with what the hand-tagged sentences teach about context.
+
+    They show the several classes that a word can have, where the lexicon gives one.
+    """
+    extractor = keyword_extractor(spark, data_dir)
+    stops = extractor.stop_words.select("word", F.lit(True).alias("is_stop"))
+    written = written_words(_articles(spark, data_dir), "page_id")
+    words = join_lookup(written, stops, ["word"], "left").withColumn("word", F.lower("word"))
+    sentences = read_table(spark, data_dir, "tagged_sentences")
+    tagged = ExampleTagger(sentences, extractor.lexicon.frame).tag(snapshot(words).frame, "page_id")
+    return tagged.where(F.col("is_stop").isNull()).select(
+        "page_id",
+        F.row_number().over(in_text_order("page_id")).alias("word_no"),
+        "word",
+        "pos_tag",
+        as_keyword(F.col("word"), F.col("pos_tag")).alias("keyword"),
+    )

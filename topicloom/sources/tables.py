@@ -24,6 +24,7 @@ SCHEMAS = {
     ),
     "title_memo": "title string, post_text string",
     "post_themes": "post_id long, labelled_at timestamp_ntz, theme string",
+    "tagged_sentences": "sentence_id long, tokens array<struct<word: string, tag: string>>",
     "word_lexicon": "word string, pos_tag string, is_stop boolean",
     "model_terms": "generation long, term string, term_id long",
     "model_freqs": "generation long, term_id long, doc_count long",
