@@ -1,9 +1,12 @@
 """Near-duplicate vectors through a pivot-permutation index, verified by their exact cosine.
 
-Each distinct vector is entered in the inverted lists of its nearest pivots. Within a list, a pair
-is a candidate if it shares enough pivots, and it is handled only in the list of the lowest-numbered
-pivot that it shares. A long list is split again by a second pivot, and what is still long is cut
-into tiles. A tile gives one row per linked vector, never one per pair.
+Each distinct vector is described by its nearest pivots in order, and entered in the inverted lists
+of the first few. Within a list, a pair is a candidate if the descriptions share enough pivots, and
+it is handled only in the lowest-numbered list that holds both. A long list is split again by a
+second pivot, and what is still long is cut into tiles.
+
+The lists hold descriptions, not vectors. A vector is fetched only to the tiles in which it has a
+candidate, and a tile gives one row per linked vector, never one per pair.
 """
 
 from __future__ import annotations
@@ -15,28 +18,33 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.llm.components import connected_components, with_components
+from topicloom.llm.components import connected_components, local_stars, with_components
 from topicloom.llm.pivots import choose_pivots, nearest_pivots, unit_rows
 from topicloom.llm.tiles import by_tile, tile_sides
 from topicloom.operators.layout import join_lookup
 from topicloom.workspace import Sized, scratch_scope, snapshot
 
-# Above so many blocks, splitting a list by a second pivot copies fewer vectors than tiles do.
-SPLIT_BLOCKS = 4
+# Above so many blocks, splitting a list by a second pivot copies fewer rows than tiles do.
+SPLIT_BLOCKS = 12
 _LIST = ["width", "first", "second"]
+_ENTRY_SCHEMA = (
+    "id long, width int, pivots array<int>, first int, second int, block long, low long, high long"
+)
 
 
 @dataclass(frozen=True)
 class EmbeddingDedup:
     """Vectors are linked at a cosine of ``threshold`` or more, if the index brings them together.
 
-    It does if they share ``min_shared`` of their ``nearest`` pivots; raise ``nearest`` for more
-    recall. The pivots are a sample of at most ``max_pivots`` vectors.
+    It does if they share ``min_shared`` of their ``nearest`` pivots, and one of the first
+    ``listed``. The pivots are a sample of at most ``max_pivots`` vectors. For vectors that all lie
+    in a narrow cone, raise ``listed`` and ``nearest`` to keep the recall.
     """
 
     threshold: float = 0.95
-    nearest: int = 10
-    min_shared: int = 2
+    nearest: int = 16
+    listed: int = 7
+    min_shared: int = 5
     max_pivots: int = 16384
     block_vectors: int = 1024
     seed: int = 0
@@ -95,24 +103,29 @@ def _search(vectors: Sized, settings: EmbeddingDedup) -> DataFrame:
     settings = replace(settings, nearest=nearest, min_shared=min(settings.min_shared, nearest))
 
     order = nearest_pivots(vectors.frame.sparkSession, F.col("vector"), pivots, nearest)
-    described = snapshot(vectors.frame.select("id", "vector", "copies", order.alias("pivots")))
-    entries = _with_blocks(_list_entries(described.frame, settings), settings)
+    described = vectors.frame.select("id", F.size("vector").alias("width"), order.alias("pivots"))
+    entries = _with_blocks(_list_entries(snapshot(described).frame, settings), settings)
     tiles = by_tile(entries, _LIST, F.pmod(F.xxhash64("id"), "blocks"), F.col("blocks"))
-    return tiles.applyInArrow(lambda it: _link_tile(it, settings), "id long, links long, root long")
+    hopeful = tiles.applyInArrow(lambda tile: _with_candidates(tile, settings), _ENTRY_SCHEMA)
+
+    fetched = hopeful.join(vectors.frame.select("id", "vector", "copies"), "id")
+    tiles = fetched.groupBy(*_LIST, "low", "high")
+    return tiles.applyInArrow(lambda it: _link_tile(it, settings), "id long, root long, links long")
 
 
 def _list_entries(described: DataFrame, settings: EmbeddingDedup) -> DataFrame:
     """A row for each vector and list. ``second`` equals ``first`` in a list that isn't split.
 
-    The lowest pivot that a candidate pair shares can't be among either's highest few.
+    In a split list a pair meets under the lowest other pivot that it shares, and that can't be
+    among either's highest few.
     """
-    lowest = F.slice(F.sort_array("pivots"), 1, settings.nearest - settings.min_shared + 1)
-    entries = described.withColumn("first", F.explode(lowest))
-    entries = entries.withColumns({"width": F.size("vector"), "second": F.col("first")})
+    entries = described.withColumn("first", F.explode(F.slice("pivots", 1, settings.listed)))
+    entries = entries.withColumn("second", F.col("first"))
     if settings.min_shared < 2:
         return entries
-    higher = F.filter("pivots", lambda it: it > F.col("first"))
-    seconds = F.when(F.col("blocks") > SPLIT_BLOCKS, higher).otherwise(F.array("first"))
+    others = F.sort_array(F.array_remove("pivots", F.col("first")))
+    lowest = F.slice(others, 1, settings.nearest - settings.min_shared + 1)
+    seconds = F.when(F.col("blocks") > SPLIT_BLOCKS, lowest).otherwise(F.array("first"))
     return _with_blocks(entries, settings).withColumn("second", F.explode(seconds)).drop("blocks")
 
 
@@ -122,48 +135,45 @@ def _with_blocks(entries: DataFrame, settings: EmbeddingDedup) -> DataFrame:
     return join_lookup(entries, long_lists, _LIST, "left").fillna({"blocks": 1})
 
 
-def _link_tile(tile: pa.Table, settings: EmbeddingDedup) -> pa.Table:
-    tile = tile.sort_by("id").combine_chunks()
-    left, right, candidates = tile_sides(tile)
-    candidates &= _retrieved(tile, left, right, settings)
+def _with_candidates(tile: pa.Table, settings: EmbeddingDedup) -> pa.Table:
+    """The entries of a tile that are in a candidate pair."""
+    left, right, candidates = _candidates(tile, settings)
+    paired = np.union1d(left[candidates.any(axis=1)], right[candidates.any(axis=0)])
+    return tile.take(paired).drop_columns("blocks")
 
-    rows, columns = np.flatnonzero(candidates.any(axis=1)), np.flatnonzero(candidates.any(axis=0))
+
+def _link_tile(tile: pa.Table, settings: EmbeddingDedup) -> pa.Table:
+    tile = tile.sort_by("id")
+    left, right, candidates = _candidates(tile, settings)
     vectors = unit_rows(tile["vector"], tile["width"][0].as_py())
-    cosines = vectors[left[rows]] @ vectors[right[columns]].T
-    linked = np.nonzero(candidates[np.ix_(rows, columns)] & (cosines >= settings.threshold))
-    one, other = left[rows[linked[0]]], right[columns[linked[1]]]
-    one, other = np.concatenate([one, other]), np.concatenate([other, one])
+    close = vectors[left] @ vectors[right].T >= settings.threshold
+    rows, columns = np.nonzero(candidates & close)
+    one, other = left[rows], right[columns]
 
-    ids = tile["id"].to_numpy()
-    links = np.bincount(one, tile["copies"].to_numpy()[other], len(ids)).astype(np.int64)
-    roots = ids[_lowest_reached(len(ids), one, other)]
-    return pa.table({"id": ids, "links": links, "root": roots}).filter(links > 0)
+    ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
+    links = np.bincount(one, copies[other], len(ids)) + np.bincount(other, copies[one], len(ids))
+    stars = local_stars(ids[one], ids[other])
+    return stars.append_column("links", [links[links > 0].astype(np.int64)])
 
 
-def _retrieved(
-    tile: pa.Table, left: np.ndarray, right: np.ndarray, settings: EmbeddingDedup
-) -> np.ndarray:
-    """Which pairs share enough pivots, and none below those that name the tile's list."""
+def _candidates(
+    tile: pa.Table, settings: EmbeddingDedup
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``tile_sides``, with the pairs that share enough pivots and meet in no lower list."""
+    left, right, once = tile_sides(tile)
     first, second = tile["first"][0].as_py(), tile["second"][0].as_py()
-    listed = tile["pivots"].chunk(0).flatten().to_numpy()
-    pivots, column, holders = np.unique(listed, return_inverse=True, return_counts=True)
-    holds = np.zeros((len(tile), len(pivots)), bool)
-    holds[np.arange(len(listed)) // settings.nearest, column] = True
-
-    def shared(among: np.ndarray) -> np.ndarray:
-        some = holds[:, among & (holders > 1)].astype(np.float32)
-        return some[left] @ some[right].T
-
-    naming = len({first, second})
-    enough = naming + shared(pivots > second) >= settings.min_shared
-    return enough & (shared(pivots <= second) == naming)
-
-
-def _lowest_reached(nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """For each node, the lowest one that it reaches over links given in both directions."""
-    lowest = np.arange(nodes)
-    while (lowest[one] != lowest[other]).any():
-        np.minimum.at(lowest, lowest[one], lowest[other])
-        while (lowest != lowest[lowest]).any():
-            lowest = lowest[lowest]
-    return lowest
+    in_order = tile["pivots"].combine_chunks().flatten().to_numpy()
+    pivots, column, holders = np.unique(in_order, return_inverse=True, return_counts=True)
+    row, place = np.divmod(np.arange(len(in_order)), settings.nearest)
+    places = np.full((len(tile), len(pivots)), np.inf, np.float32)
+    places[row, column] = place
+
+    def shared(among: np.ndarray | bool, depth: int) -> np.ndarray:
+        holds = (places[:, among & (holders > 1)] < depth).astype(np.float32)
+        return holds[left] @ holds[right].T
+
+    candidates = once & (shared(True, settings.nearest) >= settings.min_shared)
+    candidates &= shared(pivots < first, settings.listed) == 0
+    if second != first:
+        candidates &= shared((pivots < second) & (pivots != first), settings.nearest) == 0
+    return left, right, candidates
