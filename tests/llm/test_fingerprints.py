@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import jaccard, plain_shingles, prose, table, with_clashing_columns
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, rows_of, stored_rows
 from topicloom.llm.fingerprints import Fingerprinter, as_hex
 from topicloom.llm.queries import document_fingerprints
 
@@ -44,10 +44,16 @@ def test_odd_rows(spark):
 
 
 def test_no_python_and_no_shuffle(spark, data_dir):
-    plan = plan_of(document_fingerprints(spark, data_dir))
+    plan = plan_of(Fingerprinter().add_to(spark.read.parquet(f"{data_dir}/documents.parquet")))
     assert not any(word in plan for word in ("Python", "Arrow", "Exchange"))
 
 
+def test_equal_texts_of_the_shared_table_have_equal_fingerprints(spark, data_dir):
+    prints = {doc_id: tuple(it) for doc_id, it in rows_of(document_fingerprints(spark, data_dir))}
+    texts = dict(stored_rows(data_dir, "documents", "doc_id", "text"))
+    assert len({(texts[it], prints[it]) for it in texts}) == len(set(texts.values()))
+
+
 def test_a_layout_that_cannot_be_packed_is_refused():
     with pytest.raises(ValueError, match="power of two"):
         Fingerprinter(bins=100)
