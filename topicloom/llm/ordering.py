@@ -24,7 +24,9 @@ def with_total_before(
     """
     bits = max(LEAST_LANE_BITS, (n_rows // LANE_ROWS).bit_length())
     lane = [group, *([rank] if rank else []), "_lane"]
-    rows = rows.withColumns({"_lane": F.shiftright(F.xxhash64(key), 64 - bits), "_value": value})
+    # Groups that were cut from one order would fill only a few lanes of the same order.
+    ticket = F.xxhash64(key, F.lit(group))
+    rows = rows.withColumns({"_lane": F.shiftright(ticket, 64 - bits), "_value": value})
 
     def sum_before(window) -> Column:
         earlier = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -32,7 +34,7 @@ def with_total_before(
 
     totals = rows.groupBy(*lane).agg(F.sum("_value").alias("_value"))
     shift = sum_before(Window.partitionBy(group).orderBy(*lane[1:]))
-    within = sum_before(Window.partitionBy(*lane).orderBy(F.xxhash64(key), key))
+    within = sum_before(Window.partitionBy(*lane).orderBy(ticket, key))
     shifted = rows.join(totals.select(*lane, shift.alias("_shift")), lane)
     return shifted.withColumn("before", F.col("_shift") + within).drop("_lane", "_value", "_shift")
 
