@@ -8,16 +8,28 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
 PIECE_BYTES = 1 << 20
 # What a row counts for beyond its text, so that a piece of tiny texts has few enough rows.
 ROW_BYTES = 1 << 10
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python ``BATCH_BYTES`` at a time, unless it was given a size itself.
+
+    Long texts fill Spark's default of 64 MB, and each task holds several copies of a batch outside
+    the heap, which the executor's memory overhead has to bear.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
 def utf8(text: Column | str) -> Column:
     """The bytes of a text; none for null."""
     return F.coalesce(text, F.lit("")).cast("binary")
@@ -42,6 +54,7 @@ def map_texts(
     Each task calls ``start_task`` once. The function that it gets turns a list of UTF-8 texts, in
     which null is empty, into the values of each new column. Columns with those names are replaced.
     """
+    prefer_small_batches(rows.sparkSession)
     added = StructType.fromDDL(schema)
     carried = rows.drop(text, *added.names).schema
     types = to_arrow_schema(added).types

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.llm import byte_gru
-from topicloom.llm.batches import pieces, utf8
+from topicloom.llm.batches import pieces, prefer_small_batches, utf8
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -97,6 +97,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
     Only the text is read, and all of it. Rows stay as they are, repeated or with nulls elsewhere.
     """
+    prefer_small_batches(docs.sparkSession)
     found = language_of(F.col(text), model)
     return docs.withColumns({"lang_pred": found["lang_pred"], "score": found["score"]})
 
@@ -115,6 +116,7 @@ def keep_languages(
     """
     if model.weights is None:
         return docs.where(F.col(text).rlike(_LETTER))
+    prefer_small_batches(docs.sparkSession)
     found = language_of(F.col(text), model)
     accepted = set(model.languages if wanted is None else wanted) - {UNDETERMINED}
     return docs.where(found["lang_pred"].isin(sorted(accepted)) & (found["score"] >= min_score))
