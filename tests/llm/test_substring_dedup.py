@@ -1,29 +1,29 @@
 """Gear chunks, and the removal of repeated passages."""
 
+import random
 from itertools import pairwise
 
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.corpus import CLASHING_NAMES, prose, table, with_clashing_columns
+from tests.llm.corpus import CLASHING_NAMES, prose, reworded, table, with_clashing_columns
 from tests.support import rows_of
 from topicloom.llm.gear_chunks import GEARS, chunk_bounds, gear_hashes
 from topicloom.llm.substring_dedup import remove_repeated_passages
 
 
-@given(st.binary(max_size=200), st.integers(1, 30))
+@given(st.binary(max_size=200) | st.binary(max_size=9).map(lambda it: it * 30), st.integers(1, 30))
 def test_chunks_end_at_the_peaks_of_the_rolling_hash(content, radius):
     rolled, hashes = 0, []
     for value in content:
         rolled = (2 * rolled + int(GEARS[value])) % 2**16
         hashes.append(rolled)
-    peaks = [
-        at + 1
-        for at in range(radius, len(content) - radius)
-        if max(hashes[at - radius : at]) < hashes[at] >= max(hashes[at : at + radius + 1])
-    ]
+    cuts = [0]
+    for at in range(radius, len(content) - radius):
+        if hashes[at] == max(hashes[at - radius : at + radius + 1]) and at >= cuts[-1] + radius:
+            cuts.append(at + 1)
     assert gear_hashes(content).tolist() == hashes
-    assert chunk_bounds(content, radius).tolist() == [0, *peaks, len(content)]
+    assert chunk_bounds(content, radius).tolist() == [*cuts, len(content)]
 
 
 def test_an_insertion_changes_only_the_chunks_beside_it():
@@ -49,6 +49,44 @@ def test_passages_go_whole_from_all_but_their_first_document(spark):
     assert dict(rows_of(found.select("doc_id", "text"))) == expected
 
 
+def plain_dedup(rows):
+    """The words of each text outside all windows of 50 words that an earlier text holds."""
+    seen, left = set(), {}
+    for doc_id, text in sorted(rows):
+        words = text.split()
+        windows = [tuple(words[at : at + 50]) for at in range(len(words) - 49)]
+        gone = {at + by for at, window in enumerate(windows) if window in seen for by in range(50)}
+        left[doc_id] = [word for at, word in enumerate(words) if at not in gone]
+        seen.update(windows)
+    return left
+
+
+def test_damaged_earlier_copies_and_touching_repeats_against_all_windows(spark):
+    pick, passages = random.Random(0), []
+    for number in range(40):
+        passage = prose(f"damaged{number}", 52)
+        near_an_end = [2, 3, 4] if number % 2 else [47, 48, 49]
+        passages += [reworded(passage, pick.choice(near_an_end)) for _ in range(4)]
+        passages += [passage] * 3
+    halves = [prose("one half", 30), prose("other half", 30)]
+    passages += [*halves, " ".join(halves)]
+    texts = [f"{prose(at, 20)} <{at} {it} {at}> {prose(-at, 20)}" for at, it in enumerate(passages)]
+    # Where a whole text was copied before, no run ends near the passage that is taken from it.
+    whole = prose("whole", 300)
+    texts += [reworded(whole, 102), whole, whole, f"[ {' '.join(whole.split()[100:151])} ]"]
+    rows = list(enumerate(texts))
+    found = rows_of(remove_repeated_passages(table(spark, rows)).select("doc_id", "text"))
+    assert {doc_id: text.split() for doc_id, text in found} == plain_dedup(rows)
+
+
+def test_a_phrase_over_and_over_and_a_passage_of_overlapping_repeats_go_too(spark):
+    chant, words = " ".join(["la di"] * 60), prose("pieced", 60).split()
+    texts = [f"first {chant} 1", " ".join(words[:45]), " ".join(words[15:])]
+    later = [f"the second {chant} 2", " ".join(["[", *words, "]"])]
+    found = rows_of(remove_repeated_passages(table(spark, enumerate(texts + later))))
+    assert [text for _, text, _ in sorted(found)] == [*texts, "the second\n2", "[\n]"]
+
+
 def test_short_repeats_and_repeats_within_a_text_stay(spark):
     line, long = prose("line", 45), prose("long", 200)
     rows = [(1, f"{prose(1, 80)} 1 {line}"), (2, f" {prose(2, 80)} 2 {line} ")]

@@ -1,10 +1,13 @@
 """Content-defined chunks from a gear rolling hash.
 
 The hash at a byte is twice the hash before it plus the byte's gear, so it forgets a byte after as
-many steps as it has bits. A chunk ends where the hash is greater than at every other place within a
-radius. That rule needs no scan from the start of the text, as a minimum size would: an insertion
+many steps as it has bits. A chunk ends where no hash within a radius is greater than the one
+there. That rule needs no scan from the start of the text, as a minimum size would: an insertion
 changes only the cuts right beside it. See Xia and others, "Ddelta" (2014), for the hash, and
 Bjørner, Blass and Gurevich, "Content-dependent chunking for differential compression" (2010).
+
+A short phrase over and over has equal peaks within the radius. Of those, each that lies more than
+the radius after the last cut ends a chunk, so such a stretch falls into equal chunks.
 """
 
 from __future__ import annotations
@@ -34,5 +37,16 @@ def chunk_bounds(content: bytes, radius: int) -> np.ndarray:
         highest = np.maximum(highest[:-step], highest[step:])
         covered += step
     inner = hashes[radius:-radius]
-    is_peak = (inner > highest[: len(inner)]) & (inner >= highest[radius + 1 :])
-    return np.concatenate([[0], np.flatnonzero(is_peak) + radius + 1, [len(content)]])
+    is_peak = (inner >= highest[: len(inner)]) & (inner >= highest[radius + 1 :])
+    cuts = _spaced_out(np.flatnonzero(is_peak) + radius + 1, radius)
+    return np.concatenate([[0], cuts, [len(content)]])
+
+
+def _spaced_out(cuts: np.ndarray, radius: int) -> np.ndarray:
+    if not (np.diff(cuts) <= radius).any():
+        return cuts
+    kept = [cuts[0]]
+    for cut in cuts.tolist():
+        if cut - kept[-1] > radius:
+            kept.append(cut)
+    return np.array(kept)

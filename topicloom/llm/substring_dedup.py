@@ -1,34 +1,43 @@
 """Removing long passages that an earlier document already holds, by content-defined chunks.
 
 Texts are cut into chunks, and a chunk is a repeat if its digest occurs in a document with a smaller
-id. The ends of a passage lie within chunks that differ, so each run of repeats is then grown byte
-by byte against the text that it repeats. Only digests and offsets are grouped, never texts.
-
-A chunk that a great many documents share is counted before each shuffle, and the joins are of the
-kinds that Spark splits where one key has a great many rows.
+id. The ends of a passage lie within chunks that differ, so each run of repeats is then grown: its
+end chunk is digested again with one more word, with two and so on, and so is that chunk in the
+other documents that hold it. The run takes the longest such extension that is a repeat too, from
+whichever earlier document. Only digests and offsets are grouped, never texts.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
-from os.path import commonprefix
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
-from topicloom.llm.batches import map_texts, unused_name, utf8
-from topicloom.llm.gear_chunks import chunk_bounds
-from topicloom.operators.layout import join_lookup, join_skewed
-from topicloom.workspace import scratch_scope, snapshot
+from topicloom.llm.batches import map_texts, pieces, unused_name, utf8
+from topicloom.llm.firsts import with_first_holder
+from topicloom.llm.gear_chunks import HASH_BYTES, chunk_bounds
+from topicloom.operators.layout import join_skewed, rows_with_keys
+from topicloom.workspace import measure, scratch_scope, snapshot
 
 # Longer runs without white space are cut between characters, as scripts without spaces need.
 LONGEST_WORD_BYTES = 40
 _SPACE = re.compile(rb"\s")
+_WORD_STEP = re.compile(rb"\s*\S+|\s+")
+_BYTE_STEP = re.compile(rb"(?s).")
+_TEXT = ["id", "version"]
+_EXTENSIONS = (
+    "id long, version long, number int, forward boolean, ends_run boolean, "
+    "digests array<long>, offsets array<int>"
+)
 
 
 @dataclass(frozen=True)
@@ -43,9 +52,9 @@ class SubstringDedup:
     radius: int = 24
 
     @property
-    def reach(self) -> int:
-        """How far a run may grow: beyond the longest chunk that is at all likely."""
-        return 10 * self.radius
+    def margin(self) -> int:
+        """Texts that agree this far to both sides of a chunk's end both have that end."""
+        return self.radius + HASH_BYTES
 
 
 def remove_repeated_passages(
@@ -56,82 +65,143 @@ def remove_repeated_passages(
     ``removed`` lists the ``start`` and ``stop`` of each cut in bytes of the old text. Cuts take
     whole words, and what is left is joined by line feeds. A text without a cut is unchanged, also
     if it is null or empty. Repeats within a document, or between rows with the same id, stay. Rows
-    without an id neither lose nor cause a cut. Every row is returned, with its other columns.
+    without an id neither lose nor cause a cut. Every row is returned, with its other columns, and
+    read whole however long it is. An empty table gives an empty table.
 
-    One short word over and over has no peak of the hash to end a chunk, so such a passage stays.
+    Each chunk is matched on its own, so a passage also goes if overlapping parts of it lie in
+    several earlier documents and none holds all of it.
     """
-    keys = [F.col("doc_id").alias("id"), F.hash("text").alias("version")]
+    keys = [F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("version")]
     with scratch_scope() as scope:
         texts = docs.select(*keys, "text").dropna()
-        run_ends = _with_context(_run_ends(_shared_chunks(texts, settings)), texts, settings)
-        run_ends = scope.keep(snapshot(run_ends)).frame
+        sides = _sides(_shared_chunks(texts, settings), settings)
+        runs = _grown_runs(_extensions(_worth_extending(sides), texts, settings))
+        runs = scope.keep(snapshot(runs)).frame.alias("runs")
 
-    ends = F.sort_array(F.collect_set(F.struct("at", "opens", "context"))).alias("ends")
-    by_text = run_ends.groupBy("id", "version").agg(ends).alias("runs")
-    same = [F.col("doc.doc_id") == F.col("runs.id"), F.hash("doc.text") == F.col("runs.version")]
+    same = [runs["id"] == F.col("doc.doc_id"), runs["version"] == F.xxhash64("doc.text")]
     touched = F.when(F.isnotnull("runs.ends"), utf8("doc.text"))
     cut = unused_name(docs, f"{removed}_cut")
-    rows = docs.alias("doc").join(by_text, same, "left")
+    rows = docs.alias("doc").join(runs, same, "left")
     rows = rows.select("doc.*", _cut(touched, F.col("runs.ends"), settings).alias(cut))
     changed = {"text": F.coalesce(F.col(cut)["text"], "text"), removed: F.col(cut)["removed"]}
     return rows.withColumns(changed).drop(cut)
 
 
 def _shared_chunks(texts: DataFrame, settings: SubstringDedup) -> DataFrame:
-    """``id``, ``version``, ``start``, ``stop`` and ``digest`` of the chunks that occur twice."""
-
-    def describe(content: bytes) -> tuple[np.ndarray, np.ndarray]:
-        bounds = chunk_bounds(content, settings.radius)
-        digests = (xxh3_64_intdigest(content[a:b]) for a, b in pairwise(bounds.tolist()))
-        return bounds.astype(np.int32), np.fromiter(digests, np.uint64).view(np.int64)
-
-    def describe_all(contents: list[bytes]) -> list[tuple]:
-        return list(zip(*map(describe, contents)))
-
-    schema = "bounds array<int>, digests array<long>"
-    stored = snapshot(map_texts(texts, "text", schema, lambda: describe_all))
-    chunks = stored.frame.select("*", F.posexplode("digests").alias("number", "digest")).select(
-        "id",
-        "version",
-        F.col("bounds")[F.col("number")].alias("start"),
-        F.col("bounds")[F.col("number") + 1].alias("stop"),
-        "digest",
-    )
-    repeated = chunks.groupBy("digest").count().where(F.col("count") > 1)
-    shared = snapshot(join_skewed(chunks, repeated, "digest", "left_semi"))
-    stored.discard()
-    return shared.frame
-
-
-def _run_ends(chunks: DataFrame) -> DataFrame:
-    """Where each run of repeats ``opens`` or closes, and the same place in its ``origin``."""
-    first = F.min(F.struct("id", "version", "start", "stop")).alias("origin")
-    repeats = join_skewed(chunks.distinct(), chunks.groupBy("digest").agg(first), "digest")
-    repeats = repeats.where(F.col("id") > F.col("origin.id"))
-    in_text = Window.partitionBy("id", "version").orderBy("start")
-    beside = {"by_start": F.lag("stop").over(in_text), "by_stop": F.lead("start").over(in_text)}
-
-    def end(side: str) -> Column:
-        origin = F.struct("origin.id", "origin.version", F.col(f"origin.{side}").alias("at"))
-        opens = F.lit(side == "start").alias("opens")
-        described = F.struct(F.col(side).alias("at"), opens, origin.alias("origin"))
-        return F.when(~F.col(side).eqNullSafe(F.col(f"by_{side}")), described)
-
-    ends = F.array_compact(F.array(end("start"), end("stop")))
-    return snapshot(repeats.withColumns(beside).select("id", "version", F.inline(ends))).frame
-
-
-def _with_context(ends: DataFrame, texts: DataFrame, settings: SubstringDedup) -> DataFrame:
-    """Replace ``origin`` by ``context``: the bytes there that lie just outside the run."""
-    places = ends.select("origin.id", "origin.version", "origin", "opens").distinct()
-    at = F.col("origin.at")
-    length = F.when(F.col("opens"), F.least(at, F.lit(settings.reach))).otherwise(settings.reach)
-    start = F.when(F.col("opens"), at - length).otherwise(at)
-    origins = join_lookup(texts, snapshot(places.select("id").distinct()), ["id"], "left_semi")
-    contexts = origins.join(places, ["id", "version"]).select(
-        "origin", "opens", F.substring(utf8("text"), start + 1, length).alias("context")
-    )
-    return ends.join(snapshot(contexts.distinct()).frame, ["origin", "opens"]).drop("origin")
+    """``number`` and ``digest`` of each chunk with several holders, and if it's a ``repeat``."""
+
+    def describe(content: bytes) -> np.ndarray:
+        spans = pairwise(chunk_bounds(content, settings.radius).tolist())
+        return _as_longs(xxh3_64_intdigest(content[start:stop]) for start, stop in spans)
+
+    def describe_all(contents: list[bytes]) -> list[list]:
+        return [list(map(describe, contents))]
+
+    stored = snapshot(map_texts(texts, "text", "digests array<long>", lambda: describe_all))
+    chunks = stored.frame.select(*_TEXT, F.posexplode("digests").alias("number", "digest"))
+    is_repeat = (F.col("id") > F.col("first")).alias("repeat")
+    return with_first_holder(chunks, "digest").select(*chunks.columns, is_repeat).distinct()
+
+
+def _as_longs(digests: Iterator[int]) -> np.ndarray:
+    return np.fromiter(digests, np.uint64).view(np.int64)
+
+
+def _sides(chunks: DataFrame, settings: SubstringDedup) -> DataFrame:
+    """Each shared chunk looking back and ``forward``, and whether it ``ends_run`` on that side.
+
+    ``beyond`` digests the next few chunks there. It is null unless they are all shared.
+    """
+    in_text = Window.partitionBy(*_TEXT).orderBy("number")
+    in_sight = 2 + settings.margin // (settings.radius + 1)
+
+    def neighbour(column: str, distance: int) -> Column:
+        is_next = F.lead("number", distance).over(in_text) == F.col("number") + distance
+        return F.when(is_next, F.lead(column, distance).over(in_text))
+
+    def side(step: int) -> Column:
+        ahead = [neighbour("digest", step * distance) for distance in range(1, in_sight + 1)]
+        return F.struct(
+            F.lit(step > 0).alias("forward"),
+            (F.col("repeat") & ~neighbour("repeat", step).eqNullSafe(True)).alias("ends_run"),
+            F.when(ahead[-1].isNotNull(), F.xxhash64(*ahead)).alias("beyond"),
+        )
+
+    both = chunks.withColumn("sides", F.array(side(-1), side(1)))
+    return snapshot(both.select(*_TEXT, "number", "digest", F.inline("sides"))).frame
+
+
+def _worth_extending(sides: DataFrame) -> DataFrame:
+    """For each text, as ``places``, its ends of runs and the sides that others' runs may grow by.
+
+    Of the holders of a chunk that go on with the same chunks, the first stands for all.
+    """
+    place = F.struct("number", "forward", "ends_run").alias("place")
+    ends, others = sides.where("ends_run"), sides.where(~F.col("ends_run"))
+    sequel = F.coalesce("beyond", F.xxhash64(*_TEXT, "number"))
+    firsts = others.groupBy("digest", "forward", sequel)
+    firsts = firsts.agg(F.min(F.struct(*_TEXT, place)).alias("first"))
+    asked = ends.select(F.xxhash64("digest", "forward").alias("side")).distinct()
+    firsts = firsts.withColumn("side", F.xxhash64("digest", "forward"))
+    places = join_skewed(firsts, asked, "side", "left_semi").select("first.*")
+    places = places.union(ends.select(*_TEXT, place))
+    return snapshot(places.groupBy(*_TEXT).agg(F.collect_list("place").alias("places"))).frame
+
+
+def _extensions(places: DataFrame, texts: DataFrame, settings: SubstringDedup) -> DataFrame:
+    """For each place, the ``digests`` of its chunk with ever more words, and where each ends."""
+    schema = StructType.fromDDL(_EXTENSIONS)
+    columns = to_arrow_schema(schema)
+
+    def extend(rows: list[dict]) -> Iterator[tuple]:
+        for row in rows:
+            bounds = chunk_bounds(row["text"], settings.radius).tolist()
+            for place in row["places"]:
+                found = _extend(row["text"], bounds, place["number"], place["forward"], settings)
+                yield row["id"], row["version"], *place.values(), *found
+
+    def extend_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[piece] for batch in batches for piece in pieces(batch["text"])):
+            found = zip(*extend(rows.to_pylist()))
+            yield pa.record_batch(list(map(pa.array, found, columns.types)), columns)
+
+    their_texts = rows_with_keys(texts, measure(places.select("id")))
+    placed = their_texts.join(places, _TEXT).withColumn("text", utf8("text"))
+    return snapshot(placed.mapInArrow(extend_all, schema)).frame
+
+
+def _extend(
+    content: bytes, bounds: list[int], number: int, forward: bool, settings: SubstringDedup
+) -> tuple[np.ndarray, list[int]]:
+    """Go on from a chunk word by word, or byte by byte if it holds no white space.
+
+    A text that agreed beyond the next chunk and the margin would hold that chunk too, so it is
+    enough to go that far.
+    """
+    start, stop = bounds[number : number + 2]
+    if forward:
+        limit = bounds[min(number + 2, len(bounds) - 1)] + settings.margin + 1
+        beyond = content[stop:limit] + b" " * (limit > len(content))
+    else:
+        limit = bounds[max(number - 1, 0)] - settings.margin - 1
+        beyond = content[max(limit, 0) : start][::-1] + b" " * (limit < 0)
+    # The last step is a word that the limit may have cut short, or else the added space.
+    steps = (_WORD_STEP if _SPACE.search(content, start, stop) else _BYTE_STEP).findall(beyond)[:-1]
+    own = xxh3_64_intdigest(content[start:stop], forward)
+    digests = accumulate(steps, lambda so_far, step: xxh3_64_intdigest(step, so_far), initial=own)
+    moves = (len(step) if forward else -len(step) for step in steps)
+    return _as_longs(digests), list(accumulate(moves, initial=stop if forward else start))
+
+
+def _grown_runs(extensions: DataFrame) -> DataFrame:
+    """For each text with repeats, ``ends``: where its first run starts and stops, then the next."""
+    entries = F.inline(F.arrays_zip("digests", "offsets")).alias("digest", "offset")
+    extended = extensions.select(*_TEXT, "number", "forward", "ends_run", entries)
+    repeats = with_first_holder(extended, "digest").where("ends_run AND id > first")
+    farthest = F.when(F.col("forward"), F.max("offset")).otherwise(F.min("offset"))
+    ends = repeats.groupBy(*_TEXT, "number", "forward").agg(farthest.alias("offset"))
+    in_order = F.sort_array(F.collect_list(F.struct("number", "forward", "offset")))
+    return ends.groupBy(*_TEXT).agg(in_order["offset"].alias("ends"))
 
 
 def _cut(text: Column, ends: Column, settings: SubstringDedup) -> Column:
@@ -139,14 +209,8 @@ def _cut(text: Column, ends: Column, settings: SubstringDedup) -> Column:
     span = pa.struct([("start", pa.int32()), ("stop", pa.int32())])
     result = pa.struct([("text", pa.string()), ("removed", pa.list_(span))])
 
-    def cut_one(content: bytes, run_ends: list[dict]) -> tuple[str | None, list[tuple[int, int]]]:
-        spans = [
-            (_cut_point(content, start, 1), _cut_point(content, stop, -1))
-            for start, stop in _grown_runs(content, run_ends)
-            if stop - start >= settings.min_bytes
-            or len(content[start:stop].split()) >= settings.min_words
-        ]
-        spans = [(start, stop) for start, stop in spans if start < stop]
+    def cut_one(content: bytes, run_ends: list[int]) -> tuple[str | None, list[tuple[int, int]]]:
+        spans = _long_passages(content, run_ends, settings)
         bounds = [0, *(offset for both in spans for offset in both), len(content)]
         left = (content[start:stop].strip() for start, stop in zip(bounds[::2], bounds[1::2]))
         return b"\n".join(filter(None, left)).decode(errors="replace") if spans else None, spans
@@ -163,23 +227,21 @@ def _cut(text: Column, ends: Column, settings: SubstringDedup) -> Column:
     return cut.asNondeterministic()(text, ends)
 
 
-def _grown_runs(content: bytes, ends: list[dict]) -> list[list[int]]:
-    """The runs, grown for as long as the text agrees with their contexts, and merged."""
-    grown = []
-    for opening, closing in zip(ends[::2], ends[1::2]):
-        start, before = opening["at"], opening["context"]
-        own = content[max(start - len(before), 0) : start]
-        start -= len(commonprefix([own[::-1], before[::-1]]))
-        stop, after = closing["at"], closing["context"]
-        stop += len(commonprefix([content[stop : stop + len(after)], after]))
-        grown.append([start, stop])
-    merged: list[list[int]] = []
-    for run in sorted(grown):
-        if merged and run[0] <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], run[1])
-        else:
-            merged.append(run)
-    return merged
+def _long_passages(
+    content: bytes, ends: list[int], settings: SubstringDedup
+) -> list[tuple[int, int]]:
+    """The runs that are long enough to go. Those that merely touch aren't added up."""
+    passages: list[tuple[int, int]] = []
+    for start, stop in sorted(zip(ends[::2], ends[1::2])):
+        start, stop = _cut_point(content, start, 1), _cut_point(content, stop, -1)
+        passage = content[start:stop]
+        if len(passage) < settings.min_bytes and len(passage.split()) < settings.min_words:
+            continue
+        if passages and start <= passages[-1][1]:
+            start, earlier_stop = passages.pop()
+            stop = max(stop, earlier_stop)
+        passages.append((start, stop))
+    return passages
 
 
 def _cut_point(content: bytes, at: int, inwards: int) -> int:
