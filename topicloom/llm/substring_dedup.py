@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
+from operator import add, sub
 
 import numpy as np
 import pyarrow as pa
@@ -51,11 +52,6 @@ class SubstringDedup:
     min_bytes: int = 1000
     radius: int = 24
 
-    @property
-    def margin(self) -> int:
-        """Texts that agree this far to both sides of a chunk's end both have that end."""
-        return self.radius + HASH_BYTES
-
 
 def remove_repeated_passages(
     docs: DataFrame, settings: SubstringDedup = SubstringDedup(), removed: str = "removed"
@@ -74,8 +70,9 @@ def remove_repeated_passages(
     keys = [F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("version")]
     with scratch_scope() as scope:
         texts = docs.select(*keys, "text").dropna()
-        sides = _sides(_shared_chunks(texts, settings), settings)
-        runs = _grown_runs(_extensions(_worth_extending(sides), texts, settings))
+        with scratch_scope() as chunking:
+            places = chunking.keep(snapshot(_worth_extending(_shared_chunks(texts, settings))))
+        runs = _grown_runs(_extensions(places.frame, texts, settings))
         runs = scope.keep(snapshot(runs)).frame.alias("runs")
 
     same = [runs["id"] == F.col("doc.doc_id"), runs["version"] == F.xxhash64("doc.text")]
@@ -107,45 +104,25 @@ def _as_longs(digests: Iterator[int]) -> np.ndarray:
     return np.fromiter(digests, np.uint64).view(np.int64)
 
 
-def _sides(chunks: DataFrame, settings: SubstringDedup) -> DataFrame:
-    """Each shared chunk looking back and ``forward``, and whether it ``ends_run`` on that side.
+def _worth_extending(chunks: DataFrame) -> DataFrame:
+    """For each text, the chunks that end a run of repeats in it, or that it is the first to hold.
 
-    ``beyond`` digests the next few chunks there. It is null unless they are all shared.
+    Those suffice, because a text that goes on from a known chunk in a new way ends a run there.
     """
-    in_text = Window.partitionBy(*_TEXT).orderBy("number")
-    in_sight = 2 + settings.margin // (settings.radius + 1)
-
-    def neighbour(column: str, distance: int) -> Column:
-        is_next = F.lead("number", distance).over(in_text) == F.col("number") + distance
-        return F.when(is_next, F.lead(column, distance).over(in_text))
-
-    def side(step: int) -> Column:
-        ahead = [neighbour("digest", step * distance) for distance in range(1, in_sight + 1)]
-        return F.struct(
-            F.lit(step > 0).alias("forward"),
-            (F.col("repeat") & ~neighbour("repeat", step).eqNullSafe(True)).alias("ends_run"),
-            F.when(ahead[-1].isNotNull(), F.xxhash64(*ahead)).alias("beyond"),
-        )
-
-    both = chunks.withColumn("sides", F.array(side(-1), side(1)))
-    return snapshot(both.select(*_TEXT, "number", "digest", F.inline("sides"))).frame
+    in_text = Window.partitionBy(*_TEXT, "repeat").orderBy("number")
 
+    def is_end(step: int) -> Column:
+        goes_on = F.lead("number", step).over(in_text).eqNullSafe(F.col("number") + step)
+        return F.col("repeat") & ~goes_on
 
-def _worth_extending(sides: DataFrame) -> DataFrame:
-    """For each text, as ``places``, its ends of runs and the sides that others' runs may grow by.
-
-    Of the holders of a chunk that go on with the same chunks, the first stands for all.
-    """
-    place = F.struct("number", "forward", "ends_run").alias("place")
-    ends, others = sides.where("ends_run"), sides.where(~F.col("ends_run"))
-    sequel = F.coalesce("beyond", F.xxhash64(*_TEXT, "number"))
-    firsts = others.groupBy("digest", "forward", sequel)
-    firsts = firsts.agg(F.min(F.struct(*_TEXT, place)).alias("first"))
-    asked = ends.select(F.xxhash64("digest", "forward").alias("side")).distinct()
-    firsts = firsts.withColumn("side", F.xxhash64("digest", "forward"))
-    places = join_skewed(firsts, asked, "side", "left_semi").select("first.*")
-    places = places.union(ends.select(*_TEXT, place))
-    return snapshot(places.groupBy(*_TEXT).agg(F.collect_list("place").alias("places"))).frame
+    marked = chunks.withColumns({"opens": is_end(-1), "closes": is_end(1)})
+    marked = snapshot(marked.where("opens OR closes OR NOT repeat")).frame
+    ends = marked.where("opens").withColumn("forward", F.lit(False))
+    ends = ends.union(marked.where("closes").withColumn("forward", F.lit(True)))
+    firsts = marked.where("NOT repeat").join(ends.select("digest", "forward").distinct(), "digest")
+    places = F.collect_list(F.struct("number", "forward", F.col("repeat").alias("ends_run")))
+    by_text = ends.unionByName(firsts).groupBy(*_TEXT).agg(places.alias("places"))
+    return by_text.select(*_TEXT, "places.number", "places.forward", "places.ends_run")
 
 
 def _extensions(places: DataFrame, texts: DataFrame, settings: SubstringDedup) -> DataFrame:
@@ -156,9 +133,9 @@ def _extensions(places: DataFrame, texts: DataFrame, settings: SubstringDedup) -
     def extend(rows: list[dict]) -> Iterator[tuple]:
         for row in rows:
             bounds = chunk_bounds(row["text"], settings.radius).tolist()
-            for place in row["places"]:
-                found = _extend(row["text"], bounds, place["number"], place["forward"], settings)
-                yield row["id"], row["version"], *place.values(), *found
+            for number, forward, ends_run in zip(row["number"], row["forward"], row["ends_run"]):
+                found = _extend(row["text"], bounds, number, forward, settings.radius)
+                yield row["id"], row["version"], number, forward, ends_run, *found
 
     def extend_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[piece] for batch in batches for piece in pieces(batch["text"])):
@@ -171,26 +148,26 @@ def _extensions(places: DataFrame, texts: DataFrame, settings: SubstringDedup) -
 
 
 def _extend(
-    content: bytes, bounds: list[int], number: int, forward: bool, settings: SubstringDedup
+    content: bytes, bounds: list[int], number: int, forward: bool, radius: int
 ) -> tuple[np.ndarray, list[int]]:
     """Go on from a chunk word by word, or byte by byte if it holds no white space.
 
-    A text that agreed beyond the next chunk and the margin would hold that chunk too, so it is
-    enough to go that far.
+    It is enough to cover the next chunk and the bytes that decide its far end, since a text that
+    agreed in all those would hold that chunk too.
     """
     start, stop = bounds[number : number + 2]
     if forward:
-        limit = bounds[min(number + 2, len(bounds) - 1)] + settings.margin + 1
+        limit = bounds[min(number + 2, len(bounds) - 1)] + radius + 1
         beyond = content[stop:limit] + b" " * (limit > len(content))
     else:
-        limit = bounds[max(number - 1, 0)] - settings.margin - 1
+        limit = bounds[max(number - 1, 0)] - radius - HASH_BYTES - 1
         beyond = content[max(limit, 0) : start][::-1] + b" " * (limit < 0)
     # The last step is a word that the limit may have cut short, or else the added space.
     steps = (_WORD_STEP if _SPACE.search(content, start, stop) else _BYTE_STEP).findall(beyond)[:-1]
     own = xxh3_64_intdigest(content[start:stop], forward)
     digests = accumulate(steps, lambda so_far, step: xxh3_64_intdigest(step, so_far), initial=own)
-    moves = (len(step) if forward else -len(step) for step in steps)
-    return _as_longs(digests), list(accumulate(moves, initial=stop if forward else start))
+    move, edge = (add, stop) if forward else (sub, start)
+    return _as_longs(digests), list(accumulate(map(len, steps), move, initial=edge))
 
 
 def _grown_runs(extensions: DataFrame) -> DataFrame:
