@@ -1,50 +1,47 @@
-"""Near-duplicate vectors through a pivot-permutation index, verified by their exact cosine.
+"""Near-duplicate vectors through inverted lists of pivots, with the same links as all pairs give.
 
-Each distinct vector is described by its nearest pivots in order, and entered in the inverted lists
-of the first few. Within a list, a pair is a candidate if the descriptions share enough pivots, and
-it is handled only in the lowest-numbered list that holds both. A long list is split again by a
-second pivot, and what is still long is cut into tiles.
+The distinct vectors are cut into shards that can be broadcast. One shard at a time is listed under
+its pivots, and each vector of that shard or a later one searches every list that could hold a link.
+So each pair is decided once, by its exact cosine or by a bound on it. A block of vectors gives one
+row per linked vector, never one per pair.
 
-The lists hold descriptions, not vectors. A vector is fetched only to the tiles in which it has a
-candidate, and a tile gives one row per linked vector, never one per pair.
+The bound saves most where the vectors form separate clusters. Where they don't, as in a narrow
+cone, the work approaches that of all pairs.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicloom.llm.batches import prefer_small_batches
 from topicloom.llm.components import connected_components, local_stars, with_components
-from topicloom.llm.pivots import choose_pivots, nearest_pivots, unit_rows
-from topicloom.llm.tiles import by_tile, tile_sides
-from topicloom.operators.layout import join_lookup
-from topicloom.workspace import Sized, scratch_scope, snapshot
+from topicloom.llm.pivots import PivotLists, close_pairs, pivot_lists, unit_rows
+from topicloom.operators.layout import spread
+from topicloom.workspace import Sized, broadcast_limit, scratch_scope, snapshot
 
-# Above so many blocks, splitting a list by a second pivot copies fewer rows than tiles do.
-SPLIT_BLOCKS = 12
-_LIST = ["width", "first", "second"]
-_ENTRY_SCHEMA = (
-    "id long, width int, pivots array<int>, first int, second int, block long, low long, high long"
-)
+# The share of the broadcast limit that a shard takes, since listing it makes several copies.
+SHARD_SHARE = 0.25
+_LINK_SCHEMA = "id long, root long, links long"
 
 
 @dataclass(frozen=True)
 class EmbeddingDedup:
-    """Vectors are linked at a cosine of ``threshold`` or more, if the index brings them together.
+    """Vectors are linked at a cosine of ``threshold`` or more.
 
-    It does if they share ``min_shared`` of their ``nearest`` pivots, and one of the first
-    ``listed``. The pivots are a sample of at most ``max_pivots`` vectors. For vectors that all lie
-    in a narrow cone, raise ``listed`` and ``nearest`` to keep the recall.
+    The other settings steer the work, never the result. A shard's pivots are a sample of at most
+    ``max_pivots`` vectors, and ``block_vectors`` are compared with as many others at once.
     """
 
     threshold: float = 0.95
-    nearest: int = 16
-    listed: int = 7
-    min_shared: int = 5
     max_pivots: int = 16384
     block_vectors: int = 1024
     seed: int = 0
@@ -70,9 +67,9 @@ def near_duplicate_vectors(
         rows = snapshot(rows.withColumn("digest", digest)).frame
         distinct = rows.dropna(subset="vector").groupBy("digest", "vector")
         distinct = distinct.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-        distinct = snapshot(distinct, width=F.max(F.size("vector")))
+        distinct = snapshot(distinct)
 
-        found = snapshot(_search(distinct, settings)).frame
+        found = _search(distinct, settings)
         components = connected_components(found.select("id", "root"))
         totals = found.groupBy("id").agg(F.sum("links").alias("links"))
         classes = with_components(distinct.frame, components).join(totals, "id", "left")
@@ -95,85 +92,65 @@ def _if_usable(vector: Column) -> Column:
 
 
 def _search(vectors: Sized, settings: EmbeddingDedup) -> DataFrame:
-    """Rows of ``id``, its number of ``links`` in one tile, and a ``root`` that it reaches."""
-    separation = 1 - 2 * (1 - settings.threshold)
-    width = vectors.totals["width"] or 1
-    pivots = choose_pivots(vectors, width, settings.max_pivots, separation, settings.seed)
-    nearest = max(min(settings.nearest, len(pivots)), 1)
-    settings = replace(settings, nearest=nearest, min_shared=min(settings.min_shared, nearest))
-
-    order = nearest_pivots(vectors.frame.sparkSession, F.col("vector"), pivots, nearest)
-    described = vectors.frame.select("id", F.size("vector").alias("width"), order.alias("pivots"))
-    entries = _with_blocks(_list_entries(snapshot(described).frame, settings), settings)
-    tiles = by_tile(entries, _LIST, F.pmod(F.xxhash64("id"), "blocks"), F.col("blocks"))
-    hopeful = tiles.applyInArrow(lambda tile: _with_candidates(tile, settings), _ENTRY_SCHEMA)
-
-    fetched = hopeful.join(vectors.frame.select("id", "vector", "copies"), "id")
-    tiles = fetched.groupBy(*_LIST, "low", "high")
-    return tiles.applyInArrow(lambda it: _link_tile(it, settings), "id long, root long, links long")
-
-
-def _list_entries(described: DataFrame, settings: EmbeddingDedup) -> DataFrame:
-    """A row for each vector and list. ``second`` equals ``first`` in a list that isn't split.
-
-    In a split list a pair meets under the lowest other pivot that it shares, and that can't be
-    among either's highest few.
-    """
-    entries = described.withColumn("first", F.explode(F.slice("pivots", 1, settings.listed)))
-    entries = entries.withColumn("second", F.col("first"))
-    if settings.min_shared < 2:
-        return entries
-    others = F.sort_array(F.array_remove("pivots", F.col("first")))
-    lowest = F.slice(others, 1, settings.nearest - settings.min_shared + 1)
-    seconds = F.when(F.col("blocks") > SPLIT_BLOCKS, lowest).otherwise(F.array("first"))
-    return _with_blocks(entries, settings).withColumn("second", F.explode(seconds)).drop("blocks")
-
-
-def _with_blocks(entries: DataFrame, settings: EmbeddingDedup) -> DataFrame:
-    blocks = F.ceil(F.count("*") / settings.block_vectors).alias("blocks")
-    long_lists = snapshot(entries.groupBy(*_LIST).agg(blocks).where(F.col("blocks") > 1))
-    return join_lookup(entries, long_lists, _LIST, "left").fillna({"blocks": 1})
-
-
-def _with_candidates(tile: pa.Table, settings: EmbeddingDedup) -> pa.Table:
-    """The entries of a tile that are in a candidate pair."""
-    left, right, candidates = _candidates(tile, settings)
-    paired = np.union1d(left[candidates.any(axis=1)], right[candidates.any(axis=0)])
-    return tile.take(paired).drop_columns("blocks")
-
-
-def _link_tile(tile: pa.Table, settings: EmbeddingDedup) -> pa.Table:
-    tile = tile.sort_by("id")
-    left, right, candidates = _candidates(tile, settings)
-    vectors = unit_rows(tile["vector"], tile["width"][0].as_py())
-    close = vectors[left] @ vectors[right].T >= settings.threshold
-    rows, columns = np.nonzero(candidates & close)
-    one, other = left[rows], right[columns]
-
-    ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
-    links = np.bincount(one, copies[other], len(ids)) + np.bincount(other, copies[one], len(ids))
-    stars = local_stars(ids[one], ids[other])
-    return stars.append_column("links", [links[links > 0].astype(np.int64)])
-
-
-def _candidates(
-    tile: pa.Table, settings: EmbeddingDedup
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``tile_sides``, with the pairs that share enough pivots and meet in no lower list."""
-    left, right, once = tile_sides(tile)
-    first, second = tile["first"][0].as_py(), tile["second"][0].as_py()
-    in_order = tile["pivots"].combine_chunks().flatten().to_numpy()
-    pivots, column, holders = np.unique(in_order, return_inverse=True, return_counts=True)
-    row, place = np.divmod(np.arange(len(in_order)), settings.nearest)
-    places = np.full((len(tile), len(pivots)), np.inf, np.float32)
-    places[row, column] = place
-
-    def shared(among: np.ndarray | bool, depth: int) -> np.ndarray:
-        holds = (places[:, among & (holders > 1)] < depth).astype(np.float32)
-        return holds[left] @ holds[right].T
-
-    candidates = once & (shared(True, settings.nearest) >= settings.min_shared)
-    candidates &= shared(pivots < first, settings.listed) == 0
-    if second != first:
-        candidates &= shared((pivots < second) & (pivots != first), settings.nearest) == 0
-    return left, right, candidates
+    """Rows of ``id``, a ``root`` that it reaches, and a part of its number of ``links``."""
+    spark = vectors.frame.sparkSession
+    prefer_small_batches(spark)
+    shards = math.ceil(vectors.size / (SHARD_SHARE * broadcast_limit(spark)))
+    shard = F.pmod(F.xxhash64("id"), F.lit(shards))
+    rows = vectors.frame.select("id", "vector", "copies")
+    found = None
+    for number in range(shards):
+        members = rows.where(shard == number).toArrow().sort_by("id")
+        shipped = spark.sparkContext.broadcast(
+            {
+                width: pivot_lists(alike, settings.max_pivots, settings.seed)
+                for width, alike in _by_width(members)
+            }
+        )
+        links = _link(spread(rows.where(shard >= number), "id"), shipped, settings)
+        links = (links.union(found.frame) if found else links).groupBy("id", "root")
+        earlier, found = found, snapshot(links.agg(F.sum("links").alias("links")))
+        shipped.destroy()
+        if earlier:
+            earlier.discard()
+    return found.frame if found else spark.createDataFrame([], _LINK_SCHEMA)
+
+
+def _by_width(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
+    widths = pc.list_value_length(rows["vector"])
+    for width in widths.unique().to_pylist():
+        yield width, rows.filter(pc.equal(widths, width))
+
+
+def _link(rows: DataFrame, shard: Broadcast, settings: EmbeddingDedup) -> DataFrame:
+    """The links of the rows with a shard, which has ``PivotLists`` for each length of vector."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for width, alike in _by_width(pa.table(batch)):
+                if width in shard.value:
+                    for block in alike.to_batches(settings.block_vectors):
+                        yield _link_block(block, shard.value[width], settings)
+
+    return rows.mapInArrow(run, _LINK_SCHEMA)
+
+
+def _link_block(
+    block: pa.RecordBatch, lists: PivotLists, settings: EmbeddingDedup
+) -> pa.RecordBatch:
+    # A member of the lists is paired only with those before it, which takes each pair once.
+    before = pc.index_in(block["id"], pa.array(lists.ids)).fill_null(len(lists.ids)).to_numpy()
+    vectors = unit_rows(block["vector"])
+    pairs = close_pairs(vectors, before, lists, settings.threshold, settings.block_vectors)
+
+    ids = np.concatenate([lists.ids, block["id"].to_numpy()])
+    copies = np.concatenate([lists.copies, block["copies"].to_numpy()])
+    links = np.zeros(len(ids), np.int64)
+    stars = [np.empty((2, 0), np.int64)]
+    for row, other in pairs:
+        one = len(lists.ids) + row
+        np.add.at(links, one, copies[other])
+        np.add.at(links, other, copies[one])
+        stars.append([ends.to_numpy() for ends in local_stars(one, other).columns])
+    linked, root = (ends.to_numpy() for ends in local_stars(*np.hstack(stars)).columns)
+    return pa.record_batch({"id": ids[linked], "root": ids[root], "links": links[linked]})

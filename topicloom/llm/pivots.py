@@ -1,71 +1,92 @@
-"""Describing vectors by their nearest reference points, in order.
+"""Inverted lists of vectors under their nearest reference points, searched without loss.
 
-Close vectors see the reference points, or pivots, in much the same order, so they share most of
-their nearest ones. See Amato and Savino, "Approximate Similarity Search in Metric Spaces using
-Inverted Files" (2008), and Tellez, Chávez and Navarro, "Succinct Nearest Neighbor Search" (2013).
+A vector is listed under its nearest reference point, or pivot. All members of a list thus lie on
+their pivot's side of the plane halfway to any other pivot, and a search can pass over a list if
+such a plane is out of reach. See Hjaltason and Samet, "Index-Driven Similarity Search in Metric
+Spaces" (2003), on generalised hyperplanes.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
 
-from topicloom.operators.ranking import draw
-from topicloom.workspace import Sized, broadcast_limit
-
-PIVOTS_PER_ROOT = 8
+PIVOTS_PER_ROOT = 1
 ROWS_AT_ONCE = 512
+# More than rounding can change the distance of two unit vectors in double precision.
+SLACK = 1e-5
+
+
+class PivotLists(NamedTuple):
+    """Unit vectors of one length. Those of pivot ``n`` are at the places from ``starts[n]`` on."""
 
+    pivots: np.ndarray
+    starts: np.ndarray
+    vectors: np.ndarray
+    ids: np.ndarray
+    copies: np.ndarray
 
-def unit_rows(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Vectors as doubles of length one, cut or padded with zeros to ``width`` components."""
+
+def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors with equally many components as doubles of length one."""
     vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    lengths = vectors.value_lengths().to_numpy()
-    rows = np.zeros((len(vectors), max(width, lengths.max(initial=0))))
-    rows[np.arange(rows.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
+    rows = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
     # Scaling first keeps the squares of very large and very small components finite.
     rows /= np.abs(rows).max(axis=1, keepdims=True)
-    return (rows / np.linalg.norm(rows, axis=1, keepdims=True))[:, :width]
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def pivot_lists(rows: pa.Table, max_pivots: int, seed: int) -> PivotLists:
+    """List rows of ``id``, ``vector`` and ``copies`` under a sample of them, larger for more."""
+    vectors = unit_rows(rows["vector"])
+    count = min(max_pivots, len(rows), PIVOTS_PER_ROOT * math.isqrt(len(rows)))
+    pivots = np.random.default_rng(seed).choice(vectors, max(count, 1), replace=False)
+    parts = np.split(vectors, range(ROWS_AT_ONCE, len(vectors), ROWS_AT_ONCE))
+    nearest = np.concatenate([(part @ pivots.T).argmax(axis=1) for part in parts])
+    order = nearest.argsort(kind="stable")
+    starts = np.searchsorted(nearest[order], np.arange(len(pivots) + 1))
+    ids, copies = rows["id"].to_numpy(), rows["copies"].to_numpy()
+    return PivotLists(pivots, starts, vectors[order], ids[order], copies[order])
 
 
-def choose_pivots(
-    vectors: Sized, width: int, most: int, separation: float, seed: int
-) -> np.ndarray:
-    """Draw pivots from rows of ``id`` and ``vector``: more for more rows, but at most ``most``.
+def lists_in_reach(vectors: np.ndarray, pivots: np.ndarray, threshold: float) -> np.ndarray:
+    """For each pivot and vector, whether a member of the list can reach a cosine of ``threshold``.
 
-    A drawn vector is left out if its cosine with an earlier one reaches ``separation``. Many pivots
-    within one group of near copies would split the group at random.
+    If ``x`` is nearest to pivot ``a`` and ``y`` to ``b``, then ``x·a - x·b <= |x - y| |a - b|``.
     """
-    fitting = broadcast_limit(vectors.frame.sparkSession) // (8 * width)
-    count = max(min(most, fitting, PIVOTS_PER_ROOT * math.isqrt(vectors.rows)), 1)
-    drawn = draw(vectors.frame.select("id", "vector"), vectors.rows, "id", count, seed, "rank")
-    sample = unit_rows(drawn.toArrow().sort_by("rank")["vector"], width).astype(np.float32)
-    crowded = np.zeros(len(sample), bool)
-    for start in range(0, len(sample), ROWS_AT_ONCE):
-        stop = start + ROWS_AT_ONCE
-        close = sample[start:stop] @ sample[:stop].T >= separation
-        crowded[start:stop] = np.tril(close, start - 1).any(axis=1)
-    return sample[~crowded]
-
-
-def nearest_pivots(spark: SparkSession, vector: Column, pivots: np.ndarray, count: int) -> Column:
-    """The numbers of the ``count`` pivots nearest to a vector, the nearest first."""
-    shared = spark.sparkContext.broadcast(pivots)
-
-    @F.arrow_udf("array<int>")
-    def describe(vectors: pa.Array) -> pa.Array:
-        points = shared.value
-        orders = np.empty((len(vectors), count), np.int32)
-        for start in range(0, len(vectors), ROWS_AT_ONCE):
-            some = slice(start, start + ROWS_AT_ONCE)
-            distances = -unit_rows(vectors[some], points.shape[1]).astype(np.float32) @ points.T
-            nearest = distances.argpartition(count - 1, axis=1)[:, :count]
-            ranking = np.take_along_axis(distances, nearest, axis=1).argsort(axis=1)
-            orders[some] = np.take_along_axis(nearest, ranking, axis=1)
-        return pa.FixedSizeListArray.from_arrays(orders.ravel(), count).cast(pa.list_(pa.int32()))
-
-    return describe(vector)
+    cosines = pivots @ vectors.T
+    apart = _distance(pivots @ pivots[cosines.argmax(axis=0)].T)
+    return cosines.max(axis=0) - cosines <= _distance(threshold) * apart + SLACK
+
+
+def close_pairs(
+    vectors: np.ndarray, before: np.ndarray, lists: PivotLists, threshold: float, block: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of ``vectors`` and places in the lists, for all pairs at ``threshold`` or more.
+
+    A vector is paired only with the places that come ``before`` its own entry there. Lists are
+    read ``block`` members at a time. Single precision rules out only what is further from the
+    threshold than its rounding can explain.
+    """
+    rough = vectors.astype(np.float32)
+    lowest = threshold - (vectors.shape[1] + 4) * np.finfo(np.float32).eps
+    wanted = lists_in_reach(vectors, lists.pivots, threshold) & (lists.starts[:-1, None] < before)
+    for pivot in np.flatnonzero(wanted.any(axis=1)):
+        visitors, end = np.flatnonzero(wanted[pivot]), lists.starts[pivot + 1]
+        for start in range(lists.starts[pivot], end, block):
+            members = lists.vectors[start : min(start + block, end)]
+            best = (members.astype(np.float32) @ rough[visitors].T).max(axis=0)
+            hopeful = visitors[best >= lowest]
+            if len(hopeful):
+                earlier = start + np.arange(len(members)) < before[hopeful, None]
+                rows, columns = np.nonzero(earlier & (vectors[hopeful] @ members.T >= threshold))
+                if len(rows):
+                    yield hopeful[rows], start + columns
+
+
+def _distance(cosine: np.ndarray | float) -> np.ndarray:
+    return np.sqrt(np.maximum(2 - 2 * cosine, 0))
