@@ -51,6 +51,34 @@ def test_the_article_is_all_that_is_left(layout):
     assert main_text(f"<html><body>{LAYOUTS[layout]}") == "\n".join(BLOCKS)
 
 
+@pytest.mark.parametrize("box", ["article", "main", "div"])
+def test_a_list_of_links_does_not_end_the_article(box):
+    long, items, short = prose(4, 170), ["one", "two", "three"], prose(5, 60)
+    listed = "".join(f'<li><a href="/{it}">{it}</a>' for it in items)
+    page = f"<div>{LINKS}</div><{box}><p>{long}<ul>{listed}</ul><p>{short}</{box}><div>{ASIDE}"
+    assert main_text(page) == "\n".join([long, *items, short])
+
+
+def test_a_marked_article_keeps_links_at_its_ends_and_one_of_only_links_goes():
+    page = f"<article><p><a>By us</a>{STORY}<p><a>Source</a></article><article><a>Next</a>"
+    assert main_text(page) == "\n".join(["By us", *BLOCKS, "Source"])
+
+
+@pytest.mark.parametrize("sizes", [(2, 30, 170, 3, 40, 150, 25, 2), (170, 30, 2), (2, 30, 170)])
+@pytest.mark.parametrize("line_break", [" ", "<br>", "<br/>"])
+def test_unmarked_paragraphs_in_boxes_of_their_own_stay_however_short(sizes, line_break):
+    texts = [f"{prose(at, size)}{line_break}Yes." for at, size in enumerate(sizes)]
+    boxes = "".join(f"<div><p>{text}</p></div>" for text in texts)
+    expected = re.sub("<br/?>", "\n", "\n".join(texts))
+    assert main_text(f"<div>{LINKS}</div>{boxes}<div>{LINKS}</div>") == expected
+    assert main_text(f"<div>{ASIDE}</div><div>{boxes}</div><div>{ASIDE}</div>") == expected
+
+
+def test_a_menu_between_unmarked_paragraphs_goes():
+    page = f"<div>{BLOCKS[1]}</div><div>{LINKS}</div><div>{BLOCKS[3]}</div>"
+    assert main_text(page) == f"{BLOCKS[1]}\n{BLOCKS[3]}"
+
+
 def test_stretches_run_from_a_surge_to_the_next_dive():
     lengths = [9, 0, 0, 0, 5, 0, 90, 0, 0, 3, 0, 0, 0, 70, 0, 0, 0, 40, 40]
     assert list(surges_and_dives(lengths, LineBlocks())) == [slice(4, 10), slice(17, 19)]

@@ -7,8 +7,10 @@ Chen, "General web page text extraction based on the line-block distribution fun
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate, compress, pairwise
 
 from pyspark.sql import DataFrame
 
@@ -24,8 +26,8 @@ class LineBlocks:
     """How the distribution is read.
 
     A block is ``window`` lines. A surge is a block of ``surge`` characters, or the fullest block of
-    a page that has none so full. Beside the longest stretch from a surge to a dive, those with
-    ``share`` of its length are kept.
+    a page that has none so full. The longest stretch from a surge to a dive, and those with
+    ``share`` of its length, show which box holds the article of a page that doesn't mark it.
     """
 
     window: int = 3
@@ -51,44 +53,107 @@ def extract_main_text(
 
 
 def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
-    """The main text of one page."""
-    lines, lengths = _lay_out(page_lines(html), blocks)
-    stretches = list(surges_and_dives(lengths, blocks))
-    if not stretches:
+    """The main text of one page. A marked article is kept whole, unless it holds only links."""
+    lines = page_lines(html)
+    marked = _marked_standing(lines)
+    lengths = [_prose_length(line, marked) for line in lines]
+    if not any(lengths):
         return ""
-    least = blocks.share * max(sum(lengths[stretch]) for stretch in stretches)
-    chosen = [stretch for stretch in stretches if sum(lengths[stretch]) >= least]
-    kept = [line for stretch in chosen for line in lines[stretch] if line]
+    if marked == 2:
+        articles = {line.article for line in compress(lines, lengths)}
+        kept = [at for at, line in enumerate(lines) if line.article in articles]
+    else:
+        stretches = _stretches(lines, lengths, marked, blocks)
+        if marked:
+            prose = [at for at, length in enumerate(lengths) if length]
+            span = range(prose[0], prose[-1] + 1)
+        else:
+            span = _unmarked_article(lines, lengths, stretches, blocks)
+        wanted = _beside_prose(lines, lengths).union(*stretches)
+        kept = [at for at in span if at in wanted and lines[at].standing >= marked]
 
     # A headline often has a box of its own, or is a link, and so lies just before the surge.
-    before = [line for line in lines[: chosen[0].start] if line][-blocks.window :]
-    if not any(line.is_title for line in kept):
-        kept[:0] = [line for line in before if line.is_title][-1:]
-    return "\n".join(line.text for line in kept)
+    if not any(lines[at].is_title for at in kept):
+        kept[:0] = [at for at in range(kept[0])[-blocks.window :] if lines[at].is_title][-1:]
+    return "\n".join(lines[at].text for at in kept)
 
 
-def _lay_out(found: list[Line], blocks: LineBlocks) -> tuple[list[Line | None], list[int]]:
-    """The lines with None for each blank one, and the length that each counts for.
-
-    Links count for nothing. If a page marks its article, neither does text outside it, and the
-    boxes within it leave no blank lines.
-    """
-    by_standing = [sum(it.unlinked for it in found if it.standing >= least) for least in range(3)]
-    marked = max(
+def _marked_standing(lines: list[Line]) -> int:
+    """The highest standing that enough of the page's text has."""
+    by_standing = [sum(it.unlinked for it in lines if it.standing >= least) for least in range(3)]
+    return max(
         standing
         for standing, length in enumerate(by_standing)
         if length >= by_standing[0] * LEAST_MARKED_SHARE
     )
-    lines: list[Line | None] = []
-    lengths: list[int] = []
+
+
+def _prose_length(line: Line, marked: int) -> int:
+    """Links count for nothing. If a page marks its article, neither does text outside it."""
+    is_prose = line.standing >= marked and (marked or 3 * line.unlinked >= len(line.text))
+    return line.unlinked if is_prose else 0
+
+
+def _stretches(
+    lines: list[Line], lengths: list[int], marked: int, blocks: LineBlocks
+) -> list[range]:
+    """The lines from each surge to its dive. Boxes within a marked part leave no blank lines."""
+    spaced: list[int] = []
+    places = []
     inside = False
-    for line in found:
+    for line, length in zip(lines, lengths):
         was_inside, inside = inside, 0 < marked <= line.standing
         blanks = 0 if was_inside and inside else min(line.blanks_before, blocks.window)
-        is_prose = line.standing >= marked and (inside or 3 * line.unlinked >= len(line.text))
-        lines += [*[None] * blanks, line]
-        lengths += [*[0] * blanks, line.unlinked if is_prose else 0]
-    return lines, lengths
+        spaced += [*[0] * blanks, length]
+        places.append(len(spaced) - 1)
+    return [
+        range(bisect_left(places, stretch.start), bisect_left(places, stretch.stop))
+        for stretch in surges_and_dives(spaced, blocks)
+    ]
+
+
+def _unmarked_article(
+    lines: list[Line], lengths: list[int], stretches: list[range], blocks: LineBlocks
+) -> range:
+    """The lines from the first surge to the last dive of the article's box, and adjoining prose.
+
+    That box is the smallest that holds the long stretches and more than one paragraph.
+    """
+    totals = [sum(lengths[at] for at in stretch) for stretch in stretches]
+    least = blocks.share * max(totals)
+    long = [stretch for stretch, total in zip(stretches, totals) if total >= least]
+    start, stop = long[0].start, long[-1].stop
+    while start and lines[start].continues:
+        start -= 1
+    while stop < len(lines) and lines[stop].continues:
+        stop += 1
+
+    # The boxes around the gap before each line, and none around the two ends of the page.
+    around = [-1, *(line.shared_boxes for line in lines[1:]), -1]
+    if all(line.continues for line in lines[start + 1 : stop]):
+        depth = max(around[start], around[stop], 0)
+    else:
+        depth = min(around[start + 1 : stop])
+    while around[start] >= depth:
+        start -= 1
+    while around[stop] >= depth:
+        stop += 1
+
+    within = [stretch for stretch in stretches if stretch.start < stop and start < stretch.stop]
+    first, last = within[0].start, within[-1].stop
+    while first > start and lengths[first - 1]:
+        first -= 1
+    while last < stop and lengths[last]:
+        last += 1
+    return range(first, last)
+
+
+def _beside_prose(lines: list[Line], lengths: list[int]) -> set[int]:
+    """The lines that no box divides from some prose. Links in a box of their own are a menu."""
+    divides = (not one.boxes == other.shared_boxes == other.boxes for one, other in pairwise(lines))
+    runs = list(accumulate(divides, initial=0))
+    with_prose = set(compress(runs, lengths))
+    return {at for at, run in enumerate(runs) if run in with_prose}
 
 
 def surges_and_dives(lengths: list[int], blocks: LineBlocks) -> Iterator[slice]:

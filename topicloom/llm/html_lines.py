@@ -49,6 +49,9 @@ class Line(NamedTuple):
     """A block of text, the characters of it outside links, and the blank lines before it.
 
     ``standing`` is 2 within an article, 1 elsewhere in the page's main part, and otherwise 0.
+    ``article`` numbers the outermost articles from 1, and is 0 outside them. The line lies within
+    so many ``boxes``, of which ``shared_boxes`` also hold the line before. It ``continues`` that
+    line's paragraph if only one line break parts them.
     """
 
     text: str
@@ -56,6 +59,10 @@ class Line(NamedTuple):
     blanks_before: int
     standing: int
     is_title: bool
+    article: int
+    boxes: int
+    shared_boxes: int
+    continues: bool
 
 
 class _Element(NamedTuple):
@@ -92,7 +99,8 @@ class _LineReader(HTMLParser):
         self._unlinked = 0
         self._boxes_of_last_line = 0
         self._boxes_in_common = 0
-        self._paragraph_between = False
+        self._tags_between: list[str] = []
+        self._articles = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag in BLOCKS
@@ -118,10 +126,16 @@ class _LineReader(HTMLParser):
                 or bool(attrs and _INVISIBLE.search(attributes.get("style") or ""))
             )
             marks = (tag, attributes.get("role"))
+            self._articles += standing < 2 and "article" in marks
             standing = max(standing, 2 if "article" in marks else "main" in marks)
         self._open.append(_Element(tag, hidden, standing, boxes + (tag in BOXES)))
         self._open_tags[tag] += 1
 
+    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.handle_starttag(tag, attrs)
+        if tag not in VOID:
+            self.handle_endtag(tag)
+
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self._end_line(tag)
@@ -150,10 +164,19 @@ class _LineReader(HTMLParser):
         if text := " ".join("".join(self._parts).split()):
             _, _, standing, boxes = self._open[-1]
             crossed = self._boxes_of_last_line + boxes - 2 * self._boxes_in_common
-            blanks = crossed + self._paragraph_between
-            unlinked = min(self._unlinked, len(text))
-            self.lines.append(Line(text, unlinked, blanks, standing, self._open_tags["h1"] > 0))
+            line = Line(
+                text,
+                unlinked=min(self._unlinked, len(text)),
+                blanks_before=crossed + (not PARAGRAPHS.isdisjoint(self._tags_between)),
+                standing=standing,
+                is_title=self._open_tags["h1"] > 0,
+                article=self._articles if standing == 2 else 0,
+                boxes=boxes,
+                shared_boxes=self._boxes_in_common,
+                continues=self._tags_between == ["br"],
+            )
+            self.lines.append(line)
             self._boxes_of_last_line = self._boxes_in_common = boxes
-            self._paragraph_between = False
+            self._tags_between = []
         self._parts, self._unlinked = [], 0
-        self._paragraph_between |= tag in PARAGRAPHS
+        self._tags_between.append(tag)
