@@ -13,6 +13,31 @@ from topicloom.llm.licenses import scan_licenses
 from topicloom.llm.queries import document_licenses
 from topicloom.llm.queries_sql import BASE_LICENSE_MENTIONS
 
+MIT_CONDITION = """The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+MIT_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR
+PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY
+CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING
+FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+BSD_CONDITIONS = """1. Redistributions of source code must retain the above copyright notice, this
+list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce
+the above copyright notice, this list of conditions and the following disclaimer in the
+documentation and/or other materials provided with the distribution."""
+BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE AUTHOR "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR
+A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY DIRECT,
+INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO,
+PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS
+INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,
+OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN
+IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+ISC_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS" AND ISC DISCLAIMS ALL WARRANTIES WITH REGARD TO
+THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL ISC
+BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER
+RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER
+TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+
 
 def plain_matches(text, templates, stride):
     words, found = text.split(), []
@@ -66,6 +91,25 @@ def test_reworded_notices_names_and_odd_rows(spark):
     assert [(it["places"], it["first_word"]) for it in by_id[0][4]] == [(1, 60_030)]
 
 
+def test_notices_without_their_opening_earn_their_own_label_and_no_other(spark):
+    dedication = "This is free and unencumbered software released into the public domain."
+    notices = [
+        ("mit", MIT_CONDITION),
+        ("mit", MIT_DISCLAIMER),
+        ("mit", f"{MIT_CONDITION} {MIT_DISCLAIMER}"),
+        ("bsd", BSD_CONDITIONS),
+        ("bsd", BSD_DISCLAIMER),
+        ("bsd", f"{BSD_CONDITIONS} {BSD_DISCLAIMER}"),
+        ("isc", ISC_DISCLAIMER),
+        ("unlicense", f"{dedication} {MIT_DISCLAIMER}"),
+        ("mit unlicense", f"{dedication} {MIT_CONDITION} {MIT_DISCLAIMER}"),
+    ]
+    placed = [(labels, f"{prose(at, at)} {text}") for labels, text in notices for at in range(32)]
+    found = scan_licenses(table(spark, enumerate(text for _, text in placed)))
+    expected = [(at, labels.split(), 1.0) for at, (labels, _) in enumerate(placed)]
+    assert sorted(rows_of(found.select("doc_id", "labels", "score"))) == expected
+
+
 def test_an_empty_table_and_a_template_too_long_for_a_block(spark):
     assert scan_licenses(table(spark, [])).count() == 0
     with pytest.raises(ValueError, match="1 to 4 words"):

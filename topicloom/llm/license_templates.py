@@ -2,7 +2,17 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
+import math
+import re
+from itertools import pairwise
+from typing import Any, NamedTuple
+
+# Runs of digits, lower-case letters and anything beyond ASCII.
+WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# The most words in a part of a notice.
+PART_WORDS = 32
+# The disclaimers of different licenses have up to about nine in ten words in common.
+DISCLAIMER_CONTAINMENT = 0.95
 
 
 class Template(NamedTuple):
@@ -10,12 +20,29 @@ class Template(NamedTuple):
 
     A block matches if it holds the share ``containment`` of the template's distinct words. For a
     ``phrase`` it must hold them all, and they must also stand consecutively.
+
+    Wording that another license has too ``yields_to`` that label: it doesn't count in a document
+    that earns it.
     """
 
     label: str
     text: str
     phrase: bool = False
     containment: float = 0.85
+    yields_to: str | None = None
+
+
+def words_of(text: str) -> list[str]:
+    """The words of a text as a scan sees them."""
+    return re.findall(WORD, text.encode().lower().decode())
+
+
+def notice_parts(label: str, text: str, **options: Any) -> list[Template]:
+    """Cut a text of any length into templates. Even cuts leave no short, commonplace remainder."""
+    words = words_of(text)
+    count = math.ceil(len(words) / PART_WORDS) or 1
+    cuts = pairwise(len(words) * part // count for part in range(count + 1))
+    return [Template(label, " ".join(words[at:end]), **options) for at, end in cuts]
 
 
 # The four most common licenses, by name.
@@ -78,4 +105,90 @@ NOTICES = (
     ),
 )
 
-TEMPLATES = (*BASE_PHRASES, *OTHER_PHRASES, *NOTICES)
+# All that follows those openings. The notice of CC BY is only the one sentence.
+NOTICE_BODIES = (
+    *notice_parts(
+        "apache",
+        """You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+        Unless required by applicable law or agreed to in writing, software distributed under the
+        License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND,
+        either express or implied. See the License for the specific language governing permissions
+        and limitations under the License.""",
+        containment=DISCLAIMER_CONTAINMENT,
+    ),
+    *notice_parts(
+        "bsd",
+        """Redistributions of source code must retain the above copyright notice, this list of
+        conditions and the following disclaimer. Redistributions in binary form must reproduce the
+        above copyright notice, this list of conditions and the following disclaimer in the
+        documentation and/or other materials provided with the distribution. Neither the name of the
+        copyright holder nor the names of its contributors may be used to endorse or promote
+        products derived from this software without specific prior written permission.""",
+    ),
+    *notice_parts(
+        "bsd",
+        """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY
+        EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+        MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE
+        COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+        EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+        SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION)
+        HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR
+        TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE,
+        EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.""",
+        containment=DISCLAIMER_CONTAINMENT,
+    ),
+    Template(
+        "isc",
+        "provided that the above copyright notice and this permission notice appear in all copies.",
+        phrase=True,
+    ),
+    *notice_parts(
+        "isc",
+        """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO
+        THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT
+        SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR
+        ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF
+        CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE
+        OR PERFORMANCE OF THIS SOFTWARE.""",
+        containment=DISCLAIMER_CONTAINMENT,
+    ),
+    *notice_parts(
+        "mit",
+        """(the "Software"), to deal in the Software without restriction, including without
+        limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or
+        sell copies of the Software, and to permit persons to whom the Software is furnished to do
+        so, subject to the following conditions:""",
+    ),
+    *notice_parts(
+        "mit",
+        """The above copyright notice and this permission notice shall be included in all copies or
+        substantial portions of the Software.""",
+    ),
+    *notice_parts(
+        "mit",
+        """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,
+        INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR
+        PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE
+        FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+        OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER
+        DEALINGS IN THE SOFTWARE.""",
+        containment=DISCLAIMER_CONTAINMENT,
+        yields_to="unlicense",
+    ),
+    *notice_parts("mpl", "You can obtain one at https://mozilla.org/MPL/2.0/."),
+    *notice_parts(
+        "unlicense",
+        """Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software,
+        either in source code form or as a compiled binary, for any purpose, commercial or
+        non-commercial, and by any means. In jurisdictions that recognize copyright laws, the author
+        or authors of this software dedicate any and all copyright interest in the software to the
+        public domain. We make this dedication for the benefit of the public at large and to the
+        detriment of our heirs and successors. We intend this dedication to be an overt act of
+        relinquishment in perpetuity of all present and future rights to this software under
+        copyright law.""",
+    ),
+    Template("unlicense", "For more information, please refer to unlicense.org", containment=1.0),
+)
+
+TEMPLATES = (*BASE_PHRASES, *OTHER_PHRASES, *NOTICES, *NOTICE_BODIES)

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import json
 import math
-import re
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
@@ -20,12 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.arrays import let, matches
-from topicloom.llm.license_templates import TEMPLATES, Template
+from topicloom.llm.license_templates import TEMPLATES, WORD, Template, words_of
 from topicloom.workspace import scratch_scope, snapshot
 
-# Runs of digits, lower-case letters and anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-
 _INDEX_SCHEMA = (
     "array<struct<rank int, template_rest int, template int, label string, phrase array<string>, "
     "template_ranks array<int>, needed int>>"
@@ -38,7 +34,8 @@ def scan_licenses(
     """Give ``doc_id``, ``n_words``, the sorted ``labels``, ``score`` and ``matches`` of each row.
 
     A block is ``2 * stride`` words, and one starts every ``stride`` words of the whole text. So any
-    ``stride`` words lie within one block however the lines are broken. No template may be longer.
+    ``stride`` words lie within one block however the lines are broken. No template may be longer;
+    ``license_templates.notice_parts`` cuts a longer text into several.
 
     ``matches`` has a struct for each template found, in their order: its index ``template``, its
     ``label``, the best ``containment``, and how many ``places`` it has from ``first_word`` to
@@ -57,11 +54,11 @@ def scan_licenses(
         by_frequency = _commonest_first(blocks, vocabulary)
         index = _prefix_index(templates, wordings, by_frequency)
         found = _with_places(_contained(blocks, index, by_frequency), stride)
-        return scope.keep(snapshot(_by_document(blocks, found))).frame
+        return scope.keep(snapshot(_by_document(blocks, found, templates))).frame
 
 
 def _template_words(template: Template, stride: int) -> list[str]:
-    words = re.findall(WORD, template.text.encode().lower().decode())
+    words = words_of(template.text)
     if not (0 < len(words) <= stride and 0 < template.containment <= 1):
         raise ValueError(f"{template} needs 1 to {stride} words and a containment up to 1")
     return words
@@ -156,7 +153,18 @@ def _with_places(pairs: DataFrame, stride: int) -> DataFrame:
     return pairs.withColumn("place", F.explode(F.coalesce(starts, F.array("start"))))
 
 
-def _by_document(blocks: DataFrame, found: DataFrame) -> DataFrame:
+def _without_yielded(found: Column, templates: Sequence[Template]) -> Column:
+    """A document's matches, except those that yield to the label of another."""
+    yields_to = F.lit([template.yields_to for template in templates]).cast("array<string>")
+
+    def counts(match: Column) -> Column:
+        yields = F.array_contains(found["label"], yields_to[match["template"]])
+        return ~F.coalesce(yields, F.lit(False))
+
+    return F.filter(found, counts)
+
+
+def _by_document(blocks: DataFrame, found: DataFrame, templates: Sequence[Template]) -> DataFrame:
     by_template = found.groupBy("row", "template", "label").agg(
         F.max("containment").alias("containment"),
         F.count("*").alias("places"),
@@ -165,6 +173,7 @@ def _by_document(blocks: DataFrame, found: DataFrame) -> DataFrame:
     )
     listed = F.sort_array(F.collect_list(F.struct(*by_template.columns[1:])))
     by_row = by_template.groupBy("row").agg(listed.alias("matches"))
+    by_row = by_row.withColumn("matches", _without_yielded(F.col("matches"), templates))
     rows = blocks.where(F.col("start") == 0).join(by_row, "row", "left")
     return rows.withColumn("matches", F.coalesce("matches", F.array())).select(
         "doc_id",
