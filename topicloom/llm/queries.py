@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from topicloom.llm import sentence_pieces
 from topicloom.llm.batches import utf8
+from topicloom.llm.conversations import audit_conversations, repair_conversations
 from topicloom.llm.embedding_dedup import near_duplicate_vectors
+from topicloom.llm.fill_in_middle import fill_in_middle, restore
 from topicloom.llm.fingerprints import Fingerprinter
 from topicloom.llm.html_extraction import extract_main_text
 from topicloom.llm.language_id import fit_languages, identify_languages
@@ -15,19 +17,22 @@ from topicloom.llm.license_templates import BASE_PHRASES, TEMPLATES
 from topicloom.llm.licenses import scan_licenses
 from topicloom.llm.mixing import cycling_weights, plan_mix
 from topicloom.llm.near_dedup import near_duplicate_groups
+from topicloom.llm.quality import fit_quality, score_quality
 from topicloom.llm.sharding import Sharding, assign_shards
 from topicloom.llm.substring_dedup import remove_repeated_passages
 from topicloom.llm.tables import read_corpus, read_documents
+from topicloom.llm.text_statistics import with_statistics
 from topicloom.operators.layout import join_skewed
 from topicloom.workspace import snapshot
 
 # What a record takes in a shard beyond its text.
 RECORD_OVERHEAD_BYTES = 16
+LEAST_GOOD_SCORE = 0.7
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of vectors linked by a cosine of 0.95 or more, whatever their labels."""
-    return near_duplicate_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    return near_duplicate_vectors(read_corpus(spark, data_dir, "embeddings"))
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,13 +108,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of every document. A fifth of them is held out of the training."""
-    docs = read_documents(spark, data_dir).withColumn("held_out", _is_held_out())
+    docs = read_documents(spark, data_dir).withColumn("held_out", _fold(5) == 0)
     model = fit_languages(docs.where(~F.col("held_out")))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
-def _is_held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
 def piece_round_trips(
@@ -135,3 +140,40 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page as plain text."""
     pages = read_corpus(spark, data_dir, "pages", "page_id").select("page_id", "url", "html")
     return extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of every conversation after its cheapest repair, in the order of ``step``."""
+    edits = repair_conversations(read_corpus(spark, data_dir, "conversations"))
+    return edits.where(F.col("edit") != "delete").select("conv_id", "step", "role", "text", "edit")
+
+
+def conversation_audits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faults of every conversation, and the edits and the price of its cheapest repair."""
+    return audit_conversations(read_corpus(spark, data_dir, "conversations"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality. The labels of a quarter are held out of the training."""
+    held_out = _fold(4).eqNullSafe(2)
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    described = snapshot(with_statistics(docs)).frame
+    model = fit_quality(described, read_corpus(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= LEAST_GOOD_SCORE).cast("int")
+    return score_quality(described, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def infilling_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange every document around some of its lines and restore it, with digests of both."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return fill_in_middle(docs).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )

@@ -72,3 +72,30 @@ SELECT doc_id, any_value(len(words)) AS n_words, count(place) AS n_base,
     coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
 FROM worded LEFT JOIN found USING (doc_id) GROUP BY doc_id
 """
+
+INFILLING_ROUND_TRIPS = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\n]*\n|[^\n]+') AS lines, len(lines) AS n,
+        [('0x' || substr(sha256(concat('7:', doc_id)), 8 * place + 1, 8))::BIGINT
+            FOR place IN range(4)] AS draws
+    FROM documents),
+cut AS (
+    SELECT doc_id, body, n,
+        least(draws[1] % (n + 1), draws[2] % (n + 1)) AS low,
+        greatest(draws[1] % (n + 1), draws[2] % (n + 1)) AS high,
+        coalesce(array_to_string(lines[1:low], ''), '') AS head,
+        coalesce(array_to_string(lines[low + 1:high], ''), '') AS middle,
+        coalesce(array_to_string(lines[high + 1:n], ''), '') AS tail,
+        CASE WHEN body = '' OR regexp_matches(body, '<[PSM]>') THEN 'plain'
+            WHEN draws[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn)
+SELECT doc_id, n, form,
+    CASE WHEN form <> 'plain' THEN length(head) END AS prefix_chars,
+    CASE WHEN form <> 'plain' THEN length(middle) END AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+        WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle
+        ELSE body END) AS output_sha256,
+    sha256(body) AS restored_sha256
+FROM cut
+"""

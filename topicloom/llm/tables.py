@@ -10,12 +10,12 @@ from topicloom.sources import files
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
-def read_corpus(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
-    """Read ``NAME.parquet``. A table too small to occupy every core is dealt out by its key."""
+def read_corpus(spark: SparkSession, data_dir: str, name: str, key: str | None = None) -> DataFrame:
+    """Read ``NAME.parquet``. A table too small to occupy every core is dealt out by any ``key``."""
     path = f"{data_dir}/{name}.parquet"
     table = spark.read.parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if files.size_of(spark, path) < cores * SMALLEST_SPLIT_BYTES:
+    if key and files.size_of(spark, path) < cores * SMALLEST_SPLIT_BYTES:
         return table.repartition(cores, key)
     return table
 
