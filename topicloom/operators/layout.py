@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
+from topicloom.functions.names import named, unused_name
 from topicloom.workspace import Sized, broadcast_limit, snapshot
 
 # The share of rows that is looked at to find hot keys. It steers the layout, never the result.
@@ -39,29 +41,29 @@ def join_lookup(
 
     The lookup is broadcast if its measured size allows. Otherwise both sides are shuffled, and
     the rows of each hot key are salted over a number of tasks in proportion to their share. That
-    is known from ``uses``. Without it, ``rows`` is computed once more to take a sample.
+    is known from ``uses``. Without it, ``rows`` is computed once more to take a sample. The
+    other columns may have any names.
     """
     if lookup.fits_broadcast:
         return rows.join(F.broadcast(lookup.frame), on, how)
 
     spark = rows.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot_keys = F.broadcast(_hot_keys(uses or count_uses(probe(rows), on), on, tasks))
+    key, salts, salt = (unused_name(it, rows, lookup.frame) for it in ("_key", "_salts", "_salt"))
+    hot_keys = _hot_keys(uses or count_uses(probe(rows), on), on, tasks).toDF(key, salts)
 
-    def with_salt_count(side: DataFrame) -> DataFrame:
-        marked = side.withColumn("_key", F.xxhash64(*on)).join(hot_keys, "_key", "left")
-        return marked.fillna({"_salts": 1}).drop("_key")
+    def with_salt(side: DataFrame, pick: Callable[[Column], Column]) -> DataFrame:
+        marked = side.withColumn(key, F.xxhash64(*on)).join(F.broadcast(hot_keys), key, "left")
+        return marked.withColumn(salt, pick(F.coalesce(salts, F.lit(1)))).drop(key, salts)
 
     # A task that is run again must give each row the same salt, so no float has a say in it.
     exact = [it.name for it in rows.schema if isinstance(it.dataType, (IntegralType, StringType))]
-    one_salt = F.pmod(F.xxhash64(*exact), "_salts")
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    salted = with_salt_count(rows).withColumn("_salt", one_salt).drop("_salts")
-    copies = with_salt_count(lookup.frame).withColumn("_salt", every_salt).drop("_salts")
+    salted = with_salt(rows, lambda count: F.pmod(F.xxhash64(*map(named, exact)), count))
+    copies = with_salt(lookup.frame, lambda count: F.explode(F.sequence(F.lit(0), count - 1)))
     if lookup.size <= tasks * broadcast_limit(spark):
         # A task's part of the lookup fits its memory, which spares sorting all the rows.
         copies = copies.hint("shuffle_hash")
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    return salted.join(copies, [*on, salt], how).drop(salt)
 
 
 def probe(rows: DataFrame) -> DataFrame:
