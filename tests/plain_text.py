@@ -104,7 +104,10 @@ def strip_emphasis(text):
     text = between(text, "''\"", "\"''", quoted, "\n")
     text = between(text, "''", "''", quoted, "'")
     text = between(text, '""', '""', "{}", "\n")
-    return "&quot;".join("".join(text.split("'" * 3)).split("''"))
+    # The marks that are left over, and what they become.
+    for old, new in (("'''", ""), ("''", "&quot;")):
+        text = text.replace(old, new)
+    return text
 
 
 def decode_entities(text, passes=2):
@@ -200,7 +203,10 @@ def tidy(text):
     for mark in "[(«":
         text = text.replace(mark + " ", mark)
     text = sweep(text, "\n", wordless_lines)
-    return ".".join(",".join(text.split(",,")).split(",."))
+    # Doubled punctuation, and what it becomes.
+    for old, new in ((",,", ","), (",.", ".")):
+        text = text.replace(old, new)
+    return text
 
 
 def clean_html(text, passes=2, keep_links=False):
