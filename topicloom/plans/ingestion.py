@@ -88,13 +88,12 @@ def landing_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_file.join(new_ids, "file_name", "left").fillna({"n_first_ids": 0})
 
 
-def merge_lines(archive: KeyedTable, lines: DataFrame) -> None:
-    """Upsert the posts among ``lines`` that are newer than what the archive holds.
+def newer_posts(landed: DataFrame, archived: DataFrame) -> DataFrame:
+    """Those of the distinct ``landed`` posts that are newer than what the archive holds.
 
-    A merged row's ``outcome`` says whether it was ``inserted``, ``updated`` or only seen again.
+    A row's ``outcome`` says whether the post is ``inserted``, ``updated`` or only seen again.
     """
-    landed = latest_posts(accepted(parse_posts(lines)))
-    held = archive.read().select("post_id", F.struct("landed_at", "text").alias("held"))
+    held = archived.select("post_id", F.struct("landed_at", "text").alias("held"))
     is_new = F.col("held").isNull()
     outcome = (
         F.when(is_new, "inserted")
@@ -104,7 +103,12 @@ def merge_lines(archive: KeyedTable, lines: DataFrame) -> None:
     newer = landed.join(held, "post_id", "left").where(
         is_new | (F.struct("landed_at", "text") > F.col("held"))
     )
-    archive.commit(newer.withColumn("outcome", outcome))
+    return newer.withColumn("outcome", outcome)
+
+
+def merge_lines(archive: KeyedTable, lines: DataFrame) -> None:
+    """Upsert the ``newer_posts`` among ``lines``."""
+    archive.commit(newer_posts(latest_posts(accepted(parse_posts(lines))), archive.read()))
 
 
 def merge_landing_into_posts(

@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-# Writer option that leaves a ``_SUCCESS`` file, which some clusters turn off by default.
+SUCCESS = "_SUCCESS"
+# Writer option that leaves that file, which some clusters turn off by default.
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -34,6 +35,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def address(spark: SparkSession, path: str) -> str:
+    """The path as a URI, for code that doesn't go through Hadoop."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -52,7 +59,11 @@ def size_of(spark: SparkSession, path: str) -> int:
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to the folder ran to its end."""
-    return exists(spark, f"{folder}/_SUCCESS")
+    return exists(spark, f"{folder}/{SUCCESS}")
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    write_text(spark, f"{folder}/{SUCCESS}", "")
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
@@ -84,11 +95,28 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a new file that readers see whole or not at all."""
-    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    draft = draft_beside(path)
     write_text(spark, draft, text)
     move(spark, draft, path)
 
 
+def rewrite_text(spark: SparkSession, path: str, text: str) -> None:
+    """Change what a file holds, so that readers see all of the old text or all of the new."""
+    draft, hadoop = draft_beside(path), spark._jvm.org.apache.hadoop.fs
+    write_text(spark, draft, text)
+    location = hadoop.Path(qualified(spark, path))
+    context = hadoop.FileContext.getFileContext(location.toUri(), spark._jsc.hadoopConfiguration())
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context.rename(hadoop.Path(draft), location, options)
+
+
+def draft_beside(path: str) -> str:
+    """A fresh name in the same folder, which readers of that folder pass over."""
+    parent, slash, _ = path.rstrip("/").rpartition("/")
+    return f"{parent}{slash}_draft-{uuid.uuid4().hex}"
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder, refusing to replace anything."""
     system, location = _locate(spark, target)
@@ -99,7 +127,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def remove(spark: SparkSession, scratch: str) -> None:
-    """Remove a scratch folder that this run made."""
-    system, location = _locate(spark, scratch)
+def remove(spark: SparkSession, own: str) -> None:
+    """Remove a file or folder that this run made."""
+    system, location = _locate(spark, own)
     system.delete(location, True)

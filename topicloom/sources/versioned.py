@@ -4,8 +4,10 @@ A commit is a subfolder that holds only the new or changed rows, so it costs wha
 not what the table holds. It counts once its ``_SUCCESS`` file exists, and committing a number
 again does nothing. A stream that numbers commits by micro-batch therefore writes exactly once.
 
-Runs of commits are merged into further subfolders, so that reading takes only a few of them.
-Nothing is ever overwritten or removed. One job writes to a table at a time.
+Runs of commits are merged into further subfolders, so that reading takes only a few of them. Only
+the newest versions are kept. A subfolder is superseded once a merge that is older than all of those
+covers it, since no reader of a kept version can then have opened it. It is only removed after that,
+so a stop at any point loses nothing. Nothing is overwritten. One job writes to a table at a time.
 """
 
 from __future__ import annotations
@@ -23,6 +25,18 @@ from topicloom.workspace import save
 
 # Every so many commits are merged, then every so many of those merges, and so on.
 MERGE_FACTOR = 16
+KEPT_VERSIONS = 16
+
+
+class VersionRemoved(LookupError):
+    """A version is too old to be read."""
+
+
+class Retention(NamedTuple):
+    """How many of the newest versions stay readable, and how many parts a merge takes."""
+
+    kept_versions: int
+    merge_factor: int
 
 
 class Part(NamedTuple):
@@ -58,18 +72,32 @@ def _attempts(spark: SparkSession, folder: str) -> list[Part]:
 
 
 class AppendTable:
-    """A table to which commits only add rows."""
+    """A table to which commits only add rows.
+
+    An object removes only the superseded parts that it wrote itself. Those of earlier runs are
+    listed by ``leftovers``, for the owner of the folder to remove.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, retention: Retention | None = None
+    ):
         self.spark = spark
         self.folder = folder
+        self.retention = retention or Retention(KEPT_VERSIONS, MERGE_FACTOR)
+        if self.retention.kept_versions < 1 or self.retention.merge_factor < 2:
+            raise ValueError("a table keeps at least one version, and merges at least two parts")
         self.empty = spark.createDataFrame([], schema).limit(0)
         self._written: int | None = None
         self._live: list[Part] = []
+        self._made: list[Part] = []
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was before a version."""
-        return self._rows([part.path for part in _fewest(self.spark, self._parts(before), before)])
+        """The table as it is, or as it was before a version. A removed version is refused."""
+        return self._rows(self._paths(before))
+
+    def newest_version(self) -> int | None:
+        """The number of the last whole commit, if there is one."""
+        return max((part.last for part in complete_parts(self.spark, self.folder)), default=None)
 
     def commit(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Store rows as a version, by default the next, and return that version's rows."""
@@ -79,46 +107,79 @@ class AppendTable:
         for first, last, path in parts:
             if first == last == version and files.is_complete(self.spark, path):
                 return self._scan(path)
-        own = Part(version, version, new_part(self.folder, version, version))
-        stored = save(rows.to(self.empty.schema), own.path)
-        live = [*_fewest(self.spark, parts, version), own]
+        live = [*_fewest(self.spark, parts, version), self._add_part(rows, version, version)]
         run = 1
-        while (version + 1) % (run * MERGE_FACTOR) == 0:
-            run *= MERGE_FACTOR
+        while (version + 1) % (run * self.retention.merge_factor) == 0:
+            run *= self.retention.merge_factor
         self._written, self._live = version, live + self._merge(live, since=version + 1 - run)
-        return stored
+        self._remove_superseded(oldest_kept=version + 1 - self.retention.kept_versions)
+        return self._scan(live[-1].path)
 
-    def compact(self) -> None:
-        """Merge the whole table into one part."""
-        self._merge(complete_parts(self.spark, self.folder), since=0)
+    def leftovers(self) -> list[str]:
+        """The superseded or half-written parts of earlier runs, which no kept version needs."""
+        oldest_kept = (self.newest_version() or 0) + 1 - self.retention.kept_versions
+        old = [part for part in _attempts(self.spark, self.folder) if part.last < oldest_kept]
+        needed = _fewest(self.spark, old, None)
+        return [part.path for part in old if part not in needed]
 
     def _parts(self, version: int | None) -> list[Part]:
         """The parts that can matter at a version.
 
-        A stream goes on from the version that it wrote last, and so needn't list the folder, which
-        grows with every commit.
+        A stream goes on from the version that it wrote last, and so needn't list the folder.
         """
         if self._written is not None and version in (self._written, self._written + 1):
             return self._live
         return _attempts(self.spark, self.folder)
 
+    def _paths(self, before: int | None) -> list[str]:
+        parts = self._parts(before)
+        whole = _fewest(self.spark, parts, None)
+        if before is None or not whole or before > whole[-1].last:
+            return [part.path for part in whole]
+        chosen = _fewest(self.spark, parts, before)
+        is_kept = whole[-1].last - before + 1 < self.retention.kept_versions
+        if _n_versions(chosen, before) < _n_versions(whole, before) or (chosen and not is_kept):
+            raise VersionRemoved(f"that version of {self.folder} has been removed")
+        return [part.path for part in chosen]
+
     def _merge(self, parts: list[Part], since: int) -> list[Part]:
         """Write the parts from a version on as one, if they are several, and give that part."""
         parts = [part for part in parts if part.first >= since]
         if len(parts) < 2:
             return []
-        span = parts[0].first, parts[-1].last
-        merged = Part(*span, new_part(self.folder, *span))
-        save(self._rows([part.path for part in parts]), merged.path)
-        return [merged]
+        rows = self._rows([part.path for part in parts])
+        return [self._add_part(rows, parts[0].first, parts[-1].last)]
+
+    def _add_part(self, rows: DataFrame, first: int, last: int) -> Part:
+        self._made.append(self._write(rows.to(self.empty.schema), first, last))
+        return self._made[-1]
+
+    def _remove_superseded(self, oldest_kept: int) -> None:
+        old = [part for part in self._made if part.last < oldest_kept]
+        for part in old:
+            if any(it != part and it.first <= part.first and part.last <= it.last for it in old):
+                # The marker goes first, so that a half-removed part never counts as whole.
+                files.remove(self.spark, f"{part.path}/{files.SUCCESS}")
+                files.remove(self.spark, part.path)
+                self._made.remove(part)
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> Part:
+        part = Part(first, last, new_part(self.folder, first, last))
+        save(rows, part.path)
+        return part
 
     def _scan(self, *paths: str) -> DataFrame:
-        return self.spark.read.schema(self.empty.schema).parquet(*paths) if paths else self.empty
+        reader = self.spark.read.schema(self.empty.schema).option("recursiveFileLookup", "true")
+        return reader.parquet(*paths) if paths else self.empty
 
     def _rows(self, paths: list[str]) -> DataFrame:
         return self._scan(*paths)
 
 
+def _n_versions(parts: list[Part], before: int) -> int:
+    return sum(len(range(part.first, min(part.last + 1, before))) for part in parts)
+
+
 class KeyedTable(AppendTable):
     """A table with one row per key, to which a commit is an upsert. Keys are never null.
 
@@ -133,8 +194,9 @@ class KeyedTable(AppendTable):
         schema: str,
         keys: list[str],
         combine: Mapping[str, Callable[[str], Column]] | None = None,
+        retention: Retention | None = None,
     ):
-        super().__init__(spark, folder, schema)
+        super().__init__(spark, folder, schema, retention)
         self.keys = keys
         self.combine = combine
 
