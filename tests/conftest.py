@@ -5,6 +5,7 @@ import os
 import pytest
 
 from topicloom.session import build_session
+from topicloom.sources.lookup import BUCKET_SETTING
 from topicloom.workspace import BROADCAST_SETTING
 
 pytest.register_assert_rewrite("tests.support")
@@ -50,3 +51,10 @@ def limit_broadcasts(spark):
     """A function that lowers the broadcast limit, so small data take the paths of large data."""
     yield lambda size: spark.conf.set(BROADCAST_SETTING, str(size))
     spark.conf.unset(BROADCAST_SETTING)
+
+
+@pytest.fixture
+def limit_buckets(spark):
+    """A function that lowers the size of a lookup table's buckets, so small tables have many."""
+    yield lambda size: spark.conf.set(BUCKET_SETTING, str(size))
+    spark.conf.unset(BUCKET_SETTING)

@@ -1,10 +1,14 @@
 """Helpers to build tables and to compare results."""
 
+import json
 import math
 import os
 import time
+from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow as pa
@@ -119,13 +123,35 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-def rows_shuffled(spark, job_group):
-    """The rows that the jobs of a group wrote to shuffles."""
-    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
-    context.listenerBus().waitUntilEmpty()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(context.statusStore().lastStageAttempt(it).shuffleWriteRecords() for it in stages)
+@contextmanager
+def metered(spark):
+    """Count the ``jobs``, ``rows_read``, ``bytes_read`` and ``rows_shuffled`` of a block.
+
+    The counts come from an event log of just that block, and are there once it has ended.
+    """
+    work, jvm, context = Counter(), spark._jvm, spark.sparkContext._jsc.sc()
+    settings = context.getConf()
+    for name in ("spark.eventLog.compress", "spark.eventLog.rolling.enabled"):
+        settings.set(name, "false")
+    with TemporaryDirectory() as folder:
+        listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), settings
+        )
+        listener.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(listener)
+        try:
+            yield work
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(listener)
+            listener.stop()
+        for event in map(json.loads, Path(folder, "events").read_bytes().splitlines()):
+            work["jobs"] += event["Event"] == "SparkListenerJobStart"
+            if task := event.get("Task Metrics"):
+                work["rows_read"] += task["Input Metrics"]["Records Read"]
+                work["bytes_read"] += task["Input Metrics"]["Bytes Read"]
+                work["rows_shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
 
 
 def name_of(value):

@@ -15,15 +15,16 @@ from tests.support import (
     assert_rows,
     at,
     lines_in,
+    metered,
     name_of,
     rows_of,
-    rows_shuffled,
     stored_rows,
 )
 from topicloom.operators.posts import IdClash
 from topicloom.plans import ingestion
 from topicloom.plans.encyclopedia import post_generator
-from topicloom.sources import landing
+from topicloom.sources import files, landing
+from topicloom.sources.lookup import LookupTable
 from topicloom.sources.models import read_generation
 from topicloom.sources.registry import Registry
 from topicloom.sources.versioned import AppendTable
@@ -104,7 +105,7 @@ def test_facts_are_landed_once_despite_a_crash(spark, data_dir, own_dir, out_dir
     landed = ingestion.convert_folder(spark, f"{out_dir}/landing", f"{out_dir}/converted")
     assert_rows(landed, rows_of(facts.where("post_id < 0").select("post_id", "post_text")))
     memo = dict(stored_rows(data_dir, "title_memo") + rows_of(facts.select("title", "post_text")))
-    assert_rows(spark.read.parquet(f"{out_dir}/memo/*"), memo.items())
+    assert_rows(spark.read.parquet(f"{out_dir}/memo", recursiveFileLookup=True), memo.items())
 
 
 def test_crawled_titles_are_landed_once_despite_a_crash(
@@ -113,15 +114,44 @@ def test_crawled_titles_are_landed_once_despite_a_crash(
     run = partial(crawling.crawl_reply_stream, spark, own_dir, out_dir)
     crawled = with_a_crash(run, data_dir, own_dir, "api_replies", monkeypatch)
     assert_rows(crawled, crawled_posts(data_dir))
-    landed = [json.loads(line)["id"] for lines in lines_in(f"{out_dir}/landing") for line in lines]
-    assert len(set(landed)) == len(landed) >= crawled.where("status = 'ready'").count()
+    assert_rows(crawled.select("word_post").dropna(), zip(landed_texts(out_dir)))
 
 
-def test_a_title_waits_for_the_end_of_its_chain(spark, own_dir, out_dir):
-    def page(number, title, text):
-        reply = {"query": {"pages": {"1": {"title": title, "revisions": [{"*": text}]}}}}
-        return number, at(number), "query", None, json.dumps(reply)
+def page(number, title, text):
+    reply = {"query": {"pages": {"1": {"title": title, "revisions": [{"*": text}]}}}}
+    return number, at(number), "query", None, json.dumps(reply)
+
+
+def landed_texts(out_dir):
+    landed = [json.loads(line) for lines in lines_in(f"{out_dir}/landing") for line in lines]
+    assert len({post["id"] for post in landed}) == len(landed)
+    return sorted(post["text"] for post in landed)
 
+
+def test_an_earlier_fetch_that_comes_late_replaces_and_withdraws_lines(
+    spark, own_dir, tmp_path, monkeypatch
+):
+    out_dir = str(tmp_path / "100% out")
+    run = partial(crawling.crawl_reply_stream, spark, own_dir, out_dir, posts_per_file=2)
+    search = (50, at(50), "opensearch", "a", '["a", ["A", "B", "C", "D", "E"]]')
+    texts = {"A": "#REDIRECT [[B]]", "B": "bee", "C": "sea", "D": "dee", "E": "eel"}
+    add_rows(own_dir, title_memo=[], word_lexicon=[])
+    add_rows(own_dir, api_replies=[search, *map(page, range(20, 25), texts, texts.values())])
+    run()
+    assert landed_texts(out_dir) == ["A bee", "B bee", "C sea", "D dee", "E eel"]
+
+    earlier = [page(1, "B", "wasp"), page(2, "C", "#REDIRECT [[F]]"), page(3, "D", "dee")]
+    add_rows(own_dir, api_replies=[*earlier, page(99, "E", "later")])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(files, "rewrite_text", None)
+        run()
+    assert_rows(run(), crawled_posts(own_dir))
+    assert landed_texts(out_dir) == ["A wasp", "B wasp", "D dee", "E eel"]
+    converted = ingestion.convert_folder(spark, f"{out_dir}/landing", f"{out_dir}/converted")
+    assert_rows(converted.select("text"), zip(landed_texts(out_dir)))
+
+
+def test_a_title_waits_for_the_end_of_its_chain(spark, own_dir, out_dir):
     search = (1, at(1), "opensearch", "a", '["a", ["A", "Loop", "Known", "Never"]]')
     chain = [page(2, "A", "#REDIRECT [[B]]"), page(3, "B", "#redirect [[C#top]]")]
     add_rows(own_dir, title_memo=[("Known", "Known")], word_lexicon=[])
@@ -159,19 +189,18 @@ def test_no_page_is_read_for_a_batch_without_a_new_title(spark, own_dir):
 def test_what_a_batch_shuffles_does_not_grow_with_the_history(spark, out_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    seen = AppendTable(session, f"{out_dir}/seen", "post_id long")
+    seen = LookupTable(session, f"{out_dir}/seen", "post_id long", "post_id")
     outlet = FactOutlet(session, out_dir, None, 0)
     shuffled = []
     for number in range(5):
         # Post 0 comes again in every batch, so the range of ids spans the whole history.
         batch = session.range(number * 500, number * 500 + 500).toDF("post_id")
         batch = batch.union(session.range(1))
-        spark.sparkContext.setJobGroup(f"batch {number}", "")
-        new = posts.first_sightings(seen, batch, batch, number)
-        titles = outlet.unlanded(measure(new.selectExpr("string(post_id) title")), number).frame
-        outlet.land(titles.selectExpr("title", "title post_text", "false from_memo"), number)
-        shuffled.append(rows_shuffled(spark, f"batch {number}"))
-    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        with metered(spark) as work:
+            new = posts.first_sightings(seen, batch, batch, number)
+            titles = outlet.unlanded(measure(new.selectExpr("string(post_id) title")), number).frame
+            outlet.land(titles.selectExpr("title", "title post_text", "false from_memo"), number)
+        shuffled.append(work["rows_shuffled"])
     assert 500 < shuffled[1] and shuffled[-1] < shuffled[1] + 100
 
 

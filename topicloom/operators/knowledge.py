@@ -88,11 +88,20 @@ def summarize_pages(texts: DataFrame, extractor: KeywordExtractor, summary: str)
     return ranked.groupBy("page_id").agg(in_rank_order.alias(summary))
 
 
-class PostGenerator:
-    """Sums up pages as short posts: a title, then the ``summary`` of the page that it leads to.
+def compose_posts(
+    titles: DataFrame, texts: DataFrame, extractor: KeywordExtractor, summary: str
+) -> DataFrame:
+    """``(title, post_id, post_text)``: each title, then the ``summary`` of its page's text."""
+    summaries = snapshot(summarize_pages(texts, extractor, summary))
+    return join_lookup(titles, summaries, ["page_id"], "left").select(
+        "title",
+        negative_id(F.col("title")).alias("post_id"),
+        F.concat_ws(" ", "title", summary).alias("post_text"),
+    )
 
-    Redirects are resolved once, at the start.
-    """
+
+class PostGenerator:
+    """Sums up a table of pages as short posts. Redirects are resolved once, at the start."""
 
     def __init__(self, pages: DataFrame, extractor: KeywordExtractor, summary: str = "keywords"):
         self.pages = pages
@@ -104,18 +113,11 @@ class PostGenerator:
     def for_all_titles(self) -> DataFrame:
         """``(title, post_id, post_text)`` for every title that leads to a page."""
         require_distinct_ids(self._final_pages)
-        return self._compose(self._final_pages, article_texts(self.pages))
+        texts = article_texts(self.pages)
+        return compose_posts(self._final_pages, texts, self.extractor, self.summary)
 
     def for_titles(self, titles: Sized) -> DataFrame:
         """The same for the given titles. Only the pages that they lead to are cleaned."""
         wanted = snapshot(rows_with_keys(self._final_pages, titles.select("title")))
         pages = rows_with_keys(spread(self.pages, "page_id"), wanted.select("page_id"))
-        return self._compose(wanted.frame, plain_texts(pages))
-
-    def _compose(self, titles: DataFrame, texts: DataFrame) -> DataFrame:
-        summaries = snapshot(summarize_pages(texts, self.extractor, self.summary))
-        return join_lookup(titles, summaries, ["page_id"], "left").select(
-            "title",
-            negative_id(F.col("title")).alias("post_id"),
-            F.concat_ws(" ", "title", self.summary).alias("post_text"),
-        )
+        return compose_posts(wanted.frame, plain_texts(pages), self.extractor, self.summary)

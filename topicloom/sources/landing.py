@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicloom.operators.layout import join_lookup
 from topicloom.sources import files
+from topicloom.workspace import Sized
 
 _OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
@@ -51,6 +53,30 @@ def deliver(lines: DataFrame, landing_dir: str, name: str, lines_per_file: int =
     """
     spark, target = lines.sparkSession, f"{landing_dir}/{name}"
     if not files.exists(spark, target):
-        draft = f"{landing_dir}/_draft-{uuid.uuid4().hex}"
+        draft = files.draft_beside(target)
         write_lines(lines, draft, lines_per_file)
         files.move(spark, draft, target)
+
+
+def withdraw(ids: Sized, landing_dir: str, deliveries: list[str]) -> None:
+    """Take the lines with these ``post_id`` values out of deliveries that ``deliver`` made.
+
+    Only the files that hold such a line are written anew, one at a time and each all at once. So
+    this suits a few corrections to small files, and may be repeated after a stop. Every file stays,
+    even if it is left empty.
+    """
+    spark = ids.frame.sparkSession
+    folders = [f"{landing_dir}/{name}" for name in deliveries]
+    if not (folders := [folder for folder in folders if files.exists(spark, folder)]):
+        return
+    lines = spark.read.options(**_OPTIONS).text(folders).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.from_json("value", "id long")["id"].alias("post_id"),
+        F.concat("value", F.lit("\n")).alias("line"),
+    )
+    marks = ids.select("post_id", F.lit(True).alias("goes"))
+    staying = F.sort_array(F.collect_list(F.when(F.col("goes").isNull(), F.col("line"))))
+    by_file = join_lookup(lines, marks, ["post_id"], "left").groupBy("path")
+    changed = by_file.agg(F.concat_ws("", staying), F.bool_or("goes").alias("goes")).where("goes")
+    for path, text, _ in changed.toLocalIterator():
+        files.rewrite_text(spark, unquote(path), text)

@@ -1,0 +1,79 @@
+"""Where redirects end, kept current while pages arrive in any order.
+
+Every stored title points straight at the end of its chain, so a chain is never walked twice. A
+batch looks up the titles that end where it brings a page, and joins the pieces by pointer jumping.
+That takes a fixed number of lookups, and joins logarithmic in the chain's number of new links.
+
+A page that replaces an earlier one may cut chains anywhere. All that passed through it share its
+old end, so only the titles with that end are followed anew from their own links.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from topicloom.operators import redirects
+from topicloom.operators.layout import join_lookup
+from topicloom.sources.lookup import LookupTable, newest_by
+from topicloom.workspace import Sized, snapshot
+
+# The end of all chains that loop. No redirect can name it, since a target stops before any "#".
+NO_END = "#"
+SCHEMA = "title string, target string, status string, end string, version long"
+
+
+class ChainEnds:
+    """For each title that has a page, its own ``target``, and its chain's ``status`` and ``end``.
+
+    A chain is ``ready`` if it ends at an article, ``waiting`` if it ends at a title whose page
+    hasn't come, and otherwise a ``cycle``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.by_title = LookupTable(spark, f"{folder}/titles", SCHEMA, "title", newest_by("title"))
+        # A title stays listed under its former ends, so what this finds is checked by title.
+        self._by_end = LookupTable(
+            spark, f"{folder}/ends", "end string, title string", "end", lambda rows: rows.distinct()
+        )
+
+    def add(self, links: Sized, version: int) -> DataFrame:
+        """Take in new or replaced pages, each a ``title`` with its ``target`` if it redirects.
+
+        Returns the rows of all titles whose chains may have changed or end at a replaced page.
+        """
+        steps = links.frame.select("title", "target", F.col("target").alias("next"))
+        if version:
+            steps = steps.union(self._leading_to(links, version).join(steps, "title", "anti"))
+        followed = self._follow(snapshot(steps), version).withColumn("version", F.lit(version))
+        moved = self.by_title.commit(followed, version)
+        self._by_end.commit(moved.dropna(subset="target"), version)
+        return moved
+
+    def _leading_to(self, links: Sized, version: int) -> DataFrame:
+        """The stored titles that the links affect, each with the furthest ``next`` that holds."""
+        replaced = self.by_title.rows_for(links, version).select("end", F.lit(True).alias("is_cut"))
+        ends = replaced.union(links.frame.select("title", F.lit(False)))
+        ends = snapshot(ends.groupBy("end").agg(F.bool_or("is_cut").alias("is_cut")))
+        listed = self.by_title.rows_for(snapshot(self._by_end.rows_for(ends, version)), version)
+        walks_anew = F.col("is_cut") | (F.col("status") != "waiting")
+        following = F.when(walks_anew, F.col("target")).otherwise(F.col("end"))
+        return join_lookup(listed, ends, ["end"]).select("title", "target", following.alias("next"))
+
+    def _follow(self, steps: Sized, version: int) -> DataFrame:
+        """Follow ``next`` to an article or out of the steps, where the stored ends take over."""
+        beyond = steps.frame.select(F.col("next").alias("title")).dropna()
+        beyond = snapshot(beyond.subtract(steps.frame.select("title")))
+        exits = beyond.frame.join(self.by_title.rows_for(beyond, version), "title", "left").select(
+            "title",
+            F.coalesce("status", F.lit("waiting")).alias("status"),
+            F.coalesce("end", "title").alias("end"),
+        )
+        within = steps.frame.withColumns({"status": F.lit("ready"), "end": F.col("title")})
+        nodes = snapshot(within.unionByName(exits, allowMissingColumns=True))
+
+        graph = nodes.frame.selectExpr("title AS page_id", "title", "next AS target")
+        reached = redirects.resolve_links(nodes.narrowed(graph)).select("title", "final_page_id")
+        last = nodes.frame.where("next IS NULL").selectExpr("title final_page_id", "status", "end")
+        ended = join_lookup(reached, nodes.narrowed(last), ["final_page_id"], "left")
+        return steps.frame.join(ended, "title").fillna({"status": "cycle", "end": NO_END})

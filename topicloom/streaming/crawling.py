@@ -11,16 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.functions.titles import redirect_target
-from topicloom.operators import redirects
 from topicloom.operators.api_replies import fetched_pages, found_titles
 from topicloom.operators.keywords import KeywordExtractor
 from topicloom.operators.knowledge import plain_texts, summarize_pages
-from topicloom.operators.layout import rows_with_keys, spread
+from topicloom.operators.layout import join_skewed, spread
+from topicloom.sources.lookup import LookupTable
 from topicloom.sources.tables import read_table, stream_table
-from topicloom.sources.versioned import AppendTable
+from topicloom.streaming.chain_ends import ChainEnds
 from topicloom.streaming.outlet import POSTS_PER_FILE, FactOutlet
 from topicloom.streaming.runner import Pace, run
-from topicloom.workspace import concurrently, measure, new_folder, snapshot
+from topicloom.workspace import Sized, concurrently, measure, new_folder, snapshot
 
 # A page's id here is that of its fetch.
 PAGES_SCHEMA = (
@@ -31,68 +31,64 @@ POST_COLUMNS = {"keywords": "word_post", "phrases": "phrase_post"}
 
 
 class ReplyReader:
-    """Keeps the tables ``found`` and ``pages``, and lands the titles that a batch makes ready."""
+    """Keeps ``found`` titles, ``pages`` and ``chains``, and the landed posts in step with them.
+
+    A batch reads of these only the rows of its own titles and of those whose chains it touches.
+    The memo is taken as it is when the stream first starts.
+    """
 
     def __init__(
         self, spark: SparkSession, data_dir: str, out_dir: str, outlet: FactOutlet, summary: str
     ):
         self.outlet = outlet
         self.post_column = POST_COLUMNS[summary]
-        self.memo = read_table(spark, data_dir, "title_memo")
         self.extractor = KeywordExtractor(read_table(spark, data_dir, "word_lexicon"))
-        self.found = AppendTable(spark, f"{out_dir}/found", "title string")
-        self.pages = AppendTable(spark, f"{out_dir}/pages", PAGES_SCHEMA)
+        self.memo = LookupTable(spark, f"{out_dir}/memo", "title string", "title")
+        if self.memo.newest_version() is None:
+            self.memo.commit(read_table(spark, data_dir, "title_memo"))
+        self.found = LookupTable(spark, f"{out_dir}/found", "title string", "title")
+        self.pages = LookupTable(spark, f"{out_dir}/pages", PAGES_SCHEMA, "title", _first_fetches)
+        self.chains = ChainEnds(spark, f"{out_dir}/chains")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         replies = spread(batch, "fetch_id")
-        found, pages = concurrently(
+        found, moved = concurrently(
             batch.sparkSession,
-            lambda: self.found.commit(self._unremembered(replies), batch_id),
-            lambda: self.pages.commit(self._summed_up(replies), batch_id),
+            lambda: self._add_titles(replies, batch_id),
+            lambda: self._add_pages(replies, batch_id),
         )
-        if batch_id:
-            found, pages = self._with_history(found, pages, batch_id)
-        posts = title_posts(self.outlet.unlanded(measure(found), batch_id).frame, pages)
-        texts = posts.where(F.col("status") == "ready").select(
-            "title", F.col(self.post_column).alias("post_text"), F.lit(False).alias("from_memo")
-        )
-        self.outlet.land(texts, batch_id)
-
-    def _unremembered(self, replies: DataFrame) -> DataFrame:
+        affected = snapshot(found.union(self.found.rows_for(moved, before=batch_id)))
+        chains = snapshot(self.chains.by_title.rows_for(affected, before=batch_id + 1))
+        pages = self.pages.rows_for(chains.select(F.col("end").alias("title")), before=batch_id + 1)
+        posts = title_posts(affected.frame, chains.frame, pages)
+        texts = posts.select("title", F.col(self.post_column).alias("text"))
+        self.outlet.revise(snapshot(texts), batch_id)
+
+    def _add_titles(self, replies: DataFrame, batch_id: int) -> DataFrame:
+        """Record and return the titles that are neither remembered nor were found before."""
         titles = snapshot(found_titles(replies).select("title"))
-        return titles.frame.join(rows_with_keys(self.memo, titles), "title", "anti")
+        known = self.memo.rows_for(titles).union(self.found.rows_for(titles, before=batch_id))
+        return self.found.commit(titles.frame.join(known, "title", "anti"), batch_id)
 
-    def _summed_up(self, replies: DataFrame) -> DataFrame:
+    def _add_pages(self, replies: DataFrame, batch_id: int) -> Sized:
+        """Record the pages that are their title's first fetch; return the titles they affect."""
         fetched = fetched_pages(replies).dropna(subset="title")
         fetched = fetched.selectExpr("title", "fetched_at", "fetch_id AS page_id", "wikitext")
-        pages = _first_fetches(fetched).withColumn("target", redirect_target(F.col("wikitext")))
-        pages = snapshot(pages).frame
+        fetched = snapshot(_first_fetches(fetched))
+        fetch = F.struct("fetched_at", "page_id")
+        held = self.pages.rows_for(fetched, before=batch_id).select("title", fetch.alias("held"))
+        firsts = fetched.frame.join(held, "title", "left")
+        firsts = firsts.where(F.col("held").isNull() | (fetch < F.col("held"))).drop("held")
+        pages = self.pages.commit(self._summed_up(firsts), batch_id)
+        return measure(self.chains.add(measure(pages.select("title", "target")), batch_id))
+
+    def _summed_up(self, fetched: DataFrame) -> DataFrame:
+        pages = snapshot(fetched.withColumn("target", redirect_target(F.col("wikitext")))).frame
         texts = plain_texts(spread(pages.where(F.col("target").isNull()), "page_id"))
         for summary in POST_COLUMNS:
             pages = pages.join(summarize_pages(texts, self.extractor, summary), "page_id", "left")
         return pages
 
-    def _with_history(
-        self, new_titles: DataFrame, new_pages: DataFrame, batch_id: int
-    ) -> tuple[DataFrame, DataFrame]:
-        """The found titles that a batch can affect, and all the pages on their chains."""
-        found, pages = (table.read(before=batch_id + 1) for table in (self.found, self.pages))
-        leading_here = snapshot(_reached(new_pages, pages, "target", "title"))
-        affected = snapshot(rows_with_keys(found, leading_here).union(new_titles).distinct()).frame
-        on_the_way = snapshot(_reached(affected, pages, "title", "target"))
-        return affected, rows_with_keys(pages, on_the_way)
-
-
-def _reached(start: DataFrame, pages: DataFrame, here: str, there: str) -> DataFrame:
-    """The titles of ``start``, and all that steps from column ``here`` to ``there`` lead to."""
-    frontier = snapshot(start.select("title"))
-    reached = frontier.frame
-    while frontier.rows:
-        steps = rows_with_keys(pages, frontier.select(F.col("title").alias(here)))
-        frontier = snapshot(steps.select(F.col(there).alias("title")).dropna().subtract(reached))
-        reached = reached.union(frontier.frame)
-    return reached
-
 
 def _first_fetches(pages: DataFrame) -> DataFrame:
     others = pages.drop("title", "fetched_at", "page_id").columns
@@ -100,22 +96,19 @@ def _first_fetches(pages: DataFrame) -> DataFrame:
     return pages.groupBy("title").agg(first).select("title", "first.*")
 
 
-def title_posts(titles: DataFrame, pages: DataFrame) -> DataFrame:
+def title_posts(titles: DataFrame, chains: DataFrame, pages: DataFrame) -> DataFrame:
     """``(title, status, final_title, word_post, phrase_post)``, by the first fetch of each page.
 
     The status is ``ready``, ``cycle``, or ``waiting`` while a page of the chain hasn't come.
     """
-    first = snapshot(_first_fetches(pages))
-    chains = redirects.resolve_links(first.select("page_id", "title", "target"))
-    ends = first.frame.selectExpr("page_id AS final_page_id", "title AS final_title", *POST_COLUMNS)
-    followed = titles.join(chains.join(ends, "final_page_id", "left"), "title", "left")
-    is_ready, is_cycle = F.col("status") == "resolved", F.col("status") == "cycle"
-    status = F.when(is_ready, "ready").when(is_cycle, "cycle").otherwise("waiting")
-    posts = (
-        F.when(is_ready, F.concat_ws(" ", "title", summary)).alias(name)
-        for summary, name in POST_COLUMNS.items()
+    followed = titles.join(chains, "title", "left").fillna({"status": "waiting"})
+    ends = pages.selectExpr("title AS end", *POST_COLUMNS)
+    if_ready = {"final_title": F.col("end")}
+    if_ready |= {name: F.concat_ws(" ", "title", summary) for summary, name in POST_COLUMNS.items()}
+    is_ready = F.col("status") == "ready"
+    return join_skewed(followed, ends, "end", "left").select(
+        "title", "status", *(F.when(is_ready, it).alias(name) for name, it in if_ready.items())
     )
-    return followed.select("title", status.alias("status"), "final_title", *posts)
 
 
 def crawl_reply_stream(
@@ -129,12 +122,13 @@ def crawl_reply_stream(
 ) -> DataFrame:
     """Land a post of ``keywords`` or ``phrases`` for each found title that the memo lacks.
 
-    Returns the ``title_posts`` of all such titles so far. A post is landed once and isn't taken
-    back, so if an earlier fetch of its page turns up later, only the returned row follows it.
+    Returns the ``title_posts`` of all such titles so far. If an earlier fetch of a page turns up
+    later, the lines that rest on that page are replaced or withdrawn, so the landing folder always
+    comes to hold just the ready posts.
     """
     out_dir = out_dir or new_folder(spark, "crawl")
     outlet = FactOutlet(spark, out_dir, landing_dir, posts_per_file)
     reader = ReplyReader(spark, data_dir, out_dir, outlet, summary)
     replies = stream_table(spark, data_dir, "api_replies", pace.files_per_batch)
     run(replies, reader.process, out_dir, pace)
-    return title_posts(reader.found.read().distinct(), reader.pages.read())
+    return title_posts(reader.found.read(), reader.chains.by_title.read(), reader.pages.read())

@@ -6,38 +6,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.operators.keywords import KeywordExtractor
-from topicloom.operators.knowledge import PostGenerator, submitted_texts, titles_by_topic
-from topicloom.operators.layout import rows_with_keys
+from topicloom.operators.knowledge import compose_posts, plain_texts, submitted_texts
+from topicloom.operators.layout import spread
+from topicloom.sources.lookup import LookupTable
+from topicloom.sources.page_store import PageStore
 from topicloom.sources.tables import SCHEMAS, read_table, stream_table
-from topicloom.sources.versioned import AppendTable, KeyedTable
+from topicloom.sources.versioned import KeyedTable
 from topicloom.streaming.outlet import POSTS_PER_FILE, FactOutlet
 from topicloom.streaming.runner import Pace, run
-from topicloom.workspace import concurrently, measure, new_folder, snapshot
+from topicloom.workspace import Sized, concurrently, measure, new_folder, snapshot
 
 
 class FactFeeder:
     """Looks up the topics of each batch, and lands one fact post for every title it first finds.
 
     ``memo`` holds every text ever generated, and ``hits`` how often each title was found. Version 0
-    of the memo is what earlier runs remembered, so a batch commits under its number plus one. The
-    encyclopedia is indexed once, when the stream starts. The index and the history are narrowed to
-    a batch's own topics and titles before any shuffle.
+    of the memo is what earlier runs remembered, so a batch commits under its number plus one. Of
+    the page store and the history, a batch reads only what its own topics and titles lead to.
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, out_dir: str, outlet: FactOutlet, summary: str
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        out_dir: str,
+        store_dir: str,
+        outlet: FactOutlet,
+        summary: str,
     ):
         self.outlet = outlet
-        self.memo = AppendTable(spark, f"{out_dir}/memo", SCHEMAS["title_memo"])
+        self.summary = summary
+        self.memo = LookupTable(spark, f"{out_dir}/memo", SCHEMAS["title_memo"], "title")
         self.hits = KeyedTable(
             spark, f"{out_dir}/hits", "title string, hits long", ["title"], {"hits": F.sum}
         )
         pages = read_table(spark, data_dir, "wiki_pages")
-        self.extractor = KeywordExtractor(read_table(spark, data_dir, "word_lexicon"))
-        self.generator, self.titles, _ = concurrently(
+        self.store, self.extractor, _ = concurrently(
             spark,
-            lambda: PostGenerator(pages, self.extractor, summary),
-            lambda: snapshot(titles_by_topic(pages).select("topic", "title")).frame,
+            lambda: PageStore.of(pages, store_dir, with_topics=True),
+            lambda: KeywordExtractor(read_table(spark, data_dir, "word_lexicon")),
             lambda: self.memo.commit(read_table(spark, data_dir, "title_memo"), version=0),
         )
 
@@ -45,16 +52,27 @@ class FactFeeder:
         version = batch_id + 1
         asked = self.extractor.topics(submitted_texts(batch), "request_id")
         topics = snapshot(asked.groupBy("topic").count())
-        finds = rows_with_keys(self.titles, topics.select("topic")).join(topics.frame, "topic")
+        finds = self.store.topics.rows_for(topics).join(topics.frame, "topic")
         found = self.hits.commit(finds.groupBy("title").agg(F.sum("count").alias("hits")), version)
+        titles = measure(found.select("title"))
 
-        unlanded = self.outlet.unlanded(measure(found), version)
-        recalled = rows_with_keys(self.memo.read(before=version), unlanded)
-        unknown = unlanded.narrowed(unlanded.frame.join(recalled, "title", "anti"))
-        generated = self.memo.commit(self.generator.for_titles(unknown), version)
+        recalled = self.memo.rows_for(titles, before=version)
+        unknown = titles.narrowed(titles.frame.join(recalled, "title", "anti"))
+        generated, unlanded = concurrently(
+            batch.sparkSession,
+            lambda: self.memo.commit(self._generate(unknown), version),
+            lambda: self.outlet.unlanded(titles, version),
+        )
         texts = recalled.withColumn("from_memo", F.lit(True))
         texts = texts.unionByName(generated.withColumn("from_memo", F.lit(False)))
-        self.outlet.land(texts, version)
+        self.outlet.land(texts.join(unlanded.frame, "title", "semi"), version)
+
+    def _generate(self, titles: Sized) -> DataFrame:
+        """The posts of those titles that lead to a page. Only those pages are read."""
+        ends = self.store.titles.rows_for(titles).where(F.col("status") == "resolved")
+        wanted = snapshot(ends.select("title", "page_id"))
+        texts = plain_texts(spread(self.store.pages.rows_for(wanted), "page_id"))
+        return compose_posts(wanted.frame, texts, self.extractor, self.summary)
 
 
 def knowledge_post_stream(
@@ -65,14 +83,16 @@ def knowledge_post_stream(
     pace: Pace = Pace(),
     posts_per_file: int = POSTS_PER_FILE,
     summary: str = "keywords",
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Land fact posts for the texts in the request log as it grows, and return all so far.
 
-    New posts sum up their page by its ``keywords``, its ``phrases`` or ``both``.
+    New posts sum up their page by its ``keywords``, its ``phrases`` or ``both``. The pages come
+    from the store at ``store_dir``, which is built first unless it is up to date.
     """
     out_dir = out_dir or new_folder(spark, "knowledge")
     outlet = FactOutlet(spark, out_dir, landing_dir, posts_per_file)
-    feeder = FactFeeder(spark, data_dir, out_dir, outlet, summary)
+    feeder = FactFeeder(spark, data_dir, out_dir, store_dir or f"{out_dir}/store", outlet, summary)
     requests = stream_table(spark, data_dir, "service_requests", pace.files_per_batch)
     run(requests, feeder.process, out_dir, pace)
-    return outlet.posts.read().join(feeder.hits.read(), "title")
+    return outlet.landed().join(feeder.hits.read(), "title")

@@ -1,4 +1,4 @@
-"""Landing the fact posts of a stream, each title once."""
+"""Landing the fact posts of a stream, so that each title has at most one line."""
 
 from __future__ import annotations
 
@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.functions.titles import negative_id
-from topicloom.operators.layout import rows_with_keys
 from topicloom.operators.posts import require_distinct_ids
 from topicloom.sources import files, landing
-from topicloom.sources.versioned import AppendTable
-from topicloom.workspace import Sized, snapshot
+from topicloom.sources.lookup import LookupTable, newest_by
+from topicloom.workspace import Sized, measure, snapshot
 
 POSTS_PER_FILE = 11
+POSTS_SCHEMA = "title string, post_id long, post_text string, from_memo boolean, version long"
 
 
 def delivery_prefix(spark: SparkSession, out_dir: str) -> str:
@@ -23,7 +23,10 @@ def delivery_prefix(spark: SparkSession, out_dir: str) -> str:
 
 
 class FactOutlet:
-    """Records fact posts in the table ``posts``, and delivers them to a landing folder."""
+    """Records fact posts in the table ``posts``, and delivers them to a landing folder.
+
+    A post's ``version`` names the delivery that holds its line. A withdrawn post has no text.
+    """
 
     def __init__(
         self, spark: SparkSession, out_dir: str, landing_dir: str | None, posts_per_file: int
@@ -31,20 +34,43 @@ class FactOutlet:
         self.landing_dir = landing_dir or f"{out_dir}/landing"
         self.posts_per_file = posts_per_file
         self.prefix = delivery_prefix(spark, out_dir)
-        schema = "title string, post_id long, post_text string, from_memo boolean"
-        self.posts = AppendTable(spark, f"{out_dir}/posts", schema)
+        self.posts = LookupTable(
+            spark, f"{out_dir}/posts", POSTS_SCHEMA, "post_id", newest_by("title")
+        )
+
+    def landed(self) -> DataFrame:
+        """``(title, post_id, post_text, from_memo)`` of the posts in the landing folder."""
+        return self.posts.read().dropna(subset="post_text").drop("version")
 
     def unlanded(self, titles: Sized, version: int) -> Sized:
         """Those of the distinct titles that no earlier version landed. Fails if two share an id."""
-        ids = titles.select(negative_id(F.col("title")).alias("post_id"))
-        earlier = rows_with_keys(self.posts.read(before=version), ids)
-        both = snapshot(titles.frame.select("title").join(earlier, "title", "full"))
-        require_distinct_ids(both.frame)
-        return both.narrowed(both.frame.where(F.col("post_id").isNull()).select("title"))
+        both = self._with_earlier(titles.select("title"), version)
+        return both.narrowed(both.frame.where(F.col("post_text").isNull()).select("title"))
 
     def land(self, texts: DataFrame, version: int) -> None:
         """Record and deliver ``(title, post_text, from_memo)``, once however often it is tried."""
-        posts = self.posts.commit(texts.withColumn("post_id", negative_id(F.col("title"))), version)
+        added = {"post_id": negative_id(F.col("title")), "version": F.lit(version)}
+        posts = self.posts.commit(texts.withColumns(added), version).dropna(subset="post_text")
         lines = landing.as_lines(posts.withColumnRenamed("post_text", "text"))
-        name = f"{self.prefix}{version:010d}"
-        landing.deliver(lines, self.landing_dir, name, self.posts_per_file)
+        landing.deliver(lines, self.landing_dir, self._delivery(version), self.posts_per_file)
+
+    def revise(self, texts: Sized, version: int) -> None:
+        """Make each distinct ``title``'s line say its ``text``, or take it back if that is null.
+
+        The new line is landed before the old one goes, so a stop in between loses no post.
+        """
+        both = self._with_earlier(texts, version).frame
+        changed = both.where(~F.col("text").eqNullSafe(F.col("post_text")))
+        self.land(changed.selectExpr("title", "text AS post_text", "false AS from_memo"), version)
+        overturned = measure(changed.dropna(subset="post_text"), versions=F.collect_set("version"))
+        deliveries = [self._delivery(number) for number in overturned.totals["versions"]]
+        landing.withdraw(overturned.select("post_id"), self.landing_dir, deliveries)
+
+    def _with_earlier(self, titled: Sized, version: int) -> Sized:
+        ids = titled.select(negative_id(F.col("title")).alias("post_id"))
+        both = snapshot(titled.frame.join(self.posts.rows_for(ids, version), "title", "full"))
+        require_distinct_ids(both.frame)
+        return both
+
+    def _delivery(self, version: int) -> str:
+        return f"{self.prefix}{version:010d}"

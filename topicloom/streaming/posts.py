@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.tokens import training_words
 from topicloom.operators.classifier import Classifier
-from topicloom.operators.layout import rows_with_keys, spread
+from topicloom.operators.layout import spread
 from topicloom.operators.posts import accepted, parse_posts, rejected
 from topicloom.sources import landing
+from topicloom.sources.lookup import LookupTable
 from topicloom.sources.models import published_model
 from topicloom.sources.tables import stream_table
 from topicloom.sources.versioned import AppendTable, KeyedTable
@@ -66,18 +67,19 @@ def convert_posts_stream(
 
 
 def first_sightings(
-    seen: AppendTable, sightings: DataFrame, batch: DataFrame, batch_id: int
+    seen: LookupTable, sightings: DataFrame, batch: DataFrame, batch_id: int
 ) -> DataFrame:
     """Record and return the distinct ``sightings`` of a batch's posts that no earlier batch had.
 
-    The history is narrowed to the batch's own posts before any shuffle. Ids rise with time, so
-    unless a post is late, Parquet's statistics also skip most of it.
+    Only the history of the batch's own posts is read. Ids rise with time, so for a large batch
+    without a late post, Parquet's statistics also skip the older parts altogether.
     """
     new = sightings.distinct()
     if batch_id:
-        ids = snapshot(batch.select("post_id"), low=F.min("post_id"), high=F.max("post_id"))
+        ids = batch.select("post_id").distinct()
+        ids = snapshot(ids, low=F.min("post_id"), high=F.max("post_id"))
         in_range = F.col("post_id").between(ids.totals["low"], ids.totals["high"])
-        earlier = rows_with_keys(seen.read(before=batch_id).where(in_range), ids)
+        earlier = seen.rows_for(ids, before=batch_id).where(in_range)
         # Spark would push an anti join below the distinct, and so shuffle every copy of a post.
         marked = new.join(earlier.withColumn("seen", F.lit(True)), new.columns, "left")
         new = marked.where(F.col("seen").isNull())
@@ -89,7 +91,7 @@ def document_frequency_stream(
 ) -> DataFrame:
     """Keep ``frequencies`` current: the posts that hold each word, and the day it first landed."""
     out_dir = out_dir or new_folder(spark, "frequencies")
-    seen = AppendTable(spark, f"{out_dir}/seen", "post_id long, word string")
+    seen = LookupTable(spark, f"{out_dir}/seen", "post_id long, word string", "post_id")
     frequencies = KeyedTable(
         spark,
         f"{out_dir}/frequencies",
@@ -121,7 +123,7 @@ def cluster_hourly_volume_stream(
     classifier = Classifier(published_model(spark, data_dir)).load()
     cell = ["post_day", "post_hour", "cluster_id"]
     cell_schema = "post_day date, post_hour int, cluster_id long"
-    seen = AppendTable(spark, f"{out_dir}/seen", f"post_id long, {cell_schema}")
+    seen = LookupTable(spark, f"{out_dir}/seen", f"post_id long, {cell_schema}", "post_id")
     volumes = KeyedTable(
         spark, f"{out_dir}/volumes", f"{cell_schema}, n_posts long", cell, {"n_posts": F.sum}
     )
