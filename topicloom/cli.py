@@ -17,10 +17,13 @@ from topicloom import plans, streaming
 from topicloom.operators.articles import Extraction
 from topicloom.operators.kmeans import KMeansSettings
 from topicloom.plans import classification, cluster_reports, dumps, ingestion, models, training
+from topicloom.plans.line_index import index_folder
 from topicloom.session import build_session
 from topicloom.sources import files
 from topicloom.sources.dumps import MIN_FILE_BYTES, ArticleFiles
+from topicloom.sources.page_store import NoPageStore
 from topicloom.sources.registry import ModelUnavailable, Registry
+from topicloom.streaming.pages import look_up_title
 from topicloom.streaming.posts import watch_folder
 from topicloom.streaming.runner import Pace
 from topicloom.workspace import save, scratch_scope
@@ -60,6 +63,11 @@ def convert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return ingestion.convert_folder(spark, args.landing_dir, args.out_dir)
 
 
+def index(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Give every line of a landing folder its file and byte offset, and quarantine the bad ones."""
+    return index_folder(spark, args.landing_dir, args.out_dir)
+
+
 def watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Convert the new files of a landing folder, keeping each post once."""
     return watch_folder(spark, args.landing_dir, args.out_dir, _pace(args))
@@ -94,11 +102,20 @@ def extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return dumps.extract_dump_folder(spark, args.dump_dir, args.out_dir, extraction, layout)
 
 
+def look_up(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Print the plain text that one title leads to in a page store, or why there is none."""
+    answers = look_up_title(spark, args.store_dir, args.title)
+    answer = answers.first()
+    print(answer["text"] or "" if answer["status"] == "resolved" else answer["status"])
+    return answers
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a job on a folder of input tables, and write its rows as the next table "result-N"."""
     job = table_jobs()[args.job]
     parameters = inspect.signature(job).parameters
-    chosen = {name: vars(args)[name] for name in ("registry_dir", "summary") if vars(args)[name]}
+    options = ("registry_dir", "store_dir", "summary")
+    chosen = {name: vars(args)[name] for name in options if vars(args)[name]}
     if unknown := chosen.keys() - parameters:
         raise SystemExit(f"topicloom: {args.job} takes no {', '.join(sorted(unknown))}")
     offered = {"out_dir": args.out_dir, "pace": _pace(args), **chosen}
@@ -129,12 +146,15 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     add(convert, "landing_dir", "out_dir")
+    add(index, "landing_dir", "out_dir")
     add(classify, "landing_dir", "registry_dir", "out_dir")
     add(describe, "registry_dir", "out_dir")
     add(export_ids, "model_dir", "out_dir")
+    add(look_up, "store_dir", "title")
 
     any_job = add(run, "job", "data_dir", "out_dir")
     any_job.add_argument("--registry-dir", help="serve this registry's model, not the model tables")
+    any_job.add_argument("--store-dir", help="keep the page store here, where jobs can share it")
     any_job.add_argument("--summary", choices=["keywords", "phrases"], help="what fact posts hold")
     for command in (add(watch, "landing_dir", "out_dir"), any_job):
         command.add_argument("--every", help='keep a stream running, as in "30 seconds"')
@@ -160,5 +180,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         with scratch_scope():
             print(f"{args.action(build_session(), args).count()} rows")
-    except (AnalysisException, ModelUnavailable) as error:
+    except (AnalysisException, ModelUnavailable, NoPageStore) as error:
         raise SystemExit(f"topicloom: {error}") from error

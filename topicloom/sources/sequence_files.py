@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -44,13 +45,19 @@ def write_records(records: DataFrame, folder: str) -> None:
 
 
 def read_records(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Read sequence files as a table of their keys and values. The rows stay in the JVM."""
-    jvm, columns = spark._jvm, StructType.fromDDL(schema)
-    kinds = [RECORD_TYPES[field.dataType.simpleString()] for field in columns]
-    writables = spark._jsc.sequenceFile(folder, *_record_classes(jvm, kinds)).rdd()
+    """Read sequence files as a table of their keys and values."""
+    classes = _record_classes(spark._jvm, _kinds(schema))
+    return records_as_table(spark, spark._jsc.sequenceFile(folder, *classes), schema)
 
-    bridge = jvm.org.apache.spark.api.python
+
+def records_as_table(spark: SparkSession, records: JavaObject, schema: str) -> DataFrame:
+    """A ``JavaPairRDD`` of Hadoop's keys and values as two columns. The rows stay in the JVM."""
+    bridge = spark._jvm.org.apache.spark.api.python
     converter = bridge.WritableToJavaConverter(None)
-    pairs = bridge.PythonHadoopUtil.convertRDD(writables, converter, converter)
-    records = spark._jsparkSession.createDataset(pairs, _pair_encoder(jvm, kinds))
-    return DataFrame(records.toDF(), spark).toDF(*columns.names)
+    pairs = bridge.PythonHadoopUtil.convertRDD(records.rdd(), converter, converter)
+    table = spark._jsparkSession.createDataset(pairs, _pair_encoder(spark._jvm, _kinds(schema)))
+    return DataFrame(table.toDF(), spark).toDF(*StructType.fromDDL(schema).names)
+
+
+def _kinds(schema: str) -> list[tuple[str, str]]:
+    return [RECORD_TYPES[field.dataType.simpleString()] for field in StructType.fromDDL(schema)]
