@@ -96,7 +96,7 @@ def test_a_broken_page_in_a_file_costs_no_other_page(spark, tmp_path, out_dir):
     articles = dumps.extract_dump_folder(spark, str(tmp_path / "in"), out_dir, extraction)
     assert_rows(articles.drop("url"), [(2, 'Help:"Q"', "Body"), (4, "Empty", "")])
     assert spark.read.parquet(f"{out_dir}/quarantine").count() == 2
-    written = "".join(path.read_text() for path in Path(out_dir, "docs").rglob("part-*"))
+    written = "".join(path.read_text() for path in Path(out_dir, "docs").rglob("wiki_*"))
     opening = '<doc id="2" url="http://w.example/index.php?curid=2" title="Help:&quot;Q&quot;">'
     assert f'{opening}Help:"Q"\n\nBody\n\n</doc>\n' in written
 
@@ -107,7 +107,7 @@ def test_files_stay_within_their_size_unless_one_article_is_larger(spark, tmp_pa
     rows = [(number, "T", "u", "é" * size) for number, size in enumerate(sizes)]
     articles = spark.createDataFrame(rows, "page_id long, title string, url string, body string")
     write_articles(articles.coalesce(2), str(tmp_path / "docs"), ArticleFiles(200 * 1024, compress))
-    files = [path.read_bytes() for path in tmp_path.rglob("part-*")]
+    files = [path.read_bytes() for path in tmp_path.rglob("wiki_*")]
     files = [bz2.decompress(content) if compress else content for content in files]
     assert len(files) <= 10 and sum(content.count(b"<doc ") for content in files) == len(sizes)
     for content in files:
@@ -120,7 +120,7 @@ def test_a_large_file_size_is_honoured(spark, tmp_path):
         "id AS page_id", "'T' AS title", "'u' AS url", "repeat('x', 1000000) AS body"
     )
     write_articles(articles, str(tmp_path / "docs"), ArticleFiles(2**40))
-    [written] = tmp_path.rglob("part-*")
+    [written] = tmp_path.rglob("wiki_*")
     assert written.stat().st_size > 140_000_000
 
 

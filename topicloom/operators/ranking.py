@@ -53,7 +53,22 @@ def number_in_order(rows: DataFrame, key: str, name: str) -> Sized:
     ranges = rows.repartitionByRange(key).sortWithinPartitions(key)
     within = F.monotonically_increasing_id() % ROWS_PER_PARTITION
     stored = snapshot(ranges.withColumns({"_range": F.spark_partition_id(), name: within}))
-    sizes = dict(stored.frame.groupBy("_range").count().collect())
+    return _shifted(stored, stored.frame, F.count("*"), name)
+
+
+def with_total_before(rows: DataFrame, order: list[str], value: str, name: str) -> Sized:
+    """Add the sum of ``value`` over all earlier rows, by ranges as in ``number_in_order``.
+
+    The ``order`` columns must tell all rows apart. The result's ``total`` is the sum over all.
+    """
+    stored = snapshot(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    within = F.sum(value).over(Window.partitionBy("_range").orderBy(*order)) - F.col(value)
+    return _shifted(stored, stored.frame.withColumn(name, within), F.sum(value), name)
+
+
+def _shifted(stored: Sized, counted: DataFrame, size: Column, name: str) -> Sized:
+    sizes = dict(stored.frame.groupBy("_range").agg(size).collect())
     starts = accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=0)
     start = F.from_json(F.lit(json.dumps(list(starts))), "array<long>")[F.col("_range")]
-    return stored.narrowed(stored.frame.withColumn(name, start + F.col(name)).drop("_range"))
+    shifted = counted.withColumn(name, start + F.col(name)).drop("_range")
+    return Sized(shifted, stored.rows, stored.size, {"total": sum(sizes.values())})

@@ -4,15 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from string import ascii_uppercase, digits
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.functions.patterns import substitute
+from topicloom.operators.packing import pack_in_order
+from topicloom.sources.named_files import write_files
+from topicloom.workspace import snapshot
 
 MIN_FILE_BYTES = 200 * 1024
 FILES_PER_FOLDER = 100
+# Folders are named by two letters, then by three, and so on. These cover any 63-bit file number.
+FOLDER_NAME_LENGTHS = range(2, 13)
 
 # What must be escaped in the value of an XML attribute.
 ATTRIBUTE_ESCAPES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"))
@@ -44,19 +50,53 @@ def read_page_elements(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def doc_element() -> Column:
+def doc_element(escaped: bool = True) -> Column:
     """An article row as text: the opening tag with the title, the body, and the closing tag."""
-    url, title = (substitute(F.col(name), ATTRIBUTE_ESCAPES) for name in ("url", "title"))
+    escapes = ATTRIBUTE_ESCAPES if escaped else ()
+    url, title = (substitute(F.col(name), escapes) for name in ("url", "title"))
     body = F.when(F.col("body") == "", "").otherwise(F.concat("body", F.lit("\n")))
     layout = '<doc id="%s" url="%s" title="%s">%s\n\n%s\n</doc>'
     return F.format_string(layout, "page_id", url, title, "title", body)
 
 
+def file_path(number: Column, layout: ArticleFiles) -> Column:
+    """``AA/wiki_00`` for file 0, ``AB/wiki_00`` for file 100, and ``AAA`` after ``ZZ``."""
+    folder_number, folder, first = F.call_function("div", number, F.lit(FILES_PER_FOLDER)), None, 0
+    for length in FOLDER_NAME_LENGTHS:
+        in_base_26 = F.lpad(F.conv((folder_number - first).cast("string"), 10, 26), length, "0")
+        folder = F.when(folder_number >= first, in_base_26).otherwise(folder)
+        first += 26**length
+    letters = F.translate(folder, (digits + ascii_uppercase)[:26], ascii_uppercase)
+    pattern = "%s/wiki_%02d.bz2" if layout.compress else "%s/wiki_%02d"
+    return F.format_string(pattern, letters, number % FILES_PER_FOLDER)
+
+
+def pack_articles(
+    articles: DataFrame, order: list[str], folder: str, layout: ArticleFiles = ArticleFiles()
+) -> DataFrame:
+    """Write articles in the order of some columns, filling each file before the next begins.
+
+    Returns those columns, ``page_id``, and each article's ``path``, ``byte_offset`` and ``n_bytes``
+    before compression. Nothing is escaped. The files are planned from the sizes alone, and the
+    texts are shuffled only to meet their place and to be written.
+    """
+    docs = articles.select(*order, "page_id", doc_element(escaped=False).alias("line"))
+    docs = snapshot(docs.withColumn("n_bytes", F.octet_length("line").cast("long") + 1)).frame
+    places = snapshot(pack_in_order(docs.drop("line"), order, "n_bytes", layout.max_bytes))
+    path = file_path(F.col("bin"), layout).alias("path")
+    sent = F.broadcast(places.frame) if places.fits_broadcast else places.frame
+    by_file = docs.select(*order, "line").join(sent, order).repartition("bin")
+    pieces = by_file.sortWithinPartitions("bin", "offset").select(path, "line")
+    write_files(pieces, folder, layout.compress)
+    offset = F.col("offset").alias("byte_offset")
+    return places.frame.select(*order, "page_id", path, offset, "n_bytes")
+
+
 def write_articles(articles: DataFrame, folder: str, layout: ArticleFiles = ArticleFiles()) -> None:
     """Write ``(page_id, title, url, body)`` rows whole into files of bounded size.
 
-    Each task fills its own files, so nothing is shuffled. Only the sizes of the articles go to
-    Python, to be given a file number. An article that exceeds the bound gets a file to itself.
+    Each task fills its own files, a hundred to a folder whose name begins with the task's number.
+    So nothing is shuffled. An article that exceeds the bound gets a file to itself.
     """
 
     @F.arrow_udf("long")
@@ -71,8 +111,7 @@ def write_articles(articles: DataFrame, folder: str, layout: ArticleFiles = Arti
                 numbers.append(number)
             yield pa.array(numbers, pa.int64())
 
-    number = file_numbers.asNondeterministic()(F.octet_length("doc") + 1)
-    docs = articles.select(doc_element().alias("doc")).withColumn("file", number)
-    group = F.concat_ws("-", F.spark_partition_id(), F.floor(F.col("file") / FILES_PER_FOLDER))
-    writer = docs.withColumn("group", group).write.partitionBy("group", "file")
-    writer.text(folder, "bzip2" if layout.compress else "none")
+    number = file_numbers.asNondeterministic()(F.octet_length("line") + 1)
+    docs = articles.select(doc_element().alias("line")).withColumn("file", number)
+    path = F.concat_ws("-", F.spark_partition_id(), file_path(F.col("file"), layout))
+    write_files(docs.withColumn("path", path), folder, layout.compress)
