@@ -1,36 +1,41 @@
 """Canopy clustering (McCallum, Nigam and Ungar, 2000), which finds the number of clusters.
 
-Going through the vectors in a random order, each becomes a centre unless an earlier centre is
-within the tight distance. That is done in waves: a bounded number of the next uncovered vectors
-settle among themselves which are centres, then one parallel pass drops all that those cover.
-The centres are exactly those of the one-by-one procedure, whatever the size of a wave.
-
-The data decide how many centres there are. So they are kept in shards that fit the broadcast limit,
-and one shard at a time is searched.
+The centres are a maximal independent set of the graph that links vectors within the tight distance.
+Every vector has a random priority, and becomes a centre unless a centre before it is so near. The
+graph is never built whole. A wave takes the next vectors by priority that are still uncovered,
+finds the links among them and settles those, all in parallel. One pass then drops all that its
+centres cover. A vector with many neighbours is soon covered, so each wave can reach far more
+vectors than the last and still find only a few links for each. The centres don't depend on the
+waves' sizes.
+
+The data decide how many centres there are, so they are searched in shards.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from topicloom.operators import independent_set
 from topicloom.operators.center_index import CenterIndex, closest, distances
+from topicloom.operators.center_shards import search_shards
 from topicloom.operators.kmeans import cluster_means
-from topicloom.operators.nearest import Centers, index_capacity, whole_index
-from topicloom.operators.ranking import draw
+from topicloom.operators.nearest import Centers
 from topicloom.operators.sparse_rows import SparseRows
 from topicloom.operators.vectors import VECTOR, has_vector, vector_entries
-from topicloom.workspace import Sized, snapshot
+from topicloom.workspace import Sized, measure, scratch_scope, snapshot
 
+# Each wave reaches so many times as far down the priorities as the one before.
+WAVE_GROWTH = 16
 # A task adds up about so many entries of member vectors at once.
 ENTRIES_AT_ONCE = 2**21
 _COVER_SCHEMA = "key long, cluster_id long, term_id long, weight double, n_canopies long"
@@ -38,63 +43,76 @@ _COVER_SCHEMA = "key long, cluster_id long, term_id long, weight double, n_canop
 
 @dataclass(frozen=True)
 class CanopySettings:
-    """A vector belongs to every centre within ``loose``; centres are at least ``tight`` apart."""
+    """A vector belongs to every centre within ``loose``; centres are at least ``tight`` apart.
+
+    The first wave takes about ``wave_size`` vectors.
+    """
 
     loose: float = 0.95
     tight: float = 0.9
     seed: int = 1
-    wave_size: int = 8192
+    wave_size: int = 1024
 
     def __post_init__(self):
         if not 0 < self.tight <= self.loose:
             raise ValueError("canopy distances must satisfy 0 < tight <= loose")
+        if self.wave_size < 1:
+            raise ValueError("a wave takes at least one vector")
 
 
-def _wave_centers(wave: DataFrame, key: str, tight: float) -> DataFrame:
-    """The entries of the wave's vectors that no centre before them in the wave covers."""
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batch = pa.concat_batches(list(batches)).sort_by("turn")
-        vectors = SparseRows.of(batch)
-        turns = np.arange(vectors.n_rows)
-        index = CenterIndex.of(turns, vectors.rows, vectors.term_ids, vectors.weights)
-        free = np.ones(vectors.n_rows, bool)
-        for rows, block in index.similarities(vectors):
-            for turn, similarities in zip(turns[rows], block):
-                if free[turn]:
-                    free[turn + 1 :] &= distances(similarities[turn + 1 :]) >= tight
-        yield batch.filter(free)
-
-    chosen = wave.coalesce(1).mapInArrow(choose, wave.schema)
-    return vector_entries(chosen, F.col(key).alias("cluster_id"))
-
-
-def choose_centers(vectors: Sized, key: str, settings: CanopySettings) -> list[DataFrame]:
-    """Shards of canopy centres for the result of ``store_vectors``; an id is its vector's key."""
-    capacity = index_capacity(vectors.frame)
-    wave_size = max(min(settings.wave_size, capacity // (vectors.totals["longest"] or 1)), 1)
-    uncovered = vectors.frame.where(has_vector()).select(key, *VECTOR)
-    left = Sized(uncovered, vectors.totals["usable"], vectors.size, {})
-    shards: list[list[DataFrame]] = []
-    room = 0
+def choose_centers(vectors: Sized, key: str, settings: CanopySettings) -> DataFrame:
+    """The rows of the result of ``store_vectors`` that are centres, as ``key`` and vector."""
+    uncovered = vectors.frame.where(has_vector()).select(F.col(key).cast("long"), *VECTOR)
+    left = Sized(uncovered.toDF("key", *VECTOR), vectors.totals["usable"], vectors.size, {})
+    centers, share = left.frame.limit(0), settings.wave_size / max(left.rows, 1)
     while left.rows:
-        wave = draw(left.frame, left.rows, key, wave_size, settings.seed, "turn")
-        entries = snapshot(_wave_centers(wave, key, settings.tight))
-        if entries.rows > room:
-            shards.append([])
-            room = capacity
-        shards[-1].append(entries.frame)
-        room -= entries.rows
-        if left.rows <= wave_size:
-            break
-        centers = Centers(entries)
-        measured = centers.nearest(left.frame, [key], carry=VECTOR)
-        rest = snapshot(measured.where(F.col("distance") >= settings.tight).select(key, *VECTOR))
-        centers.release()
+        is_last = share >= 1 or left.rows <= settings.wave_size
+        bound = 2**63 - 1 if is_last else int(share * 2**64) - 2**63
+        in_wave = _ticket("key", settings) <= bound
+        with scratch_scope() as scope:
+            wave = snapshot(left.frame.where(in_wave)).frame
+            chosen = scope.keep(snapshot(_wave_centers(wave, settings)))
+            rest = left.frame.where(~in_wave)
+            if chosen.rows and not is_last:
+                rest = _beyond_reach(rest, chosen.frame, settings.tight)
+            rest = scope.keep(snapshot(rest))
         left.discard()
-        left = rest
+        centers, left, share = centers.union(chosen.frame), rest, share * WAVE_GROWTH
     left.discard()
-    return [reduce(DataFrame.union, waves) for waves in shards]
+    return centers
+
+
+def _ticket(key: str, settings: CanopySettings) -> Column:
+    return F.xxhash64(key, F.lit(settings.seed))
+
+
+def _as_centers(vectors: DataFrame) -> Sized:
+    return measure(vector_entries(vectors, F.col("key").alias("cluster_id")))
+
+
+def _wave_centers(wave: DataFrame, settings: CanopySettings) -> DataFrame:
+    """The wave's vectors that no centre before them in the wave covers."""
+    schema, tight = "earlier long, later long", settings.tight
+
+    def links(shipped: Broadcast) -> DataFrame:
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            index = CenterIndex(*shipped.value)
+            for batch in batches:
+                for rows, block in index.similarities(SparseRows.of(batch)):
+                    row, column = np.nonzero(distances(block) < tight)
+                    later = batch["key"].take(rows.start + row)
+                    yield pa.record_batch({"earlier": index.cluster_ids[column], "later": later})
+
+        one, other = (F.array(_ticket(name, settings), name) for name in ("earlier", "later"))
+        return wave.mapInArrow(search, schema).where(one < other)
+
+    covered = independent_set.left_out(measure(search_shards(_as_centers(wave), links, schema)))
+    return wave.join(covered.toDF("key"), "key", "anti")
+
+
+def _beyond_reach(vectors: DataFrame, centers: DataFrame, tight: float) -> DataFrame:
+    measured = Centers(_as_centers(centers)).nearest(vectors, ["key"], carry=VECTOR)
+    return measured.where(F.col("distance") >= tight).select("key", *VECTOR)
 
 
 @dataclass(frozen=True)
@@ -110,15 +128,9 @@ class Canopies:
 
 def find_canopies(vectors: Sized, key: str, settings: CanopySettings) -> Canopies:
     """Cover the result of ``store_vectors`` with canopies. Its keys are integers."""
-    spark, usable = vectors.frame.sparkSession, vectors.frame.where(has_vector())
-    found, n_centers = spark.createDataFrame([], _COVER_SCHEMA), 0
-    for shard in choose_centers(vectors, key, settings):
-        index = whole_index(shard)
-        shipped = spark.sparkContext.broadcast(tuple(index))
-        parts = _cover(usable, key, shipped, settings.loose).groupBy("key", "cluster_id", "term_id")
-        found = found.union(snapshot(parts.agg(F.sum("weight"), F.sum("n_canopies"))).frame)
-        shipped.destroy()
-        n_centers += index.k
+    usable, centers = vectors.frame.where(has_vector()), choose_centers(vectors, key, settings)
+    cover = partial(_cover, usable, key, loose=settings.loose)
+    found = search_shards(_as_centers(centers), cover, _COVER_SCHEMA)
 
     nearest = F.min(F.struct("weight", "cluster_id"))
     by_vector = found.dropna(subset="key").groupBy(F.col("key").alias(key))
@@ -128,7 +140,7 @@ def find_canopies(vectors: Sized, key: str, settings: CanopySettings) -> Canopie
         F.sum("n_canopies").alias("n_canopies"),
     )
     sums = found.where(F.col("key").isNull()).drop("key", "n_canopies")
-    return Canopies(coverage, cluster_means(sums, n_centers))
+    return Canopies(coverage, cluster_means(sums, centers.count()))
 
 
 def _cover(vectors: DataFrame, key: str, shipped: Broadcast, loose: float) -> DataFrame:
@@ -172,4 +184,6 @@ def _cover(vectors: DataFrame, key: str, shipped: Broadcast, loose: float) -> Da
                     yield from add_up(sparse.take(member), index.cluster_ids[column])
                     pairs, n_entries = [], 0
 
-    return vectors.select(F.col(key).cast("long"), *VECTOR).mapInArrow(cover, _COVER_SCHEMA)
+    parts = vectors.select(F.col(key).cast("long"), *VECTOR).mapInArrow(cover, _COVER_SCHEMA)
+    totals = (F.sum(name).alias(name) for name in ("weight", "n_canopies"))
+    return parts.groupBy("key", "cluster_id", "term_id").agg(*totals)

@@ -1,0 +1,51 @@
+"""Meeting every one of any number of centres, a broadcast's worth of them at a time."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from topicloom.operators.center_index import CenterIndex
+from topicloom.operators.layout import join_lookup
+from topicloom.operators.nearest import index_capacity
+from topicloom.operators.packing import pack_in_order
+from topicloom.workspace import Sized, snapshot
+
+
+def search_shards(
+    entries: Sized, search: Callable[[Broadcast], DataFrame], schema: str
+) -> DataFrame:
+    """The rows, of that schema, that ``search`` gives for all shards of the centres together.
+
+    ``entries`` has ``(cluster_id, term_id, weight)``, and its weights are taken as they are. A
+    shard is a broadcast ``CenterIndex`` of whole centres, within ``index_capacity`` unless one
+    alone isn't.
+    """
+    spark, results = entries.frame.sparkSession, []
+    for shard in _shards(entries):
+        table = shard.select("cluster_id", "term_id", "weight").toArrow()
+        owners, terms, weights = (column.to_numpy() for column in table.columns)
+        index = CenterIndex.of(np.unique(owners), owners, terms, weights)
+        shipped = spark.sparkContext.broadcast(tuple(index))
+        results.append(snapshot(search(shipped)).scratch)
+        shipped.destroy()
+    if not results:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*results)
+
+
+def _shards(entries: Sized) -> Iterator[DataFrame]:
+    capacity = index_capacity(entries.frame)
+    if entries.rows > capacity:
+        sizes = entries.frame.groupBy("cluster_id").count()
+        bins = snapshot(pack_in_order(sizes, ["cluster_id"], "count", capacity), last=F.max("bin"))
+        # Sorted by their bin, the entries of one shard are read without the others.
+        binned = join_lookup(entries.frame, bins, ["cluster_id"]).repartitionByRange("bin")
+        stored = snapshot(binned.sortWithinPartitions("bin")).frame
+        yield from (stored.where(F.col("bin") == it) for it in range(bins.totals["last"] + 1))
+    elif entries.rows:
+        yield entries.frame
