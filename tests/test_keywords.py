@@ -1,5 +1,7 @@
+from itertools import product
 from urllib.parse import parse_qsl
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from tests.support import (
 )
 from topicloom.functions.urls import query_parameters
 from topicloom.operators.example_tagging import ExampleTagger
+from topicloom.operators.markov import Chain, posteriors
 from topicloom.plans import encyclopedia_sql, keywords, keywords_sql
 from topicloom.sources.tables import read_table
 
@@ -166,7 +169,7 @@ def test_context_beats_the_word_alone_on_held_out_sentences(spark, data_dir):
 
     in_context = accuracy(F.col("sentence_id"))
     alone = accuracy(F.struct("sentence_id", "position"))
-    assert in_context > max(alone + 0.03, 0.85)
+    assert in_context > max(alone + 0.03, 0.94)
 
 
 def test_examples_give_one_word_two_classes(spark, own_dir):
@@ -179,3 +182,31 @@ def test_examples_give_one_word_two_classes(spark, own_dir):
     )
     expected = [(1, 1, "cats", "NNS", "cat"), (1, 2, "cats", "VB", "cats")]
     assert_rows(keywords.tag_words_by_example(spark, own_dir), expected)
+
+
+def test_forward_backward_equals_the_sums_over_all_sequences_of_classes():
+    random, lengths = np.random.default_rng(0), np.array([3, 0, 1, 6, 2])
+    chain = Chain(random.random(3), random.random((3, 3)), random.random(3))
+    evidence, expected = random.random((lengths.sum(), 3)), np.zeros((lengths.sum(), 3))
+    for places in filter(len, np.split(np.arange(lengths.sum()), np.cumsum(lengths))):
+        for path in map(np.array, product(range(3), repeat=len(places))):
+            steps = chain.start[path[0]] * chain.step[path[:-1], path[1:]].prod()
+            expected[places, path] += steps * chain.end[path[-1]] * evidence[places, path].prod()
+    expected /= expected.sum(axis=1, keepdims=True)
+    assert posteriors(chain, evidence, lengths) == pytest.approx(expected)
+    assert np.isfinite(posteriors(chain, np.full((20_000, 3), 1e-9), np.array([20_000]))).all()
+
+
+def test_a_far_word_can_give_a_word_the_rarest_of_six_classes(spark, own_dir):
+    def sentence(kind):
+        return [(f"cue{kind}", f"C{kind}"), *[("mid", f"M{kind}")] * 3, ("word", f"W{kind}")]
+
+    kinds = [kind for at, kind in enumerate("abcdef") for _ in range(60 - 5 * at)]
+    add_rows(
+        own_dir,
+        word_lexicon=[],
+        tagged_sentences=list(enumerate(map(sentence, kinds))),
+        wiki_pages=[(1, "A", at(0), "cuef mid mid mid word")],
+    )
+    tagged = keywords.tag_words_by_example(spark, own_dir)
+    assert_rows(tagged.select("word", "pos_tag"), sentence("f"))

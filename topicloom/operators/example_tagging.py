@@ -1,28 +1,27 @@
 """Word classes in context, learnt from sentences that were tagged by hand.
 
-The sentences show which classes a word takes and which classes follow each other. A word then gets
-the class that a hidden Markov model finds likeliest given the word and its two neighbours.
+The sentences show which classes a word takes, which classes follow each other, and how the words of
+each class of the lexicon are really used, such as nouns as verbs. A word then gets the class that a
+hidden Markov model finds likeliest given all words of its text.
 """
 
 from __future__ import annotations
 
-import json
-from collections import Counter
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicloom.operators.keywords import in_text_order
 from topicloom.operators.layout import join_lookup
-from topicloom.operators.ranking import top_per_group
+from topicloom.operators.markov import Chain, posteriors
 from topicloom.operators.tagging import DEFAULT_TAG, classes_by_spelling, labelled_words
 from topicloom.workspace import Sized, snapshot
 
 MAX_CLASSES = 256
-CLASSES_PER_WORD = 4
 # The lexicon's tag counts as so many sightings of a word, and its spelling as one.
 LEXICON_SIGHTINGS = 2.0
+# Any word may have any class, as if it had been seen with it so often.
+LEAST_SIGHTINGS = 1e-4
 
 
 class ExampleTagger:
@@ -34,60 +33,82 @@ class ExampleTagger:
             F.lower("token.word").alias("word"),
             F.col("token.tag").alias("pos_tag"),
             F.get("tokens", F.col("at") + 1)["tag"].alias("next_tag"),
+            (F.col("at") == 0).alias("is_first"),
+            (F.col("at") == F.size("tokens") - 1).alias("is_last"),
         )
         self.sightings = snapshot(tokens.dropna(subset="pos_tag").groupBy(tokens.columns).count())
-        steps = self.sightings.frame.dropna(subset="next_tag").groupBy("pos_tag", "next_tag")
-        counted = steps.agg(F.sum("count")).head(MAX_CLASSES**2 + 1)
-        self.classes = sorted({tag for *pair, _ in counted for tag in pair})
-        if len(self.classes) > MAX_CLASSES:
-            raise ValueError(f"the sentences have more than {MAX_CLASSES} different tags")
-        self._steps = Counter({(first, second): count for first, second, count in counted})
+        tags = self.sightings.frame.select("pos_tag").union(lexicon.select("pos_tag")).dropna()
+        found = tags.distinct().head(MAX_CLASSES + 1)
+        if len(found) > MAX_CLASSES:
+            raise ValueError(f"the sentences and the lexicon have more than {MAX_CLASSES} tags")
+        self.classes = sorted(tag for (tag,) in found) or [DEFAULT_TAG]
+        self.chain = self._learn_chain()
 
     def tag(self, words: DataFrame, key: str) -> DataFrame:
-        """Add ``pos_tag`` to stored rows of ``key``, ``position`` and a lower-case ``word``."""
-        own, order = F.col("choices"), in_text_order(key)
-        beside = {"before": F.lag(own).over(order), "after": F.lead(own).over(order)}
-        placed = join_lookup(words, self._choices(words), ["word"], "left").withColumns(beside)
-        lifts = self._lifts()
-
-        def support(neighbour: str, lift: Callable[[Column], Column]) -> Column:
-            parts = F.transform(neighbour, lambda other: other["weight"] * lift(other))
-            return F.coalesce(F.aggregate(parts, F.lit(0.0), lambda a, b: a + b), F.lit(1.0))
-
-        def scored(choice: Column) -> Column:
-            from_before = support("before", lambda other: lifts[other["number"]][choice["number"]])
-            from_after = support("after", lambda other: lifts[choice["number"]][other["number"]])
-            score = choice["weight"] * from_before * from_after
-            return F.struct(score, choice["pos_tag"].alias("tag"))
-
-        best = F.coalesce(F.array_max(F.transform(own, scored))["tag"], F.lit(DEFAULT_TAG))
-        return placed.select(*words.columns, best.alias("pos_tag"))
-
-    def _choices(self, words: DataFrame) -> Sized:
-        """Each word's likeliest classes out of context, with their weights and numbers."""
+        """Add ``pos_tag`` to stored rows of ``key``, ``position`` and a lower-case ``word``.
+
+        The words of one text are decoded together, so a key should stand for a single text.
+        """
+        chain, classes = self.chain, self.classes
+
+        @F.arrow_udf("array<string>")
+        def decode(texts: pa.Array) -> pa.Array:
+            lengths = texts.value_lengths().to_numpy()
+            evidence = texts.flatten().flatten().to_numpy().reshape(-1, len(classes))
+            best = posteriors(chain, evidence, lengths).argmax(axis=1)
+            offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
+            return pa.ListArray.from_arrays(offsets, pa.array(classes).take(best))
+
+        weighed = join_lookup(words.repartition(key), self._evidence(words), ["word"], "left")
+        unknown = F.array_repeat(F.lit(1.0).cast("float"), len(classes))
+        evidence = F.coalesce("evidence", unknown).alias("evidence")
+        entry = F.struct("position", F.struct(*words.columns).alias("given"), evidence)
+        texts = weighed.groupBy(key).agg(F.sort_array(F.collect_list(entry)).alias("text"))
+        decoded = texts.select("text.given", decode("text.evidence").alias("pos_tag"))
+        return decoded.select(F.inline(F.arrays_zip("given", "pos_tag"))).select(
+            "given.*", "pos_tag"
+        )
+
+    def _evidence(self, words: DataFrame) -> Sized:
+        """For each of the words, a weight for every class out of context."""
         distinct = words.select("word", F.lit(None).cast("string").alias("pos_tag")).distinct()
         spelled = classes_by_spelling(distinct, labelled_words(self.lexicon))
-        evidence = (
-            self.sightings.frame.select("word", "pos_tag", F.col("count").alias("weight"))
-            .union(self.lexicon.select("word", "pos_tag", F.lit(LEXICON_SIGHTINGS)))
-            .union(spelled.select("word", F.explode("odds")))
+        listed = self.lexicon.select("word", "pos_tag", F.lit(LEXICON_SIGHTINGS))
+        hints = listed.union(spelled.select("word", F.explode("odds"))).toDF("word", "listed", "n")
+        expected = hints.join(F.broadcast(self._uses()), "listed")
+        sightings = expected.selectExpr("word", "pos_tag", "n * share AS weight")
+        sightings = sightings.union(self.sightings.frame.select("word", "pos_tag", "count"))
+        weights = sightings.dropna().groupBy("word", "pos_tag").agg(F.sum("weight").alias("weight"))
+        by_class = F.map_from_entries(F.collect_list(F.struct("pos_tag", "weight")))
+        evidence = F.transform(
+            F.lit(self.classes),
+            lambda tag: F.coalesce(F.try_element_at("weights", tag), F.lit(0.0)) + LEAST_SIGHTINGS,
         )
-        weights = evidence.dropna().groupBy("word", "pos_tag").agg(F.sum("weight").alias("weight"))
-        order = [F.desc("weight"), F.asc("pos_tag")]
-        number = F.array_position(F.lit(self.classes).cast("array<string>"), F.col("pos_tag"))
-        choice = F.struct("pos_tag", "weight", number.cast("int").alias("number"))
-        by_word = top_per_group(weights, "word", order, CLASSES_PER_WORD, "rank").groupBy("word")
-        return snapshot(by_word.agg(F.sort_array(F.collect_list(choice)).alias("choices")))
-
-    def _lifts(self) -> Column:
-        """How much likelier than chance one class is to follow another. Number 0 is any unseen."""
-        firsts, seconds = Counter(), Counter()
-        for (first, second), count in self._steps.items():
-            firsts[first] += count
-            seconds[second] += count
-        total, classes = firsts.total() or 1, [None, *self.classes]
-        table = [
-            [(self._steps[a, b] + 1) / (firsts[a] * seconds[b] / total + 1) for b in classes]
-            for a in classes
-        ]
-        return F.from_json(F.lit(json.dumps(table)), "array<array<double>>")
+        by_word = weights.groupBy("word").agg(by_class.alias("weights"))
+        return snapshot(by_word.select("word", evidence.cast("array<float>").alias("evidence")))
+
+    def _uses(self) -> DataFrame:
+        """For each class ``listed`` in the lexicon, the ``share`` of each class among its uses.
+
+        Every class counts as used for itself once more. There are at most ``MAX_CLASSES`` squared.
+        """
+        listed = self.lexicon.selectExpr("word", "pos_tag AS listed").dropna()
+        uses = listed.join(self.sightings.frame, "word").select("listed", "pos_tag", "count")
+        uses = uses.union(listed.select("listed").distinct().select("listed", "listed", F.lit(1)))
+        counts = uses.groupBy("listed", "pos_tag").agg(F.sum("count").alias("count"))
+        share = F.col("count") / F.sum("count").over(Window.partitionBy("listed"))
+        return counts.select("listed", "pos_tag", share.alias("share"))
+
+    def _learn_chain(self) -> Chain:
+        """How much likelier than chance a class is to begin, to follow another, and to end."""
+        edge, number = len(self.classes), {tag: at for at, tag in enumerate(self.classes)}
+        counts = np.zeros((edge + 1, edge + 1))
+        kinds = self.sightings.frame.groupBy("pos_tag", "next_tag", "is_first", "is_last")
+        for tag, next_tag, is_first, is_last, count in kinds.sum("count").collect():
+            if is_first:
+                counts[edge, number[tag]] += count
+            if is_last or next_tag is not None:
+                counts[number[tag], edge if is_last else number[next_tag]] += count
+        by_chance = np.outer(counts.sum(axis=1), counts.sum(axis=0)) / max(counts.sum(), 1)
+        lifts = (counts + 1) / (by_chance + 1)
+        return Chain(lifts[edge, :edge], lifts[:edge, :edge], lifts[:edge, edge])
