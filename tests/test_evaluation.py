@@ -1,13 +1,27 @@
+import random
 from collections import Counter
 from math import comb, log
+from statistics import fmean
 
 import pytest
 
+from tests import plain_clustering as plain
 from tests import small_model
-from tests.support import add_rows, assert_rows, at, rows_of, run_sql, stored_rows
+from tests.support import (
+    add_rows,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    rows_of,
+    run_sql,
+    stored_rows,
+    vector_frame,
+)
 from topicloom.operators.agreement import agreement
+from topicloom.operators.silhouettes import silhouettes
 from topicloom.plans.classification_sql import CLASSIFIED_POSTS
-from topicloom.plans.evaluation import score_models_on_themes
+from topicloom.plans.evaluation import post_silhouettes, score_models_on_themes
+from topicloom.plans.evaluation_sql import POST_SILHOUETTES
 
 
 def plain_scores(items):
@@ -51,3 +65,40 @@ def test_agreement_at_its_extremes(spark):
             ("lumped", 4, 1, 0.5, 0.0, 0.0),
         ],
     )
+
+
+def plain_silhouette(key, vectors, clusters):
+    def mean_distance(cluster):
+        others = [it for it in vectors if clusters[it] == cluster and it != key]
+        cosines = [sum(w * vectors[it].get(t, 0) for t, w in vectors[key].items()) for it in others]
+        return round(1 - fmean(cosines), 9) if others else None
+
+    own = mean_distance(clusters[key])
+    apart, rival = min((mean_distance(it), it) for it in set(clusters.values()) - {clusters[key]})
+    ratio = 0.0 if own is None or not max(own, apart) else (apart - own) / max(own, apart)
+    return key, clusters[key], own, rival, apart, ratio
+
+
+@pytest.mark.parametrize("limit", [10**9, 32 * 12, 0], ids=["whole", "shards", "joined"])
+def test_silhouettes_equal_the_means_over_all_pairs(spark, limit_broadcasts, limit):
+    limit_broadcasts(limit)
+    pick = random.Random(0)
+    vectors = [{it: pick.random() for it in pick.sample(range(14), 2)} for _ in range(60)]
+    clusters = pick.choices(range(8), [20, 1, 1, 2, 2, 3, 3, 9], k=60)
+    # A lone member that shares no term, and copies that two clusters share.
+    vectors += [{98: 1.0, 99: 1.0}, *[{50: 1.0}] * 4]
+    clusters = dict(enumerate([*clusters, 9, 10, 10, 11, 11]))
+    vectors = dict(enumerate(map(plain.unit, vectors)))
+    assigned = spark.createDataFrame(clusters.items(), "key long, cluster_id long")
+    found = silhouettes(vector_frame(spark, vectors).join(assigned, "key"), "key")
+    assert_rows(found, [plain_silhouette(key, vectors, clusters) for key in vectors])
+
+
+def test_silhouettes_of_the_archive_match_their_sql(spark, data_dir):
+    assert_matches_sql(post_silhouettes(spark, data_dir), data_dir, POST_SILHOUETTES)
+
+
+@pytest.mark.parametrize("n_posts", [9, 3, 0], ids=["odd rows", "one cluster", "no post"])
+def test_silhouettes_of_few_posts_match_their_sql(spark, own_dir, n_posts):
+    add_rows(own_dir, **{**small_model.TABLES, "posts": small_model.TABLES["posts"][:n_posts]})
+    assert_matches_sql(post_silhouettes(spark, own_dir), own_dir, POST_SILHOUETTES)

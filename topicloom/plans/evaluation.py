@@ -1,4 +1,4 @@
-"""The job that judges models against the themes that editors gave to posts."""
+"""Jobs that judge models: against the editors' themes, and by how far apart clusters lie."""
 
 from __future__ import annotations
 
@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from topicloom.operators.agreement import agreement
 from topicloom.operators.classifier import Classifier
+from topicloom.operators.silhouettes import silhouettes
+from topicloom.operators.vectors import VECTOR
 from topicloom.plans.vocabulary import archived_posts
 from topicloom.sources.models import generations_in, read_generation
+from topicloom.sources.registry import serving_model
 from topicloom.sources.tables import read_table
 from topicloom.workspace import snapshot
 
@@ -38,3 +41,16 @@ def score_models_on_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     scores = agreement(counts, "generation", "cluster_id", "theme")
     return every.join(scores, "generation", "left").fillna(0, ["n_scored", "n_clusters"])
+
+
+def post_silhouettes(
+    spark: SparkSession, data_dir: str, registry_dir: str | None = None
+) -> DataFrame:
+    """Show how much nearer each classified post is to its cluster's members than to its rival's.
+
+    It needs no labels. A silhouette near 1 fits well, and one below 0 would fit the rival better.
+    """
+    classifier = Classifier(serving_model(spark, data_dir, registry_dir)).load()
+    vectors = classifier.vectors(archived_posts(spark, data_dir), ["post_id"])
+    members = classifier.centers.nearest(vectors, ["post_id"], VECTOR)
+    return silhouettes(members.dropna(subset="cluster_id"), "post_id")
