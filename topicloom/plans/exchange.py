@@ -1,4 +1,4 @@
-"""Jobs that exchange posts and models with tools that work on sequence files."""
+"""Jobs that exchange posts and models with Spark ML and with tools that use sequence files."""
 
 from __future__ import annotations
 
@@ -7,11 +7,15 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicloom.operators.ml_vectors import as_count_vectorizer, as_ml_vector, from_ml_vectors
+from topicloom.operators.vectors import vector_entries
+from topicloom.operators.vocabulary import Pruning, learn_vectors
+from topicloom.plans.vocabulary import archived_posts, write_vocabulary
 from topicloom.sources import files
 from topicloom.sources.models import generations_in
 from topicloom.sources.sequence_files import read_records, write_records
 from topicloom.sources.tables import read_table
-from topicloom.workspace import concurrently, new_folder, save
+from topicloom.workspace import concurrently, new_folder, save, scratch_scope
 
 IMPORTED_SCHEMA = "generation long, term string, term_id long, doc_count long"
 
@@ -78,3 +82,22 @@ def import_sequence_file_model(
 
     concurrently(spark, *(partial(export, number) for number in generations_in(terms)))
     return import_vocabularies(spark, folder, out_dir)
+
+
+def export_ml_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pruning: Pruning = Pruning()
+) -> DataFrame:
+    """Write the archive's TF-IDF vectors for Spark ML, and list their entries as read back.
+
+    The table ``features`` has a ``SparseVector`` for every post, and the vocabulary lies beside it.
+    If that isn't empty and can be broadcast, it is also saved as the model ``count_vectorizer``.
+    """
+    out_dir = out_dir or new_folder(spark, "features")
+    with scratch_scope():
+        vocabulary, vectors = learn_vectors(archived_posts(spark, data_dir), pruning)
+        features = as_ml_vector(vocabulary.terms.rows).alias("features")
+        stored = save(vectors.frame.select("post_id", features), f"{out_dir}/features")
+        write_vocabulary(vocabulary, out_dir)
+        if vocabulary.terms.rows and vocabulary.terms.fits_broadcast:
+            as_count_vectorizer(vocabulary.terms).save(f"{out_dir}/count_vectorizer")
+    return vector_entries(from_ml_vectors(stored), "post_id")

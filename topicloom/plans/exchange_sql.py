@@ -1,4 +1,8 @@
-"""What must come back from sequence files, in DuckDB SQL."""
+"""What must come back from sequence files and from Spark ML, in DuckDB SQL."""
+
+from topicloom.plans.vocabulary_sql import TRAINING_VECTORS
+
+ML_FEATURE_ENTRIES = f"SELECT post_id, term_id, weight FROM ({TRAINING_VECTORS})"
 
 POST_RECORDS = """
 SELECT post_id::VARCHAR AS record_key, text AS record_value FROM posts WHERE text IS NOT NULL
