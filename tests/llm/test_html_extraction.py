@@ -2,6 +2,7 @@
 
 import html
 import re
+from itertools import groupby
 
 import pytest
 
@@ -39,6 +40,24 @@ LAYOUTS = {
     "laid out by a table": f"<table><tr><td>{LINKS}<td>{STORY}<td>{ASIDE}</table>",
     "with a table of data": STORY.replace("<p>Yes.</p>", "<table><tbody><tr><td>Yes.</table>"),
     "wrapped in a form": f"<form>{ASIDE}<main>{STORY}</main></form>",
+    "an article in a form": f"<form><label>Name</label><article>{STORY}</article></form>{ASIDE}",
+    "unmarked in a form": f"<form><div>{STORY}</div></form><div>{ASIDE}</div>",
+    "in a box named after its sidebar": (
+        f'<div class="content-sidebar-wrap"><article>{STORY}</article>'
+        f'<div class="sidebar">{ASIDE * 9}</div></div>'
+    ),
+    "open to comments": f'<main><article class="post comments-open">{STORY}</article></main>',
+    "a comment beside it": f"<article>{STORY}</article><article>{ASIDE * 9}</article>",
+    "a comment within it": f"<article>{STORY}<section><article>{ASIDE * 9}</article></section>",
+    "a comment in the main part": f"<main>{STORY}<article>{ASIDE * 9}</article></main>",
+    "a teaser": f"<article><h1>More</h1>{ASIDE * 9}</article><main><article>{STORY}</main>",
+    "furniture within it": (
+        f'<article>{STORY}<div class="share-buttons">Share</div><form>{ASIDE}</form>'
+        f'<section id="comments">{ASIDE * 9}</section><p class="google-ad">{prose(3, 30)}</article>'
+    ),
+    "its headline in a banner": (
+        "<article>" + STORY.replace("<h1>", '<div class="banner"><h1>').replace("</h1>", "</div>")
+    ),
     "hidden parts": (
         f'<title>{ASIDE}</title><script>"</p>{ASIDE}"</script><style>p {{}}</style><!-- {ASIDE} -->'
         f'<![odd]><p hidden>x<p style="display: none">y</p>{STORY}'
@@ -51,6 +70,33 @@ def test_the_article_is_all_that_is_left(layout):
     assert main_text(f"<html><body>{LAYOUTS[layout]}") == "\n".join(BLOCKS)
 
 
+@pytest.mark.parametrize("n_words", [2, 40])
+@pytest.mark.parametrize("n_others", [240, 300, 30_000])
+def test_a_short_article_stays_beside_any_amount_of_other_text(n_words, n_others):
+    page = f"<div><p>{prose(2, n_others)}</div><article><p>{prose(1, n_words)}</article>"
+    assert main_text(page) == prose(1, n_words)
+
+
+@pytest.mark.parametrize("inner", ["article", "div"])
+@pytest.mark.parametrize("wrapper", ["form", 'div class="content-sidebar-wrap"'])
+def test_a_wrapper_hides_no_article_even_without_a_headline(wrapper, inner):
+    page = f"<div>Our site</div><{wrapper}><{inner}><p>{BLOCKS[1]}<p>{BLOCKS[3]}"
+    assert main_text(page) == f"{BLOCKS[1]}\n{BLOCKS[3]}"
+
+
+def test_sections_and_headings_stay_whatever_they_are_about():
+    page = (
+        f'<article><section id="social-history">{BLOCKS[1]}</section>'
+        '<h2 id="side-effects">Yes.</h2><section class="related-work">Little.</section>'
+        '<h2 id="cookies">Cookies</h2></article>'
+    )
+    assert main_text(page) == f"{BLOCKS[1]}\nYes.\nLittle.\nCookies"
+
+
+def test_furniture_does_not_stand_in_for_a_missing_article():
+    assert main_text(f'<div class="ad">{ASIDE * 9}</div><article></article><form>Search') == ""
+
+
 @pytest.mark.parametrize("box", ["article", "main", "div"])
 def test_a_list_of_links_does_not_end_the_article(box):
     long, items, short = prose(4, 170), ["one", "two", "three"], prose(5, 60)
@@ -99,6 +145,28 @@ def test_odd_rows(spark):
     assert rows_of(extract_main_text(table(spark, [], "html string"))) == []
 
 
+def plain_longest_stretch(page):
+    """The method on its own: each box leaves blank lines, and the longest run of blocks wins."""
+    page = re.sub(r"(?s)<head>.*</head>|<!--.*?-->|<a .*?</a>|</?b>", "", page)
+    page = re.sub("<.*?>", "\0" * 4, re.sub(r"(?:</?(?:p|h1|br)>)+", "\0", page))
+    lines = [" ".join(html.unescape(it).split()) for it in page.split("\0")]
+    runs = groupby(range(len(lines)), lambda at: any(lines[at : at + 3]))
+    stretches = [[lines[at] for at in run if lines[at]] for _, run in runs]
+    return "\n".join(max(stretches, key=lambda stretch: sum(map(len, stretch))))
+
+
+def test_the_distribution_locates_the_shared_articles(data_dir, monkeypatch):
+    pages = [page for (page,) in stored_rows(data_dir, "pages", "html") if page]
+    plain = list(map(plain_longest_stretch, pages))
+    # They differ only where an article is shorter than the advert or the footer beside it.
+    assert all(it == text or len(text) < len(it) for it, text in zip(plain, map(main_text, pages)))
+    assert sum(map(str.__eq__, plain, map(main_text, pages))) >= 0.9 * len(pages)
+    unmarked = [re.sub(r"<(/?)(?:article|footer|nav|div)\b.*?>", r"<\1div>", it) for it in pages]
+    assert all(it in text for it, text in zip(plain, map(main_text, unmarked)))
+    monkeypatch.setattr("topicloom.llm.html_extraction.surges_and_dives", lambda *_: [])
+    assert not any(map(main_text, pages))
+
+
 def test_the_shared_table_gives_its_article_elements(spark, data_dir, out_dir):
     expected = []
     for page_id, url, page in stored_rows(data_dir, "pages", "page_id", "url", "html"):

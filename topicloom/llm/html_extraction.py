@@ -3,6 +3,9 @@
 With the markup stripped, a page is lines of text between blank lines. The sum of text lengths over
 a sliding window of lines surges where an article begins and dives to nothing where it ends. See
 Chen, "General web page text extraction based on the line-block distribution function" (2010).
+
+Every page's stretches from a surge to a dive are found in this way, and one of them is chosen. The
+markup only ranks them and says how far the chosen one is widened.
 """
 
 from __future__ import annotations
@@ -11,14 +14,12 @@ from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, compress, pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from topicloom.llm.batches import map_texts
-from topicloom.llm.html_lines import Line, page_lines
-
-# An element marked as the article but with less than this share of a page's text is a teaser.
-LEAST_MARKED_SHARE = 0.125
+from topicloom.llm.html_lines import Line, Page, Zone, read_page
 
 
 @dataclass(frozen=True)
@@ -26,7 +27,7 @@ class LineBlocks:
     """How the distribution is read.
 
     A block is ``window`` lines. A surge is a block of ``surge`` characters, or the fullest block of
-    a page that has none so full. The longest stretch from a surge to a dive, and those with
+    a zone that has none so full. The longest stretch from a surge to a dive, and those with
     ``share`` of its length, show which box holds the article of a page that doesn't mark it.
     """
 
@@ -41,9 +42,10 @@ def extract_main_text(
     """Replace the column ``html`` by ``text``: the blocks of the article, one to a line.
 
     A map without a shuffle. Each row is read whole and on its own, so repeated rows stay repeated.
-    Broken markup is read as far as it goes. Null and empty pages, and those that hold only links or
-    furniture, give the empty text. Other columns are carried along, nulls included, except that
-    one named ``text`` is replaced. An empty table gives an empty table.
+    Of equally good stretches the first wins. Broken markup is read as far as it goes. Null and
+    empty pages, and those that hold only links or furniture, give the empty text. Other columns are
+    carried along, nulls included, except that one named ``text`` is replaced. An empty table gives
+    an empty table.
     """
 
     def extract(contents: list[bytes]) -> list[list[str]]:
@@ -53,63 +55,117 @@ def extract_main_text(
 
 
 def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
-    """The main text of one page. A marked article is kept whole, unless it holds only links."""
-    lines = page_lines(html)
-    marked = _marked_standing(lines)
-    lengths = [_prose_length(line, marked) for line in lines]
-    if not any(lengths):
+    """The main text of one page: its best stretch, widened to the article that it is part of."""
+    page = read_page(html)
+    standings = _standings(page)
+    candidates = [
+        (rank, profile)
+        for zone, standing in standings.items()
+        if (rank := _rank(profile := _profile(zone, blocks), standing))
+    ]
+    if not candidates:
         return ""
-    if marked == 2:
-        articles = {line.article for line in compress(lines, lengths)}
-        kept = [at for at, line in enumerate(lines) if line.article in articles]
-    else:
-        stretches = _stretches(lines, lengths, marked, blocks)
-        if marked:
-            prose = [at for at, length in enumerate(lengths) if length]
-            span = range(prose[0], prose[-1] + 1)
-        else:
-            span = _unmarked_article(lines, lengths, stretches, blocks)
-        wanted = _beside_prose(lines, lengths).union(*stretches)
-        kept = [at for at in span if at in wanted and lines[at].standing >= marked]
+    _, best = max(candidates, key=lambda candidate: candidate[0])
+    kept = _widened(best, standings, blocks)
 
     # A headline often has a box of its own, or is a link, and so lies just before the surge.
-    if not any(lines[at].is_title for at in kept):
-        kept[:0] = [at for at in range(kept[0])[-blocks.window :] if lines[at].is_title][-1:]
-    return "\n".join(lines[at].text for at in kept)
-
-
-def _marked_standing(lines: list[Line]) -> int:
-    """The highest standing that enough of the page's text has."""
-    by_standing = [sum(it.unlinked for it in lines if it.standing >= least) for least in range(3)]
-    return max(
-        standing
-        for standing, length in enumerate(by_standing)
-        if length >= by_standing[0] * LEAST_MARKED_SHARE
-    )
+    if not any(line.is_title for line in kept):
+        before = page.lines[: kept[0].number][-blocks.window :]
+        kept[:0] = [line for line in before if line.is_title][-1:]
+    return "\n".join(line.text for line in kept)
+
+
+class _Standing(NamedTuple):
+    """What a zone and those around it suggest. ``doubt`` is 1 in a wrapper, and 2 in furniture."""
+
+    doubt: int
+    in_main: bool
+    articles: int
+
+
+class _Profile(NamedTuple):
+    """A zone's prose by line, its stretches, and whether a block of it is a full surge."""
+
+    zone: Zone
+    lengths: list[int]
+    stretches: list[range]
+    surges: bool
 
 
-def _prose_length(line: Line, marked: int) -> int:
-    """Links count for nothing. If a page marks its article, neither does text outside it."""
-    is_prose = line.standing >= marked and (marked or 3 * line.unlinked >= len(line.text))
-    return line.unlinked if is_prose else 0
+def _standings(page: Page) -> dict[Zone, _Standing]:
+    """A suspect name counts for nothing around the main part or a headline, as on a wrapper."""
+    standings: dict[Zone, _Standing] = {}
+    for zone in page.zones:
+        doubt, in_main, articles = standings.get(zone.outer, (0, False, 0))
+        vouchers = {"main", "h1", "article"} if zone.may_wrap else {"main", "h1"}
+        if zone.suspect and zone.holds.isdisjoint(vouchers):
+            doubt = max(doubt, 1 if zone.may_wrap else 2)
+        marks = in_main or zone.mark == "main", articles + (zone.mark == "article")
+        standings[zone] = _Standing(doubt, *marks)
+    return standings
 
 
-def _stretches(
-    lines: list[Line], lengths: list[int], marked: int, blocks: LineBlocks
-) -> list[range]:
-    """The lines from each surge to its dive. Boxes within a marked part leave no blank lines."""
+def _profile(zone: Zone, blocks: LineBlocks) -> _Profile:
+    """Links count for nothing. Boxes within a marked zone leave no blank lines."""
+    lengths = [
+        line.unlinked if zone.mark or 3 * line.unlinked >= len(line.text) else 0
+        for line in zone.lines
+    ]
     spaced: list[int] = []
     places = []
-    inside = False
-    for line, length in zip(lines, lengths):
-        was_inside, inside = inside, 0 < marked <= line.standing
-        blanks = 0 if was_inside and inside else min(line.blanks_before, blocks.window)
-        spaced += [*[0] * blanks, length]
+    for line, length in zip(zone.lines, lengths):
+        spaced += [*[0] * (0 if zone.mark else min(line.blanks_before, blocks.window)), length]
         places.append(len(spaced) - 1)
-    return [
+    stretches = [
         range(bisect_left(places, stretch.start), bisect_left(places, stretch.stop))
         for stretch in surges_and_dives(spaced, blocks)
     ]
+    return _Profile(zone, lengths, stretches, max(block_sums(spaced, blocks)) >= blocks.surge)
+
+
+def _rank(profile: _Profile, standing: _Standing) -> tuple | None:
+    """How likely a zone's longest stretch is part of the article; None if it can't be.
+
+    Of two articles, one with a headline goes first, and then an outer one: the others are comments
+    or teasers. A main part with a headline and a surge of its own is as good as an article.
+    """
+    zone, lengths, stretches, surges = profile
+    if not stretches or standing.doubt == 2 or (standing.doubt and not surges):
+        return None
+    has_title = any(line.is_title for line in zone.lines)
+    has_body = any(length and not line.is_title for line, length in zip(zone.lines, lengths))
+    is_article = standing.articles > 0 or (zone.mark == "main" and has_title and surges)
+    return (
+        has_body and (surges or is_article or standing.in_main),
+        -standing.doubt,
+        standing.in_main,
+        is_article,
+        is_article and has_title,
+        -standing.articles,
+        max(sum(lengths[at] for at in stretch) for stretch in stretches),
+    )
+
+
+def _widened(best: _Profile, standings: dict[Zone, _Standing], blocks: LineBlocks) -> list[Line]:
+    """All of a marked article but its furniture and inner articles, or else the prose around."""
+    zone, lengths, stretches, _ = best
+    if standings[zone].articles:
+        own = standings[zone]
+        while zone.mark != "article":
+            zone = zone.outer
+        parts = {zone}
+        for inner, standing in standings.items():
+            belongs = standing.doubt <= own.doubt and standing.articles == own.articles
+            if belongs and inner.outer in parts:
+                parts.add(inner)
+        return sorted(line for part in parts for line in part.lines)
+    if zone.mark:
+        prose = [at for at, length in enumerate(lengths) if length]
+        span = range(prose[0], prose[-1] + 1)
+    else:
+        span = _unmarked_article(zone.lines, lengths, stretches, blocks)
+    wanted = _beside_prose(zone.lines, lengths).union(*stretches)
+    return [zone.lines[at] for at in span if at in wanted]
 
 
 def _unmarked_article(
@@ -156,9 +212,14 @@ def _beside_prose(lines: list[Line], lengths: list[int]) -> set[int]:
     return {at for at, run in enumerate(runs) if run in with_prose}
 
 
+def block_sums(lengths: list[int], blocks: LineBlocks) -> list[int]:
+    """The distribution: the text in the block that begins at each line, and after the last."""
+    return [sum(lengths[at : at + blocks.window]) for at in range(len(lengths) + 1)]
+
+
 def surges_and_dives(lengths: list[int], blocks: LineBlocks) -> Iterator[slice]:
     """The stretches of lines from the foot of each surge to the first empty block after it."""
-    sums = [sum(lengths[at : at + blocks.window]) for at in range(len(lengths) + 1)]
+    sums = block_sums(lengths, blocks)
     surge = min(blocks.surge, max(sums))
     foot = None
     for at, total in enumerate(sums):

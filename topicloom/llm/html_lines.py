@@ -1,9 +1,15 @@
-"""Stripping a page down to lines of text, with blank lines where its layout divides them."""
+"""Stripping a page down to lines of text, with blank lines where its layout divides them.
+
+Only what is never running text is dropped here, such as scripts and menus. An element that is
+marked as an article or the main part, or whose name suggests furniture, gets a zone of lines of its
+own.
+"""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -13,10 +19,11 @@ PARAGRAPHS = frozenset(
     "address blockquote br caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 header "
     "hgroup hr li ol p pre section summary ul".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BOXES = frozenset("article aside body center dialog div footer form html main menu nav td".split())
 BLOCKS = PARAGRAPHS | BOXES | {"table", "tbody", "tfoot", "th", "thead", "tr"}
 FURNITURE = frozenset(
-    "aside audio button canvas dialog footer form iframe menu nav noscript object script select "
+    "aside audio button canvas dialog footer iframe label menu nav noscript object script select "
     "style svg template textarea title video".split()
 )
 # Elements whose end tag may be left out, by the start tags that then end them.
@@ -29,15 +36,25 @@ ENDED_BY = {
     "tr": ("td", "th", "tr"),
     "a": ("a",),
 }
-# Words in a class, id or role that mark page furniture, and those that mark the content.
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies dialog disqus foot footer gdpr "
-    "masthead menu menubar modal nav navbar navigation newsletter notice pagination popup promo "
-    "related replies reply share sharing side sidebar signup social sponsor sponsored subscribe "
-    "toolbar topbar widget".split()
+# Words that mark page furniture wherever they stand in a class or a role.
+SURE_WORDS = frozenset(
+    "ad ads advert advertisement advertising adverts breadcrumb breadcrumbs comment comments "
+    "complementary contentinfo cookie cookies disqus footer gdpr masthead menubar modal nav navbar "
+    "newsletter pagination popup promo sidebar signup sponsored subscribe toolbar topbar "
+    "widget".split()
+)
+# Words that mark furniture in a name whose other words only tell of layout. So "related-links" is
+# furniture, and "related-work" isn't.
+FURNITURE_WORDS = SURE_WORDS | frozenset(
+    "alert banner consent dialog foot menu navigation notice related replies reply share sharing "
+    "side social sponsor".split()
+)
+CONTENT_WORDS = frozenset("article articlebody content entry post story".split())
+LAYOUT_WORDS = CONTENT_WORDS | frozenset(
+    "area articles bar block body bottom box buttons col column container form icons inner item "
+    "items left links list main media page panel posts reader right section site slot stories text "
+    "thread top unit user wrap wrapper".split()
 )
-CONTENT_WORDS = frozenset("article articlebody entry post story".split())
 
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Names such as "has-sidebar" tell what surrounds an element or what it is about, not what it is.
@@ -46,45 +63,82 @@ _INVISIBLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 class Line(NamedTuple):
-    """A block of text, the characters of it outside links, and the blank lines before it.
+    """A block of text with its ``number`` in the page, and the characters of it outside links.
 
-    ``standing`` is 2 within an article, 1 elsewhere in the page's main part, and otherwise 0.
-    ``article`` numbers the outermost articles from 1, and is 0 outside them. The line lies within
-    so many ``boxes``, of which ``shared_boxes`` also hold the line before. It ``continues`` that
-    line's paragraph if only one line break parts them.
+    The rest tells how it follows the line before it in its zone. It lies within so many ``boxes``,
+    of which ``shared_boxes`` also hold that line. It ``continues`` that line's paragraph if only
+    one line break parts them.
     """
 
+    number: int
     text: str
     unlinked: int
-    blanks_before: int
-    standing: int
     is_title: bool
-    article: int
+    blanks_before: int
     boxes: int
     shared_boxes: int
     continues: bool
 
 
+@dataclass(eq=False)
+class Zone:
+    """The lines of a page or an element, without those of the zones within it.
+
+    Its ``mark`` is ``article``, ``main`` or nothing. It is ``suspect`` if it is a form or has a
+    name of furniture, and ``may_wrap`` the content all the same if it is a form or its name also
+    speaks of content. ``holds`` has the marks in and of it, and ``h1`` for a headline.
+    """
+
+    outer: Zone | None = None
+    mark: str = ""
+    suspect: bool = False
+    may_wrap: bool = False
+    lines: list[Line] = field(default_factory=list)
+    holds: set[str] = field(default_factory=set)
+    boxes_in_common: int = 0
+    tags_between: list[str] = field(default_factory=list)
+
+
+class Page(NamedTuple):
+    """All lines in order, and the zones that share them, each after the zone around it."""
+
+    lines: list[Line]
+    zones: list[Zone]
+
+
 class _Element(NamedTuple):
     tag: str
     hidden: bool
-    standing: int
+    in_content: bool
     boxes: int
+    zone: Zone
 
 
-def page_lines(html: str) -> list[Line]:
-    """The blocks of a page without its furniture, references decoded and white space folded."""
+def read_page(html: str) -> Page:
+    """The blocks of a page, with references decoded and white space folded."""
     reader = _LineReader()
     # Marked sections mean nothing in HTML, and some versions of the parser raise on odd ones.
     reader.feed(html.replace("<![", "<!_["))
     reader.close()
-    return reader.lines
+    for zone in reversed(reader.page.zones[1:]):
+        zone.holds.add(zone.mark)
+        zone.outer.holds |= zone.holds
+    return reader.page
+
+
+def _names(attributes: dict[str, str | None], *keys: str) -> list[set[str]]:
+    """The words of each name in these attributes."""
+    names = " ".join(attributes.get(key) or "" for key in keys).split()
+    telling = (name for name in names if not _DESCRIBING.search(name))
+    return [{word.lower() for word in _NAME_WORD.findall(name)} for name in telling]
 
 
-def _name_words(attributes: dict[str, str | None]) -> set[str]:
-    names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop"))
-    telling = (name for name in names.split() if not _DESCRIBING.search(name))
-    return {word.lower() for name in telling for word in _NAME_WORD.findall(name)}
+def _suggests_furniture(classes: list[set[str]], ids: list[set[str]]) -> bool:
+    """An id is often made of a heading, so none of its words is sure to tell."""
+    return any(words & SURE_WORDS for words in classes) or any(
+        words & FURNITURE_WORDS and words - FURNITURE_WORDS <= LAYOUT_WORDS
+        for words in classes + ids
+    )
 
 
 class _LineReader(HTMLParser):
@@ -92,44 +146,22 @@ class _LineReader(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__()
-        self.lines: list[Line] = []
-        self._open = [_Element("", False, 0, 0)]
+        self.page = Page([], [Zone()])
+        self._open = [_Element("", False, False, 0, self.page.zones[0])]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
         self._unlinked = 0
-        self._boxes_of_last_line = 0
-        self._boxes_in_common = 0
-        self._tags_between: list[str] = []
-        self._articles = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        is_block = tag in BLOCKS
-        if is_block:
+        if tag in BLOCKS:
             self._end_line(tag)
             if tag != "br" and self._open_tags["p"]:
                 self._close("p")
         while self._open[-1].tag in ENDED_BY.get(tag, ()):
             self._close(self._open[-1].tag)
-        if tag in VOID:
-            return
-
-        _, hidden, standing, boxes = self._open[-1]
-        # Some sites wrap the whole page in a form, or in a box that is named after its sidebar.
-        hidden = (hidden and tag != "main") or tag in FURNITURE
-        if not hidden and tag not in ("html", "body"):
-            attributes = dict(attrs)
-            words = {tag, *_name_words(attributes)} if is_block and attrs else {tag}
-            hidden = (
-                not FURNITURE_WORDS.isdisjoint(words)
-                or ("header" in words and not standing and CONTENT_WORDS.isdisjoint(words))
-                or "hidden" in attributes
-                or bool(attrs and _INVISIBLE.search(attributes.get("style") or ""))
-            )
-            marks = (tag, attributes.get("role"))
-            self._articles += standing < 2 and "article" in marks
-            standing = max(standing, 2 if "article" in marks else "main" in marks)
-        self._open.append(_Element(tag, hidden, standing, boxes + (tag in BOXES)))
-        self._open_tags[tag] += 1
+        if tag not in VOID:
+            self._open.append(self._element(tag, dict(attrs)))
+            self._open_tags[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -152,31 +184,55 @@ class _LineReader(HTMLParser):
         super().close()
         self._end_line("html")
 
+    def _element(self, tag: str, attributes: dict[str, str | None]) -> _Element:
+        _, hidden, in_content, boxes, zone = self._open[-1]
+        if tag in ("html", "body"):
+            attributes = {}
+        hidden = (hidden and tag != "main") or tag in FURNITURE or "hidden" in attributes
+        hidden = hidden or bool(attributes and _INVISIBLE.search(attributes.get("style") or ""))
+        if tag in BLOCKS and not hidden:
+            classes = _names(attributes, "class", "role", "itemprop")
+            ids = [] if tag in HEADINGS else _names(attributes, "id")
+            words = {tag}.union(*classes, *ids)
+            mark = min({tag, attributes.get("role")} & {"article", "main"}, default="")
+            of_content = not CONTENT_WORDS.isdisjoint(words - {tag})
+            hidden = "header" in words and not (in_content or of_content or mark)
+            suspect = tag == "form" or _suggests_furniture(classes, ids)
+            if mark or suspect:
+                zone = Zone(zone, mark, suspect, may_wrap=tag == "form" or of_content)
+                self.page.zones.append(zone)
+            in_content = in_content or bool(mark)
+        return _Element(tag, hidden, in_content, boxes + (tag in BOXES), zone)
+
     def _close(self, tag: str) -> None:
         """Close the innermost open element of this name, with all that is still open in it."""
         closed = None
         while closed != tag:
+            if self._open[-1].zone is not self._open[-2].zone:
+                self._end_line(tag)
             closed = self._open.pop().tag
             self._open_tags[closed] -= 1
-        self._boxes_in_common = min(self._boxes_in_common, self._open[-1].boxes)
+            *_, boxes, zone = self._open[-1]
+            zone.boxes_in_common = min(zone.boxes_in_common, boxes)
 
     def _end_line(self, tag: str) -> None:
+        *_, boxes, zone = self._open[-1]
         if text := " ".join("".join(self._parts).split()):
-            _, _, standing, boxes = self._open[-1]
-            crossed = self._boxes_of_last_line + boxes - 2 * self._boxes_in_common
+            crossed = (zone.lines[-1].boxes if zone.lines else 0) + boxes - 2 * zone.boxes_in_common
             line = Line(
+                len(self.page.lines),
                 text,
                 unlinked=min(self._unlinked, len(text)),
-                blanks_before=crossed + (not PARAGRAPHS.isdisjoint(self._tags_between)),
-                standing=standing,
                 is_title=self._open_tags["h1"] > 0,
-                article=self._articles if standing == 2 else 0,
+                blanks_before=crossed + (not PARAGRAPHS.isdisjoint(zone.tags_between)),
                 boxes=boxes,
-                shared_boxes=self._boxes_in_common,
-                continues=self._tags_between == ["br"],
+                shared_boxes=zone.boxes_in_common,
+                continues=zone.tags_between == ["br"],
             )
-            self.lines.append(line)
-            self._boxes_of_last_line = self._boxes_in_common = boxes
-            self._tags_between = []
+            self.page.lines.append(line)
+            zone.lines.append(line)
+            if line.is_title:
+                zone.holds.add("h1")
+            zone.boxes_in_common, zone.tags_between = boxes, []
         self._parts, self._unlinked = [], 0
-        self._tags_between.append(tag)
+        zone.tags_between.append(tag)
