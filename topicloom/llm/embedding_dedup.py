@@ -1,12 +1,12 @@
-"""Near-duplicate vectors through inverted lists of pivots, with the same links as all pairs give.
+"""Near-duplicate vectors through a pivot-permutation index.
 
-The distinct vectors are cut into shards that can be broadcast. One shard at a time is listed under
-its pivots, and each vector of that shard or a later one searches every list that could hold a link.
-So each pair is decided once, by its exact cosine or by a bound on it. A block of vectors gives one
-row per linked vector, never one per pair.
+A bounded sample of the vectors serves as pivots, and nothing else reaches the driver. Every
+distinct vector is described by its nearest pivots in order, and a shuffle puts it into the inverted
+lists of the first few. Two members of a list are candidates if their descriptions share enough
+pivots, and candidates are verified by their exact cosine. A long list is cut into tiles of bounded
+size. A tile gives one row per linked vector, never one per pair.
 
-The bound saves most where the vectors form separate clusters. Where they don't, as in a narrow
-cone, the work approaches that of all pairs.
+The pivots grow with the root of the number of vectors, so the work grows with its power of 1.5.
 """
 
 from __future__ import annotations
@@ -18,34 +18,46 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.llm.batches import prefer_small_batches
 from topicloom.llm.components import connected_components, local_stars, with_components
-from topicloom.llm.pivots import PivotLists, close_pairs, pivot_lists, unit_rows
-from topicloom.operators.layout import spread
+from topicloom.llm.pivots import permutations, shared_counts, spaced_out, unit_rows
+from topicloom.llm.tiles import by_tile, tile_sides
+from topicloom.operators.layout import Uses, join_lookup, spread
+from topicloom.operators.ranking import draw
+from topicloom.operators.vectors import extended_schema
 from topicloom.workspace import Sized, broadcast_limit, scratch_scope, snapshot
 
-# The share of the broadcast limit that a shard takes, since listing it makes several copies.
-SHARD_SHARE = 0.25
-_LINK_SCHEMA = "id long, root long, links long"
+PIVOTS_PER_ROOT = 8
+_LINK_SCHEMA = "id long, root long, links long, verified long"
 
 
 @dataclass(frozen=True)
 class EmbeddingDedup:
-    """Vectors are linked at a cosine of ``threshold`` or more.
-
-    The other settings steer the work, never the result. A shard's pivots are a sample of at most
-    ``max_pivots`` vectors, and ``block_vectors`` are compared with as many others at once.
+    """Vectors are linked at a cosine of ``threshold`` or more, and never below it.
+
+    A vector is described by its ``permutation`` nearest pivots of at most ``max_pivots``, and is
+    ``listed`` under the first so many. A pair is verified if it meets in a list and has ``shared``
+    pivots in common. The defaults find over 90% of the pairs that lie right at 0.95, and nearly all
+    closer ones. A lower threshold needs more lists. An ``exact`` search does without pivots and
+    compares all pairs in tiles, so its work grows with the square of the vectors. A tile compares
+    about ``block_vectors`` with as many others.
     """
 
     threshold: float = 0.95
-    max_pivots: int = 16384
+    max_pivots: int = 65536
+    permutation: int = 32
+    listed: int = 10
+    shared: int = 4
+    exact: bool = False
     block_vectors: int = 1024
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if not all(1 <= it <= self.permutation < 256 for it in (self.listed, self.shared)):
+            raise ValueError("listed and shared must be from 1 to permutation, which is below 256")
+
 
 def near_duplicate_vectors(
     embeddings: DataFrame, settings: EmbeddingDedup = EmbeddingDedup()
@@ -67,9 +79,9 @@ def near_duplicate_vectors(
         rows = snapshot(rows.withColumn("digest", digest)).frame
         distinct = rows.dropna(subset="vector").groupBy("digest", "vector")
         distinct = distinct.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-        distinct = snapshot(distinct)
+        distinct = snapshot(distinct, longest=F.max(F.size("vector")))
 
-        found = _search(distinct, settings)
+        found = find_links(distinct, settings).frame.where("links > 0")
         components = connected_components(found.select("id", "root"))
         totals = found.groupBy("id").agg(F.sum("links").alias("links"))
         classes = with_components(distinct.frame, components).join(totals, "id", "left")
@@ -91,29 +103,25 @@ def _if_usable(vector: Column) -> Column:
     return F.when(finite & F.exists(vector, lambda it: it != 0), vector)
 
 
-def _search(vectors: Sized, settings: EmbeddingDedup) -> DataFrame:
-    """Rows of ``id``, a ``root`` that it reaches, and a part of its number of ``links``."""
-    spark = vectors.frame.sparkSession
-    prefer_small_batches(spark)
-    shards = math.ceil(vectors.size / (SHARD_SHARE * broadcast_limit(spark)))
-    shard = F.pmod(F.xxhash64("id"), F.lit(shards))
-    rows = vectors.frame.select("id", "vector", "copies")
-    found = None
-    for number in range(shards):
-        members = rows.where(shard == number).toArrow().sort_by("id")
-        shipped = spark.sparkContext.broadcast(
-            {
-                width: pivot_lists(alike, settings.max_pivots, settings.seed)
-                for width, alike in _by_width(members)
-            }
-        )
-        links = _link(spread(rows.where(shard >= number), "id"), shipped, settings)
-        links = (links.union(found.frame) if found else links).groupBy("id", "root")
-        earlier, found = found, snapshot(links.agg(F.sum("links").alias("links")))
-        shipped.destroy()
-        if earlier:
-            earlier.discard()
-    return found.frame if found else spark.createDataFrame([], _LINK_SCHEMA)
+def find_links(vectors: Sized, settings: EmbeddingDedup) -> Sized:
+    """Rows of ``id``, a ``root`` that it reaches, and a part of its number of ``links``.
+
+    ``vectors`` has ``id``, ``vector`` and ``copies``, and the total ``longest``. The result's total
+    ``verified`` counts the pairs whose cosine had to decide.
+    """
+    described = snapshot(_with_permutations(vectors, settings)).frame
+    entries = described.withColumns(
+        {"width": F.size("vector"), "pivot": F.explode(F.slice("permutation", 1, settings.listed))}
+    )
+    inverted_list = ["width", "pivot"]
+    sizes = snapshot(entries.groupBy(inverted_list).count(), total=F.sum("count"))
+    uses = Uses(sizes.frame, sizes.totals["total"] or 0)
+    entries = join_lookup(entries, sizes, inverted_list, uses=uses).where(F.col("count") > 1)
+    blocks = F.ceil(F.col("count") / settings.block_vectors)
+    tiles = by_tile(entries, inverted_list, F.pmod(F.xxhash64("id"), blocks), blocks)
+    found = tiles.applyInArrow(lambda tile: _link_tile(tile, settings), _LINK_SCHEMA)
+    totals = (F.sum(name).alias(name) for name in ("links", "verified"))
+    return snapshot(found.groupBy("id", "root").agg(*totals), verified=F.sum("verified"))
 
 
 def _by_width(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
@@ -122,35 +130,63 @@ def _by_width(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
         yield width, rows.filter(pc.equal(widths, width))
 
 
-def _link(rows: DataFrame, shard: Broadcast, settings: EmbeddingDedup) -> DataFrame:
-    """The links of the rows with a shard, which has ``PivotLists`` for each length of vector."""
+def _draw_pivots(vectors: Sized, settings: EmbeddingDedup) -> dict[int, np.ndarray]:
+    """The pivots for each length of vector that has enough of them for lists to save work."""
+    rows = vectors.frame.select("id", "vector")
+    affordable = broadcast_limit(rows.sparkSession) // (8 * (vectors.totals["longest"] or 1))
+    count = min(settings.max_pivots, PIVOTS_PER_ROOT * math.isqrt(vectors.rows), affordable)
+    drawn = draw(rows, vectors.rows, "id", count, settings.seed, "turn")
+    # Pivots are kept half as far apart again, in cosine distance, as linked vectors can be.
+    cosine = 1 - 1.5 * (1 - settings.threshold)
+    by_width = _by_width(drawn.toArrow().sort_by("turn"))
+    spaced = ((width, spaced_out(unit_rows(alike["vector"]), cosine)) for width, alike in by_width)
+    enough = max(settings.listed**2, settings.permutation)
+    return {width: pivots for width, pivots in spaced if len(pivots) >= enough}
+
+
+def _with_permutations(vectors: Sized, settings: EmbeddingDedup) -> DataFrame:
+    """Add each ``permutation``. Vectors of a length without pivots all get the same: 0 alone."""
+    rows = spread(vectors.frame.select("id", "vector", "copies"), "id")
+    pivots = {} if settings.exact else _draw_pivots(vectors, settings)
+    shipped = rows.sparkSession.sparkContext.broadcast(pivots)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for width, alike in _by_width(pa.table(batch)):
-                if width in shard.value:
-                    for block in alike.to_batches(settings.block_vectors):
-                        yield _link_block(block, shard.value[width], settings)
-
-    return rows.mapInArrow(run, _LINK_SCHEMA)
-
-
-def _link_block(
-    block: pa.RecordBatch, lists: PivotLists, settings: EmbeddingDedup
-) -> pa.RecordBatch:
-    # A member of the lists is paired only with those before it, which takes each pair once.
-    before = pc.index_in(block["id"], pa.array(lists.ids)).fill_null(len(lists.ids)).to_numpy()
-    vectors = unit_rows(block["vector"])
-    pairs = close_pairs(vectors, before, lists, settings.threshold, settings.block_vectors)
-
-    ids = np.concatenate([lists.ids, block["id"].to_numpy()])
-    copies = np.concatenate([lists.copies, block["copies"].to_numpy()])
-    links = np.zeros(len(ids), np.int64)
-    stars = [np.empty((2, 0), np.int64)]
-    for row, other in pairs:
-        one = len(lists.ids) + row
-        np.add.at(links, one, copies[other])
-        np.add.at(links, other, copies[one])
-        stars.append([ends.to_numpy() for ends in local_stars(one, other).columns])
-    linked, root = (ends.to_numpy() for ends in local_stars(*np.hstack(stars)).columns)
-    return pa.record_batch({"id": ids[linked], "root": ids[root], "links": links[linked]})
+                numbers = np.zeros((len(alike), 1), np.int32)
+                if width in shipped.value:
+                    units = unit_rows(alike["vector"])
+                    numbers = permutations(units, shipped.value[width], settings.permutation)
+                offsets = np.arange(0, numbers.size + 1, numbers.shape[1], dtype=np.int32)
+                listed = pa.ListArray.from_arrays(offsets, numbers.ravel())
+                yield from alike.append_column("permutation", listed).to_batches()
+
+    return rows.mapInArrow(describe, extended_schema(rows, rows.columns, "permutation array<int>"))
+
+
+def _link_tile(tile: pa.Table, settings: EmbeddingDedup) -> pa.Table:
+    left, right, candidates = tile_sides(tile)
+    numbers = tile["permutation"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
+    needed = min(settings.shared, numbers.shape[1])
+    candidates &= shared_counts(numbers[left], numbers[right]) >= needed
+    # A pair that meets in several lists belongs to the one with the lowest number.
+    listed = numbers[:, : settings.listed]
+    is_lower = listed < tile["pivot"][0].as_py()
+    lower_lists = np.where(is_lower, listed, -1)[left], np.where(is_lower, listed, -2)[right]
+    candidates &= shared_counts(*lower_lists) == 0
+
+    rows, columns = candidates.any(axis=1), candidates.any(axis=0)
+    left, right, candidates = left[rows], right[columns], candidates[rows][:, columns]
+    vectors = unit_rows(tile["vector"])
+    row, column = np.nonzero(candidates & (vectors[left] @ vectors[right].T >= settings.threshold))
+    one, other = left[row], right[column]
+
+    ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
+    links, verified, roots = np.zeros_like(ids), np.zeros_like(ids), ids.copy()
+    np.add.at(links, one, copies[other])
+    np.add.at(links, other, copies[one])
+    verified[0] = candidates.sum()
+    linked, root = (ends.to_numpy() for ends in local_stars(one, other).columns)
+    roots[linked] = ids[root]
+    found = pa.table({"id": ids, "root": roots, "links": links, "verified": verified})
+    return found.filter(links + verified > 0)

@@ -1,34 +1,19 @@
-"""Inverted lists of vectors under their nearest reference points, searched without loss.
+"""Describing vectors by their nearest reference points, or pivots, in order.
 
-A vector is listed under its nearest reference point, or pivot. All members of a list thus lie on
-their pivot's side of the plane halfway to any other pivot, and a search can pass over a list if
-such a plane is out of reach. See Hjaltason and Samet, "Index-Driven Similarity Search in Metric
-Spaces" (2003), on generalised hyperplanes.
+Vectors that are close see the pivots in nearly the same order. See Amato and Savino, "Approximate
+Similarity Search in Metric Spaces Using Inverted Files" (2008), and Tellez, Chavez and Navarro,
+"Succinct Nearest Neighbor Search" (2013), on counting shared pivots.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-PIVOTS_PER_ROOT = 1
-ROWS_AT_ONCE = 512
-# More than rounding can change the distance of two unit vectors in double precision.
-SLACK = 1e-5
-
-
-class PivotLists(NamedTuple):
-    """Unit vectors of one length. Those of pivot ``n`` are at the places from ``starts[n]`` on."""
-
-    pivots: np.ndarray
-    starts: np.ndarray
-    vectors: np.ndarray
-    ids: np.ndarray
-    copies: np.ndarray
+# So many cosines are held at once.
+BLOCK_CELLS = 1 << 21
 
 
 def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -40,53 +25,40 @@ def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def pivot_lists(rows: pa.Table, max_pivots: int, seed: int) -> PivotLists:
-    """List rows of ``id``, ``vector`` and ``copies`` under a sample of them, larger for more."""
-    vectors = unit_rows(rows["vector"])
-    count = min(max_pivots, len(rows), PIVOTS_PER_ROOT * math.isqrt(len(rows)))
-    pivots = np.random.default_rng(seed).choice(vectors, max(count, 1), replace=False)
-    parts = np.split(vectors, range(ROWS_AT_ONCE, len(vectors), ROWS_AT_ONCE))
-    nearest = np.concatenate([(part @ pivots.T).argmax(axis=1) for part in parts])
-    order = nearest.argsort(kind="stable")
-    starts = np.searchsorted(nearest[order], np.arange(len(pivots) + 1))
-    ids, copies = rows["id"].to_numpy(), rows["copies"].to_numpy()
-    return PivotLists(pivots, starts, vectors[order], ids[order], copies[order])
-
-
-def lists_in_reach(vectors: np.ndarray, pivots: np.ndarray, threshold: float) -> np.ndarray:
-    """For each pivot and vector, whether a member of the list can reach a cosine of ``threshold``.
-
-    If ``x`` is nearest to pivot ``a`` and ``y`` to ``b``, then ``x·a - x·b <= |x - y| |a - b|``.
-    """
-    cosines = pivots @ vectors.T
-    apart = _distance(pivots @ pivots[cosines.argmax(axis=0)].T)
-    return cosines.max(axis=0) - cosines <= _distance(threshold) * apart + SLACK
-
-
-def close_pairs(
-    vectors: np.ndarray, before: np.ndarray, lists: PivotLists, threshold: float, block: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows of ``vectors`` and places in the lists, for all pairs at ``threshold`` or more.
+def spaced_out(drawn: np.ndarray, cosine: float) -> np.ndarray:
+    """The unit vectors that have less than this cosine with every one kept before them.
 
-    A vector is paired only with the places that come ``before`` its own entry there. Lists are
-    read ``block`` members at a time. Single precision rules out only what is further from the
-    threshold than its rounding can explain.
+    A crowd of near copies would otherwise give so many pivots that its members share none.
     """
-    rough = vectors.astype(np.float32)
-    lowest = threshold - (vectors.shape[1] + 4) * np.finfo(np.float32).eps
-    wanted = lists_in_reach(vectors, lists.pivots, threshold) & (lists.starts[:-1, None] < before)
-    for pivot in np.flatnonzero(wanted.any(axis=1)):
-        visitors, end = np.flatnonzero(wanted[pivot]), lists.starts[pivot + 1]
-        for start in range(lists.starts[pivot], end, block):
-            members = lists.vectors[start : min(start + block, end)]
-            best = (members.astype(np.float32) @ rough[visitors].T).max(axis=0)
-            hopeful = visitors[best >= lowest]
-            if len(hopeful):
-                earlier = start + np.arange(len(members)) < before[hopeful, None]
-                rows, columns = np.nonzero(earlier & (vectors[hopeful] @ members.T >= threshold))
-                if len(rows):
-                    yield hopeful[rows], start + columns
-
-
-def _distance(cosine: np.ndarray | float) -> np.ndarray:
-    return np.sqrt(np.maximum(2 - 2 * cosine, 0))
+    drawn, kept = drawn.astype(np.float32), np.ones(len(drawn), bool)
+    for rows in _row_blocks(len(drawn), len(drawn)):
+        for row, near in enumerate(drawn[rows] @ drawn[: rows.stop].T >= cosine, rows.start):
+            kept[row] = not (near[:row] & kept[:row]).any()
+    return drawn[kept]
+
+
+def permutations(vectors: np.ndarray, pivots: np.ndarray, length: int) -> np.ndarray:
+    """For each unit vector, the numbers of so many of the pivots, the nearest first."""
+    found = np.empty((len(vectors), length), np.int32)
+    for rows in _row_blocks(len(vectors), len(pivots)):
+        apart = -vectors[rows].astype(np.float32) @ pivots.T
+        nearest = np.argpartition(apart, length - 1, axis=1)[:, :length]
+        order = np.take_along_axis(apart, nearest, axis=1).argsort(axis=1)
+        found[rows] = np.take_along_axis(nearest, order, axis=1)
+    return found
+
+
+def shared_counts(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many numbers each row of ``left`` has in common with each of ``right``."""
+    known, places = np.unique(np.concatenate([left.ravel(), right.ravel()]), return_inverse=True)
+    holders = np.zeros((len(known), len(right)), np.uint8)
+    holders[places[left.size :].reshape(right.shape), np.arange(len(right))[:, None]] = 1
+    counts = np.zeros((len(left), len(right)), np.uint8)
+    for column in places[: left.size].reshape(left.shape).T:
+        counts += holders[column]
+    return counts
+
+
+def _row_blocks(n_rows: int, n_columns: int) -> Iterator[slice]:
+    step = max(BLOCK_CELLS // max(n_columns, 1), 1)
+    return (slice(start, start + step) for start in range(0, n_rows, step))
