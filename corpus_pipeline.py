@@ -1,7 +1,9 @@
 """From raw documents to a tokenised training mix, with the operators of ``topicloom.llm``.
 
 Each stage is a function of a session, the documents that the stage before kept, and the folder of
-the input tables. All but the last return the columns of the documents.
+the input tables. All but the last return the columns of the documents. Every stage reads texts
+whole however long they are, carries further columns of any name along with their nulls, and turns
+an empty table into an empty table.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUT
 """
@@ -14,8 +16,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicloom.functions.names import unused_name
 from topicloom.llm import sentence_pieces
-from topicloom.llm.batches import unused_name
+from topicloom.llm.batches import prefer_small_batches
 from topicloom.llm.language_id import fit_languages, keep_languages
 from topicloom.llm.mixing import apply_mix, cycling_weights, plan_mix
 from topicloom.llm.near_dedup import drop_near_duplicates
@@ -27,15 +30,22 @@ from topicloom.workspace import new_folder, save, scratch_scope
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' labels, and drop texts that are clearly in none.
+    """Learn the languages from the documents' labels, and drop texts that are mostly in none.
 
-    Null and letterless texts go. Labels only train: a document without one is judged like the rest.
+    A text stays if its clear passages give the learned languages together a score of 0.5, so it may
+    mix them. Null, empty and letterless texts go. Labels only train: a document without one is
+    judged like the rest. Repeated rows train once, and all stay or all go.
     """
+    prefer_small_batches(spark)
     return keep_languages(docs, fit_languages(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates. Rows without an id or without words stay."""
+    """Keep one row of each group of near duplicates: the smallest id, then the smallest text.
+
+    Rows with one id become one row. Otherwise, rows without an id or without words stay.
+    """
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -43,8 +53,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut out long passages that an earlier document holds, and drop texts that are cut away whole.
 
     ``n_chars`` follows each cut. Rows without a cut stay as they are, null and empty texts too.
+    Rows with one id don't cut each other, and a row without an id neither loses nor causes a cut.
     """
-    removed = unused_name(docs, "removed")
+    prefer_small_batches(spark)
+    removed = unused_name("removed", docs)
     was_cut = F.size(removed) > 0
     rows = remove_repeated_passages(docs, removed=removed).where(~was_cut | (F.col("text") != ""))
     n_chars = F.when(was_cut, F.length("text")).otherwise(F.col("n_chars"))
@@ -54,13 +66,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop and repeat whole documents, up to three times, until the sources weigh 1, 2, 3, 1, ...
 
-    Null is a source too, the last. Repeats of a document have its id.
+    Null is a source too, the last. Repeats of a document have its id. Rows with one id and source
+    are drawn together, null and empty texts weigh nothing, and ties fall by a hash of the id.
     """
     return apply_mix(docs, plan_mix(docs, cycling_weights(docs)))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ``ids``, none for null, and count ``n_tokens``."""
+    """Replace each text by its SentencePiece ``ids``, and count them as ``n_tokens``.
+
+    Columns that already have those names are replaced. Null and empty texts get no ids, and
+    repeated rows stay repeated.
+    """
+    prefer_small_batches(spark)
     encoded = sentence_pieces.encode(docs, sentence_pieces.load_model())
     return encoded.withColumn("n_tokens", F.array_size("ids").cast("long"))
 

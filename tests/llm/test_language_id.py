@@ -8,7 +8,12 @@ import pytest
 from tests.llm.corpus import CLASHING_NAMES, SYLLABLES, prose, table, with_clashing_columns
 from tests.support import rows_of, stored_rows
 from topicloom.llm import byte_gru
-from topicloom.llm.language_id import fit_languages, identify_languages, keep_languages
+from topicloom.llm.language_id import (
+    LanguageModel,
+    fit_languages,
+    identify_languages,
+    keep_languages,
+)
 from topicloom.llm.queries import document_languages
 
 LABELLED = "text string, lang string"
@@ -40,6 +45,57 @@ def test_backpropagation_agrees_with_finite_differences():
         assert (slope * nudge).sum() == pytest.approx((loss(up) - loss(down)) / 2, rel=1e-4)
 
 
+def plain_pooled(weights, text):
+    """The network one number at a time."""
+    units, labels = range(weights.inputs.shape[-1]), range(len(weights.bias))
+
+    def squash(value):
+        return value / (1 + abs(value))
+
+    def states(window, way):
+        state = [0.0 for _ in units]
+        for byte in window:
+            given, following = weights.inputs[:, byte + way * byte_gru.SYMBOLS], []
+            for to in units:
+                inward = weights.recurrent[:, way, :, to]
+                recalled = [sum(state[at] * gate[at] for at in units) for gate in inward]
+                update, reset = ((squash(given[it, to] + recalled[it]) + 1) / 2 for it in (0, 1))
+                proposal = squash(given[2, to] + reset * recalled[2])
+                following.append((1 - update) * state[to] + update * proposal)
+            yield (state := following)
+
+    pooled = np.zeros(len(labels))
+    for start in range(0, len(text), byte_gru.WINDOW):
+        window = text[start : start + byte_gru.WINDOW]
+        from_the_end = [byte_gru.PADDING] * (byte_gru.WINDOW - len(window)) + [*window[::-1]]
+        for forward, backward in zip(states(window, 0), list(states(from_the_end, 1))[::-1]):
+            read = weights.readout[0] @ forward + weights.readout[1] @ backward
+            odds = np.exp(read + weights.bias[:, 0])
+            pooled += odds / odds.sum() / len(text)
+    return pooled
+
+
+def test_pooled_probabilities_equal_a_plain_forward_pass():
+    weights = byte_gru.initial_weights(3, 4, np.random.default_rng(1))
+    texts = [prose(1, 30, "cc").encode(), b"", b"x", b"y" * byte_gru.WINDOW]
+    expected = np.array([plain_pooled(weights, text) for text in texts])
+    assert byte_gru.label_texts(weights, texts) == pytest.approx(expected, abs=1e-5)
+
+
+def test_a_tie_goes_to_the_first_name_and_an_unclear_text_is_rejected(spark, model):
+    blind = model.weights._replace(readout=0 * model.weights.readout, bias=0 * model.weights.bias)
+    undecided, docs = LanguageModel(model.languages, blind), table(spark, [(1, "any text")])
+    assert rows_of(identify_languages(docs, undecided)) == [(1, "any text", "aa", 0.3333)]
+    assert rows_of(keep_languages(docs, undecided)) == []
+
+
+def test_a_clean_text_in_three_languages_stays_if_most_of_it_is_wanted(spark, model):
+    parts = (prose(1, 400, lang).encode()[:1500].decode(errors="ignore") for lang in SYLLABLES)
+    docs = table(spark, [(1, " ".join(parts))])
+    kept = [keep_languages(docs, model, it).count() for it in (None, ["aa", "cc"], ["bb"])]
+    assert kept == [1, 1, 0]
+
+
 def test_every_byte_of_a_long_text_counts(spark, model):
     text = f"{prose('x', 20_000, 'aa')} {prose('y', 30_000, 'cc')}"
     share = len(prose("y", 30_000, "cc").encode()) / len(text.encode())

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import CLASHING_NAMES, table, with_clashing_columns
-from tests.support import rows_of
+from tests.support import rows_of, stored_rows
 from topicloom.llm import cube, mixing
 from topicloom.llm.mixing import Mix, apply_mix, cycling_weights, plan_mix
+from topicloom.llm.queries import source_mix
 
 DOCS, WEIGHTS = "doc_id long, source string, text string", "source string, weight double"
 
@@ -82,3 +83,31 @@ def test_a_table_without_words(spark, rows):
     docs = table(spark, rows, DOCS)
     plan = plan_mix(docs, cycling_weights(docs))
     assert sorted(rows_of(plan)) == [(doc_id, source, 0, 0, 0, 0) for doc_id, source, _ in rows]
+
+
+def plain_targets(sizes):
+    """Water-filling: cap the sources that are above three times their size, and share again."""
+    names = sorted(sizes, key=lambda name: (name is None, name))
+    weights, targets = {name: at % 3 + 1 for at, name in enumerate(names)}, {}
+    while True:
+        level = (sum(sizes.values()) - sum(targets.values())) / sum(weights.values())
+        capped = {it: 3 * sizes[it] for it in weights if level * weights[it] > 3 * sizes[it]}
+        if not capped:
+            return targets | {name: level * weight for name, weight in weights.items()}
+        targets |= capped
+        weights = {name: weight for name, weight in weights.items() if name not in capped}
+
+
+def test_the_shared_table_meets_the_targets_of_plain_water_filling(spark, data_dir):
+    sizes, taken, words = Counter(), Counter(), {}
+    for doc_id, source, text in stored_rows(data_dir, "documents", "doc_id", "source", "text"):
+        words[doc_id] = len((text or "").encode().split())
+        sizes[source] += words[doc_id]
+    targets, found = plain_targets(sizes), rows_of(source_mix(spark, data_dir))
+    assert sorted(row[:2] for row in found) == sorted(words.items())
+    for _, size, source_size, target, its_words, source, _ in found:
+        assert (source_size, target) == (sizes[source], pytest.approx(targets[source]))
+        assert its_words <= 3 * size
+        taken[source] += its_words
+    for source, target in targets.items():
+        assert abs(taken[source] - target) <= max(row[1] for row in found if row[5] == source)

@@ -3,11 +3,14 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, SYLLABLES, prose, reworded, table, with_clashing_columns
-from tests.support import rows_of
+from tests.support import assert_rows, rows_of
+from topicloom.functions.names import named
 from topicloom.llm.sentence_pieces import decode, load_model
+from topicloom.workspace import save
 
 LANGUAGES = list(SYLLABLES)
 PASSAGE = prose("passage", 70)
@@ -22,6 +25,7 @@ PLANTED = {
     106: f"{prose(106, 150)} 2 {PASSAGE}",
     107: PASSAGE,
     108: prose(108, 30_000),
+    109: " ".join(prose(109, 100, lang) for lang in LANGUAGES),
 }
 
 
@@ -42,9 +46,9 @@ def after(spark, folder, stage, *columns):
 
 def test_each_filter_drops_its_own_faults_and_nothing_else(spark, folder):
     for stage, planted in [
-        ("language_id", [5, 103, 104, 105, 106, 107, 108]),
-        ("near_dedup", [105, 106, 107, 108]),
-        ("substring_dedup", [105, 106, 108]),
+        ("language_id", [5, 103, 104, 105, 106, 107, 108, 109]),
+        ("near_dedup", [105, 106, 107, 108, 109]),
+        ("substring_dedup", [105, 106, 108, 109]),
     ]:
         kept = [doc_id for (doc_id,) in after(spark, folder, stage, "doc_id")]
         assert sorted(kept) == sorted([*CLEAN, *planted])
@@ -71,6 +75,20 @@ def test_all_stages_but_the_last_keep_the_columns(spark, folder):
         assert spark.read.parquet(f"{folder}/out/{name}").dtypes == given
 
 
+def test_every_stage_carries_clashing_columns_when_nothing_can_be_broadcast(
+    spark, folder, limit_broadcasts
+):
+    limit_broadcasts(1)
+    extra = ["a.b", "_key", "_salt", "_salts", "removed"]
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = docs.withColumns({name: F.lit(name) for name in [*extra, "ids", "n_tokens"]})
+    for name, stage in corpus_pipeline.STAGES:
+        docs = save(stage(spark, docs, str(folder)), f"{folder}/shuffled/{name}")
+        compared = ["doc_id", "n_tokens" if name == "tokenize" else "text"]
+        assert_rows(docs.select(compared), after(spark, folder, name, *compared))
+        assert set(rows_of(docs.select(*map(named, extra)))) == {tuple(extra)}
+
+
 def test_a_second_run_repeats_no_finished_stage(spark, folder, monkeypatch):
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(it, None) for it, _ in corpus_pipeline.STAGES])
     assert corpus_pipeline.run(spark, str(folder), f"{folder}/out").count() > len(CLEAN)

@@ -7,8 +7,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import CLASHING_NAMES, prose, reworded, table, with_clashing_columns
-from tests.support import rows_of
+from tests.support import rows_of, stored_rows
 from topicloom.llm.gear_chunks import GEARS, chunk_bounds, gear_hashes
+from topicloom.llm.queries import deduplicated_passages
 from topicloom.llm.substring_dedup import remove_repeated_passages
 
 
@@ -113,3 +114,17 @@ def test_odd_rows_keep_their_other_columns(spark, limit_broadcasts):
 
 def test_an_empty_table(spark):
     assert rows_of(remove_repeated_passages(table(spark, []))) == []
+
+
+def test_the_shared_table_loses_its_repeats_of_fifty_words(spark, data_dir):
+    texts = dict(stored_rows(data_dir, "documents", "doc_id", "text"))
+    seen, repeating = set(), set()
+    for doc_id in sorted(texts):
+        words = (texts[doc_id] or "").split()
+        windows = {" ".join(words[at : at + 50]) for at in range(len(words) - 49)}
+        if not seen.isdisjoint(windows):
+            repeating.add(doc_id)
+        seen |= windows
+    found = dict(rows_of(deduplicated_passages(spark, data_dir).select("doc_id", "text")))
+    cut = {doc_id for doc_id in texts if found[doc_id] != texts[doc_id]}
+    assert repeating and len(cut ^ repeating) <= 0.02 * len(repeating)

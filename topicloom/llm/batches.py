@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from topicloom.functions.names import named
+
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
 PIECE_BYTES = 1 << 20
@@ -24,7 +26,8 @@ def prefer_small_batches(spark: SparkSession) -> None:
     """Have the session send Python ``BATCH_BYTES`` at a time, unless it was given a size itself.
 
     Long texts fill Spark's default of 64 MB, and each task holds several copies of a batch outside
-    the heap, which the executor's memory overhead has to bear.
+    the heap, which the executor's memory overhead has to bear. The jobs call this, but the
+    operators leave their caller's session alone.
     """
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
@@ -54,7 +57,6 @@ def map_texts(
     Each task calls ``start_task`` once. The function that it gets turns a list of UTF-8 texts, in
     which null is empty, into the values of each new column. Columns with those names are replaced.
     """
-    prefer_small_batches(rows.sparkSession)
     added = StructType.fromDDL(schema)
     carried = rows.drop(text, *added.names).schema
     types = to_arrow_schema(added).types
@@ -72,16 +74,3 @@ def map_texts(
     inputs = [*map(named, carried.names), utf8(text)]
     numbered = rows.select(*(column.alias(f"input_{at}") for at, column in enumerate(inputs)))
     return numbered.mapInArrow(run, StructType([*carried, *added]))
-
-
-def named(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`{}`".format(name.replace("`", "``")))
-
-
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that clashes with none of the caller's."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name

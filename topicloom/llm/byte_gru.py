@@ -118,15 +118,19 @@ def label_positions(weights: Weights, windows: np.ndarray) -> np.ndarray:
     return _read_out(weights, _states(weights, _both_ways(windows), None)) * (windows != PADDING)
 
 
-def label_texts(weights: Weights, texts: Sequence[bytes]) -> np.ndarray:
-    """For each text, the mean over all its bytes of each label's probability; zeros if empty."""
+def label_texts(weights: Weights, texts: Sequence[bytes], least: float = 0.0) -> np.ndarray:
+    """For each text, the mean over all its bytes of each label's probability; zeros if empty.
+
+    A window adds nothing for a label whose mean probability in that window is below ``least``.
+    """
     windows, owners = cut_windows(texts)
     totals = np.zeros((len(texts), len(weights.bias)))
     for start in range(0, len(owners), WINDOWS_AT_ONCE):
         some = slice(start, start + WINDOWS_AT_ONCE)
         by_window = label_positions(weights, windows[:, some]).sum(axis=1, dtype=np.float64)
+        by_window[by_window < least * by_window.sum(axis=0)] = 0
         np.add.at(totals, owners[some], by_window.T)
-    return totals / np.maximum(totals.sum(axis=1, keepdims=True), 1e-9)
+    return totals / np.maximum(np.fromiter(map(len, texts), np.int64), 1)[:, None]
 
 
 def gradients(weights: Weights, windows: np.ndarray, labels: np.ndarray) -> Weights:

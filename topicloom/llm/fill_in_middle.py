@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.llm.batches import pieces, unused_name, utf8
+from topicloom.functions.names import unused_name
+from topicloom.llm.batches import pieces, utf8
 from topicloom.llm.utf8_index import ExceptionIndex
 
 _CUT_FIELDS = ("n", "prefix_chars", "middle_chars", "prefix_bytes", "middle_bytes")
@@ -64,7 +65,7 @@ def fill_in_middle(docs: DataFrame, settings: Infilling = Infilling()) -> DataFr
         stays |= text.contains(mark)
     form = F.when(stays, "plain").when(order % 100 < settings.spm_percent, "spm").otherwise("psm")
 
-    cuts_name = unused_name(docs, "cuts")
+    cuts_name = unused_name("cuts", docs)
     cuts, is_cut = F.col(cuts_name), F.col("form") != "plain"
     rows = docs.withColumn(cuts_name, _cutter(settings.unit)(utf8(text), one, other))
     rows = rows.withColumns({"n": cuts["n"], "form": form})

@@ -38,7 +38,10 @@ class Fingerprinter:
             raise ValueError("bins must be a power of two from 64, and bits one up to 16")
 
     def add_to(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """Add or replace ``fingerprint``. Rows stay as they are, repeated or with nulls."""
+        """Add or replace ``fingerprint``, as ``of`` gives it for texts of any length.
+
+        Rows stay as they are, repeated or with nulls. An empty table gives an empty table.
+        """
         return docs.withColumn("fingerprint", self.of(F.col(text)))
 
     def of(self, text: Column) -> Column:

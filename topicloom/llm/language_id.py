@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.llm import byte_gru
-from topicloom.llm.batches import pieces, prefer_small_batches, utf8
+from topicloom.llm.batches import pieces, utf8
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
+# A window of bytes is taken to be in a language from this probability on.
+WINDOW_CONFIDENCE = 0.5
 _LETTER = r"\p{L}"
 _TICKETS = 1 << 52
 
@@ -96,8 +98,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     """Add or replace ``lang_pred`` and ``score`` as ``language_of`` gives them.
 
     Only the text is read, and all of it. Rows stay as they are, repeated or with nulls elsewhere.
+    An empty table gives an empty table.
     """
-    prefer_small_batches(docs.sparkSession)
     found = language_of(F.col(text), model)
     return docs.withColumns({"lang_pred": found["lang_pred"], "score": found["score"]})
 
@@ -109,14 +111,28 @@ def keep_languages(
     min_score: float = 0.5,
     text: str = "text",
 ) -> DataFrame:
-    """The rows, unchanged, that score at least ``min_score`` in a wanted language.
-
-    By default every learned language is wanted. Null and letterless texts are always rejected. A
-    model that has learned nothing has no ground to reject any other text.
+    """The rows, unchanged, that score at least ``min_score`` in the wanted languages together.
+
+    Each window of a text counts for the language that has ``WINDOW_CONFIDENCE`` in it, if any, with
+    that probability. The wanted languages must also outscore the others. So a text that changes
+    between wanted languages stays, and one that is unclear throughout goes. By default every
+    learned language is wanted. Null and letterless texts are always rejected. A model that has
+    learned nothing has no ground to reject any other text. Texts are read whole, repeated rows fare
+    alike, and an empty table gives an empty table.
     """
+    has_letter = F.col(text).rlike(_LETTER)
     if model.weights is None:
-        return docs.where(F.col(text).rlike(_LETTER))
-    prefer_small_batches(docs.sparkSession)
-    found = language_of(F.col(text), model)
+        return docs.where(has_letter)
     accepted = set(model.languages if wanted is None else wanted) - {UNDETERMINED}
-    return docs.where(found["lang_pred"].isin(sorted(accepted)) & (found["score"] >= min_score))
+    is_wanted = np.array([name in accepted for name in model.languages])
+
+    @F.arrow_udf("boolean")
+    def qualifies(texts: pa.Array) -> pa.Array:
+        sure = np.zeros((len(texts), len(is_wanted)))
+        for piece in pieces(texts):
+            contents = texts[piece].to_pylist()
+            sure[piece] = byte_gru.label_texts(model.weights, contents, WINDOW_CONFIDENCE)
+        score = sure @ is_wanted
+        return pa.array((score >= min_score) & (score > sure @ ~is_wanted))
+
+    return docs.where(has_letter & qualifies(utf8(text)))

@@ -58,7 +58,9 @@ def plan_mix(
 
     Null is a source like any other. A source without a positive weight gives nothing, and repeated
     weights add up. Rows with the same id, even a null one, and the same source are one document
-    whose sizes add up. Null and empty texts have size 0. An empty table gives an empty table.
+    whose sizes add up. Null and empty texts have size 0. A very long text is counted and taken
+    whole or not at all. Ties between equal sizes fall by a hash of the id. An empty table gives an
+    empty table.
     """
     size = F.greatest(word_count("text") if size is None else size, F.lit(0)).cast("long")
     # As a field of a struct, a null source equals itself in joins.

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from topicloom.functions.names import named
 from topicloom.llm import set_sketch
-from topicloom.llm.batches import map_texts, named
+from topicloom.llm.batches import map_texts
 from topicloom.llm.components import connected_components, merge_components, with_components
 from topicloom.llm.near_pairs import NearDedup, link_tiles, screen_pairs, verify_pairs
 from topicloom.llm.shingles import count_unique_shingles, shingle_set

@@ -23,7 +23,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
-from topicloom.llm.batches import map_texts, pieces, unused_name, utf8
+from topicloom.functions.names import unused_name
+from topicloom.llm.batches import map_texts, pieces, utf8
 from topicloom.llm.firsts import with_first_holder
 from topicloom.llm.gear_chunks import HASH_BYTES, chunk_bounds
 from topicloom.operators.layout import rows_with_keys
@@ -77,7 +78,7 @@ def remove_repeated_passages(
 
     same = [runs["id"] == F.col("doc.doc_id"), runs["version"] == F.xxhash64("doc.text")]
     touched = F.when(F.isnotnull("runs.ends"), utf8("doc.text"))
-    cut = unused_name(docs, f"{removed}_cut")
+    cut = unused_name(f"{removed}_cut", docs)
     rows = docs.alias("doc").join(runs, same, "left")
     rows = rows.select("doc.*", _cut(touched, F.col("runs.ends"), settings).alias(cut))
     changed = {"text": F.coalesce(F.col(cut)["text"], "text"), removed: F.col(cut)["removed"]}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from topicloom.llm.batches import prefer_small_batches
 from topicloom.sources import files
 
 # Spark gives no scan task less than about this much, however many cores are idle.
@@ -11,7 +12,11 @@ SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str, key: str | None = None) -> DataFrame:
-    """Read ``NAME.parquet``. A table too small to occupy every core is dealt out by any ``key``."""
+    """Read ``NAME.parquet`` at the start of a job, whose session is to ``prefer_small_batches``.
+
+    A table too small to occupy every core is dealt out by its ``key``, if one is given.
+    """
+    prefer_small_batches(spark)
     path = f"{data_dir}/{name}.parquet"
     table = spark.read.parquet(path)
     cores = spark.sparkContext.defaultParallelism
