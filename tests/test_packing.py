@@ -94,7 +94,7 @@ def test_each_index_entry_addresses_exactly_its_article(
 def test_an_empty_dump_gives_no_file(spark, own_dir, out_dir):
     add_rows(own_dir, dump_pages=[])
     assert rows_of(pack_article_files(spark, own_dir, out_dir)) == []
-    assert [path.name for path in Path(out_dir, "docs").iterdir()] == ["_SUCCESS"]
+    assert [path.name for path in Path(out_dir, "docs").glob("[!.]*")] == ["_SUCCESS"]
 
 
 def test_a_hundred_files_share_a_folder(spark, tmp_path):

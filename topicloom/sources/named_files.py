@@ -14,11 +14,12 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
-from pyspark.sql.types import StructType
 
 from topicloom.sources import files
 
+# The subfolder in which a file lies until it is whole.
+_STAGING = "_staging"
+
 
 def write_files(pieces: DataFrame, folder: str, compress: bool = False) -> None:
     """Make a new folder of files from rows of a relative ``path`` and a ``line`` to put there.
@@ -31,56 +32,40 @@ def write_files(pieces: DataFrame, folder: str, compress: bool = False) -> None:
         raise FileExistsError(folder)
     pieces, address = pieces.select("path", "line"), files.address(spark, draft)
     if _arrow_can_open(address):
-        spark.dataSource.register(NamedFiles)
-        writer = pieces.write.format(NamedFiles.name()).mode("append")
-        writer.option("compress", compress).save(address)
+        _write_in_tasks(pieces, address, compress)
     else:
         _write_and_rename(pieces, draft, compress)
+    files.remove(spark, f"{draft}/{_STAGING}")
+    files.mark_complete(spark, draft)
     files.move(spark, draft, folder)
 
 
-class NamedFiles(DataSource):
-    """The sink of ``write_files``. Tasks write their files themselves, under the final names."""
-
-    @classmethod
-    def name(cls) -> str:
-        return "named_files"
-
-    def writer(self, schema: StructType, overwrite: bool) -> DataSourceArrowWriter:
-        return _FileWriter(self.options["path"], self.options["compress"] == "true")
-
+def _within(folder: str, path: str) -> str:
+    if any(step in ("", ".", "..") for step in path.split("/")):
+        raise ValueError(f"{path!r} isn't a path within the folder")
+    return f"{folder}/{path}"
 
-class _FileWriter(DataSourceArrowWriter):
-    """A file is written aside and then moved in, so a task that runs twice or dies does no harm."""
 
-    def __init__(self, address: str, compress: bool):
-        self.address = address
-        self.compress = compress
-        self.attempts = f"_attempts-{uuid.uuid4().hex}"
+def _write_in_tasks(pieces: DataFrame, address: str, compress: bool) -> None:
+    """A task writes a file aside and then moves it in, so it does no harm if it dies or repeats."""
 
-    def write(self, batches: Iterator[pa.RecordBatch]) -> WriterCommitMessage:
-        system, folder = FileSystem.from_uri(self.address)
-        system.create_dir(f"{folder}/{self.attempts}")
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, folder = FileSystem.from_uri(address)
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         for path, lines in groupby(rows, itemgetter(0)):
-            if any(step in ("", ".", "..") for step in path.split("/")):
-                raise ValueError(f"{path!r} isn't a path within the folder")
-            attempt = f"{folder}/{self.attempts}/{uuid.uuid4().hex}"
+            attempt, target = f"{folder}/{_STAGING}/{uuid.uuid4().hex}", _within(folder, path)
+            for name in (attempt, target):
+                system.create_dir(posixpath.dirname(name))
             with (
-                system.open_output_stream(attempt) as raw,
-                bz2.open(raw, "wb") if self.compress else nullcontext(raw) as stream,
+                system.open_output_stream(attempt, buffer_size=1 << 20) as raw,
+                bz2.open(raw, "wb") if compress else nullcontext(raw) as stream,
             ):
                 for _, line in lines:
                     stream.write(f"{line}\n".encode())
-            system.create_dir(posixpath.dirname(f"{folder}/{path}"))
-            system.move(attempt, f"{folder}/{path}")
-        return WriterCommitMessage()
+            system.move(attempt, target)
+            yield pa.record_batch({"path": [path]})
 
-    def commit(self, messages: list[WriterCommitMessage | None]) -> None:
-        system, folder = FileSystem.from_uri(self.address)
-        system.create_dir(f"{folder}/{self.attempts}")
-        system.delete_dir(f"{folder}/{self.attempts}")
-        system.open_output_stream(f"{folder}/{files.SUCCESS}").close()
+    pieces.mapInArrow(write, "path string").write.format("noop").mode("append").save()
 
 
 def _arrow_can_open(address: str) -> bool:
@@ -92,8 +77,8 @@ def _arrow_can_open(address: str) -> bool:
 
 
 def _write_and_rename(pieces: DataFrame, folder: str, compress: bool) -> None:
-    """The same for a store that only Hadoop reaches, at the price of one rename for each file."""
-    spark, staging = pieces.sparkSession, f"{folder}/_staging"
+    """For a store that only Hadoop reaches; the driver then has to rename each file."""
+    spark, staging = pieces.sparkSession, f"{folder}/{_STAGING}"
     numbered = pieces.select(
         F.hex("path").alias("path"), F.monotonically_increasing_id().alias("place"), "line"
     )
@@ -102,6 +87,4 @@ def _write_and_rename(pieces: DataFrame, folder: str, compress: bool) -> None:
     for name in files.names_in(spark, staging):
         [written] = files.names_in(spark, f"{staging}/{name}")
         path = bytes.fromhex(name.removeprefix("path=")).decode()
-        files.move(spark, f"{staging}/{name}/{written}", f"{folder}/{path}")
-    files.remove(spark, staging)
-    files.mark_complete(spark, folder)
+        files.move(spark, f"{staging}/{name}/{written}", _within(folder, path))
