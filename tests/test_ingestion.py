@@ -17,6 +17,7 @@ from tests.support import (
     run_sql,
     stored_rows,
 )
+from topicloom.functions.strict_json import could_exceed_limits
 from topicloom.functions.titles import negative_id
 from topicloom.operators.posts import accepted, parse_posts
 from topicloom.plans import ingestion, ingestion_sql
@@ -171,3 +172,9 @@ def test_recovered_lines_convert_with_ids_of_their_own(spark, own_dir, out_dir):
     assert_rows(recovered, [("feed", offset, 1, 'it\'s "so"', 2) for offset in (0, 1)])
     posts = dict(rows_of(ingestion.convert_folder(spark, f"{out_dir}/recovered_lines", out_dir)))
     assert list(posts.values()) == ['it\'s "so"'] * 2 and max(posts) < 0
+
+
+def test_only_lines_that_could_exceed_the_parsers_limits_are_read_twice(spark):
+    ordinary = '{"id": 1, "tags": [{}, {}], "text": "%s"}' % ("word " * 1000)
+    lines = [ordinary, "[{" * 201, '{"%s": 1}' % ("k" * 10_000)]
+    assert apply_to(spark, could_exceed_limits, lines) == [False, True, True]

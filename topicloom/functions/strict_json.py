@@ -40,17 +40,25 @@ def document(text: Column) -> Column:
 
     No option lifts the limits of Spark's parser on depth and on the length of keys. So a long text
     that it rejects gets a second reading, once the standard library has checked and emptied its
-    deepest values and longest keys. Only such texts go to Python. ``text`` should be a column.
+    deepest values and longest keys. Only such texts go to Python, and a text that can't exceed the
+    limits is parsed just once. ``text`` should be a column.
     """
 
     @F.pandas_udf(StringType())
     def within_limits(texts: pd.Series) -> pd.Series:
         return texts.map(_within_limits, na_action="ignore")
 
-    doubtful = F.when((F.octet_length(text) > _SAFE_DEPTH) & _read(text).isNull(), text)
+    doubtful = F.when(could_exceed_limits(text) & _read(text).isNull(), text)
     return let(F.coalesce(within_limits(doubtful), text), _read)
 
 
+def could_exceed_limits(text: Column) -> Column:
+    """Whether a text has room for an overlong key, or enough brackets to nest too deep."""
+    size, unopened = F.octet_length(text), F.replace(F.replace(text, F.lit("[")), F.lit("{"))
+    has_many_brackets = (size > _SAFE_DEPTH) & (size - F.octet_length(unopened) > _SAFE_DEPTH)
+    return (size > _SAFE_KEY_LENGTH) | has_many_brackets
+
+
 def _within_limits(text: str) -> str | None:
     """The text with those parts emptied; None if one of them is invalid."""
     kept: list[str] = []
