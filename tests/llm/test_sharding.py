@@ -3,6 +3,9 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations, product
+
+import pytest
 
 from tests.llm.corpus import table, with_clashing_columns
 from tests.support import rows_of, stored_rows
@@ -34,6 +37,34 @@ def test_communities_come_together_though_no_shard_has_room(spark):
     assert sum(home[a] != home[b] for a, b in links) < 0.2 * len(links)
 
 
+@pytest.mark.parametrize(
+    "cliques, members, room, moves", [(3, 4, 8, 12), (2, 5, 6, 1)], ids=["roomy", "tight"]
+)
+def test_no_layout_cuts_less_if_there_is_room_and_otherwise_no_single_move(
+    spark, caplog, cliques, members, room, moves
+):
+    ids = range(cliques * members)
+    links = [(a, b) for a, b in combinations(ids, 2) if a // members == b // members]
+    links += [(first, ids[first - 1]) for first in ids[::members]]
+    tables = table(spark, [(it, 10) for it in ids], DOCS), table(spark, links, LINKS)
+    sharding = Sharding(2, slack=(room + 0.1) / (len(ids) / 2) - 1)
+    loads, home = loads_and_homes(rows_of(assign_shards(*tables, sharding)))
+    assert max(loads.values()) <= 10 * room and "settled" not in caplog.text
+
+    def cut(layout):
+        return sum(layout[a] != layout[b] for a, b in links)
+
+    even = (it for it in product(range(2), repeat=len(ids)) if max(Counter(it).values()) <= room)
+    assert cut(home) == min(cut(it) for it in even if sum(it[n] != home[n] for n in ids) <= moves)
+
+
+def test_a_bound_on_the_rounds_is_reported_if_it_ends_them(spark, caplog):
+    docs, links = [(it, 1) for it in range(200)], [(it, it // 5 * 5) for it in range(200)]
+    tables = table(spark, docs, DOCS), table(spark, links, LINKS)
+    assert assign_shards(*tables, Sharding(4, rounds=0)).count() == len(docs)
+    assert "haven't settled after 0 rounds" in caplog.text
+
+
 def test_a_group_larger_than_a_shard_is_split(spark):
     docs, links = [(it, 10) for it in range(3000)], [(it, 0) for it in range(1000)]
     placed = assign_shards(table(spark, docs, DOCS), table(spark, links, LINKS), Sharding(10))

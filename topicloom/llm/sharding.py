@@ -11,6 +11,8 @@ the joins are of the kinds that Spark splits where one document has a great many
 
 from __future__ import annotations
 
+import itertools
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,16 +24,22 @@ from topicloom.workspace import Sized, scratch_scope, snapshot
 
 # Unlinked documents are placed in waves: first those above these shares of a shard, then the rest.
 WAVE_SHARES = (1 / 8, 1 / 48)
+# Propagation has settled once so many rounds in a row bring no further link within a shard.
+IDLE_ROUNDS = 4
 _PLACED = ("doc_id", "size", "shard")
 
 
 @dataclass(frozen=True)
 class Sharding:
-    """How many shards, how far above the mean size links may fill one, and the most rounds."""
+    """How many shards, and how far above the mean size links may fill one.
+
+    Propagation runs until it settles. If a number of ``rounds`` ends it sooner, that is logged as
+    a warning: the shards are even all the same, but more links may be cut than need be.
+    """
 
     shards: int
     slack: float = 0.01
-    rounds: int = 20
+    rounds: int | None = None
 
 
 def assign_shards(docs: DataFrame, links: DataFrame, sharding: Sharding) -> DataFrame:
@@ -39,7 +47,8 @@ def assign_shards(docs: DataFrame, links: DataFrame, sharding: Sharding) -> Data
 
     ``docs`` has ``doc_id`` and ``size``, and ``links`` has ``doc_id`` and ``other_id`` in either
     order; further columns are ignored. No shard exceeds its capacity by more than the largest
-    document. A group of linked documents that is larger than a shard is split.
+    document. A group of linked documents that is larger than a shard is split. Documents move one
+    by one, so groups that each nearly fill a shard can stay split as well.
 
     Rows with one id, even a null one, are one document whose sizes add up. A null or negative size
     counts as 0. Repeated links count once, and those to a null, unknown or the same id not at all.
@@ -73,27 +82,33 @@ def _propagate(linked: DataFrame, edges: DataFrame, capacity: int, sharding: Sha
     """Move documents from random shards until none that asks to move can be admitted.
 
     When that happens, the shards that refuse count as full, and their documents may then go to
-    their neighbours instead.
+    their neighbours instead. Moves that only undo each other end after ``IDLE_ROUNDS``.
     """
     placed = linked.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(sharding.shards)))
-    state, full = None, set()
-    for number in range(sharding.rounds):
-        earlier, state = state, snapshot(_with_wishes(placed, edges, sorted(full), number))
+    state, full, most_at_home, last_gain = None, set(), 0, 0
+    for number in itertools.count():
+        wishes = _with_wishes(placed, edges, sorted(full), number)
+        earlier, state = state, snapshot(wishes, at_home=F.coalesce(F.sum("at_home"), F.lit(0)))
         if earlier:
             earlier.discard()
+        if state.totals["at_home"] > most_at_home:
+            most_at_home, last_gain = state.totals["at_home"], number
         quotas, some_can_move = _quotas(state.frame, capacity, sharding.shards)
-        placed = state.frame.drop("target", "rank")
-        if some_can_move:
-            placed = _admit(state, quotas, sharding.shards)
-        elif full.issuperset(quotas):
+        placed = state.frame.select(*_PLACED, "degree")
+        if number - last_gain >= IDLE_ROUNDS or (not some_can_move and full.issuperset(quotas)):
             break
+        if number == sharding.rounds:
+            logging.getLogger(__name__).warning("shards haven't settled after %d rounds", number)
+            break
+        if some_can_move:
+            placed = _admit(state, quotas, sharding.shards).select(*placed.columns)
         else:
-            full.update(quotas)
+            full, last_gain = full.union(quotas), number
     return placed.select(*_PLACED)
 
 
 def _with_wishes(placed: DataFrame, edges: DataFrame, full: list[int], number: int) -> DataFrame:
-    """Add a ``target`` shard with more of the neighbours, if any, and a ``rank`` in its queue.
+    """Add the neighbours ``at_home``, any ``target`` shard with more, and a ``rank`` in its queue.
 
     Two neighbours that asked for each other's shard would trade places for ever. So a document only
     follows a neighbour of higher standing: one whose shard isn't ``full``, then one with more
@@ -116,7 +131,7 @@ def _with_wishes(placed: DataFrame, edges: DataFrame, full: list[int], number: i
     gain = F.col("best.n") - F.col("at_home")
     rank = F.floor(F.log2("best.lead.degree")) - 64 * F.floor(F.log2(gain))
     target = F.when(gain > 0, F.col("best.target"))
-    return tallied.select(*_PLACED, "degree", target.alias("target"), rank.alias("rank"))
+    return tallied.select(*_PLACED, "degree", "at_home", target.alias("target"), rank.alias("rank"))
 
 
 def _quotas(wishes: DataFrame, capacity: int, shards: int) -> tuple[dict[int, int], bool]:
