@@ -5,9 +5,9 @@ import random
 from pyspark.sql import functions as F
 
 from tests import plain_clustering as plain
-from tests.support import rows_of, vector_frame
+from tests.support import assert_rows, rows_of, vector_frame
 from topicloom.operators import independent_set
-from topicloom.operators.canopy import CanopySettings, choose_centers
+from topicloom.operators.canopy import CanopySettings, choose_centers, find_canopies
 from topicloom.operators.vectors import store_vectors
 from topicloom.workspace import measure
 
@@ -40,3 +40,18 @@ def test_centers_are_the_sequential_ones_and_a_crowd_of_copies_makes_few_links(s
     centers = choose_centers(store_vectors(frame), "key", settings)
     assert sorted(key for (key,) in rows_of(centers.select("key"))) == sorted(expected)
     assert len(links) == 3 and sum(links) < len(vectors)
+
+
+def test_centers_too_many_to_broadcast_give_the_same_canopies(spark, limit_broadcasts, monkeypatch):
+    pick = random.Random(2)
+    vectors = {key: {it: pick.random() for it in pick.sample(range(200), 3)} for key in range(300)}
+    stored = store_vectors(vector_frame(spark, vectors))
+    settings = CanopySettings(0.8, 0.5, wave_size=100)
+    expected = find_canopies(stored, "key", settings)
+    limit_broadcasts(32 * 10)
+    monkeypatch.setattr("topicloom.operators.center_tiles.TILE_ENTRIES", 200)
+    with monkeypatch.context() as patch:
+        patch.setattr(type(stored.frame), "toArrow", None)
+        tiled = find_canopies(stored, "key", settings)
+    assert_rows(tiled.coverage, rows_of(expected.coverage))
+    assert_rows(tiled.means, rows_of(expected.means))

@@ -79,9 +79,14 @@ def plain_silhouette(key, vectors, clusters):
     return key, clusters[key], own, rival, apart, ratio
 
 
-@pytest.mark.parametrize("limit", [10**9, 32 * 12, 0], ids=["whole", "shards", "joined"])
-def test_silhouettes_equal_the_means_over_all_pairs(spark, limit_broadcasts, limit):
+@pytest.mark.parametrize(
+    "limit, tile", [(10**9, 20), (32 * 12, 10**6), (0, 20)], ids=["whole", "one tile", "tiles"]
+)
+def test_silhouettes_equal_the_means_over_all_pairs(
+    spark, limit_broadcasts, monkeypatch, limit, tile
+):
     limit_broadcasts(limit)
+    monkeypatch.setattr("topicloom.operators.center_tiles.TILE_ENTRIES", tile)
     pick = random.Random(0)
     vectors = [{it: pick.random() for it in pick.sample(range(14), 2)} for _ in range(60)]
     clusters = pick.choices(range(8), [20, 1, 1, 2, 2, 3, 3, 9], k=60)

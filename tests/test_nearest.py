@@ -2,10 +2,12 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import plain_clustering as plain
-from tests.support import assert_rows, plan_of, rows_of, vector_frame
-from topicloom.operators.nearest import Centers
+from tests.support import assert_rows, metered, plan_of, rows_of, vector_frame
+from topicloom.operators.nearest import Centers, nearest_of_any
+from topicloom.operators.vectors import vector_entries
 from topicloom.workspace import measure, snapshot
 
 
@@ -105,6 +107,38 @@ def test_vectors_that_meet_only_light_entries_are_not_paired_with_every_center(
     assert max(stored_rows) == len(rare)
 
 
+def test_crowded_vectors_shuffle_no_row_for_a_pair_of_vector_and_center(
+    spark, limit_broadcasts, monkeypatch
+):
+    # Every centre and every vector has the same five terms, which are all too light to broadcast.
+    pick = random.Random(5)
+    centers = {it: {-1 - it: 99.0, **{n: pick.random() for n in range(5)}} for it in range(200)}
+    vectors = {it: {n: pick.random() for n in range(5)} for it in range(1000)}
+    limit_broadcasts(32 * 250)
+    monkeypatch.setattr("topicloom.operators.nearest.ENTRIES_PER_CENTER", 1)
+    searched, frame = centers_of(spark, centers), vector_frame(spark, vectors)
+    with metered(spark) as work:
+        found = rows_of(searched.nearest(frame, ["key"]))
+    assert_rows(found, [(key, *it) for key, it in plain.assign(vectors, centers).items()])
+    assert work["rows_shuffled"] < 10 * len(vectors)
+
+
+@pytest.mark.parametrize("tile_entries", [10**6, 150], ids=["one tile", "many tiles"])
+def test_tiles_find_the_nearest_center_and_collect_none(
+    spark, limit_broadcasts, monkeypatch, tile_entries
+):
+    limit_broadcasts(0)
+    monkeypatch.setattr("topicloom.operators.center_tiles.TILE_ENTRIES", tile_entries)
+    centers = {it: CENTERS[it] for it in CENTERS if it >= 0}
+    entries = vector_entries(vector_frame(spark, centers), F.col("key").alias("cluster_id"))
+    entries, vectors = measure(entries), vector_frame(spark, VECTORS)
+    with monkeypatch.context() as patch:
+        patch.setattr(type(vectors), "toArrow", None)
+        found = nearest_of_any(vectors, ["key"], entries)
+    assert_rows(found, [(key, *it) for key, it in plain.assign(VECTORS, centers).items()])
+    assert_rows(nearest_of_any(vectors.limit(0), ["key"], entries), [])
+
+
 def test_search_of_broadcast_centers_does_not_shuffle(spark):
     found = centers_of(spark, CENTERS).nearest(vector_frame(spark, VECTORS), ["key"])
     assert "Exchange" not in plan_of(found)

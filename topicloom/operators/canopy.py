@@ -8,7 +8,7 @@ centres cover. A vector with many neighbours is soon covered, so each wave can r
 vectors than the last and still find only a few links for each. The centres don't depend on the
 waves' sizes.
 
-The data decide how many centres there are, so they are searched in shards.
+The data decide how many centres there are, so they are met through ``center_tiles``.
 """
 
 from __future__ import annotations
@@ -19,17 +19,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from topicloom.operators import independent_set
-from topicloom.operators.center_index import CenterIndex, closest, distances
-from topicloom.operators.center_shards import search_shards
+from topicloom.operators.center_index import CenterIndex, cells_within, closest
+from topicloom.operators.center_tiles import index_capacity, search_centers
 from topicloom.operators.kmeans import cluster_means
-from topicloom.operators.nearest import Centers
+from topicloom.operators.nearest import Centers, nearest_of_any
 from topicloom.operators.sparse_rows import SparseRows
 from topicloom.operators.vectors import VECTOR, has_vector, vector_entries
 from topicloom.workspace import Sized, measure, scratch_scope, snapshot
@@ -39,6 +36,7 @@ WAVE_GROWTH = 16
 # A task adds up about so many entries of member vectors at once.
 ENTRIES_AT_ONCE = 2**21
 _COVER_SCHEMA = "key long, cluster_id long, term_id long, weight double, n_canopies long"
+_COVER_COLUMNS = _COVER_SCHEMA.split()[::2]
 
 
 @dataclass(frozen=True)
@@ -92,26 +90,31 @@ def _as_centers(vectors: DataFrame) -> Sized:
 
 def _wave_centers(wave: DataFrame, settings: CanopySettings) -> DataFrame:
     """The wave's vectors that no centre before them in the wave covers."""
-    schema, tight = "earlier long, later long", settings.tight
-
-    def links(shipped: Broadcast) -> DataFrame:
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = CenterIndex(*shipped.value)
-            for batch in batches:
-                for rows, block in index.similarities(SparseRows.of(batch)):
-                    row, column = np.nonzero(distances(block) < tight)
-                    later = batch["key"].take(rows.start + row)
-                    yield pa.record_batch({"earlier": index.cluster_ids[column], "later": later})
+    search = partial(_close_pairs, tight=settings.tight)
+    schema = "earlier long, later long"
+    one, other = (F.array(_ticket(name, settings), name) for name in ("earlier", "later"))
+    links = search_centers(
+        wave, ["key"], _as_centers(wave), search, schema, lambda pairs: pairs.where(one < other)
+    )
+    covered = independent_set.left_out(links)
+    return wave.join(covered.toDF("key"), "key", "anti")
 
-        one, other = (F.array(_ticket(name, settings), name) for name in ("earlier", "later"))
-        return wave.mapInArrow(search, schema).where(one < other)
 
-    covered = independent_set.left_out(measure(search_shards(_as_centers(wave), links, schema)))
-    return wave.join(covered.toDF("key"), "key", "anti")
+def _close_pairs(
+    index: CenterIndex, batch: pa.RecordBatch, tight: float
+) -> Iterator[pa.RecordBatch]:
+    for rows, block in index.similarities(SparseRows.of(batch)):
+        row, column = cells_within(block, tight)
+        later = batch["key"].take(rows.start + row)
+        yield pa.record_batch({"earlier": index.cluster_ids[column], "later": later})
 
 
 def _beyond_reach(vectors: DataFrame, centers: DataFrame, tight: float) -> DataFrame:
-    measured = Centers(_as_centers(centers)).nearest(vectors, ["key"], carry=VECTOR)
+    entries = _as_centers(centers)
+    if entries.rows <= index_capacity(vectors):
+        measured = Centers(entries).nearest(vectors, ["key"], carry=VECTOR)
+    else:
+        measured = vectors.join(nearest_of_any(vectors, ["key"], entries), "key")
     return measured.where(F.col("distance") >= tight).select("key", *VECTOR)
 
 
@@ -128,9 +131,10 @@ class Canopies:
 
 def find_canopies(vectors: Sized, key: str, settings: CanopySettings) -> Canopies:
     """Cover the result of ``store_vectors`` with canopies. Its keys are integers."""
-    usable, centers = vectors.frame.where(has_vector()), choose_centers(vectors, key, settings)
-    cover = partial(_cover, usable, key, loose=settings.loose)
-    found = search_shards(_as_centers(centers), cover, _COVER_SCHEMA)
+    usable = vectors.frame.where(has_vector()).select(F.col(key).cast("long").alias("key"), *VECTOR)
+    centers = choose_centers(vectors, key, settings)
+    entries, cover = _as_centers(centers), partial(_cover, loose=settings.loose)
+    found = search_centers(usable, ["key"], entries, cover, _COVER_SCHEMA, _added_up).frame
 
     nearest = F.min(F.struct("weight", "cluster_id"))
     by_vector = found.dropna(subset="key").groupBy(F.col("key").alias(key))
@@ -143,47 +147,45 @@ def find_canopies(vectors: Sized, key: str, settings: CanopySettings) -> Canopie
     return Canopies(coverage, cluster_means(sums, centers.count()))
 
 
-def _cover(vectors: DataFrame, key: str, shipped: Broadcast, loose: float) -> DataFrame:
-    """One pass that gives two kinds of rows, and none for a pair of vector and canopy.
+def _added_up(parts: DataFrame) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in ("weight", "n_canopies"))
+    return parts.groupBy("key", "cluster_id", "term_id").agg(*totals)
+
+
+def _cover(index: CenterIndex, batch: pa.RecordBatch, loose: float) -> Iterator[pa.RecordBatch]:
+    """Two kinds of rows, and none for a pair of vector and canopy.
 
     A row with a ``key`` names that vector's nearest canopy, and its ``weight`` is the distance. The
     rows without a key are parts of the canopies' ``counted_sums``.
     """
-    schema = to_arrow_schema(StructType.fromDDL(_COVER_SCHEMA))
-
-    def as_batch(**given: np.ndarray) -> pa.RecordBatch:
-        nothing = pa.nulls(len(given["weight"]), pa.int64())
-        return pa.record_batch([given.get(name, nothing) for name in schema.names], schema)
-
-    def add_up(members: SparseRows, canopies: np.ndarray) -> Iterator[pa.RecordBatch]:
-        ids, sizes = np.unique(canopies, return_counts=True)
-        yield as_batch(cluster_id=ids, weight=sizes.astype(float))
-        entries = {"id": canopies[members.rows], "term": members.term_ids, "part": members.weights}
-        grouped = pa.table(entries).group_by(["id", "term"], use_threads=False)
-        for sums in grouped.aggregate([("part", "sum")]).to_batches():
-            yield as_batch(cluster_id=sums["id"], term_id=sums["term"], weight=sums["part_sum"])
-
-    def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = CenterIndex(*shipped.value)
-        for batch in batches:
-            sparse, sizes = SparseRows.of(batch), batch["term_ids"].value_lengths().to_numpy()
+    sparse, sizes = SparseRows.of(batch), batch["term_ids"].value_lengths().to_numpy()
+    pairs, n_entries = [], 0
+    for rows, block in index.similarities(sparse):
+        (columns, distance), (row, column) = closest(block), cells_within(block, loose)
+        counts = np.bincount(row, minlength=len(block))
+        yield _cover_rows(
+            key=batch["key"][rows],
+            cluster_id=index.cluster_ids[columns],
+            weight=distance,
+            n_canopies=counts,
+        ).filter(counts > 0)
+        pairs.append((rows.start + row, column))
+        n_entries += counts @ sizes[rows]
+        if n_entries >= ENTRIES_AT_ONCE or rows.stop == len(batch):
+            member, column = map(np.concatenate, zip(*pairs))
+            yield from _member_sums(sparse.take(member), index.cluster_ids[column])
             pairs, n_entries = [], 0
-            for rows, block in index.similarities(sparse):
-                within = distances(block) < loose
-                (columns, distance), counts = closest(block), within.sum(axis=1)
-                yield as_batch(
-                    key=batch[key][rows],
-                    cluster_id=index.cluster_ids[columns],
-                    weight=distance,
-                    n_canopies=counts,
-                ).filter(counts > 0)
-                pairs.append(np.argwhere(within) + [rows.start, 0])
-                n_entries += counts @ sizes[rows]
-                if n_entries >= ENTRIES_AT_ONCE or rows.stop == len(batch):
-                    member, column = np.concatenate(pairs).T
-                    yield from add_up(sparse.take(member), index.cluster_ids[column])
-                    pairs, n_entries = [], 0
-
-    parts = vectors.select(F.col(key).cast("long"), *VECTOR).mapInArrow(cover, _COVER_SCHEMA)
-    totals = (F.sum(name).alias(name) for name in ("weight", "n_canopies"))
-    return parts.groupBy("key", "cluster_id", "term_id").agg(*totals)
+
+
+def _member_sums(members: SparseRows, canopies: np.ndarray) -> Iterator[pa.RecordBatch]:
+    ids, sizes = np.unique(canopies, return_counts=True)
+    yield _cover_rows(cluster_id=ids, weight=sizes.astype(float))
+    entries = {"id": canopies[members.rows], "term": members.term_ids, "part": members.weights}
+    grouped = pa.table(entries).group_by(["id", "term"], use_threads=False)
+    for sums in grouped.aggregate([("part", "sum")]).to_batches():
+        yield _cover_rows(cluster_id=sums["id"], term_id=sums["term"], weight=sums["part_sum"])
+
+
+def _cover_rows(**given: np.ndarray | pa.Array) -> pa.RecordBatch:
+    nothing = pa.nulls(len(given["weight"]), pa.int64())
+    return pa.record_batch({name: given.get(name, nothing) for name in _COVER_COLUMNS})

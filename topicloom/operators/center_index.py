@@ -126,6 +126,12 @@ def distances(similarities: np.ndarray) -> np.ndarray:
     return np.abs(np.round(1 - similarities, DECIMALS))
 
 
+def cells_within(block: np.ndarray, distance: float) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns whose rounded distance is below this one. Only near ones are rounded."""
+    cells = np.flatnonzero(block > 1 - distance - 10.0**-DECIMALS)
+    return np.divmod(cells[distances(block.take(cells)) < distance], block.shape[1])
+
+
 def closest(block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each row, the first column at the smallest rounded distance, and that distance."""
     best = block.max(axis=1)

@@ -5,7 +5,7 @@ shuffle. If there are too many centres for that, they are cut into shards, of wh
 broadcast and searched. If the centres are too long, only their heaviest few thousand entries are
 broadcast. The rest are so light that they can shift a similarity only a little, which leaves a
 vector a few candidates at most. Those get their exact similarity from a join. A vector that the
-heavy entries say too little about is joined with the centres by its terms instead.
+heavy entries say too little about is crowded, and meets the whole centres in ``center_tiles``.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,36 +24,35 @@ from pyspark.sql.types import StructType
 
 from topicloom.functions.scores import DECIMALS, cosine_distance
 from topicloom.operators.center_index import CenterIndex, closest
+from topicloom.operators.center_tiles import index_capacity, search_centers
 from topicloom.operators.champions import Champions, joined_leaders
 from topicloom.operators.layout import join_lookup
 from topicloom.operators.sparse_rows import SparseRows
 from topicloom.operators.vectors import VECTOR, extended_schema, has_vector, vector_entries
-from topicloom.workspace import Sized, broadcast_limit, snapshot
+from topicloom.workspace import Sized, snapshot
 
-# The most bytes that an entry takes in a ``CenterIndex``.
-ENTRY_BYTES = 32
 # Shards leave room for this many entries of each centre. With only a few hundred, the entries
 # that are left out weigh so much that hardly any centre can be ruled out.
 ENTRIES_PER_CENTER = 4096
 # Entries are told heavy or light in steps of this factor.
 WEIGHT_STEP = 1.1
-# A vector with more candidates than this is joined by its terms.
+# A vector with more candidates than this is crowded.
 MOST_CANDIDATES = 16
 
 # What the broadcast entries tell of a vector: its candidates with their similarities so far, and
-# the products that are still open, as three parallel arrays.
+# the products that are still open, as three parallel arrays. Those of a crowded one are all open.
 _SCREENED = (
-    "by_terms boolean, candidates array<long>, similarities array<double>, "
+    "is_crowded boolean, candidates array<long>, similarities array<double>, "
     "open_clusters array<long>, open_terms array<long>, open_weights array<double>"
 )
 
 
 @dataclass(frozen=True)
 class _Shard:
-    """The broadcast entries of some centres. None that was left out weighs more than ``floor``."""
+    """The ``entries`` of some centres. None that the ``index`` lacks weighs more than ``floor``."""
 
+    entries: Sized
     index: Broadcast
-    cluster_ids: np.ndarray
     floor: float
 
 
@@ -89,9 +89,19 @@ def counted_sums(members: DataFrame, *apart: str) -> DataFrame:
     return entries.groupBy(*apart, "cluster_id", "term_id").agg(F.sum("weight").alias("weight"))
 
 
-def index_capacity(frame: DataFrame) -> int:
-    """The most centre entries that are broadcast at once."""
-    return max(1, broadcast_limit(frame.sparkSession) // ENTRY_BYTES)
+def nearest_of_any(vectors: DataFrame, keys: list[str], unit: Sized) -> DataFrame:
+    """``(keys, cluster_id, distance)`` for stored vectors, among any number of unit centres."""
+    schema = extended_schema(vectors, keys, "cluster_id long, distance double")
+    vectors, search = vectors.select(*keys, *VECTOR), partial(_nearest_in_batch, keys=keys)
+    return _least(search_centers(vectors, keys, unit, search, schema).frame, keys)
+
+
+def _nearest_in_batch(
+    index: CenterIndex, batch: pa.RecordBatch, keys: list[str]
+) -> Iterator[pa.RecordBatch]:
+    columns, distance = index.nearest(SparseRows.of(batch))
+    found = [*batch.select(keys).columns, index.cluster_ids[columns], distance]
+    yield pa.record_batch(found, [*keys, "cluster_id", "distance"])
 
 
 def whole_index(entries: DataFrame) -> CenterIndex:
@@ -162,7 +172,7 @@ class Centers:
 
         shard = self._ship_shard(0)
         screened = _map_screened(vectors, keys + VECTOR, shard)
-        is_plain = (F.size("candidates") == 1) & ~F.col("by_terms")
+        is_plain = (F.size("candidates") == 1) & ~F.col("is_crowded")
         members = screened.select(
             F.when(~is_plain, F.struct("*")).alias("contested"),
             F.col("candidates")[0].alias("cluster_id"),
@@ -210,45 +220,31 @@ class Centers:
         if not len(ids):
             return None
         grade = F.ceil(F.log(WEIGHT_STEP, F.abs("weight")))
-        heavy, room, floor = self._unit.frame.where(mine), self._capacity, 0.0
+        entries = self._unit.narrowed(self._unit.frame.where(mine))
+        heavy, room, floor = entries.frame, self._capacity, 0.0
         for step, size in sorted(heavy.groupBy(grade).count().collect(), reverse=True):
             room -= size
             if room < 0:
                 heavy, floor = heavy.where(grade > step), WEIGHT_STEP**step
                 break
         index = CenterIndex.of(ids, *_as_arrays(heavy))
-        return _Shard(self._spark.sparkContext.broadcast(tuple(index)), ids, floor)
+        return _Shard(entries, self._spark.sparkContext.broadcast(tuple(index)), floor)
 
     def _settle(self, screened: DataFrame, keys: list[str], shard: _Shard) -> DataFrame:
         """Add the open products to the similarities so far, and take each vector's best centre."""
-        pair = [*keys, "cluster_id"]
+        pair, named = [*keys, "cluster_id"], screened.where(~F.col("is_crowded"))
         so_far = F.inline(F.arrays_zip("candidates", "similarities"))
-        parts = screened.select(*keys, so_far.alias("cluster_id", "similarity"))
-        if shard.floor:
-            listed = F.inline(F.arrays_zip("open_clusters", "open_terms", "open_weights"))
-            listed = listed.alias("cluster_id", "term_id", "own_weight")
-            named = screened.where(~F.col("by_terms")).select(*keys, listed)
-            light = join_lookup(named, self._unit, ["cluster_id", "term_id"])
-            unnamed = screened.where("by_terms").select(*keys, listed).drop("cluster_id")
-            parts = parts.union(light.select(*pair, _product()))
-            parts = parts.union(self._products_by_term(unnamed, keys, shard))
-        by_pair = parts.repartition(*keys).groupBy(*pair)
-        return closest_of(by_pair.agg(F.sum("similarity").alias("similarity")), keys)
-
-    def _products_by_term(self, entries: DataFrame, keys: list[str], shard: _Shard) -> DataFrame:
-        """Products with the shard's centres that have the same term.
-
-        Of the centres that share no term, only the lowest id can win, and only if all lower ones
-        are negative. So it is the shard's first, which is always a candidate, or it comes right
-        after a centre with a negative product.
-        """
-        ids = shard.cluster_ids
-        order = self._spark.createDataFrame(pa.table({"cluster_id": ids, "next": np.roll(ids, -1)}))
-        centers = self._unit.narrowed(self._unit.frame.join(F.broadcast(order), "cluster_id"))
-        own = F.struct("cluster_id", _product().alias("similarity"))
-        following = F.struct(F.col("next").alias("cluster_id"), F.lit(0.0).alias("similarity"))
-        rows = F.when(_product() < 0, F.array(own, following)).otherwise(F.array(own))
-        return join_lookup(entries, centers, ["term_id"]).select(*keys, F.inline(rows))
+        parts = named.select(*keys, so_far.alias("cluster_id", "similarity"))
+        if not shard.floor:
+            return closest_of(parts, keys)
+
+        listed = F.inline(F.arrays_zip("open_clusters", "open_terms", "open_weights"))
+        listed = named.select(*keys, listed.alias("cluster_id", "term_id", "own_weight"))
+        light = join_lookup(listed, shard.entries, ["cluster_id", "term_id"])
+        by_pair = parts.union(light.select(*pair, _product())).repartition(*keys).groupBy(*pair)
+        found = closest_of(by_pair.agg(F.sum("similarity").alias("similarity")), keys)
+        crowded = screened.where("is_crowded").select(*keys, "open_terms", "open_weights")
+        return found.union(nearest_of_any(crowded.toDF(*keys, *VECTOR), keys, shard.entries))
 
 
 def _product() -> Column:
@@ -317,11 +313,11 @@ def _map_screened(vectors: DataFrame, kept: list[str], shard: _Shard) -> DataFra
 def _screen(index: CenterIndex, vectors: SparseRows, floor: float) -> list[pa.Array]:
     """A centre is a candidate if the entries left out could make it the nearest."""
     margin = 2 * (floor * vectors.mass() + 10.0**-DECIMALS)
-    by_terms, cells = np.zeros(vectors.n_rows, bool), []
+    is_crowded, cells = np.zeros(vectors.n_rows, bool), []
     for rows, block in index.similarities(vectors):
         leaders, distance = closest(block)
         chosen = (block >= (1 - distance - margin[rows])[:, None]) & (floor > 0)
-        by_terms[rows] = crowded = chosen.sum(axis=1) > MOST_CANDIDATES
+        is_crowded[rows] = crowded = chosen.sum(axis=1) > MOST_CANDIDATES
         # Such a vector starts afresh: with the first centre at 0, and all its terms open.
         chosen[crowded], leaders[crowded], block[crowded] = False, 0, 0.0
         chosen[np.arange(len(block)), leaders] = True
@@ -332,10 +328,10 @@ def _screen(index: CenterIndex, vectors: SparseRows, floor: float) -> list[pa.Ar
     candidates = SparseRows(vectors.n_rows, row, index.cluster_ids[column], similarity)
     own = vectors.take(row)
     owner, center = row[own.rows], column[own.rows]
-    is_open = (by_terms[owner] | (index.weights_at(own.term_ids, center) == 0)) & (floor > 0)
+    is_open = (is_crowded[owner] | (index.weights_at(own.term_ids, center) == 0)) & (floor > 0)
     still_open = SparseRows(vectors.n_rows, owner, own.term_ids, own.weights).only(is_open)
     open_clusters, _ = still_open._replace(term_ids=index.cluster_ids[center[is_open]]).to_lists()
-    return [pa.array(by_terms), *candidates.to_lists(), open_clusters, *still_open.to_lists()]
+    return [pa.array(is_crowded), *candidates.to_lists(), open_clusters, *still_open.to_lists()]
 
 
 def _map_vectors(

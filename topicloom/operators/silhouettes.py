@@ -7,22 +7,20 @@ pass sums the clusters, and a second compares each member with those means.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.scores import cosine_distance
 from topicloom.operators.center_index import CenterIndex, closest
-from topicloom.operators.center_shards import search_shards
+from topicloom.operators.center_tiles import search_centers
 from topicloom.operators.layout import join_lookup
-from topicloom.operators.nearest import counted_sums, index_capacity
+from topicloom.operators.nearest import counted_sums
 from topicloom.operators.sparse_rows import SparseRows
-from topicloom.operators.vectors import VECTOR, vector_entries
-from topicloom.workspace import Sized, snapshot
+from topicloom.operators.vectors import VECTOR
+from topicloom.workspace import snapshot
 
 # A member's mean cosine with a cluster that is its own or may be its rival.
 _MEETINGS = "key long, cluster_id long, other_id long, similarity double"
@@ -39,15 +37,10 @@ def silhouettes(members: DataFrame, key: str) -> DataFrame:
     members = snapshot(members.select(F.col(key).alias("key"), "cluster_id", *VECTOR)).frame
     sums = snapshot(counted_sums(members)).frame
     n_members = F.sum(F.when(F.col("term_id").isNull(), F.col("weight"))).alias("n")
-    sizes = snapshot(sums.groupBy("cluster_id").agg(n_members, F.count("term_id").alias("length")))
+    sizes = snapshot(sums.groupBy("cluster_id").agg(n_members))
     means = join_lookup(sums.dropna(subset="term_id"), sizes, ["cluster_id"])
-    means = means.withColumn("weight", F.col("weight") / F.col("n"))
-
-    # A mean that is too long to be broadcast even alone meets the members by their terms.
-    is_long = F.col("length") > index_capacity(members)
-    met = search_shards(snapshot(means.where(~is_long)), partial(_meet, members), _MEETINGS)
-    if (long := snapshot(means.where(is_long))).rows:
-        met = met.union(_meet_by_terms(members, long))
+    means = snapshot(means.withColumn("weight", F.col("weight") / F.col("n")).drop("n"))
+    met = search_centers(members, ["key"], means, _meet, _MEETINGS).frame
 
     is_own = F.col("other_id") == F.col("cluster_id")
     rival = F.struct(cosine_distance(F.col("similarity")).alias("distance"), "other_id")
@@ -69,35 +62,13 @@ def silhouettes(members: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _meet(members: DataFrame, shipped: Broadcast) -> DataFrame:
-    """At most two rows for each member: its own cluster, and its rival within this shard."""
-
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = CenterIndex(*shipped.value)
-        for batch in batches:
-            for rows, block in index.similarities(SparseRows.of(batch)):
-                wanted = batch["cluster_id"][rows].to_numpy()[:, None] == index.cluster_ids
-                rivals, _ = closest(np.where(wanted, -1.0, block))
-                wanted[np.arange(len(block)), rivals] = True
-                row, column = np.nonzero(wanted)
-                met = batch.select(["key", "cluster_id"]).take(rows.start + row)
-                met = met.append_column("other_id", pa.array(index.cluster_ids[column]))
-                yield met.append_column("similarity", pa.array(block[row, column]))
-
-    return members.mapInArrow(meet, _MEETINGS)
-
-
-def _meet_by_terms(members: DataFrame, means: Sized) -> DataFrame:
-    """A row for each cluster that shares a term with the member, and for the two lowest ids.
-
-    Of the clusters that share none, only the lowest other than the member's own can be its rival.
-    """
-    others = means.frame.selectExpr("cluster_id AS other_id", "term_id", "weight AS mean")
-    lowest = others.select("other_id").distinct().orderBy("other_id").head(2)
-    entries = vector_entries(members, "key", "cluster_id")
-    products = join_lookup(entries, means.narrowed(others), ["term_id"]).selectExpr(
-        "key", "cluster_id", "other_id", "weight * mean AS similarity"
-    )
-    ids = F.explode(F.lit([other_id for (other_id,) in lowest]))
-    products = products.union(members.select("key", "cluster_id", ids, F.lit(0.0)))
-    return products.groupBy("key", "cluster_id", "other_id").agg(F.sum("similarity"))
+def _meet(index: CenterIndex, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """At most two rows for each member: its own cluster, and its rival among these clusters."""
+    for rows, block in index.similarities(SparseRows.of(batch)):
+        wanted = batch["cluster_id"][rows].to_numpy()[:, None] == index.cluster_ids
+        rivals, _ = closest(np.where(wanted, -1.0, block))
+        wanted[np.arange(len(block)), rivals] = True
+        row, column = np.nonzero(wanted)
+        met = batch.select(["key", "cluster_id"]).take(rows.start + row)
+        met = met.append_column("other_id", pa.array(index.cluster_ids[column]))
+        yield met.append_column("similarity", pa.array(block[row, column]))
