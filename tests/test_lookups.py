@@ -8,18 +8,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.plain_text import clean_wikitext
-from tests.support import add_rows, assert_rows, at, metered, rows_of, run_sql
-from tests.test_streams import with_a_crash
+from tests.support import add_rows, assert_matches_sql, assert_rows, at, metered, rows_of, run_sql
+from tests.test_streams import FILE_BY_FILE, page, with_a_crash
 from topicloom import cli
 from topicloom.operators import redirects
 from topicloom.sources import lookup
+from topicloom.sources.chain_ends import NO_END, ChainEnds
 from topicloom.sources.lookup import LookupTable, newest_by
 from topicloom.sources.page_store import NoPageStore, PageStore
 from topicloom.sources.tables import read_table
 from topicloom.streaming import knowledge, pages, posts
-from topicloom.streaming.chain_ends import NO_END, ChainEnds
 from topicloom.streaming.outlet import FactOutlet
-from topicloom.streaming.pages_sql import REQUESTED_PAGES
+from topicloom.streaming.pages_sql import REFRESHED_LISTING, REQUESTED_PAGES
 from topicloom.workspace import measure
 
 
@@ -124,7 +124,9 @@ def test_odd_requests(spark, own_dir, limit_broadcasts, limit):
     assert (2, "Cat", "resolved", "Big cat", 2, "Purrs ") in rows_of(found)
 
 
-def test_a_store_is_reused_until_its_pages_change(spark, own_dir, out_dir, monkeypatch, capsys):
+def test_a_store_takes_in_new_files_and_is_built_anew_if_one_goes(
+    spark, own_dir, out_dir, monkeypatch, capsys
+):
     def build():
         return PageStore.of(read_table(spark, own_dir, "wiki_pages"), out_dir)
 
@@ -133,25 +135,54 @@ def test_a_store_is_reused_until_its_pages_change(spark, own_dir, out_dir, monke
 
     with pytest.raises(NoPageStore):
         status("Cat")
-    add_rows(own_dir, wiki_pages=[(1, "Cat", at(0), "#REDIRECT [[Dog]]")])
+    dogs = [(it, f"Dog {it}", at(0), None) for it in range(10, 20)]
+    add_rows(own_dir, wiki_pages=[(1, "Cat", at(0), "#REDIRECT [[Dog]]"), *dogs])
     build()
     with monkeypatch.context() as patch:
-        patch.setattr(redirects, "resolve", None)
-        build()
-        add_rows(own_dir, wiki_pages=[(2, "Dog", at(0), "''Barks''")])
+        patch.setattr(redirects, "jump_to_ends", None)
+        assert build().n_versions() == 1
+        add_rows(own_dir, days_old=30, wiki_pages=[(2, "Dog", at(0), "''Barks''")])
         with pytest.raises(TypeError):
             build()
     assert status("Cat") == "missing"
-    build()
-    assert status("Cat") == "resolved" and len(list(Path(out_dir).iterdir())) == 2
+
+    store = build()
     cli.main(["look-up", out_dir, "Cat"])
-    assert '"Barks"' in capsys.readouterr().out
+    assert '"Barks"' in capsys.readouterr().out and store.n_versions() == 2
+    assert spark.read.parquet(f"{store.edition}/pages", recursiveFileLookup=True).count() == 12
+    found = store.titles_for(sized(spark, [("dog",)], "topic string"))
+    assert_rows(found, [("dog", "Dog"), *(("dog", title) for _, title, *_ in dogs[:9])])
+
+    Path(own_dir, "wiki_pages.parquet", "part-1.parquet").unlink()
+    assert build().edition != store.edition and status("Cat") == "missing"
+
+
+def test_fetched_pages_reach_the_store_despite_a_crash(
+    spark, data_dir, own_dir, out_dir, monkeypatch
+):
+    run = partial(pages.refresh_pages_stream, spark, own_dir, out_dir)
+    listing = with_a_crash(run, data_dir, own_dir, "api_replies", monkeypatch)
+    assert_matches_sql(listing, data_dir, REFRESHED_LISTING)
+
+
+def test_fetched_pages_end_bend_and_open_chains_unless_they_are_stale(spark, own_dir, out_dir):
+    def to(title):
+        return f"#REDIRECT [[{title}]]"
+
+    stored = {"A": to("B"), "B": to("C"), "Loop": to("Back"), "Back": to("Loop"), "Kept": "stored"}
+    add_rows(own_dir, wiki_pages=[(n, it, at(5), stored[it]) for n, it in enumerate(stored)])
+    add_rows(own_dir, api_replies=[page(9, "C", "late"), page(5, "Kept", "as old as the stored")])
+    add_rows(own_dir, api_replies=[page(8, "C", to("A")), page(7, "Back", to("A"))])
+    listing = pages.refresh_pages_stream(spark, own_dir, out_dir, pace=FILE_BY_FILE)
+    assert_matches_sql(listing, own_dir, REFRESHED_LISTING)
+    answer = pages.look_up_title(spark, f"{out_dir}/store", "Loop")
+    assert_rows(answer, [("Loop", "resolved", "C", 4, "late")])
 
 
 def test_one_title_costs_the_same_in_a_store_ten_times_as_large(spark, tmp_path, limit_buckets):
     # Reads are bounded by the size of a bucket, so even the small store must fill some.
     limit_buckets(100_000)
-    lookups, batches = [], []
+    lookups, batches, additions = [], [], []
     for size in (2_000, 20_000):
         tables, out = (str(tmp_path / f"{name}{size}") for name in ("tables", "out"))
         spark.range(size).selectExpr(
@@ -173,7 +204,13 @@ def test_one_title_costs_the_same_in_a_store_ten_times_as_large(spark, tmp_path,
             feeder.process(read_table(spark, tables, "service_requests"), 1)
         batches.append(work)
         assert rows_of(outlet.landed().select("title")) == [("baabcd",)]
-    for small, large in (lookups, batches):
+
+        redirect = "'New' title, localtimestamp() stored_at, 1L fetch_id, '#REDIRECT [[baabcd]]'"
+        with metered(spark) as work:
+            feeder.store.add(spark.sql(f"SELECT {redirect} wikitext"))
+        additions.append(work)
+    assert pages.look_up_title(spark, f"{out}/store", "New").first()["final_title"] == "baabcd"
+    for small, large in (lookups, batches, additions):
         assert large["rows_read"] < 1.5 * small["rows_read"]
         assert large["bytes_read"] < 2 * small["bytes_read"]
     assert pq.read_table(f"{tables}/wiki_pages.parquet").nbytes > 10 * large["bytes_read"]
@@ -184,10 +221,10 @@ def plain_ends(targets):
         visited = set()
         while title not in visited:
             if targets.get(title) is None:
-                return "ready" if title in targets else "waiting", title
+                return "ready" if title in targets else "waiting", title, len(visited)
             visited.add(title)
             title = targets[title]
-        return "cycle", NO_END
+        return "cycle", NO_END, None
 
     return {title: follow(title) for title in targets}
 
@@ -198,8 +235,8 @@ def add_links(spark, chains, links, version):
 
 
 def stored_ends(chains):
-    rows = rows_of(chains.by_title.read().select("title", "status", "end"))
-    return {title: (status, end) for title, status, end in rows}
+    rows = rows_of(chains.by_title.read().select("title", "status", "end", "hops"))
+    return {row[0]: row[1:] for row in rows}
 
 
 def test_stored_ends_equal_plain_walks_while_pages_come_and_are_replaced(spark, out_dir):
@@ -217,7 +254,7 @@ def test_stored_ends_equal_plain_walks_while_pages_come_and_are_replaced(spark,
         assert stored_ends(chains) == now
         assert moved >= {it for it in now if now[it] != before.get(it) or now[it][1] in links}
         before = now
-    assert {status for status, _ in now.values()} == {"ready", "waiting", "cycle"}
+    assert {status for status, *_ in now.values()} == {"ready", "waiting", "cycle"}
 
 
 def test_a_chain_of_a_thousand_redirects_takes_logarithmically_many_jobs(spark, tmp_path):
@@ -231,7 +268,8 @@ def test_a_chain_of_a_thousand_redirects_takes_logarithmically_many_jobs(spark,
             with metered(spark) as work:
                 add_links(spark, chains, dict(batch), version)
             jobs.setdefault(length, []).append(work["jobs"])
-        assert stored_ends(chains) == {str(it): ("ready", str(length)) for it in range(length + 1)}
+        ends = {str(it): ("ready", str(length), length - it) for it in range(length + 1)}
+        assert stored_ends(chains) == ends
     assert sum(jobs[1000]) < 1.5 * sum(jobs[30])
     # The article that completes the chain finds all of it one step away.
     assert jobs[1000][-1] <= jobs[30][-1] + 5

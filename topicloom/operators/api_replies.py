@@ -40,6 +40,12 @@ def fetched_pages(replies: DataFrame) -> DataFrame:
     )
 
 
+def newest_fetches(replies: DataFrame) -> DataFrame:
+    """Each fetched ``title`` with its last ``fetch``; of equally late ones, the highest id."""
+    last = F.max(F.struct("fetched_at", "fetch_id", "page_id", "wikitext"))
+    return fetched_pages(replies).dropna(subset="title").groupBy("title").agg(last.alias("fetch"))
+
+
 def _search_results(reply: Column) -> Column:
     """The values that a search reply lists in its second element; null if it has no such list."""
     return strict_json.elements(F.get(strict_json.elements(strict_json.document(reply)), 1))

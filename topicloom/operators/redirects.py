@@ -33,42 +33,46 @@ def _first_steps(links: Sized) -> DataFrame:
     )
 
 
-def _jump(pointers: Sized) -> DataFrame:
+def _jump(pointers: Sized, key: str) -> DataFrame:
     is_open = F.col("status") == "open"
-    onward = pointers.frame.select(
-        F.col("page_id").alias("reached"), F.struct("reached", "status", "hops").alias("onward")
+    onward = pointers.select(
+        F.col(key).alias("reached"), F.struct("reached", "status", "hops").alias("onward")
     )
-    joined = join_lookup(pointers.frame.where(is_open), pointers.narrowed(onward), ["reached"])
-    hops = F.col("hops") + F.col("onward.hops")
-    jumped = joined.select("page_id", "title", "onward.reached", "onward.status", hops)
-    return pointers.frame.where(~is_open).union(jumped)
+    moved = {name: F.col("onward")[name] for name in ("reached", "status")}
+    moved["hops"] = F.col("hops") + F.col("onward.hops")
+    jumped = join_lookup(pointers.frame.where(is_open), onward, ["reached"]).withColumns(moved)
+    return pointers.frame.where(~is_open).unionByName(jumped.drop("onward"))
 
 
-def resolve(pages: DataFrame) -> DataFrame:
-    """``(page_id, title, status, final_page_id, hops)`` for every page.
+def jump_to_ends(first_steps: DataFrame, key: str) -> DataFrame:
+    """Carry on each row whose ``status`` is ``open`` from the row whose key it has ``reached``.
 
-    The status is ``resolved``, ``missing`` if the chain names a page that doesn't exist, or
-    ``cycle``. A page that isn't a redirect resolves to itself.
+    It takes over the status and the place at which its chain ends, and ``hops`` add up. A chain
+    without an end gets the status ``cycle``. Other columns stay as they are.
     """
-    target = redirect_target(F.col("wikitext")).alias("target")
-    return resolve_links(snapshot(pages.select("page_id", "title", target)))
-
-
-def resolve_links(links: Sized) -> DataFrame:
-    """As ``resolve``, from each page's ``page_id``, ``title`` and any redirect ``target``."""
-    pointers = _store(_first_steps(links))
+    pointers = _store(first_steps)
     # While any open chain has an end, every jump closes at least one. What stays open is a loop.
     open_before = None
     while pointers.totals["open"] not in (0, open_before):
         open_before, earlier = pointers.totals["open"], pointers
-        pointers = _store(_jump(earlier))
+        pointers = _store(_jump(earlier, key))
         earlier.discard()
+    return pointers.frame.replace("open", "cycle", "status")
+
 
+def resolve(pages: DataFrame) -> DataFrame:
+    """``(page_id, title, status, final_page_id, hops)`` for every page.
+
+    The status is ``resolved``, ``missing`` if the chain names a page that doesn't exist, or
+    ``cycle``. A page that isn't a redirect resolves to itself.
+    """
+    target = redirect_target(F.col("wikitext")).alias("target")
+    links = snapshot(pages.select("page_id", "title", target))
     resolved = F.col("status") == "resolved"
-    redirects = pointers.frame.select(
+    redirects = jump_to_ends(_first_steps(links), "page_id").select(
         "page_id",
         "title",
-        F.when(F.col("status") == "open", "cycle").otherwise(F.col("status")).alias("status"),
+        "status",
         F.when(resolved, F.col("reached")).alias("final_page_id"),
         F.when(resolved, F.col("hops")).cast("int").alias("hops"),
     )

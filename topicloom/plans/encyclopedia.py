@@ -9,7 +9,12 @@ from topicloom.functions.titles import find, normalize_title
 from topicloom.functions.tokens import ascii_lower
 from topicloom.functions.urls import query_parameter
 from topicloom.operators import redirects
-from topicloom.operators.api_replies import fetched_pages, found_titles, search_attempts
+from topicloom.operators.api_replies import (
+    fetched_pages,
+    found_titles,
+    newest_fetches,
+    search_attempts,
+)
 from topicloom.operators.knowledge import PostGenerator, titles_by_topic
 from topicloom.operators.layout import spread, with_group_size
 from topicloom.plans.keywords import keyword_extractor, request_topics
@@ -84,10 +89,7 @@ def extract_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_replies(store: KeyedTable, replies: DataFrame) -> None:
     """Upsert, by title, the fetched pages that are newer than the stored ones."""
-    fetched = fetched_pages(replies).dropna(subset="title")
-    last = F.max(F.struct("fetched_at", "fetch_id", "page_id", "wikitext"))
-    newest = fetched.groupBy("title").agg(last.alias("fetch"))
-    is_new = F.col("stored_at").isNull()
+    newest, is_new = newest_fetches(replies), F.col("stored_at").isNull()
     outcome = (
         F.when(is_new, "inserted")
         .when(F.col("fetch.wikitext").eqNullSafe(F.col("wikitext")), "kept")

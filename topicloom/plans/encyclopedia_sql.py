@@ -29,11 +29,12 @@ WITH spaced AS (
 SELECT *, count(*) OVER (PARTITION BY normal_title) AS n_spellings FROM respelled
 """
 
-RESOLVED_REDIRECTS = r"""
+# For any table or subquery of ``pages``.
+REDIRECT_ENDS = r"""
 WITH RECURSIVE links AS (
     SELECT page_id, title,
            regexp_extract_all(wikitext, '(?i)#REDIRECT \[\[(.*?)\]\]', 1)[1] AS written
-    FROM wiki_pages
+    FROM {pages}
 ), steps AS (
     SELECT links.page_id, links.written IS NOT NULL AS redirects, target.page_id AS next_id
     FROM links LEFT JOIN links AS target
@@ -53,6 +54,8 @@ SELECT origin AS page_id,
 FROM walks QUALIFY len(path) = max(len(path)) OVER (PARTITION BY origin)
 """
 
+RESOLVED_REDIRECTS = REDIRECT_ENDS.format(pages="wiki_pages")
+
 TOPIC_TITLES = f"""
 SELECT topic, (row_number() OVER (PARTITION BY topic ORDER BY title))::INT AS title_rank,
        title, page_id

@@ -10,24 +10,24 @@ old end, so only the titles with that end are followed anew from their own links
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.operators import redirects
-from topicloom.operators.layout import join_lookup
+from topicloom.operators.layout import join_lookup, join_skewed
 from topicloom.sources.lookup import LookupTable, newest_by
-from topicloom.workspace import Sized, snapshot
+from topicloom.workspace import Sized, concurrently, snapshot
 
 # The end of all chains that loop. No redirect can name it, since a target stops before any "#".
 NO_END = "#"
-SCHEMA = "title string, target string, status string, end string, version long"
+SCHEMA = "title string, target string, status string, end string, hops long, version long"
 
 
 class ChainEnds:
     """For each title that has a page, its own ``target``, and its chain's ``status`` and ``end``.
 
     A chain is ``ready`` if it ends at an article, ``waiting`` if it ends at a title whose page
-    hasn't come, and otherwise a ``cycle``.
+    hasn't come, and otherwise a ``cycle``. Unless it is that, ``hops`` counts its redirects.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -42,12 +42,17 @@ class ChainEnds:
 
         Returns the rows of all titles whose chains may have changed or end at a replaced page.
         """
-        steps = links.frame.select("title", "target", F.col("target").alias("next"))
+        own_link = F.col("target").alias("next"), _own_hop().alias("hops")
+        steps = links.select("title", "target", *own_link)
         if version:
-            steps = steps.union(self._leading_to(links, version).join(steps, "title", "anti"))
-        followed = self._follow(snapshot(steps), version).withColumn("version", F.lit(version))
-        moved = self.by_title.commit(followed, version)
-        self._by_end.commit(moved.dropna(subset="target"), version)
+            affected = self._leading_to(links, version).join(links.frame, "title", "anti")
+            steps = snapshot(steps.frame.union(affected))
+        followed = self._follow(steps, version).withColumn("version", F.lit(version))
+        moved, _ = concurrently(
+            followed.sparkSession,
+            lambda: self.by_title.commit(followed, version),
+            lambda: self._by_end.commit(followed.dropna(subset="target"), version),
+        )
         return moved
 
     def _leading_to(self, links: Sized, version: int) -> DataFrame:
@@ -57,23 +62,41 @@ class ChainEnds:
         ends = snapshot(ends.groupBy("end").agg(F.bool_or("is_cut").alias("is_cut")))
         listed = self.by_title.rows_for(snapshot(self._by_end.rows_for(ends, version)), version)
         walks_anew = F.col("is_cut") | (F.col("status") != "waiting")
-        following = F.when(walks_anew, F.col("target")).otherwise(F.col("end"))
-        return join_lookup(listed, ends, ["end"]).select("title", "target", following.alias("next"))
+        return join_lookup(listed, ends, ["end"]).select(
+            "title",
+            "target",
+            F.when(walks_anew, F.col("target")).otherwise(F.col("end")).alias("next"),
+            F.when(walks_anew, _own_hop()).otherwise(F.col("hops")).alias("hops"),
+        )
 
     def _follow(self, steps: Sized, version: int) -> DataFrame:
         """Follow ``next`` to an article or out of the steps, where the stored ends take over."""
-        beyond = steps.frame.select(F.col("next").alias("title")).dropna()
-        beyond = snapshot(beyond.subtract(steps.frame.select("title")))
-        exits = beyond.frame.join(self.by_title.rows_for(beyond, version), "title", "left").select(
+        within = steps.select(F.col("title").alias("next"), F.isnull("next").alias("is_last"))
+        stored = self.by_title.rows_for(steps.select(F.col("next").alias("title")), version).select(
+            F.col("title").alias("next"), F.struct("status", "end", "hops").alias("stored")
+        )
+        stepped = join_lookup(steps.frame, within, ["next"], "left")
+        rest = F.when(F.isnull("is_last"), F.col("stored"))
+        status = (
+            F.when(F.isnull("next") | F.col("is_last"), "ready")
+            .when(~F.col("is_last"), "open")
+            .otherwise(F.coalesce(rest["status"], F.lit("waiting")))
+        )
+        first_steps = join_skewed(stepped, stored, "next", "left").select(
             "title",
-            F.coalesce("status", F.lit("waiting")).alias("status"),
-            F.coalesce("end", "title").alias("end"),
+            "target",
+            F.coalesce(rest["end"], "next", "title").alias("reached"),
+            status.alias("status"),
+            (F.col("hops") + F.coalesce(rest["hops"], F.lit(0))).alias("hops"),
+        )
+        has_end = F.col("status") != "cycle"
+        return redirects.jump_to_ends(first_steps, "title").withColumns(
+            {
+                "end": F.when(has_end, F.col("reached")).otherwise(NO_END),
+                "hops": F.when(has_end, F.col("hops")),
+            }
         )
-        within = steps.frame.withColumns({"status": F.lit("ready"), "end": F.col("title")})
-        nodes = snapshot(within.unionByName(exits, allowMissingColumns=True))
-
-        graph = nodes.frame.selectExpr("title AS page_id", "title", "next AS target")
-        reached = redirects.resolve_links(nodes.narrowed(graph)).select("title", "final_page_id")
-        last = nodes.frame.where("next IS NULL").selectExpr("title final_page_id", "status", "end")
-        ended = join_lookup(reached, nodes.narrowed(last), ["final_page_id"], "left")
-        return steps.frame.join(ended, "title").fillna({"status": "cycle", "end": NO_END})
+
+
+def _own_hop() -> Column:
+    return F.isnotnull("target").cast("long")

@@ -119,8 +119,9 @@ def newest_by(key: str) -> Callable[[DataFrame], DataFrame]:
     """A ``settle`` that keeps, for each value of a column, the row with the highest ``version``."""
 
     def settle(rows: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*rows.columns), "version").alias("newest")
-        return rows.groupBy(key).agg(newest).select("newest.*")
+        # Column by column, so that those that a reader doesn't use are never read.
+        newest = (F.max_by(name, "version").alias(name) for name in rows.drop(key).columns)
+        return rows.groupBy(key).agg(*newest)
 
     return settle
 

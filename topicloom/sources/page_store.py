@@ -1,18 +1,28 @@
-"""A lasting copy of an encyclopedia, in which finding a page doesn't cost more as it grows."""
+"""A lasting copy of an encyclopedia. Finding or adding a page doesn't cost more as it grows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicloom.functions.titles import redirect_target
 from topicloom.functions.wiki_markup import clean_wikitext
-from topicloom.operators import redirects
-from topicloom.operators.knowledge import titles_by_topic
-from topicloom.operators.layout import join_lookup, spread
+from topicloom.operators.knowledge import TITLES_PER_TOPIC, titles_by_topic
+from topicloom.operators.layout import join_lookup, rows_with_keys, spread
+from topicloom.operators.ranking import top_per_group
 from topicloom.sources import files
-from topicloom.sources.lookup import LookupTable
+from topicloom.sources.chain_ends import ChainEnds
+from topicloom.sources.lookup import LookupTable, newest_by
 from topicloom.sources.tables import SCHEMAS
-from topicloom.workspace import Sized, concurrently, scratch_scope, snapshot
+from topicloom.sources.versioned import AppendTable
+from topicloom.workspace import Sized, concurrently, measure, scratch_scope, snapshot
+
+# A page has the id of the fetch, or the stamp of the file, that it came from.
+PAGES_SCHEMA = (
+    f"{SCHEMAS['wiki_pages']}, fetch_id long, stamp long, target string, is_relinked boolean, "
+    "version long"
+)
+TOPICS_SCHEMA = "topic string, title string"
 
 
 class NoPageStore(LookupError):
@@ -20,71 +30,167 @@ class NoPageStore(LookupError):
 
 
 class PageStore:
-    """One edition of the store: three lookup tables in a numbered subfolder.
+    """One edition of the store, in a numbered subfolder. One job at a time may add to it.
 
-    ``pages`` holds every page by its id. ``titles`` holds where each title's redirects end, so a
-    title is two lookups away from its text however long its chain is. ``topics`` lists the titles
-    that each topic finds, and is filled only for the jobs that ask for it.
+    It holds every page by its title, the end of each title's redirects, and the titles that each
+    topic finds. So a title is two lookups away from its text, however long its chain is. Pages are
+    added as a version of all three tables. The stamps of their files are committed last, and
+    readers don't see a version before that.
     """
 
     def __init__(self, spark: SparkSession, edition: str):
-        ends = "title string, status string, page_id long, hops int"
-        self.pages = LookupTable(spark, f"{edition}/pages", SCHEMAS["wiki_pages"], "page_id")
-        self.titles = LookupTable(spark, f"{edition}/titles", ends, "title")
-        self.topics = LookupTable(spark, f"{edition}/topics", "topic string, title string", "topic")
+        self.edition = edition
+        self._pages = LookupTable(
+            spark, f"{edition}/pages", PAGES_SCHEMA, "title", newest_by("title")
+        )
+        self._chains = ChainEnds(spark, f"{edition}/chains")
+        self._topics = LookupTable(
+            spark, f"{edition}/topics", TOPICS_SCHEMA, "topic", _first_titles
+        )
+        self._stamps = AppendTable(spark, f"{edition}/stamps", "stamp long")
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> PageStore:
-        """The newest finished edition in a folder."""
+        """The newest edition in a folder that has a finished version."""
         for name in reversed(files.names_in(spark, folder)):
-            if files.is_complete(spark, f"{folder}/{name}"):
-                return cls(spark, f"{folder}/{name}")
+            if (store := cls(spark, f"{folder}/{name}")).n_versions():
+                return store
         raise NoPageStore(f"{folder} holds no page store")
 
     @classmethod
-    def of(cls, pages: DataFrame, folder: str, with_topics: bool = False) -> PageStore:
-        """The store of a table of pages that was read from files; built only if those changed.
+    @scratch_scope()
+    def of(cls, pages: DataFrame, folder: str) -> PageStore:
+        """The store in a folder, brought up to date with a table of pages that is read from files.
 
-        A build that was stopped goes on with the tables that it lacks. Until it is finished,
-        ``open`` gives the edition before it.
+        Only the files that are new are read. If an earlier one has changed or gone, so that pages
+        may have to go, a new edition is built. Until that is finished, ``open`` gives the old one.
         """
-        spark, source = pages.sparkSession, _files_digest(pages)
-        names = files.names_in(spark, folder)
-        is_current = bool(names) and names[-1].endswith(source)
-        edition = f"{folder}/{len(names) - is_current:06d}-{source}"
-        store = cls(spark, edition)
-
-        def ends() -> DataFrame:
-            return redirects.resolve(pages).withColumn("page_id", F.col("final_page_id"))
-
-        contents = {store.pages: lambda: pages, store.titles: ends}
-        if with_topics:
-            contents[store.topics] = lambda: titles_by_topic(pages)
-        missing = [table for table in contents if table.newest_version() is None]
-        with scratch_scope():
-            concurrently(spark, *(lambda it=it: it.commit(contents[it]()) for it in missing))
-        if not files.is_complete(spark, edition):
-            files.mark_complete(spark, edition)
+        spark, stamped = pages.sparkSession, _with_origin(pages)
+        editions = files.names_in(spark, folder)
+        if editions and (store := cls(spark, f"{folder}/{editions[-1]}"))._catch_up(stamped):
+            return store
+        store = cls(spark, f"{folder}/{len(editions):06d}")
+        store.add(stamped)
         return store
 
-    def look_up(self, titles: Sized) -> DataFrame:
-        """``(title, status, final_title, hops, text)`` for those of the titles that have a page.
+    def n_versions(self) -> int:
+        """How many versions are finished."""
+        newest = self._stamps.newest_version()
+        return 0 if newest is None else newest + 1
+
+    @scratch_scope()
+    def add(self, pages: DataFrame, stamps: DataFrame | None = None) -> None:
+        """Take in those pages, of distinct titles, that are newer than what the store holds.
+
+        Of two with one ``stored_at``, that without a ``fetch_id`` is newer, or else that with the
+        higher. So neither the order in which pages come nor their coming again matters.
+        """
+        version = self._recover()
+        self._commit(self._newer(pages, version), version, stamps)
+
+    def titles_for(self, topics: Sized) -> DataFrame:
+        """``(topic, title)``: the first titles that start with each ``topic``."""
+        return self._topics.rows_for(topics, self.n_versions())
+
+    def follow(self, titles: Sized) -> tuple[DataFrame, DataFrame]:
+        """Where those titles lead that have a page, and the pages there, each read once.
 
-        The status is that of ``redirects.resolve``. Unless it is ``resolved``, the rest is null.
-        The text is plain, and is made once for a page however many of the titles lead to it.
+        The first has ``(title, status, final_title, hops)``, with the status of
+        ``redirects.resolve``; unless it is ``resolved``, the rest is null. The second has
+        ``(final_title, wikitext)``.
         """
-        ends = snapshot(self.titles.rows_for(titles))
-        texts = spread(self.pages.rows_for(ends), "page_id").select(
-            "page_id",
-            F.col("title").alias("final_title"),
-            clean_wikitext(F.col("wikitext")).alias("text"),
+        before = self.n_versions()
+        ends = snapshot(_as_ends(self._chains.by_title.rows_for(titles, before)))
+        pages = self._pages.rows_for(ends.select(F.col("final_title").alias("title")), before)
+        return ends.frame, spread(pages, "title").selectExpr("title AS final_title", "wikitext")
+
+    def look_up(self, titles: Sized) -> DataFrame:
+        """The ends that ``follow`` finds, each with its page's plain ``text``."""
+        ends, pages = self.follow(titles)
+        texts = pages.select("final_title", clean_wikitext(F.col("wikitext")).alias("text"))
+        found = join_lookup(ends, snapshot(texts), ["final_title"], "left")
+        return found.select(*ends.columns, "text")
+
+    def listing(self) -> DataFrame:
+        """Every title with its end, as in ``follow``, and its own ``wikitext``."""
+        before = self.n_versions()
+        texts = self._pages.read(before).select("title", "wikitext")
+        return _as_ends(self._chains.by_title.read(before)).join(texts, "title")
+
+    def _catch_up(self, stamped: DataFrame) -> bool:
+        """Add the pages of new files, and tell whether the table has changed in no other way."""
+        self._recover()
+        taken, present = self._stamps.read(), snapshot(stamped.select("stamp", "time").distinct())
+        if not taken.join(present.frame, "stamp", "anti").isEmpty():
+            return False
+        new = snapshot(present.frame.join(taken, "stamp", "anti"), since=F.min("time"))
+        if new.rows or not self.n_versions():
+            # Spark tests this on the list of files, and opens none that is older.
+            recent = stamped.where(F.col("time") >= new.totals["since"])
+            self.add(rows_with_keys(recent, new.select("stamp")), new.frame)
+        return True
+
+    def _recover(self) -> int:
+        """Finish a version whose pages a stopped run has committed, and give the next number."""
+        version = self.n_versions()
+        if self._pages.newest_version() != version:
+            return version
+        self._commit(self._pages.empty, version)
+        return version + 1
+
+    def _newer(self, pages: DataFrame, version: int) -> DataFrame:
+        added = {"target": redirect_target(F.col("wikitext")), "version": F.lit(version)}
+        if not version:
+            return pages.withColumns({**added, "is_relinked": F.lit(True)})
+        offered = snapshot(pages.withColumns(added))
+        titles = measure(offered.frame.select("title"))
+        held = self._pages.rows_for(titles, version).select(
+            "title", _recency().alias("held"), F.col("target").alias("held_target")
+        )
+        is_new = F.isnull("held")
+        both = offered.frame.join(held, "title", "left")
+        newer = both.where(is_new | (_recency() > F.col("held")))
+        keeps_link = F.col("target").eqNullSafe(F.col("held_target"))
+        return newer.withColumn("is_relinked", is_new | ~keeps_link)
+
+    def _commit(self, pages: DataFrame, version: int, stamps: DataFrame | None = None) -> None:
+        """A page that keeps its title and its target leaves chains and topics alone."""
+        added = self._pages.commit(pages, version)
+        links = added.where("is_relinked")
+        concurrently(
+            pages.sparkSession,
+            lambda: self._chains.add(measure(links.select("title", "target")), version),
+            lambda: self._topics.commit(titles_by_topic(links), version),
         )
-        found = join_lookup(ends.frame, snapshot(texts), ["page_id"], "left")
-        return found.select("title", "status", "final_title", "hops", "text")
+        if stamps is None:
+            stamps = added.select("stamp").dropna().distinct()
+        self._stamps.commit(stamps, version)
+
+
+def _with_origin(pages: DataFrame) -> DataFrame:
+    """Add a ``stamp`` of the name, size and ``time`` of each page's file, and no ``fetch_id``."""
+    name, size, time = (f"_metadata.file_{it}" for it in ("path", "size", "modification_time"))
+    return pages.select(
+        "*",
+        F.xxhash64(name, size, time).alias("stamp"),
+        F.unix_micros(time).alias("time"),
+        F.lit(None).cast("long").alias("fetch_id"),
+    )
+
+
+def _recency() -> Column:
+    return F.struct("stored_at", F.isnull("fetch_id").alias("is_from_file"), "fetch_id")
+
+
+def _first_titles(listed: DataFrame) -> DataFrame:
+    return top_per_group(listed.distinct(), "topic", [F.asc("title")], TITLES_PER_TOPIC, "rank")
 
 
-def _files_digest(table: DataFrame) -> str:
-    """A digest of the names, sizes and times of a table's files. No column is read for it."""
-    stamp = F.xxhash64(*(f"_metadata.file_{it}" for it in ("path", "size", "modification_time")))
-    [digest] = table.select(stamp.alias("stamp")).distinct().agg(F.bit_xor("stamp")).first()
-    return f"{(digest or 0) % 2**64:016x}"
+def _as_ends(chains: DataFrame) -> DataFrame:
+    is_resolved = F.col("status") == "resolved"
+    return chains.replace({"ready": "resolved", "waiting": "missing"}, subset="status").select(
+        "title",
+        "status",
+        F.when(is_resolved, F.col("end")).alias("final_title"),
+        F.when(is_resolved, F.col("hops")).cast("int").alias("hops"),
+    )

@@ -15,9 +15,9 @@ from topicloom.operators.api_replies import fetched_pages, found_titles
 from topicloom.operators.keywords import KeywordExtractor
 from topicloom.operators.knowledge import plain_texts, summarize_pages
 from topicloom.operators.layout import join_skewed, spread
+from topicloom.sources.chain_ends import ChainEnds
 from topicloom.sources.lookup import LookupTable
 from topicloom.sources.tables import read_table, stream_table
-from topicloom.streaming.chain_ends import ChainEnds
 from topicloom.streaming.outlet import POSTS_PER_FILE, FactOutlet
 from topicloom.streaming.runner import Pace, run
 from topicloom.workspace import Sized, concurrently, measure, new_folder, snapshot

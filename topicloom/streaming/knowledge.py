@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from topicloom.operators.keywords import KeywordExtractor
 from topicloom.operators.knowledge import compose_posts, plain_texts, submitted_texts
-from topicloom.operators.layout import spread
 from topicloom.sources.lookup import LookupTable
 from topicloom.sources.page_store import PageStore
 from topicloom.sources.tables import SCHEMAS, read_table, stream_table
@@ -43,7 +42,7 @@ class FactFeeder:
         pages = read_table(spark, data_dir, "wiki_pages")
         self.store, self.extractor, _ = concurrently(
             spark,
-            lambda: PageStore.of(pages, store_dir, with_topics=True),
+            lambda: PageStore.of(pages, store_dir),
             lambda: KeywordExtractor(read_table(spark, data_dir, "word_lexicon")),
             lambda: self.memo.commit(read_table(spark, data_dir, "title_memo"), version=0),
         )
@@ -52,7 +51,7 @@ class FactFeeder:
         version = batch_id + 1
         asked = self.extractor.topics(submitted_texts(batch), "request_id")
         topics = snapshot(asked.groupBy("topic").count())
-        finds = self.store.topics.rows_for(topics).join(topics.frame, "topic")
+        finds = self.store.titles_for(topics).join(topics.frame, "topic")
         found = self.hits.commit(finds.groupBy("title").agg(F.sum("count").alias("hits")), version)
         titles = measure(found.select("title"))
 
@@ -69,10 +68,11 @@ class FactFeeder:
 
     def _generate(self, titles: Sized) -> DataFrame:
         """The posts of those titles that lead to a page. Only those pages are read."""
-        ends = self.store.titles.rows_for(titles).where(F.col("status") == "resolved")
-        wanted = snapshot(ends.select("title", "page_id"))
-        texts = plain_texts(spread(self.store.pages.rows_for(wanted), "page_id"))
-        return compose_posts(wanted.frame, texts, self.extractor, self.summary)
+        ends, pages = (
+            rows.withColumnRenamed("final_title", "page_id") for rows in self.store.follow(titles)
+        )
+        wanted = ends.dropna(subset="page_id")
+        return compose_posts(wanted, plain_texts(pages), self.extractor, self.summary)
 
 
 def knowledge_post_stream(
@@ -88,7 +88,7 @@ def knowledge_post_stream(
     """Land fact posts for the texts in the request log as it grows, and return all so far.
 
     New posts sum up their page by its ``keywords``, its ``phrases`` or ``both``. The pages come
-    from the store at ``store_dir``, which is built first unless it is up to date.
+    from the store at ``store_dir``, which is first brought up to date.
     """
     out_dir = out_dir or new_folder(spark, "knowledge")
     outlet = FactOutlet(spark, out_dir, landing_dir, posts_per_file)

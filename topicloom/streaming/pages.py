@@ -1,11 +1,12 @@
-"""Answering requests for encyclopedia pages by their titles."""
+"""Answering requests for encyclopedia pages by their titles, and keeping those pages current."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.operators.layout import Uses, join_lookup
+from topicloom.operators.api_replies import newest_fetches
+from topicloom.operators.layout import Uses, join_lookup, spread
 from topicloom.sources.page_store import PageStore
 from topicloom.sources.tables import read_table, stream_table
 from topicloom.sources.versioned import AppendTable
@@ -46,7 +47,7 @@ def lookup_page_stream(
 ) -> DataFrame:
     """Answer each logged request for a page, append that to ``answers``, and return all so far.
 
-    The pages come from the store at ``store_dir``, which is built first unless it is up to date.
+    The pages come from the store at ``store_dir``, which is first brought up to date.
     """
     out_dir = out_dir or new_folder(spark, "lookups")
     store = PageStore.of(read_table(spark, data_dir, "wiki_pages"), store_dir or f"{out_dir}/store")
@@ -59,3 +60,28 @@ def lookup_page_stream(
     requests = logged.where(F.col("api_action") == "query").select("fetch_id", "asked")
     run(requests, process, out_dir, pace)
     return answers.read()
+
+
+def refresh_pages_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    store_dir: str | None = None,
+    pace: Pace = Pace(),
+) -> DataFrame:
+    """Merge fetched pages into the page store as they come, and return the store's listing.
+
+    The newest text of a title wins. A new page ends the chains that waited for it, and a changed
+    redirect bends those that pass through it. A batch reads and writes only those, and jobs that
+    look titles up in the store see it once it is whole. A new edition gets all replies again.
+    """
+    store_dir = store_dir or f"{out_dir or new_folder(spark, 'refreshed')}/store"
+    store = PageStore.of(read_table(spark, data_dir, "wiki_pages"), store_dir)
+
+    def process(batch: DataFrame, _: int) -> None:
+        newest = newest_fetches(spread(batch, "fetch_id")).select("title", "fetch.*")
+        store.add(newest.withColumnRenamed("fetched_at", "stored_at"))
+
+    replies = stream_table(spark, data_dir, "api_replies", pace.files_per_batch)
+    run(replies, process, store.edition, pace)
+    return store.listing()

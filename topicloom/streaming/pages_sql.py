@@ -1,7 +1,8 @@
-"""What requests for pages find, in DuckDB SQL. It gives the markup, which SQL can't clean."""
+"""The results of the page store's streams in DuckDB SQL."""
 
-from topicloom.plans.encyclopedia_sql import RESOLVED_REDIRECTS
+from topicloom.plans.encyclopedia_sql import REDIRECT_ENDS, REFRESHED_PAGES, RESOLVED_REDIRECTS
 
+# It gives the markup, which SQL can't clean.
 REQUESTED_PAGES = f"""
 SELECT fetch_id, asked, coalesce(status, 'no_page') AS status, reached.title AS final_title, hops,
        reached.wikitext
@@ -11,3 +12,9 @@ FROM api_replies
      LEFT JOIN wiki_pages AS reached ON reached.page_id = final_page_id
 WHERE api_action = 'query'
 """
+
+REFRESHED_LISTING = f"""
+WITH refreshed AS (SELECT title AS page_id, * FROM ({REFRESHED_PAGES}))
+SELECT title, status, final_page_id AS final_title, hops, wikitext
+FROM refreshed JOIN ({REDIRECT_ENDS.format(pages="refreshed")}) USING (page_id)
+"""
