@@ -22,7 +22,7 @@ from tests.support import (
 from topicloom.functions.urls import query_parameters
 from topicloom.operators.example_tagging import ExampleTagger
 from topicloom.operators.markov import Chain, posteriors
-from topicloom.plans import encyclopedia_sql, keywords, keywords_sql
+from topicloom.plans import encyclopedia, encyclopedia_sql, keywords, keywords_sql
 from topicloom.sources.tables import read_table
 
 LEXICON = [
@@ -182,6 +182,21 @@ def test_examples_give_one_word_two_classes(spark, own_dir):
     )
     expected = [(1, 1, "cats", "NNS", "cat"), (1, 2, "cats", "VB", "cats")]
     assert_rows(keywords.tag_words_by_example(spark, own_dir), expected)
+    ranked = keywords.page_keywords_in_context(spark, own_dir)
+    assert_rows(ranked, [(1, 1, "cats", 1), (1, 2, "cat", 1)])
+    facts = encyclopedia.generate_page_posts(spark, own_dir, in_context=True)
+    assert_rows(facts.select("post_text"), [("A cats cat",), ("B",)])
+
+
+def test_the_scores_of_the_tagger_add_up_and_beat_the_lexicon(spark, data_dir):
+    scores = keywords.score_tagger_on_sentences(spark, data_dir).cache()
+    by_lexicon = scores.where("n_words > 0").select("pos_tag", "n_words", "n_lexicon_right")
+    assert_matches_sql(by_lexicon, data_dir, keywords_sql.HELD_OUT_LEXICON_HITS)
+    total = scores.toPandas().sum(numeric_only=True)
+    assert total["n_predicted"] == total["n_words"]
+    assert total["n_right"] > max(0.93 * total["n_words"], 1.1 * total["n_lexicon_right"])
+    for _, n_words, _, n_right, n_predicted, *shares in rows_of(scores):
+        assert shares == [n_right / it if it else None for it in (n_predicted, n_words)]
 
 
 def test_forward_backward_equals_the_sums_over_all_sequences_of_classes():

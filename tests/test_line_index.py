@@ -53,6 +53,15 @@ def test_odd_files(spark, tmp_path, out_dir):
     assert index.where("post_id = 1").count() == 8
 
 
+def test_conversion_can_tell_where_each_bad_line_lies(spark, tmp_path, out_dir):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "feed").write_bytes('{"id": 1, "text": "é"}\r\n{"id": 2}\n{"id'.encode())
+    cli.main(["convert", str(tmp_path / "in"), out_dir, "--offsets"])
+    assert_rows(spark.read.parquet(f"{out_dir}/posts"), [(1, "é")])
+    bad = spark.read.parquet(f"{out_dir}/quarantine").select("file_name", "byte_offset", "raw_line")
+    assert_rows(bad, [("feed", 25, '{"id": 2}'), ("feed", 35, '{"id')])
+
+
 def test_lines_are_read_in_the_jvm_and_bzip2_is_refused(spark, tmp_path):
     lines = read_placed_lines(spark, str(tmp_path))
     assert rows_of(lines) == [] and "Python" not in plan_of(lines)

@@ -60,7 +60,7 @@ def file_size(text: str) -> int:
 
 def convert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Convert a folder of JSON lines to a table of posts and a quarantine."""
-    return ingestion.convert_folder(spark, args.landing_dir, args.out_dir)
+    return ingestion.convert_folder(spark, args.landing_dir, args.out_dir, args.offsets)
 
 
 def index(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -114,7 +114,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a job on a folder of input tables, and write its rows as the next table "result-N"."""
     job = table_jobs()[args.job]
     parameters = inspect.signature(job).parameters
-    options = ("registry_dir", "store_dir", "summary")
+    options = ("registry_dir", "store_dir", "summary", "in_context")
     chosen = {name: vars(args)[name] for name in options if vars(args)[name]}
     if unknown := chosen.keys() - parameters:
         raise SystemExit(f"topicloom: {args.job} takes no {', '.join(sorted(unknown))}")
@@ -145,7 +145,8 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(positional)
         return command
 
-    add(convert, "landing_dir", "out_dir")
+    command = add(convert, "landing_dir", "out_dir")
+    command.add_argument("--offsets", action="store_true", help="give bad lines their byte offsets")
     add(index, "landing_dir", "out_dir")
     add(classify, "landing_dir", "registry_dir", "out_dir")
     add(describe, "registry_dir", "out_dir")
@@ -156,6 +157,7 @@ def build_parser() -> argparse.ArgumentParser:
     any_job.add_argument("--registry-dir", help="serve this registry's model, not the model tables")
     any_job.add_argument("--store-dir", help="keep the page store here, where jobs can share it")
     any_job.add_argument("--summary", choices=["keywords", "phrases"], help="what fact posts hold")
+    any_job.add_argument("--in-context", action="store_true", help="tag words by their context")
     for command in (add(watch, "landing_dir", "out_dir"), any_job):
         command.add_argument("--every", help='keep a stream running, as in "30 seconds"')
         command.add_argument("--files-per-batch", type=int, help="the most files in a micro-batch")

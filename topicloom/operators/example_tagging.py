@@ -7,15 +7,19 @@ hidden Markov model finds likeliest given all words of its text.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicloom.operators.keywords import KeywordExtractor, written_words
 from topicloom.operators.layout import join_lookup
 from topicloom.operators.markov import Chain, posteriors
 from topicloom.operators.tagging import DEFAULT_TAG, classes_by_spelling, labelled_words
-from topicloom.workspace import Sized, snapshot
+from topicloom.workspace import Sized, measure, snapshot
 
 MAX_CLASSES = 256
 # The lexicon's tag counts as so many sightings of a word, and its spelling as one.
@@ -69,6 +73,36 @@ class ExampleTagger:
             "given.*", "pos_tag"
         )
 
+    def score(self, sentences: DataFrame) -> DataFrame:
+        """Tag sentences that have a ``sentence_id`` anew, and count the outcome for each class.
+
+        ``n_words`` have that class by hand. The lexicon alone gets ``n_lexicon_right`` of them, and
+        the tagger ``n_right``. It gives the class to ``n_predicted``. Words that have no tag by
+        hand serve only as context. ``precision`` and ``recall`` are null where they divide by 0.
+        """
+        tokens = sentences.select("sentence_id", F.posexplode("tokens").alias("position", "token"))
+        words = tokens.selectExpr("sentence_id", "position", "lower(token.word) word", "token.tag")
+        tagged = self.tag(words, "sentence_id").dropna(subset="tag")
+        listed = measure(self.lexicon.selectExpr("word", "pos_tag AS listed"))
+        cells = join_lookup(tagged, listed, ["word"], "left").groupBy("tag", "pos_tag", "listed")
+        each_class = F.explode(F.array_distinct(F.array("tag", "pos_tag"))).alias("class")
+
+        def words_with_it_as(*columns: str) -> Column:
+            agree = reduce(and_, (F.col(name) == F.col("class") for name in columns))
+            return F.sum(F.when(agree, F.col("count")).otherwise(0))
+
+        counts = cells.count().select("*", each_class).groupBy("class")
+        counts = counts.agg(
+            words_with_it_as("tag").alias("n_words"),
+            words_with_it_as("tag", "listed").alias("n_lexicon_right"),
+            words_with_it_as("tag", "pos_tag").alias("n_right"),
+            words_with_it_as("pos_tag").alias("n_predicted"),
+        )
+        shares = {"precision": "n_predicted", "recall": "n_words"}
+        return counts.withColumnRenamed("class", "pos_tag").withColumns(
+            {name: F.try_divide("n_right", total) for name, total in shares.items()}
+        )
+
     def _evidence(self, words: DataFrame) -> Sized:
         """For each of the words, a weight for every class out of context."""
         distinct = words.select("word", F.lit(None).cast("string").alias("pos_tag")).distinct()
@@ -112,3 +146,22 @@ class ExampleTagger:
         by_chance = np.outer(counts.sum(axis=1), counts.sum(axis=0)) / max(counts.sum(), 1)
         lifts = (counts + 1) / (by_chance + 1)
         return Chain(lifts[edge, :edge], lifts[:edge, :edge], lifts[:edge, edge])
+
+
+class ContextExtractor(KeywordExtractor):
+    """Extracts keywords by the class that each word has where it stands.
+
+    So a word can be a plural noun in one place, and stay whole as a verb in another. Words that the
+    lexicon lacks get a class too.
+    """
+
+    def __init__(self, lexicon: DataFrame, sentences: DataFrame):
+        super().__init__(lexicon)
+        self.tagger = ExampleTagger(sentences, lexicon)
+
+    def tagged_words(self, texts: DataFrame, key: str) -> DataFrame:
+        """The ``words``, each with its ``pos_tag`` in context, which includes the stop words."""
+        stops = self.stop_words.select("word", F.lit(True).alias("is_stop"))
+        marked = join_lookup(written_words(texts, key), stops, ["word"], "left")
+        tagged = self.tagger.tag(snapshot(marked.withColumn("word", F.lower("word"))).frame, key)
+        return tagged.where(F.col("is_stop").isNull()).drop("is_stop")

@@ -52,10 +52,13 @@ class KeywordExtractor:
         kept = join_lookup(written_words(texts, key), self.stop_words, ["word"], "anti")
         return kept.select(key, "position", F.lower("word").alias("word"))
 
+    def tagged_words(self, texts: DataFrame, key: str) -> DataFrame:
+        """The ``words``, each with the ``pos_tag`` that the lexicon gives it, if any."""
+        return join_lookup(self.words(texts, key), self.tags, ["word"], "left")
+
     def keywords(self, texts: DataFrame, key: str) -> DataFrame:
         """``(key, position, keyword)``: the words that carry meaning, made singular."""
-        tagged = join_lookup(self.words(texts, key), self.tags, ["word"], "left")
-        keyword = as_keyword(F.col("word"), F.col("pos_tag"))
+        tagged, keyword = self.tagged_words(texts, key), as_keyword(F.col("word"), F.col("pos_tag"))
         return tagged.select(key, "position", keyword.alias("keyword")).dropna(subset="keyword")
 
     def top_keywords(self, texts: DataFrame, key: str, count: int = KEYWORDS_PER_TEXT) -> DataFrame:

@@ -17,7 +17,7 @@ from topicloom.operators.api_replies import (
 )
 from topicloom.operators.knowledge import PostGenerator, titles_by_topic
 from topicloom.operators.layout import spread, with_group_size
-from topicloom.plans.keywords import keyword_extractor, request_topics
+from topicloom.plans.keywords import context_extractor, keyword_extractor, request_topics
 from topicloom.sources import landing
 from topicloom.sources.tables import SCHEMAS, read_table
 from topicloom.sources.versioned import AppendTable, KeyedTable
@@ -56,19 +56,29 @@ def search_topic_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return titles_by_topic(read_table(spark, data_dir, "wiki_pages")).join(topics, "topic")
 
 
-def post_generator(spark: SparkSession, data_dir: str, summary: str = "keywords") -> PostGenerator:
+def post_generator(
+    spark: SparkSession, data_dir: str, summary: str = "keywords", in_context: bool = False
+) -> PostGenerator:
     """A generator of fact posts from the stored pages."""
-    pages = read_table(spark, data_dir, "wiki_pages")
-    return PostGenerator(pages, keyword_extractor(spark, data_dir), summary)
+    extractor = (context_extractor if in_context else keyword_extractor)(spark, data_dir)
+    return PostGenerator(read_table(spark, data_dir, "wiki_pages"), extractor, summary)
 
 
 def generate_page_posts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, summary: str = "keywords"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    summary: str = "keywords",
+    in_context: bool = False,
 ) -> DataFrame:
-    """Write a fact post for every title, as the table ``posts`` and as JSON ``lines`` to land."""
+    """Write a fact post for every title, as the table ``posts`` and as JSON ``lines`` to land.
+
+    Word classes come from the lexicon, or ``in_context`` from the tagger.
+    """
     out_dir = out_dir or new_folder(spark, "facts")
     with scratch_scope():
-        posts = save(post_generator(spark, data_dir, summary).for_all_titles(), f"{out_dir}/posts")
+        generator = post_generator(spark, data_dir, summary, in_context)
+        posts = save(generator.for_all_titles(), f"{out_dir}/posts")
     lines = landing.as_lines(posts.withColumnRenamed("post_text", "text"))
     landing.write_lines(lines, f"{out_dir}/lines")
     return posts

@@ -16,6 +16,7 @@ from topicloom.operators.posts import (
     with_free_ids,
 )
 from topicloom.sources import landing
+from topicloom.sources.line_offsets import read_placed_lines
 from topicloom.sources.tables import read_table
 from topicloom.sources.versioned import KeyedTable
 from topicloom.workspace import concurrently, new_folder, save, scratch_scope, snapshot
@@ -50,9 +51,15 @@ def write_parsed(parsed: DataFrame, out_dir: str, mode: str = "error") -> DataFr
     return posts
 
 
-def convert_folder(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
-    """Convert a folder of JSON-lines files to ``(post_id, text)``, setting bad lines aside."""
-    return convert_lines(landing.read_lines(spark, landing_dir), out_dir)
+def convert_folder(
+    spark: SparkSession, landing_dir: str, out_dir: str, with_offsets: bool = False
+) -> DataFrame:
+    """Convert a folder of JSON-lines files to ``(post_id, text)``, setting bad lines aside.
+
+    A bad line has its file's time, or ``with_offsets`` its ``byte_offset`` in that file.
+    """
+    read = read_placed_lines if with_offsets else landing.read_lines
+    return convert_lines(read(spark, landing_dir), out_dir)
 
 
 def convert_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from topicloom.functions.tokens import without_last_letter
 from topicloom.functions.urls import path_of, query_parameters, query_string_of, request_target
 from topicloom.operators import tagging
-from topicloom.operators.example_tagging import ExampleTagger
-from topicloom.operators.keywords import KeywordExtractor, as_keyword, in_text_order, written_words
+from topicloom.operators.example_tagging import ContextExtractor, ExampleTagger
+from topicloom.operators.keywords import KeywordExtractor, as_keyword, in_text_order
 from topicloom.operators.knowledge import article_texts, submitted_texts
 from topicloom.operators.layout import join_lookup
 from topicloom.plans.vocabulary import archived_posts
 from topicloom.sources.tables import read_table
-from topicloom.workspace import snapshot
+
+# A fifth of all hexadecimal digests sort before this.
+HELD_OUT_BELOW = "333"
 
 
 def keyword_extractor(spark: SparkSession, data_dir: str) -> KeywordExtractor:
@@ -22,6 +24,12 @@ def keyword_extractor(spark: SparkSession, data_dir: str) -> KeywordExtractor:
     return KeywordExtractor(read_table(spark, data_dir, "word_lexicon"))
 
 
+def context_extractor(spark: SparkSession, data_dir: str) -> ContextExtractor:
+    """An extractor that also learns from the stored hand-tagged sentences."""
+    tables = (read_table(spark, data_dir, name) for name in ("word_lexicon", "tagged_sentences"))
+    return ContextExtractor(*tables)
+
+
 def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return article_texts(read_table(spark, data_dir, "wiki_pages"))
 
@@ -115,16 +123,27 @@ def tag_words_by_example(spark: SparkSession, data_dir: str) -> DataFrame:
 
     They show the several classes that a word can have, where the lexicon gives one.
     """
-    extractor = keyword_extractor(spark, data_dir)
-    stops = extractor.stop_words.select("word", F.lit(True).alias("is_stop"))
-    written = written_words(_articles(spark, data_dir), "page_id")
-    words = join_lookup(written, stops, ["word"], "left").withColumn("word", F.lower("word"))
-    sentences = read_table(spark, data_dir, "tagged_sentences")
-    tagged = ExampleTagger(sentences, extractor.lexicon.frame).tag(snapshot(words).frame, "page_id")
-    return tagged.where(F.col("is_stop").isNull()).select(
+    tagged = context_extractor(spark, data_dir).tagged_words(_articles(spark, data_dir), "page_id")
+    return tagged.select(
         "page_id",
         F.row_number().over(in_text_order("page_id")).alias("word_no"),
         "word",
         "pos_tag",
         as_keyword(F.col("word"), F.col("pos_tag")).alias("keyword"),
     )
+
+
+def page_keywords_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``page_keywords``, but by the classes that ``tag_words_by_example`` gives the words."""
+    return context_extractor(spark, data_dir).top_keywords(_articles(spark, data_dir), "page_id")
+
+
+def score_tagger_on_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each word class what the tagger gains over the lexicon on sentences it hasn't seen.
+
+    A fifth is held out by a digest of its words, so no copy of such a sentence is learnt from.
+    """
+    sentences = read_table(spark, data_dir, "tagged_sentences")
+    held_out = F.md5(F.array_join("tokens.word", " ")) < HELD_OUT_BELOW
+    tagger = ExampleTagger(sentences.where(~held_out), read_table(spark, data_dir, "word_lexicon"))
+    return tagger.score(sentences.where(held_out))

@@ -75,3 +75,15 @@ UNION ALL
 SELECT id, 'pair', word_no, word || ' ' || lead(word) OVER (PARTITION BY id ORDER BY word_no) AS two
 FROM ({TEXT_WORDS}) QUALIFY two IS NOT NULL
 """
+
+# The part of the tagger's scores that doesn't depend on the tagger.
+HELD_OUT_LEXICON_HITS = """
+WITH tokens AS (
+    SELECT unnest(tokens, recursive := true) FROM tagged_sentences
+    WHERE md5(array_to_string([token.word FOR token IN tokens], ' ')) < '333'
+)
+SELECT tag AS pos_tag, count(*) AS n_words,
+       count(*) FILTER (tag = word_lexicon.pos_tag) AS n_lexicon_right
+FROM tokens LEFT JOIN word_lexicon ON word_lexicon.word = lower(tokens.word)
+WHERE tag IS NOT NULL GROUP BY tag
+"""
