@@ -4,19 +4,20 @@ Each part is cut into buckets by the leading bits of a hash of the key, with as
 bucket small. A lookup narrows its read in three steps:
 
 1. It opens only the folders of its keys' buckets. The other folders aren't even listed.
-2. A Bloom filter on the key lets Parquet skip a file that holds none of the keys.
-3. Rows are sorted by the key, so Parquet's page index skips all but the pages that do.
+2. A Bloom filter on the hash lets Parquet skip a file that holds none of the keys.
+3. Rows are sorted by the hash, so Parquet's page index skips all but the pages that do. Were they
+   sorted by the key, every file would have a page whose range takes in any other bucket's key.
 
-The last two need the keys as literals, and so serve up to ``MAX_PUSHED_KEYS``. Any further key
-costs at most one bucket in each part. Neither cost grows with the rows that the table holds.
+The last two need the hashes as literals, and so serve up to ``MAX_PUSHED_KEYS``, which are dealt
+out by bucket over several scans. A key then costs about a page in each part. In a larger lookup
+it costs at most a bucket. Neither cost grows with the rows that the table holds.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,14 +27,18 @@ from topicloom.sources import files
 from topicloom.sources.versioned import AppendTable, Part, new_part
 from topicloom.workspace import Sized, scratch_scope, snapshot
 
+HASH = "key_hash"
 BUCKET_SETTING = "spark.topicloom.bucketBytes"
 DEFAULT_BUCKET_BYTES = 32 * 1024 * 1024
 # This bounds the folders of a part, and so the bucket numbers that a lookup collects.
 MAX_BUCKET_BITS = 20
-MAX_PUSHED_KEYS = 200
+MAX_PUSHED_KEYS = 5000
+KEYS_PER_SCAN = 200
+# Reading up to so many rows for each key is quicker than planning several scans.
+CHEAP_ROWS_PER_KEY = 4096
 # Spark hands Parquet a longer list as a set, which the page index takes for its whole range.
 KEYS_PER_LIST = 10
-# A file is tested for all pushed keys, so its Bloom filter must seldom err on any one.
+# A file is tested for all keys of a scan, so its Bloom filter must seldom err on any one.
 FALSE_POSITIVES = 0.0005
 PAGE_ROWS = 256
 PAGE_BYTES = 64 * 1024
@@ -65,19 +70,30 @@ class LookupTable(AppendTable):
             return self.empty
         # Equal numbers of different types have different hashes.
         keys = keys.select(F.col(self.key).cast(self.empty.schema[self.key].dataType))
-        rows = self._scan(*self._folders(paths, keys.frame))
-        if keys.rows <= MAX_PUSHED_KEYS and keys.fits_broadcast:
-            values = {value for (value,) in keys.frame.dropna().collect()}
-            rows = rows.where(_is_one_of(F.col(self.key), sorted(values)))
-        return self._settled(rows_with_keys(rows, keys).select(*rows.columns), paths)
-
-    def _folders(self, paths: list[str], keys: DataFrame) -> list[str]:
-        """The keys' buckets in each part, or the part itself if they are most of it."""
-        finest = max(map(_bits, paths))
-        if not finest:
-            return paths
-        buckets = keys.select(_bucket(self.key, finest)).distinct().toArrow()[0].to_pylist()
-        folders = []
+        narrow = self._pages_of if _are_worth_pushing(keys, paths) else self._buckets_of
+        rows = narrow(keys.frame.dropna().select(F.xxhash64(self.key).alias(HASH)), paths)
+        return self._settled(rows_with_keys(rows, keys).select(*self.empty.columns), paths)
+
+    def _pages_of(self, hashes: DataFrame, paths: list[str]) -> DataFrame:
+        placed = hashes.select(_bucket(max(map(_bits, paths))), HASH).collect()
+        scans = []
+        for share in _runs(sorted(set(placed)), KEYS_PER_SCAN):
+            buckets, wanted = zip(*share)
+            if folders := self._folders(paths, buckets):
+                reader = self.spark.read.schema(f"{self.empty.schema.toDDL()}, {HASH} long")
+                rows = reader.parquet(*folders, recursiveFileLookup=True)
+                scans.append(rows.where(_hash_is_one_of(wanted)))
+        return reduce(DataFrame.union, scans) if scans else self.empty
+
+    def _buckets_of(self, hashes: DataFrame, paths: list[str]) -> DataFrame:
+        if finest := max(map(_bits, paths)):
+            buckets = hashes.select(_bucket(finest)).distinct().toArrow()[0].to_pylist()
+            paths = self._folders(paths, buckets)
+        return self._scan(*paths)
+
+    def _folders(self, paths: list[str], buckets: Sequence[int]) -> list[str]:
+        """Where these buckets of the finest part lie in each part; all of it if they are most."""
+        finest, folders = max(map(_bits, paths)), []
         for path in paths:
             wanted = {bucket >> (finest - _bits(path)) for bucket in buckets}
             if 2 * len(wanted) > 2 ** _bits(path):
@@ -92,19 +108,21 @@ class LookupTable(AppendTable):
         sized = snapshot(rows)
         bucket_bytes = int(self.spark.conf.get(BUCKET_SETTING, str(DEFAULT_BUCKET_BYTES)))
         bits = min((sized.size // bucket_bytes).bit_length(), MAX_BUCKET_BITS)
-        part = Part(first, last, f"{new_part(self.folder, first, last)}-{bits}")
+        part = Part(first, last, f"{new_part(self.folder, first, last)}-{sized.rows}-{bits}")
         options = {
             files.MARK_SUCCESS: "true",
             "parquet.page.row.count.limit": PAGE_ROWS,
             "parquet.page.size": PAGE_BYTES,
-            f"parquet.bloom.filter.enabled#{self.key}": "true",
-            f"parquet.bloom.filter.expected.ndv#{self.key}": math.ceil((sized.rows + 1) / 2**bits),
-            f"parquet.bloom.filter.fpp#{self.key}": FALSE_POSITIVES,
+            f"parquet.enable.dictionary#{HASH}": "false",
+            f"parquet.bloom.filter.enabled#{HASH}": "true",
+            f"parquet.bloom.filter.expected.ndv#{HASH}": math.ceil((sized.rows + 1) / 2**bits),
+            f"parquet.bloom.filter.fpp#{HASH}": FALSE_POSITIVES,
         }
-        bucketed = sized.frame.withColumn("bucket", _bucket(self.key, bits))
+        hashed = sized.frame.withColumn(HASH, F.xxhash64(self.key))
+        bucketed = hashed.withColumn("bucket", _bucket(bits))
         # Unlike a repartition, a rebalance splits the bucket of a hot key over several tasks.
         dealt = bucketed.hint("rebalance", "bucket") if bits else bucketed.coalesce(1)
-        writer = dealt.sortWithinPartitions("bucket", self.key).write.options(**options)
+        writer = dealt.sortWithinPartitions("bucket", HASH).write.options(**options)
         writer.partitionBy("bucket").parquet(part.path)
         return part
 
@@ -126,14 +144,27 @@ def newest_by(key: str) -> Callable[[DataFrame], DataFrame]:
     return settle
 
 
+def _are_worth_pushing(keys: Sized, paths: list[str]) -> bool:
+    worthwhile = max(KEYS_PER_SCAN, sum(map(_n_rows, paths)) // CHEAP_ROWS_PER_KEY)
+    return keys.rows <= min(worthwhile, MAX_PUSHED_KEYS)
+
+
+def _n_rows(path: str) -> int:
+    return int(path.split("-")[-2])
+
+
 def _bits(path: str) -> int:
-    return int(path.rpartition("-")[2])
+    return int(path.split("-")[-1])
+
+
+def _bucket(bits: int) -> Column:
+    return F.shiftrightunsigned(HASH, 64 - bits) if bits else F.lit(0)
 
 
-def _bucket(key: str, bits: int) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(key), 64 - bits) if bits else F.lit(0)
+def _hash_is_one_of(hashes: Sequence[int]) -> str:
+    lists = (", ".join(f"{it}L" for it in run) for run in _runs(hashes, KEYS_PER_LIST))
+    return " OR ".join(f"{HASH} IN ({listed})" for listed in lists)
 
 
-def _is_one_of(key: Column, values: list) -> Column:
-    lists = (values[at : at + KEYS_PER_LIST] for at in range(0, len(values), KEYS_PER_LIST))
-    return reduce(or_, map(key.isin, lists), F.lit(False))
+def _runs(values: Sequence, length: int) -> Iterator[Sequence]:
+    return (values[at : at + length] for at in range(0, len(values), length))
