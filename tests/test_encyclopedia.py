@@ -39,6 +39,7 @@ def page_reply(title, text):
         (encyclopedia.find_title_in_text, encyclopedia_sql.TITLE_POSITIONS),
         (encyclopedia.normalize_titles, encyclopedia_sql.NORMAL_TITLES),
         (encyclopedia.resolve_redirects, encyclopedia_sql.RESOLVED_REDIRECTS),
+        (encyclopedia.redirect_faults, encyclopedia_sql.REDIRECT_FAULTS),
         (encyclopedia.search_topic_titles, encyclopedia_sql.TOPIC_TITLES),
         (encyclopedia.extract_api_pages, encyclopedia_sql.FETCHED_PAGES),
         (encyclopedia.refresh_page_store, encyclopedia_sql.REFRESHED_PAGES),
@@ -64,6 +65,29 @@ def test_long_chains_loops_and_dead_ends(spark, own_dir):
     assert_rows(statuses, [("resolved", 72), ("cycle", 7), ("missing", 3)])
 
 
+@pytest.mark.parametrize("limit", [10**9, 0], ids=["broadcast", "shuffled"])
+def test_a_loop_is_named_by_its_own_least_title_and_not_by_its_tails(
+    spark, own_dir, limit_broadcasts, limit
+):
+    limit_broadcasts(limit)
+    targets = {f"Ring {n}": f"Ring {(n + 1) % 5}" for n in range(5)}
+    targets |= {f"Approach {n}": f"Approach {n + 1}" for n in range(9)} | {"Approach 9": "Ring 3"}
+    targets |= {"Self": "Self", "Lost": "Gone", "Also lost": "Lost", "Blank": "#Top", "Fine": "End"}
+    pages = {title: f"#REDIRECT [[{target}]]" for title, target in targets.items()}
+    add_rows(own_dir, wiki_pages=as_pages({**pages, "End": None}))
+    faults = encyclopedia.redirect_faults(spark, own_dir)
+    assert_matches_sql(faults, own_dir, encyclopedia_sql.REDIRECT_FAULTS)
+    assert_rows(
+        faults,
+        [
+            ("cycle", "Ring 0", 15, "Approach 0"),
+            ("cycle", "Self", 1, "Self"),
+            ("missing", "Gone", 2, "Also lost"),
+            ("missing", "", 1, "Blank"),
+        ],
+    )
+
+
 def test_titles_are_respelled(spark):
     cases = {
         " _éCOLE__de\tVie_": "École de vie",

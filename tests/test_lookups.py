@@ -13,7 +13,7 @@ from tests.test_streams import FILE_BY_FILE, page, with_a_crash
 from topicloom import cli
 from topicloom.operators import redirects
 from topicloom.sources import lookup
-from topicloom.sources.chain_ends import NO_END, ChainEnds
+from topicloom.sources.chain_ends import ChainEnds
 from topicloom.sources.lookup import LookupTable, newest_by
 from topicloom.sources.page_store import NoPageStore, PageStore
 from topicloom.sources.tables import read_table
@@ -32,6 +32,8 @@ def test_a_lookup_equals_a_filter_across_commits_and_merges(
     spark, out_dir, limit_buckets, monkeypatch, pushed_keys
 ):
     monkeypatch.setattr(lookup, "MAX_PUSHED_KEYS", pushed_keys)
+    monkeypatch.setattr(lookup, "KEYS_PER_SCAN", 60)
+    monkeypatch.setattr(lookup, "CHEAP_ROWS_PER_KEY", 1)
     monkeypatch.setattr("topicloom.sources.versioned.MERGE_FACTOR", 2)
     limit_buckets(500)
     schema, odd = "key string, version long", [None, "", "é'\\", "x" * 5000, "x" * 5001]
@@ -76,6 +78,20 @@ def test_what_a_batch_reads_stays_flat_while_the_history_grows_tenfold(
     assert read[1] < (3 * lookup.PAGE_ROWS if pushed_keys else 10_000)
 
 
+def test_more_keys_than_one_scan_takes_still_read_a_page_each(
+    spark, tmp_path, limit_buckets, monkeypatch
+):
+    monkeypatch.setattr(lookup, "KEYS_PER_SCAN", 8)
+    limit_buckets(4_000_000)
+    for size in (150_000, 1_500_000):
+        table = LookupTable(spark, f"{tmp_path}/{size}", "id long", "id")
+        table.commit(spark.range(size))
+        keys = measure(spark.sql(f"SELECT explode(sequence(0, {size - 1}, {size // 30})) id"))
+        with metered(spark) as work:
+            assert_rows(table.rows_for(keys), zip(range(0, size, size // 30)))
+        assert work["rows_read"] <= (keys.rows + 1) * lookup.PAGE_ROWS
+
+
 def test_bloom_filters_spare_the_rows_of_files_without_the_keys(spark, out_dir):
     table = LookupTable(spark, out_dir, "id long", "id")
     table.commit(spark.range(0, 200_000, 2))
@@ -218,13 +234,13 @@ def test_one_title_costs_the_same_in_a_store_ten_times_as_large(spark, tmp_path,
 
 def plain_ends(targets):
     def follow(title):
-        visited = set()
+        visited = {}
         while title not in visited:
             if targets.get(title) is None:
                 return "ready" if title in targets else "waiting", title, len(visited)
-            visited.add(title)
+            visited[title] = len(visited)
             title = targets[title]
-        return "cycle", NO_END, None
+        return "cycle", min(list(visited)[visited[title] :]), None
 
     return {title: follow(title) for title in targets}
 
@@ -248,7 +264,7 @@ def test_stored_ends_equal_plain_walks_while_pages_come_and_are_replaced(spark,
             titles[number]: pick.choice([None, None, *titles[number // 10 * 10 :][:10]])
             for number in pick.sample(range(400), 150)
         }
-        links |= {NO_END: titles[version]} if version in (2, 3) else {}
+        links |= {"far:T0": titles[version]} if version in (2, 3) else {}
         moved, targets = add_links(spark, chains, links, version), targets | links
         now = plain_ends(targets)
         assert stored_ends(chains) == now
@@ -257,6 +273,23 @@ def test_stored_ends_equal_plain_walks_while_pages_come_and_are_replaced(spark,
     assert {status for status, *_ in now.values()} == {"ready", "waiting", "cycle"}
 
 
+def test_a_cut_reads_neither_the_direct_links_of_a_hot_article_nor_other_loops(spark, tmp_path):
+    changes, read = {"Alias 7": "Other", "Back 7": None}, []
+    for size in (2_000, 20_000):
+        targets = {"Hub": None, "Other": None, "Far": "Alias 7", "Tail": "There 7"}
+        for it in range(size):
+            targets |= {f"Alias {it}": "Hub", f"Back {it}": f"There {it}"}
+            targets[f"There {it}"] = f"Back {it}"
+        chains = ChainEnds(spark, f"{tmp_path}/{size}")
+        add_links(spark, chains, targets, 0)
+        with metered(spark) as work:
+            moved = add_links(spark, chains, changes, 1)
+        assert moved == {*changes, "Far", "There 7", "Tail"}
+        assert stored_ends(chains) == plain_ends(targets | changes)
+        read.append(work["rows_read"])
+    assert read[1] < 1.5 * read[0]
+
+
 def test_a_chain_of_a_thousand_redirects_takes_logarithmically_many_jobs(spark, tmp_path):
     jobs = {}
     for length in (30, 1000):

@@ -3,6 +3,10 @@
 Every redirect takes over the pointer of the redirect that it points to, which doubles the
 distance it has covered. A chain of any length is therefore followed in logarithmically many
 joins, and only redirects take part in them.
+
+A pointer also remembers the least key that it has passed. If two halves of a walk have the same
+one, the walk has been all round a loop, and that key is the loop's least. So loops are found in
+the same joins, and each gets a name on which all its chains agree.
 """
 
 from __future__ import annotations
@@ -19,6 +23,11 @@ def _store(pointers: DataFrame) -> Sized:
     return snapshot(pointers, open=F.count_if(F.col("status") == "open"))
 
 
+def _links(pages: DataFrame) -> Sized:
+    target = redirect_target(F.col("wikitext")).alias("target")
+    return snapshot(pages.select("page_id", "title", target))
+
+
 def _first_steps(links: Sized) -> DataFrame:
     """For each redirect, the page that it names, and whether the chain ends there."""
     targets = links.frame.select(
@@ -29,18 +38,23 @@ def _first_steps(links: Sized) -> DataFrame:
     redirects = links.frame.where(F.col("target").isNotNull())
     stepped = join_lookup(redirects, links.narrowed(targets), ["target"], "left")
     return stepped.fillna({"status": "missing"}).select(
-        "page_id", "title", "reached", "status", F.lit(1).cast("long").alias("hops")
+        "page_id", "title", "target", "reached", "status", F.lit(1).cast("long").alias("hops")
     )
 
 
 def _jump(pointers: Sized, key: str) -> DataFrame:
-    is_open = F.col("status") == "open"
-    onward = pointers.select(
-        F.col(key).alias("reached"), F.struct("reached", "status", "hops").alias("onward")
+    is_open, onward = F.col("status") == "open", F.col("onward")
+    onwards = pointers.select(
+        F.col(key).alias("reached"), F.struct("reached", "status", "hops", "least").alias("onward")
     )
-    moved = {name: F.col("onward")[name] for name in ("reached", "status")}
-    moved["hops"] = F.col("hops") + F.col("onward.hops")
-    jumped = join_lookup(pointers.frame.where(is_open), onward, ["reached"]).withColumns(moved)
+    has_looped = F.col("least") == onward["least"]
+    moved = {
+        "reached": F.when(has_looped, F.col("least")).otherwise(onward["reached"]),
+        "status": F.when(has_looped, "cycle").otherwise(onward["status"]),
+        "hops": F.col("hops") + onward["hops"],
+        "least": F.least("least", onward["least"]),
+    }
+    jumped = join_lookup(pointers.frame.where(is_open), onwards, ["reached"]).withColumns(moved)
     return pointers.frame.where(~is_open).unionByName(jumped.drop("onward"))
 
 
@@ -48,16 +62,14 @@ def jump_to_ends(first_steps: DataFrame, key: str) -> DataFrame:
     """Carry on each row whose ``status`` is ``open`` from the row whose key it has ``reached``.
 
     It takes over the status and the place at which its chain ends, and ``hops`` add up. A chain
-    without an end gets the status ``cycle``. Other columns stay as they are.
+    that runs into a loop gets the status ``cycle`` and reaches the loop's least key; its hops mean
+    nothing. Other columns stay as they are.
     """
-    pointers = _store(first_steps)
-    # While any open chain has an end, every jump closes at least one. What stays open is a loop.
-    open_before = None
-    while pointers.totals["open"] not in (0, open_before):
-        open_before, earlier = pointers.totals["open"], pointers
-        pointers = _store(_jump(earlier, key))
+    pointers = _store(first_steps.withColumn("least", F.col(key)))
+    while pointers.totals["open"]:
+        earlier, pointers = pointers, _store(_jump(pointers, key))
         earlier.discard()
-    return pointers.frame.replace("open", "cycle", "status")
+    return pointers.frame.drop("least")
 
 
 def resolve(pages: DataFrame) -> DataFrame:
@@ -66,10 +78,9 @@ def resolve(pages: DataFrame) -> DataFrame:
     The status is ``resolved``, ``missing`` if the chain names a page that doesn't exist, or
     ``cycle``. A page that isn't a redirect resolves to itself.
     """
-    target = redirect_target(F.col("wikitext")).alias("target")
-    links = snapshot(pages.select("page_id", "title", target))
+    links = _links(pages)
     resolved = F.col("status") == "resolved"
-    redirects = jump_to_ends(_first_steps(links), "page_id").select(
+    redirects = jump_to_ends(_first_steps(links).drop("target"), "page_id").select(
         "page_id",
         "title",
         "status",
@@ -80,3 +91,16 @@ def resolve(pages: DataFrame) -> DataFrame:
     return redirects.union(
         articles.select("page_id", "title", F.lit("resolved"), "page_id", F.lit(0))
     )
+
+
+def faults(pages: DataFrame) -> DataFrame:
+    """``(status, culprit, n_titles, first_title)``: what keeps redirects from reaching an article.
+
+    The culprit is a title that is ``missing``, or the least title on a ``cycle``. ``n_titles``
+    counts the pages whose chains fail there, and ``first_title`` is the least of them.
+    """
+    steps = _first_steps(_links(pages)).selectExpr("title", "target AS reached", "status", "hops")
+    failed = jump_to_ends(steps, "title").where(F.col("status") != "resolved")
+    return failed.groupBy("status", F.col("reached").alias("culprit")).agg(
+        F.count("*").alias("n_titles"), F.min("title").alias("first_title")
+    )

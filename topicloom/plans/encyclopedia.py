@@ -50,6 +50,14 @@ def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
     return redirects.resolve(read_table(spark, data_dir, "wiki_pages")).drop("title")
 
 
+def redirect_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each missing page and each loop with the number of titles that it breaks.
+
+    Fetching that page, or cutting that loop, frees all of them. So this tells what to mend first.
+    """
+    return redirects.faults(read_table(spark, data_dir, "wiki_pages"))
+
+
 def search_topic_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the first ten titles that start with each requested topic."""
     topics = request_topics(spark, data_dir).select("topic").distinct()

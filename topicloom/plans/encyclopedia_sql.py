@@ -56,6 +56,27 @@ FROM walks QUALIFY len(path) = max(len(path)) OVER (PARTITION BY origin)
 
 RESOLVED_REDIRECTS = REDIRECT_ENDS.format(pages="wiki_pages")
 
+REDIRECT_FAULTS = r"""
+WITH RECURSIVE written AS (
+    SELECT title, regexp_extract_all(wikitext, '(?i)#REDIRECT \[\[(.*?)\]\]', 1)[1] AS link
+    FROM wiki_pages
+), links AS (
+    SELECT title, replace(split(link, '#')[1], '_', ' ') AS target FROM written
+), walks AS (
+    SELECT title AS origin, target, [title] AS path FROM links
+    UNION ALL
+    SELECT origin, links.target, list_append(path, title)
+    FROM walks JOIN links ON title = walks.target WHERE NOT list_contains(path, title)
+), ends AS (
+    SELECT *, list_position(path, target) AS loop_start FROM walks
+    QUALIFY len(path) = max(len(path)) OVER (PARTITION BY origin)
+)
+SELECT CASE WHEN loop_start > 0 THEN 'cycle' ELSE 'missing' END AS status,
+       CASE WHEN loop_start > 0 THEN list_min(path[loop_start:]) ELSE target END AS culprit,
+       count(*) AS n_titles, min(origin) AS first_title
+FROM ends WHERE target IS NOT NULL GROUP BY ALL
+"""
+
 TOPIC_TITLES = f"""
 SELECT topic, (row_number() OVER (PARTITION BY topic ORDER BY title))::INT AS title_rank,
        title, page_id

@@ -4,8 +4,10 @@ Every stored title points straight at the end of its chain, so a chain is never
 batch looks up the titles that end where it brings a page, and joins the pieces by pointer jumping.
 That takes a fixed number of lookups, and joins logarithmic in the chain's number of new links.
 
-A page that replaces an earlier one may cut chains anywhere. All that passed through it share its
-old end, so only the titles with that end are followed anew from their own links.
+A page that replaces a redirect cuts the chains that passed through it. Those share its old end and
+lie further from it, so only such titles are followed anew from their own links. The titles that
+name an end directly are listed apart: a popular article has very many, and no cut concerns them.
+Each loop counts as an end of its own, so mending one leaves the others unread.
 """
 
 from __future__ import annotations
@@ -18,8 +20,6 @@ from topicloom.operators.layout import join_lookup, join_skewed
 from topicloom.sources.lookup import LookupTable, newest_by
 from topicloom.workspace import Sized, concurrently, snapshot
 
-# The end of all chains that loop. No redirect can name it, since a target stops before any "#".
-NO_END = "#"
 SCHEMA = "title string, target string, status string, end string, hops long, version long"
 
 
@@ -27,14 +27,15 @@ class ChainEnds:
     """For each title that has a page, its own ``target``, and its chain's ``status`` and ``end``.
 
     A chain is ``ready`` if it ends at an article, ``waiting`` if it ends at a title whose page
-    hasn't come, and otherwise a ``cycle``. Unless it is that, ``hops`` counts its redirects.
+    hasn't come, and ``hops`` then counts its redirects. Otherwise it is a ``cycle``, whose end is
+    the least title on its loop.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.by_title = LookupTable(spark, f"{folder}/titles", SCHEMA, "title", newest_by("title"))
         # A title stays listed under its former ends, so what this finds is checked by title.
         self._by_end = LookupTable(
-            spark, f"{folder}/ends", "end string, title string", "end", lambda rows: rows.distinct()
+            spark, f"{folder}/ends", "list string, title string", "list", lambda it: it.distinct()
         )
 
     def add(self, links: Sized, version: int) -> DataFrame:
@@ -48,21 +49,27 @@ class ChainEnds:
             affected = self._leading_to(links, version).join(links.frame, "title", "anti")
             steps = snapshot(steps.frame.union(affected))
         followed = self._follow(steps, version).withColumn("version", F.lit(version))
+        listed = followed.dropna(subset="target").withColumn("list", _list(F.col("hops") == 1))
         moved, _ = concurrently(
             followed.sparkSession,
             lambda: self.by_title.commit(followed, version),
-            lambda: self._by_end.commit(followed.dropna(subset="target"), version),
+            lambda: self._by_end.commit(listed, version),
         )
         return moved
 
     def _leading_to(self, links: Sized, version: int) -> DataFrame:
         """The stored titles that the links affect, each with the furthest ``next`` that holds."""
-        replaced = self.by_title.rows_for(links, version).select("end", F.lit(True).alias("is_cut"))
-        ends = replaced.union(links.frame.select("title", F.lit(False)))
-        ends = snapshot(ends.groupBy("end").agg(F.bool_or("is_cut").alias("is_cut")))
-        listed = self.by_title.rows_for(snapshot(self._by_end.rows_for(ends, version)), version)
-        walks_anew = F.col("is_cut") | (F.col("status") != "waiting")
-        return join_lookup(listed, ends, ["end"]).select(
+        cuts = self.by_title.rows_for(links, version).dropna(subset="target")
+        ends = cuts.select("end", "hops", F.lit(False).alias("has_come"))
+        ends = ends.union(links.frame.select("title", F.lit(None), F.lit(True))).groupBy("end")
+        ends = snapshot(ends.agg(F.min("hops").alias("cut"), F.max("has_come").alias("has_come")))
+        # The direct list is wanted only where the end's own page has come.
+        lists = F.array_distinct(F.array(_list(F.lit(False)), _list(F.col("has_come"))))
+        wanted = ends.frame.select(F.explode(lists).alias("list"))
+        titles = self._by_end.rows_for(Sized(wanted, 2 * ends.rows, 2 * ends.size, {}), version)
+        listed = join_lookup(self.by_title.rows_for(snapshot(titles), version), ends, ["end"])
+        walks_anew = (F.col("status") == "cycle") | (F.col("hops") > F.col("cut"))
+        return listed.where(walks_anew | F.col("has_come")).select(
             "title",
             "target",
             F.when(walks_anew, F.col("target")).otherwise(F.col("end")).alias("next"),
@@ -89,14 +96,15 @@ class ChainEnds:
             status.alias("status"),
             (F.col("hops") + F.coalesce(rest["hops"], F.lit(0))).alias("hops"),
         )
-        has_end = F.col("status") != "cycle"
         return redirects.jump_to_ends(first_steps, "title").withColumns(
-            {
-                "end": F.when(has_end, F.col("reached")).otherwise(NO_END),
-                "hops": F.when(has_end, F.col("hops")),
-            }
+            {"end": F.col("reached"), "hops": F.when(F.col("status") != "cycle", F.col("hops"))}
         )
 
 
+def _list(is_direct: Column) -> Column:
+    """The name of the list of titles that redirect straight to an ``end``, or of all others."""
+    return F.concat(F.when(is_direct, "direct:").otherwise("far:"), "end")
+
+
 def _own_hop() -> Column:
     return F.isnotnull("target").cast("long")
