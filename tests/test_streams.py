@@ -105,7 +105,8 @@ def test_facts_are_landed_once_despite_a_crash(spark, data_dir, own_dir, out_dir
     landed = ingestion.convert_folder(spark, f"{out_dir}/landing", f"{out_dir}/converted")
     assert_rows(landed, rows_of(facts.where("post_id < 0").select("post_id", "post_text")))
     memo = dict(stored_rows(data_dir, "title_memo") + rows_of(facts.select("title", "post_text")))
-    assert_rows(spark.read.parquet(f"{out_dir}/memo", recursiveFileLookup=True), memo.items())
+    stored = spark.read.parquet(f"{out_dir}/memo", recursiveFileLookup=True)
+    assert_rows(stored.select("title", "post_text"), memo.items())
 
 
 def test_crawled_titles_are_landed_once_despite_a_crash(
@@ -143,7 +144,7 @@ def test_an_earlier_fetch_that_comes_late_replaces_and_withdraws_lines(
     earlier = [page(1, "B", "wasp"), page(2, "C", "#REDIRECT [[F]]"), page(3, "D", "dee")]
     add_rows(own_dir, api_replies=[*earlier, page(99, "E", "later")])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(files, "rewrite_text", None)
+        patch.setattr(files, "replace", None)
         run()
     assert_rows(run(), crawled_posts(own_dir))
     assert landed_texts(out_dir) == ["A wasp", "B wasp", "D dee", "E eel"]
@@ -151,6 +152,27 @@ def test_an_earlier_fetch_that_comes_late_replaces_and_withdraws_lines(
     assert_rows(converted.select("text"), zip(landed_texts(out_dir)))
 
 
+@pytest.mark.parametrize("limit", [10**9, 0], ids=["broadcast", "shuffled"])
+def test_a_withdrawal_rewrites_only_the_files_that_hold_its_lines(
+    spark, out_dir, limit_broadcasts, limit
+):
+    limit_broadcasts(limit)
+    for name, ids, per_file in (("small", range(9), 3), ("large", range(9, 50_000), 0)):
+        numbered = spark.range(ids.start, ids.stop, numPartitions=1)
+        lines = landing.as_lines(numbered.selectExpr("id post_id", "'é' text"))
+        landing.deliver(lines, out_dir, name, per_file)
+    before = {path: path.stat().st_mtime_ns for path in Path(out_dir).rglob("part-*")}
+    going = {0, 1, 2, 4, 20_000, -1}
+    for _ in range(2):
+        ids = measure(spark.createDataFrame(zip(going), "post_id long"))
+        landing.withdraw(ids, out_dir, ["small", "large", "never made"])
+    landed = [json.loads(line)["id"] for lines in lines_in(out_dir) for line in lines]
+    assert sorted(landed) == [it for it in range(50_000) if it not in going]
+    assert sorted(os.listdir(out_dir)) == ["large", "small"]
+    assert sum(path.stat().st_mtime_ns == time for path, time in before.items()) == 1
+    assert landing.read_lines(spark, out_dir).count() == len(landed)
+
+
 def test_a_title_waits_for_the_end_of_its_chain(spark, own_dir, out_dir):
     search = (1, at(1), "opensearch", "a", '["a", ["A", "Loop", "Known", "Never"]]')
     chain = [page(2, "A", "#REDIRECT [[B]]"), page(3, "B", "#redirect [[C#top]]")]

@@ -100,10 +100,9 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     move(spark, draft, path)
 
 
-def rewrite_text(spark: SparkSession, path: str, text: str) -> None:
-    """Change what a file holds, so that readers see all of the old text or all of the new."""
-    draft, hadoop = draft_beside(path), spark._jvm.org.apache.hadoop.fs
-    write_text(spark, draft, text)
+def replace(spark: SparkSession, draft: str, path: str) -> None:
+    """Put a finished file in another's place, so that readers see all of the old or of the new."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
     location = hadoop.Path(qualified(spark, path))
     context = hadoop.FileContext.getFileContext(location.toUri(), spark._jsc.hadoopConfiguration())
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)

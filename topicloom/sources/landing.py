@@ -7,9 +7,9 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.operators.layout import join_lookup
+from topicloom.operators.layout import join_lookup, rows_with_keys
 from topicloom.sources import files
-from topicloom.workspace import Sized
+from topicloom.workspace import Sized, scratch_scope, snapshot
 
 _OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
@@ -58,11 +58,12 @@ def deliver(lines: DataFrame, landing_dir: str, name: str, lines_per_file: int =
         files.move(spark, draft, target)
 
 
+@scratch_scope()
 def withdraw(ids: Sized, landing_dir: str, deliveries: list[str]) -> None:
     """Take the lines with these ``post_id`` values out of deliveries that ``deliver`` made.
 
-    Only the files that hold such a line are written anew, one at a time and each all at once. So
-    this suits a few corrections to small files, and may be repeated after a stop. Every file stays,
+    Tasks write anew only the files that hold such a line, and a rename puts each in its place. So
+    no line passes through Spark's driver, and this may be repeated after a stop. Every file stays,
     even if it is left empty.
     """
     spark = ids.frame.sparkSession
@@ -72,11 +73,24 @@ def withdraw(ids: Sized, landing_dir: str, deliveries: list[str]) -> None:
     lines = spark.read.options(**_OPTIONS).text(folders).select(
         F.col("_metadata.file_path").alias("path"),
         F.from_json("value", "id long")["id"].alias("post_id"),
-        F.concat("value", F.lit("\n")).alias("line"),
+        "value",
     )
-    marks = ids.select("post_id", F.lit(True).alias("goes"))
-    staying = F.sort_array(F.collect_list(F.when(F.col("goes").isNull(), F.col("line"))))
-    by_file = join_lookup(lines, marks, ["post_id"], "left").groupBy("path")
-    changed = by_file.agg(F.concat_ws("", staying), F.bool_or("goes").alias("goes")).where("goes")
-    for path, text, _ in changed.toLocalIterator():
-        files.rewrite_text(spark, unquote(path), text)
+    holders = rows_with_keys(lines, ids.select("post_id")).select("path").distinct()
+    changed = snapshot(holders.withColumn("file", F.sha2("path", 256)))
+    staying = join_lookup(join_lookup(lines, changed, ["path"]), ids, ["post_id"], "anti")
+    drafts = files.draft_beside(folders[0])
+    try:
+        writer = staying.select("file", "value").repartition("file").write.partitionBy("file")
+        writer.option("maxRecordsPerFile", 0).text(drafts)
+        for path, file in changed.frame.toLocalIterator():
+            files.replace(spark, _only_file(spark, f"{drafts}/file={file}"), unquote(path))
+    finally:
+        files.remove(spark, drafts)
+
+
+def _only_file(spark: SparkSession, folder: str) -> str:
+    """The file that Spark wrote to a folder, or an empty one where it had no line to write."""
+    if names := files.names_in(spark, folder):
+        return f"{folder}/{names[0]}"
+    files.write_text(spark, f"{folder}/empty", "")
+    return f"{folder}/empty"
