@@ -3,14 +3,18 @@
 import bz2
 import gzip
 import re
+from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_rows, plan_of, rows_of, run_sql
 from topicloom import cli
 from topicloom.plans import line_index
 from topicloom.plans.ingestion_sql import LANDED_LINES
 from topicloom.sources.line_offsets import SPLIT_BYTES, read_placed_lines
+from topicloom.sources.lookup import LookupTable
+from topicloom.streaming.line_index import watch_and_index
 
 
 def plain_places(name, content):
@@ -68,3 +72,53 @@ def test_lines_are_read_in_the_jvm_and_bzip2_is_refused(spark, tmp_path):
     (tmp_path / "feed.bz2").write_bytes(bz2.compress(b"{}\n"))
     with pytest.raises(Exception, match="unpack"):
         read_placed_lines(spark, str(tmp_path)).collect()
+
+
+def test_a_stream_indexes_each_file_once_despite_a_crash_and_posts_can_be_traced(
+    spark, tmp_path, out_dir, monkeypatch, capsys
+):
+    folder, contents = tmp_path / "in, 1%", {}
+    (folder / "deep").mkdir(parents=True)
+    run = partial(watch_and_index, spark, str(folder), out_dir, split_bytes=97)
+
+    def land(name, ids, tail=b""):
+        contents[name] = "".join(f'{{"id": {it}, "text": "é"}}\r\n' for it in ids).encode() + tail
+        (folder / name).write_bytes(contents[name])
+
+    with pytest.raises(SystemExit, match="no index"):
+        cli.main(["trace", out_dir, "7"])
+    land("feed-1", range(1, 20), b'{"id')
+    land("empty", [])
+    run()
+    # Read as patterns, these names would take in the first file again.
+    land("feed-*", [7])
+    land("feed-[1]", [30], b"\xff\n")
+    land("deep/é {a,b}", [31, 7])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(LookupTable, "_write", None)
+        run()
+
+    # Being in a last line, the broken byte is measured as its replacement.
+    contents["feed-[1]"] = contents["feed-[1]"].decode(errors="replace").encode()
+    expected = [place for file in contents.items() for place in plain_places(*file)]
+    assert_rows(run().drop("reason", "post_id"), expected)
+    bad = spark.read.parquet(f"{out_dir}/bad_lines/*").select("file_name", "byte_offset")
+    assert_rows(bad, [("feed-1", len(contents["feed-1"]) - 4), ("feed-[1]", 26)])
+    cli.main(["trace", out_dir, "7", "99"])
+    assert capsys.readouterr().out.splitlines()[-4:] == [
+        "7\tdeep/é {a,b}\tline 2\tbyte 26",
+        "7\tfeed-*\tline 1\tbyte 0",
+        "7\tfeed-1\tline 7\tbyte 150",
+        "3 rows",
+    ]
+
+
+def test_a_watched_folder_can_tell_where_each_bad_line_lies(spark, tmp_path, out_dir, capsys):
+    (tmp_path / "in").mkdir()
+    good = '{"id": 1, "text": "é"}\n'
+    for name, content in {"empty": "", "a": f"{good}bad\n", "b": f"{good}{good}worse"}.items():
+        (tmp_path / "in" / name).write_bytes(content.encode())
+        cli.main(["watch", str(tmp_path / "in"), out_dir, "--offsets"])
+    assert capsys.readouterr().out.splitlines() == ["0 rows", "1 rows", "1 rows"]
+    bad = spark.read.parquet(f"{out_dir}/quarantine/*").drop("reason")
+    assert_rows(bad, [("a", 24, "bad"), ("b", 48, "worse")])

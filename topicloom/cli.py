@@ -23,6 +23,7 @@ from topicloom.sources import files
 from topicloom.sources.dumps import MIN_FILE_BYTES, ArticleFiles
 from topicloom.sources.page_store import NoPageStore
 from topicloom.sources.registry import ModelUnavailable, Registry
+from topicloom.streaming.line_index import NoLineIndex, trace_posts, watch_and_index
 from topicloom.streaming.pages import look_up_title
 from topicloom.streaming.posts import watch_folder
 from topicloom.streaming.runner import Pace
@@ -70,7 +71,21 @@ def index(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Convert the new files of a landing folder, keeping each post once."""
-    return watch_folder(spark, args.landing_dir, args.out_dir, _pace(args))
+    return watch_folder(spark, args.landing_dir, args.out_dir, _pace(args), args.offsets)
+
+
+def watch_index(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add the lines of a landing folder's new files to an index in which posts can be traced."""
+    return watch_and_index(spark, args.landing_dir, args.out_dir, _pace(args))
+
+
+def trace(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Print the file, line number and byte offset of every delivery of some posts."""
+    ids = spark.createDataFrame(zip(args.post_id), "post_id long")
+    places = trace_posts(ids, args.index_dir)
+    for it in places.orderBy("post_id", "file_name", "line_no").toLocalIterator():
+        print(f"{it.post_id}\t{it.file_name}\tline {it.line_no}\tbyte {it.byte_offset}")
+    return places
 
 
 def retrain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -145,9 +160,11 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(positional)
         return command
 
-    command = add(convert, "landing_dir", "out_dir")
-    command.add_argument("--offsets", action="store_true", help="give bad lines their byte offsets")
+    watching = add(watch, "landing_dir", "out_dir")
+    for command in (add(convert, "landing_dir", "out_dir"), watching):
+        command.add_argument("--offsets", action="store_true", help="give bad lines byte offsets")
     add(index, "landing_dir", "out_dir")
+    add(trace, "index_dir").add_argument("post_id", type=int, nargs="+")
     add(classify, "landing_dir", "registry_dir", "out_dir")
     add(describe, "registry_dir", "out_dir")
     add(export_ids, "model_dir", "out_dir")
@@ -158,7 +175,7 @@ def build_parser() -> argparse.ArgumentParser:
     any_job.add_argument("--store-dir", help="keep the page store here, where jobs can share it")
     any_job.add_argument("--summary", choices=["keywords", "phrases"], help="what fact posts hold")
     any_job.add_argument("--in-context", action="store_true", help="tag words by their context")
-    for command in (add(watch, "landing_dir", "out_dir"), any_job):
+    for command in (watching, add(watch_index, "landing_dir", "out_dir"), any_job):
         command.add_argument("--every", help='keep a stream running, as in "30 seconds"')
         command.add_argument("--files-per-batch", type=int, help="the most files in a micro-batch")
 
@@ -182,5 +199,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         with scratch_scope():
             print(f"{args.action(build_session(), args).count()} rows")
-    except (AnalysisException, ModelUnavailable, NoPageStore) as error:
+    except (AnalysisException, ModelUnavailable, NoLineIndex, NoPageStore) as error:
         raise SystemExit(f"topicloom: {error}") from error

@@ -21,11 +21,20 @@ def index_folder(
 
     The index has ``file_name``, ``byte_offset``, ``line_no`` from 1 and ``n_bytes``, then the
     ``reason`` of a bad line or the ``post_id`` of a good one. A line's end, which is a line feed
-    with any carriage return before it, doesn't count in ``n_bytes``. The quarantine has the bad
-    lines with their place and reason. Each file is read once.
+    with any carriage return before it, doesn't count in ``n_bytes``. In a file's last line only, a
+    sequence that isn't UTF-8 counts as the three bytes of U+FFFD. The quarantine has the bad lines
+    with their place and reason. Each file is read once.
     """
-    read = read_placed_lines(spark, landing_dir, split_bytes)
-    lines = read.withColumns(
+    index, bad = index_lines(read_placed_lines(spark, landing_dir, split_bytes))
+    stored, _ = concurrently(
+        spark, lambda: save(index, f"{out_dir}/index"), lambda: save(bad, f"{out_dir}/quarantine")
+    )
+    return stored
+
+
+def index_lines(placed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The index and the quarantine of ``index_folder``, from all placed lines of some files."""
+    lines = placed.withColumns(
         {
             "end_bytes": F.when(F.col("raw_line").endswith("\r"), 2).otherwise(1),
             "raw_line": F.regexp_replace("raw_line", r"\r\z", ""),
@@ -39,12 +48,7 @@ def index_folder(
     )
     parsed = snapshot(parsed.drop("text")).frame
     bad = parsed.dropna(subset="reason").select("file_name", "byte_offset", "reason", "raw_line")
-    index, _ = concurrently(
-        spark,
-        lambda: save(_numbered(parsed.drop("raw_line")), f"{out_dir}/index"),
-        lambda: save(bad, f"{out_dir}/quarantine"),
-    )
-    return index
+    return _numbered(parsed.drop("raw_line")), bad
 
 
 def _numbered(lines: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from topicloom.sources import files
 from topicloom.sources.sequence_files import records_as_table
 
 SPLIT_BYTES = 128 * 1024 * 1024
+PLACED_SCHEMA = "file_name string, byte_offset long, raw_line string"
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 def read_placed_lines(
@@ -24,11 +27,41 @@ def read_placed_lines(
     gzip file count unpacked bytes. The pieces of a bzip2 file have no such offsets, so it is
     refused.
     """
+    paths, size = [files.qualified(spark, folder)], files.size_of(spark, folder)
+    return _read(spark, folder, paths, size, split_bytes)
+
+
+def stream_arrivals(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """A stream of the ``path`` and ``length`` of each file that lands. No file is opened."""
+    reader = files.stream_reader(spark, _FILE_SCHEMA, files_per_batch).format("binaryFile")
+    return reader.load(folder, recursiveFileLookup=True).select("path", "length")
+
+
+def lines_of(arrivals: DataFrame, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """The rows of ``read_placed_lines`` for one micro-batch of ``stream_arrivals``.
+
+    Only the files' names are collected, which the stream keeps on Spark's driver in any case.
+    """
+    spark, lengths = arrivals.sparkSession, dict(arrivals.collect())
+    if not lengths:
+        return spark.createDataFrame([], PLACED_SCHEMA)
+    return _read(spark, folder, sorted(lengths), sum(lengths.values()), split_bytes)
+
+
+def _read(
+    spark: SparkSession, folder: str, paths: list[str], size: int, split_bytes: int
+) -> DataFrame:
     hadoop, root = spark._jvm.org.apache.hadoop, files.qualified(spark, folder)
     job = hadoop.mapreduce.Job.getInstance(spark._jsc.hadoopConfiguration())
     job.getConfiguration().set("textinputformat.record.delimiter", "\n")
     inputs = hadoop.mapreduce.lib.input
-    inputs.FileInputFormat.addInputPath(job, hadoop.fs.Path(root))
+    locations = spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(paths))
+    for at, path in enumerate(paths):
+        # Hadoop reads each path as a pattern.
+        locations[at] = hadoop.fs.Path(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path))
+    inputs.FileInputFormat.setInputPaths(job, locations)
     inputs.FileInputFormat.setInputDirRecursive(job, True)
     inputs.FileInputFormat.setMaxInputSplitSize(job, split_bytes)
     classes = (inputs.TextInputFormat, hadoop.io.LongWritable, hadoop.io.Text)
@@ -41,5 +74,5 @@ def read_placed_lines(
     lines = records_as_table(spark, records, "byte_offset long, raw_line string").select(
         F.when(name.endswith(".bz2"), refusal).otherwise(name).alias("file_name"), "*"
     )
-    tasks = math.ceil(files.size_of(spark, folder) / split_bytes)
+    tasks = math.ceil(size / split_bytes)
     return lines.coalesce(max(tasks, spark.sparkContext.defaultParallelism))

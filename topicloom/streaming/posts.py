@@ -6,6 +6,9 @@ state. It is therefore kept in tables on shared storage and not in the executors
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from topicloom.operators.classifier import Classifier
 from topicloom.operators.layout import spread
 from topicloom.operators.posts import accepted, parse_posts, rejected
 from topicloom.sources import landing
+from topicloom.sources.line_offsets import lines_of, stream_arrivals
 from topicloom.sources.lookup import LookupTable
 from topicloom.sources.models import published_model
 from topicloom.sources.tables import stream_table
@@ -22,9 +26,17 @@ from topicloom.streaming.runner import Pace, run
 from topicloom.workspace import new_folder, snapshot
 
 
-def convert_stream(lines: DataFrame, out_dir: str, pace: Pace = Pace()) -> DataFrame:
-    """Upsert streamed lines into ``posts`` by id, and append bad ones to ``quarantine``."""
-    spark = lines.sparkSession
+def convert_stream(
+    stream: DataFrame,
+    out_dir: str,
+    pace: Pace = Pace(),
+    as_lines: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> DataFrame:
+    """Upsert streamed lines into ``posts`` by id, and append bad ones to ``quarantine``.
+
+    If the stream's rows aren't lines themselves, ``as_lines`` gives those of a micro-batch.
+    """
+    spark = stream.sparkSession
     posts = KeyedTable(
         spark,
         f"{out_dir}/posts",
@@ -32,11 +44,12 @@ def convert_stream(lines: DataFrame, out_dir: str, pace: Pace = Pace()) -> DataF
         keys=["post_id"],
         combine={"text": F.max, "deliveries": F.sum},
     )
-    bad_lines = rejected(parse_posts(lines)).schema.simpleString()
+    no_lines = as_lines(spark.createDataFrame([], stream.schema).limit(0))
+    bad_lines = rejected(parse_posts(no_lines)).schema.simpleString()
     quarantine = AppendTable(spark, f"{out_dir}/quarantine", bad_lines)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_posts(batch).persist()
+        parsed = parse_posts(as_lines(batch)).persist()
         try:
             quarantine.commit(rejected(parsed), batch_id)
             by_id = accepted(parsed).groupBy("post_id")
@@ -46,14 +59,24 @@ def convert_stream(lines: DataFrame, out_dir: str, pace: Pace = Pace()) -> DataF
         finally:
             parsed.unpersist()
 
-    run(lines, process, out_dir, pace)
+    run(stream, process, out_dir, pace)
     return posts.read()
 
 
 def watch_folder(
-    spark: SparkSession, landing_dir: str, out_dir: str, pace: Pace = Pace()
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str,
+    pace: Pace = Pace(),
+    with_offsets: bool = False,
 ) -> DataFrame:
-    """Convert the files of a landing folder that earlier runs haven't seen."""
+    """Convert the files of a landing folder that earlier runs haven't seen.
+
+    A bad line has its file's time, or ``with_offsets`` its ``byte_offset`` in that file.
+    """
+    if with_offsets:
+        arrivals = stream_arrivals(spark, landing_dir, pace.files_per_batch)
+        return convert_stream(arrivals, out_dir, pace, partial(lines_of, folder=landing_dir))
     lines = landing.stream_lines(spark, landing_dir, pace.files_per_batch)
     return convert_stream(lines, out_dir, pace)
 
