@@ -11,9 +11,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import CLASHING_NAMES, table, with_clashing_columns
-from tests.support import assert_matches_sql, assert_rows, plan_of, rows_of
+from tests.support import assert_matches_sql, assert_rows, plan_of, rows_of, stored_rows
 from topicloom.llm.fill_in_middle import Infilling, fill_in_middle, restore
-from topicloom.llm.queries import infilling_round_trips
+from topicloom.llm.queries import infilled_documents, infilling_round_trips
 from topicloom.llm.queries_sql import INFILLING_ROUND_TRIPS
 from topicloom.llm.utf8_index import ExceptionIndex
 
@@ -79,3 +79,10 @@ def test_settings_that_could_not_be_undone_are_refused(wrong):
 
 def test_the_shared_table(spark, data_dir):
     assert_matches_sql(infilling_round_trips(spark, data_dir), data_dir, INFILLING_ROUND_TRIPS)
+
+
+def test_the_training_texts_keep_their_columns_and_give_the_documents_back(spark, data_dir):
+    infilled = infilled_documents(spark, data_dir)
+    restored = infilled.withColumn("text", restore(infilled["text"], infilled["form"]))
+    assert_rows(restored.drop("form"), stored_rows(data_dir, "documents"))
+    assert infilled.where("form = 'psm' AND startswith(text, '<P>')").count() > 0

@@ -18,6 +18,7 @@ from topicloom.llm.licenses import scan_licenses
 from topicloom.llm.mixing import cycling_weights, plan_mix
 from topicloom.llm.near_dedup import near_duplicate_groups
 from topicloom.llm.quality import fit_quality, score_quality
+from topicloom.llm.quality_filter import keep_good, threshold_report
 from topicloom.llm.sharding import Sharding, assign_shards
 from topicloom.llm.substring_dedup import remove_repeated_passages
 from topicloom.llm.tables import read_corpus, read_documents
@@ -165,6 +166,19 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many documents each threshold would keep, and how rightly by the held-out labels."""
+    held_out = read_corpus(spark, data_dir, "labels").where(_fold(4) == 2)
+    return threshold_report(document_quality(spark, data_dir), held_out)
+
+
+def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that score 0.7 or more under a model that has learnt from all labels."""
+    docs, labels = read_documents(spark, data_dir), read_corpus(spark, data_dir, "labels")
+    model = fit_quality(with_statistics(docs.select("doc_id", "text")), labels)
+    return keep_good(docs, model, LEAST_GOOD_SCORE)
+
+
 def infilling_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rearrange every document around some of its lines and restore it, with digests of both."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
@@ -177,3 +191,9 @@ def infilling_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
     )
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged around some of its lines, as the ``text`` to train on."""
+    docs = read_documents(spark, data_dir)
+    return fill_in_middle(docs).withColumn("text", F.col("output")).select(*docs.columns, "form")
