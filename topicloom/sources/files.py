@@ -57,6 +57,12 @@ def size_of(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def count_folders(spark: SparkSession, folder: str) -> int:
+    """How many folders lie under a folder, at any depth."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getDirectoryCount() - 1
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to the folder ran to its end."""
     return exists(spark, f"{folder}/{SUCCESS}")

@@ -28,6 +28,8 @@ from topicloom.sources.versioned import AppendTable, Part, new_part
 from topicloom.workspace import Sized, scratch_scope, snapshot
 
 HASH = "key_hash"
+# Marks a part in which every bucket has a folder, so that a lookup needn't ask for each.
+NO_EMPTY_BUCKET = "_NO_EMPTY_BUCKET"
 BUCKET_SETTING = "spark.topicloom.bucketBytes"
 DEFAULT_BUCKET_BYTES = 32 * 1024 * 1024
 # This bounds the folders of a part, and so the bucket numbers that a lookup collects.
@@ -100,7 +102,8 @@ class LookupTable(AppendTable):
                 folders.append(path)
             else:
                 named = (f"{path}/bucket={bucket}" for bucket in sorted(wanted))
-                folders += [folder for folder in named if files.exists(self.spark, folder)]
+                has_all = files.exists(self.spark, f"{path}/{NO_EMPTY_BUCKET}")
+                folders += [it for it in named if has_all or files.exists(self.spark, it)]
         return folders
 
     @scratch_scope()
@@ -124,8 +127,13 @@ class LookupTable(AppendTable):
         dealt = bucketed.hint("rebalance", "bucket") if bits else bucketed.coalesce(1)
         writer = dealt.sortWithinPartitions("bucket", HASH).write.options(**options)
         writer.partitionBy("bucket").parquet(part.path)
+        if bits and files.count_folders(self.spark, part.path) == 2**bits:
+            files.write_text(self.spark, f"{part.path}/{NO_EMPTY_BUCKET}", "")
         return part
 
+    def _weight(self, part: Part) -> int:
+        return _n_rows(part.path)
+
     def _rows(self, paths: list[str]) -> DataFrame:
         return self._settled(self._scan(*paths), paths)
 

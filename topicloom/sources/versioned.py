@@ -4,17 +4,20 @@ A commit is a subfolder that holds only the new or changed rows, so it costs wha
 not what the table holds. It counts once its ``_SUCCESS`` file exists, and committing a number
 again does nothing. A stream that numbers commits by micro-batch therefore writes exactly once.
 
-Runs of commits are merged into further subfolders, so that reading takes only a few of them. Only
-the newest versions are kept. A subfolder is superseded once a merge that is older than all of those
-covers it, since no reader of a kept version can then have opened it. It is only removed after that,
-so a stop at any point loses nothing. Nothing is overwritten. One job writes to a table at a time.
+Runs of commits are merged into further subfolders, so that reading takes only a few of them. A part
+that dwarfs the rest of its run is left as it is, so small commits never rewrite a large history.
+
+Only the newest versions are kept. A subfolder is superseded once a merge that is older than all of
+those covers it, since no reader of a kept version can then have opened it. It is only removed after
+that, so a stop at any point loses nothing. Nothing is overwritten. One job writes to a table at a
+time.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Mapping
-from functools import reduce
+from functools import cache, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +28,8 @@ from topicloom.workspace import save
 
 # Every so many commits are merged, then every so many of those merges, and so on.
 MERGE_FACTOR = 16
+# A part that would make up more of a merge than this stays out of it.
+LARGEST_MERGED_SHARE = 0.8
 KEPT_VERSIONS = 16
 
 
@@ -71,6 +76,20 @@ def _attempts(spark: SparkSession, folder: str) -> list[Part]:
     return [Part(*map(int, name.split("-")[:2]), f"{folder}/{name}") for name in names]
 
 
+def runs_to_merge(parts: list[Part], weight: Callable[[Part], int]) -> list[list[Part]]:
+    """Cut consecutive parts at each that dwarfs its neighbours, and give the runs in between.
+
+    Each cut leaves under a fifth of the weight, so only logarithmically many parts stay apart.
+    """
+    if len(parts) < 2:
+        return []
+    heaviest = max(parts, key=weight)
+    if weight(heaviest) <= LARGEST_MERGED_SHARE * sum(map(weight, parts)):
+        return [parts]
+    at = parts.index(heaviest)
+    return runs_to_merge(parts[:at], weight) + runs_to_merge(parts[at + 1 :], weight)
+
+
 class AppendTable:
     """A table to which commits only add rows.
 
@@ -143,12 +162,16 @@ class AppendTable:
         return [part.path for part in chosen]
 
     def _merge(self, parts: list[Part], since: int) -> list[Part]:
-        """Write the parts from a version on as one, if they are several, and give that part."""
+        """Merge the parts from a version on, as far as that pays, and give the new parts."""
         parts = [part for part in parts if part.first >= since]
-        if len(parts) < 2:
-            return []
-        rows = self._rows([part.path for part in parts])
-        return [self._add_part(rows, parts[0].first, parts[-1].last)]
+        return [
+            self._add_part(self._rows([part.path for part in run]), run[0].first, run[-1].last)
+            for run in runs_to_merge(parts, cache(self._weight))
+        ]
+
+    def _weight(self, part: Part) -> int:
+        """What it costs to rewrite a part, compared with the others of this table."""
+        return files.size_of(self.spark, part.path)
 
     def _add_part(self, rows: DataFrame, first: int, last: int) -> Part:
         self._made.append(self._write(rows.to(self.empty.schema), first, last))
