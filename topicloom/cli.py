@@ -17,7 +17,7 @@ from topicloom import plans, streaming
 from topicloom.operators.articles import Extraction
 from topicloom.operators.kmeans import KMeansSettings
 from topicloom.plans import classification, cluster_reports, dumps, ingestion, models, training
-from topicloom.plans.line_index import index_folder
+from topicloom.plans.line_index import index_folder, lines_at, repeated_deliveries
 from topicloom.session import build_session
 from topicloom.sources import files
 from topicloom.sources.dumps import MIN_FILE_BYTES, ArticleFiles
@@ -83,11 +83,21 @@ def trace(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Print the file, line number and byte offset of every delivery of some posts."""
     ids = spark.createDataFrame(zip(args.post_id), "post_id long")
     places = trace_posts(ids, args.index_dir)
+    if args.landing_dir:
+        places = lines_at(places, args.landing_dir)
     for it in places.orderBy("post_id", "file_name", "line_no").toLocalIterator():
         print(f"{it.post_id}\t{it.file_name}\tline {it.line_no}\tbyte {it.byte_offset}")
+        if args.landing_dir:
+            print(f"\t{it.raw_line or '(no longer there)'}")
     return places
 
 
+def repeats(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write the original lines of the posts that landed more than once in an indexed folder."""
+    places = spark.read.parquet(f"{args.index_dir}/index")
+    return save(repeated_deliveries(places, args.landing_dir), args.out_dir)
+
+
 def retrain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train on a landing folder, and publish the model to a registry."""
     settings = KMeansSettings(args.clusters, args.iterations, args.seed)
@@ -117,6 +127,21 @@ def extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return dumps.extract_dump_folder(spark, args.dump_dir, args.out_dir, extraction, layout)
 
 
+def import_articles(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Read a folder of extracted article files into a table, and quarantine broken elements."""
+    return dumps.import_article_folder(spark, args.docs_dir, args.out_dir)
+
+
+def show_articles(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Print some articles of a packed folder, reading only their own bytes of its files."""
+    ids = spark.createDataFrame(zip(args.page_id), "page_id long")
+    articles = dumps.fetch_articles(ids, args.packed_dir)
+    for it in articles.orderBy("path", "byte_offset").toLocalIterator():
+        print(f"{it.path}\tbyte {it.byte_offset}")
+        print("(no longer there)" if it.page_id is None else f"{it.title}\n\n{it.body}\n")
+    return articles
+
+
 def look_up(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Print the plain text that one title leads to in a page store, or why there is none."""
     answers = look_up_title(spark, args.store_dir, args.title)
@@ -164,7 +189,12 @@ def build_parser() -> argparse.ArgumentParser:
     for command in (add(convert, "landing_dir", "out_dir"), watching):
         command.add_argument("--offsets", action="store_true", help="give bad lines byte offsets")
     add(index, "landing_dir", "out_dir")
-    add(trace, "index_dir").add_argument("post_id", type=int, nargs="+")
+    command = add(trace, "index_dir")
+    command.add_argument("post_id", type=int, nargs="+")
+    command.add_argument("--landing-dir", help="also print each line as it lies in this folder")
+    add(repeats, "landing_dir", "index_dir", "out_dir")
+    add(import_articles, "docs_dir", "out_dir")
+    add(show_articles, "packed_dir").add_argument("page_id", type=int, nargs="+")
     add(classify, "landing_dir", "registry_dir", "out_dir")
     add(describe, "registry_dir", "out_dir")
     add(export_ids, "model_dir", "out_dir")

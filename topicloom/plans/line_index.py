@@ -1,16 +1,19 @@
-"""The job that traces every line of a landing folder to its place in its file."""
+"""Jobs that trace every line of a landing folder to its place, and read it again from there."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from topicloom.operators.layout import join_skewed, with_group_size
 from topicloom.operators.posts import parse_posts
+from topicloom.sources.byte_ranges import RANGE, can_seek, read_ranges
 from topicloom.sources.line_offsets import SPLIT_BYTES, read_placed_lines
 from topicloom.workspace import concurrently, save, scratch_scope, snapshot
 
 # Lines are numbered within stretches of so many bytes, so no file has to fit one task.
 STRETCH_BYTES = 16 * 1024 * 1024
+PLACE = ["file_name", "byte_offset", "n_bytes"]
 
 
 @scratch_scope()
@@ -51,6 +54,41 @@ def index_lines(placed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return _numbered(parsed.drop("raw_line")), bad
 
 
+def lines_at(places: DataFrame, landing_dir: str) -> DataFrame:
+    """Add to rows of the index the ``raw_line`` that lies at each, or null if it has gone.
+
+    Only those bytes are read. In a store that only Hadoop reaches, the folder is scanned instead.
+    Files are taken to be as they were indexed, unless they were removed.
+    """
+    if can_seek(places.sparkSession, landing_dir):
+        ranges = read_ranges(places.select(PLACE).toDF(*RANGE), landing_dir)
+        lines, on = ranges.toDF(*PLACE, "raw_line"), PLACE
+        line = F.make_valid_utf8(F.col("raw_line").cast("string"))
+        # A byte order mark counts among the bytes of a file's first line, but is no part of it.
+        unmarked = F.regexp_replace(line, "^\ufeff", "")
+        line = F.when(F.col("byte_offset") == 0, unmarked).otherwise(line)
+    else:
+        lines, on = read_placed_lines(places.sparkSession, landing_dir), PLACE[:2]
+        line = F.regexp_replace("raw_line", r"\r\z", "")
+    return places.drop("raw_line").join(lines.withColumn("raw_line", line), on, "left")
+
+
+def repeated_deliveries(index: DataFrame, landing_dir: str) -> DataFrame:
+    """Every line of the posts that landed more than once, as it lies in its file.
+
+    Beside its place and ``raw_line``, each row has its post's ``n_deliveries`` and ``n_texts``,
+    the different texts among those that can still be read. With one text, a feed was replayed; with
+    more, the post was edited or its id was used twice. Posts that landed once aren't read.
+    """
+    counted = with_group_size(index.dropna(subset="post_id"), "post_id", "n_deliveries")
+    lines = lines_at(counted.where("n_deliveries > 1"), landing_dir)
+    lines = lines.select("post_id", *PLACE[:2], "line_no", "raw_line", "n_deliveries")
+    lines = snapshot(lines).frame
+    posts = parse_posts(lines.select("raw_line").dropna())
+    texts = posts.groupBy("post_id").agg(F.count_distinct("text").alias("n_texts"))
+    return join_skewed(lines, texts, "post_id", "left").fillna({"n_texts": 0})
+
+
 def _numbered(lines: DataFrame) -> DataFrame:
     stretch = ["file_name", "stretch"]
     lines = lines.withColumn("stretch", F.expr(f"byte_offset div {STRETCH_BYTES}"))

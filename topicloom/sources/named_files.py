@@ -31,7 +31,7 @@ def write_files(pieces: DataFrame, folder: str, compress: bool = False) -> None:
     if files.exists(spark, folder):
         raise FileExistsError(folder)
     pieces, address = pieces.select("path", "line"), files.address(spark, draft)
-    if _arrow_can_open(address):
+    if arrow_can_open(address):
         _write_in_tasks(pieces, address, compress)
     else:
         _write_and_rename(pieces, draft, compress)
@@ -40,7 +40,8 @@ def write_files(pieces: DataFrame, folder: str, compress: bool = False) -> None:
     files.move(spark, draft, folder)
 
 
-def _within(folder: str, path: str) -> str:
+def within(folder: str, path: str) -> str:
+    """A relative path joined to its folder. One that could lead out of it is refused."""
     if any(step in ("", ".", "..") for step in path.split("/")):
         raise ValueError(f"{path!r} isn't a path within the folder")
     return f"{folder}/{path}"
@@ -53,7 +54,7 @@ def _write_in_tasks(pieces: DataFrame, address: str, compress: bool) -> None:
         system, folder = FileSystem.from_uri(address)
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         for path, lines in groupby(rows, itemgetter(0)):
-            attempt, target = f"{folder}/{_STAGING}/{uuid.uuid4().hex}", _within(folder, path)
+            attempt, target = f"{folder}/{_STAGING}/{uuid.uuid4().hex}", within(folder, path)
             for name in (attempt, target):
                 system.create_dir(posixpath.dirname(name))
             with (
@@ -68,7 +69,8 @@ def _write_in_tasks(pieces: DataFrame, address: str, compress: bool) -> None:
     pieces.mapInArrow(write, "path string").write.format("noop").mode("append").save()
 
 
-def _arrow_can_open(address: str) -> bool:
+def arrow_can_open(address: str) -> bool:
+    """Whether Python tasks can reach a URI themselves, without Hadoop."""
     try:
         FileSystem.from_uri(address)
     except (pa.ArrowException, OSError):
@@ -87,4 +89,4 @@ def _write_and_rename(pieces: DataFrame, folder: str, compress: bool) -> None:
     for name in files.names_in(spark, staging):
         [written] = files.names_in(spark, f"{staging}/{name}")
         path = bytes.fromhex(name.removeprefix("path=")).decode()
-        files.move(spark, f"{staging}/{name}/{written}", _within(folder, path))
+        files.move(spark, f"{staging}/{name}/{written}", within(folder, path))
