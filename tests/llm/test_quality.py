@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import CLASHING_NAMES, prose, table, with_clashing_columns
 from tests.support import rows_of, stored_rows
 from topicloom.llm import quality
-from topicloom.llm.kernel_ridge import FourierFeatures, isotonic
+from topicloom.llm.kernel_ridge import FourierFeatures, cross_validate, isotonic, normal_equations
 from topicloom.llm.quality import QualityFit, fit_quality, score_quality
 from topicloom.llm.queries import document_quality
 from topicloom.llm.text_statistics import STATISTICS, TextDescriber, with_statistics
@@ -86,7 +86,8 @@ def test_sums_over_partitions_give_the_fit_on_all_rows_and_it_holds_for_new_text
     model = fitted(spark, range(300))
     texts, labels = zip(*map(example, range(300)))
     features = model.features.of(np.array([*map(TextDescriber(), texts)], np.float32))
-    kernel = features @ features.T + QualityFit().penalty * np.eye(300)
+    # These labels have no noise, so the least penalty does best.
+    kernel = features @ features.T + min(QualityFit().penalties) * np.eye(300)
     assert model.weights == pytest.approx(features.T @ np.linalg.solve(kernel, labels), abs=1e-7)
 
     new = table(spark, [(it, example(it)[0]) for it in range(300, 500)])
@@ -94,6 +95,49 @@ def test_sums_over_partitions_give_the_fit_on_all_rows_and_it_holds_for_new_text
     assert np.mean([(score >= 0.7) == example(it)[1] for it, score in scores]) >= 0.98
 
 
+@pytest.mark.parametrize(("noise", "best"), [(0.0, 0.01), (3.0, 10.0), (100.0, 10_000.0)])
+def test_the_penalty_from_sums_is_that_of_fitting_and_testing_each_fold(noise, best):
+    draw, penalties = np.random.default_rng(0), (10_000.0, 0.01, 10.0)
+    rows = draw.normal(size=(80, 30))
+    targets = rows @ draw.normal(size=30) + noise * draw.normal(size=80)
+    folds = [np.arange(80) % 4 == fold for fold in range(4)]
+
+    def fit(own, penalty):
+        padded = np.vstack([rows[~own], math.sqrt(penalty) * np.eye(30)])
+        return np.linalg.lstsq(padded, np.append(targets[~own], np.zeros(30)))[0]
+
+    def error(penalty):
+        return sum(((rows[own] @ fit(own, penalty) - targets[own]) ** 2).sum() for own in folds)
+
+    by_fold = np.array([normal_equations(rows[own], targets[own]) for own in folds])
+    penalty, weights = cross_validate(by_fold, penalties)
+    assert penalty == min(penalties, key=error) == best
+    assert weights == pytest.approx(np.array([fit(own, penalty) for own in folds]))
+
+
+def test_noisy_labels_are_not_learnt_by_heart(spark):
+    wrong = np.random.default_rng(0).random(300) < 0.3
+    labels = table(spark, [(it, example(it)[1] ^ int(wrong[it])) for it in range(300)], LABELS)
+    described = with_statistics(table(spark, [(it, example(it)[0]) for it in range(300)]))
+    texts, truths = zip(*map(example, range(300, 700)))
+    points, rates = np.array([*map(TextDescriber(), texts)]), np.where(truths, 0.7, 0.3)
+
+    def error(settings):
+        model = fit_quality(described, labels, settings)
+        return np.mean((model.features.of(points) @ model.weights - rates) ** 2)
+
+    assert error(QualityFit()) < 0.7 * error(QualityFit(penalties=(0.03,)))
+
+
+def test_labels_and_settings_that_give_no_probability_are_refused(spark):
+    described = with_statistics(table(spark, [(1, "Five stars.")]))
+    with pytest.raises(ValueError, match="outside 0 to 1"):
+        fit_quality(described, table(spark, [(1, 5)], LABELS))
+    for wrong in ({"folds": 1}, {"penalties": ()}, {"penalties": (1, 0)}, {"width": 0}):
+        with pytest.raises(ValueError):
+            QualityFit(**wrong)
+
+
 def test_odd_rows(spark):
     texts = [None, "", " \n", "x", "😀", prose(1, 200_000), "Twice.", "Twice."]
     docs = table(spark, [*enumerate(texts), (None, "No id."), (7, "Twice.")])

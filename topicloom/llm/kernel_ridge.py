@@ -6,6 +6,7 @@ Elkan, "Transforming Classifier Scores into Accurate Multiclass Probability Esti
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -41,6 +42,26 @@ def ridge_weights(equations: np.ndarray, penalty: float) -> np.ndarray:
     return np.linalg.solve(equations[:, :-1] + penalty * np.eye(len(equations)), equations[:, -1])
 
 
+def cross_validate(by_fold: np.ndarray, penalties: Iterable[float]) -> tuple[float, np.ndarray]:
+    """The penalty with the least squared error on unseen folds, and the weights without each fold.
+
+    No row is needed again: but for a constant, weights ``w`` err on a fold by ``w'Z'Zw - 2w'Z'y``.
+    Of penalties that err equally, the least is taken.
+    """
+    total = by_fold.sum(axis=0)
+    without_fold = {
+        penalty: np.array([ridge_weights(total - own, penalty) for own in by_fold])
+        for penalty in sorted(penalties)
+    }
+
+    def error(penalty: float) -> float:
+        folds = zip(by_fold, without_fold[penalty])
+        return sum(weights @ (own[:, :-1] @ weights - 2 * own[:, -1]) for own, weights in folds)
+
+    best = min(without_fold, key=error)
+    return best, without_fold[best]
+
+
 class Calibration(NamedTuple):
     """A rising curve through these points, level beyond its ends."""
 

@@ -2,8 +2,8 @@
 
 Every labelled document takes part in the fit. Each task sums the normal equations of its rows, for
 each fold apart, and only those sums are shuffled. Leaving out one fold's sums gives a model that
-hasn't seen it, so the calibration rests on honest scores and still uses every label. The driver
-gets one matrix and one histogram, whose sizes don't depend on the data.
+hasn't seen it, so the penalty and the calibration rest on honest scores and still use every label.
+The driver gets one matrix for each fold and one histogram, whose sizes don't depend on the data.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from topicloom.llm.kernel_ridge import (
     Calibration,
     FourierFeatures,
+    cross_validate,
     isotonic,
     normal_equations,
     ridge_weights,
@@ -39,14 +40,23 @@ LEAST_SPREAD = 0.05
 
 @dataclass(frozen=True)
 class QualityFit:
-    """The kernel's ``width`` in each statistic's standard deviations, and the ridge ``penalty``."""
+    """The kernel's ``width`` in each statistic's standard deviations, and ``penalties`` to try.
+
+    The ridge penalty that does best on unseen ``folds`` is taken; noisy labels call for a high one.
+    """
 
     frequencies: int = 256
     width: float = 5.0
-    penalty: float = 0.03
+    penalties: tuple[float, ...] = (0.03, 0.3, 3.0)
     folds: int = 5
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if self.folds < 2:
+            raise ValueError("it takes two folds or more to score rows that a fit hasn't seen")
+        if not self.penalties or min(self.frequencies, self.width, *self.penalties) <= 0:
+            raise ValueError("the frequencies, the width and every penalty must be positive")
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -65,7 +75,8 @@ def fit_quality(
 
     Null ids and labels, and labels of unknown ids, are ignored. Several labels of one id count as
     their mean, and each of several rows with that id is an example. Other columns are ignored.
-    Without any example, the model scores every text 0.5; with one class, always as that class.
+    Without any example, the model scores every text 0.5; with one class, always as that class. An
+    example whose label lies outside 0 to 1 is refused, as scores would no longer be probabilities.
     """
     marks = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id")
     marks = marks.agg(F.avg("quality").alias("label"))
@@ -74,8 +85,11 @@ def fit_quality(
     examples = join_skewed(described.select("doc_id", "statistics"), marks, "doc_id")
     examples = snapshot(
         examples.select("statistics", "label", fold.alias("fold")),
+        strays=F.count_if(~F.col("label").between(0, 1)),
         **{name: F.stddev_pop(F.col("statistics")[at]) for at, name in enumerate(STATISTICS)},
     )
+    if examples.totals["strays"]:
+        raise ValueError(f"{examples.totals['strays']} examples have a quality outside 0 to 1")
     spreads = np.array([max(examples.totals[name] or 0, LEAST_SPREAD) for name in STATISTICS])
     features = FourierFeatures.draw(settings.width * spreads, settings.frequencies, settings.seed)
     if not examples.rows:
@@ -83,10 +97,9 @@ def fit_quality(
         return QualityModel(features, np.zeros(features.size), undecided)
 
     by_fold = _summed_equations(examples, features, settings.folds)
-    total = by_fold.sum(axis=0)
-    without_fold = np.array([ridge_weights(total - own, settings.penalty) for own in by_fold])
+    penalty, without_fold = cross_validate(by_fold, settings.penalties)
     calibration = _calibrate(examples.frame, features, without_fold)
-    return QualityModel(features, ridge_weights(total, settings.penalty), calibration)
+    return QualityModel(features, ridge_weights(by_fold.sum(axis=0), penalty), calibration)
 
 
 def score_quality(described: DataFrame, model: QualityModel) -> DataFrame:
