@@ -8,8 +8,16 @@ import pytest
 from tests.llm.corpus import table, with_clashing_columns
 from tests.llm.plain_repair import plain_audits
 from tests.support import assert_rows, plan_of, rows_of, stored_rows
-from topicloom.llm.conversations import audit_conversations, repair_conversations
-from topicloom.llm.queries import conversation_audits, repaired_conversations
+from topicloom.llm.conversations import (
+    audit_conversations,
+    repair_conversations,
+    repaired_exchanges,
+)
+from topicloom.llm.queries import (
+    conversation_audits,
+    conversation_exchanges,
+    repaired_conversations,
+)
 from topicloom.llm.turn_edits import EditCosts
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -33,7 +41,11 @@ def test_random_conversations_across_batches_equal_the_best_of_all_scripts(spark
         for _ in range(pick.randint(1, 7))
     ]
     turns = with_clashing_columns(table(spark, rows, TURNS))
-    assert_rows(audit_conversations(turns), plain_audits(rows))
+    expected = plain_audits(rows)
+    assert_rows(audit_conversations(turns), expected)
+    n_pairs = {it: (len(audit) - audit.count("D")) // 2 for it, *_, audit, _ in expected}
+    counted = repaired_exchanges(turns).groupBy("conv_id").count()
+    assert_rows(counted, [(it, n) for it, n in n_pairs.items() if n])
 
 
 def test_the_edits_of_a_worked_example(spark):
@@ -56,6 +68,11 @@ def test_the_edits_of_a_worked_example(spark):
         (6, "keep", 6, "user", "user", "Thanks!", None, 0),
         (7, "insert", None, None, "assistant", "", None, 3),
     ]
+    assert [row[1:] for row in sorted(rows_of(repaired_exchanges(turns)))] == [
+        (0, "Be brief.", "", "Hello.", 3, False),
+        (1, None, "Why", "Because.", 10, False),
+        (2, None, "Thanks!", "", 3, False),
+    ]
     dear_insertions = audit_conversations(turns, EditCosts(insert=9))
     assert rows_of(dear_insertions.select("gaps", "cost", "audit")) == [(2, 17, "RKDDRR")]
 
@@ -83,6 +100,7 @@ def test_very_long_texts_are_compared_whole(spark):
 def test_an_empty_table_and_free_edits(spark):
     assert rows_of(repair_conversations(table(spark, [], TURNS))) == []
     assert rows_of(audit_conversations(table(spark, [], TURNS))) == []
+    assert rows_of(repaired_exchanges(table(spark, [], TURNS))) == []
     with pytest.raises(ValueError, match="positive"):
         EditCosts(insert=0)
 
@@ -92,3 +110,15 @@ def test_the_shared_table(spark, data_dir):
     assert_rows(conversation_audits(spark, data_dir), expected)
     n_turns = sum(len(audit) - audit.count("D") for *_, audit, _ in expected)
     assert repaired_conversations(spark, data_dir).count() == n_turns
+
+
+def test_the_exchanges_spell_out_each_repaired_conversation(spark, data_dir):
+    expected = plain_audits(stored_rows(data_dir, "conversations"))
+    lines = {conv_id: [] for conv_id, *_ in expected}
+    exchanges = conversation_exchanges(spark, data_dir).orderBy("conv_id", "exchange")
+    for conv_id, _, system, prompt, response, _, is_whole in rows_of(exchanges):
+        lines[conv_id] += [f"system:{system}"] if system else []
+        lines[conv_id] += [f"user:{prompt}", f"assistant:{response}"]
+        assert is_whole == all(it.rstrip().endswith((".", "!", "?")) for it in (prompt, response))
+    for conv_id, *_, digest in expected:
+        assert sha256("\n".join(lines[conv_id]).encode()).hexdigest() == digest

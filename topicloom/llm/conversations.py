@@ -46,7 +46,11 @@ _AUDITS = (
     "conv_id string, gaps long, blank long, duplicate long, truncated long, illegal long, "
     "cost long, audit string, repaired_sha256 string"
 )
-# What a row counts for in a batch beyond its longest text.
+_EXCHANGES = (
+    "conv_id string, exchange long, system string, prompt string, response string, cost long, "
+    "is_whole boolean"
+)
+# What a row counts for in a batch beyond its long texts.
 _ROW_BYTES = 128
 
 
@@ -96,6 +100,25 @@ def audit_conversations(turns: DataFrame, costs: EditCosts = EditCosts()) -> Dat
     return _with_given_types(audits, turns, "conv_id")
 
 
+def repaired_exchanges(turns: DataFrame, costs: EditCosts = EditCosts()) -> DataFrame:
+    """The result of ``repair_conversations``, whose rules hold here, as pairs to train on.
+
+    ``exchange`` counts a conversation's pairs of ``prompt`` and ``response`` from 0, and the first
+    has the ``system`` text, if there is one. ``cost`` is the price of the edits since the pair
+    before. ``is_whole`` is false if either side was inserted or is truncated; such a pair is
+    context for later ones, but nothing to imitate. Deletions after the last pair aren't shown.
+    """
+    exchanges = _map_rows(
+        _traced(turns, costs),
+        lambda rows: _pair_up(_follow(rows, costs)),
+        _EXCHANGES,
+        "system",
+        "prompt",
+        "response",
+    )
+    return _with_given_types(exchanges, turns, "conv_id")
+
+
 def _with_given_types(rows: DataFrame, given: DataFrame, *names: str) -> DataFrame:
     return rows.withColumns({it: F.col(it).cast(given.schema[it].dataType) for it in names})
 
@@ -122,17 +145,19 @@ def _traced(turns: DataFrame, costs: EditCosts) -> DataFrame:
     return traced.sortWithinPartitions(F.desc("place")).drop("place")
 
 
-def _map_rows(rows: DataFrame, transform, schema: str, longest: str) -> DataFrame:
+def _map_rows(rows: DataFrame, transform, schema: str, *long_texts: str) -> DataFrame:
     """Run a generator over all rows of each partition, so that its state outlives every batch."""
     names = StructType.fromDDL(schema).names
-    measured = names.index(longest)
+    measured = [names.index(name) for name in long_texts]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         given = (row for batch in batches for row in batch.itertuples(index=False, name=None))
         held, size = [], 0
         for row in transform(given):
             held.append(row)
-            size += _ROW_BYTES + len(row[measured] or "")
+            size += _ROW_BYTES
+            for at in measured:
+                size += len(row[at] or "")
             if size >= PIECE_BYTES:
                 yield pd.DataFrame(held, columns=names)
                 held, size = [], 0
@@ -193,5 +218,21 @@ def _sum_up(edits: Iterable[_Step]) -> Iterator[tuple]:
         yield conv_id, *totals, audit.getvalue(), digest.hexdigest()
 
 
+def _pair_up(edits: Iterable[_Step]) -> Iterator[tuple]:
+    for conv_id, steps in groupby(edits, itemgetter(0)):
+        numbers, system, prompt, cost = count(), None, None, 0
+        for step in steps:
+            cost += step.cost
+            speaker = None if step.edit == "delete" else _initial(step.role)
+            if speaker == "s":
+                system = step.text
+            elif speaker == "u":
+                prompt = step
+            elif speaker == "a":
+                is_whole = not any(it.fault or it.edit == "insert" for it in (prompt, step))
+                yield conv_id, next(numbers), system, prompt.text, step.text, cost, is_whole
+                system, cost = None, 0
+
+
 def _initial(role: str | None) -> str:
     return (role or "")[:1]

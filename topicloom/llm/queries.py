@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 from topicloom.llm import sentence_pieces
 from topicloom.llm.batches import utf8
-from topicloom.llm.conversations import audit_conversations, repair_conversations
+from topicloom.llm.conversations import (
+    audit_conversations,
+    repair_conversations,
+    repaired_exchanges,
+)
 from topicloom.llm.embedding_dedup import near_duplicate_vectors
 from topicloom.llm.fill_in_middle import fill_in_middle, restore
 from topicloom.llm.fingerprints import Fingerprinter
 from topicloom.llm.html_extraction import extract_main_text
+from topicloom.llm.infilling_windows import fill_in_windows
 from topicloom.llm.language_id import fit_languages, identify_languages
 from topicloom.llm.license_templates import BASE_PHRASES, TEMPLATES
 from topicloom.llm.licenses import scan_licenses
@@ -154,6 +159,11 @@ def conversation_audits(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_conversations(read_corpus(spark, data_dir, "conversations"))
 
 
+def conversation_exchanges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every prompt with its response after the cheapest repair, and whether both are whole."""
+    return repaired_exchanges(read_corpus(spark, data_dir, "conversations"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality. The labels of a quarter are held out of the training."""
     held_out = _fold(4).eqNullSafe(2)
@@ -197,3 +207,9 @@ def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document rearranged around some of its lines, as the ``text`` to train on."""
     docs = read_documents(spark, data_dir)
     return fill_in_middle(docs).withColumn("text", F.col("output")).select(*docs.columns, "form")
+
+
+def infilled_windows(spark: SparkSession, data_dir: str, max_chars: int = 8192) -> DataFrame:
+    """Every document as rearranged windows that fit a model's context, each a ``text``."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return fill_in_windows(docs, max_chars).selectExpr("doc_id", "window", "form", "output AS text")
