@@ -69,7 +69,7 @@ def test_each_index_entry_addresses_exactly_its_article(
     spark, data_dir, own_dir, tmp_path, monkeypatch, limit_broadcasts, layout, by_tasks
 ):
     if not by_tasks:
-        monkeypatch.setattr(named_files, "_arrow_can_open", lambda address: False)
+        monkeypatch.setattr(named_files, "arrow_can_open", lambda address: False)
         limit_broadcasts(0)
     large = [
         ("é.xml", number, page(7, 'A "B" &amp; é', "é\r " * size))
