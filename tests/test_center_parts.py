@@ -1,13 +1,16 @@
+import random
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import plain_clustering as plain
-from tests.support import assert_rows, plan_of, rows_of, vector_frame
+from tests.support import add_rows, as_posts, assert_rows, plan_of, rows_of, vector_frame
 from tests.test_nearest import CENTERS, VECTORS, centers_of
 from topicloom.operators import center_parts, kmeans, nearest
+from topicloom.operators.kmeans import KMeansSettings
 from topicloom.operators.vectors import vector_entries
+from topicloom.plans import training
 
 SEEDS = {key: VECTORS[key] for key in range(20)}
 
@@ -66,3 +69,16 @@ def test_moved_centers_do_not_reach_the_driver(spark, collected):
     expected = plain.kmeans(VECTORS, SEEDS, 2)[-1]
     assert_rows(centers.nearest(vectors, ["key"]), [(key, *it) for key, it in expected.items()])
     assert collected == [sum(map(len, SEEDS.values()))]
+
+
+def chatter(count):
+    """Made-up texts over a small vocabulary."""
+    pick = random.Random(3)
+    return [" ".join(f"w{pick.randrange(200)}" for _ in range(6)) for _ in range(count)]
+
+
+def test_comparing_cluster_counts_collects_only_the_seeds(spark, own_dir, collected):
+    add_rows(own_dir, posts=as_posts(chatter(200)))
+    report = training.compare_cluster_counts(spark, own_dir, (3, 9), KMeansSettings(iterations=1))
+    assert_rows(report.select("k", "n_posts", "n_clusters"), [(3, 200, 3), (9, 200, 9)])
+    assert len(collected) == 2
