@@ -10,7 +10,7 @@ from tests.test_nearest import CENTERS, VECTORS, centers_of
 from topicloom.operators import center_parts, kmeans, nearest
 from topicloom.operators.kmeans import KMeansSettings
 from topicloom.operators.vectors import vector_entries
-from topicloom.plans import training
+from topicloom.plans import enrichment, training
 
 SEEDS = {key: VECTORS[key] for key in range(20)}
 
@@ -82,3 +82,10 @@ def test_comparing_cluster_counts_collects_only_the_seeds(spark, own_dir, collec
     report = training.compare_cluster_counts(spark, own_dir, (3, 9), KMeansSettings(iterations=1))
     assert_rows(report.select("k", "n_posts", "n_clusters"), [(3, 200, 3), (9, 200, 9)])
     assert len(collected) == 2
+
+
+def test_judging_facts_collects_only_the_seeds(spark, own_dir, collected):
+    add_rows(own_dir, posts=as_posts(chatter(200)), title_memo=[("W1", "w1 w2 w3")])
+    report = enrichment.enrichment_benefit(spark, own_dir, KMeansSettings(k=5, iterations=1))
+    assert_rows(report.select("corpus", "n_posts"), [("real", 200), ("enriched", 200)])
+    assert len(collected) == 2
