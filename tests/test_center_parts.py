@@ -89,3 +89,12 @@ def test_judging_facts_collects_only_the_seeds(spark, own_dir, collected):
     report = enrichment.enrichment_benefit(spark, own_dir, KMeansSettings(k=5, iterations=1))
     assert_rows(report.select("corpus", "n_posts"), [("real", 200), ("enriched", 200)])
     assert len(collected) == 2
+
+
+def test_a_resumed_run_collects_no_saved_centers(spark, out_dir, collected):
+    vectors = vector_frame(spark, VECTORS)
+    kmeans.fit(vectors, "key", seed_entries(spark), 1, out_dir)
+    centers = kmeans.fit(vectors, "key", seed_entries(spark), 2, out_dir)
+    expected = plain.kmeans(VECTORS, SEEDS, 2)[-1]
+    assert_rows(centers.nearest(vectors, ["key"]), [(key, *it) for key, it in expected.items()])
+    assert len(collected) == 1
