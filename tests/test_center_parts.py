@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,3 +99,11 @@ def test_a_resumed_run_collects_no_saved_centers(spark, out_dir, collected):
     expected = plain.kmeans(VECTORS, SEEDS, 2)[-1]
     assert_rows(centers.nearest(vectors, ["key"]), [(key, *it) for key, it in expected.items()])
     assert len(collected) == 1
+
+
+def test_a_trace_collects_only_the_starting_centers(spark, collected):
+    steps = kmeans.trace(vector_frame(spark, VECTORS), "key", centers_of(spark, SEEDS), 3)
+    history = plain.kmeans(VECTORS, SEEDS, 3)[:3]
+    costs = [fmean(distance for _, distance in assigned.values()) for assigned in history]
+    assert [step.mean_distance for step in steps] == pytest.approx(costs, abs=2e-9)
+    assert len(collected) == 1
