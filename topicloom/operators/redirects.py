@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.titles import redirect_target
-from topicloom.operators.layout import join_lookup
+from topicloom.operators.layout import join_peer
 from topicloom.workspace import Sized, snapshot
 
 
@@ -36,7 +36,7 @@ def _first_steps(links: Sized) -> DataFrame:
         F.when(F.col("target").isNull(), "resolved").otherwise("open").alias("status"),
     )
     redirects = links.frame.where(F.col("target").isNotNull())
-    stepped = join_lookup(redirects, links.narrowed(targets), ["target"], "left")
+    stepped = join_peer(redirects, links.narrowed(targets), ["target"], "left")
     return stepped.fillna({"status": "missing"}).select(
         "page_id", "title", "target", "reached", "status", F.lit(1).cast("long").alias("hops")
     )
@@ -54,7 +54,7 @@ def _jump(pointers: Sized, key: str) -> DataFrame:
         "hops": F.col("hops") + onward["hops"],
         "least": F.least("least", onward["least"]),
     }
-    jumped = join_lookup(pointers.frame.where(is_open), onwards, ["reached"]).withColumns(moved)
+    jumped = join_peer(pointers.frame.where(is_open), onwards, ["reached"]).withColumns(moved)
     return pointers.frame.where(~is_open).unionByName(jumped.drop("onward"))
 
 
@@ -66,10 +66,18 @@ def jump_to_ends(first_steps: DataFrame, key: str) -> DataFrame:
     nothing. Other columns stay as they are.
     """
     pointers = _store(first_steps.withColumn("least", F.col(key)))
+    if not pointers.totals["open"]:
+        return pointers.frame.drop("least")
+
+    # Of the rows that have arrived, only those that an open one points to take part in the jumps.
+    is_open = F.col("status") == "open"
+    arrived, walking = pointers.frame.where(~is_open), pointers.frame.where(is_open)
+    ends = arrived.join(walking.select(F.col("reached").alias(key)).distinct(), key, "semi")
+    pointers = _store(walking.unionByName(ends).withColumn("walks", is_open))
     while pointers.totals["open"]:
         earlier, pointers = pointers, _store(_jump(pointers, key))
         earlier.discard()
-    return pointers.frame.drop("least")
+    return arrived.unionByName(pointers.frame.where("walks").drop("walks")).drop("least")
 
 
 def resolve(pages: DataFrame) -> DataFrame:
