@@ -74,17 +74,16 @@ def _known_terms(spark: SparkSession, data_dir: str) -> Sized:
 def serving_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each post's pieces and tokens, and the tokens that the dictionary knows."""
     text = F.col("text")
-    cut = archived_posts(spark, data_dir).withColumn("n_pieces", serving_piece_count(text))
-    tokens = cut.select("post_id", "n_pieces", F.explode_outer(serving_tokens(text)).alias("term"))
+    counts = {
+        "n_pieces": serving_piece_count(text),
+        "n_tokens": F.size("tokens").cast("long"),
+        "n_distinct": F.size(F.array_distinct("tokens")).cast("long"),
+    }
+    posts = archived_posts(spark, data_dir)
+    cut = posts.withColumn("tokens", serving_tokens(text)).withColumns(counts)
+    tokens = cut.select("post_id", *counts, F.explode_outer("tokens").alias("term"))
     marked = join_lookup(tokens, _known_terms(spark, data_dir), ["term"], "left")
-    per_token = marked.groupBy("post_id", "n_pieces", "term").agg(
-        F.count("term").alias("uses"), F.count("known").alias("known_uses")
-    )
-    return per_token.groupBy("post_id", "n_pieces").agg(
-        F.sum("uses").alias("n_tokens"),
-        F.count("term").alias("n_distinct"),
-        F.sum("known_uses").alias("n_known"),
-    )
+    return marked.groupBy("post_id", *counts).agg(F.count("known").alias("n_known"))
 
 
 def unknown_token_ranking(spark: SparkSession, data_dir: str, count: int = 1000) -> DataFrame:
