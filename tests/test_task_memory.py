@@ -3,10 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import small_model
-from tests.support import add_rows, assert_matches_sql, plan_of
-from topicloom.plans import classification, classification_sql
+from tests.support import add_rows, as_posts, assert_matches_sql, plan_of
+from topicloom.plans import classification, classification_sql, keywords
 
 
 @pytest.fixture
@@ -25,3 +26,23 @@ def test_token_counts_keep_no_group_for_each_token(spark, tables):
     counts = classification.serving_token_counts(spark, tables)
     assert "term" not in hashed_columns(counts)
     assert_matches_sql(counts, tables, classification_sql.SERVING_TOKEN_COUNTS)
+
+
+LONG_TEXT = "lantern harbour " * 60
+
+
+@pytest.fixture
+def small_portions(own_dir, monkeypatch):
+    """A lexicon, and portions that hold about five times ``LONG_TEXT``."""
+    add_rows(own_dir, word_lexicon=[("the", "DT", True)])
+    monkeypatch.setattr("topicloom.operators.layout.PORTION_BYTES", 5 * len(LONG_TEXT))
+
+
+def most_in_a_task(frame, key):
+    by_task = frame.groupBy(F.spark_partition_id()).agg(F.count_distinct(key))
+    return max(count for _, count in by_task.collect())
+
+
+def test_more_posts_are_ranked_in_more_tasks(spark, own_dir, small_portions):
+    add_rows(own_dir, posts=as_posts([LONG_TEXT] * 200))
+    assert most_in_a_task(keywords.post_keywords(spark, own_dir), "post_id") <= 15

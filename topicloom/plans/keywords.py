@@ -11,9 +11,10 @@ from topicloom.operators import tagging
 from topicloom.operators.example_tagging import ContextExtractor, ExampleTagger
 from topicloom.operators.keywords import KeywordExtractor, as_keyword, in_text_order
 from topicloom.operators.knowledge import article_texts, submitted_texts
-from topicloom.operators.layout import join_lookup
+from topicloom.operators.layout import in_portions, join_lookup
 from topicloom.plans.vocabulary import archived_posts
 from topicloom.sources.tables import read_table
+from topicloom.workspace import measure
 
 # A fifth of all hexadecimal digests sort before this.
 HELD_OUT_BELOW = "333"
@@ -34,17 +35,21 @@ def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return article_texts(read_table(spark, data_dir, "wiki_pages"))
 
 
+def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    delivered = measure(read_table(spark, data_dir, "posts").select("text"))
+    return in_portions(archived_posts(spark, data_dir), "post_id", delivered.size)
+
+
 def keyword_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each post's words in order, in lower case and without short words and stop words."""
-    words = keyword_extractor(spark, data_dir).words(archived_posts(spark, data_dir), "post_id")
+    words = keyword_extractor(spark, data_dir).words(_posts(spark, data_dir), "post_id")
     word_no = F.row_number().over(in_text_order("post_id")).alias("word_no")
     return words.select("post_id", word_no, "word")
 
 
 def post_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each post's ten most frequent keywords."""
-    posts = archived_posts(spark, data_dir)
-    return keyword_extractor(spark, data_dir).top_keywords(posts, "post_id")
+    return keyword_extractor(spark, data_dir).top_keywords(_posts(spark, data_dir), "post_id")
 
 
 def page_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
