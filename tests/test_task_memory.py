@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests import small_model
 from tests.support import add_rows, as_posts, assert_matches_sql, plan_of
-from topicloom.plans import classification, classification_sql, keywords
+from topicloom.plans import classification, classification_sql, keywords, vocabulary, vocabulary_sql
 
 
 @pytest.fixture
@@ -46,3 +46,9 @@ def most_in_a_task(frame, key):
 def test_more_posts_are_ranked_in_more_tasks(spark, own_dir, small_portions):
     add_rows(own_dir, posts=as_posts([LONG_TEXT] * 200))
     assert most_in_a_task(keywords.post_keywords(spark, own_dir), "post_id") <= 15
+
+
+def test_word_counts_keep_no_group_for_each_word(spark, tables):
+    counts = vocabulary.post_word_counts(spark, tables)
+    assert "word" not in hashed_columns(counts)
+    assert_matches_sql(counts, tables, vocabulary_sql.POST_WORD_COUNTS)
