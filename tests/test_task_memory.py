@@ -52,3 +52,9 @@ def test_word_counts_keep_no_group_for_each_word(spark, tables):
     counts = vocabulary.post_word_counts(spark, tables)
     assert "word" not in hashed_columns(counts)
     assert_matches_sql(counts, tables, vocabulary_sql.POST_WORD_COUNTS)
+
+
+def test_serving_weights_keep_no_group_for_each_term(spark, tables):
+    weights = classification.serving_vectors(spark, tables)
+    assert "term_id" not in hashed_columns(weights)
+    assert_matches_sql(weights, tables, classification_sql.SERVING_VECTORS)
