@@ -1,7 +1,10 @@
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, metered
+from tests.support import add_rows, assert_rows, at, metered, plan_of
 from topicloom.operators import redirects
+from topicloom.sources.page_store import PageStore
+from topicloom.sources.tables import read_table
+from topicloom.streaming.pages import answer_requests
 
 
 def test_a_long_chain_is_followed_without_the_rows_that_have_arrived(spark):
@@ -17,3 +20,15 @@ def test_a_long_chain_is_followed_without_the_rows_that_have_arrived(spark):
     assert_rows(ends.where("hops > 0"), [(it, 0, "ready", it) for it in range(1, 33)])
     assert ends.count() == 50_000
     assert work["rows_read"] < 4 * 50_000
+
+
+def test_the_texts_of_a_large_lookup_are_not_broadcast(spark, own_dir, out_dir, monkeypatch):
+    monkeypatch.setattr("topicloom.operators.layout.PEER_BROADCAST_BYTES", 0)
+    pages = [(1, "Cat", at(0), "Purrs"), (2, "Puss", at(0), "#REDIRECT [[Cat]]")]
+    add_rows(own_dir, wiki_pages=pages)
+    store = PageStore.of(read_table(spark, own_dir, "wiki_pages"), out_dir)
+    asked = spark.createDataFrame([("Puss",), ("Puss",), ("Dog",), (None,)], "asked string")
+    answers = answer_requests(asked, store)
+    assert "ShuffledHashJoin [asked" in plan_of(answers)
+    missing = [(title, "no_page", None, None, None) for title in ("Dog", None)]
+    assert_rows(answers, [("Puss", "resolved", "Cat", 1, "Purrs")] * 2 + missing)

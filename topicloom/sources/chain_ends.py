@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.operators import redirects
-from topicloom.operators.layout import join_lookup, join_skewed
+from topicloom.operators.layout import join_lookup, join_peer, join_skewed
 from topicloom.sources.lookup import LookupTable, newest_by
 from topicloom.workspace import Sized, concurrently, snapshot
 
@@ -82,7 +82,7 @@ class ChainEnds:
         stored = self.by_title.rows_for(steps.select(F.col("next").alias("title")), version).select(
             F.col("title").alias("next"), F.struct("status", "end", "hops").alias("stored")
         )
-        stepped = join_lookup(steps.frame, within, ["next"], "left")
+        stepped = join_peer(steps.frame, within, ["next"], "left")
         rest = F.when(F.isnull("is_last"), F.col("stored"))
         status = (
             F.when(F.isnull("next") | F.col("is_last"), "ready")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from topicloom.functions.titles import redirect_target
 from topicloom.functions.wiki_markup import clean_wikitext
 from topicloom.operators.knowledge import TITLES_PER_TOPIC, titles_by_topic
-from topicloom.operators.layout import join_lookup, rows_with_keys, spread
+from topicloom.operators.layout import join_peer, rows_with_keys, spread
 from topicloom.operators.ranking import top_per_group
 from topicloom.sources import files
 from topicloom.sources.chain_ends import ChainEnds
@@ -108,7 +108,7 @@ class PageStore:
         """The ends that ``follow`` finds, each with its page's plain ``text``."""
         ends, pages = self.follow(titles)
         texts = pages.select("final_title", clean_wikitext(F.col("wikitext")).alias("text"))
-        found = join_lookup(ends, snapshot(texts), ["final_title"], "left")
+        found = join_peer(ends, snapshot(texts), ["final_title"], "left")
         return found.select(*ends.columns, "text")
 
     def listing(self) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.operators.api_replies import newest_fetches
-from topicloom.operators.layout import Uses, join_lookup, spread
+from topicloom.operators.layout import Uses, join_peer, spread
 from topicloom.sources.page_store import PageStore
 from topicloom.sources.tables import read_table, stream_table
 from topicloom.sources.versioned import AppendTable
@@ -28,7 +28,7 @@ def answer_requests(requests: DataFrame, store: PageStore) -> DataFrame:
     found = store.look_up(counts.select(F.col("asked").alias("title")))
     answers = snapshot(found.withColumnRenamed("title", "asked"))
     uses = Uses(counts.frame, counts.totals["total"] or 0)
-    answered = join_lookup(requests, answers, ["asked"], "left", uses).fillna({"status": "no_page"})
+    answered = join_peer(requests, answers, ["asked"], "left", uses).fillna({"status": "no_page"})
     return answered.select(*requests.columns, *found.columns[1:])
 
 
