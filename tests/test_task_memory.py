@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import small_model
-from tests.support import add_rows, as_posts, assert_matches_sql, plan_of
+from tests.support import add_rows, as_posts, assert_matches_sql, at, plan_of
+from topicloom.operators.knowledge import article_texts, summarize_pages
 from topicloom.plans import classification, classification_sql, keywords, vocabulary, vocabulary_sql
+from topicloom.sources.tables import read_table
 
 
 @pytest.fixture
@@ -58,3 +60,14 @@ def test_serving_weights_keep_no_group_for_each_term(spark, tables):
     weights = classification.serving_vectors(spark, tables)
     assert "term_id" not in hashed_columns(weights)
     assert_matches_sql(weights, tables, classification_sql.SERVING_VECTORS)
+
+
+def add_long_pages(folder):
+    add_rows(folder, wiki_pages=[(it, f"Page {it}", at(0), LONG_TEXT) for it in range(200)])
+
+
+def test_more_pages_are_summed_up_in_more_tasks(spark, own_dir, small_portions):
+    add_long_pages(own_dir)
+    texts = article_texts(read_table(spark, own_dir, "wiki_pages"))
+    summaries = summarize_pages(texts, keywords.keyword_extractor(spark, own_dir), "both")
+    assert most_in_a_task(summaries, "page_id") <= 15

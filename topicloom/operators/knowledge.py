@@ -12,10 +12,10 @@ from topicloom.functions.urls import first_parameter
 from topicloom.functions.wiki_markup import clean_wikitext
 from topicloom.operators import redirects
 from topicloom.operators.keywords import KEYWORDS_PER_TEXT, KeywordExtractor
-from topicloom.operators.layout import join_lookup, rows_with_keys, spread
+from topicloom.operators.layout import in_portions, join_lookup, rows_with_keys, spread
 from topicloom.operators.posts import require_distinct_ids
 from topicloom.operators.ranking import top_per_group
-from topicloom.workspace import Sized, snapshot
+from topicloom.workspace import Sized, measure, snapshot
 
 TITLES_PER_TOPIC = 10
 
@@ -58,9 +58,10 @@ def plain_texts(pages: DataFrame) -> DataFrame:
 
 
 def article_texts(pages: DataFrame) -> DataFrame:
-    """The plain texts of the pages that aren't redirects."""
+    """The plain texts of the pages that aren't redirects, ``in_portions`` by page."""
     articles = pages.where(redirect_target(F.col("wikitext")).isNull())
-    return plain_texts(spread(articles, "page_id"))
+    size = measure(pages.select("wikitext")).size
+    return in_portions(plain_texts(spread(articles, "page_id")), "page_id", size)
 
 
 def summarize_pages(texts: DataFrame, extractor: KeywordExtractor, summary: str) -> DataFrame:
