@@ -71,3 +71,9 @@ def test_more_pages_are_summed_up_in_more_tasks(spark, own_dir, small_portions):
     texts = article_texts(read_table(spark, own_dir, "wiki_pages"))
     summaries = summarize_pages(texts, keywords.keyword_extractor(spark, own_dir), "both")
     assert most_in_a_task(summaries, "page_id") <= 15
+
+
+def test_each_classification_takes_one_python_worker(spark, tables):
+    twice = classification.classify_with_training_terms(spark, tables)
+    assert plan_of(twice).count("MapInArrow") == 2
+    assert_matches_sql(twice, tables, classification_sql.CLASSIFIED_BY_TRAINING_TERMS)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from topicloom.functions.scores import inverse_document_frequency
 from topicloom.functions.tokens import ANALYSERS
 from topicloom.operators.nearest import Centers
 from topicloom.operators.vectorizer import Vectorizer
-from topicloom.operators.vectors import has_vector
+from topicloom.operators.vectors import Step, extended_schema, has_vector
 from topicloom.sources.models import Model
 from topicloom.workspace import concurrently, measure
 
@@ -64,10 +66,15 @@ class Classifier:
         are cut as the model asks, unless another ``tokenizer`` is given.
         """
         tokens = (tokenizer or self.tokenizer)(F.col("text"))
-        vectors = self.load().vectorizer.vectorize(texts, keys, tokens, carry)
-        found = self.centers.nearest(
-            vectors.withColumn("known", has_vector()), keys, [*carry, "known"], tolerance
-        )
+        kept = [*keys, *carry]
+        steps = self.load().vectorizer.step(kept), self.centers.step([*kept, "known"], tolerance)
+        if all(steps):
+            found = _in_one_map(texts.select(*kept, tokens.alias("tokens")), kept, *steps)
+        else:
+            vectors = self.vectorizer.vectorize(texts, keys, tokens, carry)
+            found = self.centers.nearest(
+                vectors.withColumn("known", has_vector()), keys, [*carry, "known"], tolerance
+            )
         status = (
             F.when(~F.col("known"), "no_known_terms")
             .when(F.col("cluster_id").isNull(), "no_model")
@@ -76,3 +83,16 @@ class Classifier:
         return found.select(
             *keys, *carry, status.alias("status"), "cluster_id", F.col("distance").alias("score")
         )
+
+
+def _in_one_map(tokenized: DataFrame, kept: list[str], vectorize: Step, assign: Step) -> DataFrame:
+    """Both steps in one Python worker, where a map for each would take two for every task."""
+
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return assign(
+            batch.append_column("known", pc.greater(batch["term_ids"].value_lengths(), 0))
+            for batch in vectorize(batches)
+        )
+
+    schema = extended_schema(tokenized, kept, "known boolean, cluster_id long, distance double")
+    return tokenized.mapInArrow(classify, schema)

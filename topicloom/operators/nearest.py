@@ -32,7 +32,7 @@ from topicloom.operators.center_tiles import index_capacity, search_centers
 from topicloom.operators.champions import Champions, joined_leaders
 from topicloom.operators.layout import join_lookup
 from topicloom.operators.sparse_rows import SparseRows
-from topicloom.operators.vectors import VECTOR, extended_schema, has_vector, vector_entries
+from topicloom.operators.vectors import VECTOR, Step, extended_schema, has_vector, vector_entries
 from topicloom.workspace import Sized, snapshot
 
 # Centres of up to so many entries aren't worth cutting into parts.
@@ -160,8 +160,9 @@ class Centers:
         kept = [*keys, *carry]
         if not self.count:
             return _without_centers(vectors, kept, "distance")
-        if self._whole:
-            return _map_nearest(vectors, kept, self._whole, tolerance)
+        if step := self.step(kept, tolerance):
+            schema = extended_schema(vectors, kept, "cluster_id long, distance double")
+            return _map_vectors(vectors, kept, step, schema)
         if self._parts and not tolerance:
             return self._parts.nearest(vectors, kept)
 
@@ -175,6 +176,10 @@ class Centers:
             found = self._search(usable, keys)
         return stored.select(*kept).join(found, keys, "left")
 
+    def step(self, kept: list[str], tolerance: float = 0.0) -> Step | None:
+        """``nearest`` for batches of vectors, if there are centres and they are broadcast."""
+        return _nearest_step(kept, self._whole, tolerance) if self._whole and self.count else None
+
     def member_sums(self, vectors: DataFrame, keys: list[str]) -> DataFrame:
         """The ``counted_sums`` of the vectors that are nearest to each centre.
 
@@ -294,9 +299,7 @@ def _without_centers(vectors: DataFrame, kept: list[str], score: str) -> DataFra
     )
 
 
-def _map_nearest(
-    vectors: DataFrame, kept: list[str], shipped: Broadcast, tolerance: float
-) -> DataFrame:
+def _nearest_step(kept: list[str], shipped: Broadcast, tolerance: float) -> Step:
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = CenterIndex(*shipped.value)
         searcher = Champions(index, tolerance) if tolerance else index
@@ -305,10 +308,10 @@ def _map_nearest(
             columns, distance = searcher.nearest(rows)
             empty = rows.mass() == 0
             found = [pa.array(part, mask=empty) for part in (index.cluster_ids[columns], distance)]
-            yield pa.record_batch(batch.select(kept).columns + found, schema.names)
+            yield pa.record_batch(batch.select(kept).columns + found, names)
 
-    schema = extended_schema(vectors, kept, "cluster_id long, distance double")
-    return _map_vectors(vectors, kept, assign, schema)
+    names = [*kept, "cluster_id", "distance"]
+    return assign
 
 
 def _map_similar(
