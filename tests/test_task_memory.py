@@ -1,12 +1,15 @@
 """What a task holds at once must not grow with the number of words in its partition."""
 
 import re
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests import small_model
 from tests.support import add_rows, as_posts, assert_matches_sql, at, plan_of
+from topicloom.operators import markov
 from topicloom.operators.knowledge import article_texts, summarize_pages
 from topicloom.plans import classification, classification_sql, keywords, vocabulary, vocabulary_sql
 from topicloom.sources.tables import read_table
@@ -77,3 +80,17 @@ def test_each_classification_takes_one_python_worker(spark, tables):
     twice = classification.classify_with_training_terms(spark, tables)
     assert plan_of(twice).count("MapInArrow") == 2
     assert_matches_sql(twice, tables, classification_sql.CLASSIFIED_BY_TRAINING_TERMS)
+
+
+def test_decoding_many_texts_takes_less_memory_than_their_evidence(monkeypatch):
+    monkeypatch.setattr(markov, "CELLS_AT_ONCE", 2**14)
+    chance = np.random.default_rng(1)
+    chain = markov.Chain(chance.random(12), chance.random((12, 12)), chance.random(12))
+    lengths = chance.integers(0, 100, 1000)
+    evidence = chance.random((lengths.sum(), 12), np.float32)
+    tracemalloc.start()
+    best = markov.likeliest_states(chain, evidence, lengths)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (best == markov.posteriors(chain, evidence, lengths).argmax(axis=1)).all()
+    assert peak < evidence.nbytes

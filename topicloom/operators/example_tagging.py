@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from topicloom.operators.keywords import KeywordExtractor, written_words
 from topicloom.operators.layout import join_lookup
-from topicloom.operators.markov import Chain, posteriors
+from topicloom.operators.markov import Chain, likeliest_states
 from topicloom.operators.tagging import DEFAULT_TAG, classes_by_spelling, labelled_words
 from topicloom.workspace import Sized, measure, snapshot
 
@@ -59,7 +59,7 @@ class ExampleTagger:
         def decode(texts: pa.Array) -> pa.Array:
             lengths = texts.value_lengths().to_numpy()
             evidence = texts.flatten().flatten().to_numpy().reshape(-1, len(classes))
-            best = posteriors(chain, evidence, lengths).argmax(axis=1)
+            best = likeliest_states(chain, evidence, lengths)
             offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
             return pa.ListArray.from_arrays(offsets, pa.array(classes).take(best))
 

@@ -6,6 +6,11 @@ from typing import NamedTuple
 
 import numpy as np
 
+from topicloom.operators.sparse_rows import run_starts, spans
+
+# Sequences are decoded side by side until they have about so many pairs of place and state.
+CELLS_AT_ONCE = 2**21
+
 
 class Chain(NamedTuple):
     """Positive weights to begin with a state, to step from row to column, and to end."""
@@ -27,6 +32,20 @@ def posteriors(chain: Chain, evidence: np.ndarray, lengths: np.ndarray) -> np.nd
     return _normalised(before * evidence * after)
 
 
+def likeliest_states(chain: Chain, evidence: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The state with the highest of the ``posteriors`` at each place, in bounded memory.
+
+    A group of sequences takes as many steps as its longest, so those of like length go together.
+    """
+    stops, order = np.cumsum(lengths), np.argsort(-lengths, kind="stable")
+    groups = (np.cumsum(lengths[order]) - lengths[order]) * len(chain.start) // CELLS_AT_ONCE
+    best = np.empty(len(evidence), np.int64)
+    for group in np.split(order, run_starts(groups)[1:]):
+        _, places = spans(stops[group] - lengths[group], stops[group])
+        best[places] = posteriors(chain, evidence[places], lengths[group]).argmax(axis=1)
+    return best
+
+
 def _expectations(
     edge: np.ndarray,
     step: np.ndarray,
