@@ -8,7 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.operators.layout import rows_with_keys
 from topicloom.operators.posts import latest_posts
 from topicloom.plans.ingestion import ARCHIVE_SCHEMA, newer_posts
 from topicloom.sources.tables import read_table
@@ -49,8 +48,8 @@ class PostArchive:
         """Merge a day's deliveries in as the next version. After a stop, call it again."""
         landed = snapshot(latest_posts(deliveries), low=F.min("post_id"), high=F.max("post_id"))
         in_range = F.col("post_id").between(landed.totals["low"], landed.totals["high"])
-        held = self.posts.read(before=version_no - 1).where(in_range)
-        newer = newer_posts(landed.frame, rows_with_keys(held, landed.select("post_id")))
+        held = self.posts.rows_for(landed.frame, in_range, before=version_no - 1)
+        newer = newer_posts(landed.frame, held)
         entry = self.posts.commit(newer, version_no - 1).agg(
             F.lit(version_no).alias("version_no"),
             F.lit(day).alias("landed_day"),

@@ -23,8 +23,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicloom.operators.layout import rows_with_keys
 from topicloom.sources import files
-from topicloom.workspace import save
+from topicloom.workspace import save, snapshot
 
 # Every so many commits are merged, then every so many of those merges, and so on.
 MERGE_FACTOR = 16
@@ -223,19 +224,31 @@ class KeyedTable(AppendTable):
         self.keys = keys
         self.combine = combine
 
+    def rows_for(self, keys: DataFrame, among: Column, before: int | None = None) -> DataFrame:
+        """The rows of ``read`` with these keys, all of which meet the condition ``among``.
+
+        The key columns alone show which keys are held. Only the rows of those are then merged.
+        """
+        paths = self._paths(before)
+        stored = self._scan(*paths).select(*self.keys).where(among)
+        held = snapshot(keys.select(*self.keys).join(stored, self.keys, "semi"))
+        return self._merged(paths, lambda *it: rows_with_keys(self._scan(*it).where(among), held))
+
     def _rows(self, paths: list[str]) -> DataFrame:
+        return self._merged(paths, self._scan)
+
+    def _merged(self, paths: list[str], scan: Callable[..., DataFrame]) -> DataFrame:
         if len(paths) < 2:
-            return self._scan(*paths)
+            return scan(*paths)
         # The oldest part is as a rule by far the largest, so its untouched rows pass as they are.
-        base, changes = self._scan(paths[0]), self._scan(*paths[1:])
+        base, changes = scan(paths[0]), scan(*paths[1:])
         touched = changes.select(*self.keys)
         if self.combine:
             rows = base.join(touched, self.keys, "semi").unionByName(changes)
             values = [aggregate(name).alias(name) for name, aggregate in self.combine.items()]
         else:
             numbered = [
-                self._scan(path).withColumn("_order", F.lit(at))
-                for at, path in enumerate(paths[1:])
+                scan(path).withColumn("_order", F.lit(at)) for at, path in enumerate(paths[1:])
             ]
             rows = reduce(DataFrame.union, numbered)
             others = [name for name in base.columns if name not in self.keys]
