@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests import plain_clustering as plain
 from tests.support import assert_rows, rows_of, vector_frame
-from topicloom.operators import independent_set
+from topicloom.operators import canopy, independent_set
 from topicloom.operators.canopy import CanopySettings, choose_centers, find_canopies
 from topicloom.operators.vectors import store_vectors
 from topicloom.workspace import measure
@@ -55,3 +55,18 @@ def test_centers_too_many_to_broadcast_give_the_same_canopies(spark, limit_broad
         tiled = find_canopies(stored, "key", settings)
     assert_rows(tiled.coverage, rows_of(expected.coverage))
     assert_rows(tiled.means, rows_of(expected.means))
+
+
+def test_a_task_adds_up_its_members_across_batches(spark, monkeypatch):
+    vectors = {key: {key % 2: 1.0, 2 + key % 5: 0.1} for key in range(1000)}
+    stored = store_vectors(vector_frame(spark, vectors).coalesce(1))
+    handed_on, add_up = [], canopy._added_up
+    monkeypatch.setattr(canopy, "_added_up", lambda it: handed_on.append(it.count()) or add_up(it))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    try:
+        means = find_canopies(stored, "key", CanopySettings()).means
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert_rows(means.select("n_posts"), [(500,)] * 12)
+    # A row for each vector, for each entry of the two means, and for the size of each canopy.
+    assert handed_on == [1000 + 12 + 2]

@@ -23,18 +23,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.operators import independent_set
-from topicloom.operators.center_index import CenterIndex, cells_within, closest
+from topicloom.operators.center_index import CenterIndex, cells_within, distances
 from topicloom.operators.center_tiles import index_capacity, search_centers
 from topicloom.operators.kmeans import cluster_means
 from topicloom.operators.nearest import Centers, nearest_of_any
-from topicloom.operators.sparse_rows import SparseRows
+from topicloom.operators.sparse_rows import SparseRows, in_order, run_starts, spans, sum_by
 from topicloom.operators.vectors import VECTOR, has_vector, vector_entries
 from topicloom.workspace import Sized, measure, scratch_scope, snapshot
 
 # Each wave reaches so many times as far down the priorities as the one before.
 WAVE_GROWTH = 16
 # A task adds up about so many entries of member vectors at once.
-ENTRIES_AT_ONCE = 2**21
+ENTRIES_AT_ONCE = 2**18
+# It first gathers up to so many pairs of vector and canopy. The more, the fewer rows it hands on.
+PAIRS_AT_ONCE = 2**23
 _COVER_SCHEMA = "key long, cluster_id long, term_id long, weight double, n_canopies long"
 _COVER_COLUMNS = _COVER_SCHEMA.split()[::2]
 
@@ -134,7 +136,9 @@ def find_canopies(vectors: Sized, key: str, settings: CanopySettings) -> Canopie
     usable = vectors.frame.where(has_vector()).select(F.col(key).cast("long").alias("key"), *VECTOR)
     centers = choose_centers(vectors, key, settings)
     entries, cover = _as_centers(centers), partial(_cover, loose=settings.loose)
-    found = search_centers(usable, ["key"], entries, cover, _COVER_SCHEMA, _added_up).frame
+    found = search_centers(
+        usable, ["key"], entries, cover, _COVER_SCHEMA, _added_up, in_chunks=True
+    ).frame
 
     nearest = F.min(F.struct("weight", "cluster_id"))
     by_vector = found.dropna(subset="key").groupBy(F.col("key").alias(key))
@@ -158,32 +162,40 @@ def _cover(index: CenterIndex, batch: pa.RecordBatch, loose: float) -> Iterator[
     A row with a ``key`` names that vector's nearest canopy, and its ``weight`` is the distance. The
     rows without a key are parts of the canopies' ``counted_sums``.
     """
-    sparse, sizes = SparseRows.of(batch), batch["term_ids"].value_lengths().to_numpy()
-    pairs, n_entries = [], 0
+    sparse, waiting, n_pairs = SparseRows.of(batch), [], 0
     for rows, block in index.similarities(sparse):
-        (columns, distance), (row, column) = closest(block), cells_within(block, loose)
-        counts = np.bincount(row, minlength=len(block))
-        yield _cover_rows(
-            key=batch["key"][rows],
-            cluster_id=index.cluster_ids[columns],
-            weight=distance,
-            n_canopies=counts,
-        ).filter(counts > 0)
-        pairs.append((rows.start + row, column))
-        n_entries += counts @ sizes[rows]
-        if n_entries >= ENTRIES_AT_ONCE or rows.stop == len(batch):
-            member, column = map(np.concatenate, zip(*pairs))
-            yield from _member_sums(sparse.take(member), index.cluster_ids[column])
-            pairs, n_entries = [], 0
-
-
-def _member_sums(members: SparseRows, canopies: np.ndarray) -> Iterator[pa.RecordBatch]:
-    ids, sizes = np.unique(canopies, return_counts=True)
-    yield _cover_rows(cluster_id=ids, weight=sizes.astype(float))
-    entries = {"id": canopies[members.rows], "term": members.term_ids, "part": members.weights}
-    grouped = pa.table(entries).group_by(["id", "term"], use_threads=False)
-    for sums in grouped.aggregate([("part", "sum")]).to_batches():
-        yield _cover_rows(cluster_id=sums["id"], term_id=sums["term"], weight=sums["part_sum"])
+        row, column = cells_within(block, loose)
+        found, firsts = distances(block[row, column]), run_starts(row)
+        distance, counts = np.minimum.reduceat(found, firsts), np.diff(firsts, append=len(row))
+        tied = np.where(found > np.repeat(distance, counts), index.k, column)
+        nearest = index.cluster_ids[np.minimum.reduceat(tied, firsts)]
+        waiting.append((rows.start + row[firsts], nearest, distance, counts, np.int32(column)))
+        n_pairs += len(row)
+        if n_pairs >= PAIRS_AT_ONCE or rows.stop == len(batch):
+            members, nearest, distance, counts, columns = map(np.concatenate, zip(*waiting))
+            keys, waiting, n_pairs = batch["key"].take(members), [], 0
+            yield _cover_rows(key=keys, cluster_id=nearest, weight=distance, n_canopies=counts)
+            yield from _member_sums(sparse.take(members), counts, columns, index.cluster_ids)
+
+
+def _member_sums(
+    members: SparseRows, counts: np.ndarray, columns: np.ndarray, ids: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """The sums of vectors that each belong to so many of ``columns``, which are laid end to end.
+
+    Entries are added in the order of their terms, so hardly any sum is given in two parts.
+    """
+    sizes, stops = np.bincount(columns, minlength=len(ids)), np.cumsum(counts)
+    yield _cover_rows(cluster_id=ids[sizes > 0], weight=sizes[sizes > 0].astype(float))
+    ordered, by_term = in_order(members.term_ids)
+    terms = ordered[run_starts(ordered)]
+    cuts = run_starts(np.cumsum(counts[members.rows[by_term]]) // ENTRIES_AT_ONCE)[1:]
+    for own in np.split(by_term, cuts):
+        rows, places = members.rows[own], np.searchsorted(terms, members.term_ids[own])
+        entry, pair = spans(stops[rows] - counts[rows], stops[rows])
+        cells, sums = sum_by(places[entry] * len(ids) + columns[pair], members.weights[own][entry])
+        place, column = np.divmod(cells, len(ids))
+        yield _cover_rows(cluster_id=ids[column], term_id=terms[place], weight=sums)
 
 
 def _cover_rows(**given: np.ndarray | pa.Array) -> pa.RecordBatch:

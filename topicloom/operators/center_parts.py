@@ -80,7 +80,7 @@ class CenterParts:
         schema = extended_schema(vectors, kept, "cluster_id long, distance double")
 
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in _chunks(batches):
+            for chunk in chunks(batches):
                 rows = SparseRows.of(chunk)
                 columns, distance = _Search(folder, rows).nearest()
                 empty = rows.mass() == 0
@@ -97,7 +97,7 @@ class CenterParts:
         folder, schema = self._folder, "cluster_id long, term_id long, weight double"
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in _chunks(batches):
+            for chunk in chunks(batches):
                 yield from _Search(folder, SparseRows.of(chunk)).sums()
 
         return vectors.select(*VECTOR).mapInArrow(add_up, schema)
@@ -125,8 +125,8 @@ def _as_part(index: CenterIndex) -> pa.RecordBatch:
     return pa.record_batch({it: [arrays[it].astype(_ARRAYS[it]).tobytes()] for it in _ARRAYS})
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches joined until they are worth a pass through the parts."""
+def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of vectors, joined until they reach ``CHUNK_ENTRIES`` or ``CHUNK_BYTES``."""
     waiting, n_entries, n_bytes = [], 0, 0
     for batch in filter(len, batches):
         waiting.append(batch)

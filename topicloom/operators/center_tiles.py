@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from topicloom.operators.center_index import CenterIndex
+from topicloom.operators.center_parts import chunks
 from topicloom.operators.layout import Uses, join_lookup
 from topicloom.operators.vectors import n_terms
 from topicloom.workspace import Sized, broadcast_limit, measure, scratch_scope, snapshot
@@ -47,12 +48,13 @@ def search_centers(
     search: Search,
     schema: Schema,
     condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    in_chunks: bool = False,
 ) -> Sized:
     """Condense and store what ``search`` gives for batches of vectors and some of the centres.
 
     Each vector meets each centre exactly once. ``keys`` identify a row of ``vectors``, which must
     be cheap to read again. ``entries`` has ``(cluster_id, term_id, weight)``, and its weights are
-    taken as they are.
+    taken as they are. With ``in_chunks``, broadcast centres meet many batches at a time.
     """
     spark = vectors.sparkSession
     if not entries.rows:
@@ -67,7 +69,7 @@ def search_centers(
 
     def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = CenterIndex(*shipped.value)
-        for batch in batches:
+        for batch in chunks(batches) if in_chunks else batches:
             yield from search(index, batch)
 
     found = snapshot(condense(vectors.mapInArrow(search_batches, schema)))
