@@ -11,7 +11,14 @@ from tests import small_model
 from tests.support import add_rows, as_posts, assert_matches_sql, at, plan_of
 from topicloom.operators import markov
 from topicloom.operators.knowledge import article_texts, summarize_pages
-from topicloom.plans import classification, classification_sql, keywords, vocabulary, vocabulary_sql
+from topicloom.plans import (
+    classification,
+    classification_sql,
+    evaluation,
+    keywords,
+    vocabulary,
+    vocabulary_sql,
+)
 from topicloom.sources.tables import read_table
 
 
@@ -94,3 +101,15 @@ def test_decoding_many_texts_takes_less_memory_than_their_evidence(monkeypatch):
     tracemalloc.stop()
     assert (best == markov.posteriors(chain, evidence, lengths).argmax(axis=1)).all()
     assert peak < evidence.nbytes
+
+
+def test_scoring_a_generation_takes_one_python_worker(spark, tables, monkeypatch):
+    def store(frame):
+        workers.append(plan_of(frame).count("MapInArrow"))
+        return snapshot(frame)
+
+    workers, snapshot = [], evaluation.snapshot
+    monkeypatch.setattr(evaluation, "snapshot", store)
+    add_rows(tables, post_themes=[(1, at(0), "pets")])
+    evaluation.score_models_on_themes(spark, tables)
+    assert max(workers) == 1

@@ -47,6 +47,12 @@ class Classifier:
         concurrently(spark, lambda: self.vectorizer.shipped, lambda: self.centers)
         return self
 
+    def release(self) -> None:
+        """Free the executors' copies of the dictionary and the centres."""
+        self.centers.release()
+        if self.vectorizer.shipped:
+            self.vectorizer.shipped.unpersist()
+
     def vectors(self, texts: DataFrame, keys: list[str]) -> DataFrame:
         """The unit vectors of the texts that have a known term."""
         tokens = self.tokenizer(F.col("text"))

@@ -33,7 +33,7 @@ def score_models_on_themes(spark: SparkSession, data_dir: str) -> DataFrame:
         scored = classifier.classify(labelled.frame, ["post_id"], ["theme"]).where("status = 'ok'")
         cells = scored.groupBy(F.lit(generation).cast("long"), "cluster_id", "theme").count()
         counts = counts.union(snapshot(cells.toDF(*counts.columns)).frame)
-        classifier.centers.release()
+        classifier.release()
 
     every = spark.createDataFrame(
         [(generation, labelled.rows) for generation in generations],
