@@ -113,3 +113,8 @@ def test_scoring_a_generation_takes_one_python_worker(spark, tables, monkeypatch
     add_rows(tables, post_themes=[(1, at(0), "pets")])
     evaluation.score_models_on_themes(spark, tables)
     assert max(workers) == 1
+
+
+def test_the_phrases_of_more_pages_are_ranked_in_more_tasks(spark, own_dir, small_portions):
+    add_long_pages(own_dir)
+    assert most_in_a_task(keywords.page_key_phrases(spark, own_dir), "page_id") <= 15
