@@ -1,3 +1,4 @@
+import json
 import random
 from collections import Counter
 from statistics import fmean
@@ -6,12 +7,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import plain_clustering as plain
-from tests.support import add_rows, as_posts, assert_rows, plan_of, rows_of, vector_frame
+from tests.support import (
+    add_rows,
+    as_post_lines,
+    as_posts,
+    assert_rows,
+    at,
+    plan_of,
+    rows_of,
+    vector_frame,
+)
 from tests.test_nearest import CENTERS, VECTORS, centers_of
 from topicloom.operators import center_parts, kmeans, nearest
 from topicloom.operators.kmeans import KMeansSettings
 from topicloom.operators.vectors import vector_entries
-from topicloom.plans import enrichment, training
+from topicloom.plans import enrichment, serving, training
 
 SEEDS = {key: VECTORS[key] for key in range(20)}
 
@@ -107,3 +117,17 @@ def test_a_trace_collects_only_the_starting_centers(spark, collected):
     costs = [fmean(distance for _, distance in assigned.values()) for assigned in history]
     assert [step.mean_distance for step in steps] == pytest.approx(costs, abs=2e-9)
     assert len(collected) == 1
+
+
+def chatter_lines(count):
+    posts = ({"id": number, "text": text} for number, text in enumerate(chatter(count)))
+    return as_post_lines(map(json.dumps, posts))
+
+
+def test_a_large_model_is_served_without_being_collected(spark, own_dir, collected, monkeypatch):
+    monkeypatch.setattr(nearest, "index_capacity", lambda _: 150)
+    request = (1, at(0), "POST", "/cluster_tweet", None, json.dumps({"id": 1, "tweet": "w1 w2 w3"}))
+    add_rows(own_dir, post_lines=chatter_lines(200), service_requests=[request])
+    served = serving.retrain_and_serve(spark, own_dir, settings=KMeansSettings(k=5, iterations=1))
+    assert_rows(served.where("kind = 'reply'").select("item_id", "status"), [(1, "ok")])
+    assert len(collected) == 1
