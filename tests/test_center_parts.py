@@ -131,3 +131,10 @@ def test_a_large_model_is_served_without_being_collected(spark, own_dir, collect
     served = serving.retrain_and_serve(spark, own_dir, settings=KMeansSettings(k=5, iterations=1))
     assert_rows(served.where("kind = 'reply'").select("item_id", "status"), [(1, "ok")])
     assert len(collected) == 1
+
+
+def test_retraining_collects_only_the_seeds(spark, own_dir, collected):
+    add_rows(own_dir, post_lines=chatter_lines(200))
+    found = training.recluster_landing(spark, own_dir, settings=KMeansSettings(k=5, iterations=1))
+    assert found.dropna().count() == 200
+    assert len(collected) == 1
