@@ -3,8 +3,8 @@
 Centres that fit the broadcast limit are sent to every task, and a search is a map without a
 shuffle. So it is with larger centres, which the tasks read themselves as ``center_parts``.
 
-What follows is for a shared folder that tasks can't read, and for very many centres.
-If there are too many centres to broadcast, they are cut into shards, of which one at a time is
+What follows is for a shared folder that tasks can't read, and for very many centres. If there are
+too many centres to broadcast, they are cut into shards, of which one at a time is then
 broadcast and searched. If the centres are too long, only their heaviest few thousand entries are
 broadcast. The rest are so light that they can shift a similarity only a little, which leaves a
 vector a few candidates at most. Those get their exact similarity from a join. A vector that the
