@@ -19,9 +19,13 @@ from tests.support import (
 )
 from tests.test_nearest import CENTERS, VECTORS, centers_of
 from topicloom.operators import center_parts, kmeans, nearest
+from topicloom.operators.classifier import Classifier
 from topicloom.operators.kmeans import KMeansSettings
 from topicloom.operators.vectors import vector_entries
 from topicloom.plans import enrichment, serving, training
+from topicloom.sources import files
+from topicloom.sources.registry import Registry
+from topicloom.workspace import shared_folder
 
 SEEDS = {key: VECTORS[key] for key in range(20)}
 
@@ -138,3 +142,29 @@ def test_retraining_collects_only_the_seeds(spark, own_dir, collected):
     found = training.recluster_landing(spark, own_dir, settings=KMeansSettings(k=5, iterations=1))
     assert found.dropna().count() == 200
     assert len(collected) == 1
+
+
+def scratch_folders(spark):
+    names = files.names_in(spark, f"{shared_folder(spark)}/topicloom")
+    return {name for name in names if name.startswith("scratch")}
+
+
+def chatter_requests(count):
+    bodies = (json.dumps({"id": 1, "tweet": text}) for text in chatter(count))
+    return [(it, at(0), "POST", "/cluster_tweet", None, body) for it, body in enumerate(bodies)]
+
+
+def test_a_retrained_model_is_not_collected_even_if_it_fits(spark, own_dir, out_dir, collected):
+    add_rows(own_dir, post_lines=chatter_lines(200), service_requests=chatter_requests(30))
+    earlier = scratch_folders(spark)
+    served = serving.retrain_and_serve(spark, own_dir, out_dir, KMeansSettings(k=5, iterations=1))
+    assert len(collected) == 1
+    assert scratch_folders(spark) == earlier
+
+    model = Registry(spark, f"{out_dir}/registry").current_model()
+    texts = spark.createDataFrame(list(enumerate(chatter(30))), "key long, text string")
+    by_broadcast = rows_of(Classifier(model).classify(texts, ["key"]))
+    replies = served.where("kind = 'reply'").select("item_id", "status", "cluster_id", "score")
+    assert_rows(replies, by_broadcast)
+    by_parts = Classifier(model, off_driver=True).classify(texts, ["key"])
+    assert plan_of(by_parts).count("MapInArrow") == 1

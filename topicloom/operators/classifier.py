@@ -23,11 +23,12 @@ class Classifier:
     """A model that is loaded on first use and can then serve any number of DataFrames.
 
     Inputs have a ``text`` column, and ``keys`` that identify a row. If the model can be
-    broadcast, classifying them shuffles nothing.
+    broadcast, classifying them shuffles nothing. ``off_driver`` is as for ``Centers``.
     """
 
-    def __init__(self, model: Model):
+    def __init__(self, model: Model, off_driver: bool = False):
         self.model = model
+        self.off_driver = off_driver
         self.tokenizer = ANALYSERS[model.analyser]
 
     @cached_property
@@ -39,7 +40,7 @@ class Classifier:
 
     @cached_property
     def centers(self) -> Centers:
-        return Centers(measure(self.model.centers))
+        return Centers(measure(self.model.centers), self.off_driver)
 
     def load(self) -> Classifier:
         """Load the dictionary and the centres side by side."""

@@ -74,13 +74,20 @@ class RequestAnswerer:
 
     def _load(self, models: list[Model]) -> None:
         """Hold exactly these models, loading only those that the last batch didn't use."""
-        kept = {m.generation: self._loaded.pop(m.generation, None) or Classifier(m) for m in models}
-        for retired in self._loaded.values():
-            retired.centers.release()
+        kept = {
+            it.generation: self._loaded.pop(it.generation, None) or Classifier(it, off_driver=True)
+            for it in models
+        }
+        self.unload()
         self._loaded = kept
         with scratch_scope(keep=True):
             concurrently(self.spark, *(classifier.load for classifier in kept.values()))
 
+    def unload(self) -> None:
+        """Free what the loaded models take on the executors and in the shared folder."""
+        while self._loaded:
+            self._loaded.popitem()[1].centers.discard()
+
     def _answer(self, requests: DataFrame, releases: list[Release]) -> DataFrame:
         is_bad, generation = F.col("reason").isNotNull(), F.col("generation")
         asked = {row[0] for row in requests.select(generation).dropna().distinct().collect()}
@@ -125,6 +132,7 @@ def answer_requests(
     answerer = RequestAnswerer(spark, out_dir, releases)
     requests = stream_table(spark, data_dir, "service_requests", pace.files_per_batch)
     run(requests, answerer.process, out_dir, pace)
+    answerer.unload()
     return answerer.replies.read()
 
 
