@@ -168,3 +168,15 @@ def test_a_retrained_model_is_not_collected_even_if_it_fits(spark, own_dir, out_
     assert_rows(replies, by_broadcast)
     by_parts = Classifier(model, off_driver=True).classify(texts, ["key"])
     assert plan_of(by_parts).count("MapInArrow") == 1
+
+
+def test_retraining_collects_only_the_seeds_where_pyarrow_cannot_read(
+    spark, own_dir, collected, monkeypatch
+):
+    add_rows(own_dir, post_lines=chatter_lines(200))
+    settings = KMeansSettings(k=5, iterations=2)
+    expected = rows_of(training.recluster_landing(spark, own_dir, settings=settings))
+    [n_seed_entries] = collected
+    monkeypatch.setattr(center_parts, "arrow_can_open", lambda _: False)
+    assert_rows(training.recluster_landing(spark, own_dir, settings=settings), expected)
+    assert collected == [n_seed_entries] * 2

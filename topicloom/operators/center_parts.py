@@ -10,14 +10,16 @@ candidates alone. So the products made for a vector don't multiply as more centr
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from topicloom.functions.scores import DECIMALS
 from topicloom.operators.center_index import CenterIndex, distances, find_sorted
@@ -25,7 +27,8 @@ from topicloom.operators.sparse_rows import SparseRows, in_order, run_starts, sp
 from topicloom.operators.vectors import VECTOR, Step, extended_schema
 from topicloom.sources import files
 from topicloom.sources.named_files import arrow_can_open
-from topicloom.workspace import Sized, shared_folder, snapshot
+from topicloom.sources.task_copies import map_with_copy
+from topicloom.workspace import Sized, snapshot
 
 # A part holds about so many entries of centres, and a chunk about so many of vectors.
 PART_ENTRIES = 2**19
@@ -54,11 +57,6 @@ _ARRAYS = {
 }
 
 
-def tasks_can_read(spark: SparkSession) -> bool:
-    """Whether PyArrow reaches the store that the shared folder lies in."""
-    return arrow_can_open(files.address(spark, shared_folder(spark)))
-
-
 class CenterParts:
     """The ``unit`` entries of the centres with these sorted ids, ``stored`` in a scratch folder."""
 
@@ -73,38 +71,59 @@ class CenterParts:
         self.stored = snapshot(by_term.mapInArrow(build, " binary, ".join(_ARRAYS) + " binary"))
         names = sorted(path.rpartition("/")[2] for path in self.stored.frame.inputFiles())
         self._folder = _Folder(files.address(spark, self.stored.scratch), names, cluster_ids)
+        self._is_reachable = arrow_can_open(self._folder.address)
 
     def nearest(self, vectors: DataFrame, kept: list[str]) -> DataFrame:
         """``(kept, cluster_id, distance)``, of which the last two are null for an empty vector."""
         schema = extended_schema(vectors, kept, "cluster_id long, distance double")
-        return vectors.select(*dict.fromkeys(kept + VECTOR)).mapInArrow(self.step(kept), schema)
-
-    def step(self, kept: list[str]) -> Step:
-        """``nearest`` for batches of vectors."""
-        folder, names = self._folder, [*kept, "cluster_id", "distance"]
+        vectors = vectors.select(*dict.fromkeys(kept + VECTOR))
+        return self._map(vectors, partial(_nearest_step, kept=kept), schema)
 
-        def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in chunks(batches):
-                rows = SparseRows.of(chunk)
-                columns, distance = _Search(folder, rows).nearest()
-                empty = rows.mass() == 0
-                found = [pa.array(it, mask=empty) for it in (folder.cluster_ids[columns], distance)]
-                yield pa.record_batch(chunk.select(kept).columns + found, names)
-
-        return assign
+    def step(self, kept: list[str]) -> Step | None:
+        """``nearest`` for batches of vectors, if PyArrow reaches the parts."""
+        return _nearest_step(self._folder, kept) if self._is_reachable else None
 
     def partial_sums(self, vectors: DataFrame) -> DataFrame:
         """``(cluster_id, term_id, weight)``: each chunk's sums of a centre's nearest vectors.
 
         A row without a term counts those vectors. None of them may be empty.
         """
-        folder, schema = self._folder, "cluster_id long, term_id long, weight double"
+        schema = "cluster_id long, term_id long, weight double"
+        return self._map(vectors.select(*VECTOR), _sums_step, schema)
+
+    def _map(
+        self, vectors: DataFrame, step_for: Callable[[_Folder], Step], schema: str | StructType
+    ) -> DataFrame:
+        """Run a step on the parts where they lie, or else on a copy that Spark reads for a task."""
+        folder = self._folder
+        if self._is_reachable:
+            return vectors.mapInArrow(step_for(folder), schema)
+
+        def on_copy(address: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return step_for(folder._replace(address=address))(batches)
+
+        return map_with_copy(vectors, self.stored.scratch, on_copy, schema)
+
+
+def _nearest_step(folder: _Folder, kept: list[str]) -> Step:
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            rows = SparseRows.of(chunk)
+            columns, distance = _Search(folder, rows).nearest()
+            empty = rows.mass() == 0
+            found = [pa.array(it, mask=empty) for it in (folder.cluster_ids[columns], distance)]
+            yield pa.record_batch(chunk.select(kept).columns + found, names)
+
+    names = [*kept, "cluster_id", "distance"]
+    return assign
+
 
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in chunks(batches):
-                yield from _Search(folder, SparseRows.of(chunk)).sums()
+def _sums_step(folder: _Folder) -> Step:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            yield from _Search(folder, SparseRows.of(chunk)).sums()
 
-        return vectors.select(*VECTOR).mapInArrow(add_up, schema)
+    return add_up
 
 
 def _as_part(index: CenterIndex) -> pa.RecordBatch:

@@ -3,7 +3,7 @@
 Centres that fit the broadcast limit are sent to every task, and a search is a map without a
 shuffle. So it is with larger centres, which the tasks read themselves as ``center_parts``.
 
-What follows is for a shared folder that tasks can't read, and for very many centres. If there are
+What follows is for more centres than parts can hold, or a very low broadcast limit. If there are
 too many centres to broadcast, they are cut into shards, of which one at a time is then
 broadcast and searched. If the centres are too long, only their heaviest few thousand entries are
 broadcast. The rest are so light that they can shift a similarity only a little, which leaves a
@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from topicloom.functions.scores import DECIMALS, cosine_distance
 from topicloom.operators.center_index import CenterIndex, closest
-from topicloom.operators.center_parts import MOST_CENTERS, CenterParts, tasks_can_read
+from topicloom.operators.center_parts import MOST_CENTERS, CenterParts
 from topicloom.operators.center_tiles import index_capacity, search_centers
 from topicloom.operators.champions import Champions, joined_leaders
 from topicloom.operators.layout import join_lookup
@@ -131,8 +131,7 @@ class Centers:
         self._whole: Broadcast | None = None
         self._parts: CenterParts | None = None
         fits = entries.rows <= self._capacity
-        is_large = entries.rows > FEW_ENTRIES and (off_driver or not fits)
-        in_parts = is_large and tasks_can_read(self._spark)
+        in_parts = entries.rows > FEW_ENTRIES and (off_driver or not fits)
         if fits and not in_parts:
             index = whole_index(entries.frame)
             self.count = index.k
@@ -163,6 +162,8 @@ class Centers:
         if step := self.step(kept, tolerance):
             schema = extended_schema(vectors, kept, "cluster_id long, distance double")
             return _map_vectors(vectors, kept, step, schema)
+        if self._parts and not tolerance:
+            return self._parts.nearest(vectors, kept)
 
         stored = snapshot(vectors.select(*dict.fromkeys(kept + VECTOR))).frame
         usable = stored.where(has_vector())
